@@ -17,3 +17,10 @@ def safe_cast(text: Column, data_type: DataType) -> Column:
     form = _LITERAL_FORMS.get(data_type)
     value = text.try_cast(data_type)
     return F.when(text.rlike(form), value) if form else value
+
+
+def safe_cast_sql(text: str, data_type: DataType) -> str:
+    """:func:`safe_cast` as SQL, for expressions that are generated from a whole schema."""
+    form = _LITERAL_FORMS.get(data_type)
+    value = f"try_cast({text} AS {data_type.simpleString()})"
+    return f"if({text} RLIKE r'{form}', {value}, NULL)" if form else value

@@ -1,5 +1,6 @@
 """How days are spelt in file and folder names."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -26,6 +27,11 @@ def file_day(name: Column) -> Column:
     return safe_cast(F.regexp_extract(name, r"^(.{10})\.csv\z", 1), DateType())
 
 
+def date_array(days: Iterable[date]) -> Column:
+    literals = ", ".join(f"DATE '{ds}'" for ds in days)
+    return F.expr(f"CAST(array({literals}) AS array<date>)")
+
+
 def file_name(ds: date) -> str:
     return f"{ds.isoformat()}.csv"
 

@@ -1,4 +1,4 @@
-"""Positions in degrees on a spherical Earth."""
+"""Positions in degrees on a spherical Earth. Arguments are column names or SQL expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 
-def is_valid_position(lon: Column, lat: Column) -> Column:
-    return lon.between(-180, 180) & lat.between(-90, 90)
+def is_valid_position(lon: str = "lon", lat: str = "lat") -> Column:
+    return F.expr(f"{lon} BETWEEN -180 AND 180 AND {lat} BETWEEN -90 AND 90")
 
 
-def distance_km(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
+def distance_km(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> Column:
     """Great-circle distance by the haversine formula, which stays accurate over a few metres."""
-    along = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2)
-    across = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(along + across, F.lit(1.0))))
+    along = f"pow(sin(radians(({lat_b}) - ({lat_a})) / 2), 2)"
+    across = f"cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians(({lon_b}) - ({lon_a})) / 2), 2)"
+    return F.expr(f"{2 * EARTH_RADIUS_KM}D * asin(sqrt(least({along} + {across}, 1D)))")

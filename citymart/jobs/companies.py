@@ -1,7 +1,9 @@
 """The company upsert: check a day's file as a whole, stage it, and merge it into the table."""
 
 import logging
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
@@ -12,6 +14,7 @@ from citymart.jobs.deliveries import Delivery, Outcome, draft_deliveries
 from citymart.operators.merge import collapse_batches, merge_upsert
 from citymart.plans.companies.records import type_records
 from citymart.schemas import COMPANY_FILE_COLUMNS
+from citymart.sinks.tables import Version
 from citymart.sinks.warehouse import Warehouse
 from citymart.sources.company_files import CompanyFile, find_daily_files, read_daily_csv
 
@@ -19,6 +22,18 @@ log = logging.getLogger(__name__)
 
 MERGED, NO_FILE, REJECTED = "merged", "no_file", "rejected"
 
+# The label of a company table that took the staging table's versions from one number to another.
+_MERGE_LABEL = re.compile(r"staged-(\d+)-(\d+)")
+
+
+@dataclass(frozen=True)
+class Merge:
+    """One rewrite of the company table: the table ``before`` it, and the ``batches`` of ``days`` that it took."""
+
+    days: list[date]
+    before: DataFrame
+    batches: DataFrame
+
 
 def check_daily_files(warehouse: Warehouse, days: Sequence[date]) -> dict[date, Delivery]:
     """Type and judge the files that exist for ``days``, before any table changes."""
@@ -28,7 +43,7 @@ def check_daily_files(warehouse: Warehouse, days: Sequence[date]) -> dict[date,
 def judge_daily_files(
     warehouse: Warehouse, files: Sequence[CompanyFile], scanned: DataFrame | None = None
 ) -> dict[date, Delivery]:
-    """Judge each file on its own, all in one pass.
+    """Judge each file on its own, all in one pass, and report the rejected ones.
 
     A file is rejected if it has no usable header, if a record is bad (see :func:`type_records`),
     or if an id repeats. A file with a header and no records is accepted. ``scanned`` holds records
@@ -41,47 +56,56 @@ def judge_daily_files(
     records += [read_daily_csv(warehouse.spark, unread)] if unread else []
     if records:
         deliveries |= draft_deliveries(warehouse, type_records(reduce(DataFrame.unionByName, records)), unique="id")
-    return deliveries
+    for ds, delivery in deliveries.items():
+        if delivery.faults:
+            log.warning("rejected the company file of %s: %s", ds, delivery.reason)
+    return dict(sorted(deliveries.items()))
 
 
-def stage_batch(warehouse: Warehouse, ds: date, delivery: Delivery) -> bool:
-    """Replace the staging table with an accepted file. A rejected one is reported and changes nothing."""
-    if delivery.faults:
-        log.warning("rejected the company file of %s: %s", ds, delivery.reason)
-        return False
-    warehouse.company_staging.adopt_snapshot(delivery.folder, ds.isoformat())
-    return True
+def stage_batch(warehouse: Warehouse, ds: date, delivery: Delivery) -> Version | None:
+    """Replace the staging table with an accepted file. A rejected one changes nothing."""
+    return None if delivery.faults else warehouse.company_staging.adopt_snapshot(delivery.folder, ds.isoformat())
 
 
-def merge_staging(warehouse: Warehouse, ds: date) -> None:
-    """Merge the staging table into the company table. Only the staged rows are shuffled."""
-    companies = warehouse.companies
-    merged = merge_upsert(companies.read(), warehouse.company_staging.read())
-    companies.replace_snapshot(merged, ds.isoformat(), bucket_aligned=True)
+def merge_staged(warehouse: Warehouse, staged: Sequence[Version]) -> Merge:
+    """Merge consecutive versions of the staging table into the company table, in one rewrite."""
+    merge = _merge_of(warehouse, warehouse.companies.read(), staged)
+    if staged:
+        merge_batches(warehouse, merge.batches, f"staged-{staged[0].number}-{staged[-1].number}")
+    return merge
+
 
+def last_merge(warehouse: Warehouse) -> Merge | None:
+    """The latest :func:`merge_staged`, as the stored versions tell it."""
+    history = warehouse.companies.history()
+    for before, after in reversed(list(zip(history, history[1:]))):
+        if numbers := _MERGE_LABEL.fullmatch(after.label):
+            first, last = map(int, numbers.groups())
+            staged = [version for version in warehouse.company_staging.history() if first <= version.number <= last]
+            return _merge_of(warehouse, warehouse.companies.read_versions([before]), staged)
+    return None
 
-def upsert_daily_files(warehouse: Warehouse, days: Sequence[date], again: bool = False) -> Iterator[Outcome]:
-    """Stage and merge the file of each day in turn, pausing after each.
 
-    Merging is not idempotent, as a second merge marks new companies as updated. So a day that the
-    company table has already taken is not merged again unless ``again`` asks for it.
+def upsert_daily_files(warehouse: Warehouse, days: Sequence[date]) -> list[Outcome]:
+    """Stage and merge the file of each day in turn. Days without a file or with a rejected one are skipped.
+
+    Merging is not idempotent: a second merge of a file marks its new companies as updated.
     """
-    done = set() if again else {version.label for version in warehouse.companies.history()}
-    deliveries = check_daily_files(warehouse, [ds for ds in days if ds.isoformat() not in done])
-    for ds in days:
-        if ds.isoformat() in done:
-            yield Outcome(ds, MERGED)
-        elif ds not in deliveries:
-            yield Outcome(ds, NO_FILE)
-        elif stage_batch(warehouse, ds, deliveries[ds]):
-            merge_staging(warehouse, ds)
-            yield Outcome(ds, MERGED)
-        else:
-            yield Outcome(ds, REJECTED, deliveries[ds].reason)
+    deliveries = check_daily_files(warehouse, days)
+    for ds, delivery in deliveries.items():
+        if staged := stage_batch(warehouse, ds, delivery):
+            merge_staged(warehouse, [staged])
+    return [file_outcome(ds, deliveries.get(ds)) for ds in days]
+
+
+def file_outcome(ds: date, delivery: Delivery | None) -> Outcome:
+    if delivery is None:
+        return Outcome(ds, NO_FILE)
+    return Outcome(ds, REJECTED if delivery.faults else MERGED, delivery.reason)
 
 
 def merge_batches(warehouse: Warehouse, batches: DataFrame, label: str = "batches") -> None:
-    """Merge any number of checked batches, as if in date order, with one rewrite of the table."""
+    """Merge any number of checked batches, as if in date order. Only the batches are shuffled."""
     companies = warehouse.companies
     changes = collapse_batches(companies.align(batches))
     companies.replace_snapshot(merge_upsert(companies.read(), changes), label, bucket_aligned=True)
@@ -90,6 +114,11 @@ def merge_batches(warehouse: Warehouse, batches: DataFrame, label: str = "batche
 def apply_corrections(warehouse: Warehouse, corrections: DataFrame, label: str = "corrections") -> None:
     """Remove the companies whose ``action`` is ``delete``, and put back those marked ``restore``."""
     companies = warehouse.companies
-    restored = corrections.where(F.col("action") == "restore").select(*companies.schema.names)
+    restored = corrections.where("action = 'restore'").select(*companies.schema.names)
     untouched = companies.read().join(corrections, "id", "anti")
     companies.replace_snapshot(untouched.unionByName(companies.align(restored)), label, bucket_aligned=True)
+
+
+def _merge_of(warehouse: Warehouse, before: DataFrame, staged: Sequence[Version]) -> Merge:
+    days = [date.fromisoformat(version.label) for version in staged]
+    return Merge(days, before, warehouse.company_staging.read_versions(staged))

@@ -3,32 +3,41 @@
 The two loads are independent, and either one goes ahead if the other fails. The mart is written
 unless one failed; a day without a company file is no failure. No day holds up the days after it.
 
-A day ends with its row in the run log. Started again after a stop, the job skips the logged days
-and finishes the interrupted one without merging its file twice.
+Days are run in steps. The usual step is one day. A catch-up takes up to a month per step and leaves
+the same tables, but rewrites the company table once and writes all the step's marts in one job.
+
+A step ends with its rows in the run log. Started again after a stop, the job skips the logged days,
+and finishes the interrupted step from its stored merge instead of merging those files twice.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citymart.frames import small_frame
 from citymart.functions.dates import day_range
 from citymart.jobs import companies, listings
+from citymart.jobs.companies import Merge
 from citymart.jobs.deliveries import Outcome
-from citymart.jobs.mart import write_mart
+from citymart.plans.companies.states import table_growth
+from citymart.plans.mart.history import daily_marts, snapshot_marts
 from citymart.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+DAYS_PER_STEP = 31
+
 # The listings' status in a deployment that has no export and fills the table in another way.
 KEPT = "kept"
 
 
 @dataclass(frozen=True)
-class LoadedDay:
+class Day:
     ds: date
     listings: Outcome
     companies: Outcome
@@ -38,55 +47,103 @@ class LoadedDay:
         return self.listings.status in (listings.LOADED, KEPT) and self.companies.status != companies.REJECTED
 
 
-def run_day(warehouse: Warehouse, ds: date) -> LoadedDay | None:
-    """Run one logical date, unless it has been run already."""
-    return next(iter(catch_up(warehouse, ds, ds)), None)
+@dataclass(frozen=True)
+class Step:
+    """Days whose inputs are in the tables, and whose marts and log rows are still to be written."""
+
+    days: list[Day]
+    merge: Merge
+
+
+def run_day(warehouse: Warehouse, ds: date, rerun: bool = False) -> list[Day]:
+    """Run one logical date; see :func:`catch_up`."""
+    return catch_up(warehouse, ds, ds, rerun)
+
 
+def catch_up(
+    warehouse: Warehouse, start: date, end: date, rerun: bool = False, days_per_step: int = DAYS_PER_STEP
+) -> list[Day]:
+    """Run the days from ``start`` to ``end`` that have not been run, and return what became of them.
 
-def catch_up(warehouse: Warehouse, start: date, end: date, rerun: bool = False) -> list[LoadedDay]:
-    """Run the days from ``start`` to ``end`` that have not been run, in order; all of them if ``rerun``."""
+    With ``rerun``, days that have been run are run again and their files merged again, as is needed
+    after a file has been corrected or has come late.
+    """
     warehouse.ensure_tables()
-    logged = set() if rerun else set(warehouse.run_log.days())
+    logged = set(warehouse.run_log.days())
+    pending = [ds for ds in day_range(start, end) if rerun or ds not in logged]
     finished = []
-    for day in load_days(warehouse, [ds for ds in day_range(start, end) if ds not in logged], rerun):
-        close_day(warehouse, day)
-        finished.append(day)
+    merge = companies.last_merge(warehouse)
+    if merge and not logged.issuperset(merge.days):
+        interrupted = sorted({*merge.days, *(ds for ds in pending if ds < merge.days[-1] and ds not in logged)})
+        finished += close_step(warehouse, load_step(warehouse, interrupted, merge))
+        pending = [ds for ds in pending if ds not in interrupted]
+    for days in batched(pending, days_per_step):
+        finished += close_step(warehouse, load_step(warehouse, days))
     return finished
 
 
-def load_days(warehouse: Warehouse, days: Sequence[date], rerun: bool = False) -> Iterator[LoadedDay]:
-    """Bring both tables to their state on each day in turn, pausing there for :func:`close_day`."""
-    if warehouse.settings.export:
-        refreshed = listings.refresh_listings(warehouse, days)
+def load_step(warehouse: Warehouse, days: Sequence[date], stored: Merge | None = None) -> Step:
+    """Load the inputs of ``days``. ``stored`` is their merge if an interrupted run has done it already."""
+    has_export = warehouse.settings.export is not None
+    extracts = listings.refresh_listings(warehouse, days) if has_export else [Outcome(ds, KEPT) for ds in days]
+    deliveries = companies.check_daily_files(warehouse, [ds for ds in days if not stored or ds not in stored.days])
+    if stored:
+        # A file that has turned up since that merge is late, and waits for a rerun of its day.
+        rejected = {ds: delivery for ds, delivery in deliveries.items() if delivery.faults}
+        files = [
+            Outcome(ds, companies.MERGED) if ds in stored.days else companies.file_outcome(ds, rejected.get(ds))
+            for ds in days
+        ]
+        merge = stored
     else:
-        refreshed = (Outcome(ds, KEPT) for ds in days)
-    return map(LoadedDay, days, refreshed, companies.upsert_daily_files(warehouse, days, again=rerun))
-
-
-def close_day(warehouse: Warehouse, day: LoadedDay) -> None:
-    """Write the day's mart if its inputs allow it, and then its row of the run log."""
-    if day.is_complete:
-        write_mart(warehouse, day.ds, warehouse.listings.read(), warehouse.companies.read())
-    warehouse.run_log.overwrite_partition(_log_row(warehouse, day), day.ds)
-    log.info("%s: listings %s, companies %s", day.ds, day.listings.status, day.companies.status)
-
-
-def _log_row(warehouse: Warehouse, day: LoadedDay) -> DataFrame:
-    def text(value: str | None) -> Column:
-        return F.lit(value).cast("string")
-
-    company_counts = warehouse.companies.read().agg(
-        F.count("*").alias("company_rows"), F.count("updated_at").alias("updated_rows")
-    )
-    mart = warehouse.monitoring.read().where((F.col("ds") == day.ds) & F.lit(day.is_complete))
-    return company_counts.withColumns(
-        {
-            "listings_status": text(day.listings.status),
-            "listings_reason": text(day.listings.reason),
-            "companies_status": text(day.companies.status),
-            "companies_reason": text(day.companies.reason),
-            "mart_written": F.lit(day.is_complete),
-            "listing_rows": warehouse.listings.read().agg(F.count("*")).scalar(),
-            "mart_rows": mart.agg(F.count("*")).scalar(),
-        }
-    )
+        files = [companies.file_outcome(ds, deliveries.get(ds)) for ds in days]
+        staged = [companies.stage_batch(warehouse, ds, delivery) for ds, delivery in deliveries.items()]
+        merge = companies.merge_staged(warehouse, list(filter(None, staged)))
+    return Step(list(map(Day, days, extracts, files)), merge)
+
+
+def close_step(warehouse: Warehouse, step: Step) -> list[Day]:
+    """Replace the mart's partition of each complete day, and then log all the step's days."""
+    complete = [day.ds for day in step.days if day.is_complete]
+    if complete:
+        warehouse.monitoring.write_clustered(_marts(warehouse, step.merge, complete), complete)
+    rows = small_frame(warehouse.spark, warehouse.run_log.schema, _log_rows(warehouse, step, complete))
+    warehouse.run_log.write_clustered(rows, [day.ds for day in step.days])
+    for day in step.days:
+        log.info("%s: listings %s, companies %s", day.ds, day.listings.status, day.companies.status)
+    return step.days
+
+
+def _marts(warehouse: Warehouse, merge: Merge, days: list[date]) -> DataFrame:
+    if warehouse.settings.export is None:
+        return daily_marts(warehouse.listings.read(), merge.before, merge.batches, days)
+    return snapshot_marts(listings.read_extracts(warehouse, days), merge.before, merge.batches, days)
+
+
+def _log_rows(warehouse: Warehouse, step: Step, complete: list[date]) -> list[dict]:
+    """The run log's rows, with the size of each table at the end of each day."""
+    growth = table_growth(step.merge.before, step.merge.batches).collect()
+    mart_rows = dict(warehouse.monitoring.read().where(F.col("ds").isin(complete)).groupBy("ds").count().collect())
+    listing_rows = None
+    rows = []
+    for day in step.days:
+        if day.listings.status == listings.LOADED:
+            listing_rows = day.listings.rows
+        elif listing_rows is None:
+            listing_rows = listings.table_before(warehouse, [other.ds for other in step.days]).count()
+        gains = [gain for gain in growth if gain.ds is None or gain.ds <= day.ds]
+        rows.append(
+            {
+                "ds": day.ds,
+                "listings_status": day.listings.status,
+                "listings_reason": day.listings.reason,
+                "companies_status": day.companies.status,
+                "companies_reason": day.companies.reason,
+                "mart_written": day.is_complete,
+                "listing_rows": listing_rows,
+                "company_rows": sum(gain.rows for gain in gains),
+                "updated_rows": sum(gain.updated_rows for gain in gains),
+                "mart_rows": mart_rows.get(day.ds, 0),
+            }
+        )
+    return rows

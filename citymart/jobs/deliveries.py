@@ -16,9 +16,10 @@ from citymart.sinks.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Delivery:
-    """Typed rows in ``folder`` (None if there are none), and the number of rows with each fault."""
+    """Typed rows in ``folder`` (None if there are none): how many pass, and how many have each fault."""
 
     folder: str | None = None
+    rows: int = 0
     faults: dict[str, int] = field(default_factory=dict)
 
     @property
@@ -29,11 +30,15 @@ class Delivery:
 
 @dataclass(frozen=True)
 class Outcome:
-    """What became of one input on one day."""
+    """What became of one input on one day. ``rows`` is the size of a loaded extract."""
 
     ds: date
     status: str
     reason: str | None = None
+    rows: int | None = None
+
+    def __str__(self) -> str:
+        return f"{self.status}, {self.reason}" if self.reason else self.status
 
 
 def draft_deliveries(warehouse: Warehouse, typed: DataFrame, unique: str | None = None) -> dict[date, Delivery]:
@@ -48,7 +53,7 @@ def draft_deliveries(warehouse: Warehouse, typed: DataFrame, unique: str | None
     if unique:
         repeated = drafted.groupBy("ds", unique).agg(F.count(unique).alias("copies")).where("copies > 1")
         tallies = tallies.union(repeated.groupBy("ds", F.lit(f"duplicate_{unique}")).agg(F.sum("copies")))
-    faults = defaultdict(dict)
+    counts = defaultdict(dict)
     for ds, reason, count in tallies.collect():
-        faults[ds].update({reason: count} if reason else {})
-    return {ds: Delivery(f"{folder}/ds={ds}", found) for ds, found in faults.items()}
+        counts[ds][reason] = count
+    return {ds: Delivery(f"{folder}/ds={ds}", by_reason.pop(None, 0), by_reason) for ds, by_reason in counts.items()}

@@ -1,13 +1,14 @@
 """The listings refresh: fetch a day's export, land it, check it, and replace the table with it."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from citymart import schemas
 from citymart.jobs.deliveries import Delivery, Outcome, draft_deliveries
@@ -35,29 +36,46 @@ def check_extracts(warehouse: Warehouse, landed: dict[date, str]) -> dict[date,
     if not landed:
         return {}
     lines = read_ndjson(warehouse.spark, list(landed.values()), schemas.LISTINGS)
-    ds = F.to_date(landed_folder(F.col("path")), "yyyyMMdd").alias("ds")
-    return draft_deliveries(warehouse, lines.select(ds, *schemas.LISTINGS.names, "reason"))
+    dated = lines.withColumn("ds", F.to_date(landed_folder(F.col("path")), "yyyyMMdd"))
+    return draft_deliveries(warehouse, dated.selectExpr("ds", "ds AS extracted_on", *schemas.LISTINGS.names, "reason"))
 
 
-def refresh_listings(warehouse: Warehouse, days: Sequence[date]) -> Iterator[Outcome]:
-    """Replace the listings table with the extract of each day in turn, pausing after each.
+def refresh_listings(warehouse: Warehouse, days: Sequence[date]) -> list[Outcome]:
+    """Replace the listings table with the extract of each day in turn.
 
     A day whose export is missing, rejected or out of reach leaves the table as it was. All days
     are fetched and checked together before the first of them is published.
     """
     landed, errors = _land_what_is_reachable(warehouse, days)
     extracts = check_extracts(warehouse, landed)
+    outcomes = []
     for ds in days:
         if ds in errors:
-            yield Outcome(ds, UNREACHABLE, errors[ds])
+            outcomes.append(Outcome(ds, UNREACHABLE, errors[ds]))
         elif ds not in extracts:
-            yield Outcome(ds, MISSING, "the export has no lines")
+            outcomes.append(Outcome(ds, MISSING, "the export has no lines"))
         elif extracts[ds].faults:
             log.warning("rejected the listings of %s: %s", ds, extracts[ds].reason)
-            yield Outcome(ds, REJECTED, extracts[ds].reason)
+            outcomes.append(Outcome(ds, REJECTED, extracts[ds].reason))
         else:
             warehouse.listings.adopt_snapshot(extracts[ds].folder, ds.isoformat())
-            yield Outcome(ds, LOADED)
+            outcomes.append(Outcome(ds, LOADED, rows=extracts[ds].rows))
+    return outcomes
+
+
+def read_extracts(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
+    """What the listings table held after the refresh of each of ``days``, with that day as ``ds``."""
+    latest = {version.label: version for version in warehouse.listings.history()}
+    dated = StructType([*schemas.LISTINGS, StructField("extracted_on", DateType())])
+    extracts = warehouse.listings.read_versions([latest[ds.isoformat()] for ds in days], dated)
+    return extracts.withColumnRenamed("extracted_on", "ds")
+
+
+def table_before(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
+    """The listings table as it was before the refreshes of ``days``."""
+    labels = {ds.isoformat() for ds in days}
+    earlier = [version for version in warehouse.listings.history() if version.label not in labels]
+    return warehouse.listings.read_versions(earlier[-1:])
 
 
 def load_usable_lines(warehouse: Warehouse, exports: DataFrame, days: Sequence[date]) -> tuple[DataFrame, DataFrame]:
@@ -82,7 +100,7 @@ def _land_what_is_reachable(warehouse: Warehouse, days: Sequence[date]) -> tuple
     """Landed folders and fetch errors by day. If one job for all days fails, each is tried alone."""
     try:
         return land_exports(warehouse, days), {}
-    except (PySparkException, Py4JJavaError) as error:
+    except (OSError, PySparkException, Py4JJavaError) as error:
         if len(days) == 1:
             log.exception("could not fetch the export of %s", days[0])
             return {}, {days[0]: f"the fetch failed with {type(error).__name__}"}

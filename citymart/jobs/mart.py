@@ -23,4 +23,5 @@ def backfill(
     ``companies`` is the table before any of ``batches``. Days outside the range are kept, and as
     the result depends on the inputs alone, the job can be repeated after a stop.
     """
-    warehouse.monitoring.write_clustered(daily_marts(listings, companies, batches, start, end), day_range(start, end))
+    if days := day_range(start, end):
+        warehouse.monitoring.write_clustered(daily_marts(listings, companies, batches, days), days)

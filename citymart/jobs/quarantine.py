@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from citymart.jobs.companies import merge_batches
 from citymart.operators.checks import flag_repeated
 from citymart.plans.companies.records import record_fault, staging_rows
-from citymart.plans.companies.states import company_states
+from citymart.plans.companies.states import batch_steps
 from citymart.plans.companies.uploads import judge_uploads, read_uploads
 from citymart.scratch import materialize
 from citymart.sinks.warehouse import Warehouse
@@ -26,8 +26,7 @@ def merge_good_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     before = warehouse.companies.read()
     merge_batches(warehouse, good)
 
-    action = F.when(F.col("previous").isNull(), "inserted").otherwise("updated")
-    applied = company_states(before, good, "id").where(F.col("ds").isNotNull()).select("ds", action.alias("action"))
+    applied = batch_steps(before, good, "id").selectExpr("ds", "if(previous IS NULL, 'inserted', 'updated') AS action")
     actions = applied.union(bad.select("ds", F.lit("quarantined")))
     return actions.groupBy("ds").agg(
         F.count("*").alias("n_records"),

@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from citymart.frames import small_frame
 from citymart.operators.calendar import day_calendar, distinct_days
 from citymart.scratch import materialize
 from citymart.sources.archive import read_table
@@ -53,7 +54,7 @@ def listing_delisting_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = read_table(spark, data_dir, "listing_snapshots")
     days = distinct_days(snapshots)
     if len(days) < 3:
-        return spark.createDataFrame([], "id long, gone boolean, risk double")
+        return small_frame(spark, "id long, gone boolean, risk double", [])
     return delisting_risk(snapshots, days[-2])
 
 

@@ -22,24 +22,30 @@ def predict_cities(training: DataFrame, companies: DataFrame) -> DataFrame:
     """Add a ``predicted_city`` and a ``confidence`` to ``companies``, whose own cities are not read.
 
     The confidence is the share of the rule's training rows that agree with it, counting one more
-    that does not. The prediction is null only if there is nothing to learn from.
+    that does not. Without a rule, the commonest town of all is the answer; it is null only if there is
+    nothing to learn from.
     """
-    examples = training.select(city_key(), F.inline(_clues())).where(F.col("value").isNotNull())
-    votes = examples.groupBy("tier", "clue", "value", "city").count()
+    everywhere = F.expr("struct(0 AS tier, 'anywhere' AS clue, '' AS value)")
+    examples = training.select(city_key(), F.inline(F.array_append(_clues(), everywhere))).dropna()
+    votes = examples.groupBy("clue", "value", "city").count()
     votes = materialize(votes.withColumn("town", F.coalesce(fold("city"), "city")))
-    spellings = votes.where(F.col("clue") == "anywhere").groupBy("town").agg(_commonest("city").alias("predicted_city"))
+    spellings = votes.where("clue = 'anywhere'").groupBy("town").agg(_commonest("city").alias("predicted_city"))
     rules = (
         votes.groupBy("clue", "value", "town")
         .agg(F.sum("count").alias("count"))
         .groupBy("clue", "value")
-        .agg(_commonest("town").alias("town"), (F.max("count") / (F.sum("count") + 1)).alias("confidence"))
+        .agg(_commonest("town").alias("town"), F.expr("max(count) / (sum(count) + 1) AS confidence"))
     )
-    rules = materialize(lookup(rules, spellings, ["town"], "inner").drop("town"))
+    rules = materialize(lookup(rules, spellings, ["town"], "inner"))
+    rule = F.struct("predicted_city", "confidence").alias("rule")
+    default = rules.where("clue = 'anywhere'").select(rule).scalar()
+
     kept = [name for name in companies.columns if name not in ("address", "zip")]
-    matched = companies.select(*kept, F.inline(_clues())).where(F.col("value").isNotNull()).join(rules, ["clue", "value"], "left")
-    choice = F.struct("tier", -F.col("confidence"), "predicted_city", "confidence")
-    chosen = matched.groupBy(*kept).agg(F.min(F.when(F.col("confidence").isNotNull(), choice)).alias("rule"))
-    return chosen.select(*kept, "rule.predicted_city", F.coalesce("rule.confidence", F.lit(0.0)).alias("confidence"))
+    known_clues = F.filter(_clues(), lambda clue: clue["value"].isNotNull())
+    matched = companies.select(*kept, F.inline_outer(known_clues)).join(rules, ["clue", "value"], "left")
+    best = F.min(F.when(F.col("confidence").isNotNull(), F.struct("tier", -F.col("confidence"), rule)))["rule"]
+    chosen = matched.groupBy(*kept).agg(best.alias("rule")).withColumn("rule", F.coalesce("rule", default))
+    return chosen.selectExpr(*kept, "rule.predicted_city", "coalesce(rule.confidence, 0D) AS confidence")
 
 
 def company_city_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +65,9 @@ def _clues() -> Column:
         (1, "zip", zip_code),
         (2, "address", address),
         (2, "area", F.regexp_substr(zip_code, F.lit("^[0-9]{2}"))),
-        (3, "anywhere", F.lit("")),
     ]
-    return F.array(*(F.struct(F.lit(tier).alias("tier"), F.lit(name).alias("clue"), value.alias("value")) for tier, name, value in clues))
+    structs = (F.struct(F.lit(tier), F.lit(name), value) for tier, name, value in clues)
+    return F.array(*structs).cast("array<struct<tier: int, clue: string, value: string>>")
 
 
 def _commonest(column: str) -> Column:

@@ -7,7 +7,7 @@ ordered in one task or broadcast.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citymart.functions.dates import day_range
@@ -23,11 +23,6 @@ def spanned_days(df: DataFrame, column: str = "ds") -> list[date]:
     return day_range(start, end) if start else []
 
 
-def days_between(first: Column, last: Column) -> Column:
-    """The days from ``first`` to ``last``, both included; null if ``last`` is the earlier one."""
-    return F.when(first <= last, F.sequence(first, last))
-
-
 def day_calendar(df: DataFrame) -> DataFrame:
     """Each ``ds`` of ``df`` with its ``position``, ``previous_ds`` and ``next_ds`` among them."""
     in_order = Window.orderBy("ds")
@@ -48,14 +43,12 @@ def compare_with_previous_day(snapshots: DataFrame, keys: Sequence[str]) -> Data
     ``is_present`` and ``was_present`` tell on which. Every row stands in for its own day and for
     the next, so one aggregation does the work of a self-join, and repeats combine before the shuffle.
     """
-    as_current = F.struct("ds", "previous_ds", F.lit(True).alias("is_current"))
-    as_previous = F.struct(
-        F.col("next_ds").alias("ds"), F.col("ds").alias("previous_ds"), F.lit(False).alias("is_current")
-    )
+    as_current = "struct(ds, previous_ds, true AS is_current)"
+    as_previous = "struct(next_ds AS ds, ds AS previous_ds, false AS is_current)"
     return (
         snapshots.join(day_calendar(snapshots), "ds")
-        .select(*keys, F.inline(F.array(as_current, as_previous)))
-        .where(F.col("ds").isNotNull() & F.col("previous_ds").isNotNull())
+        .selectExpr(*keys, f"inline(array({as_current}, {as_previous}))")
+        .dropna(subset=["ds", "previous_ds"])
         .groupBy("ds", "previous_ds", *keys)
-        .agg(F.bool_or("is_current").alias("is_present"), F.bool_or(~F.col("is_current")).alias("was_present"))
+        .agg(F.expr("bool_or(is_current) AS is_present"), F.expr("bool_or(NOT is_current) AS was_present"))
     )

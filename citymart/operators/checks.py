@@ -29,11 +29,6 @@ def is_other_day(text: Column, ds: Column) -> Column:
     return ~text.eqNullSafe(day_text(ds))
 
 
-def first_reason(faults: Mapping[str, Column]) -> Column:
-    """The name of the first fault that applies, or null."""
-    return F.coalesce(*(F.when(applies, F.lit(name)) for name, applies in faults.items()))
-
-
 def check_required(df: DataFrame, schema: StructType) -> DataFrame:
     """``missing_<column>``: a required field is empty or a missing-value marker."""
     return _violations(df, {f"missing_{name}": (name, is_missing(F.col(name))) for name in required_columns(schema)})
@@ -64,7 +59,7 @@ def flag_repeated(df: DataFrame, key: str, within: Sequence[str], row_id: str) -
     """Add ``is_repeated``. Keys are compared by value, so ``' 7'`` repeats ``'007'``."""
     keyed = df.withColumn("_key", safe_cast(F.col(key), LongType()))
     counted = with_group_totals(
-        keyed, [*within, "_key"], [row_id], {"_copies": F.count("_key")}, F.col("_copies") > 1, "left"
+        keyed, [*within, "_key"], [row_id], {"_copies": F.count("_key")}, "_copies > 1", "left"
     )
     return counted.select(*df.columns, F.col("_copies").isNotNull().alias("is_repeated"))
 

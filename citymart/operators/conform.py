@@ -23,7 +23,9 @@ def refine(df: DataFrame, **facets: str) -> DataFrame:
 
 
 def null_if_missing(text: Column, markers: Collection[str] = MISSING_MARKERS) -> Column:
-    return F.when(~text.isin("", *markers), text)
+    # One literal that Spark splits is far quicker to send than one for each marker.
+    absent = F.split(F.lit("\n".join(("", *markers))), "\n")
+    return F.when(~F.array_contains(absent, text), text)
 
 
 def apply_null_markers(

@@ -13,19 +13,14 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str = "id") -> DataF
     source's date as ``updated_at``, even if nothing changed. A new key is inserted as it is. The
     source is one batch, or several that :func:`collapse_batches` has made into one.
     """
-    values = [name for name in target.columns if name not in (key, *_DATES)]
-    if "updated_at" not in source.columns:
-        source = source.withColumn("updated_at", F.lit(None).cast("date"))
-    joined = target.alias("old").join(source.alias("new"), F.col(f"old.{key}") == F.col(f"new.{key}"), "full")
-    is_known, is_sent = F.col(f"old.{key}").isNotNull(), F.col(f"new.{key}").isNotNull()
-    return joined.select(
-        F.coalesce(f"old.{key}", f"new.{key}").alias(key),
-        *(F.when(is_sent, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name) for name in values),
-        F.when(is_known, F.col("old.created_at")).otherwise(F.col("new.created_at")).alias("created_at"),
-        F.when(~is_sent, F.col("old.updated_at"))
-        .when(~is_known, F.col("new.updated_at"))
-        .otherwise(F.coalesce("new.updated_at", "new.created_at"))
-        .alias("updated_at"),
+    is_known, is_sent = f"old.{key} IS NOT NULL", f"new.{key} IS NOT NULL"
+    joined = target.alias("old").join(_with_updated_at(source).alias("new"), F.expr(f"old.{key} = new.{key}"), "full")
+    return joined.selectExpr(
+        f"coalesce(old.{key}, new.{key}) AS {key}",
+        *(f"if({is_sent}, new.{name}, old.{name}) AS {name}" for name in _values(target, key)),
+        f"if({is_known}, old.created_at, new.created_at) AS created_at",
+        f"""CASE WHEN {is_known} AND {is_sent} THEN coalesce(new.updated_at, new.created_at)
+                 ELSE coalesce(new.updated_at, old.updated_at) END AS updated_at""",
     )
 
 
@@ -36,20 +31,25 @@ def collapse_batches(batches: DataFrame, key: str = "id") -> DataFrame:
     rewrite of the target. The input may hold earlier results of this function and repeats of a
     batch: the order and grouping in which batches are collapsed make no difference.
     """
-    values = [name for name in batches.columns if name not in (key, *_DATES)]
-    sent_on = F.coalesce("updated_at", "created_at") if "updated_at" in batches.columns else F.col("created_at")
-    collapsed = batches.groupBy(key).agg(
-        F.min("created_at").alias("created_at"), F.max(F.struct(sent_on.alias("sent_on"), *values)).alias("last")
-    )
-    return collapsed.select(
-        key,
-        *(F.col("last")[name].alias(name) for name in values),
-        "created_at",
-        F.nullif(F.col("last.sent_on"), F.col("created_at")).alias("updated_at"),
+    values = _values(batches, key)
+    sent = F.struct(F.expr("coalesce(updated_at, created_at) AS sent_on"), *values)
+    return (
+        _with_updated_at(batches)
+        .groupBy(key)
+        .agg(F.min("created_at").alias("created_at"), F.max(sent).alias("last"))
+        .selectExpr(key, *(f"last.{name}" for name in values), "created_at", "nullif(last.sent_on, created_at) AS updated_at")
     )
 
 
 def upsert_rows(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """``table`` with ``rows`` in place of its rows of the same keys. Null equals null in a key."""
-    same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
+    same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in keys))
     return table.alias("old").join(rows.alias("new"), same_key, "anti").unionByName(rows)
+
+
+def _values(df: DataFrame, key: str) -> list[str]:
+    return [name for name in df.columns if name not in (key, *_DATES)]
+
+
+def _with_updated_at(df: DataFrame) -> DataFrame:
+    return df if "updated_at" in df.columns else df.selectExpr("*", "date(NULL) AS updated_at")

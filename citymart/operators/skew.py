@@ -26,22 +26,22 @@ def with_group_totals(
     keys: Sequence[str],
     spread_by: Sequence[str],
     totals: dict[str, Column],
-    having: Column | None = None,
+    having: str | None = None,
     how: str = "inner",
 ) -> DataFrame:
     """Attach aggregates of its group to each row, as a window would, without gathering the group.
 
     Rows are salted by ``spread_by``. A group's totals are copied only to the salts that the group
-    uses, so a small group costs one row and a hot one is shared by many tasks. Groups that fail
-    ``having`` or have a null key get no totals.
+    uses, so a small group costs one row and a hot one is shared by many tasks. Groups that fail the
+    SQL condition ``having`` or have a null key get no totals.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({', '.join(spread_by)}), {SALTS})"))
     groups = salted.groupBy(*keys).agg(
         *(total.alias(name) for name, total in totals.items()),
         F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"),
     )
     if having is not None:
         groups = groups.where(having)
-    used_salts = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.getbit("_salts", salt) == 1)
+    used_salts = F.expr(f"filter(sequence(0, {SALTS - 1}), salt -> getbit(_salts, salt) = 1)")
     copies = groups.select(*keys, *totals, F.explode(used_salts).alias("_salt"))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

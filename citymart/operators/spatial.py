@@ -16,62 +16,71 @@ _MARGIN_KM = 1e-6
 def with_valid_position(df: DataFrame) -> DataFrame:
     """The rows that have a valid ``lon`` and ``lat``, taken out of ``coordinates`` if they lie there."""
     flat = df.select("*", "coordinates.*").drop("coordinates") if "coordinates" in df.columns else df
-    return flat.where(is_valid_position(F.col("lon"), F.col("lat")))
+    return flat.where(is_valid_position())
 
 
 @dataclass(frozen=True)
 class Grid:
-    """Bands of latitude, each cut into cells about ``cell_km`` square, from pole to pole and all round."""
+    """Bands of latitude, each cut into cells about ``cell_km`` square, from pole to pole and all round.
+
+    A cell's number holds its band in the upper 32 bits and its column in the lower ones.
+    """
 
     cell_km: float
 
     def cell(self) -> Column:
         """The cell of a row's ``lon`` and ``lat``."""
-        band = self._band(F.col("lat"))
-        return self._key(band, self._column(F.col("lon"), band))
+        band = self._band("lat")
+        return F.expr(self._number(band, self._column("lon", self._columns(band)), self._columns(band)))
 
     def cover(self, df: DataFrame, radius_km: float) -> DataFrame:
         """Each row once for every ``cell`` that may hold a point within ``radius_km`` of it."""
-        lon, lat, band = F.col("lon"), F.col("lat"), F.col("_band")
         angle = (radius_km + _MARGIN_KM) / EARTH_RADIUS_KM
-        reach = math.degrees(angle)
-        sideways = F.when(F.abs(lat) + reach >= 90, 180.0).otherwise(
-            F.degrees(F.asin(math.sin(angle) / F.cos(F.radians(lat))))
+        reach = f"{math.degrees(angle)}D"
+        south, north = self._band(f"greatest(lat - {reach}, -90)"), self._band(f"least(lat + {reach}, 90)")
+        sideways = f"if(abs(lat) + {reach} >= 90, 180D, degrees(asin({math.sin(angle)}D / cos(radians(lat)))))"
+        west, east = (self._column(f"lon {sign} _sideways", "_columns") for sign in "-+")
+        return (
+            df.selectExpr("*", f"{sideways} AS _sideways")
+            .selectExpr("*", f"explode(sequence({south}, {north})) AS _band")
+            .selectExpr("*", f"{self._columns('_band')} AS _columns")
+            .selectExpr("*", f"explode(sequence({west}, least({east}, {west} + _columns - 1))) AS _column")
+            .selectExpr(*df.columns, f"{self._number('_band', '_column', '_columns')} AS cell")
         )
-        bands = F.sequence(self._band(F.greatest(lat - reach, F.lit(-90))), self._band(F.least(lat + reach, F.lit(90))))
-        west = self._column(lon - sideways, band)
-        east = F.least(self._column(lon + sideways, band), west + self._columns(band) - 1)
-        covered = df.withColumn("_band", F.explode(bands)).withColumn("_column", F.explode(F.sequence(west, east)))
-        return covered.select(*df.columns, self._key(band, F.col("_column")).alias("cell"))
-
-    def distance_range(self) -> tuple[Column, Column]:
-        """Bounds on the distance from a row's position to any point of its ``cell``."""
-        band, column = F.shiftright("cell", 32), F.col("cell").bitwiseAND(0xFFFFFFFF)
-        width = 360 / self._columns(band)
-        south, north = self._latitude(band), self._latitude(band + 1)
-        middle = ((column + 0.5) * width - 180, (south + north) / 2)
-        radius = F.greatest(*(distance_km(*middle, middle[0] + width / 2, edge) for edge in (south, north))) + _MARGIN_KM
-        to_middle = distance_km(F.col("lon"), F.col("lat"), *middle)
-        return to_middle - radius, to_middle + radius
 
-    @property
-    def _degrees(self) -> float:
-        return math.degrees(self.cell_km / EARTH_RADIUS_KM)
+    def with_distance_range(self, covered: DataFrame) -> DataFrame:
+        """Add ``closest_km`` and ``farthest_km``: bounds on the distance from a row to any point of its ``cell``."""
+        band = "shiftright(cell, 32)"
+        boxes = covered.selectExpr(
+            "*",
+            f"360D / {self._columns(band)} AS _width",
+            f"{band} * {self._degrees} - 90 AS _south",
+            f"least(_south + {self._degrees}, 90) AS _north",
+        )
+        middle = "(_south + _north) / 2"
+        to_corner = F.greatest(*(distance_km("0D", middle, "_width / 2", edge) for edge in ("_south", "_north")))
+        to_middle = distance_km("lon", "lat", f"((cell & {2**32 - 1}) + 0.5D) * _width - 180", middle)
+        return boxes.withColumns({"_to_middle": to_middle, "_to_corner": to_corner}).selectExpr(
+            *covered.columns,
+            f"_to_middle - _to_corner - {_MARGIN_KM}D AS closest_km",
+            f"_to_middle + _to_corner + {_MARGIN_KM}D AS farthest_km",
+        )
 
-    def _band(self, lat: Column) -> Column:
-        return F.floor((lat + 90) / self._degrees)
+    @property
+    def _degrees(self) -> str:
+        return f"{math.degrees(self.cell_km / EARTH_RADIUS_KM)}D"
 
-    def _latitude(self, band: Column) -> Column:
-        return F.least(band * self._degrees - 90, F.lit(90.0))
+    def _band(self, lat: str) -> str:
+        return f"floor(({lat} + 90) / {self._degrees})"
 
-    def _columns(self, band: Column) -> Column:
-        return F.greatest(F.floor(360 / self._degrees * F.sin(F.radians((band + 0.5) * self._degrees))), F.lit(1))
+    def _columns(self, band: str) -> str:
+        return f"greatest(floor(360 / {self._degrees} * sin(radians(({band} + 0.5D) * {self._degrees}))), 1)"
 
-    def _column(self, lon: Column, band: Column) -> Column:
-        return F.floor((lon + 180) / 360 * self._columns(band))
+    def _column(self, lon: str, columns: str) -> str:
+        return f"floor(({lon} + 180) / 360 * {columns})"
 
-    def _key(self, band: Column, column: Column) -> Column:
-        return F.shiftleft(band, 32) + F.pmod(column, self._columns(band))
+    def _number(self, band: str, column: str, columns: str) -> str:
+        return f"shiftleft({band}, 32) + pmod({column}, {columns})"
 
 
 def join_within(points: DataFrame, places: DataFrame, radius_km: float, nearest_only: bool = False) -> DataFrame:
@@ -84,15 +93,13 @@ def join_within(points: DataFrame, places: DataFrame, radius_km: float, nearest_
     With ``nearest_only``, a cell forgets the places that cannot be the nearest for any point in it.
     A point then meets only a few, and its nearest is always among them.
     """
-    grid = Grid(radius_km / 3)
-    closest, farthest = grid.distance_range()
-    covered = grid.cover(places, radius_km).withColumns({"_closest": closest, "_farthest": farthest})
-    covered = covered.where(F.col("_closest") <= radius_km)
+    grid = Grid(radius_km / 2.5)
+    covered = grid.cover(places, radius_km)
     if nearest_only:
-        covered = covered.withColumn("_bound", F.min("_farthest").over(Window.partitionBy("cell")))
-        covered = covered.where(F.col("_closest") <= F.col("_bound"))
+        bound = F.least(F.min("farthest_km").over(Window.partitionBy("cell")), F.lit(radius_km))
+        covered = grid.with_distance_range(covered).withColumn("bound_km", bound).where("closest_km <= bound_km")
     details = [name for name in places.columns if name not in ("lon", "lat")]
-    index = materialize(covered.select(*details, *(F.col(name).alias(f"_{name}") for name in ("cell", "lon", "lat"))))
-    distance = distance_km(F.col("lon"), F.col("lat"), F.col("_lon"), F.col("_lat"))
+    index = materialize(covered.selectExpr(*details, "cell AS _cell", "lon AS _lon", "lat AS _lat"))
+    distance = distance_km("lon", "lat", "_lon", "_lat")
     joined = points.join(index, (grid.cell() == F.col("_cell")) & (distance <= radius_km), "left")
     return joined.select(*points.columns, *details, F.when(F.col("_cell").isNotNull(), distance).alias("distance_km"))

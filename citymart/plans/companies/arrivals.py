@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citymart.functions.dates import date_keys, file_day
-from citymart.operators.checks import first_reason
+from citymart.functions.columns import first_reason
 from citymart.sources.archive import read_table
 
 # A day's run starts at noon of the next day.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citymart.functions.dates import file_day
 from citymart.operators.merge import collapse_batches, merge_upsert
-from citymart.plans.companies.states import company_states, timeline
+from citymart.plans.companies.states import batch_steps, timeline
 from citymart.schemas import COMPANY_DETAILS
 from citymart.sinks.warehouse import Warehouse
 from citymart.sources.archive import read_tables
@@ -19,34 +19,30 @@ def company_versions(companies: DataFrame, batches: DataFrame) -> DataFrame:
     A version starts whenever address, city or zip changes as exact text, even back to an earlier
     value. A batch that changes nothing starts none.
     """
-    states = company_states(companies, batches, *COMPANY_DETAILS)
-    valid_to = F.lead("since").over(timeline("id"))
-    return states.where(~F.col("state").eqNullSafe(F.col("previous"))).select(
-        "id",
-        F.row_number().over(timeline("id")).alias("version"),
-        "state.*",
-        F.col("since").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
-    )
+    state = F.struct(*COMPANY_DETAILS).alias("state")
+    starting = companies.select("id", F.lit(None).alias("ds"), F.coalesce("updated_at", "created_at").alias("since"), state)
+    states = starting.union(batches.select("id", "created_at", "created_at", state))
+    in_order = timeline("id")
+    versions = states.withColumn("previous", F.lag("state").over(in_order)).where("state IS DISTINCT FROM previous")
+    numbered = versions.withColumns({"version": F.row_number().over(in_order), "valid_to": F.lead("since").over(in_order)})
+    return numbered.selectExpr("id", "version", "state.*", "since AS valid_from", "valid_to", "valid_to IS NULL AS is_current")
 
 
 def merge_audit(companies: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch: inserts, real changes, updates that changed nothing, wiped cities and the table's size."""
-    state, previous = F.col("state"), F.col("previous")
     per_day = (
-        company_states(companies, batches, *COMPANY_DETAILS)
+        batch_steps(companies, batches, *COMPANY_DETAILS)
         .groupBy("ds")
         .agg(
-            F.count_if(previous.isNull()).alias("n_inserted"),
-            F.count_if(state != previous).alias("n_changed"),
-            F.count_if(state == previous).alias("n_unchanged"),
-            F.count_if(state["city"].isNull() & previous["city"].isNotNull()).alias("n_city_cleared"),
+            F.expr("count_if(previous IS NULL) AS n_inserted"),
+            F.expr("count_if(state <> previous) AS n_changed"),
+            F.expr("count_if(state = previous) AS n_unchanged"),
+            F.expr("count_if(state.city IS NULL AND previous.city IS NOT NULL) AS n_city_cleared"),
         )
     )
-    # The starting table is the row with a null day. The window sees one row per day.
-    company_rows = F.sum("n_inserted").over(Window.orderBy(F.col("ds").asc_nulls_first()))
-    return per_day.withColumn("company_rows", company_rows).where(F.col("ds").isNotNull())
+    # The window sees one row per day.
+    inserted = F.sum("n_inserted").over(Window.orderBy("ds"))
+    return per_day.withColumn("company_rows", companies.agg(F.count("*")).scalar() + inserted)
 
 
 def merge_in_arrival_order(companies: DataFrame, batches: DataFrame, files: DataFrame) -> DataFrame:

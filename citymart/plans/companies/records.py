@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StructType
 
 from citymart import schemas
 from citymart.functions.casts import safe_cast
+from citymart.functions.columns import first_reason
 from citymart.operators import checks
 from citymart.operators.conform import apply_null_markers, conform_schema
 from citymart.schemas import COMPANY_FILE_COLUMNS
@@ -20,7 +21,7 @@ VERBATIM_COLUMNS = ("zip",)
 
 def record_fault() -> Column:
     """The first rule that a record breaks by itself, or null."""
-    return checks.first_reason(
+    return first_reason(
         {
             "missing_id": checks.is_missing(F.col("id")),
             "invalid_id": safe_cast(F.col("id"), LongType()).isNull(),

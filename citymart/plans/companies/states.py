@@ -1,4 +1,8 @@
-"""The states that companies pass through as batches are merged, without doing the merges."""
+"""What merging batches would do to each company, worked out without doing the merges.
+
+The company table is the state before all batches, whatever its dates. It is only joined and
+counted, so a bucketed table is never shuffled.
+"""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -7,22 +11,22 @@ from citymart.functions.text import city_key
 
 
 def timeline(key: str) -> WindowSpec:
-    """A key's rows by ``ds``, the starting table's first. It is used where a key has one row per day."""
-    return Window.partitionBy(key).orderBy(F.col("ds").asc_nulls_first())
+    """A key's rows by ``ds``, a null one first. It is used where a key has at most one row per day."""
+    return Window.partitionBy(key).orderBy("ds")
 
 
-def company_states(companies: DataFrame, batches: DataFrame, *values: Column | str) -> DataFrame:
-    """Each company's ``state``, a struct of ``values``, per batch ``ds``, beside the ``previous`` one.
+def batch_steps(companies: DataFrame, batches: DataFrame, *values: Column | str) -> DataFrame:
+    """Each batch row's ``ds`` and ``state``, a struct of ``values``, beside the company's ``previous`` state.
 
-    The company table is the state before all batches, whatever its dates, and has a null ``ds``.
-    ``previous`` is null for a company's first state. ``since`` is the day on which a state began.
+    ``previous`` is null for a row that inserts its company.
     """
-    state = F.struct(*values).alias("state")
-    starting = companies.select(
-        "id", F.lit(None).cast("date").alias("ds"), F.coalesce("updated_at", "created_at").alias("since"), state
+    state = F.struct(*values)
+    sent = batches.select("id", F.col("created_at").alias("ds"), state.alias("state"))
+    return (
+        sent.withColumn("earlier", F.lag("state").over(timeline("id")))
+        .join(companies.select("id", state.alias("starting")), "id", "left")
+        .select("id", "ds", "state", F.coalesce("earlier", "starting").alias("previous"))
     )
-    sent = batches.select("id", F.col("created_at").alias("ds"), F.col("created_at").alias("since"), state)
-    return starting.unionByName(sent).withColumn("previous", F.lag("state").over(timeline("id")))
 
 
 def customer_ledger(companies: DataFrame, batches: DataFrame) -> DataFrame:
@@ -31,13 +35,33 @@ def customer_ledger(companies: DataFrame, batches: DataFrame) -> DataFrame:
     The company table counts as new customers on a null ``ds``. Companies are reduced to these sums
     before the running total, so the work grows with the batches and not with days times companies.
     """
-    is_new = F.col("previous").isNull()
-    changes = company_states(companies, batches, city_key()).where(~F.col("state").eqNullSafe(F.col("previous")))
-    arrival = F.struct("state.city", F.when(is_new, "new").otherwise("moved_in").alias("event"))
-    departure = F.when(~is_new, F.struct("previous.city", F.lit("moved_out").alias("event")))
-    events = changes.select("ds", F.inline(F.array(arrival, departure))).where(F.col("event").isNotNull())
-    counts = events.groupBy("ds", "city").agg(
-        *(F.count_if(F.col("event") == event).alias(f"n_{event}") for event in ("new", "moved_in", "moved_out"))
+    changes = batch_steps(companies, batches, city_key()).where("state IS DISTINCT FROM previous")
+    arrival = "struct(state.city, if(previous IS NULL, 'new', 'moved_in') AS event)"
+    departure = "struct(previous.city, if(previous IS NULL, NULL, 'moved_out') AS event)"
+    events = changes.selectExpr("ds", f"inline(array({arrival}, {departure}))").where("event IS NOT NULL")
+    starting = companies.select(F.lit(None), city_key(), F.lit("new"))
+    counts = (
+        events.union(starting)
+        .groupBy("ds", "city")
+        .agg(*(F.expr(f"count_if(event = '{event}') AS n_{event}") for event in ("new", "moved_in", "moved_out")))
+    )
+    return counts.withColumn("nb_customers", F.sum(F.expr("n_new + n_moved_in - n_moved_out")).over(timeline("city")))
+
+
+def table_growth(companies: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per batch ``ds``, the ``rows`` that the table gains and those that get their first ``updated_at``.
+
+    The starting table's own rows and updated rows are on a null ``ds``.
+    """
+    starting = companies.select("id", F.col("updated_at").isNotNull().alias("was_updated"))
+    sent = batches.select("id", F.col("created_at").alias("ds")).withColumn("turn", F.row_number().over(timeline("id")))
+    gains = sent.join(starting, "id", "left").selectExpr(
+        "ds",
+        "was_updated IS NULL AND turn = 1 AS is_new",
+        "if(was_updated IS NULL, turn = 2, NOT was_updated AND turn = 1) AS is_first_update",
+    )
+    return (
+        gains.union(starting.selectExpr("NULL", "true", "was_updated"))
+        .groupBy("ds")
+        .agg(F.count_if("is_new").alias("rows"), F.count_if("is_first_update").alias("updated_rows"))
     )
-    balance = F.col("n_new") + F.col("n_moved_in") - F.col("n_moved_out")
-    return counts.withColumn("nb_customers", F.sum(balance).over(timeline("city")))

@@ -6,7 +6,8 @@ from pyspark.sql.types import LongType
 
 from citymart.functions.casts import safe_cast
 from citymart.functions.dates import file_day
-from citymart.operators.checks import first_reason, is_other_day
+from citymart.functions.columns import first_reason
+from citymart.operators.checks import is_other_day
 from citymart.operators.conform import apply_null_markers
 from citymart.plans.companies.records import VERBATIM_COLUMNS
 from citymart.schemas import COMPANY_FILE_COLUMNS

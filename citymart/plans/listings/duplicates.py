@@ -9,7 +9,7 @@ from citymart.operators.similarity import block_candidates, commonest_words, jac
 from citymart.operators.spatial import Grid, with_valid_position
 from citymart.scratch import materialize
 from citymart.sinks.warehouse import Warehouse
-from citymart.sources.archive import read_table
+from citymart.sources.archive import read_spread, read_table
 
 SAME_FLAT_KM = 0.05
 SAME_FLAT_SIMILARITY = 0.8
@@ -46,22 +46,21 @@ def reposted_flats(
     no pair, and keeps a crowded spot from comparing all of its listings with each other.
     """
     described = with_valid_position(listings).select("id", "lon", "lat", word_set("name").alias("words"))
-    flats = materialize(described.distinct())
-    flats = flats.where(F.size("words") > 0).withColumn("words", rarest_first(F.col("words"), commonest_words(flats, "words")))
+    common = commonest_words(described, "words")
+    flats = described.distinct().withColumn("words", rarest_first("words", common))
     grid = Grid(10 * within_km)
-    signed = flats.withColumns({"signatures": overlap_signatures(F.col("words"), min_similarity), "home": grid.cell()})
+    signed = materialize(flats.withColumns({"signatures": overlap_signatures("words", min_similarity), "home": grid.cell()}))
     entries = (
         grid.cover(signed, within_km)
         .withColumn("signature", F.explode("signatures"))
-        .select(*flats.columns, F.xxhash64("cell", "signature").alias("block"), (F.col("cell") == F.col("home")).alias("is_home"))
+        .selectExpr(*flats.columns, "xxhash64(cell, signature) AS block", "cell = home AS is_home")
     )
-    a, b = F.col("a"), F.col("b")
     return (
         block_candidates(entries)
-        .where(distance_km(a["lon"], a["lat"], b["lon"], b["lat"]) <= within_km)
-        .select(a["id"].alias("id_a"), b["id"].alias("id_b"), jaccard(a["words"], b["words"]).alias("similarity"))
+        .where(distance_km("a.lon", "a.lat", "b.lon", "b.lat") <= within_km)
+        .withColumn("similarity", jaccard("a.words", "b.words"))
         .where(F.col("similarity") >= min_similarity)
-        .groupBy("id_a", "id_b")
+        .groupBy(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
         .agg(F.max("similarity").alias("similarity"))
     )
 
@@ -74,4 +73,4 @@ def listings_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flats posted twice under different ids, which the mart counts twice."""
-    return reposted_flats(read_table(spark, data_dir, "listings"))
+    return reposted_flats(read_spread(spark, data_dir, "listings"))

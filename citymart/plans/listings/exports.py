@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citymart import schemas
 from citymart.settings import COUNTRY
-from citymart.sources.archive import read_table
+from citymart.sources.archive import read_spread
 from citymart.sources.ndjson import parse_lines, top_level_fields
 
 
@@ -42,14 +42,14 @@ def field_usage(exports: DataFrame) -> DataFrame:
 
 def listing_export_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived export line that would fail the typed load, and why."""
-    return line_violations(read_table(spark, data_dir, "listing_exports"))
+    return line_violations(read_spread(spark, data_dir, "listing_exports"))
 
 
 def export_facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each country delivers per day, and what the country filter makes of it."""
-    return facet_counts(read_table(spark, data_dir, "listing_exports"))
+    return facet_counts(read_spread(spark, data_dir, "listing_exports"))
 
 
 def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the export has carried over time, including those that the load drops."""
-    return field_usage(read_table(spark, data_dir, "listing_exports"))
+    return field_usage(read_spread(spark, data_dir, "listing_exports"))

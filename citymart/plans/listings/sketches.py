@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from citymart.functions.dates import date_array
 from citymart.functions.text import city_key
 from citymart.operators.calendar import distinct_days
 from citymart.sinks.warehouse import Warehouse
@@ -38,7 +39,7 @@ def daily_sketches(snapshots: DataFrame) -> DataFrame:
 
 def reach_from_sketches(sketches: DataFrame, days: Sequence[date], recent_days: int = RECENT_DAYS) -> DataFrame:
     """Distinct listings per city in the ``recent_days`` up to each of ``days``, and in all days up to it."""
-    later_days = F.filter(F.lit(list(days)).cast("array<date>"), lambda day: day >= F.col("ds"))
+    later_days = F.filter(date_array(days), lambda day: day >= F.col("ds"))
     first_days = sketches.groupBy("city").agg(F.min("ds").alias("ds"))
     wanted = first_days.select(F.explode(later_days).alias("ds"), "city")
     # A city's window holds two rows per day at most: its sketch, and an empty row that asks for the answer.
@@ -70,24 +71,17 @@ def measure_quantiles(listings: DataFrame) -> DataFrame:
 
 def heavy_keys(listings: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The hosts and cities on about ``share`` of the rows or more, from one pass without a shuffle of keys."""
-    kinds = {"host": F.col("host_id").cast("string"), "city": F.upper("city")}
-    tracked = F.lit(TRACKED_KEYS)
-    groups = listings.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS))).agg(
+    kinds = {"host": "string(host_id)", "city": "upper(city)"}
+    groups = listings.groupBy(F.expr(f"spark_partition_id() % {SKETCH_GROUPS}")).agg(
         F.count("*").alias("total"),
-        *(F.call_function("approx_top_k_accumulate", key, tracked).alias(kind) for kind, key in kinds.items()),
+        *(F.expr(f"approx_top_k_accumulate({key}, {TRACKED_KEYS}) AS {kind}") for kind, key in kinds.items()),
     )
-    # No more than 1 / share keys can reach the share; one more place is for the null key.
-    places = F.lit(int(1 / share) * 2)
-    tops = groups.agg(
-        F.sum("total").alias("total"),
-        *(
-            F.call_function("approx_top_k_estimate", F.call_function("approx_top_k_combine", F.col(kind), tracked), places).alias(kind)
-            for kind in kinds
-        ),
-    )
-    keys = tops.unpivot("total", list(kinds), "kind", "top").select("total", "kind", F.inline("top"))
+    # No more than 1 / share keys can reach the share; twice that leaves room for estimates and null.
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_KEYS}), {int(2 / share)})"
+    tops = groups.unpivot("total", list(kinds), "kind", "sketch").groupBy("kind")
+    keys = tops.agg(F.sum("total").alias("total"), F.expr(f"{top} AS top")).select("kind", "total", F.inline("top"))
     heavy = keys.where(F.col("item").isNotNull() & (F.col("count") >= share * F.col("total")))
-    return heavy.select("kind", F.col("item").alias("value"), F.col("count").alias("n_rows"))
+    return heavy.selectExpr("kind", "item AS value", "count AS n_rows")
 
 
 def city_listing_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:

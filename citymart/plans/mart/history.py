@@ -1,4 +1,4 @@
-"""The city mart of many past days, computed at once from the changes between them."""
+"""The city mart of many days, computed at once from the changes between them."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citymart import schemas
+from citymart.functions.dates import date_array
 from citymart.functions.text import city_key
-from citymart.operators.calendar import days_between
 from citymart.operators.counts import count_distinct_by, full_join_counts
 from citymart.plans.companies.states import customer_ledger, timeline
 from citymart.plans.mart.counts import customers_per_city, listings_per_city
@@ -16,65 +16,53 @@ from citymart.sources.archive import read_tables
 
 
 def customer_periods(companies: DataFrame, batches: DataFrame) -> DataFrame:
-    """Each city's ``nb_customers`` from ``first_day`` to ``last_day``; null while it has none.
+    """Each city's ``nb_customers``, null while it has none, from the day ``since`` to just before ``until``.
 
-    A city's periods cover all time: the first has a null ``first_day``, the last a null ``last_day``.
+    A city's periods cover all time: the first has a null ``since``, the last a null ``until``.
     """
-    ledger = customer_ledger(companies, batches).select(
-        "city",
-        "ds",
-        "nb_customers",
-        F.lead("ds").over(timeline("city")).alias("next_ds"),
-        (F.row_number().over(timeline("city")) == 1).alias("is_first"),
+    ledger = customer_ledger(companies, batches).withColumns(
+        {"next_ds": F.lead("ds").over(timeline("city")), "turn": F.row_number().over(timeline("city"))}
     )
+    own = "struct(ds AS since, next_ds AS until, nullif(nb_customers, 0) AS nb_customers)"
+    before = "struct(date(NULL) AS since, ds AS until, bigint(NULL) AS nb_customers)"
+    return ledger.selectExpr("city", f"inline(if(turn = 1 AND ds IS NOT NULL, array({before}, {own}), array({own})))")
 
-    def period(first_day, next_day, customers):
-        return F.struct(
-            first_day.cast("date").alias("first_day"),
-            F.date_sub(next_day, 1).alias("last_day"),
-            F.nullif(customers, F.lit(0)).cast("long").alias("nb_customers"),
-        )
 
-    own = period(F.col("ds"), F.col("next_ds"), F.col("nb_customers"))
-    before = period(F.lit(None), F.col("ds"), F.lit(0))
-    periods = F.when(F.col("is_first") & F.col("ds").isNotNull(), F.array(before, own)).otherwise(F.array(own))
-    return ledger.select("city", F.inline(periods))
-
-
-def daily_marts(listings: DataFrame, companies: DataFrame, batches: DataFrame, start: date, end: date) -> DataFrame:
-    """The mart of every day from ``start`` to ``end``. Listings have no history and count on all days.
+def daily_marts(listings: DataFrame, companies: DataFrame, batches: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The mart of each of ``days``, with the companies as they stood on it and the same listings on all.
 
     The two sides are joined as periods, and only the result is spread over the days.
     """
-    periods = customer_periods(companies, batches.where(F.col("created_at") <= end))
+    periods = customer_periods(companies, _up_to(batches, days))
     joined = full_join_counts(listings_per_city(listings), periods, ["city"])
     occupied = joined.where(F.coalesce("nb_listings", "nb_customers").isNotNull())
-    return _by_day(occupied, start, end).select(*schemas.MONITORING.names)
+    return _by_day(occupied, days).select(*schemas.MONITORING.names)
 
 
 def snapshot_marts(
-    snapshots: DataFrame, days: Sequence[date], companies: DataFrame, batches: DataFrame | None = None
+    snapshots: DataFrame, companies: DataFrame, batches: DataFrame | None, days: Sequence[date]
 ) -> DataFrame:
     """The mart of each of ``days``, from that day's extract and the companies as they stood on it.
 
     Without ``batches``, the companies are the same on all days.
     """
-    is_wanted = F.col("ds").isin(list(days))
-    extracted = count_distinct_by(snapshots.where(is_wanted), ["ds", city_key()], "id", "nb_listings")
+    extracted = snapshots.where(F.col("ds").isin(list(days)))
     if batches is None:
-        customers = customers_per_city(companies).withColumn("ds", F.explode(F.lit(list(days))))
+        customers = customers_per_city(companies).withColumn("ds", F.explode(date_array(days)))
     else:
-        periods = customer_periods(companies, batches.where(F.col("created_at") <= max(days)))
-        customers = _by_day(periods.where(F.col("nb_customers").isNotNull()), min(days), max(days)).where(is_wanted)
-    return full_join_counts(extracted, customers, ["ds", "city"])
+        customers = _by_day(customer_periods(companies, _up_to(batches, days)).where("nb_customers IS NOT NULL"), days)
+    return full_join_counts(count_distinct_by(extracted, ["ds", city_key()], "id", "nb_listings"), customers, ["ds", "city"])
 
 
 def city_customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's customer count on the days it changed, explained by new customers and moves."""
-    ledger = customer_ledger(*read_tables(spark, data_dir, "companies", "company_batches"))
-    return ledger.where(F.col("ds").isNotNull())
+    return customer_ledger(*read_tables(spark, data_dir, "companies", "company_batches")).where("ds IS NOT NULL")
+
+
+def _up_to(batches: DataFrame, days: Sequence[date]) -> DataFrame:
+    return batches.where(F.col("created_at") <= max(days))
 
 
-def _by_day(periods: DataFrame, start: date, end: date) -> DataFrame:
-    days = days_between(F.greatest("first_day", F.lit(start)), F.least("last_day", F.lit(end)))
-    return periods.withColumn("ds", F.explode(days)).drop("first_day", "last_day")
+def _by_day(periods: DataFrame, days: Sequence[date]) -> DataFrame:
+    spread = periods.withColumn("ds", F.explode(date_array(days)))
+    return spread.where("(since IS NULL OR ds >= since) AND (until IS NULL OR ds < until)").drop("since", "until")

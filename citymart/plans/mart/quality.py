@@ -2,14 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StructType
 
-from citymart.functions.text import is_blank
+from citymart.frames import small_frame
 from citymart.operators.skew import lookup
 from citymart.plans.mart.counts import members
-from citymart.sources.archive import read_tables
+from citymart.sources.archive import read_spread, read_tables
 
 
 def reconcile(listings: DataFrame, companies: DataFrame) -> DataFrame:
@@ -59,40 +59,28 @@ def profile(tables: dict[str, DataFrame]) -> DataFrame:
 
     Each table is read once and turned into (column, value) rows, which combine before the shuffle.
     """
-    leaves = [(name, path, kind) for name, df in tables.items() for path, kind in _leaves(df.schema)]
-    cells = reduce(
-        DataFrame.union,
-        (
-            df.select(
-                F.inline(
-                    F.array(
-                        *(
-                            F.struct(F.lit(leaf).alias("leaf"), _as_text(path, kind).alias("value"))
-                            for leaf, (table, path, kind) in enumerate(leaves)
-                            if table == name
-                        )
-                    )
-                )
-            )
-            for name, df in tables.items()
-        ),
-    )
-    value, count = F.col("value"), F.col("count")
+    leaves = [(table, path, kind) for table, df in tables.items() for path, kind in _leaves(df.schema)]
+
+    def cells(table: str) -> DataFrame:
+        own = (f"{leaf}, {_as_text(path, kind)}" for leaf, (name, path, kind) in enumerate(leaves) if name == table)
+        return tables[table].selectExpr(f"inline(array(({'), ('.join(own)}))) AS (leaf, value)")
+
     totals = (
-        cells.groupBy("leaf", "value")
-        .count()
+        reduce(DataFrame.union, map(cells, tables))
+        .groupBy("leaf", "value")
+        .agg(F.count("*").alias("copies"))
         .groupBy("leaf")
         .agg(
-            F.sum(count).alias("n_rows"),
-            F.sum(F.when(value.isNull(), count)).alias("n_null"),
-            F.sum(F.when(value.isNotNull() & is_blank(value), count)).alias("n_blank"),
-            F.count(value).alias("n_distinct"),
-            F.max(F.when(value.isNotNull(), count)).alias("top_count"),
+            F.expr("sum(copies) AS n_rows"),
+            F.expr("sum(copies) FILTER (WHERE value IS NULL) AS n_null"),
+            F.expr("sum(copies) FILTER (WHERE trim(value) = '') AS n_blank"),
+            F.expr("count(value) AS n_distinct"),
+            F.expr("max(copies) FILTER (WHERE value IS NOT NULL) AS top_count"),
         )
     )
-    named = [F.struct(F.lit(table).alias("table_name"), F.lit(path).alias("column_name")) for table, path, _ in leaves]
-    names = cells.sparkSession.tvf.posexplode(F.array(*named)).select(F.col("pos").alias("leaf"), "col.*")
-    return names.join(totals, "leaf", "left").drop("leaf").fillna(0)
+    names = [{"leaf": leaf, "table_name": table, "column_name": path} for leaf, (table, path, _) in enumerate(leaves)]
+    named = small_frame(totals.sparkSession, "leaf int, table_name string, column_name string", names)
+    return named.join(totals, "leaf", "left").drop("leaf").fillna(0)
 
 
 def monitoring_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +90,7 @@ def monitoring_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the listings and company tables."""
-    names = ("listings", "companies")
-    return profile(dict(zip(names, read_tables(spark, data_dir, *names))))
+    return profile({name: read_spread(spark, data_dir, name) for name in ("listings", "companies")})
 
 
 def _leaves(schema: StructType, prefix: str = "") -> list[tuple[str, DataType]]:
@@ -114,6 +101,6 @@ def _leaves(schema: StructType, prefix: str = "") -> list[tuple[str, DataType]]:
     return found
 
 
-def _as_text(path: str, kind: DataType) -> Column:
-    """Text that is equal exactly where the values are. Adding zero turns -0.0 into 0.0."""
-    return (F.col(path) + 0.0 if kind == DoubleType() else F.col(path)).cast("string")
+def _as_text(path: str, kind: DataType) -> str:
+    """SQL for text that is equal exactly where the values are. Adding zero turns -0.0 into 0.0."""
+    return f"string({path} + 0D)" if kind == DoubleType() else f"string({path})"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citymart.functions.addresses import clean_zip
 from citymart.functions.text import city_key, is_blank, trimmed_city_key
-from citymart.operators.checks import first_reason
+from citymart.functions.columns import first_reason
 from citymart.operators.counts import full_join_counts
 from citymart.operators.skew import lookup
 from citymart.plans.mart.counts import listings_per_city

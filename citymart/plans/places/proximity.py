@@ -8,7 +8,7 @@ from citymart.operators.components import connected_components
 from citymart.operators.skew import lookup
 from citymart.operators.spatial import join_within, with_valid_position
 from citymart.scratch import materialize
-from citymart.sources.archive import read_table, read_tables
+from citymart.sources.archive import read_spread, read_table, read_tables
 
 NEAREST_TOWN_KM = 25.0
 CATCHMENT_KM = 10.0
@@ -68,12 +68,13 @@ def hotspots(listings: DataFrame, dense_listings: int = DENSE_CELL_LISTINGS) ->
 
 def listing_nearest_town(spark: SparkSession, data_dir: str) -> DataFrame:
     """A zip and town from the directory for every listing position."""
-    return nearest_towns(*read_tables(spark, data_dir, "listings", "postal_codes"))
+    return nearest_towns(read_spread(spark, data_dir, "listings"), read_table(spark, data_dir, "postal_codes"))
 
 
 def company_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings within reach of each zip that has customers."""
-    return catchments(*read_tables(spark, data_dir, "companies", "postal_codes", "listings"))
+    companies, directory = read_tables(spark, data_dir, "companies", "postal_codes")
+    return catchments(companies, directory, read_spread(spark, data_dir, "listings"))
 
 
 def listing_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def spelling_variants(listings: DataFrame, companies: DataFrame) -> DataFrame:
     spellings = ids.groupBy(F.col("city").alias("spelling")).agg(*_side_counts()).withColumn("folded", fold("spelling"))
     use = F.col("nb_listings") + F.col("nb_customers")
     totals = {"preferred": F.min(F.struct(-use, "spelling"))["spelling"], "n_spellings": F.count("*")}
-    variants = with_group_totals(spellings, ["folded"], ["spelling"], totals, F.col("n_spellings") > 1)
+    variants = with_group_totals(spellings, ["folded"], ["spelling"], totals, "n_spellings > 1")
     return variants.select("spelling", "folded", "preferred", "nb_listings", "nb_customers")
 
 

@@ -8,7 +8,7 @@ from citymart.jobs.quarantine import gate_uploads, merge_good_records, unpack_up
 from citymart.plans.companies.merges import largest_batch, rollback_corrections
 from citymart.replay.inputs import company_inbox, company_warehouse
 from citymart.sinks.warehouse import Warehouse
-from citymart.sources.archive import read_table, read_tables
+from citymart.sources.archive import read_spread, read_table, read_tables
 
 
 def company_file_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def company_file_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, days = company_inbox(spark, data_dir)
     warehouse = company_warehouse(spark, data_dir, company_files=inbox)
     if days:
-        list(upsert_daily_files(warehouse, day_range(days[0], days[-1])))
+        upsert_daily_files(warehouse, day_range(days[0], days[-1]))
     return warehouse.companies.read()
 
 
@@ -24,7 +24,7 @@ def company_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that the staging table held while each accepted file replaced it in turn."""
     inbox, days = company_inbox(spark, data_dir)
     warehouse = Warehouse.scratch(spark, company_files=inbox)
-    for ds, delivery in sorted(check_daily_files(warehouse, days).items()):
+    for ds, delivery in check_daily_files(warehouse, days).items():
         stage_batch(warehouse, ds, delivery)
     return warehouse.company_staging.read_versions(warehouse.company_staging.history())
 
@@ -54,9 +54,9 @@ def company_batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every readable upload, bound by each file's own header."""
-    return unpack_uploads(Warehouse.scratch(spark), read_table(spark, data_dir, "company_uploads"))
+    return unpack_uploads(Warehouse.scratch(spark), read_spread(spark, data_dir, "company_uploads"))
 
 
 def company_upload_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's verdict: accepted, or the first reason to reject it as a whole."""
-    return gate_uploads(Warehouse.scratch(spark), read_table(spark, data_dir, "company_uploads"))
+    return gate_uploads(Warehouse.scratch(spark), read_spread(spark, data_dir, "company_uploads"))

@@ -1,10 +1,11 @@
 """The daily job over the archived exports and company files."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from citymart.functions.dates import day_range
-from citymart.jobs.companies import MERGED
-from citymart.jobs.daily import catch_up, close_day, load_days
+from citymart.jobs.companies import check_daily_files
+from citymart.jobs.daily import catch_up, load_step
 from citymart.operators.calendar import distinct_days
 from citymart.replay.inputs import company_inbox, company_warehouse
 from citymart.sinks.warehouse import Warehouse
@@ -44,10 +45,10 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = company_warehouse(spark, data_dir, company_files=inbox)
     warehouse.listings.replace_snapshot(read_table(spark, data_dir, "listings"), "archive")
     if days:
-        for day in load_days(warehouse, day_range(days[0], days[-1])):
-            if day.companies.status == MERGED:
-                break
-            close_day(warehouse, day)
+        first_accepted = next((ds for ds, file in check_daily_files(warehouse, days).items() if not file.faults), None)
+        if first_accepted:
+            catch_up(warehouse, days[0], first_accepted - timedelta(days=1))
+            load_step(warehouse, [first_accepted])
         catch_up(warehouse.reopen(), days[0], days[-1])
         catch_up(warehouse.reopen(), days[0], days[-1])
     return warehouse.run_log.read().select("ds", "company_rows", "updated_rows", "mart_rows")

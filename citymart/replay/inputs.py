@@ -34,10 +34,9 @@ def deliver_daily_files(spark: SparkSession, files: dict[date, str], inbox: str)
 
 def mirror_export(exports: DataFrame) -> ServedExport:
     """Lay archived export lines out as a mirror of the service, with a folder per day and country."""
-    spark = exports.sparkSession
-    mirror = scratch_folder(spark, "export-mirror")
+    mirror = scratch_folder(exports.sparkSession, "export-mirror")
     exports.select("ds", "country", single_line("line")).write.partitionBy("ds", "country").text(mirror)
-    return ServedExport((FileSystem(spark, mirror).qualified(mirror) + "/ds={ds}/country={country}",))
+    return ServedExport((mirror + "/ds={ds}/country={country}",))
 
 
 def company_warehouse(spark: SparkSession, data_dir: str, **settings) -> Warehouse:

@@ -9,7 +9,7 @@ from citymart.operators.calendar import distinct_days
 from citymart.replay.inputs import mirror_export
 from citymart.sinks.landing import read_landed
 from citymart.sinks.warehouse import Warehouse
-from citymart.sources.archive import read_table, table_path
+from citymart.sources.archive import read_spread, read_table, table_path
 from citymart.sources.export import ArchivedExport
 
 FLAT_LISTING = ["coordinates.*" if name == "coordinates" else name for name in schemas.LISTINGS.names]
@@ -32,6 +32,6 @@ def listings_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listings_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable line of all days and countries, typed. The other lines go to a quarantine table."""
-    exports = read_table(spark, data_dir, "listing_exports")
-    usable, _ = load_usable_lines(Warehouse.scratch(spark), exports, distinct_days(exports))
+    days = distinct_days(read_table(spark, data_dir, "listing_exports"))
+    usable, _ = load_usable_lines(Warehouse.scratch(spark), read_spread(spark, data_dir, "listing_exports"), days)
     return usable.select("line_id", "ds", *FLAT_LISTING)

@@ -50,7 +50,7 @@ def monitoring_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots, companies, batches = read_tables(spark, data_dir, "listing_snapshots", "companies", "company_batches")
     warehouse = Warehouse.scratch(spark)
     if days := distinct_days(snapshots):
-        warehouse.monitoring.write_clustered(snapshot_marts(snapshots, days, companies, batches), days)
+        warehouse.monitoring.write_clustered(snapshot_marts(snapshots, companies, batches, days), days)
     return warehouse.monitoring.read()
 
 
@@ -60,7 +60,7 @@ def monitoring_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     if days := distinct_days(snapshots):
         nothing = F.lit(False)
-        warehouse.monitoring.write_clustered(snapshot_marts(snapshots, days, companies), days)
+        warehouse.monitoring.write_clustered(snapshot_marts(snapshots, companies, None, days), days)
         write_mart(warehouse, days[-1], listings, companies)
         write_mart(warehouse, days[0], listings.where(nothing), companies.where(nothing))
     return warehouse.monitoring.read()

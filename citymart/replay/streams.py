@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citymart.replay.inputs import company_warehouse, deliver_daily_files, write_daily_files
 from citymart.scratch import scratch_folder
 from citymart.sinks.warehouse import Warehouse
-from citymart.sources.archive import read_table
+from citymart.sources.archive import read_spread, read_table
 from citymart.sources.files import FileSystem
 from citymart.streaming.companies import company_moves, stream_moves, stream_upsert, stream_weekly_activity, weekly_activity
 from citymart.streaming.listings import export_counts, read_registry, stream_export_counts, stream_registry
@@ -67,7 +67,7 @@ def company_weekly_activity_stream(spark: SparkSession, data_dir: str) -> DataFr
 
 def listing_export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings per day and city, counted while the export lines arrive."""
-    lines = read_table(spark, data_dir, "listing_exports")
+    lines = read_spread(spark, data_dir, "listing_exports")
     return export_counts(replay_in_two_deliveries(spark, [lines], stream_export_counts)).read()
 
 

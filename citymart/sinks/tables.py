@@ -113,7 +113,7 @@ class SnapshotTable(Table):
             rows.write.parquet(self._path(version))
         self._publish(version)
 
-    def adopt_snapshot(self, folder: str | None, label: str) -> None:
+    def adopt_snapshot(self, folder: str | None, label: str) -> Version:
         """Make a folder of Parquet files the table's contents by moving it; None empties the table."""
         if self.buckets:
             raise ValueError(f"{self.name} is bucketed and cannot adopt plain files")
@@ -121,6 +121,7 @@ class SnapshotTable(Table):
         if folder:
             self.filesystem.move(folder, self._path(version))
         self._publish(version)
+        return version
 
     def align(self, df: DataFrame) -> DataFrame:
         """``df`` partitioned like the table's buckets."""
@@ -130,11 +131,12 @@ class SnapshotTable(Table):
         return any(version.label == label and self._is_published(version) for version in self._versions())
 
     def history(self) -> list[Version]:
-        """The published versions, oldest first. All but the last may be expired at will."""
+        """The published versions, oldest first. Only the last is the table; see the README on expiry."""
         return [version for version in self._versions() if self._is_published(version)]
 
-    def read_versions(self, versions: Sequence[Version]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(self._path, versions))
+    def read_versions(self, versions: Sequence[Version], schema: StructType | None = None) -> DataFrame:
+        """The rows of ``versions`` together. Adopted files may hold more columns than the table shows."""
+        return self.spark.read.schema(schema or self.schema).parquet(*map(self._path, versions))
 
     def _versions(self) -> list[Version]:
         names = filter(None, map(_VERSION_FOLDER.fullmatch, self.filesystem.names(self.location)))

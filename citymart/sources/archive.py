@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citymart import schemas
+from citymart.sources.files import FileSystem
 
 TABLES = {
     "listings": schemas.LISTINGS,
@@ -16,6 +17,9 @@ TABLES = {
     "postal_codes": schemas.POSTAL_CODES,
 }
 
+# A file is worth spreading over the cores if each then gets between this little and this much.
+_SPREAD_BYTES_PER_CORE = range(16 * 1024, 128 * 1024 * 1024)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -27,3 +31,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table for costly work on each row.
+
+    A table in one modest file is often one row group, which only one task can read. Such a table is
+    spread over all cores first. Any other is read as it lies.
+    """
+    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
+    table, size = read_table(spark, data_dir, name), FileSystem(spark, path).file_size(path)
+    return table.repartition(cores) if size and size // cores in _SPREAD_BYTES_PER_CORE else table

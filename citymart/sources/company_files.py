@@ -9,24 +9,27 @@ import io
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from citymart import schemas
+from citymart.frames import small_frame
 from citymart.functions.dates import file_day, file_name
 from citymart.schemas import COMPANY_FILE_COLUMNS
-from citymart.sources.csv_text import raw_fields
+from citymart.sources.csv_text import has_closed_quotes, raw_fields
 from citymart.sources.files import Entry, FileSystem
 
 CSV_DIALECT = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
+    # Left unset, this is NUL, and NUL characters are then lost from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -63,11 +66,11 @@ def find_daily_files(spark: SparkSession, root: str, days: Collection[date]) ->
 def list_company_files(spark: SparkSession, root: str) -> DataFrame:
     """The folder's ``file_name``, ``arrived_at`` (UTC) and ``header``. A missing ``root`` is an error."""
     filesystem = FileSystem(spark, root)
-    listing: list[tuple[str, datetime, str]] = [
-        (entry.name, entry.modified.replace(tzinfo=None), ",".join(_header(filesystem, entry)))
+    listing = [
+        {"file_name": entry.name, "arrived_at": entry.modified_utc, "header": ",".join(_header(filesystem, entry))}
         for entry in filesystem.entries(root)
     ]
-    return spark.createDataFrame(listing, schemas.COMPANY_FILES)
+    return small_frame(spark, schemas.COMPANY_FILES, listing)
 
 
 def read_daily_csv(spark: SparkSession, files: Sequence[CompanyFile]) -> DataFrame:
@@ -75,35 +78,41 @@ def read_daily_csv(spark: SparkSession, files: Sequence[CompanyFile]) -> DataFra
 
     Columns are bound by each file's own header and others are dropped; files with the same header
     share a scan. ``ds`` is the day in the file's name, and ``is_malformed`` marks a record with
-    more fields than its header.
+    an unclosed quote or with more fields than its header.
     """
     paths_by_header = defaultdict(list)
     for file in files:
         paths_by_header[file.header].append(file.path)
-    scans = [
-        bind_columns(csv_reader(spark.read, header).csv(paths), header) for header, paths in paths_by_header.items()
-    ]
+    scans = [_scan(spark.read, header, paths) for header, paths in paths_by_header.items()]
     return reduce(DataFrame.unionByName, scans)
 
 
-def stream_daily_csv(reader: DataStreamReader, root: str) -> DataFrame:
+def stream_daily_csv(spark: SparkSession, root: str) -> DataFrame:
     """Records of daily files as they arrive, as :func:`read_daily_csv` gives them for the usual header."""
-    arriving = csv_reader(reader, COMPANY_FILE_COLUMNS).csv(f"{root}/????-??-??.csv")
-    return bind_columns(arriving, COMPANY_FILE_COLUMNS).where(F.col("ds").isNotNull())
-
+    if not FileSystem(spark, root).exists(root):
+        raise FileNotFoundError(f"no such folder: {root}")
+    arriving = _scan(spark.readStream, COMPANY_FILE_COLUMNS, f"{root}/????-??-??.csv")
+    return arriving.where(F.col("ds").isNotNull())
 
-def csv_reader(reader, header: Sequence[str]):
-    """``reader`` set up for files with this header. All fields are text, so zips keep their zeros."""
-    names = [name if name in COMPANY_FILE_COLUMNS and name not in header[:at] else f"_{at}" for at, name in enumerate(header)]
-    schema = StructType([StructField(name, StringType()) for name in (*names, "_uneven")])
-    return reader.schema(schema).options(**CSV_DIALECT, columnNameOfCorruptRecord="_uneven")
 
+def _scan(reader: DataFrameReader | DataStreamReader, header: Sequence[str], paths: str | list[str]) -> DataFrame:
+    """Files that have this header. All fields are read as text, so zips keep their zeros.
 
-def bind_columns(scan: DataFrame, header: Sequence[str]) -> DataFrame:
+    Spark keeps the text of any record with more or fewer fields than the schema, and that text shows
+    whether it is merely short. An unclosed quote in the last column would swallow the rest of the
+    file unseen, unless it spoils the id or the date. In that case a spare column makes every record short.
+    """
+    wanted = {header.index(name): name for name in COMPANY_FILE_COLUMNS}
+    has_spare = wanted.get(len(header) - 1) not in ("id", "created_at")
+    names = [wanted.get(place, f"_{place}") for place in range(len(header) + has_spare)]
+    reader = reader.schema(StructType([StructField(name, StringType()) for name in (*names, "_uneven")]))
+    scan = reader.options(**CSV_DIALECT, columnNameOfCorruptRecord="_uneven").csv(paths)
+    text = F.col("_uneven")
+    is_broken = ~has_closed_quotes(text) | (F.size(raw_fields(F.regexp_replace(text, r"\A[\r\n]+", ""))) > len(header))
     return scan.select(
         _path_day(F.col("_metadata.file_path")).alias("ds"),
         *COMPANY_FILE_COLUMNS,
-        F.coalesce(F.size(raw_fields(F.col("_uneven"))) > len(header), F.lit(False)).alias("is_malformed"),
+        F.when(text.isNull(), has_spare).otherwise(is_broken).alias("is_malformed"),
     )
 
 

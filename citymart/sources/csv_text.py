@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citymart.operators.checks import first_reason
+from citymart.functions.columns import evaluated_once, first_reason
 
 # Possessive quantifiers keep matching linear and free of recursion, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -21,6 +21,10 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _CLOSED_FILE = rf"\A{_RECORD}(?:\r?\n{_RECORD})*+\z"
 
 
+def has_closed_quotes(text: Column) -> Column:
+    return text.rlike(_CLOSED_FILE)
+
+
 def raw_fields(record: Column) -> Column:
     """The fields of one record, still quoted."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1)
@@ -42,11 +46,8 @@ def parse_csv_files(files: DataFrame, columns: Sequence[str], content: str = "co
     """
     text = F.regexp_replace(content, r"\A\x{FEFF}", "")
     lines = F.filter(F.regexp_extract_all(text, F.lit(rf"\G({_RECORD})(?:\r?\n|\z)"), 1), lambda line: line != "")
-    # A generator keeps the optimiser from cutting the file again for every later use of its rows.
-    cut = files.select(
-        "*",
-        F.inline(F.array(F.struct(F.transform(lines, raw_fields).alias("_rows"), text.rlike(_CLOSED_FILE).alias("_closed")))),
-    )
+    rows = F.transform(lines, raw_fields)
+    cut = files.select("*", evaluated_once(F.struct(rows.alias("_rows"), has_closed_quotes(text).alias("_closed"))))
     header = F.transform(F.get("_rows", 0), unquote)
     bound = cut.withColumn("_places", F.struct(*(F.array_position(header, name).alias(name) for name in columns)))
     places = {name: F.col("_places")[name].cast("int") for name in columns}

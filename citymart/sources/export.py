@@ -4,7 +4,7 @@ Executors do the fetching, one task per day and location, and stream what they g
 """
 
 import http.client
-import json
+import re
 import sys
 import time
 import urllib.error
@@ -13,15 +13,18 @@ import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import BinaryIO, Protocol
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from citymart import schemas
 from citymart.operators.conform import refine
+from citymart.sources.files import FileSystem
 
 # The service's parameters for a whole export: no row limit, UTC, field names and WGS 84 degrees.
 EXPORT_PARAMETERS = {"limit": "-1", "timezone": "UTC", "use_labels": "false", "epsg": "4326"}
@@ -32,7 +35,7 @@ CONNECT_TIMEOUT_SECONDS = 100
 READ_TIMEOUT_SECONDS = 200
 CHUNK_BYTES = 1024 * 1024
 
-# Executors receive the reader with their tasks and need not have this package installed.
+# Executors receive the fetching code with their tasks and need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -67,73 +70,58 @@ def read_export(spark: SparkSession, locations: Sequence[str], days: Sequence[da
 
     A location is an HTTP(S) URL, or a file or folder of a mirror, and may contain ``{ds}`` and
     ``{country}``. URLs are also sent the country as a filter parameter. Give one location per
-    facet value or shard to split a large export over more tasks.
+    facet value or shard to split a large export over more tasks. A day that a mirror lacks has no
+    lines, but a mirror that is not there at all is an error.
     """
-    spark.dataSource.register(ExportDataSource)
-    fetched = spark.read.format(ExportDataSource.name()).load(
-        locations=json.dumps(list(locations)), days=json.dumps([ds.isoformat() for ds in days]), country=country
-    )
-    return fetched.select("ds", F.col("line").cast("string"))
+    requests = [(ds, address) for ds in days for place in locations for address in addresses(spark, place, ds, country)]
 
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                ds, address = requests[number]
+                with with_retries(partial(connect, address)) as stream:
+                    for lines in line_chunks(stream):
+                        yield pa.record_batch({"ds": pa.repeat(ds, len(lines)), "line": pa.array(lines, pa.binary())})
 
-class ExportDataSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "listings_export"
+    numbers = spark.range(len(requests), numPartitions=max(len(requests), 1))
+    return numbers.mapInArrow(fetch, "ds date, line binary").select("ds", F.col("line").cast("string"))
 
-    def schema(self) -> str:
-        return "ds date, line binary"
 
-    def reader(self, schema) -> DataSourceReader:
-        days = [date.fromisoformat(text) for text in json.loads(self.options["days"])]
-        return ExportReader(json.loads(self.options["locations"]), days, self.options["country"])
-
-
-@dataclass
-class ExportReader(DataSourceReader):
-    locations: list[str]
-    days: list[date]
-    country: str
-
-    def partitions(self) -> list[InputPartition]:
-        return [
-            InputPartition((ds, address))
-            for ds in self.days
-            for location in self.locations
-            for address in addresses(location, ds, self.country)
-        ]
-
-    def read(self, partition: InputPartition | None) -> Iterator:
-        import pyarrow as pa
-
-        if partition is None:
-            return
-        ds, address = partition.value
-        with with_retries(lambda: _connect(address)) as stream:
-            for lines in line_chunks(stream):
-                yield pa.record_batch({"ds": pa.repeat(ds, len(lines)), "line": pa.array(lines, pa.binary())})
-
-
-def addresses(location: str, ds: date, country: str) -> list[str]:
+def addresses(spark: SparkSession, location: str, ds: date, country: str) -> list[str]:
     """What to fetch for one day: a URL with the export's parameters, or a mirror's files."""
     dated = location.replace("{ds}", ds.isoformat())
-    if not _is_http(location):
-        return _mirror_files(dated.replace("{country}", country), mirror_root=location.split("{")[0])
-    url = dated.replace("{country}", urllib.parse.quote(country, safe=""))
-    query = urllib.parse.urlencode({**EXPORT_PARAMETERS, "refine": f'{COUNTRY_FIELD}:"{country}"'})
-    return [f"{url}{'&' if '?' in url else '?'}{query}"]
+    if _is_http(location):
+        url = dated.replace("{country}", urllib.parse.quote(country, safe=""))
+        query = urllib.parse.urlencode({**EXPORT_PARAMETERS, "refine": f'{COUNTRY_FIELD}:"{country}"'})
+        return [f"{url}{'&' if '?' in url else '?'}{query}"]
+    mirror = location.partition("{")[0].rpartition("/")[0]
+    filesystem = FileSystem(spark, mirror)
+    if not filesystem.exists(mirror):
+        raise FileNotFoundError(f"no such folder: {mirror}")
+    path = filesystem.qualified(dated.replace("{country}", country))
+    if not filesystem.exists(path):
+        return []
+    return [path] if filesystem.file_size(path) is not None else [entry.path for entry in filesystem.entries(path)]
+
+
+def connect(address: str) -> BinaryIO:
+    if _is_http(address):
+        return urllib.request.build_opener(_Handler).open(address, timeout=CONNECT_TIMEOUT_SECONDS)
+    # Arrow calls Hadoop's s3a scheme s3.
+    filesystem, path = pyarrow.fs.FileSystem.from_uri(urllib.parse.quote(re.sub("^s3a:", "s3:", address), safe=":/@"))
+    return filesystem.open_input_stream(path)
 
 
-def with_retries(connect: Callable[[], BinaryIO], pause: Callable[[float], None] = time.sleep) -> BinaryIO:
+def with_retries(attempt: Callable[[], BinaryIO], pause: Callable[[float], None] = time.sleep) -> BinaryIO:
     """Connect, trying again after a failed connection. An HTTP error is an answer, and final."""
-    for attempt in range(CONNECTION_RETRIES):
+    for failures in range(CONNECTION_RETRIES):
         try:
-            return connect()
+            return attempt()
         except urllib.error.HTTPError:
             raise
         except OSError:
-            pause(0.1 * 2**attempt)
-    return connect()
+            pause(0.1 * 2**failures)
+    return attempt()
 
 
 def line_chunks(stream: BinaryIO) -> Iterator[list[bytes]]:
@@ -153,37 +141,6 @@ def _is_http(address: str) -> bool:
     return address.startswith(("http://", "https://"))
 
 
-def _mirror_files(location: str, mirror_root: str) -> list[str]:
-    """The data files at ``location``. A day that the mirror lacks has none; a lost mirror is an error."""
-    from pyarrow.fs import FileSelector, FileType
-
-    filesystem, path = _resolve(location)
-    kind = filesystem.get_file_info(path).type
-    if kind == FileType.NotFound:
-        if filesystem.get_file_info(_resolve(mirror_root.rpartition("/")[0])[1]).type == FileType.NotFound:
-            raise FileNotFoundError(f"no mirror at {mirror_root}")
-        return []
-    if kind == FileType.File:
-        return [location]
-    names = [info.base_name for info in filesystem.get_file_info(FileSelector(path)) if info.is_file]
-    return [f"{location}/{name}" for name in sorted(names) if not name.startswith(("_", "."))]
-
-
-def _resolve(address: str):
-    from pyarrow.fs import FileSystem
-
-    scheme, separator, _ = address.partition(":/")
-    uri = urllib.parse.quote(address, safe=":/@") if separator else address
-    return FileSystem.from_uri("s3" + uri.removeprefix(scheme) if scheme == "s3a" else uri)
-
-
-def _connect(address: str) -> BinaryIO:
-    if _is_http(address):
-        return urllib.request.build_opener(_Handler).open(address, timeout=CONNECT_TIMEOUT_SECONDS)
-    filesystem, path = _resolve(address)
-    return filesystem.open_input_stream(path)
-
-
 class _Handler(urllib.request.HTTPHandler, urllib.request.HTTPSHandler):
     """Gives a connection the read timeout once it stands; urllib has one timeout for both."""
 

@@ -12,7 +12,7 @@ class Entry:
     path: str
     is_folder: bool
     size: int
-    modified: datetime
+    modified_utc: datetime
 
 
 class FileSystem:
@@ -26,6 +26,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def file_size(self, path: str) -> int | None:
+        """The size of a file; None for a folder."""
+        status = self._fs.getFileStatus(self._path(path))
+        return None if status.isDirectory() else status.getLen()
+
     def qualified(self, path: str) -> str:
         """``path`` with its scheme, made absolute."""
         return self._fs.makeQualified(self._path(path)).toString()
@@ -44,7 +49,7 @@ class FileSystem:
         for status in self._fs.listStatus(self._path(folder)):
             name = status.getPath().getName()
             if not name.startswith(("_", ".")):
-                modified = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+                modified = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC).replace(tzinfo=None)
                 found.append(Entry(name, f"{folder}/{name}", status.isDirectory(), status.getLen(), modified))
         return sorted(found, key=lambda entry: entry.name)
 

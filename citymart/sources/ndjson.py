@@ -5,15 +5,12 @@ ignores required fields and trailing text and takes an object for a string, yet
 number. So values are decoded as text and typed afterwards, all inside the JVM.
 """
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from citymart.functions.casts import safe_cast
-from citymart.operators.checks import first_reason
+from citymart.functions.casts import safe_cast_sql
+from citymart.functions.columns import evaluated_once, first_reason
 from citymart.schemas import required_columns
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -36,33 +33,29 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     quoted, unknown fields are ignored, and the last of a repeated name counts. Records may be
     nested one level deep.
     """
-    decoded = _decode_objects(lines, _text_fields(schema), schema.names[0])
-    record = F.col("record")
-    members = {
-        f"_{field.name}": F.from_json(record[field.name], _text_fields(field.dataType), _STANDARD_JSON)
+    nested = [
+        F.from_json(f"record.{field.name}", _text_fields(field.dataType), _STANDARD_JSON).alias(f"_{field.name}")
         for field in schema
         if isinstance(field.dataType, StructType)
+    ]
+    decoded = _decode_objects(lines, _text_fields(schema), schema.names[0])
+    decoded = decoded.select(*lines.columns, evaluated_once(F.struct("record", *nested)))
+    typed = decoded.selectExpr("*", *(f"{_typed(field)} AS {field.name}" for field in schema))
+    faults = {
+        "malformed": "record IS NULL",
+        "bad_type": " OR ".join(map(_is_mistyped, schema)),
+        **{f"missing_{name}": f"{name} IS NULL" for name in required_columns(schema)},
     }
-    typed = decoded.withColumns(members).select("*", *(_typed(field).alias(field.name) for field in schema))
-    reason = first_reason(
-        {
-            "malformed": record.isNull(),
-            "bad_type": reduce(or_, map(_is_mistyped, schema)),
-            **{f"missing_{name}": F.col(name).isNull() for name in required_columns(schema)},
-        }
-    )
-    return typed.select(*lines.columns, *schema.names, reason.alias("reason"))
+    return typed.withColumn("reason", first_reason(faults)).selectExpr(*lines.columns, *schema.names, "reason")
 
 
 def top_level_fields(lines: DataFrame) -> DataFrame:
     """One row per ``field`` of each line that is one JSON object, with its ``value`` as text."""
     decoded = _decode_objects(lines, "map<string, string>", "end")
-    entries, names = F.map_entries("record"), F.map_keys("record")
-    last_of_each_name = F.filter(
-        entries, lambda entry, index: F.array_position(F.reverse(names), entry["key"]) == F.size(names) - index
-    )
-    effective = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_of_each_name)
-    return decoded.select(*lines.columns, F.inline(effective).alias("field", "value"))
+    is_last = "array_position(reverse(map_keys(record)), entry.key) = size(record) - place"
+    entries = f"""if(size(array_distinct(map_keys(record))) = size(record),
+                     map_entries(record), filter(map_entries(record), (entry, place) -> {is_last}))"""
+    return decoded.selectExpr(*lines.columns, f"inline({entries}) AS (field, value)")
 
 
 def _decode_objects(lines: DataFrame, object_type: str, end_field: str) -> DataFrame:
@@ -71,48 +64,41 @@ def _decode_objects(lines: DataFrame, object_type: str, end_field: str) -> DataF
     The decoder stops after one value, so the line is decoded as the first item of a list whose
     second item holds the line's hash. Only a whole, single value leaves that item in its place.
     """
-    seal = F.xxhash64("line").cast("string")
-    wrapped = F.concat(F.lit('{"items":['), "line", F.lit(f',{{"{end_field}":'), seal, F.lit("}]}"))
-    parsed = F.from_json(
-        wrapped,
-        f"items array<{object_type}>, error string",
-        {**_STANDARD_JSON, "columnNameOfCorruptRecord": "error"},
-    )
-    items = F.col("_parsed.items")
-    is_whole = F.col("_parsed.error").isNull() & (F.size(items) == 2) & (F.get(items, 1)[end_field] == seal)
-    # A generator keeps the optimiser from copying the decoder into every filter on its fields.
-    once = lines.select("*", F.explode(F.array(parsed)).alias("_parsed"))
-    return once.select(*lines.columns, F.when(is_whole, F.get(items, 0)).alias("record"))
+    wrapped = F.concat(F.lit('{"items":['), "line", F.lit(f',{{"{end_field}":'), F.xxhash64("line"), F.lit("}]}"))
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "error"}
+    parsed = F.from_json(wrapped, f"items array<{object_type}>, error string", options)
+    is_whole = f"error IS NULL AND size(items) = 2 AND get(items, 1).{end_field} = string(xxhash64(line))"
+    decoded = lines.select("*", evaluated_once(parsed))
+    return decoded.selectExpr(*lines.columns, f"if({is_whole}, get(items, 0), NULL) AS record")
 
 
 def _text_fields(schema: StructType) -> str:
     return "struct<" + ", ".join(f"`{name}`: string" for name in schema.names) + ">"
 
 
-def _typed(field: StructField) -> Column:
-    text = F.col("record")[field.name]
+def _typed(field: StructField) -> str:
+    text = f"record.{field.name}"
     if not isinstance(field.dataType, StructType):
-        return safe_cast(text, field.dataType)
-    members = F.col(f"_{field.name}")
-    values = [safe_cast(members[member.name], member.dataType).alias(member.name) for member in field.dataType]
-    return F.when(text.startswith("{"), F.struct(*values))
+        return safe_cast_sql(text, field.dataType)
+    members = (f"{safe_cast_sql(f'_{field.name}.{member.name}', member.dataType)} AS {member.name}" for member in field.dataType)
+    return f"if(startswith({text}, '{{'), struct({', '.join(members)}), NULL)"
 
 
-def _is_mistyped(field: StructField) -> Column:
-    text, value = F.col("record")[field.name], F.col(field.name)
+def _is_mistyped(field: StructField) -> str:
+    name = field.name
     if field.dataType == StringType():
-        return F.left(text, F.lit(1)).isin("{", "[") & ~_is_quoted(field.name)
-    if not isinstance(field.dataType, StructType):
-        return text.isNotNull() & value.isNull()
-    members = F.col(f"_{field.name}")
-    lost = [members[name].isNotNull() & value[name].isNull() for name in field.dataType.names]
-    return text.isNotNull() & reduce(or_, lost, value.isNull() | _is_quoted(field.name))
+        return f"(left({name}, 1) IN ('{{', '[') AND NOT {_is_quoted(name)})"
+    lost = [f"{name} IS NULL"]
+    if isinstance(field.dataType, StructType):
+        lost += [f"_{name}.{member} IS NOT NULL AND {name}.{member} IS NULL" for member in field.dataType.names]
+        lost.append(_is_quoted(name))
+    return f"(record.{name} IS NOT NULL AND ({' OR '.join(lost)}))"
 
 
-def _is_quoted(name: str) -> Column:
+def _is_quoted(name: str) -> str:
     """Whether a value whose text opens with a bracket was a JSON string, not an object or list.
 
     Only the few lines that hold such a string anywhere are decoded again to find out.
     """
-    variant = F.from_json("line", f"`{name}` variant", _STANDARD_JSON)[name]
-    return F.col("line").rlike(_STRING_WITH_BRACKET) & F.schema_of_variant(variant).eqNullSafe("STRING")
+    kind = f"schema_of_variant(from_json(line, '{name} variant').{name})"
+    return f"if(line RLIKE r'{_STRING_WITH_BRACKET}', {kind} <=> 'STRING', false)"

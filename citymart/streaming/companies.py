@@ -1,7 +1,7 @@
 """Streams of company files and batches."""
 
-import logging
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from citymart import schemas
+from citymart.frames import small_frame
 from citymart.functions.text import city_key
 from citymart.jobs.companies import judge_daily_files
 from citymart.jobs.deliveries import Delivery
@@ -20,8 +21,6 @@ from citymart.sinks.warehouse import Warehouse
 from citymart.sources.company_files import find_daily_files, stream_daily_csv
 from citymart.streaming.runner import batch_label, is_batch_label, start_stream
 
-log = logging.getLogger(__name__)
-
 
 def stream_upsert(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Check daily files as they arrive and keep the company table as merging them by date would.
@@ -33,7 +32,7 @@ def stream_upsert(warehouse: Warehouse, interval: str | None = None) -> Streamin
     """
     companies, rejected = warehouse.companies, rejected_files(warehouse)
     changes = warehouse.snapshot_table("company_changes", schemas.COMPANIES, bucket_by="id")
-    starting = companies.read_versions([version for version in companies.history() if not is_batch_label(version.label)][-1:])
+    starting = _table_before_stream(companies)
 
     def apply_files(records: DataFrame, batch_id: int) -> None:
         records = materialize(records)
@@ -47,7 +46,7 @@ def stream_upsert(warehouse: Warehouse, interval: str | None = None) -> Streamin
             changes.replace_snapshot(folded, batch_label(batch_id), bucket_aligned=True)
             companies.replace_snapshot(merge_upsert(starting, changes.read()), batch_label(batch_id), bucket_aligned=True)
 
-    arriving = stream_daily_csv(warehouse.spark.readStream, warehouse.settings.company_files)
+    arriving = stream_daily_csv(warehouse.spark, warehouse.settings.company_files)
     return start_stream(warehouse, "company_upsert", arriving, apply_files, interval)
 
 
@@ -115,6 +114,14 @@ def weekly_activity(warehouse: Warehouse) -> SnapshotTable:
     return warehouse.snapshot_table("weekly_activity", schema, in_mart=True)
 
 
+def _table_before_stream(table: SnapshotTable) -> DataFrame:
+    history = table.history()
+    before = list(takewhile(lambda version: not is_batch_label(version.label), history))
+    if not all(is_batch_label(version.label) for version in history[len(before) :]):
+        raise RuntimeError(f"another job has written {table.name} since the stream began; its changes would be lost")
+    return table.read_versions(before[-1:])
+
+
 def _moves(sightings: Column) -> Column:
     """The sightings, in date order, whose city differs from the one before, or at first from ``origin``."""
     cities_before = F.concat(F.array("origin"), sightings["city"])
@@ -128,8 +135,6 @@ def _moves(sightings: Column) -> Column:
 
 def _record_rejections(table: DailyTable, deliveries: dict[date, Delivery]) -> None:
     reasons = {ds: delivery.reason for ds, delivery in deliveries.items() if delivery.faults}
-    for ds, reason in reasons.items():
-        log.warning("rejected the company file of %s: %s", ds, reason)
     if reasons:
-        rows = [F.struct(F.lit(ds).alias("ds"), F.lit(reason).alias("reason")) for ds, reason in reasons.items()]
-        table.write_clustered(table.spark.tvf.inline(F.array(*rows)), reasons)
+        rows = [{"ds": ds, "reason": reason} for ds, reason in reasons.items()]
+        table.write_clustered(small_frame(table.spark, table.schema, rows), reasons)

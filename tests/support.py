@@ -1,17 +1,23 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from citymart.sources.archive import TABLES, table_path
 
+HEADER = "id,address,city,zip,created_at"
+
 
 def day(number: int) -> date:
     return date(2024, 1, number)
@@ -28,6 +34,27 @@ def frame(spark: SparkSession, schema: StructType | str, records: list) -> DataF
     return spark.createDataFrame(arrow_table(schema, records), schema)
 
 
+def write_archive(folder: Path, tables: dict[str, list]) -> str:
+    """A folder with all the archive's tables; those not given have no rows."""
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), table_path(str(folder), name))
+    return str(folder)
+
+
+def write_company_file(inbox: Path, number: int, *records: str, header: str = HEADER) -> None:
+    """The file of a day in January. In a record, ``{ds}`` stands for that day."""
+    text = "".join(f"{line}\n" for line in (header, *records)).replace("{ds}", str(day(number)))
+    (inbox / f"{day(number)}.csv").write_text(text, encoding="utf-8", newline="")
+
+
+def listing_line(listing_id: int, city: str | None = "Paris", **fields) -> str:
+    return json.dumps({"id": listing_id, "host_id": 1, "city": city, **fields})
+
+
+def listing(listing_id: int, lon: float | None = None, lat: float | None = None, **fields) -> dict:
+    return {"id": listing_id, "host_id": 1, "coordinates": {"lon": lon, "lat": lat}, **fields}
+
+
 def rows(df: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, (df.select(*columns) if columns else df).collect()))
@@ -37,6 +64,12 @@ def bag(*records: tuple) -> Counter:
     return Counter(records)
 
 
+def haversine_km(lon_a: float, lat_a: float, lon_b: float, lat_b: float) -> float:
+    lon_a, lat_a, lon_b, lat_b = map(math.radians, (lon_a, lat_a, lon_b, lat_b))
+    half = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    return 2 * 6371 * math.asin(math.sqrt(min(half, 1)))
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
@@ -57,6 +90,18 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]):
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple(f"{value + 0.0:.6e}" if isinstance(value, float) else repr(value) for value in row)
 
