@@ -7,7 +7,7 @@ import sys
 from datetime import date
 
 from citymart import queries
-from citymart.jobs.daily import DAYS_PER_STEP, catch_up
+from citymart.jobs.daily import DAYS_PER_STEP, catch_up, run_day
 from citymart.jobs.mart import backfill
 from citymart.plans.companies.arrivals import batch_calendar
 from citymart.session import get_session
@@ -20,8 +20,11 @@ from citymart.streaming.companies import stream_upsert
 
 def run_daily(arguments: argparse.Namespace) -> int:
     """Run the daily job for one day or a range. The exit status is 1 if a day got no mart."""
-    end = arguments.end or arguments.start
-    days = catch_up(_warehouse(arguments), arguments.start, end, arguments.rerun, arguments.days_per_step)
+    warehouse = _warehouse(arguments)
+    if arguments.end:
+        days = catch_up(warehouse, arguments.start, arguments.end, arguments.rerun, arguments.days_per_step)
+    else:
+        days = run_day(warehouse, arguments.start, arguments.rerun)
     for day in days:
         print(f"{day.ds}  listings: {day.listings}  companies: {day.companies}")
     return 0 if all(day.is_complete for day in days) else 1

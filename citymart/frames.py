@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from citymart.schemas import as_struct
+
 
 def small_frame(spark: SparkSession, schema: StructType | str, rows: list[dict]) -> DataFrame:
     """Passed as Arrow, the rows become part of the plan, and no Python worker is started to read them."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = as_struct(schema)
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

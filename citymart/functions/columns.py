@@ -1,6 +1,6 @@
 """Small building blocks for expressions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,3 +19,13 @@ def evaluated_once(fields: Column) -> Column:
     generator where it is.
     """
     return F.inline(F.array(fields))
+
+
+def ranking_keys(highest: Sequence[str], lowest: Sequence[str]) -> list[Column]:
+    """Fields for a struct whose minimum is the best row, which an aggregate finds without a window.
+
+    Rows are ranked by the whole numbers ``highest``, then by ``lowest``, all given as SQL. A null
+    loses at each step.
+    """
+    values = [*(f"~({value})" for value in highest), *lowest]
+    return [F.expr(f"struct(({value}) IS NULL, {value}) AS rank_{step}") for step, value in enumerate(values)]

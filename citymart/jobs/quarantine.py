@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citymart.jobs.companies import merge_batches
+from citymart.operators.calendar import distinct_days
 from citymart.operators.checks import flag_repeated
 from citymart.plans.companies.records import record_fault, staging_rows
 from citymart.plans.companies.states import batch_steps
@@ -21,8 +22,8 @@ def merge_good_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     flagged = flag_repeated(records, "id", ["ds"], "record_id")
     reason = F.coalesce(record_fault(), F.when(F.col("is_repeated"), "duplicate_id"))
     judged = materialize(flagged.select(*records.columns, reason.alias("reason")))
-    bad = warehouse.publish("company_quarantine", judged.where(F.col("reason").isNotNull()))
-    good = staging_rows(judged.where(F.col("reason").isNull()))
+    bad, good = judged.where("reason IS NOT NULL"), staging_rows(judged.where("reason IS NULL"))
+    warehouse.publish_days("company_quarantine", bad, distinct_days(judged))
     before = warehouse.companies.read()
     merge_batches(warehouse, good)
 

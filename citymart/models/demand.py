@@ -21,11 +21,11 @@ def supply_features(listings: DataFrame) -> DataFrame:
     A misspelt city has listings but hardly any customers, and shows in place labels that name
     another town; the last two features tell the model so.
     """
-    named = listings.where(F.col("city").isNotNull())
-    is_labelled = F.concat(F.upper("column_20"), F.lit(",")).contains(F.concat(F.lit(", "), F.upper("city"), F.lit(",")))
-    cities = named.groupBy(city_key()).agg(
-        F.count_distinct("id").alias("nb_listings"),
-        F.avg(F.coalesce(is_labelled.cast("int"), F.lit(0))).alias("labelled"),
+    is_labelled = "contains(upper(column_20) || ',', ', ' || upper(city) || ',')"
+    cities = (
+        listings.where("city IS NOT NULL")
+        .groupBy(city_key())
+        .agg(F.count_distinct("id").alias("nb_listings"), F.expr(f"avg(if({is_labelled}, 1, 0)) AS labelled"))
     )
     size, labelled = F.log("nb_listings"), F.col("labelled")
     features = {"size": size, "size_squared": size * size, "labelled": labelled, "labelled_size": labelled * size}
@@ -46,8 +46,8 @@ def expected_customers(listings: DataFrame, companies: DataFrame, held_out: Colu
     else:
         scored = LinearRegression(solver="normal", regParam=0.001).fit(training).transform(cities)
     # The upper bound only keeps the exponential finite.
-    expected = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(40.0)))
-    return scored.select("city", "nb_listings", "nb_customers", "held_out", F.round(expected, 6).alias("expected_customers"))
+    expected = "round(expm1(least(greatest(prediction, 0), 40)), 6) AS expected_customers"
+    return scored.selectExpr("city", "nb_listings", "nb_customers", "held_out", expected)
 
 
 def daily_signups(batches: DataFrame, companies: DataFrame) -> DataFrame:
@@ -76,7 +76,8 @@ def forecast_signups(signups: DataFrame, last_known: Column, days: int = FORECAS
 
 def city_customer_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected and actual customers per city. About a quarter of the cities is held out to score the model."""
-    return expected_customers(*read_tables(spark, data_dir, "listings", "companies"), held_out=F.length("city") % 4 == 0)
+    listings, companies = read_tables(spark, data_dir, "listings", "companies")
+    return expected_customers(listings, companies, held_out=F.length("city") % 4 == 0)
 
 
 def city_signup_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

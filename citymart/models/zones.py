@@ -47,7 +47,8 @@ def fit_centres(points: DataFrame, zones: int) -> list[Centre]:
     if west is None:
         return []
     width = max(east - west, north - south) or 1.0
-    cell = F.struct(*(F.floor((F.col(axis) - low) / width * GRID_CELLS) for axis, low in (("lon", west), ("lat", south))))
+    cell_size = width / GRID_CELLS
+    cell = F.struct(F.floor((F.col("lon") - west) / cell_size), F.floor((F.col("lat") - south) / cell_size))
     centres = _best_start(_group_means(points, cell), zones)
     for _ in range(MAX_PASSES):
         groups = _group_means(points, nearest_centre(centres))

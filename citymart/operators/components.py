@@ -31,8 +31,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
             break
     labels = _label_remainder(edges)
     for moves in reversed(passes):
-        later = labels.select(F.col("node").alias("label"), F.col("label").alias("final"))
-        labels = materialize(moves.join(later, "label", "left").select("node", F.coalesce("final", "label").alias("label")))
+        joined = moves.join(labels.toDF("label", "final"), "label", "left")
+        labels = materialize(joined.selectExpr("node", "coalesce(final, label) AS label"))
     totals = {"component": F.min("node"), "size": F.count("*")}
     return with_group_totals(labels, ["label"], ["node"], totals).select("node", *totals)
 

@@ -33,11 +33,9 @@ def collapse_batches(batches: DataFrame, key: str = "id") -> DataFrame:
     """
     values = _values(batches, key)
     sent = F.struct(F.expr("coalesce(updated_at, created_at) AS sent_on"), *values)
-    return (
-        _with_updated_at(batches)
-        .groupBy(key)
-        .agg(F.min("created_at").alias("created_at"), F.max(sent).alias("last"))
-        .selectExpr(key, *(f"last.{name}" for name in values), "created_at", "nullif(last.sent_on, created_at) AS updated_at")
+    grouped = _with_updated_at(batches).groupBy(key)
+    return grouped.agg(F.min("created_at").alias("created_at"), F.max(sent).alias("last")).selectExpr(
+        key, *(f"last.{name}" for name in values), "created_at", "nullif(last.sent_on, created_at) AS updated_at"
     )
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citymart.functions.dates import date_keys, file_day
 from citymart.functions.columns import first_reason
+from citymart.functions.dates import date_keys, file_day
 from citymart.sources.archive import read_table
 
 # A day's run starts at noon of the next day.
@@ -20,7 +20,8 @@ def batch_calendar(files: DataFrame) -> DataFrame:
     daily = files.select(file_day(F.col("file_name")).alias("file_ds"), "arrived_at", "header").dropna()
     # At most one file per calendar day is left; each stands for the days up to the next.
     last_covered = F.coalesce(F.date_sub(F.lead("file_ds").over(Window.orderBy("file_ds")), 1), "file_ds")
-    days = daily.withColumn("last_covered", last_covered).withColumn("ds", F.explode(F.sequence("file_ds", "last_covered")))
+    spans = daily.withColumn("last_covered", last_covered)
+    days = spans.withColumn("ds", F.explode(F.sequence("file_ds", "last_covered")))
     has_batch = F.col("ds") == F.col("file_ds")
     status = first_reason(
         {

@@ -19,13 +19,15 @@ def company_versions(companies: DataFrame, batches: DataFrame) -> DataFrame:
     A version starts whenever address, city or zip changes as exact text, even back to an earlier
     value. A batch that changes nothing starts none.
     """
-    state = F.struct(*COMPANY_DETAILS).alias("state")
-    starting = companies.select("id", F.lit(None).alias("ds"), F.coalesce("updated_at", "created_at").alias("since"), state)
-    states = starting.union(batches.select("id", "created_at", "created_at", state))
-    in_order = timeline("id")
-    versions = states.withColumn("previous", F.lag("state").over(in_order)).where("state IS DISTINCT FROM previous")
-    numbered = versions.withColumns({"version": F.row_number().over(in_order), "valid_to": F.lead("since").over(in_order)})
-    return numbered.selectExpr("id", "version", "state.*", "since AS valid_from", "valid_to", "valid_to IS NULL AS is_current")
+    state, in_order = F.struct(*COMPANY_DETAILS), timeline("id")
+    starting = companies.select("id", F.lit(None), F.coalesce("updated_at", "created_at"), state)
+    states = starting.union(batches.select("id", "created_at", "created_at", state)).toDF("id", "ds", "since", "state")
+    return (
+        states.withColumn("previous", F.lag("state").over(in_order))
+        .where("state IS DISTINCT FROM previous")
+        .withColumns({"version": F.row_number().over(in_order), "valid_to": F.lead("since").over(in_order)})
+        .selectExpr("id", "version", "state.*", "since AS valid_from", "valid_to", "valid_to IS NULL AS is_current")
+    )
 
 
 def merge_audit(companies: DataFrame, batches: DataFrame) -> DataFrame:
@@ -74,7 +76,9 @@ def largest_batch(batches: DataFrame) -> date | None:
     return largest and largest.created_at
 
 
-def rollback_corrections(current: DataFrame, starting: DataFrame, batches: DataFrame, bad_day: date | None) -> DataFrame:
+def rollback_corrections(
+    current: DataFrame, starting: DataFrame, batches: DataFrame, bad_day: date | None
+) -> DataFrame:
     """How the ``current`` table must change to look as if the batch of ``bad_day`` had never come.
 
     Only that batch's companies can differ, so only they are merged again from ``starting``. The

@@ -1,37 +1,29 @@
 """Listings that the table holds twice: under one id, or posted again under another."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citymart.functions.columns import ranking_keys
 from citymart.functions.geo import distance_km
 from citymart.functions.text import city_key, word_set
 from citymart.operators.similarity import block_candidates, commonest_words, jaccard, overlap_signatures, rarest_first
 from citymart.operators.spatial import Grid, with_valid_position
 from citymart.scratch import materialize
 from citymart.sinks.warehouse import Warehouse
-from citymart.sources.archive import read_spread, read_table
+from citymart.sources.archive import read_spread
 
 SAME_FLAT_KM = 0.05
 SAME_FLAT_SIMILARITY = 0.8
 
 
-def preference(highest: list[str], lowest: list[str]) -> list[Column]:
-    """Sort keys whose minimum is the preferred row: first by ``highest``, then by ``lowest``, nulls last."""
-
-    def reversed_order(name: str) -> Column:
-        return F.bitwise_not(F.unix_date(name) if name in ("ds", "updated_date") else F.col(name))
-
-    keys = [(name, reversed_order(name)) for name in highest] + [(name, F.col(name)) for name in lowest]
-    return [key for name, value in keys for key in (F.col(name).isNull().alias(f"no_{name}"), value.alias(f"by_{name}"))]
-
-
 def one_row_per_id(listings: DataFrame) -> DataFrame:
     """Each id's best row, with ``n_rows`` that had the id and the ``n_cities`` that they named.
 
     The best row was updated last; ties go to the most reviews, the smallest host and the smallest
     city, and finally to the other columns, so that the choice never depends on the order of rows.
     """
-    ranked = F.struct(*preference(["updated_date", "number_of_reviews"], ["host_id", "city"]), F.struct("*").alias("row"))
+    ranking = ranking_keys(highest=["unix_date(updated_date)", "number_of_reviews"], lowest=["host_id", "city"])
+    ranked = F.struct(*ranking, F.struct(*listings.columns).alias("row"))
     best = listings.groupBy("id").agg(F.min(ranked)["row"].alias("row"), F.count("*").alias("n_rows"))
     cities = listings.select("id", city_key()).distinct().groupBy("id").agg(F.count("*").alias("n_cities"))
     return best.join(cities, "id").select("row.*", "n_rows", "n_cities")
@@ -49,7 +41,8 @@ def reposted_flats(
     common = commonest_words(described, "words")
     flats = described.distinct().withColumn("words", rarest_first("words", common))
     grid = Grid(10 * within_km)
-    signed = materialize(flats.withColumns({"signatures": overlap_signatures("words", min_similarity), "home": grid.cell()}))
+    signatures = overlap_signatures("words", min_similarity)
+    signed = materialize(flats.withColumns({"signatures": signatures, "home": grid.cell()}))
     entries = (
         grid.cover(signed, within_km)
         .withColumn("signature", F.explode("signatures"))
@@ -67,7 +60,8 @@ def reposted_flats(
 
 def listings_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the listings with one whole row per id, and show which ids were repeated or in conflict."""
-    stored = Warehouse.scratch(spark).publish("unique_listings", one_row_per_id(read_table(spark, data_dir, "listings")))
+    unique = one_row_per_id(read_spread(spark, data_dir, "listings"))
+    stored = Warehouse.scratch(spark).publish("unique_listings", unique)
     return stored.select("id", "host_id", "city", "updated_date", "number_of_reviews", "n_rows", "n_cities")
 
 

@@ -57,9 +57,8 @@ def reach_from_sketches(sketches: DataFrame, days: Sequence[date], recent_days:
 
 def measure_quantiles(listings: DataFrame) -> DataFrame:
     """Per city and measure, the exact number of values and their approximate quantiles."""
-    sketches = listings.groupBy(city_key()).agg(
-        *(F.struct(F.count(name).alias("n_values"), F.kll_sketch_agg_bigint(name, KLL_SIZE).alias("sketch")).alias(name) for name in MEASURES)
-    )
+    summary = "struct(count({0}) AS n_values, kll_sketch_agg_bigint({0}, {1}) AS sketch) AS {0}"
+    sketches = listings.groupBy(city_key()).agg(*(F.expr(summary.format(name, KLL_SIZE)) for name in MEASURES))
     measures = sketches.unpivot("city", list(MEASURES), "measure", "summary").select("city", "measure", "summary.*")
     return measures.where("n_values > 0").select(
         "city",

@@ -74,6 +74,22 @@ def presence_spells(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(snapshots: DataFrame) -> DataFrame:
+    """Of the listings first seen on ``cohort_ds``, how many are online in that and each later extract."""
+    present = snapshots.select("id", "ds").distinct()
+    cohorts = present.withColumn("cohort_ds", F.min("ds").over(Window.partitionBy("id")))
+    online = cohorts.groupBy("cohort_ds", "ds").agg(F.count("*").alias("n_online"))
+    # A cohort of which nothing is left in an extract still gets its row.
+    all_days = online.agg(F.collect_set("ds")).scalar()
+    sizes = online.where("ds = cohort_ds").select("cohort_ds", F.col("n_online").alias("cohort_size"))
+    wanted = sizes.withColumn("days", all_days).withColumn("ds", F.explode("days")).where("ds >= cohort_ds")
+    return (
+        wanted.join(online, ["cohort_ds", "ds"], "left")
+        .fillna(0)
+        .selectExpr("cohort_ds", "ds", "cohort_size", "n_online", "n_online / cohort_size AS retention")
+    )
+
+
 def listing_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings added, removed or edited between consecutive archived extracts."""
     return snapshot_changes(read_table(spark, data_dir, "listing_snapshots"))
@@ -87,3 +103,8 @@ def snapshot_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each listing was online."""
     return presence_spells(read_table(spark, data_dir, "listing_snapshots"))
+
+
+def listing_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long new listings stay online, by the extract in which they first appeared."""
+    return cohort_retention(read_table(spark, data_dir, "listing_snapshots"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citymart.functions.text import city_key
+from citymart.operators.counts import count_distinct_by
 from citymart.sources.archive import read_table
 
 # A listing is active if it has been reviewed since this day.
@@ -45,7 +46,7 @@ def portfolios(listings: DataFrame) -> DataFrame:
     sizes = listings.groupBy("host_id").agg(
         F.count_distinct("id").alias("nb_listings"), F.max("calculated_host_listings_count").alias("declared_count")
     )
-    per_city = listings.where(F.col("city").isNotNull()).groupBy("host_id", city_key()).agg(F.count_distinct("id").alias("n"))
+    per_city = count_distinct_by(listings.where("city IS NOT NULL"), ["host_id", city_key()], "id", "n")
     cities = per_city.groupBy("host_id").agg(
         F.count("*").alias("n_cities"), F.min(F.struct(-F.col("n"), "city"))["city"].alias("main_city")
     )

@@ -4,7 +4,8 @@ WITH events AS (
     UNION ALL
     SELECT ds, old_city_key, 0, 0, 1 FROM company_steps WHERE NOT is_new AND city_key IS DISTINCT FROM old_city_key
 ), stays AS (
-    SELECT city_key, ds AS arrived, lead(ds) OVER (PARTITION BY id ORDER BY ds NULLS FIRST) AS replaced FROM company_steps
+    SELECT city_key, ds AS arrived, lead(ds) OVER (PARTITION BY id ORDER BY ds NULLS FIRST) AS replaced
+    FROM company_steps
 )
 SELECT ds, city_key AS city,
        sum(new)::BIGINT AS n_new, sum(moved_in)::BIGINT AS n_moved_in, sum(moved_out)::BIGINT AS n_moved_out,

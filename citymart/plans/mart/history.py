@@ -47,11 +47,12 @@ def snapshot_marts(
     Without ``batches``, the companies are the same on all days.
     """
     extracted = snapshots.where(F.col("ds").isin(list(days)))
+    listed = count_distinct_by(extracted, ["ds", city_key()], "id", "nb_listings")
     if batches is None:
         customers = customers_per_city(companies).withColumn("ds", F.explode(date_array(days)))
     else:
         customers = _by_day(customer_periods(companies, _up_to(batches, days)).where("nb_customers IS NOT NULL"), days)
-    return full_join_counts(count_distinct_by(extracted, ["ds", city_key()], "id", "nb_listings"), customers, ["ds", "city"])
+    return full_join_counts(listed, customers, ["ds", "city"])
 
 
 def city_customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,9 @@ def top_hosts(listings: DataFrame, companies: DataFrame, top: int = 3) -> DataFr
     rank = F.row_number().over(Window.partitionBy("city").orderBy(F.desc("nb_listings"), "host_id"))
     leaders = hosts.withColumn("rank", rank).where(F.col("rank") <= top)
     cities = listed_cities(listings, companies).withColumnRenamed("nb_listings", "city_listings")
-    share = F.col("nb_listings") / F.col("city_listings")
-    return leaders.join(cities, "city").select("city", "rank", "host_id", "nb_listings", share.alias("share"), "nb_customers")
+    return leaders.join(cities, "city").selectExpr(
+        "city", "rank", "host_id", "nb_listings", "nb_listings / city_listings AS share", "nb_customers"
+    )
 
 
 def monthly_growth(companies: DataFrame) -> DataFrame:
@@ -41,11 +42,12 @@ def monthly_growth(companies: DataFrame) -> DataFrame:
     month = F.trunc("created_at", "month")
     by_month = Window.partitionBy("city").orderBy("joined")
     joined = companies.groupBy(city_key(), month.alias("joined")).agg(F.count("*").alias("n_joined"))
+    last_month = companies.agg(F.max(month)).scalar()
     # Each month with new customers stands for the quiet months after it.
     runs = joined.withColumns(
         {
             "n_total": F.sum("n_joined").over(by_month),
-            "until": F.coalesce(F.add_months(F.lead("joined").over(by_month), -1), companies.agg(F.max(month)).scalar()),
+            "until": F.coalesce(F.add_months(F.lead("joined").over(by_month), -1), last_month),
         }
     )
     months = runs.withColumn("month", F.explode(F.sequence("joined", "until", F.expr("INTERVAL 1 MONTH"))))

@@ -96,8 +96,10 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def _leaves(schema: StructType, prefix: str = "") -> list[tuple[str, DataType]]:
     found = []
     for field in schema:
-        is_nested = isinstance(field.dataType, StructType)
-        found += _leaves(field.dataType, f"{prefix}{field.name}.") if is_nested else [(prefix + field.name, field.dataType)]
+        if isinstance(field.dataType, StructType):
+            found += _leaves(field.dataType, f"{prefix}{field.name}.")
+        else:
+            found.append((prefix + field.name, field.dataType))
     return found
 
 

@@ -11,7 +11,8 @@ WITH towns AS (
     SELECT list(DISTINCT letter) AS letters FROM (SELECT unnest(string_split(name, '')) AS letter FROM towns)
 ), coded AS (
     SELECT name, n_rows,
-           array_to_string([chr(coalesce(list_position(letters, letter), 127)) FOR letter IN string_split(name, '')], '') AS code
+           array_to_string([chr(coalesce(list_position(letters, letter), 127))
+               FOR letter IN string_split(name, '')], '') AS code
     FROM (SELECT name, n_rows FROM unknown UNION ALL SELECT name, NULL FROM towns), alphabet
 ), near AS (
     SELECT typed.name, town.name AS suggestion, levenshtein(typed.code, town.code)::INT AS distance

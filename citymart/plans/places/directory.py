@@ -1,11 +1,12 @@
 """Companies and listings placed by the postal directory. Most companies give a zip but no city."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citymart.frames import small_frame
 from citymart.functions.addresses import clean_zip
-from citymart.functions.text import city_key, is_blank, trimmed_city_key
 from citymart.functions.columns import first_reason
+from citymart.functions.text import city_key, is_blank, trimmed_city_key
 from citymart.operators.counts import full_join_counts
 from citymart.operators.skew import lookup
 from citymart.plans.mart.counts import listings_per_city
@@ -66,7 +67,7 @@ def regional_mart(listings: DataFrame, companies: DataFrame, directory: DataFram
     """
     areas = directory.dropna(subset=["region", "department"])
 
-    def placed(rows: DataFrame, key, directory_key, id_name: str) -> DataFrame:
+    def placed(rows: DataFrame, key: Column, directory_key: Column, id_name: str) -> DataFrame:
         area = areas.groupBy(directory_key.alias("key")).agg(F.min(F.struct("region", "department")).alias("area"))
         found = lookup(rows.select(F.col("id").alias(id_name), key.alias("key")), area, ["key"])
         return found.select(id_name, "area.*").fillna(UNKNOWN)
@@ -74,17 +75,12 @@ def regional_mart(listings: DataFrame, companies: DataFrame, directory: DataFram
     ids = placed(listings, city_key(), city_key(), "listing").unionByName(
         placed(companies, clean_zip(), F.col("zip"), "company"), allowMissingColumns=True
     )
+    levels = "stack(3, 'department', region, department, 'region', region, NULL, 'total', NULL, NULL)"
     # An id is a listing or a company, so one distinct serves both counts at every level.
-    levels = F.array(
-        F.struct(F.lit("department").alias("level"), "region", "department"),
-        F.struct(F.lit("region").alias("level"), "region", F.lit(None).cast("string").alias("department")),
-        F.struct(F.lit("total").alias("level"), *(F.lit(None).cast("string").alias(name) for name in ("region", "department"))),
-    )
-    always_total = ids.sparkSession.range(0, 1, 1, 1).select(F.lit("total").alias("level"))
+    counted = ids.selectExpr("listing", "company", f"{levels} AS (level, region, department)").distinct()
+    total_even_if_empty = small_frame(ids.sparkSession, "level string", [{"level": "total"}])
     return (
-        ids.select("listing", "company", F.inline(levels))
-        .distinct()
-        .unionByName(always_total, allowMissingColumns=True)
+        counted.unionByName(total_even_if_empty, allowMissingColumns=True)
         .groupBy("level", "region", "department")
         .agg(F.count("listing").alias("nb_listings"), F.count("company").alias("nb_customers"))
     )
@@ -98,7 +94,8 @@ def company_zip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_city_from_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the company table with cities filled in from zips, and show where each city came from."""
     enriched = fill_cities(*read_tables(spark, data_dir, "companies", "postal_codes"))
-    return Warehouse.scratch(spark).publish("enriched_companies", enriched).select("id", "city", "source", "n_candidates")
+    stored = Warehouse.scratch(spark).publish("enriched_companies", enriched)
+    return stored.select("id", "city", "source", "n_candidates")
 
 
 def city_monitoring_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,66 +4,97 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citymart.functions.addresses import clean_zip
-from citymart.operators.components import connected_components
+from citymart.functions.columns import first_reason
+from citymart.functions.geo import distance_km, is_valid_position
+from citymart.functions.text import trimmed_city_key
+from citymart.operators.counts import count_distinct_by, full_join_counts
 from citymart.operators.skew import lookup
 from citymart.operators.spatial import join_within, with_valid_position
-from citymart.scratch import materialize
+from citymart.plans.places.directory import fill_cities
 from citymart.sources.archive import read_spread, read_table, read_tables
 
-NEAREST_TOWN_KM = 25.0
+# A position belongs to a town only if it is this close to one of the town's directory entries.
+TOWN_REACH_KM = 25.0
 CATCHMENT_KM = 10.0
 
-CELLS_PER_DEGREE = 100
-DENSE_CELL_LISTINGS = 3
-# A cell (x, y) is numbered x * _CELL_ROW + y + _CELL_ROW / 2, which keeps the order by x and then y.
-_CELL_ROW = 1 << 16
 
-
-def nearest_towns(listings: DataFrame, directory: DataFrame, within_km: float = NEAREST_TOWN_KM) -> DataFrame:
+def nearest_towns(listings: DataFrame, directory: DataFrame, within_km: float = TOWN_REACH_KM) -> DataFrame:
     """The nearest directory entry of each distinct listing position; nulls if none is ``within_km``."""
     entry = F.struct("zip", F.col("city").alias("town"))
     places = with_valid_position(directory).groupBy("lon", "lat").agg(F.min(entry).alias("entry"))
-    near = join_within(with_valid_position(listings).select("id", "lon", "lat"), places, within_km, nearest_only=True)
-    nearest = near.groupBy("id", "lon", "lat").agg(F.min(F.struct("distance_km", "entry")).alias("nearest"))
-    return nearest.select("id", "lon", "lat", "nearest.entry.*", "nearest.distance_km")
+    points = with_valid_position(listings).select("id", "lon", "lat")
+    return (
+        join_within(points, places, within_km, nearest_only=True)
+        .groupBy("id", "lon", "lat")
+        .agg(F.min(F.struct("distance_km", "entry")).alias("nearest"))
+        .select("id", "lon", "lat", "nearest.entry.*", "nearest.distance_km")
+    )
 
 
-def catchments(companies: DataFrame, directory: DataFrame, listings: DataFrame, within_km: float = CATCHMENT_KM) -> DataFrame:
+def catchments(
+    companies: DataFrame, directory: DataFrame, listings: DataFrame, within_km: float = CATCHMENT_KM
+) -> DataFrame:
     """Per directory zip with customers: those, and the distinct listings and hosts ``within_km`` of it."""
     places = with_valid_position(directory).select("zip", "lon", "lat").distinct()
-    customers = companies.groupBy(clean_zip().alias("zip")).agg(F.count("*").alias("nb_customers")).join(places, "zip", "semi")
+    customers = companies.groupBy(clean_zip().alias("zip")).agg(F.count("*").alias("nb_customers"))
     points = with_valid_position(listings).select("id", "host_id", "lon", "lat")
     supply = (
         join_within(points, places.join(customers, "zip", "semi"), within_km)
-        .where(F.col("zip").isNotNull())
+        .where("zip IS NOT NULL")
         .groupBy("zip")
         .agg(F.count_distinct("id").alias("nb_listings"), F.count_distinct("host_id").alias("nb_hosts"))
     )
-    return customers.join(supply, "zip", "left").fillna(0)
-
-
-def hotspots(listings: DataFrame, dense_listings: int = DENSE_CELL_LISTINGS) -> DataFrame:
-    """Areas of touching dense cells, each named by its smallest cell, with their listings and hosts."""
-    x, y = (F.floor(F.col(name) * CELLS_PER_DEGREE) for name in ("lon", "lat"))
-    points = with_valid_position(listings).select((x * _CELL_ROW + y + _CELL_ROW // 2).alias("node"), "id", "host_id")
-    counts = points.groupBy("node").agg(F.count_distinct("id").alias("n"))
-    dense = materialize(counts.where(F.col("n") >= dense_listings).select(F.col("node").alias("b")))
-    # Each cell is linked to itself and to the four of its eight neighbours that come after it.
-    steps = F.lit([0, 1, _CELL_ROW - 1, _CELL_ROW, _CELL_ROW + 1])
-    around = dense.select(F.col("b").alias("a"), F.explode(steps).alias("step")).select("a", (F.col("a") + F.col("step")).alias("b"))
-    cells = connected_components(around.join(dense, "b", "semi"))
-    areas = (
-        lookup(points, cells, ["node"], "inner")
-        .groupBy("component", "size")
-        .agg(F.count_distinct("id").alias("nb_listings"), F.count_distinct("host_id").alias("nb_hosts"))
+    return customers.join(places, "zip", "semi").join(supply, "zip", "left").fillna(0)
+
+
+def located_mart(listings: DataFrame, companies: DataFrame, directory: DataFrame) -> DataFrame:
+    """The city mart by directory town, in which typed cities play no part.
+
+    A listing is in the town nearest to its position, and a company in the one town of its zip. What
+    cannot be placed that way is in its side's null-city row.
+    """
+    town = F.upper("town").alias("city")
+    placed = nearest_towns(listings, directory).select("id", town)
+    unplaced = listings.where(~is_valid_position("coordinates.lon", "coordinates.lat").eqNullSafe(True)).select("id")
+    by_position = placed.unionByName(unplaced, allowMissingColumns=True)
+    by_zip = fill_cities(companies.withColumn("city", F.lit(None).cast("string")), directory)
+    return full_join_counts(
+        count_distinct_by(by_position, ["city"], "id", "nb_listings"),
+        count_distinct_by(by_zip, ["city"], "id", "nb_customers"),
+        ["city"],
     )
-    return areas.select(
-        F.floor(F.col("component") / _CELL_ROW).alias("cell_x"),
-        (F.pmod("component", F.lit(_CELL_ROW)) - _CELL_ROW // 2).alias("cell_y"),
-        F.col("size").alias("n_cells"),
-        "nb_listings",
-        "nb_hosts",
+
+
+def audit_coordinates(listings: DataFrame, directory: DataFrame, within_km: float = TOWN_REACH_KM) -> DataFrame:
+    """Each distinct id, city and position, with a ``status`` that says whether the position can be trusted.
+
+    It is the first that applies of ``missing``, ``out_of_range``, ``zero`` (0, 0), ``unchecked`` (the
+    directory has no position for the city), ``ok`` (within reach of the city), ``swapped`` (it would
+    be with lon and lat exchanged) and ``elsewhere``.
+    """
+    towns = with_valid_position(directory).select(trimmed_city_key(), "lon", "lat").distinct()
+    rows = listings.select("id", trimmed_city_key(), "coordinates.*")
+    measured = (
+        lookup(rows, towns.toDF("city", "town_lon", "town_lat"), ["city"])
+        .groupBy(*rows.columns)
+        .agg(
+            F.count("town_lon").alias("n_entries"),
+            F.min(distance_km("lon", "lat", "town_lon", "town_lat")).alias("as_given_km"),
+            F.min(distance_km("lat", "lon", "town_lon", "town_lat")).alias("swapped_km"),
+        )
     )
+    status = first_reason(
+        {
+            "missing": "lon IS NULL OR lat IS NULL",
+            "out_of_range": ~is_valid_position(),
+            "zero": "lon = 0 AND lat = 0",
+            "unchecked": "n_entries = 0",
+            "ok": F.col("as_given_km") <= within_km,
+            "swapped": F.col("swapped_km") <= within_km,
+            "elsewhere": "true",
+        }
+    )
+    return measured.select(*rows.columns, status.alias("status"))
 
 
 def listing_nearest_town(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +108,12 @@ def company_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
     return catchments(companies, directory, read_spread(spark, data_dir, "listings"))
 
 
-def listing_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contiguous areas that are dense with listings, across city borders."""
-    return hotspots(read_table(spark, data_dir, "listings"))
+def city_monitoring_located(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city mart from coordinates and zips, which no missing or misspelt city can distort."""
+    companies, directory = read_tables(spark, data_dir, "companies", "postal_codes")
+    return located_mart(read_spread(spark, data_dir, "listings"), companies, directory)
+
+
+def listing_coordinate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing positions that are missing, swapped or far from the city that the host typed."""
+    return audit_coordinates(read_spread(spark, data_dir, "listings"), read_table(spark, data_dir, "postal_codes"))

@@ -1,5 +1,6 @@
 WITH areas AS (
-    SELECT zip, city_key, [region, department] AS area FROM keyed_directory WHERE region IS NOT NULL AND department IS NOT NULL
+    SELECT zip, city_key, [region, department] AS area
+    FROM keyed_directory WHERE region IS NOT NULL AND department IS NOT NULL
 ), placed AS (
     SELECT id AS listing, NULL AS company, (SELECT min(area) FROM areas WHERE areas.city_key = l.city_key) AS area
     FROM keyed_listings AS l

@@ -30,11 +30,11 @@ def folded_mart(listings: DataFrame, companies: DataFrame) -> DataFrame:
     rows = members(listings, companies)
     ids = rows.select(fold("city").alias("city"), "side", "id").distinct()
     spellings = rows.select("city").distinct().select(fold("city").alias("city"), F.col("city").alias("spelling"))
-    listed, served = (F.nullif(count, F.lit(0)).alias(name) for name, count in zip(("nb_listings", "nb_customers"), _side_counts()))
     return (
         ids.unionByName(spellings, allowMissingColumns=True)
         .groupBy("city")
-        .agg(listed, served, F.count("spelling").alias("n_spellings"))
+        .agg(*_side_counts(), F.count("spelling").alias("n_spellings"))
+        .replace(0, None, ["nb_listings", "nb_customers"])
     )
 
 

@@ -11,7 +11,12 @@ from citymart.plans.companies.records import company_file_violations
 from citymart.plans.listings.duplicates import listing_near_duplicates, listings_deduplicate
 from citymart.plans.listings.exports import export_facet_counts, export_schema_drift, listing_export_violations
 from citymart.plans.listings.sketches import city_listing_reach_approx, city_quantiles_approx, heavy_keys_approx
-from citymart.plans.listings.snapshots import listing_presence_spells, listing_snapshot_diff, snapshot_volume_alerts
+from citymart.plans.listings.snapshots import (
+    listing_cohort_retention,
+    listing_presence_spells,
+    listing_snapshot_diff,
+    snapshot_volume_alerts,
+)
 from citymart.plans.listings.supply import city_supply_profile, host_portfolios
 from citymart.plans.mart.approximate import city_monitoring_approx
 from citymart.plans.mart.history import city_customer_flows
@@ -24,7 +29,13 @@ from citymart.plans.places.directory import (
     region_monitoring,
 )
 from citymart.plans.places.geocoding import company_address_geocoding
-from citymart.plans.places.proximity import company_catchment, listing_hotspots, listing_nearest_town
+from citymart.plans.places.hotspots import listing_hotspots
+from citymart.plans.places.proximity import (
+    city_monitoring_located,
+    company_catchment,
+    listing_coordinate_audit,
+    listing_nearest_town,
+)
 from citymart.plans.places.spellings import city_fuzzy_match, city_monitoring_folded, city_spelling_variants
 from citymart.replay.companies import (
     company_batch_merge,
@@ -63,6 +74,7 @@ __all__ = [
     "city_monitoring_approx",
     "city_monitoring_enriched",
     "city_monitoring_folded",
+    "city_monitoring_located",
     "city_monitoring_stream",
     "city_monthly_growth",
     "city_quantiles_approx",
@@ -101,6 +113,8 @@ __all__ = [
     "first_run_bootstrap",
     "heavy_keys_approx",
     "host_portfolios",
+    "listing_cohort_retention",
+    "listing_coordinate_audit",
     "listing_delisting_risk",
     "listing_export_stream",
     "listing_export_violations",

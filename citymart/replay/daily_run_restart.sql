@@ -5,7 +5,8 @@ WITH days AS (
     FROM days
     JOIN (SELECT id, city_key, updated_at, NULL AS sent_on FROM keyed_companies
           UNION ALL
-          SELECT id, upper(replace(city, 'ß', 'SS')), NULL, created_at FROM company_staging_load) ON sent_on IS NULL OR sent_on <= ds
+          SELECT id, upper(replace(city, 'ß', 'SS')), NULL, created_at
+          FROM company_staging_load) ON sent_on IS NULL OR sent_on <= ds
     QUALIFY row_number() OVER (PARTITION BY ds, id ORDER BY sent_on DESC NULLS LAST) = 1
 )
 SELECT ds,
@@ -15,6 +16,7 @@ SELECT ds,
             ELSE (SELECT count(*)
                   FROM (SELECT city_key, CASE WHEN city_key IS NULL THEN 'listings' END FROM keyed_listings
                         UNION
-                        SELECT city_key, CASE WHEN city_key IS NULL THEN 'companies' END FROM served WHERE served.ds = days.ds))
+                        SELECT city_key, CASE WHEN city_key IS NULL THEN 'companies' END
+                        FROM served WHERE served.ds = days.ds))
        END AS mart_rows
 FROM days

@@ -12,5 +12,6 @@ SELECT days.ds,
        listings_status = 'loaded' AND companies_status <> 'rejected' AS mart_written,
        coalesce((SELECT arg_max(n, e.ds) FROM extracts AS e WHERE e.is_good AND e.ds <= days.ds), 0) AS listing_rows,
        (SELECT count(*)
-        FROM (SELECT id FROM companies UNION SELECT id FROM company_staging_load WHERE created_at <= days.ds)) AS company_rows
+        FROM (SELECT id
+              FROM companies UNION SELECT id FROM company_staging_load WHERE created_at <= days.ds)) AS company_rows
 FROM days LEFT JOIN extracts USING (ds) LEFT JOIN files USING (ds)

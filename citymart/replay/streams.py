@@ -5,6 +5,7 @@ deliveries interleave in time, so the second brings rows that are late for the f
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,7 @@ from citymart.scratch import scratch_folder
 from citymart.sinks.warehouse import Warehouse
 from citymart.sources.archive import read_spread, read_table
 from citymart.sources.files import FileSystem
-from citymart.streaming.companies import company_moves, stream_moves, stream_upsert, stream_weekly_activity, weekly_activity
-from citymart.streaming.listings import export_counts, read_registry, stream_export_counts, stream_registry
-from citymart.streaming.mart import live_monitoring, stream_city_mart
+from citymart.streaming import companies, listings, mart
 
 
 def replay_in_two_deliveries(
@@ -47,43 +46,42 @@ def company_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     files = write_daily_files(read_table(spark, data_dir, "company_records"))
     for days in (sorted(files)[1::2], sorted(files)[::2]):
         deliver_daily_files(spark, {ds: files[ds] for ds in days}, inbox)
-        stream_upsert(warehouse.reopen()).awaitTermination()
-    return warehouse.reopen().companies.read()
+        companies.stream_upsert(warehouse.reopen()).awaitTermination()
+    return warehouse.companies.read()
 
 
 def company_move_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every move of a company to another city, found while the batches arrive."""
-    starting = read_table(spark, data_dir, "companies")
     batches = read_table(spark, data_dir, "company_batches").select("id", "city", "created_at")
-    warehouse = replay_in_two_deliveries(spark, [batches], lambda target, stream: stream_moves(target, stream, starting))
-    return company_moves(warehouse).read()
+    start = partial(companies.stream_moves, starting=read_table(spark, data_dir, "companies"))
+    return companies.company_moves(replay_in_two_deliveries(spark, [batches], start)).read()
 
 
 def company_weekly_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company records per week and city, counted while the batches arrive."""
     batches = read_table(spark, data_dir, "company_batches").drop("address")
-    return weekly_activity(replay_in_two_deliveries(spark, [batches], stream_weekly_activity)).read()
+    warehouse = replay_in_two_deliveries(spark, [batches], companies.stream_weekly_activity)
+    return companies.weekly_activity(warehouse).read()
 
 
 def listing_export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings per day and city, counted while the export lines arrive."""
     lines = read_spread(spark, data_dir, "listing_exports")
-    return export_counts(replay_in_two_deliveries(spark, [lines], stream_export_counts)).read()
+    return listings.export_counts(replay_in_two_deliveries(spark, [lines], listings.stream_export_counts)).read()
 
 
 def listing_registry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of every listing ever extracted, kept while the extracts arrive."""
-    snapshots = read_table(spark, data_dir, "listing_snapshots").select("id", "ds", "updated_date", "host_id", "city")
-    return read_registry(replay_in_two_deliveries(spark, [snapshots], stream_registry))
+    snapshots = read_table(spark, data_dir, "listing_snapshots").select("id", *listings.LATEST_COLUMNS)
+    return listings.read_registry(replay_in_two_deliveries(spark, [snapshots], listings.stream_registry))
 
 
 def city_monitoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city mart, kept current while listings and company batches arrive."""
-    starting = read_table(spark, data_dir, "companies")
-    listings = read_table(spark, data_dir, "listings").select("id", "city")
+    listed = read_table(spark, data_dir, "listings").select("id", "city")
     batches = read_table(spark, data_dir, "company_batches").select("id", "city", "created_at")
-    warehouse = replay_in_two_deliveries(spark, [listings, batches], lambda target, *streams: stream_city_mart(target, *streams, starting))
-    return live_monitoring(warehouse).read()
+    start = partial(mart.stream_city_mart, starting=read_table(spark, data_dir, "companies"))
+    return mart.live_monitoring(replay_in_two_deliveries(spark, [listed, batches], start)).read()
 
 
 def _is_late(table: DataFrame) -> Column:

@@ -124,6 +124,10 @@ POSTAL_CODES = StructType(
 )
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def required_columns(schema: StructType) -> list[str]:
     return [field.name for field in schema if not field.nullable]
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from citymart.schemas import ddl
 from citymart.sources.files import FileSystem
 
+_CREATED = "empty"
 _PUBLISHED = "_PUBLISHED"
 _VERSION_FOLDER = re.compile(r"v(\d+)-b(\d+)-(.+)")
 
@@ -86,7 +87,7 @@ class SnapshotTable(Table):
         current = next((version for version in reversed(self._versions()) if self._is_published(version)), None)
         if current is None:
             self.buckets = self.buckets if self.bucket_by else 0
-            current = self._next_version("empty")
+            current = self._next_version(_CREATED)
             self.filesystem.touch(f"{self._path(current)}/{_PUBLISHED}")
         self.buckets = current.buckets
         layout = f"CLUSTERED BY ({self.bucket_by}) INTO {self.buckets} BUCKETS" if self.buckets else ""
@@ -127,6 +128,10 @@ class SnapshotTable(Table):
         """``df`` partitioned like the table's buckets."""
         return df.repartition(self.buckets, self.bucket_by)
 
+    def is_written(self) -> bool:
+        """Whether anything has been published since the table was created."""
+        return self.history()[-1].label != _CREATED
+
     def has_version(self, label: str) -> bool:
         return any(version.label == label and self._is_published(version) for version in self._versions())
 

@@ -55,18 +55,18 @@ class Warehouse:
         return [table.name for table in tables]
 
     def snapshot_table(
-        self, name: str, schema: StructType, bucket_by: str | None = None, in_mart: bool = False
+        self, name: str, schema: StructType | str, bucket_by: str | None = None, in_mart: bool = False
     ) -> SnapshotTable:
         buckets = self.settings.buckets or self.spark.sparkContext.defaultParallelism
-        return SnapshotTable(self.spark, *self._place(name, in_mart), schema, bucket_by, buckets).ensure_table()
+        return SnapshotTable(*self._define(name, schema, in_mart), bucket_by, buckets).ensure_table()
 
     def daily_table(
-        self, name: str, schema: StructType, cluster_by: Sequence[str] = (), in_mart: bool = False
+        self, name: str, schema: StructType | str, cluster_by: Sequence[str] = (), in_mart: bool = False
     ) -> DailyTable:
-        return DailyTable(self.spark, *self._place(name, in_mart), schema, tuple(cluster_by)).ensure_table()
+        return DailyTable(*self._define(name, schema, in_mart), tuple(cluster_by)).ensure_table()
 
-    def batch_log(self, name: str, schema: StructType, by_day: bool = False) -> BatchLog:
-        return BatchLog(self.spark, *self._place(name, in_mart=False), schema, by_day).ensure_table()
+    def batch_log(self, name: str, schema: StructType | str, by_day: bool = False) -> BatchLog:
+        return BatchLog(*self._define(name, schema, in_mart=False), by_day).ensure_table()
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a derived table of the mart's namespace with ``df``, and read it back."""
@@ -87,7 +87,9 @@ class Warehouse:
     def checkpoint_folder(self, stream: str) -> str:
         return f"{self.settings.warehouse}/checkpoints/{stream}"
 
-    def _place(self, name: str, in_mart: bool) -> tuple[str, str]:
+    def _define(self, name: str, schema: StructType | str, in_mart: bool) -> tuple[SparkSession, str, str, StructType]:
+        """What every kind of table starts with: the session, its full name, its location and its schema."""
         namespace = self.settings.mart_namespace if in_mart else self.settings.raw_namespace
         table = self.settings.table_names.get(name, name)
-        return f"{namespace}.{table}", f"{self.settings.warehouse}/{namespace}/{table}"
+        location = f"{self.settings.warehouse}/{namespace}/{table}"
+        return self.spark, f"{namespace}.{table}", location, schemas.as_struct(schema)

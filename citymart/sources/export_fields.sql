@@ -3,7 +3,8 @@
 WITH objects AS (
     SELECT line_id, ds,
            CASE WHEN NOT json_valid(line) THEN NULL
-                WHEN regexp_matches(regexp_replace(line, '"(?:[^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[]}]|nan|inf') THEN NULL
+                WHEN regexp_matches(regexp_replace(line, '"(?:[^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[]}]|nan|inf')
+                    THEN NULL
                 WHEN json_type(line) = 'OBJECT' THEN line END AS object
     FROM listing_exports
 )

@@ -80,7 +80,10 @@ def _typed(field: StructField) -> str:
     text = f"record.{field.name}"
     if not isinstance(field.dataType, StructType):
         return safe_cast_sql(text, field.dataType)
-    members = (f"{safe_cast_sql(f'_{field.name}.{member.name}', member.dataType)} AS {member.name}" for member in field.dataType)
+    members = (
+        f"{safe_cast_sql(f'_{field.name}.{member.name}', member.dataType)} AS {member.name}"
+        for member in field.dataType
+    )
     return f"if(startswith({text}, '{{'), struct({', '.join(members)}), NULL)"
 
 

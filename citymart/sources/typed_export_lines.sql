@@ -15,7 +15,8 @@ WITH leaves AS (
                 WHEN field IN ('reviews_per_month', 'coordinates.lon', 'coordinates.lat')
                     THEN regexp_full_match(text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
                 WHEN field IN ('last_review', 'updated_date')
-                    THEN regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(text AS DATE) >= DATE '0001-01-01'
+                    THEN regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                        AND try_cast(text AS DATE) >= DATE '0001-01-01'
                 WHEN field IN ('name', 'neighbourhood', 'room_type', 'city', 'column_19', 'column_20')
                     THEN kind NOT IN ('OBJECT', 'ARRAY')
                 WHEN field = 'coordinates' THEN kind = 'OBJECT'
@@ -33,7 +34,8 @@ WITH leaves AS (
            try_cast(max(text) FILTER (field = 'number_of_reviews') AS BIGINT) AS number_of_reviews,
            try_cast(max(text) FILTER (field = 'last_review') AS DATE) AS last_review,
            try_cast(max(text) FILTER (field = 'reviews_per_month') AS DOUBLE) AS reviews_per_month,
-           try_cast(max(text) FILTER (field = 'calculated_host_listings_count') AS BIGINT) AS calculated_host_listings_count,
+           try_cast(max(text) FILTER (field = 'calculated_host_listings_count') AS BIGINT)
+               AS calculated_host_listings_count,
            try_cast(max(text) FILTER (field = 'availability_365') AS BIGINT) AS availability_365,
            try_cast(max(text) FILTER (field = 'updated_date') AS DATE) AS updated_date,
            max(text) FILTER (field = 'city') AS city,

@@ -4,7 +4,8 @@ WITH texts AS (
     SELECT upload_id, regexp_replace(content, '^\x{FEFF}', '') || chr(13) || chr(10) AS text FROM company_uploads
 ), cut AS (
     SELECT upload_id, text,
-           regexp_extract_all(text, '(?:"(?:[^"]|"")*"(?:[^",\n][^,\n]*?)??|(?:[^",\n][^,\n]*?)??)(?:,|\r?\n)') AS tokens
+           regexp_extract_all(text, '(?:"(?:[^"]|"")*"(?:[^",\n][^,\n]*?)??|(?:[^",\n][^,\n]*?)??)(?:,|\r?\n)')
+               AS tokens
     FROM texts
 ), tokens AS (
     SELECT upload_id, array_to_string(tokens, '') = text AS is_closed,
@@ -22,6 +23,7 @@ SELECT upload_id, is_closed,
        dense_rank() OVER (PARTITION BY upload_id ORDER BY line) - 1 AS record_no,
        row_number() OVER (PARTITION BY upload_id, line ORDER BY position) AS place,
        CASE WHEN starts_with(raw, '"')
-            THEN replace(regexp_extract(raw, '^"((?:[^"]|"")*)"', 1), '""', '"') || regexp_replace(raw, '^"(?:[^"]|"")*"', '')
+            THEN replace(regexp_extract(raw, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                || regexp_replace(raw, '^"(?:[^"]|"")*"', '')
             ELSE raw END AS value
 FROM filled

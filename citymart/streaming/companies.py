@@ -1,12 +1,10 @@
 """Streams of company files and batches."""
 
 from datetime import date
-from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from citymart import schemas
 from citymart.frames import small_frame
@@ -21,37 +19,49 @@ from citymart.sinks.warehouse import Warehouse
 from citymart.sources.company_files import find_daily_files, stream_daily_csv
 from citymart.streaming.runner import batch_label, is_batch_label, start_stream
 
+# A company's sightings in date order, as moves: those whose city is not the one before, or at first its origin.
+_MOVES = """
+    filter(
+        zip_with(sightings, concat(array(origin), sightings.city),
+                 (seen, before) -> struct(seen.created_at AS moved_on, before AS from_city, seen.city AS to_city)),
+        step -> step.from_city <> step.to_city)"""
+
 
 def stream_upsert(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Check daily files as they arrive and keep the company table as merging them by date would.
 
     All accepted files are folded into ``company_changes``, and the company table is the table from
     before the stream with those changes merged in. Folding a file late or twice gives the same
-    result, so a late file never overwrites a newer one. Rejected files are listed in
-    ``rejected_files``. A file must appear whole, and a zero-byte file goes unnoticed.
+    result, so a late file never overwrites a newer one. All three tables share their buckets, and
+    only the arriving rows are shuffled.
+
+    Rejected files are listed in ``rejected_files``. A file must appear whole, and one without a
+    record goes unnoticed. The stream has to be the company table's only writer.
     """
-    companies, rejected = warehouse.companies, rejected_files(warehouse)
+    root = warehouse.settings.company_files
+    arriving = stream_daily_csv(warehouse.spark, root)
+    baseline = _baseline(warehouse)
     changes = warehouse.snapshot_table("company_changes", schemas.COMPANIES, bucket_by="id")
-    starting = _table_before_stream(companies)
 
     def apply_files(records: DataFrame, batch_id: int) -> None:
         records = materialize(records)
-        files = find_daily_files(warehouse.spark, warehouse.settings.company_files, distinct_days(records))
+        files = find_daily_files(warehouse.spark, root, distinct_days(records))
         deliveries = judge_daily_files(warehouse, files, scanned=records)
-        _record_rejections(rejected, deliveries)
+        _record_rejections(warehouse, deliveries)
         folders = [delivery.folder for delivery in deliveries.values() if delivery.folder and not delivery.faults]
-        if folders:
-            accepted = warehouse.spark.read.schema(schemas.COMPANY_STAGING).parquet(*folders)
-            folded = collapse_batches(changes.read().unionByName(changes.align(accepted), allowMissingColumns=True))
-            changes.replace_snapshot(folded, batch_label(batch_id), bucket_aligned=True)
-            companies.replace_snapshot(merge_upsert(starting, changes.read()), batch_label(batch_id), bucket_aligned=True)
+        if not folders:
+            return
+        accepted = changes.align(warehouse.spark.read.schema(schemas.COMPANY_STAGING).parquet(*folders))
+        folded = collapse_batches(changes.read().unionByName(accepted, allowMissingColumns=True))
+        changes.replace_snapshot(folded, batch_label(batch_id), bucket_aligned=True)
+        current = merge_upsert(baseline.read(), changes.read())
+        warehouse.companies.replace_snapshot(current, batch_label(batch_id), bucket_aligned=True)
 
-    arriving = stream_daily_csv(warehouse.spark, warehouse.settings.company_files)
     return start_stream(warehouse, "company_upsert", arriving, apply_files, interval)
 
 
 def rejected_files(warehouse: Warehouse) -> DailyTable:
-    return warehouse.daily_table("rejected_files", StructType.fromDDL("ds date, reason string"))
+    return warehouse.daily_table("rejected_files", "ds date, reason string")
 
 
 def stream_moves(
@@ -64,42 +74,41 @@ def stream_moves(
     ``starting`` is the company table before all batches.
     """
     moves = company_moves(warehouse)
-    origins = starting.where(F.col("city").isNotNull()).select("id", F.upper("city").alias("origin"))
+    origins = starting.where("city IS NOT NULL").select("id", city_key().alias("origin"))
 
     def apply_sightings(touched: DataFrame, batch_id: int) -> None:
         touched = materialize(touched)
-        derived = touched.join(origins, "id", "left").select("id", F.posexplode(_moves(F.sort_array("sightings"))))
-        derived = derived.select("id", "col.*", (F.col("pos") + 1).alias("move_no"))
-        moves.replace_snapshot(moves.read().join(touched, "id", "anti").unionByName(derived), batch_label(batch_id))
+        derived = touched.join(origins, "id", "left").selectExpr("id", f"posexplode({_MOVES}) AS (place, move)")
+        numbered = derived.selectExpr("id", "move.*", "place + 1 AS move_no")
+        moves.replace_snapshot(moves.read().join(touched, "id", "anti").unionByName(numbered), batch_label(batch_id))
 
-    sighting = F.struct("created_at", city_key())
-    sightings = batches.where(F.col("city").isNotNull()).groupBy("id").agg(F.collect_set(sighting).alias("sightings"))
-    return start_stream(warehouse, "company_moves", sightings, apply_sightings, interval)
+    sightings = F.sort_array(F.collect_set(F.struct("created_at", city_key())))
+    histories = batches.where("city IS NOT NULL").groupBy("id").agg(sightings.alias("sightings"))
+    return start_stream(warehouse, "company_moves", histories, apply_sightings, interval)
 
 
 def company_moves(warehouse: Warehouse) -> SnapshotTable:
-    schema = StructType.fromDDL("id long, moved_on date, from_city string, to_city string, move_no int")
-    return warehouse.snapshot_table("company_moves", schema, in_mart=True)
+    columns = "id long, moved_on date, from_city string, to_city string, move_no int"
+    return warehouse.snapshot_table("company_moves", columns, in_mart=True)
 
 
 def stream_weekly_activity(warehouse: Warehouse, batches: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``weekly_activity``: records, distinct companies and records without a zip per week and city.
 
     A stream cannot count distinct values, so each company's first record of a week and city is
-    counted as well as all records. A micro-batch writes only the totals that it changed.
+    counted as well as all records. A micro-batch emits only the totals that it changed.
     """
     activity = weekly_activity(warehouse)
     keys = ["week_start", "city"]
     records = batches.select(F.trunc("created_at", "week").alias("week_start"), city_key(), "id", "zip")
     first_records = records.select(*keys, "id").dropDuplicates().withColumn("is_first", F.lit(True))
-    is_record = F.col("is_first").isNull()
     totals = (
         records.unionByName(first_records, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(
-            F.count_if(is_record).alias("n_records"),
-            F.count("is_first").alias("n_companies"),
-            F.count_if(is_record & F.col("zip").isNull()).alias("n_no_zip"),
+            F.expr("count_if(is_first IS NULL) AS n_records"),
+            F.expr("count(is_first) AS n_companies"),
+            F.expr("count_if(is_first IS NULL AND zip IS NULL) AS n_no_zip"),
         )
     )
 
@@ -110,31 +119,24 @@ def stream_weekly_activity(warehouse: Warehouse, batches: DataFrame, interval: s
 
 
 def weekly_activity(warehouse: Warehouse) -> SnapshotTable:
-    schema = StructType.fromDDL("week_start date, city string, n_records long, n_companies long, n_no_zip long")
-    return warehouse.snapshot_table("weekly_activity", schema, in_mart=True)
-
-
-def _table_before_stream(table: SnapshotTable) -> DataFrame:
-    history = table.history()
-    before = list(takewhile(lambda version: not is_batch_label(version.label), history))
-    if not all(is_batch_label(version.label) for version in history[len(before) :]):
-        raise RuntimeError(f"another job has written {table.name} since the stream began; its changes would be lost")
-    return table.read_versions(before[-1:])
-
-
-def _moves(sightings: Column) -> Column:
-    """The sightings, in date order, whose city differs from the one before, or at first from ``origin``."""
-    cities_before = F.concat(F.array("origin"), sightings["city"])
-    steps = F.zip_with(
-        sightings,
-        cities_before,
-        lambda seen, before: F.struct(seen["created_at"].alias("moved_on"), before.alias("from_city"), seen["city"].alias("to_city")),
-    )
-    return F.filter(steps, lambda step: step["from_city"] != step["to_city"])
-
-
-def _record_rejections(table: DailyTable, deliveries: dict[date, Delivery]) -> None:
-    reasons = {ds: delivery.reason for ds, delivery in deliveries.items() if delivery.faults}
-    if reasons:
-        rows = [{"ds": ds, "reason": reason} for ds, reason in reasons.items()]
-        table.write_clustered(small_frame(table.spark, table.schema, rows), reasons)
+    columns = "week_start date, city string, n_records long, n_companies long, n_no_zip long"
+    return warehouse.snapshot_table("weekly_activity", columns, in_mart=True)
+
+
+def _baseline(warehouse: Warehouse) -> SnapshotTable:
+    """A copy of the company table as the stream found it on its very first start."""
+    baseline = warehouse.snapshot_table("company_baseline", schemas.COMPANIES, bucket_by="id")
+    current = warehouse.companies.history()[-1]
+    label = f"copy-of-{current.number}"
+    if not baseline.is_written():
+        baseline.replace_snapshot(warehouse.companies.read(), label)
+    elif not (is_batch_label(current.label) or baseline.has_version(label)):
+        raise RuntimeError(f"another job has written {warehouse.companies.name}; the stream would undo its changes")
+    return baseline
+
+
+def _record_rejections(warehouse: Warehouse, deliveries: dict[date, Delivery]) -> None:
+    table = rejected_files(warehouse)
+    rows = [{"ds": ds, "reason": delivery.reason} for ds, delivery in deliveries.items() if delivery.faults]
+    if rows:
+        table.write_clustered(small_frame(warehouse.spark, table.schema, rows), [row["ds"] for row in rows])

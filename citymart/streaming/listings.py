@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from citymart import schemas
+from citymart.functions.columns import ranking_keys
 from citymart.functions.text import city_key
 from citymart.operators.calendar import distinct_days
 from citymart.operators.conform import refine
-from citymart.plans.listings.duplicates import preference
 from citymart.scratch import materialize
 from citymart.sinks.tables import BatchLog, DailyTable, SnapshotTable
 from citymart.sinks.warehouse import Warehouse
 from citymart.sources.ndjson import parse_lines
 from citymart.streaming.runner import batch_label, start_stream
 
+# What the register keeps of a listing's latest row.
+LATEST_COLUMNS = ("ds", "updated_date", "host_id", "city")
+
 
 def stream_export_counts(warehouse: Warehouse, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``export_counts``: distinct listings and usable lines per day and city of the loaded country.
@@ -24,13 +26,12 @@ def stream_export_counts(warehouse: Warehouse, lines: DataFrame, interval: str |
     per listing, and the days that it touches are counted again from that log; other days are not read.
     """
     counts, quarantine = export_counts(warehouse), export_quarantine(warehouse)
-    seen = warehouse.batch_log("export_listings", StructType.fromDDL("ds date, city string, id long, n_lines long"), by_day=True)
-    is_bad = F.col("reason").isNotNull()
+    seen = warehouse.batch_log("export_listings", "ds date, city string, id long, n_lines long", by_day=True)
 
     def apply_lines(parsed: DataFrame, batch_id: int) -> None:
         parsed = materialize(parsed)
-        quarantine.write_batch(parsed.where(is_bad), batch_id)
-        usable = parsed.where(~is_bad)
+        quarantine.write_batch(parsed.where("reason IS NOT NULL"), batch_id)
+        usable = parsed.where("reason IS NULL")
         seen.write_batch(usable.groupBy("ds", "city", "id").agg(F.count("*").alias("n_lines")), batch_id)
         days = distinct_days(usable)
         recounted = (
@@ -42,17 +43,17 @@ def stream_export_counts(warehouse: Warehouse, lines: DataFrame, interval: str |
         counts.write_clustered(recounted, days)
 
     parsed = parse_lines(refine(lines, country=warehouse.settings.country), schemas.LISTINGS)
-    needed = parsed.select("line_id", "ds", "id", city_key(), "reason", F.when(is_bad, F.col("line")).alias("line"))
+    needed = parsed.select("line_id", "ds", "id", city_key(), "reason", F.expr("nvl2(reason, line, NULL) AS line"))
     return start_stream(warehouse, "export_counts", needed, apply_lines, interval)
 
 
 def export_counts(warehouse: Warehouse) -> DailyTable:
-    schema = StructType.fromDDL("ds date, city string, nb_listings long, n_lines long")
-    return warehouse.daily_table("export_counts", schema, cluster_by=["city"], in_mart=True)
+    columns = "ds date, city string, nb_listings long, n_lines long"
+    return warehouse.daily_table("export_counts", columns, cluster_by=["city"], in_mart=True)
 
 
 def export_quarantine(warehouse: Warehouse) -> BatchLog:
-    return warehouse.batch_log("export_quarantine", StructType.fromDDL("line_id long, ds date, line string, reason string"))
+    return warehouse.batch_log("export_quarantine", "line_id long, ds date, line string, reason string")
 
 
 def stream_registry(warehouse: Warehouse, snapshots: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -62,20 +63,21 @@ def stream_registry(warehouse: Warehouse, snapshots: DataFrame, interval: str |
     repeated extract cannot overwrite a newer one. The register is bucketed and is not shuffled.
     """
     registry = _registry(warehouse)
-    latest = F.struct(*preference(["ds", "updated_date"], ["host_id", "city"]), *_LATEST)
+    ranking = ranking_keys(highest=["unix_date(ds)", "unix_date(updated_date)"], lowest=["host_id", "city"])
+    ranked_row = F.struct(*ranking, *LATEST_COLUMNS)
 
     def apply_extracts(rows: DataFrame, batch_id: int) -> None:
-        arrived = rows.groupBy("id").agg(F.collect_set("ds").alias("days"), F.min(latest).alias("latest"))
-        stored = registry.read().select("id", F.col("days").alias("known_days"), latest.alias("known"))
-        merged = stored.join(arrived, "id", "full").select(
+        arrived = rows.groupBy("id").agg(F.collect_set("ds").alias("new_days"), F.min(ranked_row).alias("new_row"))
+        stored = registry.read().select("id", "days", ranked_row.alias("row"))
+        merged = stored.join(arrived, "id", "full").selectExpr(
             "id",
-            F.array_distinct(F.flatten(F.array_compact(F.array("known_days", "days")))).alias("days"),
-            F.least("known", "latest").alias("latest"),
+            "array_union(coalesce(days, array()), coalesce(new_days, array())) AS days",
+            *(f"least(row, new_row).{name} AS {name}" for name in LATEST_COLUMNS),
         )
-        rows = merged.select("id", "days", *(f"latest.{name}" for name in _LATEST))
-        registry.replace_snapshot(rows, batch_label(batch_id), bucket_aligned=True)
+        registry.replace_snapshot(merged, batch_label(batch_id), bucket_aligned=True)
 
-    return start_stream(warehouse, "listing_registry", snapshots.select("id", *_LATEST), apply_extracts, interval)
+    needed = snapshots.select("id", *LATEST_COLUMNS)
+    return start_stream(warehouse, "listing_registry", needed, apply_extracts, interval)
 
 
 def read_registry(warehouse: Warehouse) -> DataFrame:
@@ -92,9 +94,6 @@ def read_registry(warehouse: Warehouse) -> DataFrame:
     )
 
 
-_LATEST = ("ds", "updated_date", "host_id", "city")
-
-
 def _registry(warehouse: Warehouse) -> SnapshotTable:
-    schema = StructType.fromDDL("id long, days array<date>, ds date, updated_date date, host_id long, city string")
-    return warehouse.snapshot_table("listing_registry", schema, bucket_by="id", in_mart=True)
+    columns = "id long, days array<date>, ds date, updated_date date, host_id long, city string"
+    return warehouse.snapshot_table("listing_registry", columns, bucket_by="id", in_mart=True)

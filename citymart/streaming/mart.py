@@ -5,10 +5,9 @@ micro-batch looks up only its own ids there and adds its changes to the stored c
 rewrites nor recounts what came before.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from citymart.functions.text import city_key
 from citymart.operators.counts import full_join_counts
@@ -17,8 +16,9 @@ from citymart.sinks.tables import SnapshotTable
 from citymart.sinks.warehouse import Warehouse
 from citymart.streaming.runner import batch_label, start_stream
 
-_SIDES = ("nb_listings", "nb_customers")
-_PLACEMENTS = "side string, id long, city string, as_of date, change int"
+# A placement's side is the column of the mart that counts it.
+LISTED, SERVED = "nb_listings", "nb_customers"
+
 # The log's batch for the company table from before the streams.
 _STARTING_BATCH = -1
 
@@ -31,57 +31,64 @@ def stream_city_mart(
     ``starting`` is the company table before all batches; it is read only on the very first start.
     """
     mart = live_monitoring(warehouse)
-    placements = warehouse.batch_log("city_placements", StructType.fromDDL(_PLACEMENTS))
-    undated = F.lit(None).cast("date").alias("as_of")
+    log = warehouse.batch_log("city_placements", "side string, id long, city string, as_of date, change int")
 
     def record(changes: DataFrame, batch_id: int) -> None:
-        placements.write_batch(changes, batch_id)
-        mart.replace_snapshot(_add_changes(mart.read(), placements.read_batch(batch_id)), batch_label(batch_id))
+        log.write_batch(changes, batch_id)
+        mart.replace_snapshot(_add_changes(mart.read(), log.read_batch(batch_id)), batch_label(batch_id))
 
     def apply_rows(rows: DataFrame, batch_id: int) -> None:
         # Adding is not idempotent, so a batch that the mart already holds is skipped.
         if not mart.has_version(batch_label(batch_id)):
             arrived = materialize(rows.groupBy("side", "id", "city").agg(F.max("as_of").alias("as_of")))
-            known = placements.read(before=batch_id).where(F.col("change") > 0)
+            known = log.read(before=batch_id).where("change > 0")
             record(_new_listings(arrived, known).unionByName(_company_moves(arrived, known)), batch_id)
 
-    if not mart.has_version(batch_label(_STARTING_BATCH)):
-        first = starting.select(F.lit("nb_customers").alias("side"), "id", city_key(), undated, F.lit(1).alias("change"))
-        record(first, _STARTING_BATCH)
-    both = listings.select(F.lit("nb_listings").alias("side"), "id", city_key(), undated).union(
-        batches.select(F.lit("nb_customers"), "id", city_key(), "created_at")
-    )
+    if not mart.is_written():
+        record(_placements(starting, SERVED).withColumn("change", F.lit(1)), _STARTING_BATCH)
+    both = _placements(listings, LISTED).union(_placements(batches, SERVED, as_of=F.col("created_at")))
     return start_stream(warehouse, "live_monitoring", both, apply_rows, interval)
 
 
 def live_monitoring(warehouse: Warehouse) -> SnapshotTable:
-    schema = StructType.fromDDL("city string, nb_listings long, nb_customers long")
-    return warehouse.snapshot_table("live_monitoring", schema, in_mart=True)
+    return warehouse.snapshot_table("live_monitoring", f"city string, {LISTED} long, {SERVED} long", in_mart=True)
+
+
+def _placements(rows: DataFrame, side: str, as_of: Column | None = None) -> DataFrame:
+    """A placement without a date is older than any that has one."""
+    return rows.select(F.lit(side).alias("side"), "id", city_key(), F.lit(as_of).cast("date").alias("as_of"))
+
+
+def _of_side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.where(F.col("side") == side)
 
 
 def _new_listings(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    new, old = (rows.where(F.col("side") == "nb_listings").alias(name) for rows, name in ((arrived, "new"), (known, "old")))
-    is_same = (F.col("new.id") == F.col("old.id")) & F.col("new.city").eqNullSafe(F.col("old.city"))
-    return new.join(old, is_same, "anti").withColumn("change", F.lit(1))
+    new, old = _of_side(arrived, LISTED).alias("new"), _of_side(known, LISTED).alias("old")
+    return new.join(old, F.expr("new.id = old.id AND new.city <=> old.city"), "anti").withColumn("change", F.lit(1))
 
 
 def _company_moves(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """+1 for each company's new placement and -1 for its old one, unless the old one is the later."""
 
     def latest(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("id").agg(F.max(F.struct("as_of", "city")).alias(name))
+        return _of_side(rows, SERVED).groupBy("id").agg(F.max(F.struct("as_of", "city")).alias(name))
 
-    arrived, known = (rows.where(F.col("side") == "nb_customers") for rows in (arrived, known))
-    compared = latest(arrived, "new").join(latest(known.join(arrived, "id", "semi"), "old"), "id", "left")
-    newer = compared.where(F.coalesce(F.col("new.as_of") > F.col("old.as_of"), F.lit(True)))
+    concerned = known.join(_of_side(arrived, SERVED), "id", "semi")
+    compared = latest(arrived, "new").join(latest(concerned, "old"), "id", "left")
     changes = F.array(F.col("new").withField("change", F.lit(1)), F.col("old").withField("change", F.lit(-1)))
-    return newer.select(F.lit("nb_customers").alias("side"), "id", F.inline(changes)).where(F.col("change").isNotNull())
+    return (
+        compared.where("coalesce(new.as_of > old.as_of, true)")
+        .select(F.lit(SERVED).alias("side"), "id", F.inline(changes))
+        .where("change IS NOT NULL")
+    )
 
 
 def _add_changes(mart: DataFrame, changes: DataFrame) -> DataFrame:
-    terms = mart.unpivot("city", list(_SIDES), "side", "change").unionByName(changes.select("city", "side", "change"))
-    totals = [
-        terms.where(F.col("side") == side).groupBy("city").agg(F.sum("change").alias(side)).where(F.col(side) > 0)
-        for side in _SIDES
-    ]
-    return full_join_counts(*totals, ["city"])
+    counts = mart.unpivot("city", [LISTED, SERVED], "side", "change")
+    terms = counts.unionByName(changes.select("city", "side", "change"))
+
+    def totals(side: str) -> DataFrame:
+        return _of_side(terms, side).groupBy("city").agg(F.sum("change").alias(side)).where(f"{side} > 0")
+
+    return full_join_counts(totals(LISTED), totals(SERVED), ["city"])

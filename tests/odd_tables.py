@@ -8,23 +8,31 @@ from tests.support import HEADER, day
 
 BIG_ID = 2**63 - 1
 CITIES = [
-    None, None, "", " ", "---", "Paris", "PARIS", "paris", " Paris", "Pariss", "Prais", "Évry", "E\u0301vry", "EVRY",
-    "Saint-Ouen", "Saint Ouen", "saint-ouen ", "Straße", "STRASSE", "Lyon", "Lyons", "Ay", "A", "東京", "Nice 🌴",
+    None, None, "", " ", "---", "Paris", "PARIS", "paris", " Paris", "Pariss", "Prais", "Évry", "E\u0301vry",
+    "EVRY", "Saint-Ouen", "Saint Ouen", "saint-ouen ", "Straße", "STRASSE", "Lyon", "Lyons", "Ay", "A", "東京",
+    "Nice 🌴",
 ]
 ADDRESSES = [
-    None, "", " , ", "1 Rue Haute", "1, RUE  HAUTE ", "1 rue haute\n", "2 Rue Basse", "3 Av. du Parc", "3 Avenue du Parc",
-    'Résidence "Les Pins", 4 Bd Neuf', "Bât. B,\r\n5 Quai Sud", "6 Rue\rCourte", "7 Chemin \\", '"', "# 8", "\ufeff9 Rue",
+    None, "", " , ", "1 Rue Haute", "1, RUE  HAUTE ", "1 rue haute\n", "2 Rue Basse", "3 Av. du Parc",
+    "3 Avenue du Parc", 'Résidence "Les Pins", 4 Bd Neuf', "Bât. B,\r\n5 Quai Sud", "6 Rue\rCourte", "7 Chemin \\",
+    '"', "# 8", "\ufeff9 Rue",
+]
+ZIPS = [
+    None, "", " ", "75001", "75 001", " 75001", "75002", "1000", "01000", "69001", "F-69001", "99999", "75", "NA",
+    "7500\n",
 ]
-ZIPS = [None, "", " ", "75001", "75 001", " 75001", "75002", "1000", "01000", "69001", "F-69001", "99999", "75", "NA", "7500\n"]
 NAMES = [
     None, "", "★ ★", "Loft", "loft!", "Cosy loft", "Cosy loft near the old port", "cosy LOFT near the old port NEW",
     "Cosy flat near the old port", "Sunny room with view", "Sunny room with a view", "静かな 部屋",
     " ".join(f"word{n}" for n in range(40)), " ".join(f"word{n}" for n in range(3, 43)),
 ]
-SPOTS = [(2.35, 48.85), (2.36, 48.86), (2.38, 48.85), (4.83, 45.76), (179.9999, 10.0), (-179.9999, 10.0), (0.0, 89.9999), (-0.01, -0.01)]
+SPOTS = [
+    (2.35, 48.85), (2.36, 48.86), (2.38, 48.85), (4.83, 45.76), (179.9999, 10.0), (-179.9999, 10.0), (0.0, 89.9999),
+    (-0.01, -0.01),
+]
 ODD_POSITIONS = [
-    None, (None, 48.0), (2.0, None), (0.0, 0.0), (-0.0, 0.0), (48.85, 200.0), (float("nan"), 1.0), (float("inf"), 1.0),
-    (180.0, 10.0), (-180.0, 10.0), (120.0, 90.0), (0.0, -90.0),
+    None, (None, 48.0), (2.0, None), (0.0, 0.0), (-0.0, 0.0), (48.85, 200.0), (float("nan"), 1.0),
+    (float("inf"), 1.0), (180.0, 10.0), (-180.0, 10.0), (120.0, 90.0), (0.0, -90.0),
 ]
 
 USABLE_LINES = [
@@ -40,33 +48,80 @@ USABLE_LINES = [
 ]
 BAD_LINES = {
     "malformed": [
-        "", "  ", "null", "12", '"text"', "[]", '[{"id": 1, "host_id": 2}]', "<html>504</html>", '{"id": 1, "host_id": 2',
-        '{"id": 1, "host_id": 2} x', '{"id": 1, "host_id": 2}{"id": 2, "host_id": 2}', '{"id": 1, "host_id": 2},{"id": 2}',
-        '{"id": 1, "host_id": 2}]}', '{"id": 1, "host_id": 2,}', "{'id': 1, 'host_id': 2}", '{"id": 01, "host_id": 2}',
-        '{"id": 1, "host_id": 2, "reviews_per_month": NaN}', '{"id": 1, "host_id": 2, "name": "a\tb"}',
-        '{"id": 1, "host_id": 2, "extra": "\\x"}', '\ufeff{"id": 1, "host_id": 2}',
+        "",
+        "  ",
+        "null",
+        "12",
+        '"text"',
+        "[]",
+        '[{"id": 1, "host_id": 2}]',
+        "<html>504</html>",
+        '{"id": 1, "host_id": 2',
+        '{"id": 1, "host_id": 2} x',
+        '{"id": 1, "host_id": 2}{"id": 2, "host_id": 2}',
+        '{"id": 1, "host_id": 2},{"id": 2}',
+        '{"id": 1, "host_id": 2}]}',
+        '{"id": 1, "host_id": 2,}',
+        "{'id': 1, 'host_id': 2}",
+        '{"id": 01, "host_id": 2}',
+        '{"id": 1, "host_id": 2, "reviews_per_month": NaN}',
+        '{"id": 1, "host_id": 2, "name": "a\tb"}',
+        '{"id": 1, "host_id": 2, "extra": "\\x"}',
+        '\ufeff{"id": 1, "host_id": 2}',
     ],
     "bad_type": [
-        '{"id": 1.0, "host_id": 2}', '{"id": 1e2, "host_id": 2}', '{"id": "1.5"}', '{"id": true, "host_id": 2}',
-        '{"id": 9223372036854775808, "host_id": 2}', '{"id": "", "host_id": 2}', '{"id": [1], "host_id": 2}',
-        '{"id": 1, "host_id": 2, "last_review": "2023-02-30"}', '{"id": 1, "host_id": 2, "last_review": "2023-2-3"}',
-        '{"id": 1, "host_id": 2, "updated_date": "2023-02-03T10:00"}', '{"id": 1, "host_id": 2, "updated_date": 20230203}',
-        '{"id": 1, "host_id": 2, "name": {"en": "x"}}', '{"id": 1, "host_id": 2, "city": [], "name": "[a]"}',
-        '{"id": 1, "host_id": 2, "coordinates": [1, 2]}', '{"id": 1, "host_id": 2, "coordinates": "{\\"lon\\": 1}"}',
-        '{"id": 1, "host_id": 2, "coordinates": {"lon": "east"}}', '{"id": 1, "host_id": 2, "reviews_per_month": "NaN"}',
-        '{"id": 1, "host_id": 2, "reviews_per_month": "1d"}', '{"id": 1, "id": "x", "host_id": 2}',
+        '{"id": 1.0, "host_id": 2}',
+        '{"id": 1e2, "host_id": 2}',
+        '{"id": "1.5"}',
+        '{"id": true, "host_id": 2}',
+        '{"id": 9223372036854775808, "host_id": 2}',
+        '{"id": "", "host_id": 2}',
+        '{"id": [1], "host_id": 2}',
+        '{"id": 1, "host_id": 2, "last_review": "2023-02-30"}',
+        '{"id": 1, "host_id": 2, "last_review": "2023-2-3"}',
+        '{"id": 1, "host_id": 2, "updated_date": "2023-02-03T10:00"}',
+        '{"id": 1, "host_id": 2, "updated_date": 20230203}',
+        '{"id": 1, "host_id": 2, "name": {"en": "x"}}',
+        '{"id": 1, "host_id": 2, "city": [], "name": "[a]"}',
+        '{"id": 1, "host_id": 2, "coordinates": [1, 2]}',
+        '{"id": 1, "host_id": 2, "coordinates": "{\\"lon\\": 1}"}',
+        '{"id": 1, "host_id": 2, "coordinates": {"lon": "east"}}',
+        '{"id": 1, "host_id": 2, "reviews_per_month": "NaN"}',
+        '{"id": 1, "host_id": 2, "reviews_per_month": "1d"}',
+        '{"id": 1, "id": "x", "host_id": 2}',
+    ],
+    "missing_id": [
+        "{}",
+        '{"id": null}',
+        '{"Id": 1, "host_id": 2}',
+        '{"id": 1, "id": null, "host_id": 2}',
+    ],
+    "missing_host_id": [
+        '{"id": 1}',
+        '{"id": 1, "host_id": null, "extra": {"host_id": 2}}',
     ],
-    "missing_id": ["{}", '{"id": null}', '{"Id": 1, "host_id": 2}', '{"id": 1, "id": null, "host_id": 2}'],
-    "missing_host_id": ['{"id": 1}', '{"id": 1, "host_id": null, "extra": {"host_id": 2}}'],
 }
 
 UPLOADS = [
-    "", "\ufeff", "\n\r\n", HEADER, f"\ufeff\n{HEADER}\r\n\r\n1,a,b,01000,2024-01-02", f"{HEADER}\n1,a\n,,,,\n \n",
-    f'{HEADER}\n1,"a, ""b""\nc","",NA,2024-01-02\n2,x"y,NA,"0"1,2024-01-02\n', f'{HEADER}\n1,"open,b,c,2024-01-02\n',
-    f'{HEADER}\n1,a,b,c,2024-01-02,\n', f'{HEADER}\n1,a,b,c,"2024-01-02""\n', '"id,address\n', "id,address,city,zip\n1,a,b,c\n",
-    'zip,"id",id,city,note,created_at,address\n1,2,x,na,,2024-01-02,a\rb\n', "ID,address,city,zip,created_at\n",
-    f"{HEADER}\n7,a,b,c,2024-01-02\n 007 ,a,b,c,2024-01-02\n", f"{HEADER}\n1.0,a,b,c,2024-01-02\n", f"{HEADER}\n1,a,b,c,2024-1-2\n",
-    f'{HEADER}\n""\n', f"{HEADER}\n+1,a,b,c,2024-01-02\n-1,a,b,c,2024-01-02",
+    "",
+    "\ufeff",
+    "\n\r\n",
+    HEADER,
+    f"\ufeff\n{HEADER}\r\n\r\n1,a,b,01000,2024-01-02",
+    f"{HEADER}\n1,a\n,,,,\n \n",
+    f'{HEADER}\n1,"a, ""b""\nc","",NA,2024-01-02\n2,x"y,NA,"0"1,2024-01-02\n',
+    f'{HEADER}\n1,"open,b,c,2024-01-02\n',
+    f'{HEADER}\n1,a,b,c,2024-01-02,\n',
+    f'{HEADER}\n1,a,b,c,"2024-01-02""\n',
+    '"id,address\n',
+    "id,address,city,zip\n1,a,b,c\n",
+    'zip,"id",id,city,note,created_at,address\n1,2,x,na,,2024-01-02,a\rb\n',
+    "ID,address,city,zip,created_at\n",
+    f"{HEADER}\n7,a,b,c,2024-01-02\n 007 ,a,b,c,2024-01-02\n",
+    f"{HEADER}\n1.0,a,b,c,2024-01-02\n",
+    f"{HEADER}\n1,a,b,c,2024-1-2\n",
+    f'{HEADER}\n""\n',
+    f"{HEADER}\n+1,a,b,c,2024-01-02\n-1,a,b,c,2024-01-02",
 ]
 
 
@@ -105,18 +160,27 @@ def odd_tables() -> dict[str, list]:
         {**row, "ds": ds} for ds, share in zip(snapshot_days, (0.6, 0.9, 0.9, 0.2, 0.7))
         for row in listings[:110] if random.random() < share
     ]
-    batch_days = [date(2023, 12, 13), date(2023, 12, 26), date(2023, 12, 28), date(2023, 12, 31), day(1), day(3), day(10)]
+    batch_days = [
+        date(2023, 12, 13), date(2023, 12, 26), date(2023, 12, 28), date(2023, 12, 31), day(1), day(3), day(10)
+    ]
     company_ids = [*range(1, 45), BIG_ID, -3]
     kept = {number: details() for number in range(-3, 80)}
 
     lines = [(day(number), "France", line) for number in (2, 5, 6) for line in USABLE_LINES[: number + 3] * 2]
     lines += [(day(3), "France", line) for line in (USABLE_LINES[0], BAD_LINES["bad_type"][0])]
-    lines += [(day(8), "France", "")] + [(day(7), "France", json.dumps({"id": 1, "host_id": 1, "city": city})) for city in CITIES]
-    lines += [(day(pick([2, 4])), pick([None, "france", "France ", "Spain"]), line) for bad in BAD_LINES.values() for line in bad]
+    lines += [(day(8), "France", "")] + [
+        (day(7), "France", json.dumps({"id": 1, "host_id": 1, "city": city})) for city in CITIES
+    ]
+    lines += [
+        (day(pick([2, 4])), pick([None, "france", "France ", "Spain"]), line)
+        for bad in BAD_LINES.values() for line in bad
+    ]
 
     def file(number: int, ids: list) -> list[tuple]:
         texts = [*CITIES, "NA", "#N/A N/A", "na", " NA"]
-        return [(day(number), value, pick([*ADDRESSES, "NULL"]), pick(texts), pick(ZIPS), str(day(number))) for value in ids]
+        return [
+            (day(number), value, pick([*ADDRESSES, "NULL"]), pick(texts), pick(ZIPS), str(day(number))) for value in ids
+        ]
 
     records = [
         *file(1, ["100", " 1", "+2", "003 ", str(BIG_ID), *map(str, range(30, 70))]),
@@ -124,23 +188,37 @@ def odd_tables() -> dict[str, list]:
         *file(4, ["7", " 007", "102", None, "", "NA", "1e3", "9223372036854775808", "5\n"]),
         *file(5, ["100", "102", "1"]),
         *file(6, ["103"]),
-        *[(day(6), str(104 + n), "a", "b", "c", text) for n, text in enumerate([None, "", "2024-1-6", "2024-01-06 ", "2024-01-05"])],
+        *[
+            (day(6), str(104 + n), "a", "b", "c", text)
+            for n, text in enumerate([None, "", "2024-1-6", "2024-01-06 ", "2024-01-05"])
+        ],
         *file(9, ["103", "101"]),
     ]
     uploads = [("2024-01-02.csv", content) for content in UPLOADS]
-    uploads += [(name, HEADER) for name in ("2024-02-30.csv", "2024-01-02.CSV", "2024-01-02.csv\n", "old/2024-01-02.csv")]
+    uploads += [
+        (name, HEADER) for name in ("2024-02-30.csv", "2024-01-02.CSV", "2024-01-02.csv\n", "old/2024-01-02.csv")
+    ]
     noon = datetime(2023, 12, 27, 12)
 
     return {
         "listings": listings + listings[:15],
-        "listing_snapshots": snapshots + snapshots[:10] + [{**a_listing(), "ds": pick(snapshot_days)} for _ in range(25)],
+        "listing_snapshots": snapshots + snapshots[:10] + [
+            {**a_listing(), "ds": pick(snapshot_days)} for _ in range(25)
+        ],
         "listing_exports": [(number, *line) for number, line in enumerate(lines)],
         "companies": [
-            (number, *kept.get(number, details()), pick([date(2023, 8, 31), date(2023, 11, 1), day(20)]), pick([None, day(2)]))
+            (
+                number,
+                *kept.get(number, details()),
+                pick([date(2023, 8, 31), date(2023, 11, 1), day(20)]),
+                pick([None, day(2)]),
+            )
             for number in company_ids
         ],
         "company_batches": [
-            (number, *pick([kept[number], details()]), ds) for ds in batch_days for number in random.sample(range(20, 80), 25)
+            (
+                number, *pick([kept[number], details()]), ds
+            ) for ds in batch_days for number in random.sample(range(20, 80), 25)
         ],
         "company_records": [(number, *record) for number, record in enumerate(records)],
         "company_uploads": [(number, *upload) for number, upload in enumerate(uploads)],

@@ -21,7 +21,7 @@ def random_text(random: Random, pieces: list[str], most: int) -> str:
 
 def read_by_hand(text: str) -> list[list[str]] | None:
     """The records of a file, read one character at a time; None if a quote is left open."""
-    text, records, at = text.removeprefix("﻿"), [], 0
+    text, records, at = text.removeprefix("\ufeff"), [], 0
     while at < len(text):
         start, record = at, []
         while True:
@@ -59,8 +59,8 @@ def expected_reading(text: str) -> tuple:
 
 def test_files_in_a_column_are_read_as_by_hand(spark):
     random = Random(1)
-    headers = ["", "a,b\n", "b,a,c\r\n", '﻿"a",b,a,c\n', "\na,c\n"]
-    pieces = ["x", "é🌴", " ", ",", '"', '""', "\n", "\n", "\r", "\r\n", "\\", " "]
+    headers = ["", "a,b\n", "b,a,c\r\n", '\ufeff"a",b,a,c\n', "\na,c\n"]
+    pieces = ["x", "é🌴", " ", ",", '"', '""', "\n", "\n", "\r", "\r\n", "\\", "\u2028"]
     texts = {random.choice(headers) + random_text(random, pieces, 12) for _ in range(3000)}
     parsed = parse_csv_files(frame(spark, "content string", [(text,) for text in texts]), ["a", "b"])
     assert {row.content: (row.fault, row.records) for row in parsed.collect()} == {
@@ -77,7 +77,7 @@ def test_long_files_and_fields_are_read_whole(spark):
 
 def test_records_survive_a_round_trip_through_daily_files(spark, inbox):
     random = Random(2)
-    pieces = ["x", "é🌴", " ", "\t", ",", '"', "\n", "\r", "\r\n", "\\", "#", "﻿", "'", "\0"]
+    pieces = ["x", "é🌴", " ", "\t", ",", '"', "\n", "\r", "\r\n", "\\", "#", "\ufeff", "'", "\0"]
     records = [(n, day(2 + n % 2), *(random_text(random, pieces, 5) or None for _ in range(5))) for n in range(1500)]
     archived = frame(spark, schemas.COMPANY_RECORDS, records)
     deliver_daily_files(spark, write_daily_files(archived), str(inbox))
@@ -87,7 +87,9 @@ def test_records_survive_a_round_trip_through_daily_files(spark, inbox):
 
 def test_each_file_is_bound_by_its_own_header(spark, inbox):
     write_company_file(inbox, 2, '1,"1, Rue\nHaute",Nice, 06000,{ds}', "", "2,short")
-    write_company_file(inbox, 3, "01000,x,Bourg,3,a,{ds},other\r", header='﻿zip,note,"city",id,address,created_at,city\r')
+    write_company_file(
+        inbox, 3, "01000,x,Bourg,3,a,{ds},other\r", header='\ufeffzip,note,"city",id,address,created_at,city\r'
+    )
     read = read_daily_csv(spark, find_daily_files(spark, str(inbox), [day(2), day(3), day(4)]))
     assert rows(read) == bag(
         (day(2), "1", "1, Rue\nHaute", "Nice", " 06000", "2024-01-02", False),

@@ -96,7 +96,9 @@ class FailingExport:
     archive: ArchivedExport
 
     def read(self, spark, days, country):
-        return self.archive.read(spark, days, country).withColumn("line", F.expr("if(day(ds) = 2, raise_error('lost'), line)"))
+        return self.archive.read(spark, days, country).withColumn(
+            "line", F.expr("if(day(ds) = 2, raise_error('lost'), line)")
+        )
 
 
 def test_a_failed_fetch_costs_only_its_day(new_warehouse, export):
@@ -117,7 +119,9 @@ def test_a_backfill_replaces_its_range_only(spark, warehouse):
     listings = frame(spark, "id long, city string", [(1, "Pau")])
     companies = frame(spark, schemas.COMPANIES, [(1, "a", "Nice", "1", day(20), None)])
     batches = frame(spark, schemas.COMPANY_STAGING, [(2, "a", "Sète", "1", day(1)), (1, "a", "Pau", "1", day(3))])
-    warehouse.monitoring.write_clustered(frame(spark, schemas.MONITORING, [(day(n), "OLD", 1, 1) for n in (3, 4)]), [day(3), day(4)])
+    warehouse.monitoring.write_clustered(
+        frame(spark, schemas.MONITORING, [(day(n), "OLD", 1, 1) for n in (3, 4)]), [day(3), day(4)]
+    )
     for _ in range(2):
         backfill(warehouse, listings, companies, batches, day(2), day(3))
         assert rows(warehouse.monitoring.read()) == bag(

@@ -43,7 +43,9 @@ def answer_with(monkeypatch):
 
     def install(response: bytes) -> CannedSocket:
         canned = CannedSocket(response)
-        monkeypatch.setattr(socket, "create_connection", lambda address, timeout, *_: canned.settimeout(timeout) or canned)
+        monkeypatch.setattr(
+            socket, "create_connection", lambda address, timeout, *_: canned.settimeout(timeout) or canned
+        )
         return canned
 
     return install
@@ -105,7 +107,12 @@ def test_lines_are_whole_across_chunks(monkeypatch):
 
 
 def test_a_mirror_is_read_in_one_task_per_file(spark, tmp_path):
-    files = {"2024-01-02/France/a": "1\n2\n", "2024-01-02/France/b c": "é", "2024-01-02/Spain/a": "4", "2024-01-04/France": "5"}
+    files = {
+        "2024-01-02/France/a": "1\n2\n",
+        "2024-01-02/France/b c": "é",
+        "2024-01-02/Spain/a": "4",
+        "2024-01-04/France": "5",
+    }
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text, encoding="utf-8")
@@ -127,7 +134,9 @@ def test_landing_again_replaces_the_day_and_a_failed_fetch_publishes_nothing(spa
     assert first[day(2)] == f"{root}/20240102"
     assert land_ndjson(lines((day(2), "new"), (day(2), "new")), root, [day(2), day(4)]) == {day(2): first[day(2)]}
 
-    broken = lines((day(2), "x"), (day(5), "x")).withColumn("line", F.expr("if(day(ds) = 5, raise_error('lost'), line)"))
+    broken = lines((day(2), "x"), (day(5), "x")).withColumn(
+        "line", F.expr("if(day(ds) = 5, raise_error('lost'), line)")
+    )
     with pytest.raises(PySparkException):
         land_ndjson(broken.repartition(2), root, [day(2), day(5)])
     landed = [str(folder) for folder in Path(root).glob("2*")]

@@ -47,7 +47,9 @@ def test_city_key_only_changes_case(spark):
 
 
 def test_fold_drops_accents_and_punctuation(spark):
-    expected = {"Évry": "EVRY", "Évry": "EVRY", " l’Haÿ--les 2 ": "L HAY LES 2", "Œuf": "ŒUF", "--": None, None: None}
+    expected = {
+        "Évry": "EVRY", "E\u0301vry": "EVRY", " l’Haÿ--les 2 ": "L HAY LES 2", "Œuf": "ŒUF", "--": None, None: None
+    }
     assert mapped(spark, fold("text"), expected) == expected
 
 
@@ -72,7 +74,8 @@ def test_street_parts(spark):
         "Le Bourg": (None, None, "LE BOURG"),
         None: (None, None, None),
     }
-    assert mapped(spark, F.struct(*street_parts(address_words("text"))), expected) == expected
+    addresses = frame(spark, "text string", [(text,) for text in expected]).withColumn("words", address_words("text"))
+    assert dict(addresses.select("text", F.struct(*street_parts("words"))).collect()) == expected
 
 
 def test_refine_is_exact(spark):
@@ -88,7 +91,9 @@ def test_markers_become_null_except_in_verbatim_columns(spark):
 
 
 def test_conform_schema_binds_by_name(spark):
-    found = frame(spark, "extra int, at struct<lat: string, alt: int>, id string", [(0, {"lat": "2.5"}, "7"), (0, None, "x")])
+    found = frame(
+        spark, "extra int, at struct<lat: string, alt: int>, id string", [(0, {"lat": "2.5"}, "7"), (0, None, "x")]
+    )
     declared = StructType.fromDDL("id long, name string, at struct<lon: double, lat: double>")
     conformed = conform_schema(found, declared)
     assert conformed.dtypes == [(field.name, field.dataType.simpleString()) for field in declared]

@@ -30,12 +30,15 @@ def test_the_three_outcomes_of_a_merge(spark):
     target = frame(spark, schemas.COMPANIES, [(key, "old", "Pau", "1", day(1), day(2)) for key in (1, 2)])
     source = frame(spark, schemas.COMPANY_STAGING, [(key, "new", None, "2", day(3)) for key in (2, 3)])
     assert rows(merge_upsert(target, source)) == bag(
-        (1, "old", "Pau", "1", day(1), day(2)), (2, "new", None, "2", day(1), day(3)), (3, "new", None, "2", day(3), None)
+        (1, "old", "Pau", "1", day(1), day(2)), (2, "new", None, "2", day(1), day(3)),
+        (3, "new", None, "2", day(3), None),
     )
 
 
 def test_a_replayed_or_older_batch_still_overwrites(spark):
-    newer, older = (frame(spark, schemas.COMPANY_STAGING, [(1, "a", city, "1", day(n))]) for city, n in (("Pau", 5), ("Sète", 3)))
+    newer, older = (
+        frame(spark, schemas.COMPANY_STAGING, [(1, "a", city, "1", day(n))]) for city, n in (("Pau", 5), ("Sète", 3))
+    )
     once = merge_upsert(frame(spark, schemas.COMPANIES, []), newer)
     assert rows(merge_upsert(once, newer)) == bag((1, "a", "Pau", "1", day(5), day(5)))
     assert rows(merge_upsert(once, older)) == bag((1, "a", "Sète", "1", day(5), day(3)))
@@ -58,7 +61,9 @@ def test_corrections_leave_the_table_as_if_the_batch_had_never_come(spark, wareh
     warehouse.companies.replace_snapshot(starting, "start")
     merge_batches(warehouse, sent)
     apply_corrections(warehouse, rollback_corrections(warehouse.companies.read(), starting, sent, day(4)))
-    assert rows(warehouse.companies.read()) == bag(*merged_by_hand(companies, [row for row in batches if row[-1] != day(4)]))
+    assert rows(warehouse.companies.read()) == bag(
+        *merged_by_hand(companies, [row for row in batches if row[-1] != day(4)])
+    )
 
 
 def test_good_records_are_merged_and_bad_ones_kept_unchanged(spark, warehouse):
@@ -69,7 +74,9 @@ def test_good_records_are_merged_and_bad_ones_kept_unchanged(spark, warehouse):
     assert rows(warehouse.companies.read()) == bag((1, None, "Pau", "NA", day(2), None))
     reasons = ["duplicate_id", "duplicate_id", "invalid_id", "wrong_date"]
     quarantine = spark.table(f"{warehouse.settings.mart_namespace}.company_quarantine")
-    assert rows(quarantine) == bag(*((*record, reason) for record, reason in zip(records[1:], reasons)))
+    assert rows(quarantine, *schemas.COMPANY_RECORDS.names, "reason") == bag(
+        *((*record, reason) for record, reason in zip(records[1:], reasons))
+    )
 
 
 def test_rejected_and_unreadable_uploads_are_set_aside(spark, warehouse):

@@ -64,7 +64,9 @@ def test_imputed_cities_beat_the_commonest_city_of_the_zip(spark, archives):
         if key % 5:
             by_zip[zip_code].append(city)
     training = [city for cities in by_zip.values() for city in cities]
-    answers, default = {key: commonest(cities) for key, cities in by_zip.items() if key is not None}, commonest(training)
+    answers, default = {
+        key: commonest(cities) for key, cities in by_zip.items() if key is not None
+    }, commonest(training)
     held_out = [row for row in named if row[0] % 5 == 0]
 
     found = {row.id: row for row in queries.company_city_imputation(spark, archives["sf0.1"]).collect()}
@@ -77,9 +79,13 @@ def test_imputed_cities_beat_the_commonest_city_of_the_zip(spark, archives):
 
 def test_imputation_unites_spellings_and_falls_back_step_by_step(spark):
     schema = "id long, address string, zip string, city string"
-    examples = [("91000", "Évry"), ("91000", "Évry"), ("91000", "Evry"), ("91000", "Ris"), ("91000", "Ris"), ("01000", "Bourg")]
+    examples = [
+        ("91000", "Évry"), ("91000", "Évry"), ("91000", "Evry"), ("91000", "Ris"), ("91000", "Ris"), ("01000", "Bourg")
+    ]
     training = frame(spark, schema, [(0, None, *example) for example in examples])
-    wanted = frame(spark, schema, [(1, "a", "91000", "X"), (2, None, "1000", None), (3, "a", "01999", None), (4, None, None, None)])
+    wanted = frame(
+        spark, schema, [(1, "a", "91000", "X"), (2, None, "1000", None), (3, "a", "01999", None), (4, None, None, None)]
+    )
     assert rows(predict_cities(training, wanted), "id", "predicted_city", "confidence") == bag(
         (1, "ÉVRY", 3 / 6), (2, "BOURG", 1 / 2), (3, "BOURG", 1 / 2), (4, "ÉVRY", 3 / 7)
     )
@@ -96,7 +102,9 @@ def test_expected_customers_beat_the_mean_on_held_out_cities(spark, archives):
 
 
 def test_held_out_customers_do_not_reach_the_model(spark):
-    listings = frame(spark, schemas.LISTINGS, [listing(key, city=city) for key, city in enumerate(["A", "B", "B", "CC", None])])
+    listings = frame(
+        spark, schemas.LISTINGS, [listing(key, city=city) for key, city in enumerate(["A", "B", "B", "CC", None])]
+    )
     held_out = F.length("city") == 2
 
     def predictions(cities: list[str], held_out=held_out) -> Counter:
@@ -124,7 +132,9 @@ def test_the_signup_forecast_beats_repeating_the_last_period(spark, archives):
 
 def test_the_forecast_period_does_not_reach_the_forecast(spark):
     known = [(day(1) - timedelta(days=84), "A", 8), (day(1), "B", 4), (day(1), None, 4)]
-    signups = frame(spark, "ds date, city string, signups long", known + [(day(2), "A", 50), (day(29), "C", 1), (day(30), "B", 9)])
+    signups = frame(
+        spark, "ds date, city string, signups long", known + [(day(2), "A", 50), (day(29), "C", 1), (day(30), "B", 9)]
+    )
     assert rows(forecast_signups(signups, F.lit(day(1))).withColumn("forecast", F.round("forecast", 2))) == bag(
         ("A", 50, 2.67), ("B", 0, 2.67), (None, 0, 2.67)
     )
@@ -143,7 +153,9 @@ def test_the_next_extract_does_not_reach_the_risks(spark):
 
     past = extract(1, range(60)) + extract(2, [key for key in range(60) if key % 6 != 1]) + extract(2, [0])
     with_next, with_other = (
-        delisting_risk(frame(spark, schemas.LISTING_SNAPSHOTS, past + extract(3, ids)), day(2)) for ids in (range(30), [59])
+        delisting_risk(
+            frame(spark, schemas.LISTING_SNAPSHOTS, past + extract(3, ids)), day(2)
+        ) for ids in (range(30), [59])
     )
     assert rows(with_next, "id", "risk") == rows(with_other, "id", "risk")
     risks = {row.id: row for row in with_next.collect()}

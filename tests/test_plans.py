@@ -36,7 +36,9 @@ def test_the_country_and_days_reach_the_scan_of_the_export(spark, archives):
 
 
 def test_a_day_and_a_city_prune_the_stored_mart(spark, warehouse):
-    warehouse.monitoring.write_clustered(frame(spark, schemas.MONITORING, [(day(n), "PAU", 1, 1) for n in (1, 2)]), [day(1), day(2)])
+    warehouse.monitoring.write_clustered(
+        frame(spark, schemas.MONITORING, [(day(n), "PAU", 1, 1) for n in (1, 2)]), [day(1), day(2)]
+    )
     with configured(spark, WHOLE_PLANS):
         plan = plan_of(warehouse.monitoring.read().where("ds = '2024-01-02' AND city = 'PAU'"))
     assert "ds=2024-01-02" in plan and "ds=2024-01-01" not in plan and "EqualTo(city,PAU)" in plan

@@ -19,7 +19,9 @@ class Feed:
         self.stream = spark.readStream.schema(schema).parquet(str(folder))
 
     def send(self, *records) -> None:
-        pq.write_table(arrow_table(self.schema, list(records)), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        pq.write_table(
+            arrow_table(self.schema, list(records)), self.folder / f"{len(list(self.folder.iterdir()))}.parquet"
+        )
 
 
 def run_with_a_crash(warehouse, start) -> None:
@@ -38,12 +40,21 @@ def sighting(key: int, city: str | None, number: int, zip_code: str | None = "1"
 
 
 def test_files_are_merged_by_date_whenever_they_arrive(spark, warehouse, inbox):
-    warehouse.companies.replace_snapshot(frame(spark, schemas.COMPANIES, [(1, "a", "Pau", "1", day(20), None)]), "start")
+    warehouse.companies.replace_snapshot(
+        frame(spark, schemas.COMPANIES, [(1, "a", "Pau", "1", day(20), None)]), "start"
+    )
     write_company_file(inbox, 5, "1,late,Nice,1,{ds}", "2,late,,1,{ds}", "3,only,Sète,1,{ds}")
     write_company_file(inbox, 6, "4,a,b,1,2024-01-05")
     (inbox / "2024-02-30.csv").write_text("id\n1\n")
     companies.stream_upsert(warehouse).awaitTermination()
-    write_company_file(inbox, 2, "1,Lyon,early,1,{ds}", "2,Lyon,early,1,{ds}", "5,Lyon,early,1,{ds}", header="id,city,address,zip,created_at")
+    write_company_file(
+        inbox,
+        2,
+        "1,Lyon,early,1,{ds}",
+        "2,Lyon,early,1,{ds}",
+        "5,Lyon,early,1,{ds}",
+        header="id,city,address,zip,created_at",
+    )
     run_with_a_crash(warehouse, companies.stream_upsert)
     assert rows(warehouse.companies.read()) == bag(
         (1, "late", "Nice", "1", day(20), day(5)),

@@ -62,7 +62,9 @@ def test_a_snapshot_can_be_computed_from_itself_and_survives_a_failed_write(spar
 
 def test_a_day_is_replaced_alone_even_by_nothing(spark, warehouse):
     mart = warehouse.monitoring
-    mart.write_clustered(frame(spark, schemas.MONITORING, [(day(n), "OLD", n, n) for n in (1, 2, 3)]), [day(1), day(2), day(3)])
+    mart.write_clustered(
+        frame(spark, schemas.MONITORING, [(day(n), "OLD", n, n) for n in (1, 2, 3)]), [day(1), day(2), day(3)]
+    )
     untouched = sorted(Path(mart.location, "ds=2024-01-01").iterdir())
     mart.overwrite_partition(frame(spark, COUNTS, [("NEW", 5, None)]), day(2))
     mart.overwrite_partition(frame(spark, COUNTS, []), day(3))
@@ -72,7 +74,9 @@ def test_a_day_is_replaced_alone_even_by_nothing(spark, warehouse):
 
 def test_a_failed_write_keeps_the_day(spark, warehouse):
     warehouse.run_log.overwrite_partition(frame(spark, schemas.RUN_LOG, [{"mart_rows": 1}]), day(2))
-    failing = frame(spark, schemas.RUN_LOG, [{}]).repartition(2).withColumn("mart_rows", F.raise_error("lost").cast("long"))
+    failing = frame(spark, schemas.RUN_LOG, [{}]).repartition(2).withColumn(
+        "mart_rows", F.raise_error("lost").cast("long")
+    )
     with pytest.raises(PySparkException):
         warehouse.run_log.overwrite_partition(failing, day(2))
     assert rows(warehouse.run_log.read(), "ds", "mart_rows") == bag((day(2), 1))
