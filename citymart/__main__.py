@@ -47,7 +47,7 @@ def run_upsert_stream(arguments: argparse.Namespace) -> int:
 def show_calendar(arguments: argparse.Namespace) -> int:
     """Show which days have a company file, and which files came late or empty."""
     warehouse = _warehouse(arguments)
-    calendar = batch_calendar(list_company_files(warehouse.spark, warehouse.settings.company_files))
+    calendar = batch_calendar(list_company_files(warehouse.spark, warehouse.settings.inbox))
     calendar.orderBy("ds", ascending=False).show(arguments.rows, truncate=False)
     return 0
 

@@ -28,8 +28,13 @@ def file_day(name: Column) -> Column:
 
 
 def date_array(days: Iterable[date]) -> Column:
-    literals = ", ".join(f"DATE '{ds}'" for ds in days)
-    return F.expr(f"CAST(array({literals}) AS array<date>)")
+    return F.expr(f"CAST(array({_literals(days)}) AS array<date>)")
+
+
+def is_on(days: Iterable[date]) -> Column:
+    """Whether a row's ``ds`` is one of ``days``. The test reaches the scan and prunes partitions."""
+    literals = _literals(days)
+    return F.expr(f"ds IN ({literals})" if literals else "false")
 
 
 def file_name(ds: date) -> str:
@@ -43,3 +48,7 @@ def folder_name(ds: date) -> str:
 def day_range(start: date, end: date) -> list[date]:
     """Every day from ``start`` to ``end``, both included."""
     return [start + timedelta(days=offset) for offset in range((end - start).days + 1)]
+
+
+def _literals(days: Iterable[date]) -> str:
+    return ", ".join(f"DATE '{ds}'" for ds in days)

@@ -8,13 +8,13 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from citymart.functions.dates import is_on
 from citymart.jobs.deliveries import Delivery, Outcome, draft_deliveries
 from citymart.operators.merge import collapse_batches, merge_upsert
 from citymart.plans.companies.records import type_records
 from citymart.schemas import COMPANY_FILE_COLUMNS
-from citymart.sinks.tables import Version
+from citymart.sinks.snapshots import Version
 from citymart.sinks.warehouse import Warehouse
 from citymart.sources.company_files import CompanyFile, find_daily_files, read_daily_csv
 
@@ -37,7 +37,7 @@ class Merge:
 
 def check_daily_files(warehouse: Warehouse, days: Sequence[date]) -> dict[date, Delivery]:
     """Type and judge the files that exist for ``days``, before any table changes."""
-    return judge_daily_files(warehouse, find_daily_files(warehouse.spark, warehouse.settings.company_files, days))
+    return judge_daily_files(warehouse, find_daily_files(warehouse.spark, warehouse.settings.inbox, days))
 
 
 def judge_daily_files(
@@ -52,7 +52,7 @@ def judge_daily_files(
     deliveries = {file.ds: Delivery(faults={file.fault: 1} if file.fault else {}) for file in files}
     at_hand = [file.ds for file in files if scanned is not None and file.header == COMPANY_FILE_COLUMNS]
     unread = [file for file in files if not file.fault and file.ds not in at_hand]
-    records = [scanned.where(F.col("ds").isin(at_hand))] if at_hand else []
+    records = [scanned.where(is_on(at_hand))] if at_hand else []
     records += [read_daily_csv(warehouse.spark, unread)] if unread else []
     if records:
         deliveries |= draft_deliveries(warehouse, type_records(reduce(DataFrame.unionByName, records)), unique="id")
@@ -86,22 +86,21 @@ def last_merge(warehouse: Warehouse) -> Merge | None:
     return None
 
 
-def upsert_daily_files(warehouse: Warehouse, days: Sequence[date]) -> list[Outcome]:
-    """Stage and merge the file of each day in turn. Days without a file or with a rejected one are skipped.
+def upsert_daily_files(warehouse: Warehouse, days: Sequence[date]) -> tuple[list[Outcome], Merge]:
+    """Stage the accepted file of each day in turn, and merge them all. Other days are only reported.
 
     Merging is not idempotent: a second merge of a file marks its new companies as updated.
     """
     deliveries = check_daily_files(warehouse, days)
-    for ds, delivery in deliveries.items():
-        if staged := stage_batch(warehouse, ds, delivery):
-            merge_staged(warehouse, [staged])
-    return [file_outcome(ds, deliveries.get(ds)) for ds in days]
+    staged = [stage_batch(warehouse, ds, delivery) for ds, delivery in deliveries.items()]
+    merge = merge_staged(warehouse, [version for version in staged if version])
+    return [_outcome(ds, deliveries.get(ds), merge) for ds in days], merge
 
 
-def file_outcome(ds: date, delivery: Delivery | None) -> Outcome:
-    if delivery is None:
-        return Outcome(ds, NO_FILE)
-    return Outcome(ds, REJECTED if delivery.faults else MERGED, delivery.reason)
+def recall_upsert(warehouse: Warehouse, days: Sequence[date], merge: Merge) -> list[Outcome]:
+    """What :func:`upsert_daily_files` reported for ``days`` when it did ``merge``. No table changes."""
+    deliveries = check_daily_files(warehouse, [ds for ds in days if ds not in merge.days])
+    return [_outcome(ds, deliveries.get(ds), merge) for ds in days]
 
 
 def merge_batches(warehouse: Warehouse, batches: DataFrame, label: str = "batches") -> None:
@@ -122,3 +121,13 @@ def apply_corrections(warehouse: Warehouse, corrections: DataFrame, label: str =
 def _merge_of(warehouse: Warehouse, before: DataFrame, staged: Sequence[Version]) -> Merge:
     days = [date.fromisoformat(version.label) for version in staged]
     return Merge(days, before, warehouse.company_staging.read_versions(staged))
+
+
+def _outcome(ds: date, delivery: Delivery | None, merge: Merge) -> Outcome:
+    if ds in merge.days:
+        return Outcome(ds, MERGED)
+    if delivery is None:
+        return Outcome(ds, NO_FILE)
+    if delivery.faults:
+        return Outcome(ds, REJECTED, delivery.reason)
+    return Outcome(ds, NO_FILE, "the file came after the merge, and waits for a rerun of its day")

@@ -17,10 +17,9 @@ from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from citymart.frames import small_frame
-from citymart.functions.dates import day_range
+from citymart.functions.dates import day_range, is_on
 from citymart.jobs import companies, listings
 from citymart.jobs.companies import Merge
 from citymart.jobs.deliveries import Outcome
@@ -86,19 +85,10 @@ def load_step(warehouse: Warehouse, days: Sequence[date], stored: Merge | None =
     """Load the inputs of ``days``. ``stored`` is their merge if an interrupted run has done it already."""
     has_export = warehouse.settings.export is not None
     extracts = listings.refresh_listings(warehouse, days) if has_export else [Outcome(ds, KEPT) for ds in days]
-    deliveries = companies.check_daily_files(warehouse, [ds for ds in days if not stored or ds not in stored.days])
     if stored:
-        # A file that has turned up since that merge is late, and waits for a rerun of its day.
-        rejected = {ds: delivery for ds, delivery in deliveries.items() if delivery.faults}
-        files = [
-            Outcome(ds, companies.MERGED) if ds in stored.days else companies.file_outcome(ds, rejected.get(ds))
-            for ds in days
-        ]
-        merge = stored
+        files, merge = companies.recall_upsert(warehouse, days, stored), stored
     else:
-        files = [companies.file_outcome(ds, deliveries.get(ds)) for ds in days]
-        staged = [companies.stage_batch(warehouse, ds, delivery) for ds, delivery in deliveries.items()]
-        merge = companies.merge_staged(warehouse, list(filter(None, staged)))
+        files, merge = companies.upsert_daily_files(warehouse, days)
     return Step(list(map(Day, days, extracts, files)), merge)
 
 
@@ -123,14 +113,15 @@ def _marts(warehouse: Warehouse, merge: Merge, days: list[date]) -> DataFrame:
 def _log_rows(warehouse: Warehouse, step: Step, complete: list[date]) -> list[dict]:
     """The run log's rows, with the size of each table at the end of each day."""
     growth = table_growth(step.merge.before, step.merge.batches).collect()
-    mart_rows = dict(warehouse.monitoring.read().where(F.col("ds").isin(complete)).groupBy("ds").count().collect())
+    mart_rows = dict(warehouse.monitoring.read().where(is_on(complete)).groupBy("ds").count().collect())
     listing_rows = None
     rows = []
     for day in step.days:
         if day.listings.status == listings.LOADED:
             listing_rows = day.listings.rows
         elif listing_rows is None:
-            listing_rows = listings.table_before(warehouse, [other.ds for other in step.days]).count()
+            is_kept = day.listings.status == KEPT
+            listing_rows = (warehouse.listings.read() if is_kept else listings.table_before(warehouse, day.ds)).count()
         gains = [gain for gain in growth if gain.ds is None or gain.ds <= day.ds]
         rows.append(
             {

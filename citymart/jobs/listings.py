@@ -1,6 +1,7 @@
 """The listings refresh: fetch a day's export, land it, check it, and replace the table with it."""
 
 import logging
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -71,10 +72,13 @@ def read_extracts(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
     return extracts.withColumnRenamed("extracted_on", "ds")
 
 
-def table_before(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
-    """The listings table as it was before the refreshes of ``days``."""
-    labels = {ds.isoformat() for ds in days}
-    earlier = [version for version in warehouse.listings.history() if version.label not in labels]
+def table_before(warehouse: Warehouse, ds: date) -> DataFrame:
+    """The listings table as it last stood without the extract of ``ds`` or of a later day."""
+
+    def is_later_extract(label: str) -> bool:
+        return bool(re.fullmatch(r"\d{4}-\d\d-\d\d", label)) and label >= ds.isoformat()
+
+    earlier = [version for version in warehouse.listings.history() if not is_later_extract(version.label)]
     return warehouse.listings.read_versions(earlier[-1:])
 
 

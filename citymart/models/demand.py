@@ -13,6 +13,8 @@ from citymart.sources.archive import read_tables
 FORECAST_DAYS = 28
 # A signup this many days old counts half in its city's share.
 SHARE_HALF_LIFE_DAYS = 84
+# With this many signups in the last period, a city's own count weighs as much as its share.
+CREDIBLE_SIGNUPS = 200
 
 
 def supply_features(listings: DataFrame) -> DataFrame:
@@ -59,19 +61,25 @@ def daily_signups(batches: DataFrame, companies: DataFrame) -> DataFrame:
 def forecast_signups(signups: DataFrame, last_known: Column, days: int = FORECAST_DAYS) -> DataFrame:
     """Each city's ``forecast`` for the ``days`` after ``last_known``, beside its ``actual`` signups in them.
 
-    The country is expected to repeat its last ``days``. That total is divided by the cities' shares
-    over a much longer time, since most cities have too few signups in one period to go by.
+    The country is expected to repeat its last ``days``. Most cities have too few signups in one
+    period to go by, so that total is divided by their shares over a much longer time. The more
+    recent signups a city has, the more its forecast follows those instead.
     """
-    aged = signups.withColumn("age", F.datediff(last_known, "ds"))
-    age, count = F.col("age"), F.col("signups")
-    cities = aged.groupBy("city").agg(
-        F.sum(F.when(age.between(-days, -1), count).otherwise(0)).alias("actual"),
-        F.sum(F.when(age.between(0, days - 1), count).otherwise(0)).alias("recent"),
-        F.sum(F.when(age >= 0, count * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS))).alias("weight"),
+    per_city = (
+        signups.withColumn("age", F.datediff(last_known, "ds"))
+        .groupBy("city")
+        .agg(
+            F.expr(f"sum(if(age BETWEEN -{days} AND -1, signups, 0)) AS actual"),
+            F.expr(f"sum(if(age BETWEEN 0 AND {days - 1}, signups, 0)) AS recent"),
+            F.expr(f"sum(signups * pow(0.5, age / {SHARE_HALF_LIFE_DAYS})) FILTER (WHERE age >= 0) AS weight"),
+        )
+    )
+    cities = materialize(per_city.where("weight IS NOT NULL"))
+    per_weight = cities.agg(F.expr("coalesce(try_divide(sum(recent), sum(weight)), 0)")).scalar()
+    credibility = f"recent / (recent + {CREDIBLE_SIGNUPS})"
+    return cities.withColumn("by_share", F.col("weight") * per_weight).selectExpr(
+        "city", "actual", f"round(by_share + {credibility} * (recent - by_share), 6) AS forecast"
     )
-    cities = materialize(cities.where(F.col("weight").isNotNull()))
-    per_weight = cities.agg(F.coalesce(F.try_divide(F.sum("recent"), F.sum("weight")), F.lit(0.0))).scalar()
-    return cities.select("city", "actual", F.round(F.col("weight") * per_weight, 6).alias("forecast"))
 
 
 def city_customer_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,13 +50,12 @@ def fit_centres(points: DataFrame, zones: int) -> list[Centre]:
     cell_size = width / GRID_CELLS
     cell = F.struct(F.floor((F.col("lon") - west) / cell_size), F.floor((F.col("lat") - south) / cell_size))
     centres = _best_start(_group_means(points, cell), zones)
+    settled = min(SETTLED_DEGREES, max(SETTLED_SHARE * width, 10 / _UNITS_PER_DEGREE))
     for _ in range(MAX_PASSES):
-        groups = _group_means(points, nearest_centre(centres))
-        means = groups[:, :2]
+        means = _group_means(points, nearest_centre(centres))[:, :2]
         missing = _farthest_positions(points, centres, zones - len(means))
-        if len(means) == len(centres) and not missing:
-            if np.hypot(*(means - centres).T).max() <= min(SETTLED_DEGREES, SETTLED_SHARE * width):
-                return centres
+        if len(means) == len(centres) and not missing and np.hypot(*(means - centres).T).max() <= settled:
+            return centres
         centres = sorted({*map(tuple, means.tolist()), *missing})
     raise RuntimeError(f"the zones have not settled after {MAX_PASSES} passes")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citymart import schemas
-from citymart.functions.dates import date_array
+from citymart.functions.dates import date_array, is_on
 from citymart.functions.text import city_key
 from citymart.operators.counts import count_distinct_by, full_join_counts
 from citymart.plans.companies.states import customer_ledger, timeline
@@ -46,7 +46,7 @@ def snapshot_marts(
 
     Without ``batches``, the companies are the same on all days.
     """
-    extracted = snapshots.where(F.col("ds").isin(list(days)))
+    extracted = snapshots.where(is_on(days))
     listed = count_distinct_by(extracted, ["ds", city_key()], "id", "nb_listings")
     if batches is None:
         customers = customers_per_city(companies).withColumn("ds", F.explode(date_array(days)))
@@ -65,5 +65,7 @@ def _up_to(batches: DataFrame, days: Sequence[date]) -> DataFrame:
 
 
 def _by_day(periods: DataFrame, days: Sequence[date]) -> DataFrame:
-    spread = periods.withColumn("ds", F.explode(date_array(days)))
-    return spread.where("(since IS NULL OR ds >= since) AND (until IS NULL OR ds < until)").drop("since", "until")
+    """Each period once for each of ``days`` that it covers."""
+    first, last = f"greatest(since, DATE '{min(days)}')", f"least(until - 1, DATE '{max(days)}')"
+    spread = periods.where(f"{first} <= {last}").selectExpr("*", f"explode(sequence({first}, {last})) AS ds")
+    return spread.where(is_on(days)).drop("since", "until")

@@ -9,17 +9,15 @@ from pyspark.sql.types import DataType, DoubleType, StructType
 from citymart.frames import small_frame
 from citymart.operators.skew import lookup
 from citymart.plans.mart.counts import members
+from citymart.scratch import materialize
 from citymart.sources.archive import read_spread, read_tables
 
 
 def reconcile(listings: DataFrame, companies: DataFrame) -> DataFrame:
     """For each side, how its rows and ids relate to the sum of its column in the mart."""
     rows = members(listings, companies)
-    cities = (
-        rows.where(F.col("city").isNotNull())
-        .groupBy("city")
-        .agg(*(F.bool_or(F.col("side") == side).alias(side) for side in ("listings", "companies")))
-    )
+    presence = (F.bool_or(F.col("side") == side).alias(side) for side in ("listings", "companies"))
+    cities = materialize(rows.where("city IS NOT NULL").groupBy("city").agg(*presence))
     is_matched = F.col("listings") & F.col("companies")
     pairs = rows.groupBy("side", "id", "city").count()
     ids = (

@@ -26,7 +26,7 @@ def hotspots(listings: DataFrame, dense_listings: int = DENSE_CELL_LISTINGS) ->
     counts = points.groupBy("node").agg(F.count_distinct("id").alias("n"))
     dense = materialize(counts.where(F.col("n") >= dense_listings).select("node"))
     around = dense.withColumn("step", F.explode(F.lit(_STEPS))).selectExpr("node AS a", "node + step AS b")
-    cells = connected_components(around.join(dense.toDF("b"), "b", "semi"))
+    cells = materialize(connected_components(around.join(dense.toDF("b"), "b", "semi")))
     return (
         lookup(points, cells, ["node"], "inner")
         .groupBy("component", "size")

@@ -24,10 +24,15 @@ def write_daily_files(records: DataFrame) -> dict[date, str]:
     return {date.fromisoformat(entry.name.removeprefix("ds=")): entry.path for entry in written}
 
 
+def empty_inbox(spark: SparkSession) -> str:
+    inbox = scratch_folder(spark, "inbox")
+    FileSystem(spark, inbox).make_folder(inbox)
+    return inbox
+
+
 def deliver_daily_files(spark: SparkSession, files: dict[date, str], inbox: str) -> None:
     """Move written files into ``inbox`` under their dated names."""
     filesystem = FileSystem(spark, inbox)
-    filesystem.make_folder(inbox)
     for ds, path in files.items():
         filesystem.move(path, f"{inbox}/{file_name(ds)}")
 
@@ -49,6 +54,6 @@ def company_warehouse(spark: SparkSession, data_dir: str, **settings) -> Warehou
 def company_inbox(spark: SparkSession, data_dir: str) -> tuple[str, list[date]]:
     """A folder that holds the archived company records as daily files, and the days of those files."""
     files = write_daily_files(read_table(spark, data_dir, "company_records"))
-    inbox = scratch_folder(spark, "inbox")
+    inbox = empty_inbox(spark)
     deliver_daily_files(spark, files, inbox)
     return inbox, sorted(files)

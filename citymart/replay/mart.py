@@ -5,9 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citymart.jobs.daily import run_day
 from citymart.jobs.mart import backfill, write_mart
 from citymart.operators.calendar import distinct_days, spanned_days
 from citymart.plans.mart.history import snapshot_marts
+from citymart.replay.inputs import empty_inbox
 from citymart.sinks.warehouse import Warehouse
 from citymart.sources.archive import read_tables
 
@@ -23,16 +25,16 @@ def city_monitoring(spark: SparkSession, data_dir: str, ds: date = ARCHIVE_DAY)
 
 
 def first_run_bootstrap(spark: SparkSession, data_dir: str, ds: date = ARCHIVE_DAY) -> DataFrame:
-    """Two runs on an empty warehouse: one on ``ds`` without any company, and one a day later with all."""
+    """Two daily runs on an empty warehouse: one without any company, and one a day later with all."""
     listings, companies = read_tables(spark, data_dir, "listings", "companies")
-    warehouse = Warehouse.scratch(spark)
-    for day, arrived in ((ds, None), (ds + timedelta(days=1), companies)):
-        warehouse = warehouse.reopen()
-        warehouse.ensure_tables()
-        warehouse.listings.replace_snapshot(listings, day.isoformat())
-        if arrived is not None:
-            warehouse.companies.replace_snapshot(arrived, day.isoformat())
-        write_mart(warehouse, day, warehouse.listings.read(), warehouse.companies.read())
+    warehouse = Warehouse.scratch(spark, company_files=empty_inbox(spark))
+    warehouse.listings.replace_snapshot(listings, "archive")
+    run_day(warehouse, ds)
+
+    warehouse = warehouse.reopen()
+    warehouse.listings.replace_snapshot(listings, "archive")
+    warehouse.companies.replace_snapshot(companies, "archive")
+    run_day(warehouse, ds + timedelta(days=1))
     return warehouse.monitoring.read()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from citymart.replay.inputs import company_warehouse, deliver_daily_files, write_daily_files
+from citymart.replay.inputs import company_warehouse, deliver_daily_files, empty_inbox, write_daily_files
 from citymart.scratch import scratch_folder
 from citymart.sinks.warehouse import Warehouse
 from citymart.sources.archive import read_spread, read_table
@@ -41,7 +41,7 @@ def replay_in_two_deliveries(
 
 def company_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company table after the archived daily files have arrived out of order."""
-    inbox = scratch_folder(spark, "inbox")
+    inbox = empty_inbox(spark)
     warehouse = company_warehouse(spark, data_dir, company_files=inbox)
     files = write_daily_files(read_table(spark, data_dir, "company_records"))
     for days in (sorted(files)[1::2], sorted(files)[::2]):

@@ -47,6 +47,12 @@ class Settings:
     def landing_root(self) -> str:
         return self.landing or f"{self.warehouse}/landing"
 
+    @property
+    def inbox(self) -> str:
+        if not self.company_files:
+            raise ValueError("this job needs the setting company_files")
+        return self.company_files
+
     @classmethod
     def from_file(cls, path: str) -> "Settings":
         """Read settings from JSON, where ``export`` is ``{"locations": [...]}`` or ``{"archive": path}``."""

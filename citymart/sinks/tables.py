@@ -1,26 +1,22 @@
-"""Parquet tables in Spark's catalog: snapshots that are replaced whole, and tables kept by day.
+"""Parquet tables in Spark's catalog, and the kinds that are written one partition at a time.
 
 The files alone say what a table holds, so a new session with an empty catalog finds everything
 again. Each table is assumed to have one writer at a time.
 """
 
-import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from citymart.schemas import ddl
+from citymart.schemas import DAY, ddl
 from citymart.sources.files import FileSystem
 
-_CREATED = "empty"
-_PUBLISHED = "_PUBLISHED"
-_VERSION_FOLDER = re.compile(r"v(\d+)-b(\d+)-(.+)")
-
 
 @dataclass
 class Table:
@@ -34,154 +30,53 @@ class Table:
         return FileSystem(self.spark, self.location)
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+        return self.spark.table(self.name).select(*self.schema.names)
 
-    def _create(self, location: str, layout: str, columns: StructType | None = None) -> None:
+    def _create(self, columns: StructType, layout: str, location: str) -> None:
         namespace, parent = self.name.rpartition(".")[0], self.location.rpartition("/")[0]
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {self._literal(parent)}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns or self.schema)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION {self._literal(location)}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns)}) USING parquet {layout} "
+            f"LOCATION {self._literal(location)}"
         )
 
-    def _insert(self, df: DataFrame) -> None:
-        """Replace the partitions for which ``df`` has rows, once the whole job has succeeded."""
-        # Inside a stream, df belongs to a session of its own, and each session caches table metadata.
-        df.sparkSession.catalog.refreshTable(self.name)
-        df.write.insertInto(self.name, overwrite=True)
-        self.spark.catalog.refreshTable(self.name)
-
     def _literal(self, path: str) -> str:
         return "'" + self.filesystem.qualified(path).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-@dataclass(frozen=True)
-class Version:
-    number: int
-    buckets: int
-    label: str
-
-    @property
-    def folder(self) -> str:
-        return f"v{self.number:08d}-b{self.buckets}-{self.label}"
-
-
 @dataclass
-class SnapshotTable(Table):
-    """A table whose contents are replaced all at once.
-
-    Parquet has no transactions, and overwriting a folder destroys it before the new rows exist. So
-    each state is written to a folder of its own and marked as published, and only then does the
-    catalog point to it. A version's label says what produced it, which makes the data and the
-    record of progress one and the same write.
-
-    A table with ``bucket_by`` is stored in buckets of that column, so that merges join it without
-    shuffling it. The number of buckets is fixed when the table is first created.
-    """
-
-    bucket_by: str | None = None
-    buckets: int = 0
-
-    def ensure_table(self) -> "SnapshotTable":
-        """Create the namespace and an empty table if they are absent. Existing rows are kept."""
-        current = next((version for version in reversed(self._versions()) if self._is_published(version)), None)
-        if current is None:
-            self.buckets = self.buckets if self.bucket_by else 0
-            current = self._next_version(_CREATED)
-            self.filesystem.touch(f"{self._path(current)}/{_PUBLISHED}")
-        self.buckets = current.buckets
-        layout = f"CLUSTERED BY ({self.bucket_by}) INTO {self.buckets} BUCKETS" if self.buckets else ""
-        self._create(self._path(current), layout)
-        self._point_to(current)
+class PartitionedTable(Table):
+    partitions: tuple[StructField, ...] = (DAY,)
+
+    def ensure_table(self) -> Self:
+        """Create the namespace and an empty table if they are absent. Existing partitions are kept."""
+        self.filesystem.make_folder(self.location)
+        names = ", ".join(field.name for field in self.partitions)
+        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({names})"
+        self._create(self._stored_columns, layout, self.location)
+        if self.filesystem.names(self.location):
+            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
         return self
 
-    def replace_snapshot(self, df: DataFrame, label: str, bucket_aligned: bool = False) -> None:
-        """Make ``df`` the table's contents. It may be computed from the table itself.
+    @property
+    def _stored_columns(self) -> StructType:
+        names = {field.name for field in self.partitions}
+        return StructType([*(field for field in self.schema if field.name not in names), *self.partitions])
 
-        Pass ``bucket_aligned`` if each task of ``df`` holds one bucket already, as after a join on
-        the bucket column; the rows are then written without a shuffle.
-        """
-        version, rows = self._next_version(label), df.select(*self.schema.names)
-        if self.buckets:
-            rows = rows if bucket_aligned else self.align(rows)
-            # Spark writes buckets only for a named table. Dropping this external one keeps its files.
-            carrier = f"{self.name}_v{version.number}"
-            rows.write.bucketBy(self.buckets, self.bucket_by).saveAsTable(
-                carrier, "parquet", path=self.filesystem.qualified(self._path(version))
-            )
-            self.spark.sql(f"DROP TABLE {carrier}")
-        else:
-            rows.write.parquet(self._path(version))
-        self._publish(version)
-
-    def adopt_snapshot(self, folder: str | None, label: str) -> Version:
-        """Make a folder of Parquet files the table's contents by moving it; None empties the table."""
-        if self.buckets:
-            raise ValueError(f"{self.name} is bucketed and cannot adopt plain files")
-        version = self._next_version(label)
-        if folder:
-            self.filesystem.move(folder, self._path(version))
-        self._publish(version)
-        return version
-
-    def align(self, df: DataFrame) -> DataFrame:
-        """``df`` partitioned like the table's buckets."""
-        return df.repartition(self.buckets, self.bucket_by)
-
-    def is_written(self) -> bool:
-        """Whether anything has been published since the table was created."""
-        return self.history()[-1].label != _CREATED
-
-    def has_version(self, label: str) -> bool:
-        return any(version.label == label and self._is_published(version) for version in self._versions())
-
-    def history(self) -> list[Version]:
-        """The published versions, oldest first. Only the last is the table; see the README on expiry."""
-        return [version for version in self._versions() if self._is_published(version)]
-
-    def read_versions(self, versions: Sequence[Version], schema: StructType | None = None) -> DataFrame:
-        """The rows of ``versions`` together. Adopted files may hold more columns than the table shows."""
-        return self.spark.read.schema(schema or self.schema).parquet(*map(self._path, versions))
-
-    def _versions(self) -> list[Version]:
-        names = filter(None, map(_VERSION_FOLDER.fullmatch, self.filesystem.names(self.location)))
-        return [Version(int(name[1]), int(name[2]), name[3]) for name in names]
-
-    def _next_version(self, label: str) -> Version:
-        """Numbered after every folder, so that what an interrupted write left is never reused."""
-        return Version(max((version.number for version in self._versions()), default=-1) + 1, self.buckets, label)
-
-    def _path(self, version: Version) -> str:
-        return f"{self.location}/{version.folder}"
-
-    def _is_published(self, version: Version) -> bool:
-        return self.filesystem.exists(f"{self._path(version)}/{_PUBLISHED}")
-
-    def _publish(self, version: Version) -> None:
-        self.filesystem.touch(f"{self._path(version)}/{_PUBLISHED}")
-        self._point_to(version)
-
-    def _point_to(self, version: Version) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {self._literal(self._path(version))}")
+    def _insert(self, df: DataFrame) -> None:
+        """Replace the partitions for which ``df`` has rows, once the whole job has succeeded."""
+        # Inside a stream, df belongs to a session of its own, and each session caches table metadata.
+        df.sparkSession.catalog.refreshTable(self.name)
+        df.select(*self._stored_columns.names).write.insertInto(self.name, overwrite=True)
+        self.spark.catalog.refreshTable(self.name)
 
 
 @dataclass
-class DailyTable(Table):
+class DailyTable(PartitionedTable):
     """A table partitioned by ``ds``, in which days are replaced one by one or many at a time."""
 
     cluster_by: tuple[str, ...] = ()
 
-    def ensure_table(self) -> "DailyTable":
-        """Create the namespace and an empty table if they are absent. Existing days are kept."""
-        self.filesystem.make_folder(self.location)
-        self._create(self.location, "PARTITIONED BY (ds)")
-        if self.days():
-            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
-        return self
-
-    def read(self) -> DataFrame:
-        return super().read().select(*self.schema.names)
-
     def days(self) -> list[date]:
         """The days that have been written, whether or not they hold rows."""
         names = self.filesystem.names(self.location)
@@ -201,46 +96,33 @@ class DailyTable(Table):
         before = {ds: self._files(ds) for ds in days}
         if self.cluster_by:
             df = df.repartitionByRange("ds", *self.cluster_by).sortWithinPartitions("ds", *self.cluster_by)
-        values = [name for name in self.schema.names if name != "ds"]
-        self._insert(df.select(*values, "ds"))
+        self._insert(df)
         for ds, files in before.items():
             if files and files == self._files(ds):
-                no_rows = ", ".join("NULL" for _ in values)
-                self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION (ds = '{ds}') SELECT {no_rows} WHERE false")
+                self._clear(ds)
 
     def _files(self, ds: date) -> list[str]:
         return self.filesystem.names(f"{self.location}/ds={ds}")
 
+    def _clear(self, ds: date) -> None:
+        values = ", ".join("NULL" for name in self.schema.names if name != "ds")
+        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION (ds = '{ds}') SELECT {values} WHERE false")
 
-@dataclass
-class BatchLog(Table):
-    """A table that a stream extends by one partition per micro-batch; a repeated batch replaces its own.
 
-    With ``by_day`` it is partitioned by ``ds`` as well, so that readers can skip days.
-    """
+BATCH_ID = StructField("batch_id", LongType())
 
-    by_day: bool = False
 
-    def ensure_table(self) -> "BatchLog":
-        self.filesystem.make_folder(self.location)
-        columns = StructType([*self.schema, StructField("batch_id", LongType())])
-        self._create(self.location, f"PARTITIONED BY ({', '.join(self._partitions)})", columns)
-        if self.filesystem.names(self.location):
-            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
-        return self
+@dataclass
+class BatchLog(PartitionedTable):
+    """A table that a stream extends by one partition per micro-batch; a repeated batch replaces its own."""
+
+    partitions: tuple[StructField, ...] = (BATCH_ID,)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those ``before`` a batch."""
-        rows = super().read()
-        return (rows if before is None else rows.where(F.col("batch_id") < before)).select(*self.schema.names)
+    def read_before(self, batch_id: int) -> DataFrame:
+        return self.spark.table(self.name).where(F.col("batch_id") < batch_id).select(*self.schema.names)
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        return super().read().where(F.col("batch_id") == batch_id).select(*self.schema.names)
+        return self.spark.table(self.name).where(F.col("batch_id") == batch_id).select(*self.schema.names)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        values = [name for name in self.schema.names if name not in self._partitions]
-        self._insert(df.withColumn("batch_id", F.lit(batch_id)).select(*values, *self._partitions))
-
-    @property
-    def _partitions(self) -> list[str]:
-        return ["ds", "batch_id"] if self.by_day else ["batch_id"]
+        self._insert(df.withColumn("batch_id", F.lit(batch_id)))

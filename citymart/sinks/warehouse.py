@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from citymart import schemas
 from citymart.scratch import scratch_folder, unique_name
 from citymart.settings import Settings
-from citymart.sinks.tables import BatchLog, DailyTable, SnapshotTable
+from citymart.sinks.snapshots import SnapshotTable
+from citymart.sinks.tables import BATCH_ID, BatchLog, DailyTable
 
 
 class Warehouse:
@@ -63,10 +64,12 @@ class Warehouse:
     def daily_table(
         self, name: str, schema: StructType | str, cluster_by: Sequence[str] = (), in_mart: bool = False
     ) -> DailyTable:
-        return DailyTable(*self._define(name, schema, in_mart), tuple(cluster_by)).ensure_table()
+        return DailyTable(*self._define(name, schema, in_mart), cluster_by=tuple(cluster_by)).ensure_table()
 
     def batch_log(self, name: str, schema: StructType | str, by_day: bool = False) -> BatchLog:
-        return BatchLog(*self._define(name, schema, in_mart=False), by_day).ensure_table()
+        """With ``by_day`` the log is partitioned by ``ds`` as well, so that readers can skip days."""
+        partitions = (schemas.DAY, BATCH_ID) if by_day else (BATCH_ID,)
+        return BatchLog(*self._define(name, schema, in_mart=False), partitions).ensure_table()
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a derived table of the mart's namespace with ``df``, and read it back."""

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citymart import schemas
+from citymart.functions.dates import is_on
 from citymart.operators.conform import refine
 from citymart.sources.files import FileSystem
 
@@ -62,7 +63,7 @@ class ArchivedExport:
 
     def read(self, spark: SparkSession, days: Sequence[date], country: str) -> DataFrame:
         archive = spark.read.schema(schemas.LISTING_EXPORTS).parquet(self.path)
-        return refine(archive, country=country).where(F.col("ds").isin(list(days))).select("ds", "line")
+        return refine(archive, country=country).where(is_on(days)).select("ds", "line")
 
 
 def read_export(spark: SparkSession, locations: Sequence[str], days: Sequence[date], country: str) -> DataFrame:

@@ -51,25 +51,27 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def top_level_fields(lines: DataFrame) -> DataFrame:
     """One row per ``field`` of each line that is one JSON object, with its ``value`` as text."""
-    decoded = _decode_objects(lines, "map<string, string>", "end")
+    decoded = _decode_objects(lines, "map<string, string>", "seal")
     is_last = "array_position(reverse(map_keys(record)), entry.key) = size(record) - place"
     entries = f"""if(size(array_distinct(map_keys(record))) = size(record),
                      map_entries(record), filter(map_entries(record), (entry, place) -> {is_last}))"""
     return decoded.selectExpr(*lines.columns, f"inline({entries}) AS (field, value)")
 
 
-def _decode_objects(lines: DataFrame, object_type: str, end_field: str) -> DataFrame:
+def _decode_objects(lines: DataFrame, object_type: str, seal_field: str) -> DataFrame:
     """Add ``record``: the decoded line, or null unless the line is exactly one JSON object.
 
-    The decoder stops after one value, so the line is decoded as the first item of a list whose
-    second item holds the line's hash. Only a whole, single value leaves that item in its place.
+    The decoder stops after one value, so the line is decoded as the middle item of a list whose
+    outer items hold the line's hash. Only a whole, single value leaves both in their places.
     """
-    wrapped = F.concat(F.lit('{"items":['), "line", F.lit(f',{{"{end_field}":'), F.xxhash64("line"), F.lit("}]}"))
+    seal = f"""concat('{{"{seal_field}":', xxhash64(line), '}}')"""
+    wrapped = F.expr(f"""concat('{{"items":[', {seal}, ',', line, ',', {seal}, ']}}')""")
     options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "error"}
     parsed = F.from_json(wrapped, f"items array<{object_type}>, error string", options)
-    is_whole = f"error IS NULL AND size(items) = 2 AND get(items, 1).{end_field} = string(xxhash64(line))"
+    first, last = (f"get(items, {place}).{seal_field}" for place in (0, 2))
+    is_whole = f"error IS NULL AND size(items) = 3 AND {first} = {last} AND {last} = string(xxhash64(line))"
     decoded = lines.select("*", evaluated_once(parsed))
-    return decoded.selectExpr(*lines.columns, f"if({is_whole}, get(items, 0), NULL) AS record")
+    return decoded.selectExpr(*lines.columns, f"if({is_whole}, get(items, 1), NULL) AS record")
 
 
 def _text_fields(schema: StructType) -> str:

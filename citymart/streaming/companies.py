@@ -14,7 +14,8 @@ from citymart.jobs.deliveries import Delivery
 from citymart.operators.calendar import distinct_days
 from citymart.operators.merge import collapse_batches, merge_upsert, upsert_rows
 from citymart.scratch import materialize
-from citymart.sinks.tables import DailyTable, SnapshotTable
+from citymart.sinks.snapshots import SnapshotTable
+from citymart.sinks.tables import DailyTable
 from citymart.sinks.warehouse import Warehouse
 from citymart.sources.company_files import find_daily_files, stream_daily_csv
 from citymart.streaming.runner import batch_label, is_batch_label, start_stream
@@ -38,7 +39,7 @@ def stream_upsert(warehouse: Warehouse, interval: str | None = None) -> Streamin
     Rejected files are listed in ``rejected_files``. A file must appear whole, and one without a
     record goes unnoticed. The stream has to be the company table's only writer.
     """
-    root = warehouse.settings.company_files
+    root = warehouse.settings.inbox
     arriving = stream_daily_csv(warehouse.spark, root)
     baseline = _baseline(warehouse)
     changes = warehouse.snapshot_table("company_changes", schemas.COMPANIES, bucket_by="id")

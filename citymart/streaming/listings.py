@@ -6,11 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citymart import schemas
 from citymart.functions.columns import ranking_keys
+from citymart.functions.dates import is_on
 from citymart.functions.text import city_key
 from citymart.operators.calendar import distinct_days
 from citymart.operators.conform import refine
 from citymart.scratch import materialize
-from citymart.sinks.tables import BatchLog, DailyTable, SnapshotTable
+from citymart.sinks.snapshots import SnapshotTable
+from citymart.sinks.tables import BatchLog, DailyTable
 from citymart.sinks.warehouse import Warehouse
 from citymart.sources.ndjson import parse_lines
 from citymart.streaming.runner import batch_label, start_stream
@@ -36,7 +38,7 @@ def stream_export_counts(warehouse: Warehouse, lines: DataFrame, interval: str |
         days = distinct_days(usable)
         recounted = (
             seen.read()
-            .where(F.col("ds").isin(days))
+            .where(is_on(days))
             .groupBy("ds", "city")
             .agg(F.count_distinct("id").alias("nb_listings"), F.sum("n_lines").alias("n_lines"))
         )

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citymart.functions.text import city_key
 from citymart.operators.counts import full_join_counts
 from citymart.scratch import materialize
-from citymart.sinks.tables import SnapshotTable
+from citymart.sinks.snapshots import SnapshotTable
 from citymart.sinks.warehouse import Warehouse
 from citymart.streaming.runner import batch_label, start_stream
 
@@ -41,7 +41,7 @@ def stream_city_mart(
         # Adding is not idempotent, so a batch that the mart already holds is skipped.
         if not mart.has_version(batch_label(batch_id)):
             arrived = materialize(rows.groupBy("side", "id", "city").agg(F.max("as_of").alias("as_of")))
-            known = log.read(before=batch_id).where("change > 0")
+            known = log.read_before(batch_id).where("change > 0")
             record(_new_listings(arrived, known).unionByName(_company_moves(arrived, known)), batch_id)
 
     if not mart.is_written():

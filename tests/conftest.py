@@ -50,7 +50,9 @@ def new_warehouse(spark, tmp_path_factory, inbox):
     def make(**settings) -> Warehouse:
         folder = tmp_path_factory.mktemp("warehouse")
         names = {"raw_namespace": f"raw_{folder.name}", "mart_namespace": f"mart_{folder.name}"}
-        return Warehouse(spark, Settings(str(folder), company_files=str(inbox), **{"buckets": 2, **names, **settings}))
+        return Warehouse(
+            spark, Settings(f"{folder}/our data", company_files=str(inbox), **{"buckets": 2, **names, **settings})
+        )
 
     return make
 

@@ -61,6 +61,7 @@ BAD_LINES = {
         '{"id": 1, "host_id": 2}{"id": 2, "host_id": 2}',
         '{"id": 1, "host_id": 2},{"id": 2}',
         '{"id": 1, "host_id": 2}]}',
+        '{}], "items": [{}, {"id": 1, "host_id": 2}',
         '{"id": 1, "host_id": 2,}',
         "{'id': 1, 'host_id': 2}",
         '{"id": 01, "host_id": 2}',

@@ -68,10 +68,13 @@ def test_a_catch_up_leaves_the_same_tables_in_steps_of_any_size(new_warehouse, e
     assert landed == ["20240102", "20240103", "20240104", "20240105"]
 
 
-def test_a_run_that_stopped_after_its_merge_resumes_and_a_further_start_changes_nothing(new_warehouse, export):
+@pytest.mark.parametrize("closed_days", [0, 1])
+def test_a_run_that_stopped_after_its_merge_resumes_and_then_changes_nothing(new_warehouse, export, closed_days):
     warehouse = new_warehouse(export=export)
-    load_step(warehouse, [day(2), day(3), day(4)])
-    assert warehouse.monitoring.read().isEmpty()
+    if closed_days:
+        run_day(warehouse, day(2))
+    load_step(warehouse, [day(number) for number in range(2 + closed_days, 6)])
+    assert len(warehouse.monitoring.days()) == closed_days
     catch_up(warehouse.reopen(), day(2), day(6))
     assert_caught_up(warehouse)
     before = stored_files(warehouse)
@@ -79,6 +82,16 @@ def test_a_run_that_stopped_after_its_merge_resumes_and_a_further_start_changes_
     assert stored_files(warehouse) == before
 
 
+def test_a_file_that_comes_during_a_stop_is_reported_and_not_merged_out_of_order(warehouse, inbox):
+    write_company_file(inbox, 3, "1,a,Pau,1,{ds}")
+    load_step(warehouse, [day(2), day(3)])
+    write_company_file(inbox, 2, "1,a,Nice,1,{ds}")
+    late, merged = catch_up(warehouse.reopen(), day(2), day(3))
+    assert (late.companies.status, merged.companies.status) == ("no_file", "merged")
+    assert "rerun" in late.companies.reason
+    assert rows(warehouse.companies.read()) == bag((1, "a", "Pau", "1", day(3), None))
+
+
 def test_a_corrected_file_is_taken_by_a_rerun_of_its_day(warehouse, inbox):
     write_company_file(inbox, 2, "x,a,Pau,1,{ds}")
     assert not run_day(warehouse, day(2))[0].is_complete

@@ -131,13 +131,11 @@ def test_the_signup_forecast_beats_repeating_the_last_period(spark, archives):
 
 
 def test_the_forecast_period_does_not_reach_the_forecast(spark):
-    known = [(day(1) - timedelta(days=84), "A", 8), (day(1), "B", 4), (day(1), None, 4)]
-    signups = frame(
-        spark, "ds date, city string, signups long", known + [(day(2), "A", 50), (day(29), "C", 1), (day(30), "B", 9)]
-    )
-    assert rows(forecast_signups(signups, F.lit(day(1))).withColumn("forecast", F.round("forecast", 2))) == bag(
-        ("A", 50, 2.67), ("B", 0, 2.67), (None, 0, 2.67)
-    )
+    known = [(day(1) - timedelta(days=84), "A", 400), (day(1), "B", 200), (day(1), None, 200)]
+    later = [(day(2), "A", 50), (day(29), "C", 1), (day(30), "B", 9)]
+    forecast = forecast_signups(frame(spark, "ds date, city string, signups long", known + later), F.lit(day(1)))
+    # All three have the same share of 400, and two are halfway from there to their own 200.
+    assert rows(forecast) == bag(("A", 50, 133.333333), ("B", 0, 166.666667), (None, 0, 166.666667))
 
 
 def test_listings_that_leave_have_the_higher_risk(spark, archives):
