@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -75,11 +76,11 @@ def merge_staged(warehouse: Warehouse, staged: Sequence[Version]) -> Merge:
     return merge
 
 
-def last_merge(warehouse: Warehouse) -> Merge | None:
-    """The latest :func:`merge_staged`, as the stored versions tell it."""
-    history = warehouse.companies.history()
-    for before, after in reversed(list(zip(history, history[1:]))):
-        if numbers := _MERGE_LABEL.fullmatch(after.label):
+def merge_since(warehouse: Warehouse, version_number: int) -> Merge | None:
+    """The latest :func:`merge_staged` after that version of the company table, as the stored versions tell it."""
+    for before, after in reversed(list(pairwise(warehouse.companies.history()))):
+        numbers = _MERGE_LABEL.fullmatch(after.label)
+        if numbers and after.number > version_number:
             first, last = map(int, numbers.groups())
             staged = [version for version in warehouse.company_staging.history() if first <= version.number <= last]
             return _merge_of(warehouse, warehouse.companies.read_versions([before]), staged)

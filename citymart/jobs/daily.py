@@ -34,6 +34,9 @@ DAYS_PER_STEP = 31
 # The listings' status in a deployment that has no export and fills the table in another way.
 KEPT = "kept"
 
+# A version of the run log is labelled with the version of the company table that it accounts for.
+_LOG_LABEL = "companies-v"
+
 
 @dataclass(frozen=True)
 class Day:
@@ -68,11 +71,10 @@ def catch_up(
     after a file has been corrected or has come late.
     """
     warehouse.ensure_tables()
-    logged = set(warehouse.run_log.days())
+    logged = {row.ds for row in warehouse.run_log.read().select("ds").collect()}
     pending = [ds for ds in day_range(start, end) if rerun or ds not in logged]
     finished = []
-    merge = companies.last_merge(warehouse)
-    if merge and not logged.issuperset(merge.days):
+    if merge := _unlogged_merge(warehouse):
         interrupted = sorted({*merge.days, *(ds for ds in pending if ds < merge.days[-1] and ds not in logged)})
         finished += close_step(warehouse, load_step(warehouse, interrupted, merge))
         pending = [ds for ds in pending if ds not in interrupted]
@@ -98,12 +100,21 @@ def close_step(warehouse: Warehouse, step: Step) -> list[Day]:
     if complete:
         warehouse.monitoring.write_clustered(_marts(warehouse, step.merge, complete), complete)
     rows = small_frame(warehouse.spark, warehouse.run_log.schema, _log_rows(warehouse, step, complete))
-    warehouse.run_log.write_clustered(rows, [day.ds for day in step.days])
+    # The log has one row per day however large the tables are, so it is rewritten as one file.
+    other_days = warehouse.run_log.read().where(~is_on(day.ds for day in step.days))
+    label = f"{_LOG_LABEL}{warehouse.companies.current().number}"
+    warehouse.run_log.replace_snapshot(other_days.unionByName(rows).coalesce(1), label)
     for day in step.days:
         log.info("%s: listings %s, companies %s", day.ds, day.listings.status, day.companies.status)
     return step.days
 
 
+def _unlogged_merge(warehouse: Warehouse) -> Merge | None:
+    run_log = warehouse.run_log
+    accounted_for = int(run_log.current().label.removeprefix(_LOG_LABEL)) if run_log.is_written() else 0
+    return companies.merge_since(warehouse, accounted_for)
+
+
 def _marts(warehouse: Warehouse, merge: Merge, days: list[date]) -> DataFrame:
     if warehouse.settings.export is None:
         return daily_marts(warehouse.listings.read(), merge.before, merge.batches, days)

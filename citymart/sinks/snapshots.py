@@ -44,7 +44,7 @@ class SnapshotTable(Table):
 
     def ensure_table(self) -> Self:
         """Create the namespace and an empty table if they are absent. Existing rows are kept."""
-        current = next((version for version in reversed(self._versions()) if self._is_published(version)), None)
+        current = self.current()
         if current is None:
             self.buckets = self.buckets if self.bucket_by else 0
             current = self._next_version(_CREATED)
@@ -88,9 +88,13 @@ class SnapshotTable(Table):
         """``df`` partitioned like the table's buckets."""
         return df.repartition(self.buckets, self.bucket_by)
 
+    def current(self) -> Version | None:
+        """The version that readers see. There is none only before :meth:`ensure_table`."""
+        return next((version for version in reversed(self._versions()) if self._is_published(version)), None)
+
     def is_written(self) -> bool:
         """Whether anything has been published since the table was created."""
-        return self.history()[-1].label != _CREATED
+        return self.current().label != _CREATED
 
     def has_version(self, label: str) -> bool:
         return any(version.label == label and self._is_published(version) for version in self._versions())

@@ -47,8 +47,9 @@ class Warehouse:
         return self.daily_table("monitoring", schemas.MONITORING, cluster_by=["city"], in_mart=True)
 
     @cached_property
-    def run_log(self) -> DailyTable:
-        return self.daily_table("run_log", schemas.RUN_LOG, in_mart=True)
+    def run_log(self) -> SnapshotTable:
+        """One row per day. It is a snapshot, so that the days of a step are logged all together or not at all."""
+        return self.snapshot_table("run_log", schemas.RUN_LOG, in_mart=True)
 
     def ensure_tables(self) -> list[str]:
         """Create whatever the daily job needs and is missing, and return the tables' names."""

@@ -127,7 +127,7 @@ def weekly_activity(warehouse: Warehouse) -> SnapshotTable:
 def _baseline(warehouse: Warehouse) -> SnapshotTable:
     """A copy of the company table as the stream found it on its very first start."""
     baseline = warehouse.snapshot_table("company_baseline", schemas.COMPANIES, bucket_by="id")
-    current = warehouse.companies.history()[-1]
+    current = warehouse.companies.current()
     label = f"copy-of-{current.number}"
     if not baseline.is_written():
         baseline.replace_snapshot(warehouse.companies.read(), label)

@@ -82,6 +82,15 @@ def test_a_run_that_stopped_after_its_merge_resumes_and_then_changes_nothing(new
     assert stored_files(warehouse) == before
 
 
+def test_a_run_that_stopped_while_logging_a_step_does_that_step_again(new_warehouse, export):
+    warehouse = new_warehouse(export=export)
+    catch_up(warehouse, day(2), day(6))
+    max(Path(warehouse.run_log.location).glob("*/_PUBLISHED")).unlink()
+    resumed = warehouse.reopen()
+    assert len(catch_up(resumed, day(2), day(6))) == 5
+    assert_caught_up(resumed)
+
+
 def test_a_file_that_comes_during_a_stop_is_reported_and_not_merged_out_of_order(warehouse, inbox):
     write_company_file(inbox, 3, "1,a,Pau,1,{ds}")
     load_step(warehouse, [day(2), day(3)])
@@ -92,14 +101,19 @@ def test_a_file_that_comes_during_a_stop_is_reported_and_not_merged_out_of_order
     assert rows(warehouse.companies.read()) == bag((1, "a", "Pau", "1", day(3), None))
 
 
-def test_a_corrected_file_is_taken_by_a_rerun_of_its_day(warehouse, inbox):
+def test_a_corrected_file_is_taken_once_by_a_rerun_of_its_day(warehouse, inbox):
     write_company_file(inbox, 2, "x,a,Pau,1,{ds}")
     assert not run_day(warehouse, day(2))[0].is_complete
     write_company_file(inbox, 2, "1,a,Pau,1,{ds}")
     assert run_day(warehouse, day(2)) == []
+    # The first rerun stops after its merge.
+    load_step(warehouse, [day(2)])
     assert run_day(warehouse, day(2), rerun=True)[0].is_complete
+    assert rows(warehouse.companies.read(), "id", "updated_at") == bag((1, None))
     assert rows(warehouse.monitoring.read()) == bag((day(2), "PAU", None, 1))
     assert rows(warehouse.run_log.read(), "ds", "companies_status") == bag((day(2), "merged"))
+    run_day(warehouse, day(2), rerun=True)
+    assert rows(warehouse.companies.read(), "id", "updated_at") == bag((1, day(2)))
 
 
 @dataclass(frozen=True)

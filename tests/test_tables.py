@@ -73,13 +73,11 @@ def test_a_day_is_replaced_alone_even_by_nothing(spark, warehouse):
 
 
 def test_a_failed_write_keeps_the_day(spark, warehouse):
-    warehouse.run_log.overwrite_partition(frame(spark, schemas.RUN_LOG, [{"mart_rows": 1}]), day(2))
-    failing = frame(spark, schemas.RUN_LOG, [{}]).repartition(2).withColumn(
-        "mart_rows", F.raise_error("lost").cast("long")
-    )
+    table = warehouse.daily_table("totals", "ds date, total long")
+    table.overwrite_partition(frame(spark, "total long", [(1,)]), day(2))
     with pytest.raises(PySparkException):
-        warehouse.run_log.overwrite_partition(failing, day(2))
-    assert rows(warehouse.run_log.read(), "ds", "mart_rows") == bag((day(2), 1))
+        table.overwrite_partition(spark.range(9).selectExpr("if(id = 8, raise_error('lost'), id) AS total"), day(2))
+    assert rows(table.read()) == bag((day(2), 1))
 
 
 def test_the_files_of_a_day_hold_separate_sorted_ranges_of_cities(spark, warehouse):
