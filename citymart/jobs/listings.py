@@ -38,6 +38,7 @@ def check_extracts(warehouse: Warehouse, landed: dict[date, str]) -> dict[date,
         return {}
     lines = read_ndjson(warehouse.spark, list(landed.values()), schemas.LISTINGS)
     dated = lines.withColumn("ds", F.to_date(landed_folder(F.col("path")), "yyyyMMdd"))
+    # ds ends up in the draft's folder name, so the rows keep a copy for read_extracts.
     return draft_deliveries(warehouse, dated.selectExpr("ds", "ds AS extracted_on", *schemas.LISTINGS.names, "reason"))
 
 
@@ -88,7 +89,7 @@ def load_usable_lines(warehouse: Warehouse, exports: DataFrame, days: Sequence[d
     Replaces ``days`` in ``listing_lines`` and ``listing_quarantine``, and returns the two tables.
     """
     is_bad = F.col("reason").isNotNull()
-    parsed = parse_lines(exports, schemas.LISTINGS).withColumns({"line": F.when(is_bad, F.col("line"))})
+    parsed = parse_lines(exports, schemas.LISTINGS).withColumn("line", F.when(is_bad, F.col("line")))
     draft = warehouse.draft_folder()
     parsed.write.parquet(draft)
     parsed = warehouse.spark.read.schema(parsed.schema).parquet(draft)

@@ -43,7 +43,7 @@ def delisting_risk(snapshots: DataFrame, day: date) -> DataFrame:
     labelled = materialize(labelled_listings(snapshots).where(F.col("ds") <= day))
     patterns = labelled.where(F.col("ds") < day).groupBy(*TRAITS, F.col("gone").cast("double").alias("label")).count()
     assembler = VectorAssembler(inputCols=list(TRAITS), outputCol="features")
-    training = assembler.transform(patterns.repartition(1).sortWithinPartitions(*TRAITS, "label"))
+    training = assembler.transform(materialize(patterns.repartition(1).sortWithinPartitions(*TRAITS, "label")))
     model = LogisticRegression(weightCol="count", regParam=0.001, family="binomial").fit(training)
     scored = model.transform(assembler.transform(labelled.where(F.col("ds") == day)))
     return scored.select("id", "gone", _positive(F.col("probability")).alias("risk"))

@@ -43,17 +43,19 @@ def reposted_flats(
     grid = Grid(10 * within_km)
     signatures = overlap_signatures("words", min_similarity)
     signed = materialize(flats.withColumns({"signatures": signatures, "home": grid.cell()}))
+    # A flat is an anchor in its own cell only, and meets the flats whose reach extends into that cell.
     entries = (
         grid.cover(signed, within_km)
-        .withColumn("signature", F.explode("signatures"))
-        .selectExpr(*flats.columns, "xxhash64(cell, signature) AS block", "cell = home AS is_home")
+        .select("*", F.inline("signatures"))
+        .selectExpr(*flats.columns, "xxhash64(cell, signature) AS block", "is_leading AND cell = home AS is_anchor")
     )
     return (
         block_candidates(entries)
+        .where("size(a.words) < size(b.words) OR size(a.words) = size(b.words) AND a.id < b.id")
         .where(distance_km("a.lon", "a.lat", "b.lon", "b.lat") <= within_km)
         .withColumn("similarity", jaccard("a.words", "b.words"))
         .where(F.col("similarity") >= min_similarity)
-        .groupBy(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
+        .groupBy(F.least("a.id", "b.id").alias("id_a"), F.greatest("a.id", "b.id").alias("id_b"))
         .agg(F.max("similarity").alias("similarity"))
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from citymart.functions.text import city_key
 from citymart.operators.calendar import compare_with_previous_day, day_calendar
+from citymart.scratch import materialize
 from citymart.sources.archive import read_table
 
 # The columns that a host edits. Review counts and availability change by themselves.
@@ -78,7 +79,7 @@ def cohort_retention(snapshots: DataFrame) -> DataFrame:
     """Of the listings first seen on ``cohort_ds``, how many are online in that and each later extract."""
     present = snapshots.select("id", "ds").distinct()
     cohorts = present.withColumn("cohort_ds", F.min("ds").over(Window.partitionBy("id")))
-    online = cohorts.groupBy("cohort_ds", "ds").agg(F.count("*").alias("n_online"))
+    online = materialize(cohorts.groupBy("cohort_ds", "ds").agg(F.count("*").alias("n_online")))
     # A cohort of which nothing is left in an extract still gets its row.
     all_days = online.agg(F.collect_set("ds")).scalar()
     sizes = online.where("ds = cohort_ds").select("cohort_ds", F.col("n_online").alias("cohort_size"))

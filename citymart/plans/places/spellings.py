@@ -7,6 +7,7 @@ from citymart.functions.text import fold, trimmed_city_key
 from citymart.operators.similarity import closest_spelling
 from citymart.operators.skew import with_group_totals
 from citymart.plans.mart.counts import members
+from citymart.scratch import materialize
 from citymart.sources.archive import read_tables
 
 MAX_TYPOS = 2
@@ -15,7 +16,8 @@ MAX_TYPOS = 2
 def spelling_variants(listings: DataFrame, companies: DataFrame) -> DataFrame:
     """The spellings that share their folded name with another, each with the most used as ``preferred``."""
     ids = members(listings, companies).where(F.col("city").isNotNull()).distinct()
-    spellings = ids.groupBy(F.col("city").alias("spelling")).agg(*_side_counts()).withColumn("folded", fold("spelling"))
+    counts = ids.groupBy(F.col("city").alias("spelling")).agg(*_side_counts())
+    spellings = materialize(counts.withColumn("folded", fold("spelling")))
     use = F.col("nb_listings") + F.col("nb_customers")
     totals = {"preferred": F.min(F.struct(-use, "spelling"))["spelling"], "n_spellings": F.count("*")}
     variants = with_group_totals(spellings, ["folded"], ["spelling"], totals, "n_spellings > 1")
@@ -42,7 +44,7 @@ def suggest_towns(listings: DataFrame, companies: DataFrame, directory: DataFram
     """Each city that the directory lacks, with its rows and the closest directory town, if one is near."""
     towns = directory.select(F.trim(F.upper("city")).alias("entry")).distinct()
     used = members(listings, companies).groupBy(trimmed_city_key().alias("name")).agg(F.count("*").alias("n_rows"))
-    unknown = used.where(F.col("name").isNotNull()).join(towns, F.col("name") == F.col("entry"), "anti")
+    unknown = materialize(used.where("name IS NOT NULL").join(towns, F.col("name") == F.col("entry"), "anti"))
     suggestions = closest_spelling(unknown, towns.where(F.col("entry") != ""), MAX_TYPOS)
     return unknown.join(suggestions, "name", "left").withColumnRenamed("name", "city")
 

@@ -118,8 +118,8 @@ def _scan(reader: DataFrameReader | DataStreamReader, header: Sequence[str], pat
 
 def _path_day(path: Column) -> Column:
     """The day in the name of the file, or of the folder that it is a part of."""
-    steps = F.split(path, "/")
-    return F.coalesce(file_day(F.element_at(steps, -1)), file_day(F.element_at(steps, -2)))
+    last_two_names = F.substring_index(path, "/", -2)
+    return file_day(F.regexp_extract(last_two_names, r"(?:^|/)([0-9-]{10}\.csv)(?:/|\z)", 1))
 
 
 def _header(filesystem: FileSystem, entry: Entry) -> tuple[str, ...]:
