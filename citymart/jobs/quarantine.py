@@ -36,16 +36,17 @@ def merge_good_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 
 def gate_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
-    """Judge each upload, and keep the rejected ones, unchanged, in ``rejected_uploads``."""
+    """Judge each upload, and add the rejected ones, unchanged, to ``rejected_uploads``."""
     is_rejected = F.col("verdict") != "accepted"
     judged = materialize(judge_uploads(uploads).withColumn("content", F.when(is_rejected, F.col("content"))))
-    warehouse.publish("rejected_uploads", judged.where(is_rejected).select(*uploads.columns, "verdict"))
+    rejected = judged.where(is_rejected).select(*uploads.columns, "verdict")
+    warehouse.publish_rows("rejected_uploads", rejected, ["upload_id"])
     return judged.select("upload_id", "ds", "verdict", "n_records")
 
 
 def unpack_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
-    """The records of all readable uploads. The others are listed in ``unreadable_uploads``."""
+    """The records of all readable uploads. The others are added to ``unreadable_uploads``."""
     unpacked = materialize(read_uploads(uploads))
-    is_readable = F.col("fault").isNull()
-    warehouse.publish("unreadable_uploads", unpacked.where(~is_readable).select("upload_id", "file_name", "fault"))
-    return unpacked.where(F.col("record_no").isNotNull()).drop("file_name", "fault")
+    unreadable = unpacked.where("fault IS NOT NULL").select("upload_id", "file_name", "fault")
+    warehouse.publish_rows("unreadable_uploads", unreadable, ["upload_id"])
+    return unpacked.where("record_no IS NOT NULL").drop("file_name", "fault")

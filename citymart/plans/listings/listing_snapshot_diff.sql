@@ -10,7 +10,7 @@ WITH states AS (
     SELECT next_ds AS ds, ds AS previous_ds, id, state AS old
     FROM states JOIN extract_days USING (ds) WHERE next_ds IS NOT NULL
 )
-SELECT ds, id, previous_ds, CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL
-    THEN 'removed' ELSE 'changed' END AS change
+SELECT ds, id, previous_ds,
+       CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change
 FROM current FULL JOIN earlier USING (ds, previous_ds, id)
 WHERE old IS DISTINCT FROM new

@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citymart.functions.text import city_key
 from citymart.operators.counts import count_distinct_by
+from citymart.operators.median import exact_median
 from citymart.sources.archive import read_table
 
 # A listing is active if it has been reviewed since this day.
@@ -14,10 +15,7 @@ ACTIVE_SINCE = date(2023, 1, 1)
 
 
 def supply_profile(listings: DataFrame, active_since: date = ACTIVE_SINCE) -> DataFrame:
-    """Per city and room type: listings, hosts, active listings, median minimum stay and mean availability.
-
-    The median is exact. It is read from a histogram of the stays, so no task holds a city's rows.
-    """
+    """Per city and room type: listings, hosts, active listings, median minimum stay and mean availability."""
     rows = listings.withColumn("place", F.struct(city_key(), "room_type"))
     is_active = f"last_review >= DATE '{active_since}'"
     sizes = rows.groupBy("place").agg(
@@ -26,16 +24,7 @@ def supply_profile(listings: DataFrame, active_since: date = ACTIVE_SINCE) -> Da
         F.expr(f"count(DISTINCT id) FILTER (WHERE {is_active})").alias("nb_active"),
         F.avg(F.when(F.col("availability_365").between(0, 365), F.col("availability_365"))).alias("mean_availability"),
     )
-    histogram = rows.where(F.col("minimum_nights").isNotNull()).groupBy("place", "minimum_nights").count()
-    place = Window.partitionBy("place").orderBy("minimum_nights")
-    ranked = histogram.withColumns(
-        {
-            "up_to": F.sum("count").over(place),
-            "total": F.sum("count").over(place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
-    is_middle = (2 * F.col("up_to") >= F.col("total")) & (2 * (F.col("up_to") - F.col("count")) <= F.col("total"))
-    medians = ranked.where(is_middle).groupBy("place").agg(F.avg("minimum_nights").alias("median_nights"))
+    medians = exact_median(rows, "place", "minimum_nights").withColumnRenamed("median", "median_nights")
     return sizes.join(medians, "place", "left").select(
         "place.*", "nb_listings", "nb_hosts", "nb_active", "median_nights", "mean_availability"
     )

@@ -1,8 +1,8 @@
 WITH joined AS (
     SELECT city_key, date_trunc('month', created_at)::DATE AS joined FROM keyed_companies
 ), months AS (
-    SELECT city_key, unnest(generate_series(min(joined), (SELECT max(joined)
-          FROM joined), INTERVAL 1 MONTH))::DATE AS month
+    SELECT city_key,
+           unnest(generate_series(min(joined), (SELECT max(joined) FROM joined), INTERVAL 1 MONTH))::DATE AS month
     FROM joined
     GROUP BY city_key
 )

@@ -12,8 +12,8 @@ WITH flat_listings AS (
     SELECT 'listings' AS table_name,
            unnest(['id', 'name', 'host_id', 'neighbourhood', 'room_type', 'minimum_nights', 'number_of_reviews',
                    'last_review', 'reviews_per_month', 'calculated_host_listings_count', 'availability_365',
-                   'updated_date', 'city', 'column_19', 'coordinates.lon', 'coordinates.lat', 'column_20'])
-                       AS column_name
+                   'updated_date', 'city', 'column_19', 'coordinates.lon', 'coordinates.lat',
+                   'column_20']) AS column_name
     UNION ALL
     SELECT 'companies', unnest(['id', 'address', 'city', 'zip', 'created_at', 'updated_at'])
 )

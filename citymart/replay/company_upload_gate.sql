@@ -7,8 +7,9 @@ WITH named AS (
            count(id_value) AS n_valid, count(DISTINCT id_value) AS n_ids,
            count(*) FILTER (created_at = strftime(ds, '%Y-%m-%d')) AS n_dated
     FROM named
-    LEFT JOIN (SELECT *, CASE WHEN regexp_full_match(id, ' *[+-]?[0-9]+ *')
-        THEN try_cast(trim(id) AS BIGINT) END AS id_value
+    LEFT JOIN (SELECT *,
+                      CASE WHEN regexp_full_match(id, ' *[+-]?[0-9]+ *')
+                           THEN try_cast(trim(id) AS BIGINT) END AS id_value
                FROM upload_records) USING (upload_id)
     GROUP BY upload_id, ds, fault
 )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from citymart import schemas
+from citymart.operators.merge import upsert_rows
 from citymart.scratch import scratch_folder, unique_name
 from citymart.settings import Settings
 from citymart.sinks.snapshots import SnapshotTable
@@ -78,6 +79,11 @@ class Warehouse:
         table.replace_snapshot(df, "rebuilt")
         return table.read()
 
+    def publish_rows(self, name: str, df: DataFrame, keys: list[str]) -> None:
+        """Add ``df`` to a derived table of the mart's namespace, in place of its rows of the same ``keys``."""
+        table = self.snapshot_table(name, df.schema, in_mart=True)
+        table.replace_snapshot(upsert_rows(table.read(), df, keys) if table.is_written() else df, "extended")
+
     def publish_days(self, name: str, df: DataFrame, days: Sequence[date]) -> DataFrame:
         """Replace ``days`` of a derived table that is partitioned by ``ds``, and read it back."""
         table = self.daily_table(name, df.schema, in_mart=True)

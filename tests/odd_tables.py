@@ -217,9 +217,9 @@ def odd_tables() -> dict[str, list]:
             for number in company_ids
         ],
         "company_batches": [
-            (
-                number, *pick([kept[number], details()]), ds
-            ) for ds in batch_days for number in random.sample(range(20, 80), 25)
+            (number, *pick([kept[number], details()]), ds)
+            for ds in batch_days
+            for number in random.sample(range(20, 80), 25)
         ],
         "company_records": [(number, *record) for number, record in enumerate(records)],
         "company_uploads": [(number, *upload) for number, upload in enumerate(uploads)],

@@ -79,10 +79,11 @@ def test_good_records_are_merged_and_bad_ones_kept_unchanged(spark, warehouse):
     )
 
 
-def test_rejected_and_unreadable_uploads_are_set_aside(spark, warehouse):
+def test_rejected_and_unreadable_uploads_are_set_aside_once_and_for_good(spark, warehouse):
     uploads = [(1, "2024-01-02.csv", HEADER), (2, "2024-01-02.csv", f'{HEADER}\n"'), (3, "notes.csv", f"{HEADER}\n1")]
-    gate_uploads(warehouse, frame(spark, schemas.COMPANY_UPLOADS, uploads))
-    unpack_uploads(warehouse, frame(spark, schemas.COMPANY_UPLOADS, uploads))
+    for arrived in (uploads[:2], uploads[1:], uploads[2:]):
+        gate_uploads(warehouse, frame(spark, schemas.COMPANY_UPLOADS, arrived))
+        unpack_uploads(warehouse, frame(spark, schemas.COMPANY_UPLOADS, arrived))
     mart = warehouse.settings.mart_namespace
     assert rows(spark.table(f"{mart}.rejected_uploads")) == bag((*uploads[1], "malformed"), (*uploads[2], "bad_name"))
     assert rows(spark.table(f"{mart}.unreadable_uploads")) == bag((2, "2024-01-02.csv", "malformed"))
