@@ -4,20 +4,20 @@ Executors do the fetching, one task per day and location, and stream what they g
 """
 
 import http.client
-import re
 import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from itertools import product
 from typing import BinaryIO, Protocol
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,8 @@ CONNECT_TIMEOUT_SECONDS = 100
 READ_TIMEOUT_SECONDS = 200
 CHUNK_BYTES = 1024 * 1024
 
+_URL_SCHEMES = ("http:", "https:", "file:")
+
 # Executors receive the fetching code with their tasks and need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -74,18 +76,16 @@ def read_export(spark: SparkSession, locations: Sequence[str], days: Sequence[da
     facet value or shard to split a large export over more tasks. A day that a mirror lacks has no
     lines, but a mirror that is not there at all is an error.
     """
-    requests = [(ds, address) for ds in days for place in locations for address in addresses(spark, place, ds, country)]
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch["id"].to_pylist():
-                ds, address = requests[number]
-                with with_retries(partial(connect, address)) as stream:
-                    for lines in line_chunks(stream):
-                        yield pa.record_batch({"ds": pa.repeat(ds, len(lines)), "line": pa.array(lines, pa.binary())})
-
-    numbers = spark.range(len(requests), numPartitions=max(len(requests), 1))
-    return numbers.mapInArrow(fetch, "ds date, line binary").select("ds", F.col("line").cast("string"))
+    urls, stored = [], defaultdict(list)
+    for ds, location in product(days, locations):
+        for address in addresses(spark, location, ds, country):
+            if address.startswith(_URL_SCHEMES):
+                urls.append((ds, address))
+            else:
+                stored[ds].append(address)
+    # Files on a cluster's own storage are left to Spark, which splits them, and to its clients' retries.
+    scans = [spark.read.text(paths).select(F.lit(ds), "value") for ds, paths in stored.items()]
+    return reduce(DataFrame.union, scans, _fetch(spark, urls))
 
 
 def addresses(spark: SparkSession, location: str, ds: date, country: str) -> list[str]:
@@ -105,12 +105,9 @@ def addresses(spark: SparkSession, location: str, ds: date, country: str) -> lis
     return [path] if filesystem.file_size(path) is not None else [entry.path for entry in filesystem.entries(path)]
 
 
-def connect(address: str) -> BinaryIO:
-    if _is_http(address):
-        return urllib.request.build_opener(_Handler).open(address, timeout=CONNECT_TIMEOUT_SECONDS)
-    # Arrow calls Hadoop's s3a scheme s3.
-    filesystem, path = pyarrow.fs.FileSystem.from_uri(urllib.parse.quote(re.sub("^s3a:", "s3:", address), safe=":/@"))
-    return filesystem.open_input_stream(path)
+def connect(url: str) -> BinaryIO:
+    escaped = url if _is_http(url) else urllib.parse.quote(url, safe=":/")
+    return urllib.request.build_opener(_Handler).open(escaped, timeout=CONNECT_TIMEOUT_SECONDS)
 
 
 def with_retries(attempt: Callable[[], BinaryIO], pause: Callable[[float], None] = time.sleep) -> BinaryIO:
@@ -138,6 +135,21 @@ def line_chunks(stream: BinaryIO) -> Iterator[list[bytes]]:
         yield [unfinished]
 
 
+def _fetch(spark: SparkSession, urls: list[tuple[date, str]]) -> DataFrame:
+    """The lines at each day's URL, with one task per URL."""
+
+    def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                ds, url = urls[number]
+                with with_retries(partial(connect, url)) as stream:
+                    for lines in line_chunks(stream):
+                        yield pa.record_batch({"ds": pa.repeat(ds, len(lines)), "line": pa.array(lines, pa.binary())})
+
+    numbers = spark.range(len(urls), numPartitions=max(len(urls), 1))
+    return numbers.mapInArrow(download, "ds date, line binary").select("ds", F.col("line").cast("string"))
+
+
 def _is_http(address: str) -> bool:
     return address.startswith(("http://", "https://"))
 

@@ -79,13 +79,15 @@ def stream_moves(
 
     def apply_sightings(touched: DataFrame, batch_id: int) -> None:
         touched = materialize(touched)
-        derived = touched.join(origins, "id", "left").selectExpr("id", f"posexplode({_MOVES}) AS (place, move)")
+        # The semi join can broadcast a small batch, so that the company table is not shuffled for it.
+        histories = touched.join(origins.join(touched, "id", "semi"), "id", "left")
+        derived = histories.selectExpr("id", f"posexplode({_MOVES}) AS (place, move)")
         numbered = derived.selectExpr("id", "move.*", "place + 1 AS move_no")
         moves.replace_snapshot(moves.read().join(touched, "id", "anti").unionByName(numbered), batch_label(batch_id))
 
     sightings = F.sort_array(F.collect_set(F.struct("created_at", city_key())))
-    histories = batches.where("city IS NOT NULL").groupBy("id").agg(sightings.alias("sightings"))
-    return start_stream(warehouse, "company_moves", histories, apply_sightings, interval)
+    per_company = batches.where("city IS NOT NULL").groupBy("id").agg(sightings.alias("sightings"))
+    return start_stream(warehouse, "company_moves", per_company, apply_sightings, interval)
 
 
 def company_moves(warehouse: Warehouse) -> SnapshotTable:

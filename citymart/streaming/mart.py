@@ -41,7 +41,7 @@ def stream_city_mart(
         # Adding is not idempotent, so a batch that the mart already holds is skipped.
         if not mart.has_version(batch_label(batch_id)):
             arrived = materialize(rows.groupBy("side", "id", "city").agg(F.max("as_of").alias("as_of")))
-            known = log.read_before(batch_id).where("change > 0")
+            known = log.read_before(batch_id).where("change > 0").join(arrived, ["side", "id"], "semi")
             record(_new_listings(arrived, known).unionByName(_company_moves(arrived, known)), batch_id)
 
     if not mart.is_written():
@@ -74,8 +74,7 @@ def _company_moves(arrived: DataFrame, known: DataFrame) -> DataFrame:
     def latest(rows: DataFrame, name: str) -> DataFrame:
         return _of_side(rows, SERVED).groupBy("id").agg(F.max(F.struct("as_of", "city")).alias(name))
 
-    concerned = known.join(_of_side(arrived, SERVED), "id", "semi")
-    compared = latest(arrived, "new").join(latest(concerned, "old"), "id", "left")
+    compared = latest(arrived, "new").join(latest(known, "old"), "id", "left")
     changes = F.array(F.col("new").withField("change", F.lit(1)), F.col("old").withField("change", F.lit(-1)))
     return (
         compared.where("coalesce(new.as_of > old.as_of, true)")

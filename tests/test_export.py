@@ -124,6 +124,13 @@ def test_a_mirror_is_read_in_one_task_per_file(spark, tmp_path):
         read_export(spark, [f"{tmp_path}/gone/{{ds}}"], [day(2)], "France")
 
 
+def test_a_mirror_on_another_file_system_is_read_by_spark(spark, tmp_path):
+    (tmp_path / "2024-01-02").write_text("1\n2\n")
+    spark.conf.set("fs.viewfs.mounttable.mirror.link./exports", tmp_path.as_uri())
+    lines = read_export(spark, ["viewfs://mirror/exports/{ds}"], [day(2), day(3)], "France")
+    assert rows(lines) == bag((day(2), "1"), (day(2), "2"))
+
+
 def test_landing_again_replaces_the_day_and_a_failed_fetch_publishes_nothing(spark, tmp_path):
     root = str(tmp_path / "landing")
 
