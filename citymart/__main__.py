@@ -9,6 +9,7 @@ from datetime import date
 from citymart import queries
 from citymart.jobs.daily import DAYS_PER_STEP, catch_up, run_day
 from citymart.jobs.mart import backfill
+from citymart.jobs.retention import expirable_folders
 from citymart.plans.companies.arrivals import batch_calendar
 from citymart.session import get_session
 from citymart.settings import Settings
@@ -52,6 +53,13 @@ def show_calendar(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def show_expirable(arguments: argparse.Namespace) -> int:
+    """Print the folders that the daily job no longer needs. Nothing is deleted."""
+    for folder in expirable_folders(_warehouse(arguments), arguments.keep):
+        print(folder)
+    return 0
+
+
 def run_query(arguments: argparse.Namespace) -> int:
     """Run a report or replay on a folder of archived tables."""
     result = getattr(queries, arguments.name)(get_session(), arguments.data)
@@ -96,6 +104,9 @@ def build_parser() -> argparse.ArgumentParser:
     calendar = command("calendar", show_calendar, settings=True)
     calendar.add_argument("--rows", type=int, default=31, help="how many of the latest days to show")
 
+    expirable = command("expirable", show_expirable, settings=True)
+    expirable.add_argument("--keep", type=int, default=2, help="versions to keep of each table")
+
     query = command("query", run_query)
     query.add_argument("name", choices=queries.__all__, metavar="name", help="see the command 'list'")
     query.add_argument("--data", required=True, help="folder of archived tables")

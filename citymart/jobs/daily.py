@@ -74,7 +74,7 @@ def catch_up(
     logged = {row.ds for row in warehouse.run_log.read().select("ds").collect()}
     pending = [ds for ds in day_range(start, end) if rerun or ds not in logged]
     finished = []
-    if merge := _unlogged_merge(warehouse):
+    if merge := unlogged_merge(warehouse):
         interrupted = sorted({*merge.days, *(ds for ds in pending if ds < merge.days[-1] and ds not in logged)})
         finished += close_step(warehouse, load_step(warehouse, interrupted, merge))
         pending = [ds for ds in pending if ds not in interrupted]
@@ -109,7 +109,8 @@ def close_step(warehouse: Warehouse, step: Step) -> list[Day]:
     return step.days
 
 
-def _unlogged_merge(warehouse: Warehouse) -> Merge | None:
+def unlogged_merge(warehouse: Warehouse) -> Merge | None:
+    """The merge of a step that was interrupted before it was logged, if there is one."""
     run_log = warehouse.run_log
     accounted_for = int(run_log.current().label.removeprefix(_LOG_LABEL)) if run_log.is_written() else 0
     return companies.merge_since(warehouse, accounted_for)

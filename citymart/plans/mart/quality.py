@@ -60,8 +60,12 @@ def profile(tables: dict[str, DataFrame]) -> DataFrame:
     leaves = [(table, path, kind) for table, df in tables.items() for path, kind in _leaves(df.schema)]
 
     def cells(table: str) -> DataFrame:
-        own = (f"{leaf}, {_as_text(path, kind)}" for leaf, (name, path, kind) in enumerate(leaves) if name == table)
-        return tables[table].selectExpr(f"inline(array(({'), ('.join(own)}))) AS (leaf, value)")
+        structs = [
+            f"struct({leaf} AS leaf, {_as_text(path, kind)} AS value)"
+            for leaf, (owner, path, kind) in enumerate(leaves)
+            if owner == table
+        ]
+        return tables[table].selectExpr(f"inline(array({', '.join(structs)}))")
 
     totals = (
         reduce(DataFrame.union, map(cells, tables))

@@ -16,6 +16,10 @@ def single_line(text: Column | str) -> Column:
     return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
+def attempts_folder(root: str) -> str:
+    return f"{root}/_attempts"
+
+
 def land_ndjson(lines: DataFrame, root: str, days: Sequence[date]) -> dict[date, str]:
     """Land the ``line`` values of each ``ds`` in ``days``, and return the folder of each day that has any.
 
@@ -24,7 +28,7 @@ def land_ndjson(lines: DataFrame, root: str, days: Sequence[date]) -> dict[date,
     ``replaced`` folder.
     """
     filesystem = FileSystem(lines.sparkSession, root)
-    attempt = f"{root}/_attempts/{unique_name()}"
+    attempt = f"{attempts_folder(root)}/{unique_name()}"
     lines.select("ds", single_line("line")).write.partitionBy("ds").text(f"{attempt}/fetched")
     landed = {}
     for ds in days:

@@ -100,9 +100,16 @@ class SnapshotTable(Table):
         return any(version.label == label and self._is_published(version) for version in self._versions())
 
     def history(self) -> list[Version]:
-        """The published versions, oldest first. Only the last is the table; see the README on expiry."""
+        """The published versions, oldest first. Only the last is the table."""
         return [version for version in self._versions() if self._is_published(version)]
 
+    def superseded_folders(self, keep: int) -> list[str]:
+        """The folders, published or not, from before the ``keep`` newest versions."""
+        if keep < 1:
+            raise ValueError("the current version has to be kept")
+        oldest_kept = self.history()[-keep:][0]
+        return [self._path(version) for version in self._versions() if version.number < oldest_kept.number]
+
     def read_versions(self, versions: Sequence[Version], schema: StructType | None = None) -> DataFrame:
         """The rows of ``versions`` together. Adopted files may hold more columns than the table shows."""
         return self.spark.read.schema(schema or self.schema).parquet(*map(self._path, versions))

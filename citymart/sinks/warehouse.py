@@ -90,9 +90,13 @@ class Warehouse:
         table.write_clustered(df, days)
         return table.read()
 
+    @property
+    def drafts_root(self) -> str:
+        return f"{self.settings.warehouse}/drafts"
+
     def draft_folder(self) -> str:
         """A new path beside the tables, for rows that may become a table's next version."""
-        return f"{self.settings.warehouse}/drafts/{unique_name()}"
+        return f"{self.drafts_root}/{unique_name()}"
 
     def checkpoint_folder(self, stream: str) -> str:
         return f"{self.settings.warehouse}/checkpoints/{stream}"

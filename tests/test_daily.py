@@ -1,4 +1,5 @@
 import json
+import shutil
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from citymart import schemas
 from citymart.__main__ import main
-from citymart.jobs.daily import catch_up, load_step, run_day
+from citymart.jobs.daily import catch_up, close_step, load_step, run_day
 from citymart.jobs.listings import load_usable_lines
 from citymart.jobs.mart import backfill
+from citymart.jobs.retention import expirable_folders
 from citymart.sources.export import ArchivedExport
 from tests.support import bag, day, frame, listing_line, rows, write_archive, write_company_file
 
@@ -91,6 +93,18 @@ def test_a_run_that_stopped_while_logging_a_step_does_that_step_again(new_wareho
     assert_caught_up(resumed)
 
 
+def test_the_job_carries_on_without_the_expirable_folders(new_warehouse, export):
+    warehouse = new_warehouse(export=export)
+    step = load_step(warehouse, [day(2), day(3), day(4)])
+    assert expirable_folders(warehouse) == []
+    close_step(warehouse, step)
+    for folder in expirable_folders(warehouse):
+        shutil.rmtree(folder)
+    assert [len(table.history()) for table in (warehouse.listings, warehouse.companies)] == [1, 1]
+    catch_up(warehouse, day(2), day(6))
+    assert_caught_up(warehouse)
+
+
 def test_a_file_that_comes_during_a_stop_is_reported_and_not_merged_out_of_order(warehouse, inbox):
     write_company_file(inbox, 3, "1,a,Pau,1,{ds}")
     load_step(warehouse, [day(2), day(3)])
@@ -173,5 +187,7 @@ def test_the_command_line_runs_a_configured_deployment(spark, tmp_path, inbox, e
     assert rows(spark.sql("SELECT ds, city, nb_listings, nb_customers FROM cli_mart.monitoring")) == MART
     assert main(["query", "export_facet_counts", "--data", str(tmp_path), "--output", str(tmp_path / "facets")]) == 0
     assert spark.read.parquet(str(tmp_path / "facets")).count() == 5
+    assert main(["expirable", "--settings", str(settings), "--keep", "1"]) == 0
+    assert "/cli_raw/listings/v00000001-b0-2024-01-02\n" in capsys.readouterr().out
     assert main(["list"]) == 0
     assert "city_monitoring " in capsys.readouterr().out

@@ -48,9 +48,10 @@ def test_zones_are_compact_and_do_not_depend_on_partitioning(spark, archives):
         ([(2.0, 45.0)] * 3, 1),
         ([(2.0, 45.0), (2.0, 45.0), (2.0000001, 45.0), (9.0, 51.0)], 3),
         ([(2 + x / 1e4, 45 + y / 1e4) for x in range(12) for y in range(12)] + [(9.0, 51.0)], 20),
+        ([(x / 4 - 5, y / 4 + 41) for x in range(61) for y in range(45)], 20),
     ],
 )
-def test_zones_of_few_or_crowded_positions(spark, positions, count):
+def test_zones_of_few_crowded_or_evenly_spread_positions(spark, positions, count):
     outside = [listing(-1, 48.0, 2.0), listing(-2), listing(-3, float("nan"), 45.0)]
     listings = frame(spark, schemas.LISTINGS, [listing(key, *spot) for key, spot in enumerate(positions)] + outside)
     assert_good_zones(service_zones(listings).collect(), positions, count)
