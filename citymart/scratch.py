@@ -5,21 +5,33 @@ retry of its tasks and nothing else.
 """
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citymart.sources.files import FileSystem
+
+type Store = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_users: Counter = Counter()
+_cleanup_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session in one process may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="citymart-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def unique_name() -> str:
@@ -34,8 +46,52 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Write a result once and read it back.
 
-    This cuts the lineage, and lets the planner choose later joins by the result's real size.
+    This cuts the lineage, and lets the planner choose later joins by the result's real size. The files
+    stay, because the caller reads them later; for steps within a job, use :func:`workspace`.
     """
-    folder = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(folder)
+    return _store(scratch_folder(df.sparkSession, "step"), df)
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Yields a function like :func:`materialize`, whose files are removed when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    with FileSystem(spark, folder).own_folder(folder):
+        yield partial(_store_below, folder)
+
+
+def _store_below(folder: str, df: DataFrame) -> DataFrame:
+    return _store(f"{folder}/{unique_name()}", df)
+
+
+def _store(folder: str, df: DataFrame) -> DataFrame:
+    with _shuffles_freed(df.sparkSession):
+        df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, and not at some later garbage collection.
+
+    A session that sets the option itself is left as it is.
+    """
+    with _cleanup_lock:
+        ours = _cleanup_users[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if ours:
+            _cleanup_users[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if ours:
+            with _cleanup_lock:
+                _cleanup_users[spark] -= 1
+                if not _cleanup_users[spark]:
+                    del _cleanup_users[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
+@cache
+def _local_folder() -> str:
+    return "file://" + tempfile.mkdtemp(prefix="citymart-")

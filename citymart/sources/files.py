@@ -1,5 +1,7 @@
 """Folder listings, markers and renames through Hadoop, so any location Spark can read will do."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -16,7 +18,7 @@ class Entry:
 
 
 class FileSystem:
-    """The file system that holds ``location``. It offers no way to delete anything."""
+    """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
@@ -64,6 +66,17 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
+    @contextmanager
+    def own_folder(self, folder: str) -> Iterator[str]:
+        """Make a folder that does not exist yet, and remove it again on exit. Nothing else is ever removed."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
     def touch(self, path: str) -> None:
         self._fs.create(self._path(path), False).close()
 
