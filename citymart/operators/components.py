@@ -1,73 +1,90 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by local labelling and contraction.
 
-In each pass every node joins the neighbour with the lowest random rank, or stays as it is. That
-removes a steady share of the nodes whatever the graph's shape, so a chain of length n takes about
-log n passes, and a hub costs one aggregation rather than one task.
+In each pass every task labels the components of the edges that it holds. A node seen by several tasks
+ties their labels together, and these ties are the edges of the next pass, until none is left. Edges
+are dealt by the end with the lower random rank, which merges a steady share of the nodes whatever the
+graph's shape: a chain of length n takes about log n passes. A hub leaves each task as one row.
 """
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citymart.operators.skew import with_group_totals
-from citymart.scratch import materialize
+from citymart.operators.skew import salted_lookup, with_group_totals
+from citymart.scratch import materialize, workspace
+from citymart.workers import expose_package
 
-# Once contraction has left no more edges than this (16 MB), one task finishes the remainder.
+# Edges that a task labels at a time (16 MB).
 TASK_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Each ``node`` of the edges ``a``-``b``, with its ``component`` (the smallest node) and its ``size``.
-
-    Nodes are 64-bit integers. Every pass is written to the shared checkpoint folder.
-    """
-    edges = materialize(edges.select("a", "b"))
-    passes = []
-    for seed in count():
-        passes.append(materialize(_representatives(edges, seed)))
-        edges = materialize(_contract(edges, passes[-1]))
-        if edges.count() <= task_edges:
-            break
-    labels = _label_remainder(edges)
-    for moves in reversed(passes):
-        joined = moves.join(labels.toDF("label", "final"), "label", "left")
-        labels = materialize(joined.selectExpr("node", "coalesce(final, label) AS label"))
-    totals = {"component": F.min("node"), "size": F.count("*")}
-    return with_group_totals(labels, ["label"], ["node"], totals).select("node", *totals)
-
-
-def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: Column | str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    lower = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("label"))
-    return ends.groupBy("node").agg(F.min_by("label", rank("label")).alias("label"))
-
-
-def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = edges.join(moves.toDF(end, f"new_{end}"), end)
-    crossing = edges.where(F.col("new_a") != F.col("new_b"))
-    return crossing.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    def label(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not ends:
-            return
-        nodes, places = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-        a, b = places.reshape(2, -1)
-        parent = np.arange(len(nodes))
-        while (parent[a] != parent[b]).any():
-            np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
-            while (parent[parent] != parent).any():
-                parent = parent[parent]
-        yield pa.record_batch({"node": nodes, "label": nodes[parent]})
-
-    return edges.coalesce(1).mapInArrow(label, "node long, label long")
+    """Each ``node`` of the edges ``a``-``b``, with its ``component`` (the smallest node) and its ``size``."""
+    labels = component_labels(edges, task_edges)
+    return with_group_totals(labels, ["component"], ["node"], {"size": F.count("*")}).select("node", "component", "size")
+
+
+def component_labels(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+    """Each ``node`` with its ``component``. Nodes are 64-bit integers; every pass goes to the shared folder."""
+    expose_package(edges.sparkSession)
+    with workspace(edges.sparkSession, "components") as store:
+        edges = store(edges.select("a", "b"))
+        remaining, passes = edges.count(), []
+        for seed in count():
+            seen = store(_label_locally(edges, seed, remaining, task_edges))
+            passes.append(seen.where("label = component").select("node", "component").distinct())
+            edges = seen.where("label != component").select(F.col("label").alias("a"), F.col("component").alias("b"))
+            remaining = edges.count()
+            if not remaining:
+                break
+        labels = passes.pop()
+        for earlier in reversed(passes):
+            joined = salted_lookup(earlier, store(labels).toDF("component", "final"), ["component"], ["node"])
+            labels = joined.selectExpr("node", "coalesce(final, component) AS component")
+        return materialize(labels)
+
+
+def smallest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes 0 to ``n_nodes`` - 1, the smallest node that the edges ``a``-``b`` connect each with."""
+    parent = np.arange(n_nodes)
+    while (apart := parent[a] != parent[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+    return parent
+
+
+def _label_locally(edges: DataFrame, seed: int, n_edges: int, task_edges: int) -> DataFrame:
+    """Each ``node`` with every ``label`` that a task gave it, and the least of them as ``component``."""
+    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    dealt = (
+        edges.withColumn("rank", F.least(rank_a, rank_b))
+        .hint("rebalance", "rank")
+        .coalesce(max(1, -(-n_edges // task_edges)))
+        .sortWithinPartitions("rank")
+    )
+    labelled = dealt.select("a", "b").mapInArrow(partial(_label_batches, task_edges), "node long, label long")
+    return labelled.withColumn("component", F.min("label").over(Window.partitionBy("node")))
+
+
+def _label_batches(task_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))
+        n_held += len(batch)
+        if n_held >= task_edges:
+            yield _label(held)
+            held, n_held = [], 0
+    if held:
+        yield _label(held)
+
+
+def _label(ends: list[np.ndarray]) -> pa.RecordBatch:
+    nodes, places = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+    return pa.record_batch({"node": nodes, "label": nodes[smallest_reachable(*places.reshape(2, -1), len(nodes))]})

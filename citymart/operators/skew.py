@@ -14,11 +14,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Spark broadcasts the table when its size allows. Beyond that, adaptive execution splits a hot
     key's partition, but only if both sides come straight from a shuffle, which an aggregated table
-    does not. Joining on the hash of the keys as well gives the table that shuffle.
+    does not. Joining on the hash of the keys as well gives the table that shuffle. Rows with a null
+    key match nothing, so they are routed by their other values.
     """
     route = F.xxhash64(*keys)
-    joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
-    return joined.drop("_route")
+    keyless = F.array_contains(F.array(*(F.col(key).isNull() for key in keys)), True)
+    routed = rows.withColumn("_route", F.when(keyless, F.xxhash64(*rows.columns)).otherwise(route))
+    return routed.join(table.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """As :func:`lookup`, for a table that grows with the data: a hot key is split whatever the planner does.
+
+    ``rows`` is read twice. A row of the table is copied only to the salts that its key has in ``rows``.
+    """
+    salted = rows.withColumn("_salt", salt(spread_by))
+    used = salted.groupBy(*keys).agg(salt_mask("_salt").alias("_salts"))
+    copies = used.join(table, list(keys)).withColumn("_salt", each_salt("_salts")).drop("_salts")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(
@@ -35,13 +50,31 @@ def with_group_totals(
     uses, so a small group costs one row and a hot one is shared by many tasks. Groups that fail the
     SQL condition ``having`` or have a null key get no totals.
     """
-    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({', '.join(spread_by)}), {SALTS})"))
+    salted = rows.withColumn("_salt", salt(spread_by))
     groups = salted.groupBy(*keys).agg(
-        *(total.alias(name) for name, total in totals.items()),
-        F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"),
+        *(total.alias(name) for name, total in totals.items()), salt_mask("_salt").alias("_salts")
     )
     if having is not None:
         groups = groups.where(having)
-    used_salts = F.expr(f"filter(sequence(0, {SALTS - 1}), salt -> getbit(_salts, salt) = 1)")
-    copies = groups.select(*keys, *totals, F.explode(used_salts).alias("_salt"))
+    copies = groups.select(*keys, *totals, each_salt("_salts").alias("_salt"))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def salt(spread_by: Sequence[str]) -> Column:
+    return F.expr(f"pmod(hash({', '.join(spread_by)}), {SALTS})")
+
+
+def salt_mask(salt_column: str) -> Column:
+    """The aggregate that notes which salts a group uses."""
+    return F.expr(f"bit_or(shiftleft(1L, {salt_column}))")
+
+
+def each_salt(mask_column: str) -> Column:
+    """One row for each salt of a :func:`salt_mask`. Most masks have one bit, which needs no search."""
+    return F.explode(
+        F.expr(
+            f"""if(bit_count({mask_column}) = 1 AND {mask_column} > 0,
+                   array(cast(bit_count({mask_column} - 1) AS int)),
+                   filter(sequence(0, {SALTS - 1}), salt -> getbit({mask_column}, salt) = 1))"""
+        )
+    )
