@@ -123,6 +123,18 @@ POSTAL_CODES = StructType(
     ]
 )
 
+ADDRESS_REGISTER = StructType(
+    [
+        StructField("address_id", LongType(), nullable=False),
+        StructField("zip", StringType(), nullable=False),
+        StructField("city", StringType(), nullable=False),
+        StructField("street", StringType(), nullable=False),
+        StructField("number", LongType()),
+        StructField("lon", DoubleType()),
+        StructField("lat", DoubleType()),
+    ]
+)
+
 
 def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citymart import schemas
-from citymart.sources.files import FileSystem
 
 TABLES = {
     "listings": schemas.LISTINGS,
@@ -15,10 +14,11 @@ TABLES = {
     "company_uploads": schemas.COMPANY_UPLOADS,
     "company_files": schemas.COMPANY_FILES,
     "postal_codes": schemas.POSTAL_CODES,
+    "address_register": schemas.ADDRESS_REGISTER,
 }
 
-# A file is worth spreading over the cores if each then gets between this little and this much.
-_SPREAD_BYTES_PER_CORE = range(16 * 1024, 128 * 1024 * 1024)
+# The session setting that :func:`read_spread` follows.
+SPREAD_PARTITIONS = "spark.citymart.spreadPartitions"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,11 +34,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table for costly work on each row.
+    """A table for costly work on each row, dealt over as many partitions as :data:`SPREAD_PARTITIONS` says.
 
-    A table in one modest file is often one row group, which only one task can read. Such a table is
-    spread over all cores first. Any other is read as it lies.
+    Unset, the table is read as it lies. Set it where a table is one row group, which only one task can read.
     """
-    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
-    table, size = read_table(spark, data_dir, name), FileSystem(spark, path).file_size(path)
-    return table.repartition(cores) if size and size // cores in _SPREAD_BYTES_PER_CORE else table
+    table, partitions = read_table(spark, data_dir, name), spark.conf.get(SPREAD_PARTITIONS, None)
+    return table.repartition(int(partitions)) if partitions else table
