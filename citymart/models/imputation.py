@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from citymart.functions.addresses import address_key, national_zip
 from citymart.functions.text import city_key, fold
-from citymart.operators.skew import lookup
+from citymart.operators.skew import lookup, salted_lookup
 from citymart.scratch import materialize
 from citymart.sources.archive import read_table
 
@@ -42,7 +42,7 @@ def predict_cities(training: DataFrame, companies: DataFrame) -> DataFrame:
 
     kept = [name for name in companies.columns if name not in ("address", "zip")]
     known_clues = F.filter(_clues(), lambda clue: clue["value"].isNotNull())
-    matched = companies.select(*kept, F.inline_outer(known_clues)).join(rules, ["clue", "value"], "left")
+    matched = salted_lookup(companies.select(*kept, F.inline_outer(known_clues)), rules, ["clue", "value"], kept)
     best = F.min(F.when(F.col("confidence").isNotNull(), F.struct("tier", -F.col("confidence"), rule)))["rule"]
     chosen = matched.groupBy(*kept).agg(best.alias("rule")).withColumn("rule", F.coalesce("rule", default))
     return chosen.selectExpr(*kept, "rule.predicted_city", "coalesce(rule.confidence, 0D) AS confidence")

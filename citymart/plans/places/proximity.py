@@ -1,6 +1,6 @@
 """Listings placed by their coordinates, whatever city their hosts typed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citymart.functions.addresses import clean_zip
@@ -37,12 +37,17 @@ def catchments(
     """Per directory zip with customers: those, and the distinct listings and hosts ``within_km`` of it."""
     places = with_valid_position(directory).select("zip", "lon", "lat").distinct()
     customers = companies.groupBy(clean_zip().alias("zip")).agg(F.count("*").alias("nb_customers"))
-    points = with_valid_position(listings).select("id", "host_id", "lon", "lat")
+    # Dealt by id before the join multiplies them, so that a listing's first row in each zip is found in place.
+    points = with_valid_position(listings).select("id", "host_id", "lon", "lat").repartition("id")
+    is_first = F.row_number().over(Window.partitionBy("id", "zip").orderBy("host_id")) == 1
     supply = (
         join_within(points, places.join(customers, "zip", "semi"), within_km)
         .where("zip IS NOT NULL")
+        .withColumn("is_first", is_first)
+        .groupBy("zip", "host_id")
+        .agg(F.count_if("is_first").alias("n_listings"))
         .groupBy("zip")
-        .agg(F.count_distinct("id").alias("nb_listings"), F.count_distinct("host_id").alias("nb_hosts"))
+        .agg(F.sum("n_listings").alias("nb_listings"), F.count("host_id").alias("nb_hosts"))
     )
     return customers.join(places, "zip", "semi").join(supply, "zip", "left").fillna(0)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citymart.functions.text import fold, trimmed_city_key
 from citymart.operators.similarity import closest_spelling
-from citymart.operators.skew import with_group_totals
+from citymart.operators.skew import lookup, with_group_totals
 from citymart.plans.mart.counts import members
 from citymart.scratch import materialize
 from citymart.sources.archive import read_tables
@@ -29,9 +29,9 @@ def folded_mart(listings: DataFrame, companies: DataFrame) -> DataFrame:
 
     Rows without a name share one null-city row, whichever side they are from.
     """
-    rows = members(listings, companies)
-    ids = rows.select(fold("city").alias("city"), "side", "id").distinct()
-    spellings = rows.select("city").distinct().select(fold("city").alias("city"), F.col("city").alias("spelling"))
+    rows = members(listings, companies).withColumnRenamed("city", "spelling")
+    spellings = materialize(rows.select("spelling").distinct().withColumn("city", fold("spelling")))
+    ids = lookup(rows, spellings, ["spelling"]).select("city", "side", "id").distinct()
     return (
         ids.unionByName(spellings, allowMissingColumns=True)
         .groupBy("city")
