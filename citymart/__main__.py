@@ -16,11 +16,11 @@ from citymart.settings import Settings
 from citymart.sinks.warehouse import Warehouse
 from citymart.sources.archive import read_tables
 from citymart.sources.company_files import list_company_files
-from citymart.streaming.companies import stream_upsert
+from citymart.streaming.companies import publish_companies, stream_upsert
 
 
 def run_daily(arguments: argparse.Namespace) -> int:
-    """Run the daily job for one day or a range. The exit status is 1 if a day got no mart."""
+    """Run the daily job for one day or a range. The exit status is 1 while a day has no mart; then repeat it."""
     warehouse = _warehouse(arguments)
     if arguments.end:
         days = catch_up(warehouse, arguments.start, arguments.end, arguments.rerun, arguments.days_per_step)
@@ -41,7 +41,10 @@ def run_backfill(arguments: argparse.Namespace) -> int:
 
 def run_upsert_stream(arguments: argparse.Namespace) -> int:
     """Merge company files as they arrive, in place of the daily job's merge."""
-    stream_upsert(_warehouse(arguments), arguments.interval).awaitTermination()
+    warehouse = _warehouse(arguments)
+    stream_upsert(warehouse, arguments.interval).awaitTermination()
+    if arguments.publish:
+        publish_companies(warehouse)
     return 0
 
 
@@ -54,7 +57,7 @@ def show_calendar(arguments: argparse.Namespace) -> int:
 
 
 def show_expirable(arguments: argparse.Namespace) -> int:
-    """Print the folders that the daily job no longer needs. Nothing is deleted."""
+    """Print the folders that the jobs no longer need. Nothing is deleted."""
     for folder in expirable_folders(_warehouse(arguments), arguments.keep):
         print(folder)
     return 0
@@ -100,6 +103,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     stream = command("upsert-stream", run_upsert_stream, settings=True)
     stream.add_argument("--interval", help="keep polling this often, as in '5 minutes'; by default take what is there")
+    stream.add_argument("--publish", action="store_true", help="at the end, rewrite the plain company table")
 
     calendar = command("calendar", show_calendar, settings=True)
     calendar.add_argument("--rows", type=int, default=31, help="how many of the latest days to show")

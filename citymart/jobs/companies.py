@@ -2,22 +2,20 @@
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from citymart.functions.dates import is_on
-from citymart.jobs.deliveries import Delivery, Outcome, draft_deliveries
+from citymart.jobs.deliveries import UNREACHABLE, Delivery, Outcome, draft_deliveries
 from citymart.operators.merge import collapse_batches, merge_upsert
 from citymart.plans.companies.records import type_records
-from citymart.schemas import COMPANY_FILE_COLUMNS
 from citymart.sinks.snapshots import Version
 from citymart.sinks.warehouse import Warehouse
 from citymart.sources.company_files import CompanyFile, find_daily_files, read_daily_csv
+from citymart.sources.files import FileSystem
 
 log = logging.getLogger(__name__)
 
@@ -38,25 +36,22 @@ class Merge:
 
 def check_daily_files(warehouse: Warehouse, days: Sequence[date]) -> dict[date, Delivery]:
     """Type and judge the files that exist for ``days``, before any table changes."""
-    return judge_daily_files(warehouse, find_daily_files(warehouse.spark, warehouse.settings.inbox, days))
+    files = find_daily_files(warehouse.spark, warehouse.settings.inbox, set(days))
+    with_bytes = [file for file in files if file.has_bytes]
+    return judge_daily_files(warehouse, files, read_daily_csv(warehouse.spark, with_bytes) if with_bytes else None)
 
 
 def judge_daily_files(
-    warehouse: Warehouse, files: Sequence[CompanyFile], scanned: DataFrame | None = None
+    warehouse: Warehouse, files: Sequence[CompanyFile], records: DataFrame | None
 ) -> dict[date, Delivery]:
-    """Judge each file on its own, all in one pass, and report the rejected ones.
+    """Judge each file on its own, from the ``records`` of them all in one pass, and report the rejected ones.
 
-    A file is rejected if it has no usable header, if a record is bad (see :func:`type_records`),
-    or if an id repeats. A file with a header and no records is accepted. ``scanned`` holds records
-    that a stream has read by the usual header; files with another one are read again by their own.
+    A file is rejected if it has no bytes, if a part is unreadable, if a record is bad (see
+    :func:`type_records`), or if an id repeats. A file with a header and no records is accepted.
     """
-    deliveries = {file.ds: Delivery(faults={file.fault: 1} if file.fault else {}) for file in files}
-    at_hand = [file.ds for file in files if scanned is not None and file.header == COMPANY_FILE_COLUMNS]
-    unread = [file for file in files if not file.fault and file.ds not in at_hand]
-    records = [scanned.where(is_on(at_hand))] if at_hand else []
-    records += [read_daily_csv(warehouse.spark, unread)] if unread else []
-    if records:
-        deliveries |= draft_deliveries(warehouse, type_records(reduce(DataFrame.unionByName, records)), unique="id")
+    deliveries = {file.ds: Delivery(faults={} if file.has_bytes else {"empty": 1}) for file in files}
+    if records is not None:
+        deliveries |= draft_deliveries(warehouse, type_records(records), unique="id")
     for ds, delivery in deliveries.items():
         if delivery.faults:
             log.warning("rejected the company file of %s: %s", ds, delivery.reason)
@@ -68,40 +63,78 @@ def stage_batch(warehouse: Warehouse, ds: date, delivery: Delivery) -> Version |
     return None if delivery.faults else warehouse.company_staging.adopt_snapshot(delivery.folder, ds.isoformat())
 
 
-def merge_staged(warehouse: Warehouse, staged: Sequence[Version]) -> Merge:
-    """Merge consecutive versions of the staging table into the company table, in one rewrite."""
-    merge = _merge_of(warehouse, warehouse.companies.read(), staged)
+def merge_staged(warehouse: Warehouse, staged: Sequence[Version], in_date_order: bool = False) -> Merge:
+    """Merge consecutive versions of the staging table into the company table, in one rewrite.
+
+    With ``in_date_order``, a file that is older than some merged already takes its place before those,
+    as far as the stored versions reach back, and so overwrites nothing newer.
+    """
+    table = warehouse.companies
+    merge = _merge_of(warehouse, table.read(), staged)
     if staged:
-        merge_batches(warehouse, merge.batches, f"staged-{staged[0].number}-{staged[-1].number}")
+        label = f"staged-{staged[0].number}-{staged[-1].number}"
+        if later := in_date_order and merges_after(warehouse, merge.days[0], staged):
+            table.replace_snapshot(merge_upsert(later.before, collapse_batches(later.batches)), label)
+        else:
+            merge_batches(warehouse, merge.batches, label)
     return merge
 
 
 def merge_since(warehouse: Warehouse, version_number: int) -> Merge | None:
     """The latest :func:`merge_staged` after that version of the company table, as the stored versions tell it."""
-    for before, after in reversed(list(pairwise(warehouse.companies.history()))):
-        numbers = _MERGE_LABEL.fullmatch(after.label)
-        if numbers and after.number > version_number:
-            first, last = map(int, numbers.groups())
-            staged = [version for version in warehouse.company_staging.history() if first <= version.number <= last]
+    for before, after, staged in _stored_merges(warehouse):
+        if staged and after.number > version_number:
             return _merge_of(warehouse, warehouse.companies.read_versions([before]), staged)
     return None
 
 
-def upsert_daily_files(warehouse: Warehouse, days: Sequence[date]) -> tuple[list[Outcome], Merge]:
+def merges_after(warehouse: Warehouse, ds: date, also: Sequence[Version] = ()) -> Merge | None:
+    """All merges as one, from the first that took a file dated after ``ds``; None if there is none.
+
+    The search ends at a version that another job wrote or whose files have expired.
+    """
+    since, found = [], None
+    for before, _, staged in _stored_merges(warehouse):
+        if not staged:
+            break
+        since = [*staged, *since]
+        if any(version.label > ds.isoformat() for version in staged):
+            found = before, since
+    if found is None:
+        return None
+    latest = {version.label: version for version in (*found[1], *also)}
+    return _merge_of(warehouse, warehouse.companies.read_versions([found[0]]), [latest[day] for day in sorted(latest)])
+
+
+def upsert_daily_files(
+    warehouse: Warehouse, days: Sequence[date], in_date_order: bool = False
+) -> tuple[list[Outcome], Merge]:
     """Stage the accepted file of each day in turn, and merge them all. Other days are only reported.
 
     Merging is not idempotent: a second merge of a file marks its new companies as updated.
     """
     deliveries = check_daily_files(warehouse, days)
     staged = [stage_batch(warehouse, ds, delivery) for ds, delivery in deliveries.items()]
-    merge = merge_staged(warehouse, [version for version in staged if version])
+    merge = merge_staged(warehouse, [version for version in staged if version], in_date_order)
     return [_outcome(ds, deliveries.get(ds), merge) for ds in days], merge
 
 
-def recall_upsert(warehouse: Warehouse, days: Sequence[date], merge: Merge) -> list[Outcome]:
-    """What :func:`upsert_daily_files` reported for ``days`` when it did ``merge``. No table changes."""
-    deliveries = check_daily_files(warehouse, [ds for ds in days if ds not in merge.days])
-    return [_outcome(ds, deliveries.get(ds), merge) for ds in days]
+def upsert_if_reachable(
+    warehouse: Warehouse, days: Sequence[date], stored: Merge | None, in_date_order: bool
+) -> tuple[list[Outcome], Merge]:
+    """:func:`upsert_daily_files`, with a folder that is not there as an outcome rather than an error.
+
+    If an interrupted run has ``stored`` the merge, no table changes, and its outcomes are only told again.
+    """
+    merge, inbox = stored or merge_staged(warehouse, []), warehouse.settings.inbox
+    open_days = [ds for ds in days if ds not in merge.days]
+    if open_days and not FileSystem(warehouse.spark, inbox).exists(inbox):
+        log.warning("the folder of company files is not there: %s", inbox)
+        return [Outcome(ds, UNREACHABLE, "no such folder") if ds in open_days else Outcome(ds, MERGED) for ds in days], merge
+    if open_days and not stored:
+        return upsert_daily_files(warehouse, days, in_date_order)
+    deliveries = check_daily_files(warehouse, open_days) if open_days else {}
+    return [_outcome(ds, deliveries.get(ds), merge) for ds in days], merge
 
 
 def merge_batches(warehouse: Warehouse, batches: DataFrame, label: str = "batches") -> None:
@@ -119,6 +152,16 @@ def apply_corrections(warehouse: Warehouse, corrections: DataFrame, label: str =
     companies.replace_snapshot(untouched.unionByName(companies.align(restored)), label, bucket_aligned=True)
 
 
+def _stored_merges(warehouse: Warehouse) -> Iterator[tuple[Version, Version, list[Version]]]:
+    """Newest first: each version of the company table, the one before it, and the staged versions that it took."""
+    staging = warehouse.company_staging.history()
+    for before, after in reversed(list(pairwise(warehouse.companies.history()))):
+        numbers = _MERGE_LABEL.fullmatch(after.label)
+        first, last = map(int, numbers.groups()) if numbers else (0, -1)
+        is_stored = bool(staging) and staging[0].number <= first
+        yield before, after, [version for version in staging if is_stored and first <= version.number <= last]
+
+
 def _merge_of(warehouse: Warehouse, before: DataFrame, staged: Sequence[Version]) -> Merge:
     days = [date.fromisoformat(version.label) for version in staged]
     return Merge(days, before, warehouse.company_staging.read_versions(staged))

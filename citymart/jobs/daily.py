@@ -6,13 +6,14 @@ unless one failed; a day without a company file is no failure. No day holds up t
 Days are run in steps. The usual step is one day. A catch-up takes up to a month per step and leaves
 the same tables, but rewrites the company table once and writes all the step's marts in one job.
 
-A step ends with its rows in the run log. Started again after a stop, the job skips the logged days,
-and finishes the interrupted step from its stored merge instead of merging those files twice.
+A step ends with its rows in the run log, which records each load of each day. The job is safe to call
+again: it skips days that have their mart, redoes only the failed loads of the others, and finishes an
+interrupted step from its stored merge instead of merging those files twice.
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from itertools import batched
 
@@ -23,8 +24,9 @@ from citymart.functions.dates import day_range, is_on
 from citymart.jobs import companies, listings
 from citymart.jobs.companies import Merge
 from citymart.jobs.deliveries import Outcome
-from citymart.plans.companies.states import table_growth
-from citymart.plans.mart.history import daily_marts, snapshot_marts
+from citymart.plans.companies.states import merge_counts, running_customers
+from citymart.plans.mart.history import ledger_marts, ledger_snapshot_marts
+from citymart.scratch import workspace
 from citymart.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -44,9 +46,17 @@ class Day:
     listings: Outcome
     companies: Outcome
 
+    @property
+    def has_listings(self) -> bool:
+        return self.listings.status in (listings.LOADED, KEPT)
+
+    @property
+    def has_companies(self) -> bool:
+        return self.companies.status in (companies.MERGED, companies.NO_FILE)
+
     @property
     def is_complete(self) -> bool:
-        return self.listings.status in (listings.LOADED, KEPT) and self.companies.status != companies.REJECTED
+        return self.has_listings and self.has_companies
 
 
 @dataclass(frozen=True)
@@ -65,41 +75,73 @@ def run_day(warehouse: Warehouse, ds: date, rerun: bool = False) -> list[Day]:
 def catch_up(
     warehouse: Warehouse, start: date, end: date, rerun: bool = False, days_per_step: int = DAYS_PER_STEP
 ) -> list[Day]:
-    """Run the days from ``start`` to ``end`` that have not been run, and return what became of them.
+    """Run the days from ``start`` to ``end`` that have no mart yet, and return what became of them.
 
-    With ``rerun``, days that have been run are run again and their files merged again, as is needed
-    after a file has been corrected or has come late.
+    All requested days have their mart exactly if every returned day is complete. With ``rerun``, all days
+    are run again and their files merged again, as is needed for a file that came after a complete run.
     """
     warehouse.ensure_tables()
-    logged = {row.ds for row in warehouse.run_log.read().select("ds").collect()}
-    pending = [ds for ds in day_range(start, end) if rerun or ds not in logged]
+    logged = logged_days(warehouse)
+    earlier = {} if rerun else logged
+    pending = [ds for ds in day_range(start, end) if ds not in earlier or not earlier[ds].is_complete]
     finished = []
     if merge := unlogged_merge(warehouse):
         interrupted = sorted({*merge.days, *(ds for ds in pending if ds < merge.days[-1] and ds not in logged)})
-        finished += close_step(warehouse, load_step(warehouse, interrupted, merge))
+        finished += close_step(warehouse, load_step(warehouse, interrupted, merge, earlier))
         pending = [ds for ds in pending if ds not in interrupted]
     for days in batched(pending, days_per_step):
-        finished += close_step(warehouse, load_step(warehouse, days))
+        step = load_step(warehouse, days, earlier=earlier, in_date_order=not rerun)
+        is_news = [day for day in step.days if day != earlier.get(day.ds)]
+        if is_news:
+            close_step(warehouse, Step(is_news, step.merge))
+        finished += step.days
     return finished
 
 
-def load_step(warehouse: Warehouse, days: Sequence[date], stored: Merge | None = None) -> Step:
-    """Load the inputs of ``days``. ``stored`` is their merge if an interrupted run has done it already."""
-    has_export = warehouse.settings.export is not None
-    extracts = listings.refresh_listings(warehouse, days) if has_export else [Outcome(ds, KEPT) for ds in days]
-    if stored:
-        files, merge = companies.recall_upsert(warehouse, days, stored), stored
-    else:
-        files, merge = companies.upsert_daily_files(warehouse, days)
-    return Step(list(map(Day, days, extracts, files)), merge)
+def logged_days(warehouse: Warehouse) -> dict[date, Day]:
+    """What the run log says of each day."""
+    days = {}
+    for row in warehouse.run_log.read().collect():
+        rows = row.listing_rows if row.listings_status == listings.LOADED else None
+        extract = Outcome(row.ds, row.listings_status, row.listings_reason, rows)
+        days[row.ds] = Day(row.ds, extract, Outcome(row.ds, row.companies_status, row.companies_reason))
+    return days
+
+
+def load_step(
+    warehouse: Warehouse,
+    days: Sequence[date],
+    stored: Merge | None = None,
+    earlier: Mapping[date, Day] | None = None,
+    in_date_order: bool = True,
+) -> Step:
+    """Load the inputs of ``days``, but for those that an ``earlier`` attempt has loaded.
+
+    ``stored`` is their merge if an interrupted run has done it already.
+    """
+    attempts = [earlier[ds] for ds in days if ds in (earlier or {})]
+    extracts = {day.ds: replace(day.listings, skipped=True) for day in attempts if day.has_listings}
+    files = {day.ds: replace(day.companies, skipped=True) for day in attempts if day.has_companies}
+    if to_fetch := [ds for ds in days if ds not in extracts]:
+        has_export = warehouse.settings.export is not None
+        outcomes = listings.refresh_listings(warehouse, to_fetch) if has_export else [Outcome(ds, KEPT) for ds in to_fetch]
+        extracts |= dict(zip(to_fetch, outcomes))
+    to_merge = [ds for ds in days if ds not in files or stored and ds in stored.days]
+    outcomes, merge = companies.upsert_if_reachable(warehouse, to_merge, stored, in_date_order)
+    files |= dict(zip(to_merge, outcomes))
+    return Step([Day(ds, extracts[ds], files[ds]) for ds in days], merge)
 
 
 def close_step(warehouse: Warehouse, step: Step) -> list[Day]:
     """Replace the mart's partition of each complete day, and then log all the step's days."""
     complete = [day.ds for day in step.days if day.is_complete]
-    if complete:
-        warehouse.monitoring.write_clustered(_marts(warehouse, step.merge, complete), complete)
-    rows = small_frame(warehouse.spark, warehouse.run_log.schema, _log_rows(warehouse, step, complete))
+    # A day that is finished after later ones still counts the companies as they stood on it.
+    merge = companies.merges_after(warehouse, step.days[0].ds) or step.merge
+    with workspace(warehouse.spark, "step") as store:
+        counts = store(merge_counts(merge.before, merge.batches))
+        if complete:
+            warehouse.monitoring.write_clustered(_marts(warehouse, running_customers(counts), complete), complete)
+        rows = small_frame(warehouse.spark, warehouse.run_log.schema, _log_rows(warehouse, step, counts, complete))
     # The log has one row per day however large the tables are, so it is rewritten as one file.
     other_days = warehouse.run_log.read().where(~is_on(day.ds for day in step.days))
     label = f"{_LOG_LABEL}{warehouse.companies.current().number}"
@@ -116,25 +158,25 @@ def unlogged_merge(warehouse: Warehouse) -> Merge | None:
     return companies.merge_since(warehouse, accounted_for)
 
 
-def _marts(warehouse: Warehouse, merge: Merge, days: list[date]) -> DataFrame:
+def _marts(warehouse: Warehouse, ledger: DataFrame, days: list[date]) -> DataFrame:
     if warehouse.settings.export is None:
-        return daily_marts(warehouse.listings.read(), merge.before, merge.batches, days)
-    return snapshot_marts(listings.read_extracts(warehouse, days), merge.before, merge.batches, days)
+        return ledger_marts(warehouse.listings.read(), ledger, days)
+    return ledger_snapshot_marts(listings.read_extracts(warehouse, days), ledger, days)
 
 
-def _log_rows(warehouse: Warehouse, step: Step, complete: list[date]) -> list[dict]:
+def _log_rows(warehouse: Warehouse, step: Step, counts: DataFrame, complete: list[date]) -> list[dict]:
     """The run log's rows, with the size of each table at the end of each day."""
-    growth = table_growth(step.merge.before, step.merge.batches).collect()
+    growth = counts.groupBy("ds").sum("n_new", "n_updated").collect()
     mart_rows = dict(warehouse.monitoring.read().where(is_on(complete)).groupBy("ds").count().collect())
     listing_rows = None
     rows = []
     for day in step.days:
         if day.listings.status == listings.LOADED:
             listing_rows = day.listings.rows
-        elif listing_rows is None:
+        elif listing_rows is None or (day.ds - rows[-1]["ds"]).days > 1:
             is_kept = day.listings.status == KEPT
             listing_rows = (warehouse.listings.read() if is_kept else listings.table_before(warehouse, day.ds)).count()
-        gains = [gain for gain in growth if gain.ds is None or gain.ds <= day.ds]
+        gains = [(new, updated) for ds, new, updated in growth if ds is None or ds <= day.ds]
         rows.append(
             {
                 "ds": day.ds,
@@ -144,8 +186,8 @@ def _log_rows(warehouse: Warehouse, step: Step, complete: list[date]) -> list[di
                 "companies_reason": day.companies.reason,
                 "mart_written": day.is_complete,
                 "listing_rows": listing_rows,
-                "company_rows": sum(gain.rows for gain in gains),
-                "updated_rows": sum(gain.updated_rows for gain in gains),
+                "company_rows": sum(new for new, _ in gains),
+                "updated_rows": sum(updated for _, updated in gains),
                 "mart_rows": mart_rows.get(day.ds, 0),
             }
         )

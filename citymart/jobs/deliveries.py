@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from citymart.sinks.warehouse import Warehouse
 
+UNREACHABLE = "unreachable"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -30,15 +32,20 @@ class Delivery:
 
 @dataclass(frozen=True)
 class Outcome:
-    """What became of one input on one day. ``rows`` is the size of a loaded extract."""
+    """What became of one input on one day.
+
+    ``rows`` is the size of a loaded extract. ``skipped`` says that an earlier attempt had this outcome already.
+    """
 
     ds: date
     status: str
     reason: str | None = None
     rows: int | None = None
+    skipped: bool = field(default=False, compare=False)
 
     def __str__(self) -> str:
-        return f"{self.status}, {self.reason}" if self.reason else self.status
+        told = f"{self.status}, {self.reason}" if self.reason else self.status
+        return f"{told} (earlier)" if self.skipped else told
 
 
 def draft_deliveries(warehouse: Warehouse, typed: DataFrame, unique: str | None = None) -> dict[date, Delivery]:

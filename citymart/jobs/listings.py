@@ -3,7 +3,8 @@
 import logging
 import re
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,14 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from citymart import schemas
-from citymart.jobs.deliveries import Delivery, Outcome, draft_deliveries
+from citymart.jobs.deliveries import UNREACHABLE, Delivery, Outcome, draft_deliveries
 from citymart.sinks.landing import land_ndjson, landed_folder
 from citymart.sinks.warehouse import Warehouse
+from citymart.sources.export import SourceUnreachable
+from citymart.sources.lines import count_broken_strings
 from citymart.sources.ndjson import parse_lines, read_ndjson
 
 log = logging.getLogger(__name__)
 
-LOADED, MISSING, REJECTED, UNREACHABLE = "loaded", "missing", "rejected", "unreachable"
+LOADED, MISSING, REJECTED = "loaded", "missing", "rejected"
 
 
 def land_exports(warehouse: Warehouse, days: Sequence[date]) -> dict[date, str]:
@@ -33,20 +36,25 @@ def land_exports(warehouse: Warehouse, days: Sequence[date]) -> dict[date, str]:
 
 
 def check_extracts(warehouse: Warehouse, landed: dict[date, str]) -> dict[date, Delivery]:
-    """Type the landed folders in one scan. A single unusable line rejects its day's extract."""
+    """Type the landed folders in one scan. A single line that was unusable as fetched rejects its day's extract."""
     if not landed:
         return {}
     lines = read_ndjson(warehouse.spark, list(landed.values()), schemas.LISTINGS)
     dated = lines.withColumn("ds", F.to_date(landed_folder(F.col("path")), "yyyyMMdd"))
     # ds ends up in the draft's folder name, so the rows keep a copy for read_extracts.
-    return draft_deliveries(warehouse, dated.selectExpr("ds", "ds AS extracted_on", *schemas.LISTINGS.names, "reason"))
+    extracts = draft_deliveries(warehouse, dated.selectExpr("ds", "ds AS extracted_on", *schemas.LISTINGS.names, "reason"))
+    for ds, folder in landed.items():
+        if broken := count_broken_strings(warehouse.spark, folder):
+            extracts[ds] = replace(extracts[ds], faults=extracts[ds].faults | {"line_break_in_string": broken})
+    return extracts
 
 
 def refresh_listings(warehouse: Warehouse, days: Sequence[date]) -> list[Outcome]:
     """Replace the listings table with the extract of each day in turn.
 
     A day whose export is missing, rejected or out of reach leaves the table as it was. All days
-    are fetched and checked together before the first of them is published.
+    are fetched and checked together before the first of them is published. An extract older than the
+    one in the table is only stored, for the mart of its day.
     """
     landed, errors = _land_what_is_reachable(warehouse, days)
     extracts = check_extracts(warehouse, landed)
@@ -60,14 +68,15 @@ def refresh_listings(warehouse: Warehouse, days: Sequence[date]) -> list[Outcome
             log.warning("rejected the listings of %s: %s", ds, extracts[ds].reason)
             outcomes.append(Outcome(ds, REJECTED, extracts[ds].reason))
         else:
-            warehouse.listings.adopt_snapshot(extracts[ds].folder, ds.isoformat())
+            is_outdated = _is_extract_after(warehouse.listings.current().label, ds)
+            warehouse.listings.adopt_snapshot(extracts[ds].folder, ds.isoformat(), shelve=is_outdated)
             outcomes.append(Outcome(ds, LOADED, rows=extracts[ds].rows))
     return outcomes
 
 
 def read_extracts(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
     """What the listings table held after the refresh of each of ``days``, with that day as ``ds``."""
-    latest = {version.label: version for version in warehouse.listings.history()}
+    latest = {version.label: version for version in warehouse.listings.history(shelved=True)}
     dated = StructType([*schemas.LISTINGS, StructField("extracted_on", DateType())])
     extracts = warehouse.listings.read_versions([latest[ds.isoformat()] for ds in days], dated)
     return extracts.withColumnRenamed("extracted_on", "ds")
@@ -75,11 +84,8 @@ def read_extracts(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
 
 def table_before(warehouse: Warehouse, ds: date) -> DataFrame:
     """The listings table as it last stood without the extract of ``ds`` or of a later day."""
-
-    def is_later_extract(label: str) -> bool:
-        return bool(re.fullmatch(r"\d{4}-\d\d-\d\d", label)) and label >= ds.isoformat()
-
-    earlier = [version for version in warehouse.listings.history() if not is_later_extract(version.label)]
+    day_before = ds - timedelta(days=1)
+    earlier = [version for version in warehouse.listings.history() if not _is_extract_after(version.label, day_before)]
     return warehouse.listings.read_versions(earlier[-1:])
 
 
@@ -101,14 +107,23 @@ def load_usable_lines(warehouse: Warehouse, exports: DataFrame, days: Sequence[d
     )
 
 
+def _is_extract_after(label: str, ds: date) -> bool:
+    return bool(re.fullmatch(r"\d{4}-\d\d-\d\d", label)) and label > ds.isoformat()
+
+
 def _land_what_is_reachable(warehouse: Warehouse, days: Sequence[date]) -> tuple[dict[date, str], dict[date, str]]:
-    """Landed folders and fetch errors by day. If one job for all days fails, each is tried alone."""
+    """Landed folders and fetch errors by day. If one job for all days fails, each is tried alone.
+
+    Any other error, such as a full disk, is raised.
+    """
     try:
         return land_exports(warehouse, days), {}
-    except (OSError, PySparkException, Py4JJavaError) as error:
+    except (SourceUnreachable, PySparkException, Py4JJavaError) as error:
+        if not SourceUnreachable.caused(error):
+            raise
         if len(days) == 1:
-            log.exception("could not fetch the export of %s", days[0])
-            return {}, {days[0]: f"the fetch failed with {type(error).__name__}"}
+            log.warning("could not fetch the export of %s: %s", days[0], error)
+            return {}, {days[0]: "the fetch failed"}
     landed, errors = {}, {}
     for ds in days:
         day_landed, day_errors = _land_what_is_reachable(warehouse, [ds])

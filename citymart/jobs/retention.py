@@ -1,20 +1,28 @@
-"""What the daily job has left behind. The list is for whoever manages the storage; nothing is deleted here."""
+"""What the jobs have left behind. The list is for whoever manages the storage; nothing is deleted here."""
 
 from citymart.jobs.daily import unlogged_merge
+from citymart.sinks.deltas import last_batch_in
 from citymart.sinks.landing import attempts_folder
-from citymart.sinks.warehouse import Warehouse
+from citymart.sinks.warehouse import DELTAS, Warehouse
 from citymart.sources.files import FileSystem
 
 
 def expirable_folders(warehouse: Warehouse, keep: int = 1) -> list[str]:
-    """Old drafts, landing attempts, and table versions before the ``keep`` newest. Ask while no job runs.
+    """Old drafts, landing attempts, folded deltas, and versions before each table's ``keep`` newest.
 
-    An interrupted step resumes from earlier versions, so until it is finished nothing may go.
+    Ask while no job runs. An interrupted step resumes from earlier versions, and a day that waits for a retry
+    needs its stored extract, so until the one is finished nothing may go, and the other is never listed.
     """
     if unlogged_merge(warehouse):
         return []
-    tables = (warehouse.listings, warehouse.company_staging, warehouse.companies, warehouse.run_log)
-    folders = [folder for table in tables for folder in table.superseded_folders(keep)]
+    waiting = tuple(f"-{row.ds}" for row in warehouse.run_log.read().where("NOT mart_written").select("ds").collect())
+    folders = []
+    for table in warehouse.stored_snapshots():
+        is_listings = table.location == warehouse.listings.location
+        folders += [folder for folder in table.superseded_folders(keep) if not (is_listings and folder.endswith(waiting))]
+        deltas, folded = table.location + DELTAS, last_batch_in(table)
+        batches = [name for name in table.filesystem.names(deltas) if name.startswith("batch_id=")]
+        folders += [f"{deltas}/{name}" for name in batches if int(name.removeprefix("batch_id=")) <= folded]
     for parent in (warehouse.drafts_root, attempts_folder(warehouse.settings.landing_root)):
         folders += [f"{parent}/{name}" for name in FileSystem(warehouse.spark, parent).names(parent)]
     return folders

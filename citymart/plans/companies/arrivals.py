@@ -1,10 +1,13 @@
 """Which days have a company file, and whether it came in time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citymart.functions.columns import first_reason
 from citymart.functions.dates import date_keys, file_day
+from citymart.operators.calendar import distinct_days
 from citymart.sources.archive import read_table
 
 # A day's run starts at noon of the next day.
@@ -27,7 +30,7 @@ def batch_calendar(files: DataFrame) -> DataFrame:
         {
             "no_file": ~has_batch,
             "zero_byte": F.col("header") == "",
-            "late": F.col("arrived_at") > F.col("ds").cast("timestamp_ntz") + F.expr(RUN_STARTS_AFTER),
+            "late": _is_late(),
             "on_time": F.lit(True),
         }
     )
@@ -40,6 +43,15 @@ def batch_calendar(files: DataFrame) -> DataFrame:
     )
 
 
+def days_in_time(files: DataFrame) -> list[date]:
+    """The days whose file was there when their run started."""
+    return distinct_days(files.withColumn("ds", file_day(F.col("file_name"))).where(~_is_late()))
+
+
 def company_file_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery calendar of the archived folder listing. A missing listing is an error."""
     return batch_calendar(read_table(spark, data_dir, "company_files"))
+
+
+def _is_late() -> Column:
+    return F.col("arrived_at") > F.col("ds").cast("timestamp_ntz") + F.expr(RUN_STARTS_AFTER)

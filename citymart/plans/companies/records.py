@@ -36,10 +36,10 @@ def staging_rows(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return conform_schema(cleaned, schemas.COMPANY_STAGING, keep)
 
 
-def type_records(records: DataFrame) -> DataFrame:
-    """Records read from CSV files as ``ds``, the ``reason`` why one is bad, and the staging columns."""
-    reason = F.when(F.col("is_malformed"), "malformed").otherwise(record_fault())
-    return staging_rows(records.withColumn("reason", reason), keep=["ds", "reason"])
+def type_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Records read from CSV files as ``keep``, ``ds``, the ``reason`` why one is bad, and the staging columns."""
+    reason = F.coalesce("fault", record_fault())
+    return staging_rows(records.withColumn("reason", reason), keep=[*keep, "ds", "reason"])
 
 
 def record_violations(records: DataFrame) -> DataFrame:

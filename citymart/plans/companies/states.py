@@ -45,23 +45,37 @@ def customer_ledger(companies: DataFrame, batches: DataFrame) -> DataFrame:
         .groupBy("ds", "city")
         .agg(*(F.expr(f"count_if(event = '{event}') AS n_{event}") for event in ("new", "moved_in", "moved_out")))
     )
+    return running_customers(counts)
+
+
+def running_customers(counts: DataFrame) -> DataFrame:
+    """Add each city's ``nb_customers`` to its daily ``n_new``, ``n_moved_in`` and ``n_moved_out``."""
     return counts.withColumn("nb_customers", F.sum(F.expr("n_new + n_moved_in - n_moved_out")).over(timeline("city")))
 
 
-def table_growth(companies: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per batch ``ds``, the ``rows`` that the table gains and those that get their first ``updated_at``.
+def merge_counts(companies: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per city and day, the counts of :func:`customer_ledger` and ``n_updated``, from one scan of the table.
 
-    The starting table's own rows and updated rows are on a null ``ds``.
+    ``n_updated`` counts companies that get their first ``updated_at``. The table itself is on a null ``ds``.
     """
-    starting = companies.select("id", F.col("updated_at").isNotNull().alias("was_updated"))
-    sent = batches.select("id", F.col("created_at").alias("ds")).withColumn("turn", F.row_number().over(timeline("id")))
-    gains = sent.join(starting, "id", "left").selectExpr(
-        "ds",
-        "was_updated IS NULL AND turn = 1 AS is_new",
-        "if(was_updated IS NULL, turn = 2, NOT was_updated AND turn = 1) AS is_first_update",
+    sent = batches.select("id", F.col("created_at").alias("ds"), city_key()).withColumns(
+        {"turn": F.row_number().over(timeline("id")), "earlier": F.lag("city").over(timeline("id"))}
     )
-    return (
-        gains.union(starting.selectExpr("NULL", "true", "was_updated"))
-        .groupBy("ds")
-        .agg(F.count_if("is_new").alias("rows"), F.count_if("is_first_update").alias("updated_rows"))
+    table = companies.select("id", city_key().alias("starting"), F.col("updated_at").isNotNull().alias("was_updated"))
+    steps = sent.join(table, "id", "full").selectExpr(
+        "*",
+        "if(turn = 1, starting, earlier) AS previous",
+        "was_updated IS NULL AND turn <=> 1 AS is_new",
+        "was_updated IS NOT NULL AND coalesce(turn, 1) = 1 AS is_starting",
+        "if(was_updated IS NULL, turn <=> 2, NOT was_updated AND turn <=> 1) AS is_first_update",
+    )
+    moves = "turn IS NOT NULL AND NOT is_new AND city IS DISTINCT FROM previous"
+    events = (
+        ("date(NULL)", "starting", "is_starting", "false", "false", "is_starting AND was_updated"),
+        ("ds", "city", "is_new", moves, "false", "is_first_update"),
+        ("ds", "previous", "false", "false", moves, "false"),
     )
+    flags = ("n_new", "n_moved_in", "n_moved_out", "n_updated")
+    structs = (", ".join(f"{value} AS {name}" for value, name in zip(event, ("ds", "city", *flags))) for event in events)
+    exploded = steps.selectExpr(f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))")
+    return exploded.where(" OR ".join(flags)).groupBy("ds", "city").agg(*(F.count_if(name).alias(name) for name in flags))

@@ -15,12 +15,12 @@ from citymart.plans.mart.counts import customers_per_city, listings_per_city
 from citymart.sources.archive import read_tables
 
 
-def customer_periods(companies: DataFrame, batches: DataFrame) -> DataFrame:
+def customer_periods(ledger: DataFrame) -> DataFrame:
     """Each city's ``nb_customers``, null while it has none, from the day ``since`` to just before ``until``.
 
     A city's periods cover all time: the first has a null ``since``, the last a null ``until``.
     """
-    ledger = customer_ledger(companies, batches).withColumns(
+    ledger = ledger.withColumns(
         {"next_ds": F.lead("ds").over(timeline("city")), "turn": F.row_number().over(timeline("city"))}
     )
     own = "struct(ds AS since, next_ds AS until, nullif(nb_customers, 0) AS nb_customers)"
@@ -29,12 +29,13 @@ def customer_periods(companies: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def daily_marts(listings: DataFrame, companies: DataFrame, batches: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The mart of each of ``days``, with the companies as they stood on it and the same listings on all.
+    """The mart of each of ``days``, with the companies as they stood on it and the same listings on all."""
+    return ledger_marts(listings, customer_ledger(companies, _up_to(batches, days)), days)
 
-    The two sides are joined as periods, and only the result is spread over the days.
-    """
-    periods = customer_periods(companies, _up_to(batches, days))
-    joined = full_join_counts(listings_per_city(listings), periods, ["city"])
+
+def ledger_marts(listings: DataFrame, ledger: DataFrame, days: Sequence[date]) -> DataFrame:
+    """:func:`daily_marts` from a ledger. The sides are joined as periods, and only the result is spread over the days."""
+    joined = full_join_counts(listings_per_city(listings), customer_periods(ledger), ["city"])
     occupied = joined.where(F.coalesce("nb_listings", "nb_customers").isNotNull())
     return _by_day(occupied, days).select(*schemas.MONITORING.names)
 
@@ -46,13 +47,14 @@ def snapshot_marts(
 
     Without ``batches``, the companies are the same on all days.
     """
-    extracted = snapshots.where(is_on(days))
-    listed = count_distinct_by(extracted, ["ds", city_key()], "id", "nb_listings")
-    if batches is None:
-        customers = customers_per_city(companies).withColumn("ds", F.explode(date_array(days)))
-    else:
-        customers = _by_day(customer_periods(companies, _up_to(batches, days)).where("nb_customers IS NOT NULL"), days)
-    return full_join_counts(listed, customers, ["ds", "city"])
+    if batches is not None:
+        return ledger_snapshot_marts(snapshots, customer_ledger(companies, _up_to(batches, days)), days)
+    return _with_extracts(snapshots, customers_per_city(companies).withColumn("ds", F.explode(date_array(days))), days)
+
+
+def ledger_snapshot_marts(snapshots: DataFrame, ledger: DataFrame, days: Sequence[date]) -> DataFrame:
+    """:func:`snapshot_marts` from a ledger."""
+    return _with_extracts(snapshots, _by_day(customer_periods(ledger).where("nb_customers IS NOT NULL"), days), days)
 
 
 def city_customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,11 @@ def city_customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_ledger(*read_tables(spark, data_dir, "companies", "company_batches")).where("ds IS NOT NULL")
 
 
+def _with_extracts(snapshots: DataFrame, customers: DataFrame, days: Sequence[date]) -> DataFrame:
+    listed = count_distinct_by(snapshots.where(is_on(days)), ["ds", city_key()], "id", "nb_listings")
+    return full_join_counts(listed, customers, ["ds", "city"])
+
+
 def _up_to(batches: DataFrame, days: Sequence[date]) -> DataFrame:
     return batches.where(F.col("created_at") <= max(days))
 

@@ -46,7 +46,7 @@ from citymart.replay.companies import (
     company_staging_load,
     company_upload_gate,
 )
-from citymart.replay.daily import daily_run, daily_run_restart, daily_run_status
+from citymart.replay.daily import daily_run, daily_run_restart, daily_run_retry, daily_run_status
 from citymart.replay.listings import listings_export_landing, listings_load_quarantine, listings_refresh
 from citymart.replay.mart import (
     city_monitoring,
@@ -54,6 +54,7 @@ from citymart.replay.mart import (
     monitoring_backfill,
     monitoring_day_rerun,
     monitoring_from_snapshots,
+    monitoring_late_restatement,
 )
 from citymart.replay.streams import (
     city_monitoring_stream,
@@ -107,6 +108,7 @@ __all__ = [
     "company_zip_audit",
     "daily_run",
     "daily_run_restart",
+    "daily_run_retry",
     "daily_run_status",
     "export_facet_counts",
     "export_schema_drift",
@@ -131,6 +133,7 @@ __all__ = [
     "listings_refresh",
     "monitoring_backfill",
     "monitoring_day_rerun",
+    "monitoring_late_restatement",
     "monitoring_from_snapshots",
     "monitoring_reconciliation",
     "region_monitoring",

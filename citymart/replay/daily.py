@@ -1,26 +1,42 @@
 """The daily job over the archived exports and company files."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from citymart.frames import small_frame
+from citymart.functions.dates import day_range
 from citymart.jobs.companies import check_daily_files
-from citymart.jobs.daily import catch_up, load_step
+from citymart.jobs.daily import catch_up, load_step, run_day
+from citymart.jobs.deliveries import Outcome
 from citymart.operators.calendar import distinct_days
 from citymart.replay.inputs import company_inbox, company_warehouse
 from citymart.sinks.warehouse import Warehouse
 from citymart.sources.archive import read_table, table_path
-from citymart.sources.export import ArchivedExport
+from citymart.sources.export import ArchivedExport, SourceUnreachable
+
+ATTEMPTS = (
+    "ds date, attempt int, listings_status string, companies_status string, complete boolean, "
+    "company_rows long, updated_rows long, mart_customers long"
+)
+
+
+@dataclass(frozen=True)
+class ExportOutage:
+    """An export service that does not answer."""
+
+    def read(self, spark: SparkSession, days: Sequence[date], country: str) -> DataFrame:
+        raise SourceUnreachable("the export service is down")
 
 
 def replay_daily_job(spark: SparkSession, data_dir: str) -> Warehouse:
     """Run every day from the first to the last that has an export or a company file."""
-    inbox, file_days = company_inbox(spark, data_dir)
-    export = ArchivedExport(table_path(data_dir, "listing_exports"))
-    warehouse = company_warehouse(spark, data_dir, company_files=inbox, export=export)
-    days = file_days + distinct_days(read_table(spark, data_dir, "listing_exports"))
+    warehouse, days = _deployment(spark, data_dir)
     if days:
-        catch_up(warehouse, min(days), max(days))
+        catch_up(warehouse, days[0], days[-1])
     return warehouse
 
 
@@ -52,3 +68,56 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         catch_up(warehouse.reopen(), days[0], days[-1])
         catch_up(warehouse.reopen(), days[0], days[-1])
     return warehouse.run_log.read().select("ds", "company_rows", "updated_rows", "mart_rows")
+
+
+def daily_run_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An outage drill: run each day twice, with sources out of reach at the first attempt.
+
+    The export is down on even days of the month, and the folder of company files on every third day.
+    Returns what each attempt did, and the stored tables' sizes after it.
+    """
+    warehouse, days = _deployment(spark, data_dir)
+    settings, rows = warehouse.settings, []
+    for ds in days:
+        outage = replace(
+            settings,
+            export=ExportOutage() if ds.day % 2 == 0 else settings.export,
+            company_files=f"{settings.inbox}-unmounted" if ds.day % 3 == 0 else settings.inbox,
+        )
+        for attempt, reachable in enumerate((outage, settings), start=1):
+            (day,) = run_day(Warehouse(spark, reachable), ds) or (None,)
+            if day:
+                sizes = _stored_sizes(warehouse, ds)
+            rows.append(
+                {
+                    "ds": ds,
+                    "attempt": attempt,
+                    "listings_status": _attempt_status(day and day.listings),
+                    "companies_status": _attempt_status(day and day.companies),
+                    "complete": not day or day.is_complete,
+                    **sizes,
+                }
+            )
+    return small_frame(spark, ATTEMPTS, rows)
+
+
+def _deployment(spark: SparkSession, data_dir: str) -> tuple[Warehouse, list[date]]:
+    """A warehouse fed from the archive, and every day from the first to the last with an input."""
+    inbox, file_days = company_inbox(spark, data_dir)
+    export = ArchivedExport(table_path(data_dir, "listing_exports"))
+    warehouse = company_warehouse(spark, data_dir, company_files=inbox, export=export)
+    days = file_days + distinct_days(read_table(spark, data_dir, "listing_exports"))
+    return warehouse, day_range(min(days), max(days)) if days else []
+
+
+def _attempt_status(outcome: Outcome | None) -> str:
+    if outcome is None or outcome.skipped:
+        return "skipped"
+    return "failed" if outcome.status in ("missing", "rejected") else outcome.status
+
+
+def _stored_sizes(warehouse: Warehouse, ds: date) -> dict[str, int]:
+    customers = warehouse.monitoring.read().where(F.col("ds") == ds).select("nb_customers")
+    both = warehouse.companies.read().select("id", "updated_at").unionByName(customers, allowMissingColumns=True)
+    sizes = ("count(id) AS company_rows", "count(updated_at) AS updated_rows", "coalesce(sum(nb_customers), 0) AS mart_customers")
+    return both.selectExpr(*sizes).first().asDict()

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from citymart.functions.dates import file_name
 from citymart.schemas import COMPANY_FILE_COLUMNS
 from citymart.scratch import scratch_folder
-from citymart.sinks.landing import single_line
 from citymart.sinks.warehouse import Warehouse
 from citymart.sources.archive import read_table
 from citymart.sources.company_files import CSV_DIALECT
 from citymart.sources.export import ServedExport
 from citymart.sources.files import FileSystem
+from citymart.sources.lines import write_lines
 
-# One task reads one part, so a large day is cut into many.
-RECORDS_PER_PART = 250_000
+# One task holds one part, so a large day is cut into many.
+RECORDS_PER_PART = 100_000
 
 
 def write_daily_files(records: DataFrame) -> dict[date, str]:
@@ -43,7 +43,7 @@ def deliver_daily_files(spark: SparkSession, files: dict[date, str], inbox: str)
 def mirror_export(exports: DataFrame) -> ServedExport:
     """Lay archived export lines out as a mirror of the service, with a folder per day and country."""
     mirror = scratch_folder(exports.sparkSession, "export-mirror")
-    exports.select("ds", "country", single_line("line")).write.partitionBy("ds", "country").text(mirror)
+    write_lines(exports, mirror, ["ds", "country"])
     return ServedExport((mirror + "/ds={ds}/country={country}",))
 
 

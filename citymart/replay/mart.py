@@ -5,13 +5,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citymart.jobs.companies import merge_batches
 from citymart.jobs.daily import run_day
 from citymart.jobs.mart import backfill, write_mart
+from citymart.jobs.restatement import restate
 from citymart.operators.calendar import distinct_days, spanned_days
+from citymart.plans.companies.arrivals import days_in_time
 from citymart.plans.mart.history import snapshot_marts
-from citymart.replay.inputs import empty_inbox
+from citymart.replay.inputs import company_warehouse, empty_inbox
 from citymart.sinks.warehouse import Warehouse
-from citymart.sources.archive import read_tables
+from citymart.sources.archive import read_table, read_tables
 
 # The logical date on which the archived listings and companies are reported.
 ARCHIVE_DAY = date(2024, 1, 1)
@@ -66,3 +69,15 @@ def monitoring_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
         write_mart(warehouse, days[-1], listings, companies)
         write_mart(warehouse, days[0], listings.where(nothing), companies.where(nothing))
     return warehouse.monitoring.read()
+
+
+def monitoring_late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the tables as runs that missed the late files left them, repair them, and list the changed counts."""
+    listings, companies, batches = read_tables(spark, data_dir, "listings", "companies", "company_batches")
+    warehouse, batch_days = company_warehouse(spark, data_dir), distinct_days(batches, "created_at")
+    missed = sorted(set(batch_days) - set(days_in_time(read_table(spark, data_dir, "company_files"))))
+    merged = batches.where(~F.col("created_at").isin(missed))
+    merge_batches(warehouse, merged)
+    if batch_days:
+        backfill(warehouse, listings, companies, merged, batch_days[0], batch_days[-1])
+    return restate(warehouse, listings, companies, batches, missed, batch_days[-1] if batch_days else None)

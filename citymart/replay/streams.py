@@ -47,7 +47,7 @@ def company_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     for days in (sorted(files)[1::2], sorted(files)[::2]):
         deliver_daily_files(spark, {ds: files[ds] for ds in days}, inbox)
         companies.stream_upsert(warehouse.reopen()).awaitTermination()
-    return warehouse.companies.read()
+    return companies.current_companies(warehouse)
 
 
 def company_move_stream(spark: SparkSession, data_dir: str) -> DataFrame:

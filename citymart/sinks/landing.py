@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 from citymart.functions.dates import folder_name
 from citymart.scratch import unique_name
 from citymart.sources.files import FileSystem
-
-
-def single_line(text: Column | str) -> Column:
-    """``text`` with spaces for CR and LF, which would split it in a file of lines."""
-    return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+from citymart.sources.lines import read_lines, write_lines
 
 
 def attempts_folder(root: str) -> str:
@@ -24,18 +20,18 @@ def land_ndjson(lines: DataFrame, root: str, days: Sequence[date]) -> dict[date,
     """Land the ``line`` values of each ``ds`` in ``days``, and return the folder of each day that has any.
 
     All days are written by one job under ``root/_attempts`` and moved into place once it has
-    succeeded, so a failed fetch publishes nothing. A day's earlier landing moves into the attempt's
-    ``replaced`` folder.
+    succeeded, so a failed fetch publishes nothing. A day's earlier landing stays if the new fetch has no
+    lines, and otherwise moves into the attempt's ``replaced`` folder.
     """
     filesystem = FileSystem(lines.sparkSession, root)
     attempt = f"{attempts_folder(root)}/{unique_name()}"
-    lines.select("ds", single_line("line")).write.partitionBy("ds").text(f"{attempt}/fetched")
+    write_lines(lines, f"{attempt}/fetched", ["ds"])
     landed = {}
     for ds in days:
         folder, fetched = f"{root}/{folder_name(ds)}", f"{attempt}/fetched/ds={ds}"
-        if filesystem.exists(folder):
-            filesystem.move(folder, f"{attempt}/replaced/{folder_name(ds)}")
         if filesystem.exists(fetched):
+            if filesystem.exists(folder):
+                filesystem.move(folder, f"{attempt}/replaced/{folder_name(ds)}")
             filesystem.move(fetched, folder)
             landed[ds] = folder
     return landed
@@ -48,6 +44,4 @@ def landed_folder(path: Column) -> Column:
 
 def read_landed(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The ``folder`` name and ``line`` of everything in the landed ``folders``."""
-    return spark.read.text(list(folders)).select(
-        landed_folder(F.col("_metadata.file_path")).alias("folder"), F.col("value").alias("line")
-    )
+    return read_lines(spark, folders).select(landed_folder(F.col("path")).alias("folder"), "line")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from citymart.sinks.tables import Table
 
 _CREATED = "empty"
-_PUBLISHED = "_PUBLISHED"
+_PUBLISHED, _SHELVED = "_PUBLISHED", "_SHELVED"
 _VERSION_FOLDER = re.compile(r"v(\d+)-b(\d+)-(.+)")
 
 
@@ -74,14 +74,20 @@ class SnapshotTable(Table):
             rows.write.parquet(self._path(version))
         self._publish(version)
 
-    def adopt_snapshot(self, folder: str | None, label: str) -> Version:
-        """Make a folder of Parquet files the table's contents by moving it; None empties the table."""
+    def adopt_snapshot(self, folder: str | None, label: str, shelve: bool = False) -> Version:
+        """Make a folder of Parquet files the table's contents by moving it; None empties the table.
+
+        With ``shelve`` it is only stored among the versions, and readers of the table never see it.
+        """
         if self.buckets:
             raise ValueError(f"{self.name} is bucketed and cannot adopt plain files")
         version = self._next_version(label)
         if folder:
             self.filesystem.move(folder, self._path(version))
-        self._publish(version)
+        if shelve:
+            self.filesystem.touch(f"{self._path(version)}/{_SHELVED}")
+        else:
+            self._publish(version)
         return version
 
     def align(self, df: DataFrame) -> DataFrame:
@@ -99,9 +105,13 @@ class SnapshotTable(Table):
     def has_version(self, label: str) -> bool:
         return any(version.label == label and self._is_published(version) for version in self._versions())
 
-    def history(self) -> list[Version]:
-        """The published versions, oldest first. Only the last is the table."""
-        return [version for version in self._versions() if self._is_published(version)]
+    def history(self, shelved: bool = False) -> list[Version]:
+        """The published versions, oldest first, of which only the last is the table; if asked, shelved ones too."""
+        return [
+            version
+            for version in self._versions()
+            if self._is_published(version) or shelved and self.filesystem.exists(f"{self._path(version)}/{_SHELVED}")
+        ]
 
     def superseded_folders(self, keep: int) -> list[str]:
         """The folders, published or not, from before the ``keep`` newest versions."""
@@ -114,6 +124,9 @@ class SnapshotTable(Table):
         """The rows of ``versions`` together. Adopted files may hold more columns than the table shows."""
         return self.spark.read.schema(schema or self.schema).parquet(*map(self._path, versions))
 
+    def path_of_current(self) -> str:
+        return self._path(self.current())
+
     def _versions(self) -> list[Version]:
         names = filter(None, map(_VERSION_FOLDER.fullmatch, self.filesystem.names(self.location)))
         return [Version(int(name[1]), int(name[2]), name[3]) for name in names]

@@ -118,11 +118,10 @@ class BatchLog(PartitionedTable):
 
     partitions: tuple[StructField, ...] = (BATCH_ID,)
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        return self.spark.table(self.name).where(F.col("batch_id") < batch_id).select(*self.schema.names)
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return self.spark.table(self.name).where(F.col("batch_id") == batch_id).select(*self.schema.names)
+    def batch_ids(self) -> list[int]:
+        """The micro-batches that brought rows, for a log that is partitioned by batch alone."""
+        names = self.filesystem.names(self.location)
+        return sorted(int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id="))
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         self._insert(df.withColumn("batch_id", F.lit(batch_id)))

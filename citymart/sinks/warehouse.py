@@ -1,6 +1,6 @@
 """The tables of one deployment. Each is created, with its namespace, when it is first used."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property
 
@@ -11,8 +11,13 @@ from citymart import schemas
 from citymart.operators.merge import upsert_rows
 from citymart.scratch import scratch_folder, unique_name
 from citymart.settings import Settings
+from citymart.sinks.deltas import DeltaTable
 from citymart.sinks.snapshots import SnapshotTable
 from citymart.sinks.tables import BATCH_ID, BatchLog, DailyTable
+from citymart.sources.files import FileSystem
+
+# What the name of a table's deltas ends with.
+DELTAS = "_deltas"
 
 
 class Warehouse:
@@ -73,6 +78,28 @@ class Warehouse:
         partitions = (schemas.DAY, BATCH_ID) if by_day else (BATCH_ID,)
         return BatchLog(*self._define(name, schema, in_mart=False), partitions).ensure_table()
 
+    def delta_table(
+        self,
+        name: str,
+        schema: StructType | str,
+        delta_schema: StructType | str,
+        fold: Callable[[DataFrame, DataFrame], DataFrame],
+        in_mart: bool = False,
+    ) -> DeltaTable:
+        """A table in buckets of ``id``, to which a stream adds deltas."""
+        base = self.snapshot_table(name, schema, bucket_by="id", in_mart=in_mart)
+        deltas = BatchLog(self.spark, base.name + DELTAS, base.location + DELTAS, schemas.as_struct(delta_schema))
+        return DeltaTable(base, deltas.ensure_table(), fold)
+
+    def stored_snapshots(self) -> list[SnapshotTable]:
+        """Every table on disk that has versions, whichever job wrote it. They are good for listing those only."""
+        filesystem, tables = FileSystem(self.spark, self.settings.warehouse), []
+        for namespace in dict.fromkeys((self.settings.raw_namespace, self.settings.mart_namespace)):
+            folder = f"{self.settings.warehouse}/{namespace}"
+            for name in filesystem.names(folder):
+                tables.append(SnapshotTable(self.spark, f"{namespace}.{name}", f"{folder}/{name}", StructType()))
+        return [table for table in tables if table.current()]
+
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a derived table of the mart's namespace with ``df``, and read it back."""
         table = self.snapshot_table(name, df.schema, in_mart=True)

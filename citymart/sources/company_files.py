@@ -1,32 +1,27 @@
 """The folder in which a day's companies arrive as ``yyyy-MM-dd.csv``.
 
-A quoted field may hold line breaks, so one task reads one file. A sender with too much for that
-delivers a folder of that name with any number of parts, each with the same header.
+A file is read strictly, from its bytes and by its own header; see :mod:`citymart.sources.csv_text`. A
+quoted field may hold line breaks, so one task holds one file whole. A sender with more than some tens
+of megabytes delivers a folder of that name with any number of parts, each with a header of its own.
 """
 
-import csv
-import io
-from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
 from citymart import schemas
 from citymart.frames import small_frame
 from citymart.functions.dates import file_day, file_name
 from citymart.schemas import COMPANY_FILE_COLUMNS
-from citymart.sources.csv_text import has_closed_quotes, raw_fields
+from citymart.sources.csv_text import csv_records
 from citymart.sources.files import Entry, FileSystem
 
+# How to write such files with Spark.
 CSV_DIALECT = {
     "header": "true",
-    "multiLine": "true",
     "escape": '"',
     # Left unset, this is NUL, and NUL characters are then lost from quoted fields.
     "charToEscapeQuoteEscaping": '"',
@@ -34,32 +29,25 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# The header is looked for in this much of a file.
-HEADER_BYTES = 64 * 1024
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+_DAILY_NAME = "????-??-??.csv"
 
 
 @dataclass(frozen=True)
 class CompanyFile:
     ds: date
     path: str
-    header: tuple[str, ...]
+    has_bytes: bool
 
-    @property
-    def fault(self) -> str | None:
-        """Why no record of the file can be read, if so."""
-        if not self.header:
-            return "empty"
-        return None if set(COMPANY_FILE_COLUMNS) <= set(self.header) else "missing_column"
 
-
-def find_daily_files(spark: SparkSession, root: str, days: Collection[date]) -> list[CompanyFile]:
-    """The files that exist for ``days``. A day may lack a file; a missing ``root`` is an error."""
+def find_daily_files(spark: SparkSession, root: str, days: Collection[date] | None = None) -> list[CompanyFile]:
+    """The files that exist for ``days`` (default: any day). A day may lack a file; a missing ``root`` is an error."""
     filesystem = FileSystem(spark, root)
-    wanted = {file_name(ds): ds for ds in days}
+    dated = ((_day_of(entry.name), entry) for entry in filesystem.entries(root))
     return [
-        CompanyFile(wanted[entry.name], entry.path, _header(filesystem, entry))
-        for entry in filesystem.entries(root)
-        if entry.name in wanted
+        CompanyFile(ds, entry.path, bool(_parts(filesystem, entry)))
+        for ds, entry in dated
+        if ds and (days is None or ds in days)
     ]
 
 
@@ -67,53 +55,32 @@ def list_company_files(spark: SparkSession, root: str) -> DataFrame:
     """The folder's ``file_name``, ``arrived_at`` (UTC) and ``header``. A missing ``root`` is an error."""
     filesystem = FileSystem(spark, root)
     listing = [
-        {"file_name": entry.name, "arrived_at": entry.modified_utc, "header": ",".join(_header(filesystem, entry))}
+        {"file_name": entry.name, "arrived_at": entry.modified_utc, "header": _first_line(filesystem, entry)}
         for entry in filesystem.entries(root)
     ]
     return small_frame(spark, schemas.COMPANY_FILES, listing)
 
 
 def read_daily_csv(spark: SparkSession, files: Sequence[CompanyFile]) -> DataFrame:
-    """The records of one or more readable files, as text.
-
-    Columns are bound by each file's own header and others are dropped; files with the same header
-    share a scan. ``ds`` is the day in the file's name, and ``is_malformed`` marks a record with
-    an unclosed quote or with more fields than its header.
-    """
-    paths_by_header = defaultdict(list)
-    for file in files:
-        paths_by_header[file.header].append(file.path)
-    scans = [_scan(spark.read, header, paths) for header, paths in paths_by_header.items()]
-    return reduce(DataFrame.unionByName, scans)
+    """The :func:`daily_records` of one or more files."""
+    return daily_records(_dated(spark.read.format("binaryFile").load([file.path for file in files])))
 
 
 def stream_daily_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Records of daily files as they arrive, as :func:`read_daily_csv` gives them for the usual header."""
+    """The ``ds`` and ``content`` of daily files, or of their parts, as they arrive."""
     if not FileSystem(spark, root).exists(root):
         raise FileNotFoundError(f"no such folder: {root}")
-    arriving = _scan(spark.readStream, COMPANY_FILE_COLUMNS, f"{root}/????-??-??.csv")
-    return arriving.where(F.col("ds").isNotNull())
-
-
-def _scan(reader: DataFrameReader | DataStreamReader, header: Sequence[str], paths: str | list[str]) -> DataFrame:
-    """Files that have this header. All fields are read as text, so zips keep their zeros.
-
-    Spark keeps the text of any record with more or fewer fields than the schema, and that text shows
-    whether it is merely short. An unclosed quote in the last column would swallow the rest of the
-    file unseen, unless it spoils the id or the date. In that case a spare column makes every record short.
-    """
-    wanted = {header.index(name): name for name in COMPANY_FILE_COLUMNS}
-    has_spare = wanted.get(len(header) - 1) not in ("id", "created_at")
-    names = [wanted.get(place, f"_{place}") for place in range(len(header) + has_spare)]
-    reader = reader.schema(StructType([StructField(name, StringType()) for name in (*names, "_uneven")]))
-    scan = reader.options(**CSV_DIALECT, columnNameOfCorruptRecord="_uneven").csv(paths)
-    text = F.col("_uneven")
-    is_broken = ~has_closed_quotes(text) | (F.size(raw_fields(F.regexp_replace(text, r"\A[\r\n]+", ""))) > len(header))
-    return scan.select(
-        _path_day(F.col("_metadata.file_path")).alias("ds"),
-        *COMPANY_FILE_COLUMNS,
-        F.when(text.isNull(), has_spare).otherwise(is_broken).alias("is_malformed"),
-    )
+    arriving = spark.readStream.format("binaryFile").schema(_BINARY_FILES).load(f"{root}/{_DAILY_NAME}")
+    return _dated(arriving).where(F.col("ds").isNotNull())
+
+
+def daily_records(parts: DataFrame) -> DataFrame:
+    """Each record's ``ds``, its fields as text and its ``fault``. An unreadable part gives one row with its fault."""
+    return csv_records(parts, COMPANY_FILE_COLUMNS, keep=["ds"])
+
+
+def _dated(files: DataFrame) -> DataFrame:
+    return files.select(_path_day(F.col("path")).alias("ds"), "content")
 
 
 def _path_day(path: Column) -> Column:
@@ -122,10 +89,29 @@ def _path_day(path: Column) -> Column:
     return file_day(F.regexp_extract(last_two_names, r"(?:^|/)([0-9-]{10}\.csv)(?:/|\z)", 1))
 
 
-def _header(filesystem: FileSystem, entry: Entry) -> tuple[str, ...]:
+def _day_of(name: str) -> date | None:
+    try:
+        ds = date.fromisoformat(name.removesuffix(".csv"))
+    except ValueError:
+        return None
+    return ds if file_name(ds) == name else None
+
+
+def _parts(filesystem: FileSystem, entry: Entry) -> list[Entry]:
     parts = filesystem.entries(entry.path) if entry.is_folder else [entry]
-    first = next((part for part in parts if part.size and not part.is_folder), None)
-    if first is None:
-        return ()
-    text = filesystem.head(first.path, HEADER_BYTES).decode("utf-8-sig", errors="replace")
-    return tuple(next((record for record in csv.reader(io.StringIO(text, newline="")) if record), ()))
+    return [part for part in parts if part.size and not part.is_folder]
+
+
+def _first_line(filesystem: FileSystem, entry: Entry) -> str:
+    """The first line that is not empty, however far into the file it ends."""
+    for part in _parts(filesystem, entry):
+        size = 4096
+        while True:
+            text = filesystem.head(part.path, size).decode("utf-8-sig", errors="replace")
+            line, ended, _ = text.lstrip("\r\n").partition("\n")
+            if ended or size >= part.size:
+                break
+            size *= 4
+        if line:
+            return line.removesuffix("\r")
+    return ""

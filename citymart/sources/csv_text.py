@@ -64,3 +64,41 @@ def parse_csv_files(files: DataFrame, columns: Sequence[str], content: str = "co
     )
     judged = bound.withColumn("fault", fault)
     return judged.select(*files.columns, "fault", F.when(F.col("fault").isNull(), records).alias("records"))
+
+
+def csv_records(files: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per record of files whose ``content`` is bytes: ``keep``, ``columns`` as text, and ``fault``.
+
+    An empty or absent field is null, and a record longer than its header is ``malformed``. A file that cannot
+    be read gives one row with ``bad_encoding`` (it is not UTF-8) or a fault of :func:`parse_csv_files`. Fields
+    are cut only once a file has been split into records, which suits large files.
+    """
+    raw = F.col("content").cast("string")
+    text = F.regexp_replace(raw, r"\A\x{FEFF}", "")
+    # The quantifier at the end takes empty lines along, so only the first and the last match can be empty.
+    lines = F.array_remove(F.regexp_extract_all(text, F.lit(rf"\G({_RECORD})(?:(?:\r?\n)++|\z)"), 1), "")
+    facts = F.struct(lines.alias("_lines"), has_closed_quotes(text).alias("_closed"), F.is_valid_utf8(raw).alias("_utf8"))
+    cut = files.select(*keep, evaluated_once(facts))
+    header = F.transform(raw_fields(F.get("_lines", 0)), unquote)
+    headed = cut.select("*", evaluated_once(F.struct(header.alias("_header"))))
+    places = F.array(*(F.array_position("_header", name).cast("int") - 1 for name in columns))
+    fault = first_reason(
+        {
+            "bad_encoding": ~F.col("_utf8"),
+            "malformed": ~F.col("_closed"),
+            "empty": F.size("_lines") == 0,
+            "missing_column": F.array_contains(places, -1),
+        }
+    )
+    records = F.when(fault.isNull(), F.slice("_lines", 2, F.size("_lines"))).otherwise(F.array(F.lit("")))
+    bound = headed.select(
+        *keep, fault.alias("fault"), places.alias("_places"), F.size("_header").alias("_width"), records.alias("_records")
+    )
+    rows = bound.select(*keep, "fault", "_places", "_width", F.explode("_records").alias("_record"))
+    split = rows.select("*", evaluated_once(F.struct(raw_fields(F.col("_record")).alias("_fields"))))
+    fields = (unquote(F.get("_fields", F.col("_places")[number])) for number in range(len(columns)))
+    return split.select(
+        *keep,
+        *(F.nullif(field, F.lit("")).alias(name) for field, name in zip(fields, columns)),
+        F.coalesce("fault", F.when(F.size("_fields") > F.col("_width"), "malformed")).alias("fault"),
+    )

@@ -1,6 +1,7 @@
 """The listings export: JSON lines from a service, a mirror of it, or the archive.
 
-Executors do the fetching, one task per day and location, and stream what they get in chunks.
+Executors do the fetching. A URL is one task per day, which streams what it gets in chunks; the files of a
+mirror are split and read by Spark.
 """
 
 import http.client
@@ -26,6 +27,7 @@ from citymart import schemas
 from citymart.functions.dates import is_on
 from citymart.operators.conform import refine
 from citymart.sources.files import FileSystem
+from citymart.sources.lines import read_lines
 
 # The service's parameters for a whole export: no row limit, UTC, field names and WGS 84 degrees.
 EXPORT_PARAMETERS = {"limit": "-1", "timezone": "UTC", "use_labels": "false", "epsg": "4326"}
@@ -36,12 +38,19 @@ CONNECT_TIMEOUT_SECONDS = 100
 READ_TIMEOUT_SECONDS = 200
 CHUNK_BYTES = 1024 * 1024
 
-_URL_SCHEMES = ("http:", "https:", "file:")
-
 # Executors receive the fetching code with their tasks and need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class SourceUnreachable(OSError):
+    """The source did not answer, or broke off. Trying again later may help."""
+
+    @classmethod
+    def caused(cls, error: Exception) -> bool:
+        """Whether ``error`` is one, or reports one that was raised in a task."""
+        return isinstance(error, cls) or f"{cls.__name__}: " in str(error)
+
+
 class Export(Protocol):
     def read(self, spark: SparkSession, days: Sequence[date], country: str) -> DataFrame:
         """The ``ds`` and unparsed ``line`` of everything exported for ``country`` on ``days``."""
@@ -74,22 +83,22 @@ def read_export(spark: SparkSession, locations: Sequence[str], days: Sequence[da
     A location is an HTTP(S) URL, or a file or folder of a mirror, and may contain ``{ds}`` and
     ``{country}``. URLs are also sent the country as a filter parameter. Give one location per
     facet value or shard to split a large export over more tasks. A day that a mirror lacks has no
-    lines, but a mirror that is not there at all is an error.
+    lines, but a mirror that is not there at all is unreachable.
     """
     urls, stored = [], defaultdict(list)
     for ds, location in product(days, locations):
         for address in addresses(spark, location, ds, country):
-            if address.startswith(_URL_SCHEMES):
+            if _is_http(address):
                 urls.append((ds, address))
             else:
                 stored[ds].append(address)
-    # Files on a cluster's own storage are left to Spark, which splits them, and to its clients' retries.
-    scans = [spark.read.text(paths).select(F.lit(ds), "value") for ds, paths in stored.items()]
+    # A mirror's failed connections are retried by its file system's client, and then with the task.
+    scans = [read_lines(spark, paths).select(F.lit(ds), "line") for ds, paths in stored.items()]
     return reduce(DataFrame.union, scans, _fetch(spark, urls))
 
 
 def addresses(spark: SparkSession, location: str, ds: date, country: str) -> list[str]:
-    """What to fetch for one day: a URL with the export's parameters, or a mirror's files."""
+    """What to fetch for one day: a URL with the export's parameters, or a mirror's file or folder."""
     dated = location.replace("{ds}", ds.isoformat())
     if _is_http(location):
         url = dated.replace("{country}", urllib.parse.quote(country, safe=""))
@@ -98,16 +107,13 @@ def addresses(spark: SparkSession, location: str, ds: date, country: str) -> lis
     mirror = location.partition("{")[0].rpartition("/")[0]
     filesystem = FileSystem(spark, mirror)
     if not filesystem.exists(mirror):
-        raise FileNotFoundError(f"no such folder: {mirror}")
+        raise SourceUnreachable(f"no such folder: {mirror}")
     path = filesystem.qualified(dated.replace("{country}", country))
-    if not filesystem.exists(path):
-        return []
-    return [path] if filesystem.file_size(path) is not None else [entry.path for entry in filesystem.entries(path)]
+    return [path] if filesystem.exists(path) else []
 
 
 def connect(url: str) -> BinaryIO:
-    escaped = url if _is_http(url) else urllib.parse.quote(url, safe=":/")
-    return urllib.request.build_opener(_Handler).open(escaped, timeout=CONNECT_TIMEOUT_SECONDS)
+    return urllib.request.build_opener(_Handler).open(url, timeout=CONNECT_TIMEOUT_SECONDS)
 
 
 def with_retries(attempt: Callable[[], BinaryIO], pause: Callable[[float], None] = time.sleep) -> BinaryIO:
@@ -135,6 +141,15 @@ def line_chunks(stream: BinaryIO) -> Iterator[list[bytes]]:
         yield [unfinished]
 
 
+def fetched_lines(url: str) -> Iterator[list[bytes]]:
+    """The lines at ``url``, a chunk at a time. Whatever goes wrong on the way is :class:`SourceUnreachable`."""
+    try:
+        with with_retries(partial(connect, url)) as stream:
+            yield from line_chunks(stream)
+    except (OSError, http.client.HTTPException) as error:
+        raise SourceUnreachable(repr(error)) from error
+
+
 def _fetch(spark: SparkSession, urls: list[tuple[date, str]]) -> DataFrame:
     """The lines at each day's URL, with one task per URL."""
 
@@ -142,11 +157,12 @@ def _fetch(spark: SparkSession, urls: list[tuple[date, str]]) -> DataFrame:
         for batch in batches:
             for number in batch["id"].to_pylist():
                 ds, url = urls[number]
-                with with_retries(partial(connect, url)) as stream:
-                    for lines in line_chunks(stream):
-                        yield pa.record_batch({"ds": pa.repeat(ds, len(lines)), "line": pa.array(lines, pa.binary())})
+                for lines in fetched_lines(url):
+                    yield pa.record_batch({"ds": pa.repeat(ds, len(lines)), "line": pa.array(lines, pa.binary())})
 
-    numbers = spark.range(len(urls), numPartitions=max(len(urls), 1))
+    if not urls:
+        return spark.range(0).selectExpr("date(NULL) AS ds", "string(NULL) AS line")
+    numbers = spark.range(len(urls), numPartitions=len(urls))
     return numbers.mapInArrow(download, "ds date, line binary").select("ds", F.col("line").cast("string"))
 
 

@@ -55,6 +55,14 @@ class FileSystem:
                 found.append(Entry(name, f"{folder}/{name}", status.isDirectory(), status.getLen(), modified))
         return sorted(found, key=lambda entry: entry.name)
 
+    def matching(self, pattern: str) -> list[str]:
+        """The files of one folder whose names start like ``pattern``, which ends with its only wildcard."""
+        folder, _, prefix = pattern.removesuffix("*").rpartition("/")
+        if not self.exists(folder) or self.file_size(folder) is not None:
+            return []
+        wanted = self._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
+        return [f"{folder}/{status.getPath().getName()}" for status in self._fs.listStatus(self._path(folder), wanted)]
+
     def head(self, path: str, size: int) -> bytes:
         """The first ``size`` bytes of a file."""
         stream = self._fs.open(self._path(path))

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from citymart.functions.casts import safe_cast_sql
 from citymart.functions.columns import evaluated_once, first_reason
 from citymart.schemas import required_columns
+from citymart.sources.lines import read_lines
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -21,8 +22,7 @@ _STRING_WITH_BRACKET = r'"(?:[{\[]|\\u00[57][bB])'
 
 def read_ndjson(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
     """Files of JSON lines as ``path``, ``line``, the declared columns and ``reason``."""
-    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
-    return parse_lines(lines, schema)
+    return parse_lines(read_lines(spark, [paths] if isinstance(paths, str) else paths), schema)
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -13,54 +13,63 @@ from citymart.jobs.companies import judge_daily_files
 from citymart.jobs.deliveries import Delivery
 from citymart.operators.calendar import distinct_days
 from citymart.operators.merge import collapse_batches, merge_upsert, upsert_rows
-from citymart.scratch import materialize
+from citymart.scratch import workspace
+from citymart.sinks.deltas import DeltaTable, batch_label, last_batch_in
 from citymart.sinks.snapshots import SnapshotTable
 from citymart.sinks.tables import DailyTable
 from citymart.sinks.warehouse import Warehouse
-from citymart.sources.company_files import find_daily_files, stream_daily_csv
-from citymart.streaming.runner import batch_label, is_batch_label, start_stream
+from citymart.sources.company_files import daily_records, find_daily_files, stream_daily_csv
+from citymart.streaming.runner import start_stream, stream_once
 
-# A company's sightings in date order, as moves: those whose city is not the one before, or at first its origin.
+# A company's sightings in date order, as moves: those whose city is not the one before. The first is its origin.
 _MOVES = """
     filter(
-        zip_with(sightings, concat(array(origin), sightings.city),
+        zip_with(sightings, concat(array(string(NULL)), sightings.city),
                  (seen, before) -> struct(seen.created_at AS moved_on, before AS from_city, seen.city AS to_city)),
         step -> step.from_city <> step.to_city)"""
 
 
 def stream_upsert(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Check daily files as they arrive and keep the company table as merging them by date would.
+    """Check daily files as they arrive, and keep :func:`current_companies` as merging them by date would.
 
-    All accepted files are folded into ``company_changes``, and the company table is the table from
-    before the stream with those changes merged in. Folding a file late or twice gives the same
-    result, so a late file never overwrites a newer one. All three tables share their buckets, and
-    only the arriving rows are shuffled.
+    A micro-batch only stores its accepted rows, as a delta of ``company_changes``. Folding a file late or
+    twice gives the same result, so a late file never overwrites a newer one. The plain company table is
+    brought up to date whenever the deltas are compacted, and by :func:`publish_companies`.
 
-    Rejected files are listed in ``rejected_files``. A file must appear whole, and one without a
-    record goes unnoticed. The stream has to be the company table's only writer.
+    Rejected files are listed in ``rejected_files``, also those without bytes or records. A file must appear
+    whole. The stream has to be the company table's only writer.
     """
-    root = warehouse.settings.inbox
-    arriving = stream_daily_csv(warehouse.spark, root)
-    baseline = _baseline(warehouse)
-    changes = warehouse.snapshot_table("company_changes", schemas.COMPANIES, bucket_by="id")
-
-    def apply_files(records: DataFrame, batch_id: int) -> None:
-        records = materialize(records)
-        files = find_daily_files(warehouse.spark, root, distinct_days(records))
-        deliveries = judge_daily_files(warehouse, files, scanned=records)
+    spark, root = warehouse.spark, warehouse.settings.inbox
+    arriving = stream_daily_csv(spark, root)
+    _baseline(warehouse)
+    changes = _company_changes(warehouse)
+
+    def apply_files(parts: DataFrame, batch_id: int) -> None:
+        days = distinct_days(parts)
+        # A file without bytes starts a micro-batch but brings no row, so only the listing shows it.
+        files = [file for file in find_daily_files(spark, root) if file.ds in days or not file.has_bytes]
+        deliveries = judge_daily_files(warehouse, files, daily_records(parts) if days else None)
         _record_rejections(warehouse, deliveries)
         folders = [delivery.folder for delivery in deliveries.values() if delivery.folder and not delivery.faults]
-        if not folders:
-            return
-        accepted = changes.align(warehouse.spark.read.schema(schemas.COMPANY_STAGING).parquet(*folders))
-        folded = collapse_batches(changes.read().unionByName(accepted, allowMissingColumns=True))
-        changes.replace_snapshot(folded, batch_label(batch_id), bucket_aligned=True)
-        current = merge_upsert(baseline.read(), changes.read())
-        warehouse.companies.replace_snapshot(current, batch_label(batch_id), bucket_aligned=True)
+        if folders:
+            changes.append(spark.read.schema(schemas.COMPANY_STAGING).parquet(*folders), batch_id)
+        _publish_compacted(warehouse, changes)
 
     return start_stream(warehouse, "company_upsert", arriving, apply_files, interval)
 
 
+def current_companies(warehouse: Warehouse) -> DataFrame:
+    """The company table with everything that :func:`stream_upsert` has accepted so far."""
+    return merge_upsert(_baseline(warehouse).read(), _company_changes(warehouse).read())
+
+
+def publish_companies(warehouse: Warehouse) -> None:
+    """Bring the plain company table up to :func:`current_companies`. Call it while the stream is stopped."""
+    changes = _company_changes(warehouse)
+    changes.compact()
+    _publish_compacted(warehouse, changes)
+
+
 def rejected_files(warehouse: Warehouse) -> DailyTable:
     return warehouse.daily_table("rejected_files", "ds date, reason string")
 
@@ -70,29 +79,22 @@ def stream_moves(
 ) -> StreamingQuery:
     """Keep ``company_moves``: every time that a company turns up in another city than it was last in.
 
-    The state is each company's dated cities, at most one per day. A late batch can undo or renumber
-    moves, so the moves of every company that a micro-batch touches are derived again and replaced.
-    ``starting`` is the company table before all batches.
+    The state is each company's dated cities, at most one per day, and undated its city in ``starting``, the
+    table before all batches. A late batch can undo or renumber moves, so a micro-batch stores all moves of
+    each company that it touches, and those replace the company's earlier ones.
     """
-    moves = company_moves(warehouse)
-    origins = starting.where("city IS NOT NULL").select("id", city_key().alias("origin"))
-
-    def apply_sightings(touched: DataFrame, batch_id: int) -> None:
-        touched = materialize(touched)
-        # The semi join can broadcast a small batch, so that the company table is not shuffled for it.
-        histories = touched.join(origins.join(touched, "id", "semi"), "id", "left")
-        derived = histories.selectExpr("id", f"posexplode({_MOVES}) AS (place, move)")
-        numbered = derived.selectExpr("id", "move.*", "place + 1 AS move_no")
-        moves.replace_snapshot(moves.read().join(touched, "id", "anti").unionByName(numbered), batch_label(batch_id))
-
+    origins = stream_once(warehouse, "company_moves_start", starting.where("city IS NOT NULL").select("id", "city"))
+    seen = batches.where("city IS NOT NULL").select("id", "city", "created_at").unionByName(origins, True)
     sightings = F.sort_array(F.collect_set(F.struct("created_at", city_key())))
-    per_company = batches.where("city IS NOT NULL").groupBy("id").agg(sightings.alias("sightings"))
-    return start_stream(warehouse, "company_moves", per_company, apply_sightings, interval)
+    per_company = seen.groupBy("id").agg(sightings.alias("sightings"))
+    moves = per_company.where("size(sightings) > 1").selectExpr("id", f"{_MOVES} AS moves")
+    return start_stream(warehouse, "company_moves", moves, company_moves(warehouse).append, interval)
 
 
-def company_moves(warehouse: Warehouse) -> SnapshotTable:
+def company_moves(warehouse: Warehouse) -> DeltaTable:
     columns = "id long, moved_on date, from_city string, to_city string, move_no int"
-    return warehouse.snapshot_table("company_moves", columns, in_mart=True)
+    delta = "id long, moves array<struct<moved_on: date, from_city: string, to_city: string>>"
+    return warehouse.delta_table("company_moves", columns, delta, _fold_moves, in_mart=True)
 
 
 def stream_weekly_activity(warehouse: Warehouse, batches: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -116,7 +118,8 @@ def stream_weekly_activity(warehouse: Warehouse, batches: DataFrame, interval: s
     )
 
     def apply_totals(changed: DataFrame, batch_id: int) -> None:
-        activity.replace_snapshot(upsert_rows(activity.read(), materialize(changed), keys), batch_label(batch_id))
+        with workspace(warehouse.spark, "activity") as store:
+            activity.replace_snapshot(upsert_rows(activity.read(), store(changed), keys), batch_label(batch_id))
 
     return start_stream(warehouse, "weekly_activity", totals, apply_totals, interval)
 
@@ -126,6 +129,25 @@ def weekly_activity(warehouse: Warehouse) -> SnapshotTable:
     return warehouse.snapshot_table("weekly_activity", columns, in_mart=True)
 
 
+def _fold_moves(moves: DataFrame, deltas: DataFrame) -> DataFrame:
+    latest = deltas.groupBy("id").agg(F.max_by("moves", "batch_id").alias("moves"))
+    numbered = latest.selectExpr("id", "posexplode(moves) AS (place, move)").selectExpr("id", "move.*", "place + 1 AS move_no")
+    return moves.join(latest, "id", "anti").unionByName(numbered)
+
+
+def _company_changes(warehouse: Warehouse) -> DeltaTable:
+    def fold(changes: DataFrame, deltas: DataFrame) -> DataFrame:
+        return collapse_batches(changes.unionByName(deltas.drop("batch_id"), allowMissingColumns=True))
+
+    return warehouse.delta_table("company_changes", schemas.COMPANIES, schemas.COMPANY_STAGING, fold)
+
+
+def _publish_compacted(warehouse: Warehouse, changes: DeltaTable) -> None:
+    if (batch_id := last_batch_in(changes.base)) > last_batch_in(warehouse.companies):
+        current = merge_upsert(_baseline(warehouse).read(), changes.base.read())
+        warehouse.companies.replace_snapshot(current, batch_label(batch_id), bucket_aligned=True)
+
+
 def _baseline(warehouse: Warehouse) -> SnapshotTable:
     """A copy of the company table as the stream found it on its very first start."""
     baseline = warehouse.snapshot_table("company_baseline", schemas.COMPANIES, bucket_by="id")
@@ -133,7 +155,7 @@ def _baseline(warehouse: Warehouse) -> SnapshotTable:
     label = f"copy-of-{current.number}"
     if not baseline.is_written():
         baseline.replace_snapshot(warehouse.companies.read(), label)
-    elif not (is_batch_label(current.label) or baseline.has_version(label)):
+    elif not (last_batch_in(warehouse.companies) >= 0 or baseline.has_version(label)):
         raise RuntimeError(f"another job has written {warehouse.companies.name}; the stream would undo its changes")
     return baseline
 
@@ -141,5 +163,7 @@ def _baseline(warehouse: Warehouse) -> SnapshotTable:
 def _record_rejections(warehouse: Warehouse, deliveries: dict[date, Delivery]) -> None:
     table = rejected_files(warehouse)
     rows = [{"ds": ds, "reason": delivery.reason} for ds, delivery in deliveries.items() if delivery.faults]
+    recorded = table.days()
+    rows = [row for row in rows if row["ds"] not in recorded or deliveries[row["ds"]].folder]
     if rows:
         table.write_clustered(small_frame(warehouse.spark, table.schema, rows), [row["ds"] for row in rows])

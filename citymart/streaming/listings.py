@@ -10,12 +10,12 @@ from citymart.functions.dates import is_on
 from citymart.functions.text import city_key
 from citymart.operators.calendar import distinct_days
 from citymart.operators.conform import refine
-from citymart.scratch import materialize
-from citymart.sinks.snapshots import SnapshotTable
+from citymart.scratch import workspace
+from citymart.sinks.deltas import DeltaTable
 from citymart.sinks.tables import BatchLog, DailyTable
 from citymart.sinks.warehouse import Warehouse
 from citymart.sources.ndjson import parse_lines
-from citymart.streaming.runner import batch_label, start_stream
+from citymart.streaming.runner import start_stream
 
 # What the register keeps of a listing's latest row.
 LATEST_COLUMNS = ("ds", "updated_date", "host_id", "city")
@@ -31,11 +31,12 @@ def stream_export_counts(warehouse: Warehouse, lines: DataFrame, interval: str |
     seen = warehouse.batch_log("export_listings", "ds date, city string, id long, n_lines long", by_day=True)
 
     def apply_lines(parsed: DataFrame, batch_id: int) -> None:
-        parsed = materialize(parsed)
-        quarantine.write_batch(parsed.where("reason IS NOT NULL"), batch_id)
-        usable = parsed.where("reason IS NULL")
-        seen.write_batch(usable.groupBy("ds", "city", "id").agg(F.count("*").alias("n_lines")), batch_id)
-        days = distinct_days(usable)
+        with workspace(warehouse.spark, "lines") as store:
+            parsed = store(parsed)
+            quarantine.write_batch(parsed.where("reason IS NOT NULL"), batch_id)
+            usable = parsed.where("reason IS NULL")
+            seen.write_batch(usable.groupBy("ds", "city", "id").agg(F.count("*").alias("n_lines")), batch_id)
+            days = distinct_days(usable)
         recounted = (
             seen.read()
             .where(is_on(days))
@@ -61,30 +62,17 @@ def export_quarantine(warehouse: Warehouse) -> BatchLog:
 def stream_registry(warehouse: Warehouse, snapshots: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``listing_registry``: every listing ever extracted, with its days and its latest host and city.
 
-    The register's rows and the arriving ones are reduced by a set union and a minimum, so a late or
-    repeated extract cannot overwrite a newer one. The register is bucketed and is not shuffled.
+    A micro-batch only stores its own rows. They are folded with the register by a set union and a minimum,
+    so a late or repeated extract cannot overwrite a newer one, and the bucketed register is not shuffled.
     """
-    registry = _registry(warehouse)
-    ranking = ranking_keys(highest=["unix_date(ds)", "unix_date(updated_date)"], lowest=["host_id", "city"])
-    ranked_row = F.struct(*ranking, *LATEST_COLUMNS)
-
-    def apply_extracts(rows: DataFrame, batch_id: int) -> None:
-        arrived = rows.groupBy("id").agg(F.collect_set("ds").alias("new_days"), F.min(ranked_row).alias("new_row"))
-        stored = registry.read().select("id", "days", ranked_row.alias("row"))
-        merged = stored.join(arrived, "id", "full").selectExpr(
-            "id",
-            "array_union(coalesce(days, array()), coalesce(new_days, array())) AS days",
-            *(f"least(row, new_row).{name} AS {name}" for name in LATEST_COLUMNS),
-        )
-        registry.replace_snapshot(merged, batch_label(batch_id), bucket_aligned=True)
-
     needed = snapshots.select("id", *LATEST_COLUMNS)
-    return start_stream(warehouse, "listing_registry", needed, apply_extracts, interval)
+    return start_stream(warehouse, "listing_registry", needed, listing_registry(warehouse).append, interval)
 
 
 def read_registry(warehouse: Warehouse) -> DataFrame:
     """The register for readers. A listing is ``online`` if it is in the latest extract seen so far."""
-    stored = _registry(warehouse).read()
+    registry = listing_registry(warehouse)
+    stored, days = registry.read(), registry.base.read().select("ds").union(registry.deltas.read().select("ds"))
     return stored.select(
         "id",
         F.array_min("days").alias("first_ds"),
@@ -92,10 +80,23 @@ def read_registry(warehouse: Warehouse) -> DataFrame:
         F.size("days").cast("long").alias("n_extracts"),
         "host_id",
         "city",
-        (F.col("ds") == stored.agg(F.max("ds")).scalar()).alias("online"),
+        (F.col("ds") == days.agg(F.max("ds")).scalar()).alias("online"),
+    )
+
+
+def listing_registry(warehouse: Warehouse) -> DeltaTable:
+    latest = "ds date, updated_date date, host_id long, city string"
+    return warehouse.delta_table(
+        "listing_registry", f"id long, days array<date>, {latest}", f"id long, {latest}", _fold_extracts, in_mart=True
     )
 
 
-def _registry(warehouse: Warehouse) -> SnapshotTable:
-    columns = "id long, days array<date>, ds date, updated_date date, host_id long, city string"
-    return warehouse.snapshot_table("listing_registry", columns, bucket_by="id", in_mart=True)
+def _fold_extracts(registry: DataFrame, rows: DataFrame) -> DataFrame:
+    ranking = ranking_keys(highest=["unix_date(ds)", "unix_date(updated_date)"], lowest=["host_id", "city"])
+    ranked_row = F.struct(*ranking, *LATEST_COLUMNS)
+    arrived = rows.groupBy("id").agg(F.collect_set("ds").alias("new_days"), F.min(ranked_row).alias("new_row"))
+    return registry.select("id", "days", ranked_row.alias("row")).join(arrived, "id", "full").selectExpr(
+        "id",
+        "array_union(coalesce(days, array()), coalesce(new_days, array())) AS days",
+        *(f"least(row, new_row).{name} AS {name}" for name in LATEST_COLUMNS),
+    )

@@ -1,26 +1,30 @@
 """The city mart kept current from streams of listings and company batches.
 
-A log records every placement of an id in a city, and every withdrawal of one, as +1 or -1. A
-micro-batch looks up only its own ids there and adds its changes to the stored counts, so it neither
-rewrites nor recounts what came before.
+Where each id is placed lives in the stream's state store. A micro-batch emits the ids that it touches, as
++1 for a new placement and -1 for the one that it ends, and those changes are added to the stored counts.
+So it neither reads nor recounts what came before.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citymart.functions.text import city_key
 from citymart.operators.counts import full_join_counts
-from citymart.scratch import materialize
+from citymart.scratch import workspace
+from citymart.sinks.deltas import batch_label, last_batch_in
 from citymart.sinks.snapshots import SnapshotTable
 from citymart.sinks.warehouse import Warehouse
-from citymart.streaming.runner import batch_label, start_stream
+from citymart.streaming.runner import start_stream, stream_once
 
 # A placement's side is the column of the mart that counts it.
 LISTED, SERVED = "nb_listings", "nb_customers"
 
-# The log's batch for the company table from before the streams.
-_STARTING_BATCH = -1
+# A company's placement now, and before this micro-batch. A row without a date is older than any with one.
+_COMPANY_CHANGES = """
+    array(struct(array_max(sightings).city AS city, 1 AS change),
+          transform(array(array_max(filter(sightings, seen -> seen.arrived != now))),
+                    before -> struct(before.city AS city, if(before IS NULL, 0, -1) AS change))[0])"""
 
 
 def stream_city_mart(
@@ -31,63 +35,43 @@ def stream_city_mart(
     ``starting`` is the company table before all batches; it is read only on the very first start.
     """
     mart = live_monitoring(warehouse)
-    log = warehouse.batch_log("city_placements", "side string, id long, city string, as_of date, change int")
-
-    def record(changes: DataFrame, batch_id: int) -> None:
-        log.write_batch(changes, batch_id)
-        mart.replace_snapshot(_add_changes(mart.read(), log.read_batch(batch_id)), batch_label(batch_id))
+    # Every row of a micro-batch gets the same time, and gets it again if the batch is repeated.
+    arrived = F.current_timestamp().alias("arrived")
+    origins = stream_once(warehouse, "live_monitoring_start", starting.select("id", "city"))
+    companies = batches.select("id", "city", "created_at").unionByName(origins, allowMissingColumns=True)
+    sightings = companies.select(F.lit(SERVED).alias("side"), "id", F.struct("created_at", city_key(), arrived).alias("seen"))
+    listed = listings.select(F.lit(LISTED).alias("side"), "id", city_key(), arrived)
+    placements = (
+        listed.unionByName(sightings, allowMissingColumns=True)
+        .groupBy("side", "id", "city")
+        .agg(F.collect_set("seen").alias("sightings"), F.min("arrived").alias("first_listed"))
+        .withColumn("now", F.current_timestamp())
+    )
 
-    def apply_rows(rows: DataFrame, batch_id: int) -> None:
-        # Adding is not idempotent, so a batch that the mart already holds is skipped.
-        if not mart.has_version(batch_label(batch_id)):
-            arrived = materialize(rows.groupBy("side", "id", "city").agg(F.max("as_of").alias("as_of")))
-            known = log.read_before(batch_id).where("change > 0").join(arrived, ["side", "id"], "semi")
-            record(_new_listings(arrived, known).unionByName(_company_moves(arrived, known)), batch_id)
+    def apply_placements(touched: DataFrame, batch_id: int) -> None:
+        with workspace(warehouse.spark, "placements") as store:
+            changes = store(_changes(touched))
+            # Adding is not idempotent, so a batch that the mart already holds only restores the state.
+            if batch_id > last_batch_in(mart):
+                mart.replace_snapshot(_add_changes(mart.read(), changes), batch_label(batch_id))
 
-    if not mart.is_written():
-        record(_placements(starting, SERVED).withColumn("change", F.lit(1)), _STARTING_BATCH)
-    both = _placements(listings, LISTED).union(_placements(batches, SERVED, as_of=F.col("created_at")))
-    return start_stream(warehouse, "live_monitoring", both, apply_rows, interval)
+    return start_stream(warehouse, "live_monitoring", placements, apply_placements, interval)
 
 
 def live_monitoring(warehouse: Warehouse) -> SnapshotTable:
     return warehouse.snapshot_table("live_monitoring", f"city string, {LISTED} long, {SERVED} long", in_mart=True)
 
 
-def _placements(rows: DataFrame, side: str, as_of: Column | None = None) -> DataFrame:
-    """A placement without a date is older than any that has one."""
-    return rows.select(F.lit(side).alias("side"), "id", city_key(), F.lit(as_of).cast("date").alias("as_of"))
-
-
-def _of_side(rows: DataFrame, side: str) -> DataFrame:
-    return rows.where(F.col("side") == side)
-
-
-def _new_listings(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    new, old = _of_side(arrived, LISTED).alias("new"), _of_side(known, LISTED).alias("old")
-    return new.join(old, F.expr("new.id = old.id AND new.city <=> old.city"), "anti").withColumn("change", F.lit(1))
-
-
-def _company_moves(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """+1 for each company's new placement and -1 for its old one, unless the old one is the later."""
-
-    def latest(rows: DataFrame, name: str) -> DataFrame:
-        return _of_side(rows, SERVED).groupBy("id").agg(F.max(F.struct("as_of", "city")).alias(name))
-
-    compared = latest(arrived, "new").join(latest(known, "old"), "id", "left")
-    changes = F.array(F.col("new").withField("change", F.lit(1)), F.col("old").withField("change", F.lit(-1)))
-    return (
-        compared.where("coalesce(new.as_of > old.as_of, true)")
-        .select(F.lit(SERVED).alias("side"), "id", F.inline(changes))
-        .where("change IS NOT NULL")
-    )
+def _changes(touched: DataFrame) -> DataFrame:
+    new_listing = "array(struct(city, if(first_listed = now, 1, 0) AS change))"
+    changes = touched.selectExpr("side", f"inline(if(side = '{LISTED}', {new_listing}, {_COMPANY_CHANGES}))")
+    return changes.groupBy("city", "side").agg(F.sum("change").alias("change"))
 
 
 def _add_changes(mart: DataFrame, changes: DataFrame) -> DataFrame:
-    counts = mart.unpivot("city", [LISTED, SERVED], "side", "change")
-    terms = counts.unionByName(changes.select("city", "side", "change"))
+    terms = mart.unpivot("city", [LISTED, SERVED], "side", "change").unionByName(changes)
 
     def totals(side: str) -> DataFrame:
-        return _of_side(terms, side).groupBy("city").agg(F.sum("change").alias(side)).where(f"{side} > 0")
+        return terms.where(F.col("side") == side).groupBy("city").agg(F.sum("change").alias(side)).where(f"{side} > 0")
 
     return full_join_counts(totals(LISTED), totals(SERVED), ["city"])

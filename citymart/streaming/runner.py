@@ -34,9 +34,9 @@ def start_stream(
     )
 
 
-def batch_label(batch_id: int) -> str:
-    return f"stream-{batch_id}"
-
-
-def is_batch_label(label: str) -> bool:
-    return label.startswith("stream-")
+def stream_once(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """A stream that brings ``rows`` in its first micro-batch, from a copy made on the very first start."""
+    copy = warehouse.snapshot_table(name, rows.schema)
+    if not copy.is_written():
+        copy.replace_snapshot(rows, "start")
+    return warehouse.spark.readStream.schema(rows.schema).parquet(copy.path_of_current())

@@ -5,12 +5,14 @@ from random import Random
 import pytest
 
 from citymart import schemas
-from citymart.jobs.companies import check_daily_files
+from citymart.jobs.companies import check_daily_files, upsert_daily_files
+from citymart.jobs.uploads import ingest_uploads
 from citymart.plans.companies.arrivals import batch_calendar
 from citymart.replay.inputs import deliver_daily_files, write_daily_files
 from citymart.schemas import COMPANY_FILE_COLUMNS
 from citymart.sources.company_files import find_daily_files, list_company_files, read_daily_csv
-from citymart.sources.csv_text import parse_csv_files
+from citymart.sources.csv_text import csv_records, parse_csv_files
+from citymart.streaming.companies import current_companies, rejected_files, stream_upsert
 from tests.support import HEADER, bag, day, frame, rows, write_company_file
 
 
@@ -66,6 +68,16 @@ def test_files_in_a_column_are_read_as_by_hand(spark):
     assert {row.content: (row.fault, row.records) for row in parsed.collect()} == {
         text: expected_reading(text) for text in texts
     }
+    files = frame(spark, "text string, content binary", [(text, text.encode()) for text in texts])
+    read = {text: [] for text in texts}
+    for row in csv_records(files, ["a", "b"], keep=["text"]).collect():
+        read[row.text].append(row)
+    for text, found in read.items():
+        fault, records = expected_reading(text)
+        if fault:
+            assert any(row.fault for row in found)
+        else:
+            assert [(row.a, row.b, row.fault) for row in found] == [(a or None, b or None, None) for a, b in records]
 
 
 def test_long_files_and_fields_are_read_whole(spark):
@@ -82,7 +94,7 @@ def test_records_survive_a_round_trip_through_daily_files(spark, inbox):
     archived = frame(spark, schemas.COMPANY_RECORDS, records)
     deliver_daily_files(spark, write_daily_files(archived), str(inbox))
     read = read_daily_csv(spark, find_daily_files(spark, str(inbox), [day(2), day(3)]))
-    assert rows(read) == rows(archived.selectExpr("ds", *COMPANY_FILE_COLUMNS, "false"))
+    assert rows(read) == rows(archived.selectExpr("ds", *COMPANY_FILE_COLUMNS, "string(NULL)"))
 
 
 def test_each_file_is_bound_by_its_own_header(spark, inbox):
@@ -92,9 +104,9 @@ def test_each_file_is_bound_by_its_own_header(spark, inbox):
     )
     read = read_daily_csv(spark, find_daily_files(spark, str(inbox), [day(2), day(3), day(4)]))
     assert rows(read) == bag(
-        (day(2), "1", "1, Rue\nHaute", "Nice", " 06000", "2024-01-02", False),
-        (day(2), "2", "short", None, None, None, False),
-        (day(3), "3", "a", "Bourg", "01000", "2024-01-03", False),
+        (day(2), "1", "1, Rue\nHaute", "Nice", " 06000", "2024-01-02", None),
+        (day(2), "2", "short", None, None, None, None),
+        (day(3), "3", "a", "Bourg", "01000", "2024-01-03", None),
     )
 
 
@@ -129,6 +141,56 @@ def test_one_bad_record_rejects_its_file_and_no_other(warehouse, inbox):
     }
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_files_are_read_strictly_by_the_job_and_by_the_stream(warehouse, inbox, streamed):
+    files = {
+        "2024-01-02.csv/a": f"{HEADER}\n1,a,Nice,06000,2024-01-02\n".encode(),
+        "2024-01-02.csv/b": b"id,address,zip,city,created_at\n2,a,75001,Paris,2024-01-02\n",
+        "2024-01-03.csv": b"id,address,zip,created_at,city\n3,a,64000,2024-01-03,Pau\r\n",
+        "2024-01-04.csv": f"{HEADER}\r\n4,a,Pau,1,2024-01-04\n5,a,Pau,1,2024-01-04\r\n".encode(),
+        "2024-01-05.csv": f"{HEADER}\n6,a,Évry,1,2024-01-05\n".encode("latin-1"),
+        "2024-01-06.csv": b"\n" * 70_000 + f"{'x' * 70_000},{HEADER}\n,7,a,Évry,1,2024-01-06".encode(),
+        "2024-01-07.csv": b"",
+        "2024-01-08.csv": b"id,city\n",
+    }
+    for name, content in files.items():
+        (inbox / name).parent.mkdir(exist_ok=True)
+        (inbox / name).write_bytes(content)
+    if streamed:
+        stream_upsert(warehouse).awaitTermination()
+        table, rejected = current_companies(warehouse), rows(rejected_files(warehouse).read())
+    else:
+        outcomes, _ = upsert_daily_files(warehouse, [day(number) for number in range(2, 9)])
+        table, rejected = warehouse.companies.read(), bag(*((one.ds, one.reason) for one in outcomes if one.reason))
+    assert rows(table, "id", "city", "zip") == bag(
+        (1, "Nice", "06000"), (2, "Paris", "75001"), (3, "Pau", "64000"), (4, "Pau", "1"), (5, "Pau", "1"), (7, "Évry", "1")
+    )
+    assert rejected == bag((day(5), "bad_encoding (1)"), (day(7), "empty (1)"), (day(8), "missing_column (1)"))
+    assert list_company_files(warehouse.spark, str(inbox)).where(f"header = '{'x' * 70_000},{HEADER}'").count() == 1
+
+
+def test_uploads_are_judged_from_their_bytes_and_applied_by_date_then_id(spark, warehouse):
+    def upload(number: int, *records: str, encoding: str = "utf-8") -> tuple[str, bytes]:
+        return f"{day(number)}.csv", "\n".join((HEADER, *records)).replace("{ds}", str(day(number))).encode(encoding)
+
+    uploads = {
+        1: upload(3, "1,last,NA,NA,{ds}\r", "2,first,Pau,,{ds}"),
+        2: upload(3, "2,second,Pau,,{ds}", "3,only,Pau,1,{ds}"),
+        3: upload(2, "1,early,Nice,1,{ds}"),
+        4: upload(4, "1,a,Évry,1,{ds}", encoding="latin-1"),
+        5: upload(4, "1,a,b,1,{ds}", "01,a,b,1,{ds}"),
+        6: upload(4),
+        7: ("notes.txt", HEADER.encode()),
+        8: ("2024-01-04.csv", b""),
+    }
+    given = frame(spark, "upload_id long, file_name string, content binary", [(key, *file) for key, file in uploads.items()])
+    rejected = rows(ingest_uploads(warehouse, given), "upload_id", "reason")
+    assert rejected == bag((4, "bad_encoding"), (5, "duplicate_id"), (7, "bad_name"), (8, "empty"))
+    assert rows(warehouse.companies.read()) == bag(
+        (1, "last", None, "NA", day(2), day(3)), (2, "second", "Pau", None, day(3), day(3)), (3, "only", "Pau", "1", day(3), None)
+    )
+
+
 def test_a_missing_folder_is_an_error_and_a_missing_file_is_not(spark, inbox):
     assert find_daily_files(spark, str(inbox), [day(2)]) == []
     with pytest.raises(FileNotFoundError):

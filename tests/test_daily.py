@@ -1,18 +1,22 @@
 import json
 import shutil
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from citymart import schemas
 from citymart.__main__ import main
+from citymart.jobs.companies import merge_batches
 from citymart.jobs.daily import catch_up, close_step, load_step, run_day
 from citymart.jobs.listings import load_usable_lines
 from citymart.jobs.mart import backfill
+from citymart.jobs.restatement import restate
 from citymart.jobs.retention import expirable_folders
-from citymart.sources.export import ArchivedExport
+from citymart.sinks.warehouse import Warehouse
+from citymart.sources.export import ArchivedExport, SourceUnreachable
 from tests.support import bag, day, frame, listing_line, rows, write_archive, write_company_file
 
 # The export has a bad line on the 3rd and nothing on the 6th; the company file of the 4th is bad.
@@ -58,7 +62,8 @@ def assert_caught_up(warehouse):
 
 
 def stored_files(warehouse) -> list[Path]:
-    return sorted(Path(warehouse.settings.warehouse).rglob("*"))
+    tables = (warehouse.listings, warehouse.companies, warehouse.monitoring, warehouse.run_log)
+    return sorted(file for table in tables for file in Path(table.location).rglob("*"))
 
 
 @pytest.mark.parametrize("days_per_step", [1, 31])
@@ -80,7 +85,9 @@ def test_a_run_that_stopped_after_its_merge_resumes_and_then_changes_nothing(new
     catch_up(warehouse.reopen(), day(2), day(6))
     assert_caught_up(warehouse)
     before = stored_files(warehouse)
-    assert catch_up(warehouse.reopen(), day(2), day(6)) == []
+    assert [(one.ds.day, one.is_complete) for one in catch_up(warehouse.reopen(), day(2), day(6))] == [
+        (3, False), (4, False), (6, False)
+    ]
     assert stored_files(warehouse) == before
 
 
@@ -115,14 +122,14 @@ def test_a_file_that_comes_during_a_stop_is_reported_and_not_merged_out_of_order
     assert rows(warehouse.companies.read()) == bag((1, "a", "Pau", "1", day(3), None))
 
 
-def test_a_corrected_file_is_taken_once_by_a_rerun_of_its_day(warehouse, inbox):
+def test_a_corrected_file_is_taken_once_by_a_repeat_of_its_day(warehouse, inbox):
     write_company_file(inbox, 2, "x,a,Pau,1,{ds}")
     assert not run_day(warehouse, day(2))[0].is_complete
     write_company_file(inbox, 2, "1,a,Pau,1,{ds}")
-    assert run_day(warehouse, day(2)) == []
-    # The first rerun stops after its merge.
+    # The first repeat stops after its merge.
     load_step(warehouse, [day(2)])
-    assert run_day(warehouse, day(2), rerun=True)[0].is_complete
+    assert run_day(warehouse, day(2))[0].is_complete
+    assert run_day(warehouse, day(2)) == []
     assert rows(warehouse.companies.read(), "id", "updated_at") == bag((1, None))
     assert rows(warehouse.monitoring.read()) == bag((day(2), "PAU", None, 1))
     assert rows(warehouse.run_log.read(), "ds", "companies_status") == bag((day(2), "merged"))
@@ -135,25 +142,60 @@ class FailingExport:
     """An export that breaks off on the 2nd."""
 
     archive: ArchivedExport
+    message: str = f"{SourceUnreachable.__name__}: lost"
 
     def read(self, spark, days, country):
         return self.archive.read(spark, days, country).withColumn(
-            "line", F.expr("if(day(ds) = 2, raise_error('lost'), line)")
+            "line", F.expr(f"if(day(ds) = 2, raise_error('{self.message}'), line)")
         )
 
 
-def test_a_failed_fetch_costs_only_its_day(new_warehouse, export):
+def test_a_failed_fetch_costs_only_its_day_and_a_repeat_redoes_only_that_load(new_warehouse, export):
     warehouse = new_warehouse(export=FailingExport(export))
-    days = catch_up(warehouse, day(2), day(5))
-    assert [one.listings.status for one in days] == ["unreachable", "rejected", "loaded", "loaded"]
+    days = catch_up(warehouse, day(2), day(6))
+    assert [one.listings.status for one in days] == ["unreachable", "rejected", "loaded", "loaded", "missing"]
     assert days[0].companies.status == "merged"
     assert set(rows(warehouse.monitoring.read(), "ds")) == {(day(5),)}
+    assert not run_day(warehouse, day(2))[0].is_complete
+
+    mended = Warehouse(warehouse.spark, replace(warehouse.settings, export=export))
+    (repeat,) = run_day(mended, day(2))
+    assert repeat.is_complete and repeat.companies.skipped and not repeat.listings.skipped
+    assert rows(mended.monitoring.read()) == MART and rows(mended.companies.read()) == COMPANIES
+    assert rows(mended.listings.read(), "id") == bag((3,), (4,))
+
 
+def test_an_error_that_is_no_failed_fetch_is_raised(new_warehouse, export):
+    with pytest.raises(PySparkException, match="disk full"):
+        run_day(new_warehouse(export=FailingExport(export, "disk full")), day(2))
 
-def test_a_missing_inbox_fails_the_run(warehouse, inbox):
+
+def test_a_file_that_was_out_of_reach_overwrites_nothing_newer(warehouse, inbox):
     inbox.rmdir()
-    with pytest.raises(FileNotFoundError):
-        run_day(warehouse, day(2))
+    assert run_day(warehouse, day(2))[0].companies.status == "unreachable"
+    inbox.mkdir()
+    write_company_file(inbox, 2, "1,a,Nice,1,{ds}", "2,a,Nice,1,{ds}")
+    write_company_file(inbox, 3, "1,a,Pau,1,{ds}")
+    run_day(warehouse, day(3))
+    assert run_day(warehouse, day(2))[0].is_complete
+    assert rows(warehouse.companies.read()) == bag((1, "a", "Pau", "1", day(2), day(3)), (2, "a", "Nice", "1", day(2), None))
+    assert rows(warehouse.monitoring.read().where(F.col("ds") == day(2))) == bag((day(2), "NICE", None, 2))
+
+
+def test_a_restatement_replaces_only_the_days_that_change_and_only_once(spark, warehouse):
+    listings, companies = frame(spark, "id long, city string", [(1, "Pau"), (2, None)]), warehouse.companies.read().limit(0)
+    sent = [(1, "a", None, "1", day(1)), (1, "b", "Pau", "1", day(2)), (1, "c", "Nice", "1", day(3))]
+    batches, merged = (frame(spark, schemas.COMPANY_STAGING, records) for records in ([*sent, (2, "d", "Pau", "1", day(4))], sent[::2]))
+    merge_batches(warehouse, merged)
+    backfill(warehouse, listings, companies, merged, day(1), day(4))
+    third_day = sorted(Path(warehouse.monitoring.location).glob("ds=2024-01-03/*"))
+    changes = restate(warehouse, listings, companies, batches, [day(2), day(4)], day(4))
+    assert rows(changes) == bag((day(2), None, 0, 1, 0), (day(2), "PAU", 1, 0, 1), (day(4), "PAU", 1, 0, 1))
+    assert rows(warehouse.companies.read()) == bag((1, "c", "Nice", "1", day(1), day(3)), (2, "d", "Pau", "1", day(4), None))
+    assert all(file.exists() for file in third_day)
+    before = stored_files(warehouse)
+    assert restate(warehouse, listings, companies, batches, [day(2), day(4)], day(4)).isEmpty()
+    assert stored_files(warehouse) == before
 
 
 def test_a_backfill_replaces_its_range_only(spark, warehouse):
@@ -184,6 +226,8 @@ def test_the_command_line_runs_a_configured_deployment(spark, tmp_path, inbox, e
     settings.write_text(json.dumps({**places, "raw_namespace": "cli_raw", "mart_namespace": "cli_mart", "buckets": 2}))
     assert main(["daily", "--settings", str(settings), "--start", "2024-01-02", "--end", "2024-01-06"]) == 1
     assert "2024-01-04  listings: loaded  companies: rejected, duplicate_id (2)" in capsys.readouterr().out
+    assert main(["daily", "--settings", str(settings), "--start", "2024-01-04"]) == 1
+    assert main(["daily", "--settings", str(settings), "--start", "2024-01-05"]) == 0
     assert rows(spark.sql("SELECT ds, city, nb_listings, nb_customers FROM cli_mart.monitoring")) == MART
     assert main(["query", "export_facet_counts", "--data", str(tmp_path), "--output", str(tmp_path / "facets")]) == 0
     assert spark.read.parquet(str(tmp_path / "facets")).count() == 5

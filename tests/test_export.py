@@ -3,16 +3,20 @@ import io
 import socket
 import urllib.error
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from citymart import schemas
+from citymart.jobs.listings import refresh_listings
+from citymart.plans.listings.exports import line_violations
 from citymart.sinks.landing import land_ndjson, read_landed
 from citymart.sources import export
-from citymart.sources.export import addresses, connect, line_chunks, read_export, with_retries
-from tests.support import bag, day, frame, rows
+from citymart.sources.export import SourceUnreachable, addresses, connect, fetched_lines, line_chunks, read_export, with_retries
+from tests.support import bag, day, frame, listing_line, plan_of, rows
 
 # Made up for the tests; nothing is ever sent there.
 URL = "http://listings.invalid/exports/jsonl"
@@ -98,6 +102,8 @@ def test_a_response_that_breaks_off_is_an_error(answer_with, rest):
     answer_with(b"HTTP/1.1 200 OK\r\n" + rest)
     with pytest.raises(http.client.IncompleteRead):
         list(line_chunks(connect(URL)))
+    with pytest.raises(SourceUnreachable):
+        list(fetched_lines(URL))
 
 
 def test_lines_are_whole_across_chunks(monkeypatch):
@@ -106,9 +112,9 @@ def test_lines_are_whole_across_chunks(monkeypatch):
     assert lines == ["un é long".encode(), b"", b"last"]
 
 
-def test_a_mirror_is_read_in_one_task_per_file(spark, tmp_path):
+def test_a_mirror_of_files_and_folders_is_read_by_spark(spark, tmp_path):
     files = {
-        "2024-01-02/France/a": "1\n2\n",
+        "2024-01-02/France/a": "1\r\n2\n",
         "2024-01-02/France/b c": "é",
         "2024-01-02/Spain/a": "4",
         "2024-01-04/France": "5",
@@ -117,10 +123,9 @@ def test_a_mirror_is_read_in_one_task_per_file(spark, tmp_path):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text, encoding="utf-8")
     lines = read_export(spark, [f"{tmp_path}/{{ds}}/{{country}}"], [day(2), day(3), day(4)], "France")
-    assert rows(lines.withColumn("task", F.spark_partition_id())) == bag(
-        (day(2), "1", 0), (day(2), "2", 0), (day(2), "é", 1), (day(4), "5", 2)
-    )
-    with pytest.raises(FileNotFoundError):
+    assert rows(lines) == bag((day(2), "1"), (day(2), "2"), (day(2), "é"), (day(4), "5"))
+    assert "Arrow" not in plan_of(lines)
+    with pytest.raises(SourceUnreachable):
         read_export(spark, [f"{tmp_path}/gone/{{ds}}"], [day(2)], "France")
 
 
@@ -137,7 +142,7 @@ def test_landing_again_replaces_the_day_and_a_failed_fetch_publishes_nothing(spa
     def lines(*records):
         return frame(spark, "ds date, line string", list(records))
 
-    first = land_ndjson(lines((day(2), "old"), (day(3), "a\r\nb"), (day(4), "gone")), root, [day(2), day(3), day(4)])
+    first = land_ndjson(lines((day(2), "old"), (day(3), "a\r\nb"), (day(4), "kept")), root, [day(2), day(3), day(4)])
     assert first[day(2)] == f"{root}/20240102"
     assert land_ndjson(lines((day(2), "new"), (day(2), "new")), root, [day(2), day(4)]) == {day(2): first[day(2)]}
 
@@ -147,4 +152,27 @@ def test_landing_again_replaces_the_day_and_a_failed_fetch_publishes_nothing(spa
     with pytest.raises(PySparkException):
         land_ndjson(broken.repartition(2), root, [day(2), day(5)])
     landed = [str(folder) for folder in Path(root).glob("2*")]
-    assert rows(read_landed(spark, landed)) == bag(("20240102", "new"), ("20240102", "new"), ("20240103", "a  b"))
+    assert rows(read_landed(spark, landed)) == bag(
+        ("20240102", "new"), ("20240102", "new"), ("20240103", "a  b"), ("20240104", "kept")
+    )
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_a_load_rejects_exactly_the_days_with_a_line_that_blocks_it(spark, new_warehouse, partitions):
+    good = listing_line(1)
+    # Deliberately broken lines, made up for the test.
+    served = {
+        2: [good, good.replace(",", ",\r\n") + "\n"],
+        3: [good, good.replace("Paris", "A\nB")],
+        4: ["\ufeff" + good, good],
+        5: ["\ufeff" + good, "\ufeff\ufeff" + good],
+        6: [good.replace("Paris", 'A\\"\\nB\ufeff')],
+    }
+    records = [(10 * ds + n, day(ds), "France", line) for ds, lines in served.items() for n, line in enumerate(lines)]
+    exports = frame(spark, schemas.LISTING_EXPORTS, records).repartition(partitions)
+    warehouse = new_warehouse(export=SimpleNamespace(read=lambda *_: exports.select("ds", "line")))
+    outcomes = refresh_listings(warehouse, list(map(day, served)))
+    blocked = {ds for ds, in rows(line_violations(exports).where("blocks_load"), "ds")}
+    assert {outcome.ds for outcome in outcomes if outcome.status == "rejected"} == blocked == {day(3), day(4), day(5)}
+    landed = read_landed(spark, [str(folder) for folder in Path(warehouse.settings.landing_root).glob("2*")])
+    assert rows(landed, "line") == bag(*((line.replace("\r", " ").replace("\n", " "),) for *_, line in records))

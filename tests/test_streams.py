@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from citymart import schemas
+from citymart.jobs.retention import expirable_folders
+from citymart.sinks import deltas
 from citymart.streaming import companies, listings, mart
-from tests.support import arrow_table, bag, day, frame, listing_line, rows, write_company_file
+from tests.support import arrow_table, bag, configured, day, frame, listing_line, plan_of, rows, write_company_file
 
 
 class Feed:
@@ -56,7 +58,10 @@ def test_files_are_merged_by_date_whenever_they_arrive(spark, warehouse, inbox):
         header="id,city,address,zip,created_at",
     )
     run_with_a_crash(warehouse, companies.stream_upsert)
-    assert rows(warehouse.companies.read()) == bag(
+    current = rows(companies.current_companies(warehouse))
+    assert warehouse.companies.current().label == "start"
+    companies.publish_companies(warehouse)
+    assert current == rows(warehouse.companies.read()) == bag(
         (1, "late", "Nice", "1", day(20), day(5)),
         (2, "late", None, "1", day(2), day(5)),
         (3, "only", "Sète", "1", day(5), None),
@@ -127,6 +132,23 @@ def test_a_late_extract_does_not_overwrite_the_register(spark, warehouse, tmp_pa
     )
 
 
+def test_a_micro_batch_adds_a_delta_and_the_register_is_rewritten_only_at_intervals(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(deltas, "COMPACT_EVERY", 2)
+    feed, registry = Feed(spark, tmp_path / "extracts", schemas.LISTING_SNAPSHOTS), listings.listing_registry(warehouse)
+    states = []
+    for number in (1, 2, 3):
+        feed.send({"id": number % 2, "host_id": number, "ds": day(number)})
+        listings.stream_registry(warehouse.reopen(), feed.stream).awaitTermination()
+        states.append((registry.base.current().label, registry.pending_batches()))
+    assert states == [("empty", [0]), ("stream-1", []), ("stream-1", [2])]
+    assert rows(listings.read_registry(warehouse), "id", "n_extracts", "host_id") == bag((0, 1, 2), (1, 2, 3))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(registry.read())
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+    expirable = {Path(folder).name for folder in expirable_folders(warehouse) if "listing_registry" in folder}
+    assert expirable == {"v00000000-b2-empty", "batch_id=0", "batch_id=1"}
+
+
 def test_the_live_mart_follows_either_stream(spark, warehouse, tmp_path):
     listed = Feed(spark, tmp_path / "listings", schemas.LISTINGS)
     batches = Feed(spark, tmp_path / "batches", schemas.COMPANY_STAGING)
@@ -143,3 +165,8 @@ def test_the_live_mart_follows_either_stream(spark, warehouse, tmp_path):
     batches.send(sighting(1, "Lyon", 3), sighting(2, "Nice", 3))
     run_with_a_crash(warehouse, start)
     assert rows(mart.live_monitoring(warehouse).read()) == bag(("PAU", 1, 1), ("NICE", 1, 1), (None, 1, None))
+    listed.send({"id": 1, "city": "Nice"})
+    query = start(warehouse.reopen())
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    assert rows(mart.live_monitoring(warehouse).read()) == bag(("PAU", 1, 1), ("NICE", 1, 1), (None, 1, None))
