@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from citymart import queries, schemas
 from citymart.operators.merge import collapse_batches, merge_upsert
-from citymart.operators.skew import lookup
-from citymart.plans.companies.states import customer_ledger
+from citymart.operators.skew import lookup, salted_lookup
+from citymart.plans.companies.states import customer_ledger, merge_counts
 from citymart.plans.mart.counts import city_mart
 from citymart.sources.archive import read_table, read_tables, table_path
 from citymart.sources.export import ArchivedExport
@@ -52,6 +52,30 @@ def test_the_company_table_is_not_shuffled_by_a_merge_or_a_mart(spark, archives,
         assert shuffle_keys(plan_of(customer_ledger(table.read(), table.align(batches)))).count("id") == 1
 
 
+def test_a_step_of_the_daily_job_counts_from_one_scan_of_the_company_table(spark, archives, warehouse):
+    table, batches = warehouse.companies, read_table(spark, archives["sf0.001"], "company_batches")
+    with configured(spark, NO_BROADCAST):
+        plan = plan_of(merge_counts(table.read(), table.align(batches)))
+    assert plan.count("FileScan") == 2 and shuffle_keys(plan) == ["ds, city", "id"]
+
+
+def test_catchments_shuffle_listings_before_the_join_multiplies_them(spark, archives):
+    keys = shuffle_keys(plan_of(queries.company_catchment(spark, archives["sf0.1"])))
+    assert "zip, host_id" in keys and [key for key in keys if "id" in key.split(", ")] == ["id"]
+
+
+def test_the_folded_mart_sends_no_table_through_python(spark, archives):
+    assert "Python" not in plan_of(queries.city_monitoring_folded(spark, archives["sf0.001"]))
+
+
+def test_a_salted_lookup_spreads_a_hot_key_and_null_keys(spark):
+    keyed = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    with configured(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(keyed, spark.range(5).selectExpr("id AS key", "id AS value"), ["key"], ["id"])
+        sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("value")).collect()
+    assert max(size for _, size, _ in sizes) < 2000 and sum(found for *_, found in sizes) == 3002
+
+
 def test_a_line_is_decoded_once_however_it_is_filtered(spark, archives):
     optimized = queries.listing_export_violations(spark, archives["sf0.001"])._jdf.queryExecution().optimizedPlan()
     assert optimized.toString().count("from_json(StructField(items") == 1
