@@ -103,7 +103,9 @@ def derive_columns(
     taken = {name.lower() for name in derived.names}
     carried = [name for name in (frame.columns if keep is None else keep) if name.lower() not in taken]
     slots = ["text" if name == text else f"carried_{place}" for place, name in enumerate(carried)]
-    sent = frame.select(*(column(name).alias(slot) for name, slot in {text: "text", **dict(zip(carried, slots))}.items()))
+    sent = frame.select(
+        *(column(name).alias(slot) for name, slot in {text: "text", **dict(zip(carried, slots))}.items())
+    )
     fields = [StructField(slot, sent.schema[slot].dataType) for slot in slots]
     fields += [StructField(f"derived_{field.name}", field.dataType) for field in derived]
 

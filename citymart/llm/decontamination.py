@@ -34,7 +34,7 @@ from citymart.llm.corpus import (
     runs_of,
     text_slices,
 )
-from citymart.llm.words import NO_PUNCTUATION, Words, sorted_distinct
+from citymart.llm.words import NO_PUNCTUATION, Words, as_fraction, share_of, sorted_distinct
 from citymart.scratch import materialize, workspace
 
 SHINGLE_WORDS = 5
@@ -67,9 +67,7 @@ def find_contamination(
     and texts without words match nothing. Every row is matched on its own, under whatever id it has, null
     included; repeated items count once. Other columns are ignored, and an empty table gives no rows.
     """
-    if not 0 < min_containment <= 1:
-        raise ValueError("min_containment must be above 0 and at most 1")
-    spark, threshold = docs.sparkSession, Fraction(str(min_containment))
+    spark, threshold = docs.sparkSession, as_fraction(min_containment)
     texts = docs.select(column(doc_id).cast("long").alias("doc_id"), column(text).alias("text"))
     items = items.select(column(item_id).cast("long").alias("item_id"), column(text).alias("text"))
     with workspace(spark, "contamination") as store:
@@ -87,10 +85,13 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows, unchanged, that contain no item. Rows that share an id, or lack one, are judged by their own text."""
+    """The rows, unchanged, that contain none of ``items``, which have an ``item_id`` and a ``text``.
+
+    Rows that share an id, or lack one, are judged by their own text. Otherwise see :func:`find_contamination`.
+    """
     key = F.xxhash64(column(doc_id), column(text))
     keyed = docs.select(key.alias("doc_id"), column(text).alias("text"))
-    flagged = find_contamination(keyed, items.withColumn("text", column(text))).select("doc_id").distinct()
+    flagged = find_contamination(keyed, items).select("doc_id").distinct()
     slots = [f"column_{place}" for place in range(len(docs.columns))]
     rows = docs.select("*", key).toDF(*slots, "doc_id")
     return rows.join(flagged, "doc_id", "anti").select(*slots).toDF(*docs.columns)
@@ -123,9 +124,9 @@ class ItemIndex:
         hashes, self.offsets = binary_parts(sets["hashes"], np.uint64)
         self.hashes, self.shingles = np.unique(hashes, return_inverse=True)
         self.sizes = np.diff(self.offsets)
-        self.needed = _least_overlap(self.sizes, threshold)
+        self.needed = share_of(self.sizes, threshold)
         partition_size = 2 ** np.ceil(np.log2(self.sizes)).astype(np.int64)
-        sketch_sizes = np.minimum(partition_size - _least_overlap(partition_size, threshold) + SKETCH_HITS, self.sizes)
+        sketch_sizes = np.minimum(partition_size - share_of(partition_size, threshold) + SKETCH_HITS, self.sizes)
         self.hits_needed = sketch_sizes - (self.sizes - self.needed)
         sketched = self.shingles[ranges(self.offsets[:-1], sketch_sizes)]
         self.postings = np.repeat(np.arange(len(self.sizes)), sketch_sizes)[np.argsort(sketched, kind="stable")]
@@ -172,10 +173,6 @@ class ItemIndex:
             yield text[enough], item[enough], shared[enough]
 
 
-def _least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    return -(-sizes * threshold.numerator // threshold.denominator)
-
-
 def _plain_words(texts: pa.Array) -> Words:
     return Words(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), NO_PUNCTUATION)
 

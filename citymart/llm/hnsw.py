@@ -39,7 +39,9 @@ class Graph:
     def from_links(cls, vectors: np.ndarray, links: np.ndarray) -> "Graph":
         shapes = layer_shapes(len(vectors))
         bounds = offsets_of([rows * width for rows, width in shapes])
-        return cls(vectors, [links[start:stop].reshape(shape) for shape, start, stop in zip(shapes, bounds, bounds[1:])])
+        return cls(
+            vectors, [links[start:stop].reshape(shape) for shape, start, stop in zip(shapes, bounds, bounds[1:])]
+        )
 
     def links(self) -> np.ndarray:
         return np.concatenate([layer.ravel() for layer in self.layers])

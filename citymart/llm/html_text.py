@@ -21,6 +21,7 @@ UNRENDERED = frozenset(
     """audio canvas datalist defs desc head iframe metadata noembed noframes noscript rp script style template
     title video""".split()
 )
+OWN_LINES = BLOCKS | {"caption", "legend", "option"}
 # Blocks with a blank line above and below.
 SPACED = HEADINGS | frozenset("blockquote dl figure hr ol p pre table ul".split())
 PREFORMATTED = frozenset({"pre", "textarea", "xmp"})
@@ -122,11 +123,13 @@ class _Flow:
                 self._add_text(node, preformatted)
             return
         name, style = node.name, _style(node)
-        display = style.get("display", "block" if name in BLOCKS or name in ("caption", "legend", "option") else "inline")
+        display = style.get("display", "block" if name in OWN_LINES else "inline")
         if display == "none":
             return
         visible = _inherit_visibility(style, visible)
-        preformatted = style["white-space"].startswith("pre") if "white-space" in style else preformatted or name in PREFORMATTED
+        preformatted = (
+            style["white-space"].startswith("pre") if "white-space" in style else preformatted or name in PREFORMATTED
+        )
         if name == "br":
             self._end_line(even_if_empty=True)
         elif display.startswith("inline") or display == "contents":
@@ -169,7 +172,9 @@ class _Flow:
             self._add_line((" " * len(marker) if place else marker) + line)
 
     def _add_list(self, element: Element, visible: bool, preformatted: bool) -> None:
-        items = {id(child) for child in _elements(element) if child.name == "li" and _style(child).get("display") != "none"}
+        items = {
+            id(child) for child in _elements(element) if child.name == "li" and _style(child).get("display") != "none"
+        }
         step = -1 if "reversed" in element.attributes else 1
         number = _number(element, "start", len(items) if step < 0 else 1)
         for child in element.children:
@@ -260,5 +265,7 @@ def _column_edges(cells: list[tuple[int, int, list[str]]]) -> list[int]:
             edges[column] = edges[column - 1]
         settled = stop
         if lines:
-            edges[stop] = max(edges[stop], edges[start] + min(max(map(_width, lines)), MAX_PADDED_WIDTH) + len(CELL_GAP))
+            edges[stop] = max(
+                edges[stop], edges[start] + min(max(map(_width, lines)), MAX_PADDED_WIDTH) + len(CELL_GAP)
+            )
     return edges

@@ -51,7 +51,7 @@ class Element:
 def parse_html(html: str) -> Element:
     """The tree of any text whatever, under a root named ``html``."""
     builder, done = _TreeBuilder(), 0
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while markup := _MARKUP.search(html, done):
         if markup.start() > done:
             builder.text(_decode(html[done : markup.start()]))
@@ -77,7 +77,7 @@ def _decode(text: str) -> str:
         return unescape(text)
     except ValueError:
         # A numeric reference with more digits than Python converts.
-        return unescape(re.sub(r"&#\d{16,};?", "�", text))
+        return unescape(re.sub(r"&#\d{16,};?", "\ufffd", text))
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -109,7 +109,9 @@ class _TreeBuilder:
             self._close({"p"}, SCOPES)
         if name in HEADINGS and self.open[-1].name in HEADINGS:
             self.open.pop()
-        is_empty = name in VOID or self_closing and any(each.name in ("svg", "math") for each in (*self.open, Element(name)))
+        is_empty = (
+            name in VOID or self_closing and any(each.name in ("svg", "math") for each in (*self.open, Element(name)))
+        )
         self._append(Element(name, attributes), stays_open=not is_empty or name in _TEXT_ENDS)
 
     def end(self, name: str) -> None:

@@ -39,7 +39,7 @@ from citymart.llm.corpus import (
     text_slices,
 )
 from citymart.llm.linking import FINDINGS, findings, fold_copies, links_and_components
-from citymart.llm.words import LOWER_CASE, Words, sorted_distinct
+from citymart.llm.words import LOWER_CASE, Words, as_fraction, share_of, sorted_distinct
 from citymart.operators.skew import salted_lookup, with_group_totals
 from citymart.scratch import materialize, workspace
 
@@ -72,9 +72,7 @@ def jaccard_join(
     that share an id are one document with the shingles of them all, and rows without an id are left out.
     Other columns are ignored, and an empty table gives no rows.
     """
-    if not 0 < min_similarity <= 1:
-        raise ValueError("min_similarity must be above 0 and at most 1")
-    spark, threshold = docs.sparkSession, Fraction(str(min_similarity))
+    spark, threshold = docs.sparkSession, as_fraction(min_similarity)
     texts = docs.select(column(doc_id).cast("long").alias("id"), column(text).alias("text")).where("id IS NOT NULL")
     with workspace(spark, "jaccard") as store:
         rows = store(_rows_with_prefixes(texts, shingle_words, threshold, block_bytes))
@@ -83,8 +81,7 @@ def jaccard_join(
         nodes = live.join(members.where("id = node").select("id", "copies"), "id")
         work = _tile_pairs(store(_tiled_prefixes(store(_prefix_entries(nodes)), tile_weight)), threshold)
         operands = work.join(nodes.select("id", "copies", "shingles"), "id").select(
-            F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"),
-            "tile", "id", "copies", "shingles",
+            "*", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second")
         )
         multiply = group_function(spark, partial(_multiply_tiles, threshold), FINDINGS)
         found = store(operands.groupBy("first", "second").applyInArrow(multiply, FINDINGS))
@@ -116,7 +113,8 @@ def _rows_with_prefixes(texts: DataFrame, shingle_words: int, threshold: Fractio
     spark = texts.sparkSession
     n_blocks = 1 + (texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0) // block_bytes
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
-    sent, replied = "column_block long, block long, cells binary, counts binary", "block long, place long, levels binary"
+    sent = "column_block long, block long, cells binary, counts binary"
+    replied = "block long, place long, levels binary"
     send = group_function(spark, partial(_send_columns, shingle_words, n_blocks), sent)
     requests = blocks.groupBy("block").applyInArrow(send, sent)
     replies = requests.groupBy("column_block").applyInArrow(group_function(spark, _count_columns, replied), replied)
@@ -171,7 +169,9 @@ class _RowBlock:
 def _send_columns(shingle_words: int, n_blocks: int, block: pa.Table) -> Columns:
     """A column travels as 32 bits of its hash: counts that merge change the order of columns, not the result."""
     matrix = _RowBlock(block, shingle_words)
-    targets, firsts = np.unique((matrix.hashes >> np.uint64(32)) * np.uint64(n_blocks) >> np.uint64(32), return_index=True)
+    targets, firsts = np.unique(
+        (matrix.hashes >> np.uint64(32)) * np.uint64(n_blocks) >> np.uint64(32), return_index=True
+    )
     bounds = np.append(firsts, len(matrix.hashes))
     counts = np.minimum(np.bincount(matrix.columns, minlength=len(matrix.hashes)), 255)
     return {
@@ -188,14 +188,16 @@ def _count_columns(requests: pa.Table) -> Columns:
     _, places = np.unique(cells, return_inverse=True)
     totals = np.bincount(places, binary_parts(requests["counts"])[0])
     levels = np.minimum(np.ceil(6 * np.log2(totals)), 255).astype(np.uint8)
-    return {"block": requests["block"], "place": requests["column_block"], "levels": binary_array(levels[places], bounds)}
+    return {
+        "block": requests["block"], "place": requests["column_block"], "levels": binary_array(levels[places], bounds)
+    }
 
 
 def _describe_rows(matrix: _RowBlock, replies: pa.Table, threshold: Fraction) -> Columns:
     levels = binary_parts(replies.sort_by("place")["levels"])[0].astype(np.int64) if len(replies) else matrix.columns
     sizes = np.bincount(matrix.rows, minlength=len(matrix.ids))
     starts = offsets_of(sizes)[:-1]
-    prefix_sizes = np.minimum(sizes - -(-sizes * threshold.numerator // threshold.denominator) + 1, sizes)
+    prefix_sizes = np.minimum(sizes - share_of(sizes, threshold) + 1, sizes)
     rarest_first = np.sort((matrix.rows << 40) | (levels[matrix.columns] << 32) | matrix.columns)
     prefixes = rarest_first[ranges(starts, prefix_sizes)]
     shared = prefixes[(prefixes >> 32) & 0xFF > 0]
@@ -218,7 +220,7 @@ def _multiply_tiles(threshold: Fraction, operands: pa.Table) -> Columns:
     in_first, in_second = (pc.equal(operands["tile"], operands[side]).to_numpy() for side in ("first", "second"))
     left, right = np.flatnonzero(in_first), np.flatnonzero(in_second)
     # J >= t exactly if the overlap is at least t / (1 + t) of the two sizes together.
-    needed = -(-np.add.outer(sizes[left], sizes[right]) * threshold.numerator // (threshold.numerator + threshold.denominator))
+    needed = share_of(np.add.outer(sizes[left], sizes[right]), threshold / (1 + threshold))
     is_open = (left[:, None] < right) | ~in_second[left, None]
     overlaps = np.zeros(needed.shape, np.int64)
     rows, columns = _shared_entries(hashes, np.repeat(np.arange(len(sizes)), sizes), in_first, in_second)

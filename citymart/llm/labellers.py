@@ -122,7 +122,7 @@ class LabelModel:
         return sigmoid(prior + (votes == PROSE) @ for_prose + (votes == JUNK) @ for_junk)
 
 
-def fit_label_model(patterns: np.ndarray, counts: np.ndarray, max_rounds: int = 500) -> LabelModel:
+def fit_label_model(patterns: np.ndarray, counts: np.ndarray, max_steps: int = 500) -> LabelModel:
     """Fit to rows of votes, each of which ``counts`` texts received.
 
     The starting values also act as a prior worth ten texts. It fixes which class is prose, and stands in
@@ -135,7 +135,7 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, max_rounds: int =
     def accuracy(weights: np.ndarray, right_vote: int, prior: np.ndarray) -> np.ndarray:
         return (weights @ (patterns == right_vote) + prior_texts * prior) / (weights @ voted + prior_texts)
 
-    for _ in range(max_rounds):
+    for _ in range(max_steps):
         prose = counts * model.posterior(patterns)
         before, model = model, LabelModel(
             (prose.sum() + prior_texts * start.prose_share) / (counts.sum() + prior_texts),

@@ -72,7 +72,9 @@ def fit_quality_model(docs: DataFrame, text: str = "text", training_docs: int =
     return QualityModel(labels, *_fit_logistic(features, labels.posterior(_votes_of(sample)), labels.prose_share))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: QualityModel, text: str = "text", keep: Sequence[str] | None = None
+) -> DataFrame:
     """The columns ``keep`` (default: all) and ``quality_score``, the probability that the whole text is prose.
 
     A null text or one without words scores 0. Rows are scored one by one, so repeated rows stay and other
@@ -82,7 +84,10 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", keep
 
 
 def keep_quality(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, unchanged, that score at least ``threshold`` under a model fitted to ``docs`` itself."""
+    """The rows, unchanged, that score at least ``threshold`` under a model fitted to ``docs`` itself.
+
+    All columns stay, whatever their names. Otherwise see :func:`fit_quality_model` and :func:`score_quality`.
+    """
     slots = [f"column_{place}" for place in range(len(docs.columns))]
     scored = score_quality(docs.toDF(*slots), fit_quality_model(docs, text), slots[docs.columns.index(text)])
     return scored.where(F.col("quality_score") >= threshold).select(*slots).toDF(*docs.columns)
@@ -112,7 +117,9 @@ def hashed_features(words: Words) -> np.ndarray:
     follows = np.flatnonzero(words.rows[1:] == words.rows[:-1])
     short = np.flatnonzero(words.lengths <= SHORT_WORD)
     rows = np.concatenate([words.rows, words.rows[follows], words.rows[short]])
-    hashes = np.concatenate([mix(shapes), mix(~(shapes[follows] << np.uint64(32) | shapes[follows + 1])), words.hashes[short]])
+    hashes = np.concatenate(
+        [mix(shapes), mix(~(shapes[follows] << np.uint64(32) | shapes[follows + 1])), words.hashes[short]]
+    )
     cells = rows * N_FEATURES + (hashes % np.uint64(N_FEATURES)).astype(np.int64)
     counts = np.bincount(cells, minlength=len(words.counts) * N_FEATURES).reshape(-1, N_FEATURES)
     return np.sqrt(counts / np.maximum(words.counts, 1)[:, None], dtype=np.float32)

@@ -54,7 +54,9 @@ def encode_pieces(
     return derive_columns(docs, text, partial(_encode, read_tokenizer(model_path), decoded, audit_every), schema, keep)
 
 
-def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "ids", keep: Sequence[str] | None = None) -> DataFrame:
+def decode_pieces(
+    encoded: DataFrame, model_path: str, ids: str = "ids", keep: Sequence[str] | None = None
+) -> DataFrame:
     """The columns ``keep`` (default: all) and the text ``decoded`` from ``ids``; null ids give an empty text."""
     return derive_columns(encoded, ids, partial(_decode, read_tokenizer(model_path)), "decoded string", keep)
 

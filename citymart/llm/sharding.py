@@ -110,9 +110,13 @@ def _descend(key_hash: Column, shards: list[Shard], levels: Sequence[str]) -> Co
     if len(children) == 1:
         return below[0]
     draws = F.array(
-        *(_log_uniform(key_hash, levels[0], name) / sum(shard.weight for shard in members) for name, members in children)
+        *(
+            _log_uniform(key_hash, levels[0], name) / sum(shard.weight for shard in members)
+            for name, members in children
+        )
     )
     winner = F.array_position(draws, F.array_max(draws)).cast("int")
+    # Unlike a chain of conditions, elt evaluates the draws once; it takes only strings.
     return F.elt(winner, *(shard.cast("string") for shard in below)).cast("int")
 
 

@@ -78,7 +78,9 @@ def repeated_span_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _repeated_minimizers(rows: DataFrame, window: int) -> DataFrame:
     """For each ``key``, the words at which a minimizer starts that occurs twice in the corpus."""
-    found = map_slices(rows.select("key", "text"), partial(_minimizers, window), "hash long, key long, start int, seen boolean")
+    found = map_slices(
+        rows.select("key", "text"), partial(_minimizers, window), "hash long, key long, start int, seen boolean"
+    )
     # A slice sends each hash once, so a passage that a third of all texts share makes no large group.
     repeated = found.withColumn("n", F.count("*").over(Window.partitionBy("hash"))).where("seen OR n > 1")
     return repeated.groupBy("key").agg(F.collect_set("start").alias("minimizers"))
@@ -119,7 +121,8 @@ def _paths(windows: DataFrame, window: int, store: Store) -> DataFrame:
 
 def _spans(windows: DataFrame, paths: DataFrame) -> DataFrame:
     heads = paths.select("edge", "words", each_salt("salts").alias("salt"))
-    return windows.withColumn("salt", salt(["base + start"])).join(heads, ["edge", "salt"]).select("base", "start", "words")
+    salted = windows.withColumn("salt", salt(["base + start"]))
+    return salted.join(heads, ["edge", "salt"]).select("base", "start", "words")
 
 
 def _verified(spans: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
@@ -200,7 +203,9 @@ def _digests(batch: pa.RecordBatch) -> Columns:
         "base": batch["base"].to_numpy()[rows],
         "start": (starts - words.bounds[rows]).astype(np.int32),
         "words": (stops - starts).astype(np.int32),
-        "digest": [xxhash.xxh3_128_digest(source[a:b]) for a, b in zip(offsets[starts].tolist(), offsets[stops].tolist())],
+        "digest": [
+            xxhash.xxh3_128_digest(source[a:b]) for a, b in zip(offsets[starts].tolist(), offsets[stops].tolist())
+        ],
     }
 
 

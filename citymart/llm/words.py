@@ -1,6 +1,7 @@
 """Words and word n-grams of a batch of texts, as NumPy arrays of byte offsets and 64-bit hashes."""
 
 import string
+from fractions import Fraction
 from functools import cached_property
 
 import numpy as np
@@ -39,6 +40,18 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
 
 
+def as_fraction(threshold: float) -> Fraction:
+    """A similarity such as 0.8 as the fraction that it means, so that sizes are compared with it in whole numbers."""
+    if not 0 < threshold <= 1:
+        raise ValueError(f"a threshold is above 0 and at most 1, not {threshold}")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def share_of(sizes: np.ndarray, share: Fraction) -> np.ndarray:
+    """The least whole numbers that reach ``share`` of the sizes."""
+    return -(-sizes * share.numerator // share.denominator)
+
+
 class Words:
     """All words of ``texts``, end to end; those of text ``i`` are ``bounds[i]`` to ``bounds[i + 1]``.
 
@@ -76,7 +89,9 @@ class Words:
         longer = np.flatnonzero(self.lengths > 8)
         for done in range(8, _SHORT_WORD, 8):
             left = self.lengths[longer] - done
-            hashes[longer] = mix(hashes[longer] ^ (eights[self.starts[longer] + done] & _BYTE_MASKS[np.minimum(left, 8)]))
+            hashes[longer] = mix(
+                hashes[longer] ^ (eights[self.starts[longer] + done] & _BYTE_MASKS[np.minimum(left, 8)])
+            )
             longer = longer[left > 8]
         for word in longer:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.stops[word]])
