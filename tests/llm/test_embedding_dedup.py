@@ -40,7 +40,9 @@ def test_recall_against_brute_force(spark, shard_vectors):
     vectors = np.concatenate([alone, pairs, crowd, 2 * alone[[600] * 50]])
     labels = np.concatenate([np.arange(2400) % 2, np.zeros(350, int)])
     records = list(zip(range(len(labels)), vectors.tolist(), labels.tolist()))
-    found = embedding_duplicates(frame(spark, EMBEDDINGS, records), shard_vectors=shard_vectors).orderBy("vec_id").collect()
+    found = (
+        embedding_duplicates(frame(spark, EMBEDDINGS, records), shard_vectors=shard_vectors).orderBy("vec_id").collect()
+    )
     degrees, groups = brute_force(vectors, labels, 0.93)
     n_links = np.array([row.n_links for row in found])
     assert (n_links <= degrees).all() and (n_links[degrees > 0] / degrees[degrees > 0]).mean() >= 0.98
@@ -57,7 +59,9 @@ def test_the_given_vectors_equal_brute_force(spark, given):
         (0.4, embedding_duplicates(spark.read.parquet(f"{given}/embeddings.parquet"), 0.4)),
     ):
         degrees, groups = brute_force(vectors, labels, floor)
-        assert rows(result, "vec_id", "n_links", "component_id") == {(id_, degrees[id_], groups[id_]): 1 for id_ in groups}
+        assert rows(result, "vec_id", "n_links", "component_id") == {
+            (id_, degrees[id_], groups[id_]): 1 for id_ in groups
+        }
 
 
 def test_odd_rows_and_clashing_columns(spark):
@@ -67,7 +71,9 @@ def test_odd_rows_and_clashing_columns(spark):
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in records]
     records += [(30, [1e300, -0.0], 1), (31, [1e-300, 0.0], 1), (31, [1e-300, 0.0], 1), (None, [1.0, 0.0], 1)]
     records += [(32, [1.0, 0.3], 1), (33, [1.0, 0.7], 1)]
-    found = embedding_duplicates(with_clashes(frame(spark, EMBEDDINGS, records), "id", "scope", "kept"), shard_vectors=1)
+    found = embedding_duplicates(
+        with_clashes(frame(spark, EMBEDDINGS, records), "id", "scope", "kept"), shard_vectors=1
+    )
     assert rows(found) == bag(*alone, (30, 2, 30, True), (31, 2, 30, False), (32, 3, 30, False), (33, 1, 30, False))
 
 

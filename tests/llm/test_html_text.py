@@ -24,7 +24,9 @@ CASES = {
     "display": ('a<span style="display:block">b</span><div style="display:inline">c</div>d', "a\nb\ncd"),
     "details": ("<details><summary>a</summary>no</details><details open><summary>b</summary>c</details>", "a\nb\nc"),
     "attributes": ("""<a title="x>y" href=a'b>c</a><svg><path/><title>no</title></svg>d""", "cd"),
-    "lists": ("<ul><li>a<ol start=9><li>b<br>c<li hidden>no<li>d</ol><li>e</ul>f", "* a\n  9. b\n     c\n  10. d\n* e\n\nf"),
+    "lists": (
+        "<ul><li>a<ol start=9><li>b<br>c<li hidden>no<li>d</ol><li>e</ul>f", "* a\n  9. b\n     c\n  10. d\n* e\n\nf"
+    ),
     "numbering": ("<ol reversed><li>a<li>b</ol><ol><li value=5>c<li>d</ol>", "2. a\n1. b\n\n5. c\n6. d"),
     "definitions": ("<dl><dt>a<dd>b<dt>c<dd>d</dl><blockquote><p>e<p>f</blockquote>", "a\n  b\nc\n  d\n\n  e\n\n  f"),
     "table": ("<table><caption>T<tr><th>name<th>n<tr><td>漢字<td>10<tr><td><td>2</table>", "T\nname  n\n漢字  10\n      2"),
@@ -32,10 +34,12 @@ CASES = {
         "<table><td colspan=2>wide cell<td>c<tr><td rowspan=2>a<td>b<br>bb<td>d<tr><td>e</table>",
         "wide cell  c\na  b       d\n   bb\n   e",
     ),
-    "nested table": ("<table>loose<td>a<td><table><td>b<td>c<tr><td>dd<td>e</table></table>", "loose\na  b   c\n   dd  e"),
+    "nested table": (
+        "<table>loose<td>a<td><table><td>b<td>c<tr><td>dd<td>e</table></table>", "loose\na  b   c\n   dd  e"
+    ),
     "stray tags": ("</div><td>a</li></b><div><b>b</div>c</b></body>d<p", "a\nb\ncd"),
     "unclosed comment": ("a<!-- b", "a"),
-    "huge reference": ("&#" + "9" * 5000 + ";", "�"),
+    "huge reference": ("&#" + "9" * 5000 + ";", "\ufffd"),
 }
 
 

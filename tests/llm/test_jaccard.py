@@ -25,7 +25,9 @@ def brute_force(records, size: int, percent: int) -> dict:
     return {(doc_id, len(sets[doc_id]), groups[doc_id], degrees[doc_id]): 1 for doc_id in sets}
 
 
-@pytest.mark.parametrize(("size", "percent", "options"), [(3, 90, {}), (5, 80, {"block_bytes": 40_000, "tile_weight": 6000})])
+@pytest.mark.parametrize(
+    ("size", "percent", "options"), [(3, 90, {}), (5, 80, {"block_bytes": 40_000, "tile_weight": 6000})]
+)
 def test_equal_to_brute_force_on_groups_chains_and_shared_passages(spark, size, percent, options):
     base, passage, long_text = prose(200, 1), prose(60, 2), prose(6000, 3)
     chain = [prose(150, 4)]
@@ -49,7 +51,9 @@ def test_the_query_equals_brute_force(spark, given, documents):
 
 
 def test_the_threshold_itself_links_and_odd_rows_are_defined(spark):
-    odd = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS, 20), (50, "p q"), (50, "q r"), (51, "p q r"), (60, "É"), (61, "é")]
+    odd = [
+        *enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS, 20), (50, "p q"), (50, "q r"), (51, "p q r"), (60, "É"), (61, "é")
+    ]
     odd += [(70, "a b c d e f g h i j"), (71, "a b c d e f g h i"), (72, "c d e f g h i j")]
     docs = with_clashes(corpus(spark, [*odd, (None, "a")]), "id", "size", "component_id")
     found = rows(jaccard_join(docs, shingle_words=1, min_similarity=0.9))
@@ -60,7 +64,9 @@ def test_the_threshold_itself_links_and_odd_rows_are_defined(spark):
 def test_one_document_of_each_group_stays(spark):
     text = prose(700_000, 1)
     kept = [(1, text), (5, "twice"), (6, None), (7, None), (None, "no id"), (None, "no id")]
-    docs = with_clashes(corpus(spark, [*kept, (2, edited(text, 50, 1)), (5, "twice"), (9, "TWICE")]), "place", "column_0")
+    docs = with_clashes(
+        corpus(spark, [*kept, (2, edited(text, 50, 1)), (5, "twice"), (9, "TWICE")]), "place", "column_0"
+    )
     result = drop_near_duplicates(docs)
     assert result.dtypes == docs.dtypes and rows(result, "doc_id", "text") == bag(*kept)
 

@@ -47,7 +47,9 @@ def test_a_corpus_without_junk_loses_nothing(spark, documents):
 
 
 def test_odd_rows_and_clashing_columns(spark, documents):
-    odd = [(None, SENTENCE), (-1, SENTENCE), (-1, SENTENCE), (-2, None), (-3, ""), (-4, " \n"), (-5, documents[1] * 4000)]
+    odd = [
+        (None, SENTENCE), (-1, SENTENCE), (-1, SENTENCE), (-2, None), (-3, ""), (-4, " \n"), (-5, documents[1] * 4000)
+    ]
     docs = with_clashes(corpus(spark, [*documents.items(), *odd]), "quality_score", "key", "votes")
     kept = keep_quality(docs)
     assert kept.dtypes == docs.dtypes
@@ -58,5 +60,7 @@ def test_odd_rows_and_clashing_columns(spark, documents):
 def test_a_model_of_an_empty_table_keeps_whatever_has_words(spark):
     model = fit_quality_model(corpus(spark, []))
     scores = dict(rows(score_quality(corpus(spark, ODD_TEXTS), model), "doc_id", "quality_score").keys())
-    assert [scores[number] >= 0.5 for number in range(len(ODD_TEXTS))] == [bool((text or "").strip()) for text in ODD_TEXTS]
+    assert [scores[number] >= 0.5 for number in range(len(ODD_TEXTS))] == [
+        bool((text or "").strip()) for text in ODD_TEXTS
+    ]
     assert keep_quality(corpus(spark, [])).isEmpty()

@@ -10,7 +10,13 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from citymart.llm.corpus import offsets_of
-from citymart.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces, merge_symbols, sentencepiece_round_trip
+from citymart.llm.sentence_pieces import (
+    PieceCodec,
+    decode_pieces,
+    encode_pieces,
+    merge_symbols,
+    sentencepiece_round_trip,
+)
 from tests.llm.texts import ODD_TEXTS, corpus, prose, with_clashes
 from tests.support import rows
 
@@ -39,10 +45,14 @@ def test_any_text_encodes_as_in_the_library(library, codec, texts):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.lists(st.integers(0, 300) | st.sampled_from([0, 1, 2, 35, 198, 172, 28705]), max_size=6), min_size=1))
+@given(
+    st.lists(st.lists(st.integers(0, 300) | st.sampled_from([0, 1, 2, 35, 198, 172, 28705]), max_size=6), min_size=1)
+)
 def test_any_ids_decode_as_in_the_library(library, codec, sequences):
     ids = np.array([id_ for sequence in sequences for id_ in sequence], np.uint32)
-    assert codec.decode(ids, offsets_of([len(each) for each in sequences])) == [library.decode(each) for each in sequences]
+    assert codec.decode(ids, offsets_of([len(each) for each in sequences])) == [
+        library.decode(each) for each in sequences
+    ]
 
 
 def test_a_difference_from_the_library_is_an_error(codec):

@@ -25,7 +25,9 @@ def brute_force(records, window: int) -> list[tuple]:
 
 def assert_equals_brute_force(result, records, window: int) -> None:
     found = result.collect()
-    assert Counter((row.doc_id, row.n_words, tuple(words_of(row.text))) for row in found) == bag(*brute_force(records, window))
+    assert Counter((row.doc_id, row.n_words, tuple(words_of(row.text))) for row in found) == bag(
+        *brute_force(records, window)
+    )
     assert all(row.n_words - row.n_removed == len(words_of(row.text)) for row in found)
 
 
@@ -36,7 +38,11 @@ def test_equal_to_brute_force_on_branching_and_periodic_texts(spark, window, voc
         *(prose(seed, seed, vocabulary) for seed in range(2, 90)),
         *(edited(" ".join(base), 2, seed) for seed in range(10)),
         *(" ".join(base[start : start + window + start % 3 - 1]) for start in range(0, 200, 7)),
-        *(f"start{period} " + f"{prose(period, 500 + period)} " * (window // period + extra) for period in (1, 2, 9) for extra in (0, 2)),
+        *(
+            f"start{period} " + f"{prose(period, 500 + period)} " * (window // period + extra)
+            for period in (1, 2, 9)
+            for extra in (0, 2)
+        ),
         f"{prose(40, 600)} between {prose(40, 600)}",
     ]
     assert_equals_brute_force(remove_repeats(corpus(spark, texts), window), list(enumerate(texts)), window)

@@ -68,7 +68,7 @@ def test_too_many_symbols_for_the_limit_are_refused():
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aZé'st.,!? \n ́Σ1<|>") | st.text() | st.sampled_from(ODD_TEXTS[:-1]), max_size=4))
+@given(st.lists(st.text("aZé'st.,!? \n\xa0́Σ1<|>") | st.text() | st.sampled_from(ODD_TEXTS[:-1]), max_size=4))
 def test_encoding_by_word_equals_the_library_on_whole_texts(library, encoder, texts):
     ids, offsets = encoder(pa.array(texts, pa.string()))
     assert [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])] == [library(text) for text in texts]
@@ -77,7 +77,9 @@ def test_encoding_by_word_equals_the_library_on_whole_texts(library, encoder, te
 def test_the_query_reads_back_what_the_library_encodes(spark, given, documents, library):
     encoded = {doc_id: [*library(text), 1] for doc_id, text in sorted(documents.items())}
     starts = accumulate(map(len, encoded.values()), initial=0)
-    expected = {(doc_id, start, len(ids), zlib.crc32(packed(ids))): 1 for (doc_id, ids), start in zip(encoded.items(), starts)}
+    expected = {
+        (doc_id, start, len(ids), zlib.crc32(packed(ids))): 1 for (doc_id, ids), start in zip(encoded.items(), starts)
+    }
     assert rows(token_file_round_trip(spark, given)) == expected
 
 
@@ -87,7 +89,9 @@ def test_odd_rows_in_small_blocks_over_several_files(spark, tmp_path, library, e
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_token_files(docs, str(tmp_path / "out"), encoder, 1, max_code_length=12, block_tokens=20, stride=7)
     found = read_token_files(spark, str(tmp_path / "out")).orderBy("start").collect()
-    assert [(row.doc_id, bytes(row.ids)) for row in found] == [(id_, packed([*library(text), 1])) for id_, text in records]
+    assert [(row.doc_id, bytes(row.ids)) for row in found] == [
+        (id_, packed([*library(text), 1])) for id_, text in records
+    ]
     assert [row.start for row in found] == list(accumulate((row.n_tokens for row in found[:-1]), initial=0))
     files = sorted((tmp_path / "out" / "blocks").glob("*/*.parquet"))
     starts = [start for file in files for start in pq.ParquetFile(file).read()["start"].to_pylist()]

@@ -19,7 +19,10 @@ def test_shingle_hashes_are_equal_exactly_where_the_words_are(texts, size):
     for row, text in enumerate(texts):
         words = words_of(text)
         starts = range(max(len(words) - size + 1, bool(words)))
-        expected += [(len(words) < size, len(words) if len(words) < size else 0, row, tuple(words[at : at + size])) for at in starts]
+        expected += [
+            (len(words) < size, len(words) if len(words) < size else 0, row, tuple(words[at : at + size]))
+            for at in starts
+        ]
     expected.sort(key=lambda shingle: shingle[:3])
     rows, hashes = Words(pa.array(texts, pa.string())).shingles(size)
     shingles = [shingle[3] for shingle in expected]

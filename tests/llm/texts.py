@@ -14,8 +14,8 @@ ODD_TEXTS = [
     " \t\r\n ",
     "a",
     "  two  spaces\tand a tab\r\nthen a line\n\n",
-    "Ünïcödé, ΣΊΣΥΦΟΣ; İstanbul: é J̌     ǅ!",
-    "漢字と かな 🙂🙂 \U0001f9ff \u0000 � ▁marked▁▁word",
+    "Ünïcödé, ΣΊΣΥΦΟΣ; İstanbul: é J̌ \xa0   ǅ!",
+    "漢字と かな 🙂🙂 \U0001f9ff \u0000 \ufffd ▁marked▁▁word",
     "it's they'RE 3.14, 1,000; a.b.c... ?!'s x'.y",
     "<|endoftext|> a<|startoftext|>. <s> </s> <unk> <0x41>",
     " " * 70 + "=" * 70 + "a" * 70,
