@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, drop near duplicates, cut repeats, decontaminate and encode.
 
 Each stage takes the session, what the stage before it kept, and the folder of tables. All but the last
-return the columns that they were given. Nulls, repeated rows and empty tables are treated as each
-stage's operator states, and extra columns are carried along.
+return the columns that they were given. Every stage reads whole texts, carries extra columns along
+whatever their names, allows nulls in any column, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +18,23 @@ from citymart.scratch import materialize, workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the weak-label classifier rejects, null texts and texts without words included."""
+    """Drop what the weak-label classifier rejects, null and wordless texts included. Repeated rows fare alike."""
     return keep_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by a Jaccard similarity of 0.8 on 5-word shingles."""
+    """Keep the smallest id of each group linked by a Jaccard similarity of 0.8 on 5-word shingles.
+
+    A repeated row stays once. Rows without an id or without words link with nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeated run of 35 words, bring ``n_chars`` up to date, and drop texts with no word left."""
+    """Cut out every repeated run of 35 words, bring ``n_chars`` up to date, and drop texts with no word left.
+
+    Null and empty texts have none. Repeated rows repeat each other.
+    """
     cleaned = remove_repeats(docs, counts=False).where(F.col("text").rlike(r"[^\x09-\x0D ]"))
     if "n_chars" not in docs.columns:
         return cleaned
@@ -36,12 +42,18 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold 80% of the 5-word shingles of any benchmark item."""
+    """Drop the documents that hold 80% of the 5-word shingles of any benchmark item.
+
+    Each row is judged by its own text, and a null or empty one stays.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids`` and their number, ``n_tokens``."""
+    """Replace each text by its SentencePiece ``ids`` and their number, ``n_tokens``.
+
+    Every row stays, and a null or empty text gives just the begin and end ids.
+    """
     return encode_pieces(docs, tokenizer_path(MODEL_FILE), keep=[name for name in docs.columns if name != "text"])
 
 
