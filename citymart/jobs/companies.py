@@ -130,7 +130,8 @@ def upsert_if_reachable(
     open_days = [ds for ds in days if ds not in merge.days]
     if open_days and not FileSystem(warehouse.spark, inbox).exists(inbox):
         log.warning("the folder of company files is not there: %s", inbox)
-        return [Outcome(ds, UNREACHABLE, "no such folder") if ds in open_days else Outcome(ds, MERGED) for ds in days], merge
+        unreachable = {ds: Outcome(ds, UNREACHABLE, "no such folder") for ds in open_days}
+        return [unreachable.get(ds, Outcome(ds, MERGED)) for ds in days], merge
     if open_days and not stored:
         return upsert_daily_files(warehouse, days, in_date_order)
     deliveries = check_daily_files(warehouse, open_days) if open_days else {}

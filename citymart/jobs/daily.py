@@ -124,7 +124,9 @@ def load_step(
     files = {day.ds: replace(day.companies, skipped=True) for day in attempts if day.has_companies}
     if to_fetch := [ds for ds in days if ds not in extracts]:
         has_export = warehouse.settings.export is not None
-        outcomes = listings.refresh_listings(warehouse, to_fetch) if has_export else [Outcome(ds, KEPT) for ds in to_fetch]
+        outcomes = (
+            listings.refresh_listings(warehouse, to_fetch) if has_export else [Outcome(ds, KEPT) for ds in to_fetch]
+        )
         extracts |= dict(zip(to_fetch, outcomes))
     to_merge = [ds for ds in days if ds not in files or stored and ds in stored.days]
     outcomes, merge = companies.upsert_if_reachable(warehouse, to_merge, stored, in_date_order)

@@ -42,7 +42,9 @@ def check_extracts(warehouse: Warehouse, landed: dict[date, str]) -> dict[date,
     lines = read_ndjson(warehouse.spark, list(landed.values()), schemas.LISTINGS)
     dated = lines.withColumn("ds", F.to_date(landed_folder(F.col("path")), "yyyyMMdd"))
     # ds ends up in the draft's folder name, so the rows keep a copy for read_extracts.
-    extracts = draft_deliveries(warehouse, dated.selectExpr("ds", "ds AS extracted_on", *schemas.LISTINGS.names, "reason"))
+    extracts = draft_deliveries(
+        warehouse, dated.selectExpr("ds", "ds AS extracted_on", *schemas.LISTINGS.names, "reason")
+    )
     for ds, folder in landed.items():
         if broken := count_broken_strings(warehouse.spark, folder):
             extracts[ds] = replace(extracts[ds], faults=extracts[ds].faults | {"line_break_in_string": broken})

@@ -19,7 +19,9 @@ def expirable_folders(warehouse: Warehouse, keep: int = 1) -> list[str]:
     folders = []
     for table in warehouse.stored_snapshots():
         is_listings = table.location == warehouse.listings.location
-        folders += [folder for folder in table.superseded_folders(keep) if not (is_listings and folder.endswith(waiting))]
+        folders += [
+            folder for folder in table.superseded_folders(keep) if not (is_listings and folder.endswith(waiting))
+        ]
         deltas, folded = table.location + DELTAS, last_batch_in(table)
         batches = [name for name in table.filesystem.names(deltas) if name.startswith("batch_id=")]
         folders += [f"{deltas}/{name}" for name in batches if int(name.removeprefix("batch_id=")) <= folded]

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citymart.functions.columns import first_reason
 from citymart.functions.dates import file_day
 from citymart.operators.merge import merge_upsert
 from citymart.plans.companies.records import type_records
@@ -25,8 +24,8 @@ def ingest_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
         typed = store(type_records(records, keep=["upload_id"]))
         by_id = typed.groupBy("upload_id", "id").agg(F.min("reason").alias("reason"), F.count("id").alias("copies"))
         faults = by_id.groupBy("upload_id").agg(F.min("reason").alias("fault"), F.max("copies").alias("copies"))
-        reason = F.coalesce(first_reason({"bad_name": "ds IS NULL", "duplicate_id": "fault IS NULL AND copies > 1"}), "fault")
-        judged = dated.drop("content").join(faults, "upload_id", "left").select("upload_id", "file_name", reason.alias("reason"))
+        reason = F.expr("if(ds IS NULL, 'bad_name', coalesce(fault, if(copies > 1, 'duplicate_id', NULL)))")
+        judged = dated.join(faults, "upload_id", "left").select("upload_id", "file_name", reason.alias("reason"))
         rejected = warehouse.publish("rejected_uploads", judged.where("reason IS NOT NULL"))
         table = warehouse.companies
         changes = _collapse(table.align(typed.join(rejected, "upload_id", "anti")))

@@ -26,7 +26,9 @@ TASK_EDGES = 1_000_000
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Each ``node`` of the edges ``a``-``b``, with its ``component`` (the smallest node) and its ``size``."""
     labels = component_labels(edges, task_edges)
-    return with_group_totals(labels, ["component"], ["node"], {"size": F.count("*")}).select("node", "component", "size")
+    return with_group_totals(labels, ["component"], ["node"], {"size": F.count("*")}).select(
+        "node", "component", "size"
+    )
 
 
 def component_labels(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:

@@ -76,6 +76,10 @@ def merge_counts(companies: DataFrame, batches: DataFrame) -> DataFrame:
         ("ds", "previous", "false", "false", moves, "false"),
     )
     flags = ("n_new", "n_moved_in", "n_moved_out", "n_updated")
-    structs = (", ".join(f"{value} AS {name}" for value, name in zip(event, ("ds", "city", *flags))) for event in events)
+    structs = (
+        ", ".join(f"{value} AS {name}" for value, name in zip(event, ("ds", "city", *flags))) for event in events
+    )
     exploded = steps.selectExpr(f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))")
-    return exploded.where(" OR ".join(flags)).groupBy("ds", "city").agg(*(F.count_if(name).alias(name) for name in flags))
+    return (
+        exploded.where(" OR ".join(flags)).groupBy("ds", "city").agg(*(F.count_if(name).alias(name) for name in flags))
+    )

@@ -34,7 +34,7 @@ def daily_marts(listings: DataFrame, companies: DataFrame, batches: DataFrame, d
 
 
 def ledger_marts(listings: DataFrame, ledger: DataFrame, days: Sequence[date]) -> DataFrame:
-    """:func:`daily_marts` from a ledger. The sides are joined as periods, and only the result is spread over the days."""
+    """:func:`daily_marts` from a ledger. The sides are joined as periods, and only then spread over the days."""
     joined = full_join_counts(listings_per_city(listings), customer_periods(ledger), ["city"])
     occupied = joined.where(F.coalesce("nb_listings", "nb_customers").isNotNull())
     return _by_day(occupied, days).select(*schemas.MONITORING.names)

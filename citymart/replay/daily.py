@@ -119,5 +119,9 @@ def _attempt_status(outcome: Outcome | None) -> str:
 def _stored_sizes(warehouse: Warehouse, ds: date) -> dict[str, int]:
     customers = warehouse.monitoring.read().where(F.col("ds") == ds).select("nb_customers")
     both = warehouse.companies.read().select("id", "updated_at").unionByName(customers, allowMissingColumns=True)
-    sizes = ("count(id) AS company_rows", "count(updated_at) AS updated_rows", "coalesce(sum(nb_customers), 0) AS mart_customers")
+    sizes = (
+        "count(id) AS company_rows",
+        "count(updated_at) AS updated_rows",
+        "coalesce(sum(nb_customers), 0) AS mart_customers",
+    )
     return both.selectExpr(*sizes).first().asDict()

@@ -77,7 +77,9 @@ def csv_records(files: DataFrame, columns: Sequence[str], keep: Sequence[str]) -
     text = F.regexp_replace(raw, r"\A\x{FEFF}", "")
     # The quantifier at the end takes empty lines along, so only the first and the last match can be empty.
     lines = F.array_remove(F.regexp_extract_all(text, F.lit(rf"\G({_RECORD})(?:(?:\r?\n)++|\z)"), 1), "")
-    facts = F.struct(lines.alias("_lines"), has_closed_quotes(text).alias("_closed"), F.is_valid_utf8(raw).alias("_utf8"))
+    facts = F.struct(
+        lines.alias("_lines"), has_closed_quotes(text).alias("_closed"), F.is_valid_utf8(raw).alias("_utf8")
+    )
     cut = files.select(*keep, evaluated_once(facts))
     header = F.transform(raw_fields(F.get("_lines", 0)), unquote)
     headed = cut.select("*", evaluated_once(F.struct(header.alias("_header"))))
@@ -92,7 +94,8 @@ def csv_records(files: DataFrame, columns: Sequence[str], keep: Sequence[str]) -
     )
     records = F.when(fault.isNull(), F.slice("_lines", 2, F.size("_lines"))).otherwise(F.array(F.lit("")))
     bound = headed.select(
-        *keep, fault.alias("fault"), places.alias("_places"), F.size("_header").alias("_width"), records.alias("_records")
+        *keep, fault.alias("fault"), places.alias("_places"), F.size("_header").alias("_width"),
+        records.alias("_records")
     )
     rows = bound.select(*keep, "fault", "_places", "_width", F.explode("_records").alias("_record"))
     split = rows.select("*", evaluated_once(F.struct(raw_fields(F.col("_record")).alias("_fields"))))

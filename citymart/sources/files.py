@@ -55,9 +55,8 @@ class FileSystem:
                 found.append(Entry(name, f"{folder}/{name}", status.isDirectory(), status.getLen(), modified))
         return sorted(found, key=lambda entry: entry.name)
 
-    def matching(self, pattern: str) -> list[str]:
-        """The files of one folder whose names start like ``pattern``, which ends with its only wildcard."""
-        folder, _, prefix = pattern.removesuffix("*").rpartition("/")
+    def starting_with(self, folder: str, prefix: str) -> list[str]:
+        """The paths in ``folder`` whose names have this prefix; none if it is no folder."""
         if not self.exists(folder) or self.file_size(folder) is not None:
             return []
         wanted = self._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")

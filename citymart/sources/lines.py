@@ -27,7 +27,7 @@ def single_line(text: Column | str) -> Column:
 def write_lines(lines: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
     """Write the column ``line`` into a new ``folder``, with a level of subfolders for each of ``partition_by``."""
     line = F.col("line")
-    kind = F.when(line.startswith("﻿"), _MARKED).otherwise(_PLAIN)
+    kind = F.when(line.startswith("\ufeff"), _MARKED).otherwise(_PLAIN)
     is_broken = (line.contains("\n") | line.contains("\r")) & line.rlike(_BREAK_IN_STRING)
     kinds = F.when(is_broken, F.array(kind, F.lit(_BROKEN))).otherwise(F.array(kind))
     sorted_out = lines.select(*partition_by, F.explode(kinds).alias("kind"), single_line(line))
@@ -44,7 +44,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     path = F.col("_metadata.file_path").alias("path")
     by_line = spark.read.option("lineSep", "\n").text(list(paths))
     scans = [by_line.where(~F.col("_metadata.file_name").startswith(f"{_MARKED}-")).select(path, "value")]
-    if marked := [file for folder in paths for file in FileSystem(spark, folder).matching(f"{folder}/{_MARKED}-*")]:
+    if marked := [file for folder in paths for file in FileSystem(spark, folder).starting_with(folder, f"{_MARKED}-")]:
         whole = spark.read.text(marked, wholetext=True)
         scans.append(whole.select(path, F.explode(F.split("value", "\n")).alias("value")).where("value != ''"))
     line = F.expr("if(endswith(value, '\\r'), left(value, length(value) - 1), value)")
@@ -53,7 +53,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def count_broken_strings(spark: SparkSession, folder: str) -> int:
     """How many of the lines written to ``folder`` had a line break inside a JSON string."""
-    files = FileSystem(spark, folder).matching(f"{folder}/{_BROKEN}/part-*")
+    files = FileSystem(spark, folder).starting_with(f"{folder}/{_BROKEN}", "part-")
     return spark.read.text(files).count() if files else 0
 
 

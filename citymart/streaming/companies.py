@@ -131,7 +131,9 @@ def weekly_activity(warehouse: Warehouse) -> SnapshotTable:
 
 def _fold_moves(moves: DataFrame, deltas: DataFrame) -> DataFrame:
     latest = deltas.groupBy("id").agg(F.max_by("moves", "batch_id").alias("moves"))
-    numbered = latest.selectExpr("id", "posexplode(moves) AS (place, move)").selectExpr("id", "move.*", "place + 1 AS move_no")
+    numbered = latest.selectExpr("id", "posexplode(moves) AS (place, move)").selectExpr(
+        "id", "move.*", "place + 1 AS move_no"
+    )
     return moves.join(latest, "id", "anti").unionByName(numbered)
 
 

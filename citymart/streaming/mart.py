@@ -39,7 +39,9 @@ def stream_city_mart(
     arrived = F.current_timestamp().alias("arrived")
     origins = stream_once(warehouse, "live_monitoring_start", starting.select("id", "city"))
     companies = batches.select("id", "city", "created_at").unionByName(origins, allowMissingColumns=True)
-    sightings = companies.select(F.lit(SERVED).alias("side"), "id", F.struct("created_at", city_key(), arrived).alias("seen"))
+    sightings = companies.select(
+        F.lit(SERVED).alias("side"), "id", F.struct("created_at", city_key(), arrived).alias("seen")
+    )
     listed = listings.select(F.lit(LISTED).alias("side"), "id", city_key(), arrived)
     placements = (
         listed.unionByName(sightings, allowMissingColumns=True)

@@ -36,7 +36,9 @@ def test_check_required(records):
 
 def test_check_parsable(records):
     found = check_parsable(records.where("record_id != 1"), schemas.COMPANY_STAGING)
-    assert violations(found) == bag((3, "invalid_created_at", "2024-02-30"), (6, "invalid_id", "na"), (7, "invalid_id", str(2**63)))
+    assert violations(found) == bag(
+        (3, "invalid_created_at", "2024-02-30"), (6, "invalid_id", "na"), (7, "invalid_id", str(2**63))
+    )
 
 
 def test_check_unique(records):

@@ -163,7 +163,8 @@ def test_files_are_read_strictly_by_the_job_and_by_the_stream(warehouse, inbox,
         outcomes, _ = upsert_daily_files(warehouse, [day(number) for number in range(2, 9)])
         table, rejected = warehouse.companies.read(), bag(*((one.ds, one.reason) for one in outcomes if one.reason))
     assert rows(table, "id", "city", "zip") == bag(
-        (1, "Nice", "06000"), (2, "Paris", "75001"), (3, "Pau", "64000"), (4, "Pau", "1"), (5, "Pau", "1"), (7, "Évry", "1")
+        (1, "Nice", "06000"), (2, "Paris", "75001"), (3, "Pau", "64000"), (4, "Pau", "1"), (5, "Pau", "1"),
+        (7, "Évry", "1")
     )
     assert rejected == bag((day(5), "bad_encoding (1)"), (day(7), "empty (1)"), (day(8), "missing_column (1)"))
     assert list_company_files(warehouse.spark, str(inbox)).where(f"header = '{'x' * 70_000},{HEADER}'").count() == 1
@@ -183,11 +184,14 @@ def test_uploads_are_judged_from_their_bytes_and_applied_by_date_then_id(spark,
         7: ("notes.txt", HEADER.encode()),
         8: ("2024-01-04.csv", b""),
     }
-    given = frame(spark, "upload_id long, file_name string, content binary", [(key, *file) for key, file in uploads.items()])
+    given = frame(
+        spark, "upload_id long, file_name string, content binary", [(key, *file) for key, file in uploads.items()]
+    )
     rejected = rows(ingest_uploads(warehouse, given), "upload_id", "reason")
     assert rejected == bag((4, "bad_encoding"), (5, "duplicate_id"), (7, "bad_name"), (8, "empty"))
     assert rows(warehouse.companies.read()) == bag(
-        (1, "last", None, "NA", day(2), day(3)), (2, "second", "Pau", None, day(3), day(3)), (3, "only", "Pau", "1", day(3), None)
+        (1, "last", None, "NA", day(2), day(3)), (2, "second", "Pau", None, day(3), day(3)),
+        (3, "only", "Pau", "1", day(3), None)
     )
 
 

@@ -178,20 +178,28 @@ def test_a_file_that_was_out_of_reach_overwrites_nothing_newer(warehouse, inbox)
     write_company_file(inbox, 3, "1,a,Pau,1,{ds}")
     run_day(warehouse, day(3))
     assert run_day(warehouse, day(2))[0].is_complete
-    assert rows(warehouse.companies.read()) == bag((1, "a", "Pau", "1", day(2), day(3)), (2, "a", "Nice", "1", day(2), None))
+    assert rows(warehouse.companies.read()) == bag(
+        (1, "a", "Pau", "1", day(2), day(3)), (2, "a", "Nice", "1", day(2), None)
+    )
     assert rows(warehouse.monitoring.read().where(F.col("ds") == day(2))) == bag((day(2), "NICE", None, 2))
 
 
 def test_a_restatement_replaces_only_the_days_that_change_and_only_once(spark, warehouse):
-    listings, companies = frame(spark, "id long, city string", [(1, "Pau"), (2, None)]), warehouse.companies.read().limit(0)
+    listings, companies = (
+        frame(spark, "id long, city string", [(1, "Pau"), (2, None)]), warehouse.companies.read().limit(0)
+    )
     sent = [(1, "a", None, "1", day(1)), (1, "b", "Pau", "1", day(2)), (1, "c", "Nice", "1", day(3))]
-    batches, merged = (frame(spark, schemas.COMPANY_STAGING, records) for records in ([*sent, (2, "d", "Pau", "1", day(4))], sent[::2]))
+    batches, merged = (
+        frame(spark, schemas.COMPANY_STAGING, records) for records in ([*sent, (2, "d", "Pau", "1", day(4))], sent[::2])
+    )
     merge_batches(warehouse, merged)
     backfill(warehouse, listings, companies, merged, day(1), day(4))
     third_day = sorted(Path(warehouse.monitoring.location).glob("ds=2024-01-03/*"))
     changes = restate(warehouse, listings, companies, batches, [day(2), day(4)], day(4))
     assert rows(changes) == bag((day(2), None, 0, 1, 0), (day(2), "PAU", 1, 0, 1), (day(4), "PAU", 1, 0, 1))
-    assert rows(warehouse.companies.read()) == bag((1, "c", "Nice", "1", day(1), day(3)), (2, "d", "Pau", "1", day(4), None))
+    assert rows(warehouse.companies.read()) == bag(
+        (1, "c", "Nice", "1", day(1), day(3)), (2, "d", "Pau", "1", day(4), None)
+    )
     assert all(file.exists() for file in third_day)
     before = stored_files(warehouse)
     assert restate(warehouse, listings, companies, batches, [day(2), day(4)], day(4)).isEmpty()

@@ -15,7 +15,15 @@ from citymart.jobs.listings import refresh_listings
 from citymart.plans.listings.exports import line_violations
 from citymart.sinks.landing import land_ndjson, read_landed
 from citymart.sources import export
-from citymart.sources.export import SourceUnreachable, addresses, connect, fetched_lines, line_chunks, read_export, with_retries
+from citymart.sources.export import (
+    SourceUnreachable,
+    addresses,
+    connect,
+    fetched_lines,
+    line_chunks,
+    read_export,
+    with_retries,
+)
 from tests.support import bag, day, frame, listing_line, plan_of, rows
 
 # Made up for the tests; nothing is ever sent there.

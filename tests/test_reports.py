@@ -45,7 +45,9 @@ ZIPS = {
 }
 BATCHES = {
     "companies": [company(1, "Pau", created=day(20), updated=day(25))],
-    "company_batches": [batch(1, 2, "pau"), batch(2, 2, "Pau"), batch(1, 3, None), batch(2, 3, "Pau"), batch(1, 5, "Pau")],
+    "company_batches": [
+        batch(1, 2, "pau"), batch(2, 2, "Pau"), batch(1, 3, None), batch(2, 3, "Pau"), batch(1, 5, "Pau")
+    ],
     "company_files": [
         ("2024-01-02.csv", datetime(2024, 1, 9), "id"), ("2024-01-03.csv", datetime(2024, 1, 4), "id"),
         ("2024-01-05.CSV", datetime(2024, 1, 6), "id"),
@@ -60,10 +62,14 @@ EXTRACTS = {
 
 # The tables and the expected rows of each query.
 CASES = {
-    "city_market_gaps": (CITIES, [(1, "NICE", 2, 0, 2.0), (2, "PAU", 2, 2, 1.0), (3, "EVRY ", 1, 0, 1.0), (4, "ÉVRY", 1, 0, 1.0)]),
+    "city_market_gaps": (
+        CITIES, [(1, "NICE", 2, 0, 2.0), (2, "PAU", 2, 2, 1.0), (3, "EVRY ", 1, 0, 1.0), (4, "ÉVRY", 1, 0, 1.0)]
+    ),
     "city_top_hosts": (
         {
-            "listings": [listing(key, city="Pau", host_id=host) for key, host in ((1, 9), (2, 9), (2, 4), (3, 3), (3, 3), (4, 5))]
+            "listings": [
+                listing(key, city="Pau", host_id=host) for key, host in ((1, 9), (2, 9), (2, 4), (3, 3), (3, 3), (4, 5))
+            ]
             + [listing(5)],
             "companies": [company(1, "pau")],
         },
@@ -88,7 +94,9 @@ CASES = {
             (day(5), "PAU", 0, 1, 0, 2), (day(5), None, 0, 0, 1, 0),
         ],
     ),
-    "monitoring_reconciliation": (CITIES, [("listings", 8, 6, 7, 1, 1, 4, 3, 2), ("companies", 5, 5, 5, 0, 1, 3, 2, 2)]),
+    "monitoring_reconciliation": (
+        CITIES, [("listings", 8, 6, 7, 1, 1, 4, 3, 2), ("companies", 5, 5, 5, 0, 1, 3, 2, 2)]
+    ),
     "city_monitoring_enriched": (
         ZIPS,
         [
@@ -99,7 +107,9 @@ CASES = {
     "city_monitoring_folded": (CITIES, [("PAU", 2, 2, 1), ("NICE", 2, None, 1), ("EVRY", 2, 1, 3), (None, 1, 2, 1)]),
     "city_monitoring_located": (
         {
-            "listings": [listing(1, 0.0, 45.2, city="Nice"), listing(2, 0.0, 45.3), listing(3), listing(4, 200.0, 45.0)],
+            "listings": [
+                listing(1, 0.0, 45.2, city="Nice"), listing(2, 0.0, 45.3), listing(3), listing(4, 200.0, 45.0)
+            ],
             "companies": [company(1, "Nice", "64000"), company(2, "Pau")],
             "postal_codes": [entry("64000", "Pau", lon=0.0, lat=45.0)],
         },
@@ -111,7 +121,8 @@ CASES = {
     "region_monitoring": (
         ZIPS,
         [
-            ("department", "R", "Ain", 1, 2), ("department", "R", "Essonne", 1, 2), ("department", "unknown", "unknown", 1, 3),
+            ("department", "R", "Ain", 1, 2), ("department", "R", "Essonne", 1, 2),
+            ("department", "unknown", "unknown", 1, 3),
             ("region", "R", None, 1, 4), ("region", "unknown", None, 1, 3), ("total", None, None, 2, 7),
         ],
     ),
@@ -119,7 +130,8 @@ CASES = {
         {
             "listings": [
                 listing(1, city="Pau", number_of_reviews=9), listing(1, city="pau", updated_date=day(1)),
-                listing(2, city="b", host_id=3), listing(2, city="Z", host_id=3), listing(2, host_id=3), listing(2, host_id=4),
+                listing(2, city="b", host_id=3), listing(2, city="Z", host_id=3), listing(2, host_id=3),
+                listing(2, host_id=4),
                 listing(3, number_of_reviews=0, host_id=7), listing(3),
             ]
         },
@@ -135,7 +147,8 @@ CASES = {
     "snapshot_volume_alerts": (
         {
             "listing_snapshots": [
-                *extract(1, *range(20), city="Pau"), *extract(2, *range(15), city="pau"), *extract(2, 15, 16, 17, 18, 18),
+                *extract(1, *range(20), city="Pau"), *extract(2, *range(15), city="pau"),
+                *extract(2, 15, 16, 17, 18, 18),
                 *extract(1, *range(100, 121), city="Nice"), *extract(2, *range(100, 116), city="Nice"),
             ]
         },
@@ -159,7 +172,8 @@ CASES = {
         {
             "listings": [
                 listing(1, 1.0, None), listing(2, 0.0, 90.5), listing(3, 0.0, 0.0), listing(4, 180.0, 90.0),
-                listing(5, 1.0, 45.2, city=" pau"), listing(6, 45.0, 1.0, city="Pau"), listing(7, 1.0, 45.3, city="Pau"),
+                listing(5, 1.0, 45.2, city=" pau"), listing(6, 45.0, 1.0, city="Pau"),
+                listing(7, 1.0, 45.3, city="Pau"),
             ],
             "postal_codes": [entry("64000", "Pau", lon=1.0, lat=45.0)],
         },
@@ -172,7 +186,8 @@ CASES = {
     "listing_hotspots": (
         {
             "listings": [
-                *(listing(key, -0.005, 0.005, host_id=key) for key in (1, 2, 3)), *(listing(key, 0.005, 0.015) for key in (3, 4, 5)),
+                *(listing(key, -0.005, 0.005, host_id=key) for key in (1, 2, 3)),
+                *(listing(key, 0.005, 0.015) for key in (3, 4, 5)),
                 *(listing(key, 0.015, 0.015) for key in (6, 7, 7)), *(listing(key, 0.025, 0.015) for key in (8, 9, 10)),
                 *(listing(key, 181.0, 0.0) for key in (11, 12, 13)),
             ]
@@ -217,12 +232,19 @@ CASES = {
             "company_records": [
                 (number, day(ds), key, None, None, None, created)
                 for number, (ds, key, created) in enumerate(
-                    [(2, " 7", "2024-01-02"), (2, "007", "2024-1-2"), (3, "7", "2024-01-03"), (3, "NA", None), (3, str(2**63), "2024-01-03")]
+                    [
+                        (2, " 7", "2024-01-02"),
+                        (2, "007", "2024-1-2"),
+                        (3, "7", "2024-01-03"),
+                        (3, "NA", None),
+                        (3, str(2**63), "2024-01-03"),
+                    ]
                 )
             ]
         },
         [
-            (0, "duplicate_id", day(2), " 7"), (1, "duplicate_id", day(2), "007"), (1, "wrong_date", day(2), "2024-1-2"),
+            (0, "duplicate_id", day(2), " 7"), (1, "duplicate_id", day(2), "007"),
+            (1, "wrong_date", day(2), "2024-1-2"),
             (3, "missing_id", day(3), "NA"), (3, "wrong_date", day(3), None), (4, "invalid_id", day(3), str(2**63)),
         ],
     ),
@@ -253,8 +275,18 @@ CASES = {
     # 10 km are 0.08993 degrees of latitude.
     "company_catchment": (
         {
-            "listings": [listing(1, 0.0, 45.0899), listing(1, 0.0, 45.0, host_id=2), listing(2, 0.0, 45.09), listing(3, 0.0, 44.95)],
-            "companies": [company(1, None, "1000"), company(2, None, "01000"), company(3, None, "02000"), company(4, None, "03000")],
+            "listings": [
+                listing(1, 0.0, 45.0899),
+                listing(1, 0.0, 45.0, host_id=2),
+                listing(2, 0.0, 45.09),
+                listing(3, 0.0, 44.95),
+            ],
+            "companies": [
+                company(1, None, "1000"),
+                company(2, None, "01000"),
+                company(3, None, "02000"),
+                company(4, None, "03000"),
+            ],
             "postal_codes": [
                 entry("01000", "A", lon=0.0, lat=45.0), entry("01000", "B", lon=0.0, lat=44.99),
                 entry("02000", "C", lon=9.0, lat=9.0), entry("03000", "D"), entry("04000", "E", lon=0.0, lat=45.0),

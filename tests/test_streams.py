@@ -132,7 +132,9 @@ def test_a_late_extract_does_not_overwrite_the_register(spark, warehouse, tmp_pa
     )
 
 
-def test_a_micro_batch_adds_a_delta_and_the_register_is_rewritten_only_at_intervals(spark, warehouse, tmp_path, monkeypatch):
+def test_a_micro_batch_adds_a_delta_and_the_register_is_rewritten_only_at_intervals(
+    spark, warehouse, tmp_path, monkeypatch
+):
     monkeypatch.setattr(deltas, "COMPACT_EVERY", 2)
     feed, registry = Feed(spark, tmp_path / "extracts", schemas.LISTING_SNAPSHOTS), listings.listing_registry(warehouse)
     states = []
