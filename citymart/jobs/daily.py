@@ -138,7 +138,8 @@ def close_step(warehouse: Warehouse, step: Step) -> list[Day]:
     """Replace the mart's partition of each complete day, and then log all the step's days."""
     complete = [day.ds for day in step.days if day.is_complete]
     # A day that is finished after later ones still counts the companies as they stood on it.
-    merge = companies.merges_after(warehouse, step.days[0].ds) or step.merge
+    later = companies.merges_after(warehouse, step.days[0].ds)
+    merge = later if later and set(later.days) - set(step.merge.days) else step.merge
     with workspace(warehouse.spark, "step") as store:
         counts = store(merge_counts(merge.before, merge.batches))
         if complete:
