@@ -5,7 +5,7 @@ patterns over the whole corpus. Its posteriors are the soft targets of a logisti
 word shapes and short words, which then scores documents without the labellers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,6 +20,7 @@ from citymart.llm.corpus import (
     binary_parts,
     column,
     derive_columns,
+    map_batches,
     map_slices,
     read_corpus_table,
 )
@@ -44,6 +45,8 @@ THRESHOLD = 0.5
 
 _RIDGE = 1e-2
 _NEWTON_STEPS = 12
+# Examples that are widened to single precision at a time.
+_EXAMPLES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -67,9 +70,11 @@ def fit_quality_model(docs: DataFrame, text: str = "text", training_docs: int =
     share = training_docs / max(int(tally["n"].to_numpy().sum()), 1)
     chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(2**40)) < share * 2**40)
     examples = map_slices(chosen.withColumn("key", F.xxhash64("text")), _describe, "key long, votes binary, row binary")
-    sample = examples.dropDuplicates(["key"]).orderBy("key").limit(training_docs).toArrow()
-    features = binary_parts(sample["row"], np.float16)[0].reshape(-1, N_FEATURES)
-    return QualityModel(labels, *_fit_logistic(features, labels.posterior(_votes_of(sample)), labels.prose_share))
+    sample = examples.dropDuplicates(["key"]).orderBy("key").limit(training_docs)
+    # The limit leaves one partition, whose task fits the scorer and returns only the weights.
+    fitted = map_batches(sample.coalesce(1), partial(_fit_scorer, labels), "weights array<double>").collect()
+    weights = np.array(fitted[0].weights) if fitted else np.zeros(N_FEATURES)
+    return QualityModel(labels, weights, _log_odds(labels.prose_share))
 
 
 def score_quality(
@@ -146,18 +151,29 @@ def _rows_as_binary(matrix: np.ndarray) -> pa.Array:
     return binary_array(np.ascontiguousarray(matrix).ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
-def _votes_of(table: pa.Table) -> np.ndarray:
+def _votes_of(table: pa.Table | pa.RecordBatch) -> np.ndarray:
     return binary_parts(table["votes"], np.int8)[0].reshape(-1, len(PROSE_RANGES))
 
 
-def _fit_logistic(features: np.ndarray, targets: np.ndarray, base_rate: float) -> tuple[np.ndarray, float]:
-    """Ridge-penalised logistic regression on soft targets by Newton's method, around the base rate."""
-    bias, weights = float(np.log(base_rate / (1 - base_rate))), np.zeros(N_FEATURES)
-    features = features.astype(np.float32)
+def _log_odds(share: float) -> float:
+    return float(np.log(share / (1 - share)))
+
+
+def _fit_scorer(labels: LabelModel, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Ridge-penalised logistic regression on the label model's posteriors by Newton's method, around its base rate."""
+    parts = [
+        batch.slice(start, _EXAMPLES_AT_ONCE) for batch in batches for start in range(0, len(batch), _EXAMPLES_AT_ONCE)
+    ]
+    examples = [(binary_parts(part["row"], np.float16)[0], labels.posterior(_votes_of(part))) for part in parts]
+    bias, weights = _log_odds(labels.prose_share), np.zeros(N_FEATURES)
     for _ in range(_NEWTON_STEPS):
-        predicted = sigmoid(features @ weights.astype(np.float32) + bias)
-        gradient = (predicted - targets).astype(np.float32) @ features + _RIDGE * weights
-        # A floor on the curvature keeps steps short where the classes are already apart.
-        scaled = features * np.sqrt(np.maximum(predicted * (1 - predicted), 1e-3), dtype=np.float32)[:, None]
-        weights -= np.linalg.solve(scaled.T @ scaled + _RIDGE * np.eye(N_FEATURES), gradient)
-    return weights, bias
+        gradient, hessian = _RIDGE * weights, _RIDGE * np.eye(N_FEATURES)
+        for rows, targets in examples:
+            features = rows.reshape(-1, N_FEATURES).astype(np.float32)
+            predicted = sigmoid(features @ weights.astype(np.float32) + bias)
+            gradient += (predicted - targets).astype(np.float32) @ features
+            # A floor on the curvature keeps steps short where the classes are already apart.
+            features *= np.sqrt(np.maximum(predicted * (1 - predicted), 1e-3), dtype=np.float32)[:, None]
+            hessian += features.T @ features
+        weights -= np.linalg.solve(hessian, gradient)
+    yield {"weights": [weights]}
