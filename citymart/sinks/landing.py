@@ -11,6 +11,8 @@ from citymart.scratch import unique_name
 from citymart.sources.files import FileSystem
 from citymart.sources.lines import read_lines, write_lines
 
+_REPLACING = "_replacing"
+
 
 def attempts_folder(root: str) -> str:
     return f"{root}/_attempts"
@@ -21,19 +23,22 @@ def land_ndjson(lines: DataFrame, root: str, days: Sequence[date]) -> dict[date,
 
     All days are written by one job under ``root/_attempts`` and moved into place once it has
     succeeded, so a failed fetch publishes nothing. A day's earlier landing stays if the new fetch has no
-    lines, and otherwise moves into the attempt's ``replaced`` folder.
+    lines, and otherwise moves into the attempt's ``replaced`` folder. On the way it waits in
+    ``root/_replacing``, from where the next call puts it back if this one stops before the day has a new folder.
     """
     filesystem = FileSystem(lines.sparkSession, root)
     attempt = f"{attempts_folder(root)}/{unique_name()}"
+    _settle_replacements(filesystem, root, f"{attempt}/interrupted")
     write_lines(lines, f"{attempt}/fetched", ["ds"])
     landed = {}
     for ds in days:
         folder, fetched = f"{root}/{folder_name(ds)}", f"{attempt}/fetched/ds={ds}"
         if filesystem.exists(fetched):
             if filesystem.exists(folder):
-                filesystem.move(folder, f"{attempt}/replaced/{folder_name(ds)}")
+                filesystem.move(folder, f"{root}/{_REPLACING}/{folder_name(ds)}")
             filesystem.move(fetched, folder)
             landed[ds] = folder
+    _settle_replacements(filesystem, root, f"{attempt}/replaced")
     return landed
 
 
@@ -45,3 +50,10 @@ def landed_folder(path: Column) -> Column:
 def read_landed(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The ``folder`` name and ``line`` of everything in the landed ``folders``."""
     return read_lines(spark, folders).select(landed_folder(F.col("path")).alias("folder"), "line")
+
+
+def _settle_replacements(filesystem: FileSystem, root: str, retired: str) -> None:
+    """Move each waiting landing to ``retired`` if its day has a newer one, and back into place if not."""
+    for name in filesystem.names(f"{root}/{_REPLACING}"):
+        parent = retired if filesystem.exists(f"{root}/{name}") else root
+        filesystem.move(f"{root}/{_REPLACING}/{name}", f"{parent}/{name}")

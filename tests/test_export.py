@@ -24,6 +24,7 @@ from citymart.sources.export import (
     read_export,
     with_retries,
 )
+from citymart.sources.files import FileSystem
 from tests.support import bag, day, frame, listing_line, plan_of, rows
 
 # Made up for the tests; nothing is ever sent there.
@@ -165,6 +166,29 @@ def test_landing_again_replaces_the_day_and_a_failed_fetch_publishes_nothing(spa
     )
 
 
+@pytest.mark.parametrize(("moves_done", "survivor"), [(0, "old"), (1, "old"), (2, "new")])
+def test_a_stop_while_a_day_is_replaced_leaves_one_whole_landing(spark, tmp_path, monkeypatch, moves_done, survivor):
+    root, move, moved = str(tmp_path / "landing"), FileSystem.move, []
+
+    def land(*lines):
+        return land_ndjson(frame(spark, "ds date, line string", [(day(2), line) for line in lines]), root, [day(2)])
+
+    def move_until_stopped(filesystem, source, target):
+        if target.endswith("/20240102"):
+            if len(moved) == moves_done:
+                raise InterruptedError
+            moved.append(target)
+        move(filesystem, source, target)
+
+    folder = land("old")[day(2)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FileSystem, "move", move_until_stopped)
+        land("new")
+    assert land() == {}
+    assert rows(read_landed(spark, [folder]), "line") == bag((survivor,))
+    assert rows(read_landed(spark, [land("newest")[day(2)]]), "line") == bag(("newest",))
+
+
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_a_load_rejects_exactly_the_days_with_a_line_that_blocks_it(spark, new_warehouse, partitions):
     good = listing_line(1)
