@@ -85,9 +85,10 @@ class Warehouse:
         delta_schema: StructType | str,
         fold: Callable[[DataFrame, DataFrame], DataFrame],
         in_mart: bool = False,
+        bucket_by: str = "id",
     ) -> DeltaTable:
-        """A table in buckets of ``id``, to which a stream adds deltas."""
-        base = self.snapshot_table(name, schema, bucket_by="id", in_mart=in_mart)
+        """A bucketed table to which a stream adds deltas."""
+        base = self.snapshot_table(name, schema, bucket_by, in_mart)
         deltas = BatchLog(self.spark, base.name + DELTAS, base.location + DELTAS, schemas.as_struct(delta_schema))
         return DeltaTable(base, deltas.ensure_table(), fold)
 

@@ -13,7 +13,6 @@ from citymart.jobs.companies import judge_daily_files
 from citymart.jobs.deliveries import Delivery
 from citymart.operators.calendar import distinct_days
 from citymart.operators.merge import collapse_batches, merge_upsert, upsert_rows
-from citymart.scratch import workspace
 from citymart.sinks.deltas import DeltaTable, batch_label, last_batch_in
 from citymart.sinks.snapshots import SnapshotTable
 from citymart.sinks.tables import DailyTable
@@ -27,6 +26,7 @@ _MOVES = """
         zip_with(sightings, concat(array(string(NULL)), sightings.city),
                  (seen, before) -> struct(seen.created_at AS moved_on, before AS from_city, seen.city AS to_city)),
         step -> step.from_city <> step.to_city)"""
+_WEEK_AND_CITY = ["week_start", "city"]
 
 
 def stream_upsert(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -101,32 +101,32 @@ def stream_weekly_activity(warehouse: Warehouse, batches: DataFrame, interval: s
     """Keep ``weekly_activity``: records, distinct companies and records without a zip per week and city.
 
     A stream cannot count distinct values, so each company's first record of a week and city is
-    counted as well as all records. A micro-batch emits only the totals that it changed.
+    counted as well as all records. A micro-batch stores only the totals that it changed, as a delta.
     """
-    activity = weekly_activity(warehouse)
-    keys = ["week_start", "city"]
     records = batches.select(F.trunc("created_at", "week").alias("week_start"), city_key(), "id", "zip")
-    first_records = records.select(*keys, "id").dropDuplicates().withColumn("is_first", F.lit(True))
+    first_records = records.select(*_WEEK_AND_CITY, "id").dropDuplicates().withColumn("is_first", F.lit(True))
     totals = (
         records.unionByName(first_records, allowMissingColumns=True)
-        .groupBy(*keys)
+        .groupBy(*_WEEK_AND_CITY)
         .agg(
             F.expr("count_if(is_first IS NULL) AS n_records"),
             F.expr("count(is_first) AS n_companies"),
             F.expr("count_if(is_first IS NULL AND zip IS NULL) AS n_no_zip"),
         )
     )
+    return start_stream(warehouse, "weekly_activity", totals, weekly_activity(warehouse).append, interval)
 
-    def apply_totals(changed: DataFrame, batch_id: int) -> None:
-        with workspace(warehouse.spark, "activity") as store:
-            activity.replace_snapshot(upsert_rows(activity.read(), store(changed), keys), batch_label(batch_id))
 
-    return start_stream(warehouse, "weekly_activity", totals, apply_totals, interval)
+def weekly_activity(warehouse: Warehouse) -> DeltaTable:
+    columns = "week_start date, city string, n_records long, n_companies long, n_no_zip long"
+    return warehouse.delta_table(
+        "weekly_activity", columns, columns, _fold_totals, in_mart=True, bucket_by="week_start"
+    )
 
 
-def weekly_activity(warehouse: Warehouse) -> SnapshotTable:
-    columns = "week_start date, city string, n_records long, n_companies long, n_no_zip long"
-    return warehouse.snapshot_table("weekly_activity", columns, in_mart=True)
+def _fold_totals(activity: DataFrame, deltas: DataFrame) -> DataFrame:
+    totals = [F.max_by(name, "batch_id").alias(name) for name in activity.columns if name not in _WEEK_AND_CITY]
+    return upsert_rows(activity, deltas.groupBy(*_WEEK_AND_CITY).agg(*totals), _WEEK_AND_CITY)
 
 
 def _fold_moves(moves: DataFrame, deltas: DataFrame) -> DataFrame:

@@ -103,6 +103,19 @@ def test_weekly_counts_take_late_rows_once(spark, warehouse, tmp_path):
     assert rows(companies.weekly_activity(warehouse).read()) == bag((day(1), None, 3, 2, 1), (day(29), "PAU", 1, 1, 0))
 
 
+def test_weekly_totals_are_stored_as_deltas_that_replace_compacted_ones(spark, warehouse, tmp_path):
+    feed, activity = Feed(spark, tmp_path / "batches", schemas.COMPANY_STAGING), companies.weekly_activity(warehouse)
+    feed.send(sighting(1, None, 2), sighting(1, "Pau", 29))
+    companies.stream_weekly_activity(warehouse, feed.stream).awaitTermination()
+    assert activity.compact()
+    compacted = activity.base.current()
+    feed.send(sighting(2, None, 3))
+    companies.stream_weekly_activity(warehouse, feed.stream).awaitTermination()
+    activity = companies.weekly_activity(warehouse.reopen())
+    assert activity.base.current() == compacted and activity.deltas.read().where("batch_id = 1").count() == 1
+    assert rows(activity.read()) == bag((day(1), None, 2, 2, 0), (day(29), "PAU", 1, 1, 0))
+
+
 def test_export_lines_are_counted_and_quarantined_once(spark, warehouse, tmp_path):
     feed = Feed(spark, tmp_path / "lines", schemas.LISTING_EXPORTS)
 
