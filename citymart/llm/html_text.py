@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citymart.llm.corpus import Columns, derive_columns, read_corpus_table
+from citymart.llm.html_style import apply_styles
 from citymart.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, Element, parse_html
 
 # Elements whose content a browser does not show as text.
@@ -27,6 +28,17 @@ SPACED = HEADINGS | frozenset("blockquote dl figure hr ol p pre table ul".split(
 PREFORMATTED = frozenset({"pre", "textarea", "xmp"})
 LISTS = frozenset({"dir", "menu", "ol", "ul"})
 INDENTED = frozenset({"blockquote", "dd"})
+# List styles, and the value of the type attribute that means the same.
+NUMBERINGS = {
+    "decimal": "1", "lower-alpha": "a", "lower-latin": "a", "upper-alpha": "A", "upper-latin": "A",
+    "lower-roman": "i", "upper-roman": "I",
+}
+ROMAN_DIGITS = {
+    1000: "m", 900: "cm", 500: "d", 400: "cd", 100: "c", 90: "xc", 50: "l", 40: "xl", 10: "x", 9: "ix", 5: "v",
+    4: "iv", 1: "i",
+}
+# The share of a cell's free width that goes before its text.
+ALIGNMENTS = {"center": 0.5, "right": 1, "end": 1}
 CELL_GAP = "  "
 # A wider cell is kept whole, but the cells above and below it are not padded to match.
 MAX_PADDED_WIDTH = 80
@@ -34,7 +46,6 @@ MAX_PADDED_WIDTH = 80
 MAX_SPAN = 64
 
 _WHITESPACE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
-_STYLE = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([\w-]+)")
 
 
 def extract_text(pages: DataFrame, html: str = "html", keep: Sequence[str] | None = None) -> DataFrame:
@@ -42,7 +53,8 @@ def extract_text(pages: DataFrame, html: str = "html", keep: Sequence[str] | Non
 
     Every row is rendered whole and on its own, however broken its markup, so repeated rows stay and other
     columns may be null. Null HTML gives a null text, and a page with nothing visible an empty one. Input
-    columns named ``title`` or ``text`` are replaced. Style sheets and scripts are not applied.
+    columns named ``title`` or ``text`` are replaced. The page's own style sheets apply; linked ones and
+    scripts do not.
     """
     return derive_columns(pages, html, _extract, "title string, text string", keep)
 
@@ -54,6 +66,7 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def render(root: Element) -> str:
+    apply_styles(root)
     flow = _Flow()
     flow.add(root, visible=True, preformatted=False)
     return "\n".join(flow.finish())
@@ -69,25 +82,18 @@ def _extract(pages: pa.Array) -> Columns:
 
 
 def _title(root: Element) -> str | None:
-    for element in _elements(root):
-        for candidate in _elements(element) if element.name == "head" else [element]:
+    for element in root.elements():
+        for candidate in element.elements() if element.name == "head" else [element]:
             if candidate.name == "title":
                 return " ".join("".join(candidate.children).split())
     return None
 
 
-def _elements(parent: Element) -> Iterator[Element]:
-    return (child for child in parent.children if not isinstance(child, str))
-
-
 def _style(element: Element) -> dict[str, str]:
-    """The inline style, with ``display`` set to none for whatever else hides an element."""
-    attributes = element.attributes
-    style = dict(_STYLE.findall(attributes["style"].lower())) if "style" in attributes else {}
-    closed_dialog = element.name == "dialog" and "open" not in attributes
-    if element.name in UNRENDERED or "hidden" in attributes or closed_dialog:
-        style["display"] = "none"
-    return style
+    """The element's style, with ``display`` set to none for whatever else hides it."""
+    closed_dialog = element.name == "dialog" and "open" not in element.attributes
+    is_hidden = element.name in UNRENDERED or "hidden" in element.attributes or closed_dialog
+    return {"display": "none"} if is_hidden else element.style
 
 
 def _inherit_visibility(style: dict[str, str], visible: bool) -> bool:
@@ -99,6 +105,35 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(match[1]) if match else default
 
 
+def _marker(item: Element, parent: Element, number: int) -> str:
+    style = item.style.get("list-style", parent.style.get("list-style"))
+    if style == "none":
+        return ""
+    if parent.name != "ol" and style not in NUMBERINGS:
+        return "* "
+    kind = NUMBERINGS.get(style) or item.attributes.get("type") or parent.attributes.get("type", "1")
+    numeral = _numeral(number, kind.lower())
+    return f"{numeral.upper() if kind.isupper() else numeral}. "
+
+
+def _numeral(number: int, kind: str) -> str:
+    """In letters (``a``) or Roman numerals (``i``) where those can express the number, and else in digits."""
+    numeral = ""
+    if kind == "a":
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            numeral = chr(ord("a") + letter) + numeral
+    elif kind == "i" and 0 < number < 4000:
+        for value, digits in ROMAN_DIGITS.items():
+            times, number = divmod(number, value)
+            numeral += digits * times
+    return numeral or str(number)
+
+
+def _alignment(cell: Element) -> float:
+    return ALIGNMENTS.get(cell.style.get("text-align") or cell.attributes.get("align", "").lower(), 0)
+
+
 def _width(text: str) -> int:
     """The columns that a text takes in a fixed-width font."""
     if text.isascii():
@@ -155,7 +190,7 @@ class _Flow:
     def _add_children(self, element: Element, visible: bool, preformatted: bool) -> None:
         children = element.children
         if element.name == "details" and "open" not in element.attributes:
-            children = [child for child in _elements(element) if child.name == "summary"][:1]
+            children = [child for child in element.elements() if child.name == "summary"][:1]
         elif element.name in PREFORMATTED and children and isinstance(children[0], str):
             children = [children[0].removeprefix("\n"), *children[1:]]
         for child in children:
@@ -173,14 +208,14 @@ class _Flow:
 
     def _add_list(self, element: Element, visible: bool, preformatted: bool) -> None:
         items = {
-            id(child) for child in _elements(element) if child.name == "li" and _style(child).get("display") != "none"
+            id(child) for child in element.elements() if child.name == "li" and _style(child).get("display") != "none"
         }
         step = -1 if "reversed" in element.attributes else 1
         number = _number(element, "start", len(items) if step < 0 else 1)
         for child in element.children:
             if id(child) in items:
                 number = _number(child, "value", number)
-                marker = f"{number}. " if element.name == "ol" else "* "
+                marker = _marker(child, element, number)
                 self._add_box(child, marker, _inherit_visibility(_style(child), visible), preformatted)
                 number += step
             else:
@@ -210,17 +245,18 @@ class _Flow:
                 across, down = (min(max(_number(cell, span, 1), 1), MAX_SPAN) for span in ("colspan", "rowspan"))
                 if down > 1:
                     taken_until |= dict.fromkeys(range(start, start + across), number + down)
-                placed.append((start, start + across, lines))
+                placed.append((start, start + across, lines, _alignment(cell)))
                 start += across
             rows.append(placed)
         self._end_line()
-        left_edges = _column_edges([cell for row in rows for cell in row])
+        left_edges = _column_edges([cell[:3] for row in rows for cell in row])
         for row in rows:
-            for parts in zip_longest(*(lines for _, _, lines in row), fillvalue=""):
+            for parts in zip_longest(*(lines for _, _, lines, _ in row), fillvalue=""):
                 pieces, width = [], 0
-                for (start, _, _), part in zip(row, parts):
+                for (start, stop, _, alignment), part in zip(row, parts):
                     if part:
-                        gap = max(left_edges[start] - width, len(CELL_GAP) if pieces else 0)
+                        free = max(left_edges[stop] - left_edges[start] - len(CELL_GAP) - _width(part), 0)
+                        gap = max(left_edges[start] + int(alignment * free) - width, len(CELL_GAP) if pieces else 0)
                         pieces += [" " * gap, part]
                         width += gap + _width(part)
                 if pieces:

@@ -1,6 +1,7 @@
 """A forgiving HTML tree builder that supplies the tags which authors may leave out."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -28,6 +29,8 @@ IMPLIED_ENDS = {
     "option": ({"option"}, SCOPES | {"select"}),
     "a": ({"a"}, SCOPES | BLOCKS),
 }
+# Types of input whose value is shown as it is written.
+SHOWN_VALUES = frozenset("button email number reset search submit tel text url".split())
 # Elements nested deeper than this become siblings, as in browsers. No text is lost.
 MAX_DEPTH = 128
 
@@ -46,6 +49,10 @@ class Element:
     name: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
+    style: dict[str, str] = field(default_factory=dict)
+
+    def elements(self) -> Iterator["Element"]:
+        return (child for child in self.children if not isinstance(child, str))
 
 
 def parse_html(html: str) -> Element:
@@ -112,7 +119,10 @@ class _TreeBuilder:
         is_empty = (
             name in VOID or self_closing and any(each.name in ("svg", "math") for each in (*self.open, Element(name)))
         )
-        self._append(Element(name, attributes), stays_open=not is_empty or name in _TEXT_ENDS)
+        element = Element(name, attributes)
+        if name == "input" and attributes.get("type", "text").lower() in SHOWN_VALUES:
+            element.children.append(f" {_decode(attributes.get('value', ''))} ")
+        self._append(element, stays_open=not is_empty or name in _TEXT_ENDS)
 
     def end(self, name: str) -> None:
         if name == self.open[-1].name and len(self.open) > 1:

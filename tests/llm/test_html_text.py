@@ -37,6 +37,39 @@ CASES = {
     "nested table": (
         "<table>loose<td>a<td><table><td>b<td>c<tr><td>dd<td>e</table></table>", "loose\na  b   c\n   dd  e"
     ),
+    "style sheet": (
+        "<style>/* i{display:none} */ .ad, #x{color:red;display:none} span.b{display:block}</style>"
+        "<div class='top ad'>no</div><i>a</i><b id=x>no</b><span class=b>b</span><b class=b>c</b>",
+        "a\nb\nc",
+    ),
+    "cascade": (
+        "<style>#a{display:inline} i.n{display:none} .n{display:inline} u{display:inline} u{display:none}"
+        "b{display:none !important}</style><i class=n id=a>a</i><i class=n>no</i><u>no</u>"
+        "<u style='display:inline'>b</u><b style='display:inline'>no</b>",
+        "ab",
+    ),
+    "combinators": (
+        "<style>body nav b, div > span i{display:none}</style><nav><u><b>no</b></u></nav><b>a</b>"
+        "<div><span><span><i>no</i></span></span><u><span><i>b</i></span></u></div>",
+        "a\nb",
+    ),
+    "conditional rules": (
+        "<style media=print>b{display:none}</style><style>@import 'x'; u{display:none} body{display:none}"
+        "@media print{b{display:none}} @media screen{i{display:none}} b:hover, :not(p, b, a){display:none}</style>"
+        "<b>yes</b><i>no</i><u>no</u>",
+        "yes",
+    ),
+    "list styles": (
+        "<ol type=a start=26><li>a<li>b</ol><ol style='list-style-type:upper-roman' start=14><li>c</ol>"
+        "<ol type=i start=0><li>d</ol><ul style='list-style:none'><li>e</ul>",
+        "z. a\naa. b\n\nXIV. c\n\n0. d\n\ne",
+    ),
+    "aligned cells": (
+        "<style>.n{text-align:right}</style><table><td>item<td>price<td>stock<tr><td>a<td class=n>7"
+        "<td align=center>x</table>",
+        "item  price  stock\na         7    x",
+    ),
+    "controls": ("a<input value='R&amp;D'><input type=hidden value=no><input type=SUBMIT value=Go>", "a R&D Go"),
     "stray tags": ("</div><td>a</li></b><div><b>b</div>c</b></body>d<p", "a\nb\ncd"),
     "unclosed comment": ("a<!-- b", "a"),
     "huge reference": ("&#" + "9" * 5000 + ";", "\ufffd"),
@@ -55,6 +88,12 @@ def test_no_nesting_of_visible_elements_loses_text(parts):
     assert render(parse_html("".join(parts))).count("x") == parts.count("x")
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"{}>,;*.#([)] p", "@media screen", "/*", "*/", "display:block", "!important"])))
+def test_no_broken_style_sheet_loses_text(parts):
+    assert render(parse_html(f"<style>{''.join(parts)}</style><p class=p>x")) == "x"
+
+
 @pytest.mark.parametrize("tag", ["<div>", "<ul><li>", "<table><td>", "<blockquote>"])
 def test_deep_nesting_loses_no_text(tag):
     assert render(parse_html(f"{tag}x" * 2000)).count("x") == 2000
