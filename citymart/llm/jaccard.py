@@ -41,7 +41,7 @@ from citymart.llm.corpus import (
 from citymart.llm.linking import FINDINGS, findings, fold_copies, links_and_components
 from citymart.llm.words import LOWER_CASE, Words, as_fraction, share_of, sorted_distinct
 from citymart.operators.skew import salted_lookup, with_group_totals
-from citymart.scratch import materialize, workspace
+from citymart.scratch import Store, materialize, workspace
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -75,7 +75,7 @@ def jaccard_join(
     spark, threshold = docs.sparkSession, as_fraction(min_similarity)
     texts = docs.select(column(doc_id).cast("long").alias("id"), column(text).alias("text")).where("id IS NOT NULL")
     with workspace(spark, "jaccard") as store:
-        rows = store(_rows_with_prefixes(texts, shingle_words, threshold, block_bytes))
+        rows = store(_rows_with_prefixes(_distinct_rows(texts, store), shingle_words, threshold, block_bytes))
         live = rows.where("fingerprint IS NOT NULL")
         members = store(fold_copies(live))
         nodes = live.join(members.where("id = node").select("id", "copies"), "id")
@@ -108,6 +108,12 @@ def shingle_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard_join(read_corpus_table(spark, sf_dir, "documents"), shingle_words=3, min_similarity=0.9)
 
 
+def _distinct_rows(texts: DataFrame, store: Store) -> DataFrame:
+    """A row that comes many times would fill one block, so it is folded first. Only repeated ids are shuffled."""
+    repeated = store(texts.groupBy("id").count().where("count > 1").select("id"))
+    return texts.join(repeated, "id", "anti").union(texts.join(repeated, "id", "semi").distinct())
+
+
 def _rows_with_prefixes(texts: DataFrame, shingle_words: int, threshold: Fraction, block_bytes: int) -> DataFrame:
     """Each row's size and, if its prefix has columns that occur elsewhere, those and all its shingles."""
     spark = texts.sparkSession

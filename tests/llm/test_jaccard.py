@@ -61,6 +61,13 @@ def test_the_threshold_itself_links_and_odd_rows_are_defined(spark):
     assert {(71, 9, 70, 1), (72, 8, 72, 0), (51, 3, 50, 1), (21, 0, 21, 0)} <= set(found)
 
 
+def test_a_row_that_is_most_of_the_table_counts_once(spark):
+    text = prose(200, 1)
+    records = [(1, text), (2, edited(text, 1, 1)), (3, prose(200, 2))]
+    docs = corpus(spark, records + records[:1] * 20_000)
+    assert rows(jaccard_join(docs, block_bytes=1000)) == brute_force(records, 5, 80)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(700_000, 1)
     kept = [(1, text), (5, "twice"), (6, None), (7, None), (None, "no id"), (None, "no id")]
