@@ -57,16 +57,19 @@ def shard_of(key: Column, layout: Sequence[Shard]) -> Column:
     return _descend(F.xxhash64(key), live, ("region", "rack", "number"))
 
 
-def assign_shards(docs: DataFrame, layout: Sequence[Shard], key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    docs: DataFrame, layout: Sequence[Shard], key: str = "doc_id", order_by: Sequence[str] = ()
+) -> DataFrame:
     """All rows and columns, with the ``shard`` and the row's ``slot`` in it, gapless from 0.
 
-    Slots follow a hash of the key, which shuffles each shard reproducibly. Rows with equal or null keys
-    share a shard and take consecutive slots. Texts play no part. Input columns named ``shard`` or
-    ``slot`` are replaced. An empty table gives no rows.
+    Slots follow a hash of the key and the columns ``order_by``, which shuffles each shard reproducibly. Rows
+    with equal or null keys share a shard, and take consecutive slots if ``order_by`` does not tell them apart.
+    Give it for a key that many rows share, such as a source, whose rows are then numbered by many tasks.
+    Input columns named ``shard`` or ``slot`` are replaced. An empty table gives no rows.
     """
     carried = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
     slots = [f"carried_{place}" for place in range(len(carried))]
-    rank = F.xxhash64(F.lit("slot"), column(key))
+    rank = F.xxhash64(F.lit("slot"), column(key), *map(column, order_by))
     placed = docs.select(
         *(column(name).alias(slot) for name, slot in zip(carried, slots)),
         shard_of(column(key), layout).alias("shard"),
@@ -82,9 +85,11 @@ def assign_shards(docs: DataFrame, layout: Sequence[Shard], key: str = "doc_id")
     return numbered.select(*slots, "shard", F.col("before") + F.col("within")).toDF(*carried, "shard", "slot")
 
 
-def write_shards(docs: DataFrame, layout: Sequence[Shard], folder: str, key: str = "doc_id") -> None:
+def write_shards(
+    docs: DataFrame, layout: Sequence[Shard], folder: str, key: str = "doc_id", order_by: Sequence[str] = ()
+) -> None:
     """Write a new folder with one partition per shard, whose files hold consecutive ranges of slots."""
-    assign_shards(docs, layout, key).orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+    assign_shards(docs, layout, key, order_by).orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

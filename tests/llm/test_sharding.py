@@ -78,6 +78,14 @@ def test_odd_rows_and_clashing_columns(spark, tmp_path):
     assert assign_shards(corpus(spark, []), regular_layout(3)).isEmpty()
 
 
+def test_a_hot_key_keeps_one_shard_and_is_mixed_with_the_other_rows(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "if(id % 3 = 0, -1, id) AS source")
+    placed = assign_shards(docs, regular_layout(2), key="source", order_by=["doc_id"]).collect()
+    hot = [row for row in placed if row.source == -1]
+    assert len({row.shard for row in hot}) == 1 and max(row.slot for row in hot) - min(row.slot for row in hot) > 3000
+    assert_gapless(placed)
+
+
 @pytest.mark.parametrize("layout", [[], [Shard(0, 0, 0, 0)], [Shard(0, 0, 0, -1)], [Shard(0, 0, 1), Shard(1, 1, 1)]])
 def test_unusable_layouts_are_refused(spark, layout):
     with pytest.raises(ValueError):
