@@ -8,6 +8,7 @@ from citymart.plans.companies.arrivals import company_file_calendar
 from citymart.plans.companies.identity import company_entity_groups, company_fuzzy_linkage, company_shared_addresses
 from citymart.plans.companies.merges import company_history, company_merge_arrival_order, company_merge_audit
 from citymart.plans.companies.records import company_file_violations
+from citymart.plans.companies.signups import company_signup_matches
 from citymart.plans.listings.duplicates import listing_near_duplicates, listings_deduplicate
 from citymart.plans.listings.exports import export_facet_counts, export_schema_drift, listing_export_violations
 from citymart.plans.listings.sketches import city_listing_reach_approx, city_quantiles_approx, heavy_keys_approx
@@ -101,6 +102,7 @@ __all__ = [
     "company_merge_audit",
     "company_move_stream",
     "company_shared_addresses",
+    "company_signup_matches",
     "company_staging_load",
     "company_upload_gate",
     "company_upsert_stream",

@@ -10,6 +10,7 @@ TABLES = {
     "listing_exports": schemas.LISTING_EXPORTS,
     "companies": schemas.COMPANIES,
     "company_batches": schemas.COMPANY_STAGING,
+    "company_signups": schemas.COMPANY_STAGING,
     "company_records": schemas.COMPANY_RECORDS,
     "company_uploads": schemas.COMPANY_UPLOADS,
     "company_files": schemas.COMPANY_FILES,

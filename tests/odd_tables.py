@@ -234,6 +234,11 @@ def odd_tables() -> dict[str, list]:
             ("2024-01-03.csv.bak", noon, HEADER),
             ("2024-02-30.csv", noon, HEADER),
         ],
+        "company_signups": [
+            (1, None, None, None, date(2023, 7, 1)),
+            (900, "", "", "", date(2023, 7, 1)),
+            (901, ", ,", "CEDEX", "0", date(2023, 7, 2)),
+        ],
         "postal_codes": [
             ("75001", "Paris", "75", "Capitale", 2.34, 48.86),
             ("75001", "Paris", "75", "Capitale", 2.34, 48.86),
