@@ -7,25 +7,27 @@ import sys
 from datetime import date
 
 from citymart import queries
-from citymart.jobs.daily import DAYS_PER_STEP, catch_up, run_day
+from citymart.jobs.daily import DAYS_PER_STEP, catch_up
+from citymart.jobs.inventory import refresh_inventory
+from citymart.jobs.lineage import mart_lineage
 from citymart.jobs.mart import backfill
 from citymart.jobs.retention import expirable_folders
 from citymart.plans.companies.arrivals import batch_calendar
 from citymart.session import get_session
 from citymart.settings import Settings
+from citymart.sinks.commits import ConcurrentWrite
 from citymart.sinks.warehouse import Warehouse
 from citymart.sources.archive import read_tables
-from citymart.sources.company_files import list_company_files
-from citymart.streaming.companies import publish_companies, stream_upsert
+from citymart.streaming.companies import stream_upsert
+
+# The exit status of a run that gave way to another and should be repeated (EX_TEMPFAIL).
+GAVE_WAY = 75
 
 
 def run_daily(arguments: argparse.Namespace) -> int:
     """Run the daily job for one day or a range. The exit status is 1 while a day has no mart; then repeat it."""
-    warehouse = _warehouse(arguments)
-    if arguments.end:
-        days = catch_up(warehouse, arguments.start, arguments.end, arguments.rerun, arguments.days_per_step)
-    else:
-        days = run_day(warehouse, arguments.start, arguments.rerun)
+    end = arguments.end or arguments.start
+    days = catch_up(_warehouse(arguments), arguments.start, end, arguments.rerun, arguments.days_per_step)
     for day in days:
         print(f"{day.ds}  listings: {day.listings}  companies: {day.companies}")
     return 0 if all(day.is_complete for day in days) else 1
@@ -40,24 +42,26 @@ def run_backfill(arguments: argparse.Namespace) -> int:
 
 
 def run_upsert_stream(arguments: argparse.Namespace) -> int:
-    """Merge company files as they arrive, in place of the daily job's merge."""
-    warehouse = _warehouse(arguments)
-    stream_upsert(warehouse, arguments.interval).awaitTermination()
-    if arguments.publish:
-        publish_companies(warehouse)
+    """Merge company files as they arrive, ahead of the daily job."""
+    stream_upsert(_warehouse(arguments), arguments.interval).awaitTermination()
     return 0
 
 
 def show_calendar(arguments: argparse.Namespace) -> int:
-    """Show which days have a company file, and which files came late or empty."""
-    warehouse = _warehouse(arguments)
-    calendar = batch_calendar(list_company_files(warehouse.spark, warehouse.settings.inbox))
+    """Show which days have a whole company file, and which files came late or empty."""
+    calendar = batch_calendar(refresh_inventory(_warehouse(arguments)).where("missing_parts = 0"))
     calendar.orderBy("ds", ascending=False).show(arguments.rows, truncate=False)
     return 0
 
 
+def show_lineage(arguments: argparse.Namespace) -> int:
+    """Show which company files each day of the mart reflects, and which the next daily run will add."""
+    mart_lineage(_warehouse(arguments)).orderBy("ds", ascending=False).show(arguments.rows, truncate=False)
+    return 0
+
+
 def show_expirable(arguments: argparse.Namespace) -> int:
-    """Print the folders that the jobs no longer need. Nothing is deleted."""
+    """Print the folders and files that the jobs no longer need. Nothing is deleted."""
     for folder in expirable_folders(_warehouse(arguments), arguments.keep):
         print(folder)
     return 0
@@ -105,8 +109,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="keep polling this often, as in '5 minutes'; by default take what is there")
     stream.add_argument("--publish", action="store_true", help="at the end, rewrite the plain company table")
 
-    calendar = command("calendar", show_calendar, settings=True)
-    calendar.add_argument("--rows", type=int, default=31, help="how many of the latest days to show")
+    for name, show in (("calendar", show_calendar), ("lineage", show_lineage)):
+        shown = command(name, show, settings=True)
+        shown.add_argument("--rows", type=int, default=31, help="how many of the latest days to show")
 
     expirable = command("expirable", show_expirable, settings=True)
     expirable.add_argument("--keep", type=int, default=2, help="versions to keep of each table")
@@ -125,7 +130,11 @@ def main(argv: list[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("citymart").setLevel(logging.INFO)
-    return arguments.run(arguments)
+    try:
+        return arguments.run(arguments)
+    except ConcurrentWrite as conflict:
+        print(f"{conflict}; run this command again", file=sys.stderr)
+        return GAVE_WAY
 
 
 def _warehouse(arguments: argparse.Namespace) -> Warehouse:

@@ -1,18 +1,23 @@
-"""The company upsert: check a day's file as a whole, stage it, and merge it into the table."""
+"""The company upsert: check a day's file as a whole, stage it, and merge it into the table.
+
+The company table itself records which file it has taken for each day. So whichever job comes upon a file, and
+however often, it is merged once.
+"""
 
 import logging
-import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from citymart import schemas
 from citymart.jobs.deliveries import UNREACHABLE, Delivery, Outcome, draft_deliveries
+from citymart.operators.calendar import distinct_days
 from citymart.operators.merge import collapse_batches, merge_upsert
 from citymart.plans.companies.records import type_records
-from citymart.sinks.snapshots import Version
+from citymart.scratch import workspace
+from citymart.sinks.snapshots import Snapshot
 from citymart.sinks.warehouse import Warehouse
 from citymart.sources.company_files import CompanyFile, find_daily_files, read_daily_csv
 from citymart.sources.files import FileSystem
@@ -21,125 +26,83 @@ log = logging.getLogger(__name__)
 
 MERGED, NO_FILE, REJECTED = "merged", "no_file", "rejected"
 
-# The label of a company table that took the staging table's versions from one number to another.
-_MERGE_LABEL = re.compile(r"staged-(\d+)-(\d+)")
+# The label of the daily job's merges.
+DAILY = "daily"
+
+
+def upsert_daily_files(warehouse: Warehouse, days: Sequence[date], again: bool = False) -> list[Outcome]:
+    """Merge the accepted file of each of ``days``, and report on every day. A missing source is an error.
+
+    With ``again``, a file that has been merged is merged a second time, which marks its companies as updated.
+    """
+    if warehouse.settings.company_batches:
+        deliveries = _merge_archived(warehouse, days, again)
+    else:
+        files = find_daily_files(warehouse.spark, warehouse.settings.inbox, set(days))
+        deliveries = merge_files(warehouse, files, DAILY, again)
+    return _outcomes(warehouse, days, deliveries, NO_FILE)
 
 
-@dataclass(frozen=True)
-class Merge:
-    """One rewrite of the company table: the table ``before`` it, and the ``batches`` of ``days`` that it took."""
+def upsert_if_reachable(warehouse: Warehouse, days: Sequence[date], again: bool = False) -> list[Outcome]:
+    """:func:`upsert_daily_files`, with a source that is not there as an outcome rather than an error."""
+    source = warehouse.settings.company_batches or warehouse.settings.inbox
+    if FileSystem(warehouse.spark, source).exists(source):
+        return upsert_daily_files(warehouse, days, again)
+    log.warning("the folder of company files is not there: %s", source)
+    return _outcomes(warehouse, days, {}, UNREACHABLE, "no such folder")
 
-    days: list[date]
-    before: DataFrame
-    batches: DataFrame
+
+def merge_files(
+    warehouse: Warehouse, files: Sequence[CompanyFile], label: str, again: bool = False
+) -> dict[date, Delivery]:
+    """Judge the files that the company table has not taken yet, stage the accepted ones in turn, and merge them.
+
+    A file that has changed since it was merged is withdrawn first, and then judged as it is now.
+    """
+    table, staging = warehouse.companies, warehouse.company_staging
+    version = table.current()
+    merged = {} if again else table.merged_files(version)
+    fresh = {file.ds: file for file in files if merged.get(file.ds) != file.fingerprint}
+    deliveries = judge_daily_files(warehouse, list(fresh.values()))
+    for ds in sorted(fresh.keys() & merged.keys()):
+        log.warning("the company file of %s has changed since it was merged", ds)
+        version = table.withdraw(ds, label, version)
+    staged = {ds: batch for ds, delivery in deliveries.items() if (batch := stage_batch(warehouse, ds, delivery))}
+    if staged:
+        fingerprints = {ds: fresh[ds].fingerprint for ds in staged}
+        table.merge(staging.read_snapshots(list(staged.values())), fingerprints, label, version)
+    return {file.ds: deliveries.get(file.ds, Delivery()) for file in files}
 
 
 def check_daily_files(warehouse: Warehouse, days: Sequence[date]) -> dict[date, Delivery]:
     """Type and judge the files that exist for ``days``, before any table changes."""
-    files = find_daily_files(warehouse.spark, warehouse.settings.inbox, set(days))
-    with_bytes = [file for file in files if file.has_bytes]
-    return judge_daily_files(warehouse, files, read_daily_csv(warehouse.spark, with_bytes) if with_bytes else None)
+    return judge_daily_files(warehouse, find_daily_files(warehouse.spark, warehouse.settings.inbox, set(days)))
 
 
-def judge_daily_files(
-    warehouse: Warehouse, files: Sequence[CompanyFile], records: DataFrame | None
-) -> dict[date, Delivery]:
-    """Judge each file on its own, from the ``records`` of them all in one pass, and report the rejected ones.
+def judge_daily_files(warehouse: Warehouse, files: Sequence[CompanyFile]) -> dict[date, Delivery]:
+    """Judge each file on its own, from the records of them all in one pass, and report the rejected ones.
 
-    A file is rejected if it has no bytes, if a part is unreadable, if a record is bad (see
+    A file is rejected if it has no bytes, if a part is missing or unreadable, if a record is bad (see
     :func:`type_records`), or if an id repeats. A file with a header and no records is accepted.
     """
-    deliveries = {file.ds: Delivery(faults={} if file.has_bytes else {"empty": 1}) for file in files}
-    if records is not None:
-        deliveries |= draft_deliveries(warehouse, type_records(records), unique="id")
+    deliveries = {file.ds: Delivery(faults=_listing_faults(file)) for file in files}
+    if readable := [file for file in files if not deliveries[file.ds].faults]:
+        with workspace(warehouse.spark, "company-lines") as store:
+            records = read_daily_csv(warehouse.spark, readable, store)
+            deliveries |= draft_deliveries(warehouse, type_records(records), unique="id")
     for ds, delivery in deliveries.items():
         if delivery.faults:
             log.warning("rejected the company file of %s: %s", ds, delivery.reason)
     return dict(sorted(deliveries.items()))
 
 
-def stage_batch(warehouse: Warehouse, ds: date, delivery: Delivery) -> Version | None:
+def stage_batch(warehouse: Warehouse, ds: date, delivery: Delivery) -> Snapshot | None:
     """Replace the staging table with an accepted file. A rejected one changes nothing."""
     return None if delivery.faults else warehouse.company_staging.adopt_snapshot(delivery.folder, ds.isoformat())
 
 
-def merge_staged(warehouse: Warehouse, staged: Sequence[Version], in_date_order: bool = False) -> Merge:
-    """Merge consecutive versions of the staging table into the company table, in one rewrite.
-
-    With ``in_date_order``, a file that is older than some merged already takes its place before those,
-    as far as the stored versions reach back, and so overwrites nothing newer.
-    """
-    table = warehouse.companies
-    merge = _merge_of(warehouse, table.read(), staged)
-    if staged:
-        label = f"staged-{staged[0].number}-{staged[-1].number}"
-        if later := in_date_order and merges_after(warehouse, merge.days[0], staged):
-            table.replace_snapshot(merge_upsert(later.before, collapse_batches(later.batches)), label)
-        else:
-            merge_batches(warehouse, merge.batches, label)
-    return merge
-
-
-def merge_since(warehouse: Warehouse, version_number: int) -> Merge | None:
-    """The latest :func:`merge_staged` after that version of the company table, as the stored versions tell it."""
-    for before, after, staged in _stored_merges(warehouse):
-        if staged and after.number > version_number:
-            return _merge_of(warehouse, warehouse.companies.read_versions([before]), staged)
-    return None
-
-
-def merges_after(warehouse: Warehouse, ds: date, also: Sequence[Version] = ()) -> Merge | None:
-    """All merges as one, from the first that took a file dated after ``ds``; None if there is none.
-
-    The search ends at a version that another job wrote or whose files have expired.
-    """
-    since, found = [], None
-    for before, _, staged in _stored_merges(warehouse):
-        if not staged:
-            break
-        since = [*staged, *since]
-        if any(version.label > ds.isoformat() for version in staged):
-            found = before, since
-    if found is None:
-        return None
-    latest = {version.label: version for version in (*found[1], *also)}
-    return _merge_of(warehouse, warehouse.companies.read_versions([found[0]]), [latest[day] for day in sorted(latest)])
-
-
-def upsert_daily_files(
-    warehouse: Warehouse, days: Sequence[date], in_date_order: bool = False
-) -> tuple[list[Outcome], Merge]:
-    """Stage the accepted file of each day in turn, and merge them all. Other days are only reported.
-
-    Merging is not idempotent: a second merge of a file marks its new companies as updated.
-    """
-    deliveries = check_daily_files(warehouse, days)
-    staged = [stage_batch(warehouse, ds, delivery) for ds, delivery in deliveries.items()]
-    merge = merge_staged(warehouse, [version for version in staged if version], in_date_order)
-    return [_outcome(ds, deliveries.get(ds), merge) for ds in days], merge
-
-
-def upsert_if_reachable(
-    warehouse: Warehouse, days: Sequence[date], stored: Merge | None, in_date_order: bool
-) -> tuple[list[Outcome], Merge]:
-    """:func:`upsert_daily_files`, with a folder that is not there as an outcome rather than an error.
-
-    If an interrupted run has ``stored`` the merge, no table changes, and its outcomes are only told again.
-    """
-    merge, inbox = stored or merge_staged(warehouse, []), warehouse.settings.inbox
-    open_days = [ds for ds in days if ds not in merge.days]
-    if open_days and not FileSystem(warehouse.spark, inbox).exists(inbox):
-        log.warning("the folder of company files is not there: %s", inbox)
-        unreachable = {ds: Outcome(ds, UNREACHABLE, "no such folder") for ds in open_days}
-        return [unreachable.get(ds, Outcome(ds, MERGED)) for ds in days], merge
-    if open_days and not stored:
-        return upsert_daily_files(warehouse, days, in_date_order)
-    deliveries = check_daily_files(warehouse, open_days) if open_days else {}
-    return [_outcome(ds, deliveries.get(ds), merge) for ds in days], merge
-
-
 def merge_batches(warehouse: Warehouse, batches: DataFrame, label: str = "batches") -> None:
-    """Merge any number of checked batches, as if in date order. Only the batches are shuffled."""
+    """The bulk load: merge any number of checked batches by date, in one rewrite of the table and without a feed."""
     companies = warehouse.companies
     changes = collapse_batches(companies.align(batches))
     companies.replace_snapshot(merge_upsert(companies.read(), changes), label, bucket_aligned=True)
@@ -153,26 +116,29 @@ def apply_corrections(warehouse: Warehouse, corrections: DataFrame, label: str =
     companies.replace_snapshot(untouched.unionByName(companies.align(restored)), label, bucket_aligned=True)
 
 
-def _stored_merges(warehouse: Warehouse) -> Iterator[tuple[Version, Version, list[Version]]]:
-    """Newest first: each version of the company table, the one before it, and the staged versions that it took."""
-    staging = warehouse.company_staging.history()
-    for before, after in reversed(list(pairwise(warehouse.companies.history()))):
-        numbers = _MERGE_LABEL.fullmatch(after.label)
-        first, last = map(int, numbers.groups()) if numbers else (0, -1)
-        is_stored = bool(staging) and staging[0].number <= first
-        yield before, after, [version for version in staging if is_stored and first <= version.number <= last]
+def _merge_archived(warehouse: Warehouse, days: Sequence[date], again: bool) -> dict[date, Delivery]:
+    """:func:`merge_files` for batches that were checked and typed when they were archived."""
+    table = warehouse.companies
+    version = table.current()
+    open_days = sorted(set(days) - ({} if again else table.merged_files(version)).keys())
+    archive = warehouse.spark.read.schema(schemas.COMPANY_STAGING).parquet(warehouse.settings.company_batches)
+    batches = archive.where(F.col("created_at").isin(open_days))
+    if found := open_days and distinct_days(batches, "created_at"):
+        table.merge(batches, dict.fromkeys(found, "archived"), DAILY, version)
+    return dict.fromkeys(found, Delivery())
 
 
-def _merge_of(warehouse: Warehouse, before: DataFrame, staged: Sequence[Version]) -> Merge:
-    days = [date.fromisoformat(version.label) for version in staged]
-    return Merge(days, before, warehouse.company_staging.read_versions(staged))
+def _listing_faults(file: CompanyFile) -> dict[str, int]:
+    if not file.parts:
+        return {"empty": 1}
+    return {"missing_part": file.missing_parts} if file.missing_parts else {}
 
 
-def _outcome(ds: date, delivery: Delivery | None, merge: Merge) -> Outcome:
-    if ds in merge.days:
-        return Outcome(ds, MERGED)
-    if delivery is None:
-        return Outcome(ds, NO_FILE)
-    if delivery.faults:
-        return Outcome(ds, REJECTED, delivery.reason)
-    return Outcome(ds, NO_FILE, "the file came after the merge, and waits for a rerun of its day")
+def _outcomes(
+    warehouse: Warehouse, days: Sequence[date], deliveries: dict[date, Delivery], *otherwise: str
+) -> list[Outcome]:
+    """``otherwise`` is the status, and perhaps the reason, of a day without a rejected or a merged file."""
+    table = warehouse.companies
+    told = dict.fromkeys(table.merged_files(table.current()), (MERGED,))
+    told |= {ds: (REJECTED, delivery.reason) for ds, delivery in deliveries.items() if delivery.faults}
+    return [Outcome(ds, *told.get(ds, otherwise)) for ds in days]

@@ -1,125 +1,85 @@
 """The daily job: refresh the listings, merge the day's company file, write the day's mart.
 
-The two loads are independent, and either one goes ahead if the other fails. The mart is written
-unless one failed; a day without a company file is no failure. No day holds up the days after it.
+The two loads are independent, and either one goes ahead if the other fails. The mart is written unless one
+failed; a day without a company file is no failure. No day holds up the days after it, so a file may be merged
+after later days have been counted. The job then restates those of them that it changes.
 
-Days are run in steps. The usual step is one day. A catch-up takes up to a month per step and leaves
-the same tables, but rewrites the company table once and writes all the step's marts in one job.
+Days are run in steps. The usual step is one day. A catch-up takes up to a month per step and leaves the same
+tables, with one merge and one mart job for the whole step.
 
-A step ends with its rows in the run log, which records each load of each day. The job is safe to call
-again: it skips days that have their mart, redoes only the failed loads of the others, and finishes an
-interrupted step from its stored merge instead of merging those files twice.
+The job is safe to call again, also while another call is under way. It skips days that have their mart and redoes
+only the failed loads of the others. Each table is published by a compare-and-set, so of two runs that overlap one
+may raise :class:`ConcurrentWrite`, and a repeat of it finds what the other has left to do.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from citymart.frames import small_frame
 from citymart.functions.dates import day_range, is_on
 from citymart.jobs import companies, listings
-from citymart.jobs.companies import Merge
 from citymart.jobs.deliveries import Outcome
-from citymart.plans.companies.states import merge_counts, running_customers
-from citymart.plans.mart.history import ledger_marts, ledger_snapshot_marts
-from citymart.scratch import workspace
+from citymart.jobs.lineage import days_changed_after, stale_days
+from citymart.jobs.run_log import KEPT, Day, RunLog
+from citymart.operators.calendar import differing_days
+from citymart.plans.companies.states import rewound_ledger
+from citymart.plans.mart.history import ledger_marts, ledger_snapshot_marts, recounted_marts
+from citymart.scratch import Store, workspace
+from citymart.sinks.commits import Version
 from citymart.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 DAYS_PER_STEP = 31
 
-# The listings' status in a deployment that has no export and fills the table in another way.
-KEPT = "kept"
-
-# A version of the run log is labelled with the version of the company table that it accounts for.
-_LOG_LABEL = "companies-v"
-
-
-@dataclass(frozen=True)
-class Day:
-    ds: date
-    listings: Outcome
-    companies: Outcome
-
-    @property
-    def has_listings(self) -> bool:
-        return self.listings.status in (listings.LOADED, KEPT)
-
-    @property
-    def has_companies(self) -> bool:
-        return self.companies.status in (companies.MERGED, companies.NO_FILE)
-
-    @property
-    def is_complete(self) -> bool:
-        return self.has_listings and self.has_companies
-
 
 @dataclass(frozen=True)
 class Step:
-    """Days whose inputs are in the tables, and whose marts and log rows are still to be written."""
+    """Days whose inputs are in the tables, and whose marts and rows in the ``run_log`` are still to be written."""
 
     days: list[Day]
-    merge: Merge
+    run_log: RunLog
+    rerun: bool
 
 
 def run_day(warehouse: Warehouse, ds: date, rerun: bool = False) -> list[Day]:
-    """Run one logical date; see :func:`catch_up`."""
-    return catch_up(warehouse, ds, ds, rerun)
+    """:func:`run_days` for one logical date."""
+    return run_days(warehouse, [ds], rerun)
 
 
 def catch_up(
     warehouse: Warehouse, start: date, end: date, rerun: bool = False, days_per_step: int = DAYS_PER_STEP
 ) -> list[Day]:
-    """Run the days from ``start`` to ``end`` that have no mart yet, and return what became of them.
+    """:func:`run_days` for every day from ``start`` to ``end``."""
+    return run_days(warehouse, day_range(start, end), rerun, days_per_step)
+
+
+def run_days(
+    warehouse: Warehouse, days: Iterable[date], rerun: bool = False, days_per_step: int = DAYS_PER_STEP
+) -> list[Day]:
+    """Run those of ``days`` that have no mart yet, restate any stale day, and return what became of the former.
 
     All requested days have their mart exactly if every returned day is complete. With ``rerun``, all days
     are run again and their files merged again, as is needed for a file that came after a complete run.
     """
     warehouse.ensure_tables()
-    logged = logged_days(warehouse)
-    earlier = {} if rerun else logged
-    pending = [ds for ds in day_range(start, end) if ds not in earlier or not earlier[ds].is_complete]
-    finished = []
-    if merge := unlogged_merge(warehouse):
-        interrupted = sorted({*merge.days, *(ds for ds in pending if ds < merge.days[-1] and ds not in logged)})
-        finished += close_step(warehouse, load_step(warehouse, interrupted, merge, earlier))
-        pending = [ds for ds in pending if ds not in interrupted]
-    for days in batched(pending, days_per_step):
-        step = load_step(warehouse, days, earlier=earlier, in_date_order=not rerun)
-        is_news = [day for day in step.days if day != earlier.get(day.ds)]
-        if is_news:
-            close_step(warehouse, Step(is_news, step.merge))
+    run_log, finished = RunLog.read(warehouse), []
+    pending = [ds for ds in sorted(days) if rerun or not (ds in run_log.rows and run_log.day(ds).is_complete)]
+    for step_days in list(batched(pending, days_per_step)) or [()]:
+        step = load_step(warehouse, step_days, run_log, rerun)
+        run_log = close_step(warehouse, step)
         finished += step.days
     return finished
 
 
-def logged_days(warehouse: Warehouse) -> dict[date, Day]:
-    """What the run log says of each day."""
-    days = {}
-    for row in warehouse.run_log.read().collect():
-        rows = row.listing_rows if row.listings_status == listings.LOADED else None
-        extract = Outcome(row.ds, row.listings_status, row.listings_reason, rows)
-        days[row.ds] = Day(row.ds, extract, Outcome(row.ds, row.companies_status, row.companies_reason))
-    return days
-
-
-def load_step(
-    warehouse: Warehouse,
-    days: Sequence[date],
-    stored: Merge | None = None,
-    earlier: Mapping[date, Day] | None = None,
-    in_date_order: bool = True,
-) -> Step:
-    """Load the inputs of ``days``, but for those that an ``earlier`` attempt has loaded.
-
-    ``stored`` is their merge if an interrupted run has done it already.
-    """
-    attempts = [earlier[ds] for ds in days if ds in (earlier or {})]
+def load_step(warehouse: Warehouse, days: Sequence[date], run_log: RunLog | None = None, rerun: bool = False) -> Step:
+    """Load the inputs of ``days``, but for those that an earlier attempt has loaded."""
+    run_log = run_log or RunLog.read(warehouse)
+    attempts = [run_log.day(ds) for ds in days if ds in run_log.rows and not rerun]
     extracts = {day.ds: replace(day.listings, skipped=True) for day in attempts if day.has_listings}
     files = {day.ds: replace(day.companies, skipped=True) for day in attempts if day.has_companies}
     if to_fetch := [ds for ds in days if ds not in extracts]:
@@ -128,70 +88,73 @@ def load_step(
             listings.refresh_listings(warehouse, to_fetch) if has_export else [Outcome(ds, KEPT) for ds in to_fetch]
         )
         extracts |= dict(zip(to_fetch, outcomes))
-    to_merge = [ds for ds in days if ds not in files or stored and ds in stored.days]
-    outcomes, merge = companies.upsert_if_reachable(warehouse, to_merge, stored, in_date_order)
-    files |= dict(zip(to_merge, outcomes))
-    return Step([Day(ds, extracts[ds], files[ds]) for ds in days], merge)
-
-
-def close_step(warehouse: Warehouse, step: Step) -> list[Day]:
-    """Replace the mart's partition of each complete day, and then log all the step's days."""
-    complete = [day.ds for day in step.days if day.is_complete]
-    # A day that is finished after later ones still counts the companies as they stood on it.
-    later = companies.merges_after(warehouse, step.days[0].ds)
-    merge = later if later and set(later.days) - set(step.merge.days) else step.merge
+    if to_merge := [ds for ds in days if ds not in files]:
+        files |= dict(zip(to_merge, companies.upsert_if_reachable(warehouse, to_merge, again=rerun)))
+    return Step([Day(ds, extracts[ds], files[ds]) for ds in days], run_log, rerun)
+
+
+def close_step(warehouse: Warehouse, step: Step) -> RunLog:
+    """Write the mart of each day that the step completes and of each stale day, and then bring the log up to date."""
+    table, run_log = warehouse.companies, step.run_log
+    # In this order, whoever gets to publish a mart has seen every merge that the mart before it reflects.
+    mart_version, version = warehouse.monitoring.current(), table.current()
+    news = [day for day in step.days if step.rerun or day != run_log.day(day.ds)]
+    completed = [day.ds for day in news if day.is_complete]
+    stale = [ds for ds in stale_days(warehouse, mart_version, version) if ds not in completed]
+    first_changed = min(days_changed_after(warehouse, run_log.companies_version, version), default=date.max)
+    recounted = {ds: run_log.day(ds) for ds in run_log.rows if ds >= first_changed} | {day.ds: day for day in news}
+    if not (recounted or stale):
+        return run_log
+    later_changes = table.changes(version, since=min([*recounted, *stale]) + timedelta(days=1))
     with workspace(warehouse.spark, "step") as store:
-        counts = store(merge_counts(merge.before, merge.batches))
-        if complete:
-            warehouse.monitoring.write_clustered(_marts(warehouse, running_customers(counts), complete), complete)
-        rows = small_frame(warehouse.spark, warehouse.run_log.schema, _log_rows(warehouse, step, counts, complete))
-    # The log has one row per day however large the tables are, so it is rewritten as one file.
-    other_days = warehouse.run_log.read().where(~is_on(day.ds for day in step.days))
-    label = f"{_LOG_LABEL}{warehouse.companies.current().number}"
-    warehouse.run_log.replace_snapshot(other_days.unionByName(rows).coalesce(1), label)
-    for day in step.days:
+        ledger = store(rewound_ledger(table.read(version), later_changes))
+        if completed or stale:
+            marts, days = _marts(warehouse, mart_version, ledger, completed, stale, store)
+            lineage = dict.fromkeys(completed + stale, version.number)
+            mart_version = warehouse.monitoring.write_clustered(marts, days, mart_version, lineage)
+        sizes = _sizes(recounted, ledger, warehouse.monitoring.read(mart_version))
+    merged = table.merged_files(version)
+    run_log = run_log.record(warehouse, (_as_merged(day, merged) for day in recounted.values()), sizes, version.number)
+    for day in news:
         log.info("%s: listings %s, companies %s", day.ds, day.listings.status, day.companies.status)
-    return step.days
-
-
-def unlogged_merge(warehouse: Warehouse) -> Merge | None:
-    """The merge of a step that was interrupted before it was logged, if there is one."""
-    run_log = warehouse.run_log
-    accounted_for = int(run_log.current().label.removeprefix(_LOG_LABEL)) if run_log.is_written() else 0
-    return companies.merge_since(warehouse, accounted_for)
-
-
-def _marts(warehouse: Warehouse, ledger: DataFrame, days: list[date]) -> DataFrame:
-    if warehouse.settings.export is None:
-        return ledger_marts(warehouse.listings.read(), ledger, days)
-    return ledger_snapshot_marts(listings.read_extracts(warehouse, days), ledger, days)
-
-
-def _log_rows(warehouse: Warehouse, step: Step, counts: DataFrame, complete: list[date]) -> list[dict]:
-    """The run log's rows, with the size of each table at the end of each day."""
-    growth = counts.groupBy("ds").sum("n_new", "n_updated").collect()
-    mart_rows = dict(warehouse.monitoring.read().where(is_on(complete)).groupBy("ds").count().collect())
-    listing_rows = None
-    rows = []
-    for day in step.days:
-        if day.listings.status == listings.LOADED:
-            listing_rows = day.listings.rows
-        elif listing_rows is None or (day.ds - rows[-1]["ds"]).days > 1:
-            is_kept = day.listings.status == KEPT
-            listing_rows = (warehouse.listings.read() if is_kept else listings.table_before(warehouse, day.ds)).count()
-        gains = [(new, updated) for ds, new, updated in growth if ds is None or ds <= day.ds]
-        rows.append(
-            {
-                "ds": day.ds,
-                "listings_status": day.listings.status,
-                "listings_reason": day.listings.reason,
-                "companies_status": day.companies.status,
-                "companies_reason": day.companies.reason,
-                "mart_written": day.is_complete,
-                "listing_rows": listing_rows,
-                "company_rows": sum(new for new, _ in gains),
-                "updated_rows": sum(updated for _, updated in gains),
-                "mart_rows": mart_rows.get(day.ds, 0),
-            }
-        )
-    return rows
+    return run_log
+
+
+def _marts(
+    warehouse: Warehouse, version: Version, ledger: DataFrame, completed: list[date], stale: list[date], store: Store
+) -> tuple[DataFrame, list[date]]:
+    """The rows to write and their days: the ``completed`` ones, and those ``stale`` ones whose counts change."""
+    marts, restated = warehouse.monitoring.read(version).where(is_on(stale)), []
+    if stale:
+        recounted = store(recounted_marts(marts, ledger, stale))
+        restated = differing_days(marts, recounted)
+        marts = recounted.where(is_on(restated))
+        log.info("restating %d of %d stale days: %s", len(restated), len(stale), ", ".join(map(str, restated)))
+    if completed and warehouse.settings.export is None:
+        marts = marts.unionByName(ledger_marts(warehouse.listings.read(), ledger, completed))
+    elif completed:
+        extracts = listings.read_extracts(warehouse, completed)
+        marts = marts.unionByName(ledger_snapshot_marts(extracts, ledger, completed))
+    return marts, completed + restated
+
+
+def _sizes(days: dict[date, Day], ledger: DataFrame, mart: DataFrame) -> dict[date, dict]:
+    """The size of the company table and of the mart at the end of each day."""
+    gains = ledger.groupBy("ds").sum("n_gained", "n_updated").collect()
+    complete = [ds for ds, day in days.items() if day.is_complete]
+    mart_rows = dict(mart.where(is_on(complete)).groupBy("ds").count().collect()) if complete else {}
+    return {
+        ds: {
+            "company_rows": sum(gained for day, gained, _ in gains if (day or ds) <= ds),
+            "updated_rows": sum(updated for day, _, updated in gains if (day or ds) <= ds),
+            "mart_rows": mart_rows.get(ds, 0),
+        }
+        for ds in days
+    }
+
+
+def _as_merged(day: Day, merged: dict[date, str]) -> Day:
+    """A day on which this job found no file, but another run or the stream has merged one since."""
+    if day.companies.status == companies.NO_FILE and day.ds in merged:
+        return replace(day, companies=Outcome(day.ds, companies.MERGED))
+    return day

@@ -16,7 +16,7 @@ from citymart import schemas
 from citymart.jobs.deliveries import UNREACHABLE, Delivery, Outcome, draft_deliveries
 from citymart.sinks.landing import land_ndjson, landed_folder
 from citymart.sinks.warehouse import Warehouse
-from citymart.sources.export import SourceUnreachable
+from citymart.sources.fetching import SourceUnreachable
 from citymart.sources.lines import count_broken_strings
 from citymart.sources.ndjson import parse_lines, read_ndjson
 
@@ -70,25 +70,31 @@ def refresh_listings(warehouse: Warehouse, days: Sequence[date]) -> list[Outcome
             log.warning("rejected the listings of %s: %s", ds, extracts[ds].reason)
             outcomes.append(Outcome(ds, REJECTED, extracts[ds].reason))
         else:
-            is_outdated = _is_extract_after(warehouse.listings.current().label, ds)
-            warehouse.listings.adopt_snapshot(extracts[ds].folder, ds.isoformat(), shelve=is_outdated)
+            current = warehouse.listings.current()
+            is_outdated = _is_extract_after(current.label, ds)
+            warehouse.listings.adopt_snapshot(extracts[ds].folder, ds.isoformat(), is_outdated, after=current)
             outcomes.append(Outcome(ds, LOADED, rows=extracts[ds].rows))
     return outcomes
 
 
 def read_extracts(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
     """What the listings table held after the refresh of each of ``days``, with that day as ``ds``."""
-    latest = {version.label: version for version in warehouse.listings.history(shelved=True)}
-    dated = StructType([*schemas.LISTINGS, StructField("extracted_on", DateType())])
-    extracts = warehouse.listings.read_versions([latest[ds.isoformat()] for ds in days], dated)
-    return extracts.withColumnRenamed("extracted_on", "ds")
+    wanted, found = set(map(str, days)), []
+    for snapshot in warehouse.listings.snapshots():
+        if snapshot.label in wanted:
+            wanted.remove(snapshot.label)
+            found.append(snapshot)
+        if not wanted:
+            dated = StructType([*schemas.LISTINGS, StructField("extracted_on", DateType())])
+            return warehouse.listings.read_snapshots(found, dated).withColumnRenamed("extracted_on", "ds")
+    raise FileNotFoundError(f"the extracts of {', '.join(sorted(wanted))} have expired; rerun those days")
 
 
 def table_before(warehouse: Warehouse, ds: date) -> DataFrame:
     """The listings table as it last stood without the extract of ``ds`` or of a later day."""
     day_before = ds - timedelta(days=1)
-    earlier = [version for version in warehouse.listings.history() if not _is_extract_after(version.label, day_before)]
-    return warehouse.listings.read_versions(earlier[-1:])
+    earlier = [one for one in warehouse.listings.history() if not _is_extract_after(one.label, day_before)]
+    return warehouse.listings.read_snapshots(earlier[-1:])
 
 
 def load_usable_lines(warehouse: Warehouse, exports: DataFrame, days: Sequence[date]) -> tuple[DataFrame, DataFrame]:

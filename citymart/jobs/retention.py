@@ -1,6 +1,7 @@
 """What the jobs have left behind. The list is for whoever manages the storage; nothing is deleted here."""
 
-from citymart.jobs.daily import unlogged_merge
+from citymart.jobs.companies import DAILY
+from citymart.jobs.run_log import RunLog
 from citymart.sinks.deltas import last_batch_in
 from citymart.sinks.landing import attempts_folder
 from citymart.sinks.warehouse import DELTAS, Warehouse
@@ -8,23 +9,22 @@ from citymart.sources.files import FileSystem
 
 
 def expirable_folders(warehouse: Warehouse, keep: int = 1) -> list[str]:
-    """Old drafts, landing attempts, folded deltas, and versions before each table's ``keep`` newest.
+    """Old drafts, landing attempts, folded deltas, and what only versions before each table's ``keep`` newest need.
 
-    Ask while no job runs. An interrupted step resumes from earlier versions, and a day that waits for a retry
-    needs its stored extract, so until the one is finished nothing may go, and the other is never listed.
+    Some paths are single files. Ask while no job runs: nothing is listed while the daily job has a merge that it has
+    not logged. A day that waits for a retry needs its stored extract, and the change feed is kept for good.
     """
-    if unlogged_merge(warehouse):
+    run_log, companies = RunLog.read(warehouse), warehouse.companies
+    if any(merge.label == DAILY for merge in companies.merges(companies.current(), run_log.companies_version)):
         return []
-    waiting = tuple(f"-{row.ds}" for row in warehouse.run_log.read().where("NOT mart_written").select("ds").collect())
-    folders = []
-    for table in warehouse.stored_snapshots():
+    waiting = tuple(f"-{ds}" for ds, row in run_log.rows.items() if not row["mart_written"])
+    paths = []
+    for table in warehouse.stored_tables():
         is_listings = table.location == warehouse.listings.location
-        folders += [
-            folder for folder in table.superseded_folders(keep) if not (is_listings and folder.endswith(waiting))
-        ]
+        paths += [path for path in table.superseded_paths(keep) if not (is_listings and path.endswith(waiting))]
         deltas, folded = table.location + DELTAS, last_batch_in(table)
         batches = [name for name in table.filesystem.names(deltas) if name.startswith("batch_id=")]
-        folders += [f"{deltas}/{name}" for name in batches if int(name.removeprefix("batch_id=")) <= folded]
+        paths += [f"{deltas}/{name}" for name in batches if int(name.removeprefix("batch_id=")) <= folded]
     for parent in (warehouse.drafts_root, attempts_folder(warehouse.settings.landing_root)):
-        folders += [f"{parent}/{name}" for name in FileSystem(warehouse.spark, parent).names(parent)]
-    return folders
+        paths += [f"{parent}/{name}" for name in FileSystem(warehouse.spark, parent).names(parent)]
+    return paths

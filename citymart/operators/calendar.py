@@ -17,6 +17,12 @@ def distinct_days(df: DataFrame, column: str = "ds") -> list[date]:
     return sorted(row[0] for row in df.select(column).distinct().collect())
 
 
+def differing_days(one: DataFrame, other: DataFrame) -> list[date]:
+    """The days on which two tables with the same columns do not have the same rows."""
+    sides = one.withColumn("_side", F.lit(1)).unionByName(other.withColumn("_side", F.lit(-1)))
+    return distinct_days(sides.groupBy(*one.columns).agg(F.sum("_side").alias("_side")).where("_side != 0"))
+
+
 def spanned_days(df: DataFrame, column: str = "ds") -> list[date]:
     """Every calendar day from the earliest to the latest in ``column``; none if there are no rows."""
     start, end = df.agg(F.min(column), F.max(column)).first()

@@ -45,41 +45,23 @@ def customer_ledger(companies: DataFrame, batches: DataFrame) -> DataFrame:
         .groupBy("ds", "city")
         .agg(*(F.expr(f"count_if(event = '{event}') AS n_{event}") for event in ("new", "moved_in", "moved_out")))
     )
-    return running_customers(counts)
-
-
-def running_customers(counts: DataFrame) -> DataFrame:
-    """Add each city's ``nb_customers`` to its daily ``n_new``, ``n_moved_in`` and ``n_moved_out``."""
     return counts.withColumn("nb_customers", F.sum(F.expr("n_new + n_moved_in - n_moved_out")).over(timeline("city")))
 
 
-def merge_counts(companies: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per city and day, the counts of :func:`customer_ledger` and ``n_updated``, from one scan of the table.
+def rewound_ledger(companies: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each city's ``nb_customers`` on each day of ``changes`` and, on a null ``ds``, before them.
 
-    ``n_updated`` counts companies that get their first ``updated_at``. The table itself is on a null ``ds``.
+    Here ``companies`` is the table *after* the changes, which are rows of its feed. Each is counted on its day and
+    taken off the table's counts, so nothing is joined. ``n_gained`` is a day's net gain of customers, and
+    ``n_updated`` counts the companies that get their first ``updated_at``.
     """
-    sent = batches.select("id", F.col("created_at").alias("ds"), city_key()).withColumns(
-        {"turn": F.row_number().over(timeline("id")), "earlier": F.lag("city").over(timeline("id"))}
-    )
-    table = companies.select("id", city_key().alias("starting"), F.col("updated_at").isNotNull().alias("was_updated"))
-    steps = sent.join(table, "id", "full").selectExpr(
-        "*",
-        "if(turn = 1, starting, earlier) AS previous",
-        "was_updated IS NULL AND turn <=> 1 AS is_new",
-        "was_updated IS NOT NULL AND coalesce(turn, 1) = 1 AS is_starting",
-        "if(was_updated IS NULL, turn <=> 2, NOT was_updated AND turn <=> 1) AS is_first_update",
+    arrival = "struct(city, 1 AS n_gained, int(action = 'update' AND old_updated_at IS NULL) AS n_updated)"
+    departure = "struct(old_city AS city, -int(action = 'update') AS n_gained, 0 AS n_updated)"
+    effects = changes.selectExpr("ds AS day", f"inline(array({arrival}, {departure}))").selectExpr(
+        "*", "inline(array(struct(day AS ds, 1 AS sign), struct(date(NULL) AS ds, -1 AS sign)))"
     )
-    moves = "turn IS NOT NULL AND NOT is_new AND city IS DISTINCT FROM previous"
-    events = (
-        ("date(NULL)", "starting", "is_starting", "false", "false", "is_starting AND was_updated"),
-        ("ds", "city", "is_new", moves, "false", "is_first_update"),
-        ("ds", "previous", "false", "false", moves, "false"),
-    )
-    flags = ("n_new", "n_moved_in", "n_moved_out", "n_updated")
-    structs = (
-        ", ".join(f"{value} AS {name}" for value, name in zip(event, ("ds", "city", *flags))) for event in events
-    )
-    exploded = steps.selectExpr(f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))")
-    return (
-        exploded.where(" OR ".join(flags)).groupBy("ds", "city").agg(*(F.count_if(name).alias(name) for name in flags))
+    terms = effects.selectExpr("ds", "city", "sign * n_gained AS n_gained", "sign * n_updated AS n_updated").union(
+        companies.selectExpr("NULL", "city", "1", "int(updated_at IS NOT NULL)")
     )
+    counts = terms.groupBy("ds", city_key()).agg(*(F.sum(name).alias(name) for name in ("n_gained", "n_updated")))
+    return counts.withColumn("nb_customers", F.sum("n_gained").over(timeline("city")))

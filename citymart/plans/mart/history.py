@@ -54,7 +54,13 @@ def snapshot_marts(
 
 def ledger_snapshot_marts(snapshots: DataFrame, ledger: DataFrame, days: Sequence[date]) -> DataFrame:
     """:func:`snapshot_marts` from a ledger."""
-    return _with_extracts(snapshots, _by_day(customer_periods(ledger).where("nb_customers IS NOT NULL"), days), days)
+    return _with_extracts(snapshots, _daily_customers(ledger, days), days)
+
+
+def recounted_marts(marts: DataFrame, ledger: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The stored ``marts`` of ``days`` with the ledger's customers. Their listings are not counted again."""
+    listed = marts.where("nb_listings IS NOT NULL").drop("nb_customers")
+    return full_join_counts(listed, _daily_customers(ledger, days), ["ds", "city"])
 
 
 def city_customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +68,10 @@ def city_customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_ledger(*read_tables(spark, data_dir, "companies", "company_batches")).where("ds IS NOT NULL")
 
 
+def _daily_customers(ledger: DataFrame, days: Sequence[date]) -> DataFrame:
+    return _by_day(customer_periods(ledger).where("nb_customers IS NOT NULL"), days)
+
+
 def _with_extracts(snapshots: DataFrame, customers: DataFrame, days: Sequence[date]) -> DataFrame:
     listed = count_distinct_by(snapshots.where(is_on(days)), ["ds", city_key()], "id", "nb_listings")
     return full_join_counts(listed, customers, ["ds", "city"])

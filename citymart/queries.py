@@ -41,13 +41,21 @@ from citymart.plans.places.spellings import city_fuzzy_match, city_monitoring_fo
 from citymart.replay.companies import (
     company_batch_merge,
     company_batch_rollback,
+    company_change_feed,
     company_csv_read,
     company_file_upsert,
     company_load_quarantine,
     company_staging_load,
     company_upload_gate,
 )
-from citymart.replay.daily import daily_run, daily_run_restart, daily_run_retry, daily_run_status
+from citymart.replay.daily import (
+    daily_run,
+    daily_run_late_retry,
+    daily_run_overlap,
+    daily_run_restart,
+    daily_run_retry,
+    daily_run_status,
+)
 from citymart.replay.listings import listings_export_landing, listings_load_quarantine, listings_refresh
 from citymart.replay.mart import (
     city_monitoring,
@@ -88,6 +96,7 @@ __all__ = [
     "company_batch_merge",
     "company_batch_rollback",
     "company_catchment",
+    "company_change_feed",
     "company_city_from_zip",
     "company_city_imputation",
     "company_csv_read",
@@ -109,6 +118,8 @@ __all__ = [
     "company_weekly_activity_stream",
     "company_zip_audit",
     "daily_run",
+    "daily_run_late_retry",
+    "daily_run_overlap",
     "daily_run_restart",
     "daily_run_retry",
     "daily_run_status",

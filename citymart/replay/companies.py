@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from citymart.functions.dates import day_range
 from citymart.jobs.companies import apply_corrections, check_daily_files, merge_batches, stage_batch, upsert_daily_files
 from citymart.jobs.quarantine import gate_uploads, merge_good_records, unpack_uploads
+from citymart.operators.calendar import distinct_days
 from citymart.plans.companies.merges import largest_batch, rollback_corrections
 from citymart.replay.inputs import company_inbox, company_warehouse
 from citymart.sinks.warehouse import Warehouse
-from citymart.sources.archive import read_spread, read_table, read_tables
+from citymart.sources.archive import read_spread, read_table, read_tables, table_path
 
 
 def company_file_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def company_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, company_files=inbox)
     for ds, delivery in check_daily_files(warehouse, days).items():
         stage_batch(warehouse, ds, delivery)
-    return warehouse.company_staging.read_versions(warehouse.company_staging.history())
+    return warehouse.company_staging.read_snapshots(warehouse.company_staging.history())
 
 
 def company_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +42,21 @@ def company_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.companies.read()
 
 
+def company_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company that a daily batch touched, before and after it, from the feed that downstream copies follow.
+
+    The earlier batches are caught up together and folded into the table's files. The latest has a run of its own,
+    which is repeated to no effect.
+    """
+    warehouse = company_warehouse(spark, data_dir, company_batches=table_path(data_dir, "company_batches"))
+    days = distinct_days(read_table(spark, data_dir, "company_batches"), "created_at")
+    upsert_daily_files(warehouse, days[:-1])
+    warehouse.companies.fold()
+    upsert_daily_files(warehouse, days[-1:])
+    upsert_daily_files(warehouse.reopen(), days[-1:])
+    return warehouse.companies.changes().drop("merged_in", "version")
+
+
 def company_batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all batches, then undo the largest, and return the corrections that this took."""
     companies, batches = read_tables(spark, data_dir, "companies", "company_batches")

@@ -1,6 +1,7 @@
 """The daily job over the archived exports and company files."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
@@ -8,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citymart.frames import small_frame
-from citymart.functions.dates import day_range
+from citymart.functions.dates import day_range, is_on
 from citymart.jobs.companies import check_daily_files
-from citymart.jobs.daily import catch_up, load_step, run_day
+from citymart.jobs.daily import catch_up, load_step, run_day, run_days
 from citymart.jobs.deliveries import Outcome
 from citymart.operators.calendar import distinct_days
 from citymart.replay.inputs import company_inbox, company_warehouse
+from citymart.replay.overlap import HeldRun
+from citymart.sinks.commits import ConcurrentWrite
 from citymart.sinks.warehouse import Warehouse
 from citymart.sources.archive import read_table, table_path
-from citymart.sources.export import ArchivedExport, SourceUnreachable
+from citymart.sources.export import ArchivedExport
+from citymart.sources.fetching import SourceUnreachable
 
 ATTEMPTS = (
     "ds date, attempt int, listings_status string, companies_status string, complete boolean, "
@@ -58,8 +62,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     must be those of a run that never stopped.
     """
     inbox, days = company_inbox(spark, data_dir)
-    warehouse = company_warehouse(spark, data_dir, company_files=inbox)
-    warehouse.listings.replace_snapshot(read_table(spark, data_dir, "listings"), "archive")
+    warehouse = _with_listings(spark, data_dir, company_files=inbox)
     if days:
         first_accepted = next((ds for ds, file in check_daily_files(warehouse, days).items() if not file.faults), None)
         if first_accepted:
@@ -86,8 +89,6 @@ def daily_run_retry(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for attempt, reachable in enumerate((outage, settings), start=1):
             (day,) = run_day(Warehouse(spark, reachable), ds) or (None,)
-            if day:
-                sizes = _stored_sizes(warehouse, ds)
             rows.append(
                 {
                     "ds": ds,
@@ -95,12 +96,61 @@ def daily_run_retry(spark: SparkSession, data_dir: str) -> DataFrame:
                     "listings_status": _attempt_status(day and day.listings),
                     "companies_status": _attempt_status(day and day.companies),
                     "complete": not day or day.is_complete,
-                    **sizes,
+                    **_stored_sizes(warehouse, ds),
                 }
             )
     return small_frame(spark, ATTEMPTS, rows)
 
 
+def daily_run_late_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A catch-up drill: every third day's company file is out of reach until all the other days have run.
+
+    The listings table stays as archived. Returns each day's sizes from the run log after the catch-up, which must
+    be those of a run without the outage, the companies logged before it, and whether it replaced a stored mart.
+    """
+    inbox, file_days = company_inbox(spark, data_dir)
+    warehouse = _with_listings(spark, data_dir, company_files=inbox)
+    outage = Warehouse(spark, replace(warehouse.settings, company_files=f"{inbox}-unmounted"))
+    days = day_range(file_days[0], file_days[-1]) if file_days else []
+    run_days(outage, [ds for ds in days if ds.day % 3 == 0])
+    run_days(warehouse, [ds for ds in days if ds.day % 3])
+    logged = warehouse.run_log.read().selectExpr("ds", "company_rows AS company_rows_before")
+    mart_before = warehouse.monitoring.current()
+    run_days(warehouse.reopen(), days)
+    restated = is_on(warehouse.monitoring.days_replaced_after(mart_before)).alias("mart_restated")
+    sizes = "company_rows_before", "company_rows", "updated_rows", "mart_rows"
+    return warehouse.run_log.read().join(logged, "ds").select("ds", *sizes, restated)
+
+
+def daily_run_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An overlap drill: a manual catch-up of all days starts while a scheduled run, which lacks the first, merges.
+
+    Both have read the same company table. The scheduled run publishes first, so the manual one gives way, and its
+    repeat merges the missed file and restates the later marts. Returns counts from the stored tables per file day.
+    """
+    warehouse = _with_listings(spark, data_dir, company_batches=table_path(data_dir, "company_batches"))
+    days = distinct_days(read_table(spark, data_dir, "company_batches"), "created_at")
+    one_step = {"days_per_step": len(days) + 1}
+    with HeldRun(warehouse, days[1:], **one_step) as scheduled, HeldRun(warehouse, days, **one_step) as manual:
+        scheduled.finish()
+        with suppress(ConcurrentWrite):
+            manual.finish()
+    run_days(warehouse.reopen(), days, **one_step)
+
+    dates = "stack(2, created_at, 1, 0, updated_at, 0, 1) AS (ds, n_created, n_updated)"
+    companies = warehouse.companies.read().selectExpr(dates).where(is_on(days))
+    mart = warehouse.monitoring.read().selectExpr("ds", "1 AS mart_rows", "nb_customers AS mart_customers")
+    terms = warehouse.run_log.read().select("ds").unionByName(companies, True).unionByName(mart, True)
+    return terms.fillna(0).groupBy("ds").agg(*(F.sum(name).alias(name) for name in terms.columns[1:]))
+
+
+def _with_listings(spark: SparkSession, data_dir: str, **settings) -> Warehouse:
+    """A warehouse without an export, whose listings and companies start as the archived ones."""
+    warehouse = company_warehouse(spark, data_dir, **settings)
+    warehouse.listings.replace_snapshot(read_table(spark, data_dir, "listings"), "archive")
+    return warehouse
+
+
 def _deployment(spark: SparkSession, data_dir: str) -> tuple[Warehouse, list[date]]:
     """A warehouse fed from the archive, and every day from the first to the last with an input."""
     inbox, file_days = company_inbox(spark, data_dir)

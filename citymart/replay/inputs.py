@@ -14,15 +14,12 @@ from citymart.sources.export import ServedExport
 from citymart.sources.files import FileSystem
 from citymart.sources.lines import write_lines
 
-# One task holds one part, so a large day is cut into many.
-RECORDS_PER_PART = 100_000
-
 
 def write_daily_files(records: DataFrame) -> dict[date, str]:
-    """Write each day's records as a CSV file in parts, not yet delivered, and return where each is."""
+    """Write each day's records as a CSV file, not yet delivered, and return where each is."""
     folder = scratch_folder(records.sparkSession, "company-files")
     writer = records.select("ds", *COMPANY_FILE_COLUMNS).write.partitionBy("ds")
-    writer.options(**CSV_DIALECT, quoteAll=True, maxRecordsPerFile=RECORDS_PER_PART).csv(folder)
+    writer.options(**CSV_DIALECT, quoteAll=True).csv(folder)
     written = FileSystem(records.sparkSession, folder).entries(folder)
     return {date.fromisoformat(entry.name.removeprefix("ds=")): entry.path for entry in written}
 

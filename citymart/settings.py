@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
 
-from citymart.sources.export import ArchivedExport, Export, ServedExport
+from citymart.sources.export import ArchivedExport, Export, ServedExport, Splitting
 
 COUNTRY = "France"
 
@@ -19,6 +19,8 @@ class Settings:
         warehouse: Folder for all tables, work in progress and stream checkpoints.
         landing: Folder for the unparsed exports; ``<warehouse>/landing`` if not given.
         company_files: Folder in which ``yyyy-MM-dd.csv`` files arrive.
+        company_batches: Parquet table of batches that have passed the checks, which the daily job takes in
+            place of the files; for rebuilding a warehouse from the archive.
         export: Source of the listings. Without one, runs use the listings table as it stands.
         country: The one country whose listings are loaded.
         raw_namespace: Catalog namespace of the loaded tables.
@@ -31,6 +33,7 @@ class Settings:
     warehouse: str
     landing: str | None = None
     company_files: str | None = None
+    company_batches: str | None = None
     export: Export | None = None
     country: str = COUNTRY
     raw_namespace: str = "raw"
@@ -55,13 +58,16 @@ class Settings:
 
     @classmethod
     def from_file(cls, path: str) -> "Settings":
-        """Read settings from JSON, where ``export`` is ``{"locations": [...]}`` or ``{"archive": path}``."""
+        """Read settings from JSON.
+
+        ``export`` is ``{"archive": path}``, or ``{"locations": [...]}`` with any fields of :class:`Splitting`.
+        """
         values = json.loads(Path(path).read_text(encoding="utf-8"))
         match values.pop("export", None):
             case None:
                 export = None
-            case {"locations": [*locations]}:
-                export = ServedExport(tuple(locations))
+            case {"locations": [*locations], **splitting}:
+                export = ServedExport(tuple(locations), Splitting(**splitting))
             case {"archive": archive}:
                 export = ArchivedExport(archive)
             case other:

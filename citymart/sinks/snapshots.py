@@ -1,149 +1,123 @@
-"""Tables that are replaced whole, such as the listings and the companies."""
+"""Tables that are replaced whole, such as the listings and the run log."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from citymart.sinks.tables import Table
-
-_CREATED = "empty"
-_PUBLISHED, _SHELVED = "_PUBLISHED", "_SHELVED"
-_VERSION_FOLDER = re.compile(r"v(\d+)-b(\d+)-(.+)")
+from citymart.schemas import ddl
+from citymart.scratch import unique_name
+from citymart.sinks.commits import Version
+from citymart.sinks.tables import VersionedTable
 
 
 @dataclass(frozen=True)
-class Version:
-    number: int
-    buckets: int
+class Snapshot:
     label: str
-
-    @property
-    def folder(self) -> str:
-        return f"v{self.number:08d}-b{self.buckets}-{self.label}"
+    folder: str
+    is_shelved: bool
 
 
 @dataclass
-class SnapshotTable(Table):
+class SnapshotTable(VersionedTable):
     """A table whose contents are replaced all at once.
 
-    Parquet has no transactions, and overwriting a folder destroys it before the new rows exist. So
-    each state is written to a folder of its own and marked as published, and only then does the
-    catalog point to it. A version's label says what produced it, which makes the data and the
-    record of progress one and the same write.
+    Overwriting a folder destroys it before the new rows exist. So each state is written to a folder of its own
+    and committed, and only then does the catalog point to it. A version's label says what produced it, which
+    makes the data and the record of progress one and the same write.
 
-    A table with ``bucket_by`` is stored in buckets of that column, so that merges join it without
-    shuffling it. The number of buckets is fixed when the table is first created.
+    A table with ``bucket_by`` is stored in buckets of that column, so that joins on it do not shuffle it. The
+    number of buckets is fixed when the table is first created.
     """
 
     bucket_by: str | None = None
     buckets: int = 0
 
-    def ensure_table(self) -> Self:
-        """Create the namespace and an empty table if they are absent. Existing rows are kept."""
-        current = self.current()
-        if current is None:
-            self.buckets = self.buckets if self.bucket_by else 0
-            current = self._next_version(_CREATED)
-            self.filesystem.touch(f"{self._path(current)}/{_PUBLISHED}")
-        self.buckets = current.buckets
-        layout = f"CLUSTERED BY ({self.bucket_by}) INTO {self.buckets} BUCKETS" if self.buckets else ""
-        self._create(self.schema, layout, self._path(current))
-        self._point_to(current)
-        return self
-
-    def replace_snapshot(self, df: DataFrame, label: str, bucket_aligned: bool = False) -> None:
+    def replace_snapshot(
+        self, df: DataFrame, label: str, bucket_aligned: bool = False, after: Version | None = None
+    ) -> Version:
         """Make ``df`` the table's contents. It may be computed from the table itself.
 
         Pass ``bucket_aligned`` if each task of ``df`` holds one bucket already, as after a join on
         the bucket column; the rows are then written without a shuffle.
         """
-        version, rows = self._next_version(label), df.select(*self.schema.names)
+        after = self._start_write(after)
+        folder = _folder_name(after.number + 1, label)
         if self.buckets:
-            rows = rows if bucket_aligned else self.align(rows)
-            # Spark writes buckets only for a named table. Dropping this external one keeps its files.
-            carrier = f"{self.name}_v{version.number}"
-            rows.write.bucketBy(self.buckets, self.bucket_by).saveAsTable(
-                carrier, "parquet", path=self.filesystem.qualified(self._path(version))
-            )
-            self.spark.sql(f"DROP TABLE {carrier}")
+            self._write_buckets(df if bucket_aligned else self.align(df), folder, self.bucket_by, self.buckets)
         else:
-            rows.write.parquet(self._path(version))
-        self._publish(version)
+            df.select(*self.schema.names).write.parquet(f"{self.location}/{folder}")
+        return self._publish(after, label, folder=folder, shelved=None)
 
-    def adopt_snapshot(self, folder: str | None, label: str, shelve: bool = False) -> Version:
+    def adopt_snapshot(
+        self, source: str | None, label: str, shelve: bool = False, after: Version | None = None
+    ) -> Snapshot:
         """Make a folder of Parquet files the table's contents by moving it; None empties the table.
 
-        With ``shelve`` it is only stored among the versions, and readers of the table never see it.
+        With ``shelve`` it is only stored among the snapshots, and readers of the table never see it.
         """
         if self.buckets:
             raise ValueError(f"{self.name} is bucketed and cannot adopt plain files")
-        version = self._next_version(label)
-        if folder:
-            self.filesystem.move(folder, self._path(version))
+        after = self._start_write(after or self.current())
+        folder = _folder_name(after.number + 1, label)
+        if source:
+            self.filesystem.move(source, f"{self.location}/{folder}")
+        else:
+            self.filesystem.make_folder(f"{self.location}/{folder}")
         if shelve:
-            self.filesystem.touch(f"{self._path(version)}/{_SHELVED}")
+            self._publish(after, after.label, shelved=[label, folder])
         else:
-            self._publish(version)
-        return version
+            self._publish(after, label, folder=folder, shelved=None)
+        return Snapshot(label, folder, shelve)
 
     def align(self, df: DataFrame) -> DataFrame:
         """``df`` partitioned like the table's buckets."""
         return df.repartition(self.buckets, self.bucket_by)
 
-    def current(self) -> Version | None:
-        """The version that readers see. There is none only before :meth:`ensure_table`."""
-        return next((version for version in reversed(self._versions()) if self._is_published(version)), None)
-
-    def is_written(self) -> bool:
-        """Whether anything has been published since the table was created."""
-        return self.current().label != _CREATED
-
-    def has_version(self, label: str) -> bool:
-        return any(version.label == label and self._is_published(version) for version in self._versions())
-
-    def history(self, shelved: bool = False) -> list[Version]:
-        """The published versions, oldest first, of which only the last is the table; if asked, shelved ones too."""
-        return [
-            version
-            for version in self._versions()
-            if self._is_published(version) or shelved and self.filesystem.exists(f"{self._path(version)}/{_SHELVED}")
-        ]
-
-    def superseded_folders(self, keep: int) -> list[str]:
-        """The folders, published or not, from before the ``keep`` newest versions."""
-        if keep < 1:
-            raise ValueError("the current version has to be kept")
-        oldest_kept = self.history()[-keep:][0]
-        return [self._path(version) for version in self._versions() if version.number < oldest_kept.number]
-
-    def read_versions(self, versions: Sequence[Version], schema: StructType | None = None) -> DataFrame:
-        """The rows of ``versions`` together. Adopted files may hold more columns than the table shows."""
-        return self.spark.read.schema(schema or self.schema).parquet(*map(self._path, versions))
-
-    def path_of_current(self) -> str:
-        return self._path(self.current())
-
-    def _versions(self) -> list[Version]:
-        names = filter(None, map(_VERSION_FOLDER.fullmatch, self.filesystem.names(self.location)))
-        return [Version(int(name[1]), int(name[2]), name[3]) for name in names]
+    def snapshots(self) -> Iterator[Snapshot]:
+        """What each version stored, newest first, as far as it has not expired."""
+        for number in range(self.current().number, -1, -1):
+            version = self.commits.version(number)
+            label, folder = version.state["shelved"] or (version.label, version.state["folder"])
+            if self.filesystem.exists(f"{self.location}/{folder}"):
+                yield Snapshot(label, folder, bool(version.state["shelved"]))
+
+    def history(self) -> list[Snapshot]:
+        """The snapshots that have been the table, oldest first."""
+        return [snapshot for snapshot in self.snapshots() if not snapshot.is_shelved][::-1]
+
+    def read_snapshots(self, snapshots: Sequence[Snapshot], schema: StructType | None = None) -> DataFrame:
+        """The rows of ``snapshots`` together. Adopted files may hold more columns than the table shows."""
+        paths = (f"{self.location}/{snapshot.folder}" for snapshot in snapshots)
+        return self.spark.read.schema(schema or self.schema).parquet(*paths)
+
+    def path_of(self, version: Version) -> str:
+        return f"{self.location}/{version.state['folder']}"
+
+    def _empty_state(self) -> dict:
+        folder = _folder_name(0, "empty")
+        self.filesystem.make_folder(f"{self.location}/{folder}")
+        return {"buckets": self.buckets if self.bucket_by else 0, "folder": folder, "shelved": None}
+
+    def _open(self, version: Version) -> None:
+        self.buckets = version.state["buckets"]
+        layout = f"CLUSTERED BY ({self.bucket_by}) INTO {self.buckets} BUCKETS" if self.buckets else ""
+        self._create(self.name, ddl(self.schema), layout, version.state["folder"])
 
-    def _next_version(self, label: str) -> Version:
-        """Numbered after every folder, so that what an interrupted write left is never reused."""
-        return Version(max((version.number for version in self._versions()), default=-1) + 1, self.buckets, label)
+    def _show(self, version: Version) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {self._literal(self.path_of(version))}")
 
-    def _path(self, version: Version) -> str:
-        return f"{self.location}/{version.folder}"
+    def _rows(self, version: Version) -> DataFrame:
+        # Only the catalog knows of buckets.
+        if self.buckets and version == self._show_latest():
+            return self.spark.table(self.name)
+        return self.spark.read.schema(self.schema).parquet(self.path_of(version))
 
-    def _is_published(self, version: Version) -> bool:
-        return self.filesystem.exists(f"{self._path(version)}/{_PUBLISHED}")
+    def _paths(self, version: Version) -> list[str]:
+        return [version.state["folder"]]
 
-    def _publish(self, version: Version) -> None:
-        self.filesystem.touch(f"{self._path(version)}/{_PUBLISHED}")
-        self._point_to(version)
 
-    def _point_to(self, version: Version) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {self._literal(self._path(version))}")
+def _folder_name(number: int, label: str) -> str:
+    """Unique, because two runs may both write what they hope will become this version."""
+    return f"v{number:08d}-{unique_name()}-{label}"

@@ -1,20 +1,24 @@
-"""Parquet tables in Spark's catalog, and the kinds that are written one partition at a time.
+"""Parquet tables in Spark's catalog: what all kinds share, and those that are written by partitions.
 
-The files alone say what a table holds, so a new session with an empty catalog finds everything
-again. Each table is assumed to have one writer at a time.
+The files alone say what a table holds, so a new session with an empty catalog finds everything again.
 """
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import suppress
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
+from pathlib import PurePosixPath
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from citymart.schemas import DAY, ddl
+from citymart.schemas import ddl
+from citymart.scratch import unique_name
+from citymart.sinks.commits import CommitLog, ConcurrentWrite, Version
 from citymart.sources.files import FileSystem
 
 
@@ -29,99 +33,223 @@ class Table:
     def filesystem(self) -> FileSystem:
         return FileSystem(self.spark, self.location)
 
-    def read(self) -> DataFrame:
-        return self.spark.table(self.name).select(*self.schema.names)
-
-    def _create(self, columns: StructType, layout: str, location: str) -> None:
-        namespace, parent = self.name.rpartition(".")[0], self.location.rpartition("/")[0]
+    def _create(self, name: str, columns: str, layout: str, folder: str = "") -> None:
+        """Enter a folder below the table's location in the catalog, with the namespace, unless it is there."""
+        namespace, parent = name.rpartition(".")[0], self.location.rpartition("/")[0]
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {self._literal(parent)}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns)}) USING parquet {layout} "
-            f"LOCATION {self._literal(location)}"
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} "
+            f"LOCATION {self._literal(f'{self.location}/{folder}')}"
         )
 
+    def _write_buckets(self, rows: DataFrame, folder: str, key: str, buckets: int, file_rows: int = 0) -> None:
+        # Spark writes buckets only for a named table. Dropping this external one keeps its files.
+        carrier, path = f"{self.name}_{unique_name()}", self.filesystem.qualified(f"{self.location}/{folder}")
+        writer = rows.select(*self.schema.names).write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(carrier, "parquet", path=path, maxRecordsPerFile=file_rows)
+        self.spark.sql(f"DROP TABLE {carrier}")
+
     def _literal(self, path: str) -> str:
         return "'" + self.filesystem.qualified(path).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 @dataclass
-class PartitionedTable(Table):
-    partitions: tuple[StructField, ...] = (DAY,)
+class VersionedTable(Table, ABC):
+    """A table that changes only by commits; see :mod:`citymart.sinks.commits`.
+
+    A write follows the version ``after``, and raises :class:`ConcurrentWrite` if that is no longer the latest.
+    By default this is the version that :meth:`read` gave last, or else the latest when the write starts.
+    """
+
+    _last_read: Version | None = field(default=None, init=False, repr=False)
+    _shown: Version | None = field(default=None, init=False, repr=False)
+
+    @cached_property
+    def commits(self) -> CommitLog:
+        return CommitLog(self.filesystem, self.location)
 
     def ensure_table(self) -> Self:
-        """Create the namespace and an empty table if they are absent. Existing partitions are kept."""
-        self.filesystem.make_folder(self.location)
-        names = ", ".join(field.name for field in self.partitions)
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({names})"
-        self._create(self._stored_columns, layout, self.location)
-        if self.filesystem.names(self.location):
-            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        """Create the namespace and an empty table if they are absent. Existing rows are kept."""
+        if self.current() is None:
+            with suppress(ConcurrentWrite):
+                self.commits.append(None, "empty", {"kind": type(self).__name__, **self._empty_state()})
+        self._open(self.current())
+        self._show_latest()
         return self
 
-    @property
-    def _stored_columns(self) -> StructType:
-        names = {field.name for field in self.partitions}
-        return StructType([*(field for field in self.schema if field.name not in names), *self.partitions])
-
-    def _insert(self, df: DataFrame) -> None:
-        """Replace the partitions for which ``df`` has rows, once the whole job has succeeded."""
-        # Inside a stream, df belongs to a session of its own, and each session caches table metadata.
-        df.sparkSession.catalog.refreshTable(self.name)
-        df.select(*self._stored_columns.names).write.insertInto(self.name, overwrite=True)
-        self.spark.catalog.refreshTable(self.name)
+    def current(self) -> Version | None:
+        """The version that readers see. There is none only before :meth:`ensure_table`."""
+        return self.commits.latest()
+
+    def is_written(self) -> bool:
+        return self.current().number > 0
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. Later commits do not change them."""
+        if version is None:
+            version = self._last_read = self.current()
+        return self._rows(version)
+
+    def superseded_paths(self, keep: int) -> list[str]:
+        """What lies in the table's folder, published or not, and is no part of its ``keep`` newest versions."""
+        if keep < 1:
+            raise ValueError("the current version has to be kept")
+        numbers = range(self.current().number + 1)[-keep:]
+        needed = {PurePosixPath(path) for number in numbers for path in self._paths(self.commits.version(number))}
+        return list(self._besides(PurePosixPath(), needed, {parent for path in needed for parent in path.parents}))
+
+    def _besides(self, folder: PurePosixPath, needed: set, parents: set) -> Iterator[str]:
+        for entry in self.filesystem.entries(f"{self.location}/{folder}"):
+            if folder / entry.name in parents:
+                yield from self._besides(folder / entry.name, needed, parents)
+            elif folder / entry.name not in needed:
+                yield f"{self.location}/{folder / entry.name}"
+
+    def _start_write(self, after: Version | None) -> Version:
+        after, self._last_read = after or self._last_read or self.current(), None
+        return after
+
+    def _publish(self, after: Version, label: str, **changed_state) -> Version:
+        version = self.commits.append(after, label, after.state | changed_state)
+        self._show_latest()
+        return version
+
+    def _show_latest(self) -> Version:
+        """Make the table's name in the catalog mean the latest version, even if another run commits meanwhile."""
+        while (latest := self.current()) != self._shown:
+            self._show(latest)
+            self._shown = latest
+        return latest
+
+    def _define_view(self, statement: str) -> None:
+        command = "ALTER VIEW" if self.spark.catalog.tableExists(self.name) else "CREATE VIEW IF NOT EXISTS"
+        self.spark.sql(f"{command} {self.name} AS {statement}")
+
+    @abstractmethod
+    def _empty_state(self) -> dict:
+        """The state of a table without rows."""
+
+    @abstractmethod
+    def _open(self, version: Version) -> None:
+        """Create what the catalog needs before any version can be shown."""
+
+    @abstractmethod
+    def _show(self, version: Version) -> None:
+        """Make the table's name in the catalog mean this version, in one step."""
+
+    @abstractmethod
+    def _rows(self, version: Version) -> DataFrame:
+        """The rows of a version."""
+
+    @abstractmethod
+    def _paths(self, version: Version) -> list[str]:
+        """The folders and files that a version consists of, relative to the table's location."""
 
 
 @dataclass
-class DailyTable(PartitionedTable):
-    """A table partitioned by ``ds``, in which days are replaced one by one or many at a time."""
+class DailyTable(VersionedTable):
+    """A table partitioned by ``ds``, in which any number of days is replaced by one commit.
+
+    Each write has a folder of partitions, and a version says which write holds each day. In the catalog,
+    ``<name>_writes`` is the partitioned table of them all, and ``<name>`` a view of the current ones.
+    """
 
     cluster_by: tuple[str, ...] = ()
+    _registered: set[str] = field(default_factory=set, init=False, repr=False)
 
     def days(self) -> list[date]:
         """The days that have been written, whether or not they hold rows."""
-        names = self.filesystem.names(self.location)
-        return [date.fromisoformat(name.removeprefix("ds=")) for name in names if name.startswith("ds=")]
+        return sorted(map(date.fromisoformat, self.current().state["writes"]))
+
+    def days_replaced_after(self, version: Version) -> list[date]:
+        """The days of an earlier version that have been written again since."""
+        replaced = version.state["writes"].items() - self.current().state["writes"].items()
+        return sorted(date.fromisoformat(day) for day, _ in replaced)
+
+    def lineage(self, version: Version) -> dict[date, int]:
+        """The version of its source that each day reflects, where its writer has said so."""
+        return {date.fromisoformat(day): source for day, source in version.state["lineage"].items()}
 
     def overwrite_partition(self, df: DataFrame, ds: date) -> None:
         """Replace one day with ``df``, even if that has no rows."""
         self.write_clustered(df.withColumn("ds", F.lit(ds)), [ds])
 
-    def write_clustered(self, df: DataFrame, days: Collection[date]) -> None:
+    def write_clustered(
+        self,
+        df: DataFrame,
+        days: Collection[date],
+        after: Version | None = None,
+        lineage: Mapping[date, int] | None = None,
+    ) -> Version:
         """Replace ``days`` with the rows of ``df``, which must all lie on them. Other days are kept.
 
-        Each file holds its own sorted range of ``cluster_by``, so filters on it skip files and row
-        groups. Spark swaps the new files in when the job has succeeded, but only for days that got
-        rows; a day that still has its old files afterwards is cleared.
+        Readers see all the old days or all the new ones, and a day without rows is cleared. Each file holds its
+        own sorted range of ``cluster_by``, so filters on it skip files and row groups. ``lineage`` is stored by
+        the same commit, and may also confirm days that stay as they are.
         """
-        before = {ds: self._files(ds) for ds in days}
-        if self.cluster_by:
-            df = df.repartitionByRange("ds", *self.cluster_by).sortWithinPartitions("ds", *self.cluster_by)
-        self._insert(df)
-        for ds, files in before.items():
-            if files and files == self._files(ds):
-                self._clear(ds)
+        after, write = self._start_write(after), f"w{unique_name()}"
+        if days:
+            if self.cluster_by:
+                df = df.repartitionByRange("ds", *self.cluster_by).sortWithinPartitions("ds", *self.cluster_by)
+            df.select(*self.schema.names).write.partitionBy("ds").parquet(f"{self.location}/write={write}")
+        written = dict.fromkeys(map(str, days), write)
+        sources = {day: source for day, source in after.state["lineage"].items() if day not in written}
+        sources |= {str(ds): source for ds, source in (lineage or {}).items()}
+        return self._publish(after, "days", writes=after.state["writes"] | written, lineage=sources)
+
+    def _empty_state(self) -> dict:
+        return {"writes": {}, "lineage": {}}
 
-    def _files(self, ds: date) -> list[str]:
-        return self.filesystem.names(f"{self.location}/ds={ds}")
+    def _open(self, version: Version) -> None:
+        self._create(f"{self.name}_writes", f"{ddl(self.schema)}, write string", "PARTITIONED BY (write, ds)")
 
-    def _clear(self, ds: date) -> None:
-        values = ", ".join("NULL" for name in self.schema.names if name != "ds")
-        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION (ds = '{ds}') SELECT {values} WHERE false")
+    def _show(self, version: Version) -> None:
+        self._define_view(self._statement(version))
 
+    def _rows(self, version: Version) -> DataFrame:
+        return self.spark.sql(self._statement(version))
 
-BATCH_ID = StructField("batch_id", LongType())
+    def _paths(self, version: Version) -> list[str]:
+        return [f"write={write}/ds={day}" for day, write in version.state["writes"].items()]
+
+    def _statement(self, version: Version) -> str:
+        """SQL for a version's rows, whose partitions this enters in the catalog."""
+        writes = version.state["writes"].items()
+        if new := {f"PARTITION (write = '{write}', ds = '{day}')" for day, write in writes} - self._registered:
+            self.spark.sql(f"ALTER TABLE {self.name}_writes ADD IF NOT EXISTS {' '.join(new)}")
+            self._registered |= new
+        current = one_of("concat(write, '/', ds)", [f"{write}/{day}" for day, write in writes])
+        return f"SELECT {', '.join(self.schema.names)} FROM {self.name}_writes WHERE {current}"
 
 
 @dataclass
-class BatchLog(PartitionedTable):
-    """A table that a stream extends by one partition per micro-batch; a repeated batch replaces its own."""
+class BatchLog(Table):
+    """A table that one stream extends by a partition per micro-batch; a repeated batch replaces its own."""
+
+    def ensure_table(self) -> Self:
+        """Create the namespace and an empty table if they are absent. Existing partitions are kept."""
+        self.filesystem.make_folder(self.location)
+        layout = "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (batch_id)"
+        self._create(self.name, f"{ddl(self.schema)}, batch_id bigint", layout)
+        if self.filesystem.names(self.location):
+            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        return self
 
-    partitions: tuple[StructField, ...] = (BATCH_ID,)
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name).select(*self.schema.names)
 
     def batch_ids(self) -> list[int]:
-        """The micro-batches that brought rows, for a log that is partitioned by batch alone."""
+        """The micro-batches that brought rows."""
         names = self.filesystem.names(self.location)
         return sorted(int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id="))
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        self._insert(df.withColumn("batch_id", F.lit(batch_id)))
+        # Inside a stream, df belongs to a session of its own, and each session caches table metadata.
+        df.sparkSession.catalog.refreshTable(self.name)
+        df.select(*self.schema.names, F.lit(batch_id)).write.insertInto(self.name, overwrite=True)
+        self.spark.catalog.refreshTable(self.name)
+
+
+def one_of(expression: str, values: Collection[str | int]) -> str:
+    """SQL for whether ``expression`` is among numbers or plain names, of which there may be none."""
+    return f"{expression} IN ({', '.join(map(repr, values))})" if values else "false"

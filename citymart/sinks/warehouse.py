@@ -11,14 +11,18 @@ from citymart import schemas
 from citymart.operators.merge import upsert_rows
 from citymart.scratch import scratch_folder, unique_name
 from citymart.settings import Settings
+from citymart.sinks.commits import CommitLog
 from citymart.sinks.deltas import DeltaTable
+from citymart.sinks.merged import MergedTable
 from citymart.sinks.snapshots import SnapshotTable
-from citymart.sinks.tables import BATCH_ID, BatchLog, DailyTable
+from citymart.sinks.tables import BatchLog, DailyTable, VersionedTable
 from citymart.sources.files import FileSystem
 
 # What the name of a table's deltas ends with.
 DELTAS = "_deltas"
 
+_KINDS = {kind.__name__: kind for kind in (SnapshotTable, DailyTable, MergedTable)}
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, settings: Settings):
@@ -45,8 +49,8 @@ class Warehouse:
         return self.snapshot_table("company_staging", schemas.COMPANY_STAGING)
 
     @cached_property
-    def companies(self) -> SnapshotTable:
-        return self.snapshot_table("companies", schemas.COMPANIES, bucket_by="id")
+    def companies(self) -> MergedTable:
+        return MergedTable(*self._define("companies", schemas.COMPANIES, in_mart=False), self._buckets).ensure_table()
 
     @cached_property
     def monitoring(self) -> DailyTable:
@@ -65,18 +69,15 @@ class Warehouse:
     def snapshot_table(
         self, name: str, schema: StructType | str, bucket_by: str | None = None, in_mart: bool = False
     ) -> SnapshotTable:
-        buckets = self.settings.buckets or self.spark.sparkContext.defaultParallelism
-        return SnapshotTable(*self._define(name, schema, in_mart), bucket_by, buckets).ensure_table()
+        return SnapshotTable(*self._define(name, schema, in_mart), bucket_by, self._buckets).ensure_table()
 
     def daily_table(
         self, name: str, schema: StructType | str, cluster_by: Sequence[str] = (), in_mart: bool = False
     ) -> DailyTable:
         return DailyTable(*self._define(name, schema, in_mart), cluster_by=tuple(cluster_by)).ensure_table()
 
-    def batch_log(self, name: str, schema: StructType | str, by_day: bool = False) -> BatchLog:
-        """With ``by_day`` the log is partitioned by ``ds`` as well, so that readers can skip days."""
-        partitions = (schemas.DAY, BATCH_ID) if by_day else (BATCH_ID,)
-        return BatchLog(*self._define(name, schema, in_mart=False), partitions).ensure_table()
+    def batch_log(self, name: str, schema: StructType | str) -> BatchLog:
+        return BatchLog(*self._define(name, schema, in_mart=False)).ensure_table()
 
     def delta_table(
         self,
@@ -92,14 +93,16 @@ class Warehouse:
         deltas = BatchLog(self.spark, base.name + DELTAS, base.location + DELTAS, schemas.as_struct(delta_schema))
         return DeltaTable(base, deltas.ensure_table(), fold)
 
-    def stored_snapshots(self) -> list[SnapshotTable]:
+    def stored_tables(self) -> list[VersionedTable]:
         """Every table on disk that has versions, whichever job wrote it. They are good for listing those only."""
         filesystem, tables = FileSystem(self.spark, self.settings.warehouse), []
         for namespace in dict.fromkeys((self.settings.raw_namespace, self.settings.mart_namespace)):
             folder = f"{self.settings.warehouse}/{namespace}"
             for name in filesystem.names(folder):
-                tables.append(SnapshotTable(self.spark, f"{namespace}.{name}", f"{folder}/{name}", StructType()))
-        return [table for table in tables if table.current()]
+                if version := CommitLog(filesystem, f"{folder}/{name}").latest():
+                    kind = _KINDS[version.state["kind"]]
+                    tables.append(kind(self.spark, f"{namespace}.{name}", f"{folder}/{name}", StructType()))
+        return tables
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a derived table of the mart's namespace with ``df``, and read it back."""
@@ -129,6 +132,10 @@ class Warehouse:
     def checkpoint_folder(self, stream: str) -> str:
         return f"{self.settings.warehouse}/checkpoints/{stream}"
 
+    @property
+    def _buckets(self) -> int:
+        return self.settings.buckets or self.spark.sparkContext.defaultParallelism
+
     def _define(self, name: str, schema: StructType | str, in_mart: bool) -> tuple[SparkSession, str, str, StructType]:
         """What every kind of table starts with: the session, its full name, its location and its schema."""
         namespace = self.settings.mart_namespace if in_mart else self.settings.raw_namespace

@@ -1,13 +1,16 @@
 """The folder in which a day's companies arrive as ``yyyy-MM-dd.csv``.
 
-A file is read strictly, from its bytes and by its own header; see :mod:`citymart.sources.csv_text`. A
-quoted field may hold line breaks, so one task holds one file whole. A sender with more than some tens
-of megabytes delivers a folder of that name with any number of parts, each with a header of its own.
+That is one file of any size, or a folder of parts, each with a header of its own. Parts that arrive one by one
+say how many there are, as in ``part-2-of-5.csv``, and their day waits for them all. A part without bytes counts
+as not there. Files are read strictly, from their bytes; see :mod:`citymart.sources.csv_splits`.
 """
 
+import hashlib
+import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,8 @@ from citymart import schemas
 from citymart.frames import small_frame
 from citymart.functions.dates import file_day, file_name
 from citymart.schemas import COMPANY_FILE_COLUMNS
-from citymart.sources.csv_text import csv_records
+from citymart.scratch import Store, materialize
+from citymart.sources.csv_splits import read_csv_files, scan_lines
 from citymart.sources.files import Entry, FileSystem
 
 # How to write such files with Spark.
@@ -31,56 +35,87 @@ CSV_DIALECT = {
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 _DAILY_NAME = "????-??-??.csv"
+_NUMBERED_PART = re.compile(r"([0-9]+)-of-([0-9]+)")
 
 
 @dataclass(frozen=True)
 class CompanyFile:
+    """A day's file, as the ``parts`` with bytes that it has so far. A plain file is its own only part."""
+
     ds: date
-    path: str
-    has_bytes: bool
+    parts: tuple[Entry, ...]
+
+    @property
+    def missing_parts(self) -> int:
+        return count_missing(self.parts)
+
+    @property
+    def fingerprint(self) -> str:
+        """Changes when a part is added or written again."""
+        listed = sorted((part.name, part.size, part.modified_millis) for part in self.parts)
+        return hashlib.sha256(repr(listed).encode()).hexdigest()[:16]
 
 
 def find_daily_files(spark: SparkSession, root: str, days: Collection[date] | None = None) -> list[CompanyFile]:
     """The files that exist for ``days`` (default: any day). A day may lack a file; a missing ``root`` is an error."""
     filesystem = FileSystem(spark, root)
-    dated = ((_day_of(entry.name), entry) for entry in filesystem.entries(root))
     return [
-        CompanyFile(ds, entry.path, bool(_parts(filesystem, entry)))
-        for ds, entry in dated
-        if ds and (days is None or ds in days)
+        CompanyFile(ds, _parts(filesystem, entry))
+        for ds, entry in _daily_entries(filesystem, root)
+        if days is None or ds in days
     ]
 
 
-def list_company_files(spark: SparkSession, root: str) -> DataFrame:
-    """The folder's ``file_name``, ``arrived_at`` (UTC) and ``header``. A missing ``root`` is an error."""
-    filesystem = FileSystem(spark, root)
-    listing = [
-        {"file_name": entry.name, "arrived_at": entry.modified_utc, "header": _first_line(filesystem, entry)}
-        for entry in filesystem.entries(root)
-    ]
-    return small_frame(spark, schemas.COMPANY_FILES, listing)
+def find_zero_byte_files(spark: SparkSession, root: str) -> list[CompanyFile]:
+    """The plain daily files without bytes. No day's parts are listed."""
+    entries = _daily_entries(FileSystem(spark, root), root)
+    return [CompanyFile(ds, ()) for ds, entry in entries if not (entry.is_folder or entry.size)]
 
 
-def read_daily_csv(spark: SparkSession, files: Sequence[CompanyFile]) -> DataFrame:
-    """The :func:`daily_records` of one or more files."""
-    return daily_records(_dated(spark.read.format("binaryFile").load([file.path for file in files])))
+def count_missing(parts: Sequence[Entry]) -> int:
+    """How many of the parts that their names announce are not among them."""
+    numbered = [(int(match[1]), int(match[2])) for part in parts if (match := _NUMBERED_PART.search(part.name))]
+    return max(0, max((total for _, total in numbered), default=0) - len({number for number, _ in numbered}))
 
 
-def stream_daily_csv(spark: SparkSession, root: str) -> DataFrame:
-    """The ``ds`` and ``content`` of daily files, or of their parts, as they arrive."""
-    if not FileSystem(spark, root).exists(root):
-        raise FileNotFoundError(f"no such folder: {root}")
-    arriving = spark.readStream.format("binaryFile").schema(_BINARY_FILES).load(f"{root}/{_DAILY_NAME}")
-    return _dated(arriving).where(F.col("ds").isNotNull())
+def list_company_files(spark: SparkSession, root: str, entries: Sequence[Entry] | None = None) -> DataFrame:
+    """The ``file_name``, ``arrived_at`` (UTC), ``header`` and ``missing_parts`` of ``entries`` (default: all).
+
+    The header is the first line that is not empty, and executors find it. A folder arrives with its last part.
+    A missing ``root`` is an error.
+    """
+    filesystem, listing, first_parts = FileSystem(spark, root), [], []
+    for entry in filesystem.entries(root) if entries is None else entries:
+        parts = _parts(filesystem, entry)
+        first_parts += parts[:1]
+        listing.append(
+            {
+                "file_name": entry.name,
+                "arrived_at": max(part.modified_utc for part in parts or [entry]),
+                "missing_parts": count_missing(parts),
+                "path": parts[0].path if parts else None,
+            }
+        )
+    listed = small_frame(spark, "file_name string, arrived_at timestamp_ntz, missing_parts int, path string", listing)
+    headed = listed.join(_first_lines(spark, first_parts), "path", "left").fillna({"header": ""})
+    return headed.select(*schemas.COMPANY_FILES.names, "missing_parts")
 
 
-def daily_records(parts: DataFrame) -> DataFrame:
+def read_daily_csv(spark: SparkSession, files: Sequence[CompanyFile], store: Store = materialize) -> DataFrame:
     """Each record's ``ds``, its fields as text and its ``fault``. An unreadable part gives one row with its fault."""
-    return csv_records(parts, COMPANY_FILE_COLUMNS, keep=["ds"])
+    records = read_csv_files(spark, [part for file in files for part in file.parts], COMPANY_FILE_COLUMNS, store)
+    ends = accumulate(len(file.parts) for file in files)
+    ds = " ".join(f"WHEN file < {end} THEN DATE '{file.ds}'" for file, end in zip(files, ends))
+    return records.selectExpr(f"CASE {ds} END AS ds", *COMPANY_FILE_COLUMNS, "fault")
 
 
-def _dated(files: DataFrame) -> DataFrame:
-    return files.select(_path_day(F.col("path")).alias("ds"), "content")
+def stream_parts(spark: SparkSession, root: str) -> DataFrame:
+    """The ``ds`` of each daily file or part as it arrives, and the fields of its :class:`Entry` as ``part``."""
+    if not FileSystem(spark, root).exists(root):
+        raise FileNotFoundError(f"no such folder: {root}")
+    arriving = spark.readStream.format("binaryFile").schema(_BINARY_FILES).load(f"{root}/{_DAILY_NAME}")
+    part = F.expr("struct(substring_index(path, '/', -1), path, false, length, unix_millis(modificationTime))")
+    return arriving.select(_path_day(F.col("path")).alias("ds"), part.alias("part")).where("ds IS NOT NULL")
 
 
 def _path_day(path: Column) -> Column:
@@ -89,6 +124,10 @@ def _path_day(path: Column) -> Column:
     return file_day(F.regexp_extract(last_two_names, r"(?:^|/)([0-9-]{10}\.csv)(?:/|\z)", 1))
 
 
+def _daily_entries(filesystem: FileSystem, root: str) -> list[tuple[date, Entry]]:
+    return [(ds, entry) for entry in filesystem.entries(root) if (ds := _day_of(entry.name))]
+
+
 def _day_of(name: str) -> date | None:
     try:
         ds = date.fromisoformat(name.removesuffix(".csv"))
@@ -97,21 +136,19 @@ def _day_of(name: str) -> date | None:
     return ds if file_name(ds) == name else None
 
 
-def _parts(filesystem: FileSystem, entry: Entry) -> list[Entry]:
+def _parts(filesystem: FileSystem, entry: Entry) -> tuple[Entry, ...]:
     parts = filesystem.entries(entry.path) if entry.is_folder else [entry]
-    return [part for part in parts if part.size and not part.is_folder]
-
-
-def _first_line(filesystem: FileSystem, entry: Entry) -> str:
-    """The first line that is not empty, however far into the file it ends."""
-    for part in _parts(filesystem, entry):
-        size = 4096
-        while True:
-            text = filesystem.head(part.path, size).decode("utf-8-sig", errors="replace")
-            line, ended, _ = text.lstrip("\r\n").partition("\n")
-            if ended or size >= part.size:
-                break
-            size *= 4
-        if line:
-            return line.removesuffix("\r")
-    return ""
+    return tuple(part for part in parts if part.size and not part.is_folder)
+
+
+def _first_lines(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    if not files:
+        return small_frame(spark, "path string, header string", [])
+    lines = scan_lines(spark, files).selectExpr("uri", "split", "monotonically_increasing_id() AS line", "text")
+    firsts = lines.where("string(text) NOT IN ('', '\\r')").groupBy("uri").agg(
+        F.min(F.struct("split", "line", "text")).alias("first")
+    )
+    return firsts.selectExpr(
+        "url_decode(replace(uri, '+', '%2B')) AS path",
+        r"regexp_replace(make_valid_utf8(string(first.text)), '\r\\z', '') AS header",
+    )

@@ -81,23 +81,30 @@ def csv_records(files: DataFrame, columns: Sequence[str], keep: Sequence[str]) -
         lines.alias("_lines"), has_closed_quotes(text).alias("_closed"), F.is_valid_utf8(raw).alias("_utf8")
     )
     cut = files.select(*keep, evaluated_once(facts))
-    header = F.transform(raw_fields(F.get("_lines", 0)), unquote)
-    headed = cut.select("*", evaluated_once(F.struct(header.alias("_header"))))
-    places = F.array(*(F.array_position("_header", name).cast("int") - 1 for name in columns))
     fault = first_reason(
         {
             "bad_encoding": ~F.col("_utf8"),
             "malformed": ~F.col("_closed"),
             "empty": F.size("_lines") == 0,
-            "missing_column": F.array_contains(places, -1),
+            "missing_column": F.array_contains("_places", -1),
         }
     )
     records = F.when(fault.isNull(), F.slice("_lines", 2, F.size("_lines"))).otherwise(F.array(F.lit("")))
-    bound = headed.select(
-        *keep, fault.alias("fault"), places.alias("_places"), F.size("_header").alias("_width"),
-        records.alias("_records")
-    )
-    rows = bound.select(*keep, "fault", "_places", "_width", F.explode("_records").alias("_record"))
+    headed = with_layout(cut, F.get("_lines", 0), columns)
+    bound = headed.select(*keep, fault.alias("fault"), "_places", "_width", records.alias("_records"))
+    return bind_fields(bound.withColumn("_record", F.explode("_records")).drop("_records"), columns, keep)
+
+
+def with_layout(rows: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
+    """Add the ``_places`` of ``columns`` in the record ``header``, -1 for an absent one, and its ``_width``."""
+    names = F.transform(raw_fields(header), unquote)
+    places = F.array(*(F.array_position("_header", name).cast("int") - 1 for name in columns))
+    headed = rows.select("*", evaluated_once(F.struct(names.alias("_header"))))
+    return headed.withColumns({"_places": places, "_width": F.size("_header")})
+
+
+def bind_fields(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """``keep``, ``columns`` and ``fault`` of rows with a ``_record``, its file's layout and its file's ``fault``."""
     split = rows.select("*", evaluated_once(F.struct(raw_fields(F.col("_record")).alias("_fields"))))
     fields = (unquote(F.get("_fields", F.col("_places")[number])) for number in range(len(columns)))
     return split.select(

@@ -1,54 +1,76 @@
 """The listings export: JSON lines from a service, a mirror of it, or the archive.
 
-Executors do the fetching. A URL is one task per day, which streams what it gets in chunks; the files of a
-mirror are split and read by Spark.
+Executors do the fetching. A URL is cut into byte ranges where the service offers them, or else by the values of a
+facet, and each piece is a task that streams what it gets. The files of a mirror are split and read by Spark.
 """
 
-import http.client
-import sys
-import time
-import urllib.error
+import json
 import urllib.parse
-import urllib.request
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 from itertools import product
-from typing import BinaryIO, Protocol
+from typing import Protocol
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citymart import schemas
 from citymart.functions.dates import is_on
 from citymart.operators.conform import refine
+from citymart.sources.fetching import Fetch, Opener, SourceUnreachable, byte_ranges, connect, fetched_lines
 from citymart.sources.files import FileSystem
 from citymart.sources.lines import read_lines
+from citymart.workers import expose_package
 
 # The service's parameters for a whole export: no row limit, UTC, field names and WGS 84 degrees.
 EXPORT_PARAMETERS = {"limit": "-1", "timezone": "UTC", "use_labels": "false", "epsg": "4326"}
 COUNTRY_FIELD = "column_19"
 
-CONNECTION_RETRIES = 5
-CONNECT_TIMEOUT_SECONDS = 100
-READ_TIMEOUT_SECONDS = 200
-CHUNK_BYTES = 1024 * 1024
+# So many values of a facet fit into the URL that asks for all the others.
+NAMED_VALUES = 100
 
-# Executors receive the fetching code with their tasks and need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+@dataclass(frozen=True)
+class Splitting:
+    """How one URL becomes many fetches.
+
+    Attributes:
+        facet: A field with one value per listing, by which to split where the service offers no byte ranges.
+            Each piece is a request of its own, so choose a field that does not change during a fetch.
+        range_bytes: Bytes in a range.
+        facet_lines: Lines that the values in one piece should have together.
+    """
 
-class SourceUnreachable(OSError):
-    """The source did not answer, or broke off. Trying again later may help."""
-
-    @classmethod
-    def caused(cls, error: Exception) -> bool:
-        """Whether ``error`` is one, or reports one that was raised in a task."""
-        return isinstance(error, cls) or f"{cls.__name__}: " in str(error)
+    facet: str | None = None
+    range_bytes: int = 128 * 1024 * 1024
+    facet_lines: int = 250_000
+
+    def fetches(self, url: str, opener: Opener = connect) -> list[Fetch]:
+        """Pieces that hold each line of ``url`` exactly once."""
+        if ranges := byte_ranges(url, self.range_bytes, opener):
+            return ranges
+        groups = self._value_groups(url, opener) if self.facet else []
+        # The last piece takes whatever the others leave: rare values, new ones, and lines without any.
+        filters = [{"refine": group} for group in groups] + [{"exclude": [one for group in groups for one in group]}]
+        return [Fetch(_with_parameters(url, parameters)) for parameters in filters]
+
+    def _value_groups(self, url: str, opener: Opener) -> list[list[str]]:
+        """The commonest values that the service lists beside the export, in groups of enough lines."""
+        address = urllib.parse.urlsplit(url)
+        listing = address._replace(path=address.path.rpartition("/exports/")[0] + "/facets").geturl()
+        chunks = fetched_lines(Fetch(_with_parameters(listing, {"facet": self.facet})), opener)
+        facets = json.loads(b"\n".join(line for lines in chunks for line in lines))["facets"]
+        values = [value for facet in facets if facet["name"] == self.facet for value in facet["facets"]]
+        groups, group, n_lines = [], [], 0
+        for value in sorted(values, key=lambda value: -value["count"])[:NAMED_VALUES]:
+            group.append(_condition(self.facet, value["value"]))
+            if (n_lines := n_lines + value["count"]) >= self.facet_lines:
+                groups, group, n_lines = [*groups, group], [], 0
+        return groups
 
 
 class Export(Protocol):
@@ -61,9 +83,11 @@ class ServedExport:
     """An export fetched from ``locations``; see :func:`read_export`."""
 
     locations: tuple[str, ...]
+    splitting: Splitting = Splitting()
+    opener: Opener = connect
 
     def read(self, spark: SparkSession, days: Sequence[date], country: str) -> DataFrame:
-        return read_export(spark, self.locations, days, country)
+        return read_export(spark, self.locations, days, country, self.splitting, self.opener)
 
 
 @dataclass(frozen=True)
@@ -77,24 +101,30 @@ class ArchivedExport:
         return refine(archive, country=country).where(is_on(days)).select("ds", "line")
 
 
-def read_export(spark: SparkSession, locations: Sequence[str], days: Sequence[date], country: str) -> DataFrame:
+def read_export(
+    spark: SparkSession,
+    locations: Sequence[str],
+    days: Sequence[date],
+    country: str,
+    splitting: Splitting = Splitting(),
+    opener: Opener = connect,
+) -> DataFrame:
     """Fetch the export of each day from all ``locations`` in parallel, as ``ds`` and ``line``.
 
     A location is an HTTP(S) URL, or a file or folder of a mirror, and may contain ``{ds}`` and
-    ``{country}``. URLs are also sent the country as a filter parameter. Give one location per
-    facet value or shard to split a large export over more tasks. A day that a mirror lacks has no
+    ``{country}``. URLs are also sent the country as a filter parameter. A day that a mirror lacks has no
     lines, but a mirror that is not there at all is unreachable.
     """
-    urls, stored = [], defaultdict(list)
+    fetches, stored = [], defaultdict(list)
     for ds, location in product(days, locations):
         for address in addresses(spark, location, ds, country):
             if _is_http(address):
-                urls.append((ds, address))
+                fetches += [(ds, fetch) for fetch in splitting.fetches(address, opener)]
             else:
                 stored[ds].append(address)
     # A mirror's failed connections are retried by its file system's client, and then with the task.
     scans = [read_lines(spark, paths).select(F.lit(ds), "line") for ds, paths in stored.items()]
-    return reduce(DataFrame.union, scans, _fetch(spark, urls))
+    return reduce(DataFrame.union, scans, _download(spark, fetches, opener))
 
 
 def addresses(spark: SparkSession, location: str, ds: date, country: str) -> list[str]:
@@ -102,8 +132,7 @@ def addresses(spark: SparkSession, location: str, ds: date, country: str) -> lis
     dated = location.replace("{ds}", ds.isoformat())
     if _is_http(location):
         url = dated.replace("{country}", urllib.parse.quote(country, safe=""))
-        query = urllib.parse.urlencode({**EXPORT_PARAMETERS, "refine": f'{COUNTRY_FIELD}:"{country}"'})
-        return [f"{url}{'&' if '?' in url else '?'}{query}"]
+        return [_with_parameters(url, {**EXPORT_PARAMETERS, "refine": _condition(COUNTRY_FIELD, country)})]
     mirror = location.partition("{")[0].rpartition("/")[0]
     filesystem = FileSystem(spark, mirror)
     if not filesystem.exists(mirror):
@@ -112,71 +141,31 @@ def addresses(spark: SparkSession, location: str, ds: date, country: str) -> lis
     return [path] if filesystem.exists(path) else []
 
 
-def connect(url: str) -> BinaryIO:
-    return urllib.request.build_opener(_Handler).open(url, timeout=CONNECT_TIMEOUT_SECONDS)
-
-
-def with_retries(attempt: Callable[[], BinaryIO], pause: Callable[[float], None] = time.sleep) -> BinaryIO:
-    """Connect, trying again after a failed connection. An HTTP error is an answer, and final."""
-    for failures in range(CONNECTION_RETRIES):
-        try:
-            return attempt()
-        except urllib.error.HTTPError:
-            raise
-        except OSError:
-            pause(0.1 * 2**failures)
-    return attempt()
-
-
-def line_chunks(stream: BinaryIO) -> Iterator[list[bytes]]:
-    """The stream's lines, a chunk at a time. A response that breaks off is an error."""
-    unfinished = b""
-    while chunk := stream.read(CHUNK_BYTES):
-        *lines, unfinished = (unfinished + chunk).split(b"\n")
-        if lines:
-            yield [line.removesuffix(b"\r") for line in lines]
-    if getattr(stream, "length", None):
-        raise http.client.IncompleteRead(unfinished, stream.length)
-    if unfinished:
-        yield [unfinished]
-
-
-def fetched_lines(url: str) -> Iterator[list[bytes]]:
-    """The lines at ``url``, a chunk at a time. Whatever goes wrong on the way is :class:`SourceUnreachable`."""
-    try:
-        with with_retries(partial(connect, url)) as stream:
-            yield from line_chunks(stream)
-    except (OSError, http.client.HTTPException) as error:
-        raise SourceUnreachable(repr(error)) from error
-
-
-def _fetch(spark: SparkSession, urls: list[tuple[date, str]]) -> DataFrame:
-    """The lines at each day's URL, with one task per URL."""
+def _download(spark: SparkSession, fetches: list[tuple[date, Fetch]], opener: Opener) -> DataFrame:
+    """The lines of each day's fetches, with one task per fetch."""
 
     def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in batch["id"].to_pylist():
-                ds, url = urls[number]
-                for lines in fetched_lines(url):
+                ds, fetch = fetches[number]
+                for lines in fetched_lines(fetch, opener):
                     yield pa.record_batch({"ds": pa.repeat(ds, len(lines)), "line": pa.array(lines, pa.binary())})
 
-    if not urls:
+    if not fetches:
         return spark.range(0).selectExpr("date(NULL) AS ds", "string(NULL) AS line")
-    numbers = spark.range(len(urls), numPartitions=len(urls))
+    expose_package(spark)
+    numbers = spark.range(len(fetches), numPartitions=len(fetches))
     return numbers.mapInArrow(download, "ds date, line binary").select("ds", F.col("line").cast("string"))
 
 
-def _is_http(address: str) -> bool:
-    return address.startswith(("http://", "https://"))
+def _condition(field: str, value: str) -> str:
+    return f"{field}:{json.dumps(value, ensure_ascii=False)}"
 
 
-class _Handler(urllib.request.HTTPHandler, urllib.request.HTTPSHandler):
-    """Gives a connection the read timeout once it stands; urllib has one timeout for both."""
+def _with_parameters(url: str, parameters: dict) -> str:
+    query = urllib.parse.urlencode(parameters, doseq=True)
+    return f"{url}{'&' if '?' in url else '?'}{query}" if query else url
 
-    def do_open(self, http_class, request, **options):
-        class Connection(http_class):
-            def connect(self):
-                super().connect()
-                self.sock.settimeout(READ_TIMEOUT_SECONDS)
 
-        return super().do_open(Connection, request, **options)
+def _is_http(address: str) -> bool:
+    return address.startswith(("http://", "https://"))

@@ -1,5 +1,6 @@
-"""Folder listings, markers and renames through Hadoop, so any location Spark can read will do."""
+"""Folder listings, small records and renames through Hadoop, so any location Spark can read will do."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,7 +15,11 @@ class Entry:
     path: str
     is_folder: bool
     size: int
-    modified_utc: datetime
+    modified_millis: int
+
+    @property
+    def modified_utc(self) -> datetime:
+        return datetime.fromtimestamp(self.modified_millis / 1000, UTC).replace(tzinfo=None)
 
 
 class FileSystem:
@@ -44,15 +49,15 @@ class FileSystem:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
     def entries(self, folder: str) -> list[Entry]:
-        """What ``folder`` holds, less hidden names. A missing folder is an error."""
+        """What ``folder`` holds, less hidden names, with qualified paths. A missing folder is an error."""
         if not self.exists(folder):
             raise FileNotFoundError(f"no such folder: {folder}")
-        found = []
+        folder, found = self.qualified(folder), []
         for status in self._fs.listStatus(self._path(folder)):
             name = status.getPath().getName()
             if not name.startswith(("_", ".")):
-                modified = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC).replace(tzinfo=None)
-                found.append(Entry(name, f"{folder}/{name}", status.isDirectory(), status.getLen(), modified))
+                facts = status.isDirectory(), status.getLen(), status.getModificationTime()
+                found.append(Entry(name, f"{folder}/{name}", *facts))
         return sorted(found, key=lambda entry: entry.name)
 
     def starting_with(self, folder: str, prefix: str) -> list[str]:
@@ -62,14 +67,34 @@ class FileSystem:
         wanted = self._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
         return [f"{folder}/{status.getPath().getName()}" for status in self._fs.listStatus(self._path(folder), wanted)]
 
-    def head(self, path: str, size: int) -> bytes:
-        """The first ``size`` bytes of a file."""
+    def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readNBytes(size))
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Make a new file."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
         finally:
             stream.close()
 
+    def claim(self, folder: str, name: str, text: str) -> bool:
+        """Make ``folder`` with one file in it, unless it exists. Of callers with different texts, one succeeds.
+
+        The folder appears whole, by a rename. Hadoop moves a folder *into* a target that exists already, and may
+        report that as a success, so the winner is the one who finds its own text there.
+        """
+        if self.exists(folder):
+            return False
+        draft = f"{folder.rpartition('/')[0]}/_claim-{uuid.uuid4().hex}"
+        self.write_text(f"{draft}/{name}", text)
+        self._fs.rename(self._path(draft), self._path(folder))
+        return self.read_text(f"{folder}/{name}") == text
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
@@ -84,9 +109,6 @@ class FileSystem:
         finally:
             self._fs.delete(self._path(folder), True)
 
-    def touch(self, path: str) -> None:
-        self._fs.create(self._path(path), False).close()
-
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist."""
         destination = self._path(target)

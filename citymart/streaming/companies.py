@@ -1,25 +1,27 @@
 """Streams of company files and batches."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from citymart import schemas
 from citymart.frames import small_frame
 from citymart.functions.text import city_key
-from citymart.jobs.companies import judge_daily_files
+from citymart.jobs.companies import merge_files
 from citymart.jobs.deliveries import Delivery
-from citymart.operators.calendar import distinct_days
-from citymart.operators.merge import collapse_batches, merge_upsert, upsert_rows
-from citymart.sinks.deltas import DeltaTable, batch_label, last_batch_in
-from citymart.sinks.snapshots import SnapshotTable
+from citymart.operators.merge import upsert_rows
+from citymart.sinks.commits import ConcurrentWrite
+from citymart.sinks.deltas import DeltaTable, batch_label
 from citymart.sinks.tables import DailyTable
 from citymart.sinks.warehouse import Warehouse
-from citymart.sources.company_files import daily_records, find_daily_files, stream_daily_csv
+from citymart.sources.company_files import CompanyFile, find_zero_byte_files, stream_parts
+from citymart.sources.files import Entry
 from citymart.streaming.runner import start_stream, stream_once
 
+log = logging.getLogger(__name__)
+
 # A company's sightings in date order, as moves: those whose city is not the one before. The first is its origin.
 _MOVES = """
     filter(
@@ -30,44 +32,31 @@ _WEEK_AND_CITY = ["week_start", "city"]
 
 
 def stream_upsert(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Check daily files as they arrive, and keep :func:`current_companies` as merging them by date would.
+    """Check daily files as they arrive, and merge them into the company table with the daily job's own merge.
 
-    A micro-batch only stores its accepted rows, as a delta of ``company_changes``. Folding a file late or
-    twice gives the same result, so a late file never overwrites a newer one. The plain company table is
-    brought up to date whenever the deltas are compacted, and by :func:`publish_companies`.
+    The state store keeps the parts that have arrived for each day, and a day is held until its numbered parts
+    are all there. A file is always judged whole: if a further part turns up after a merge, the merge is
+    withdrawn and all parts are judged together. A late file overwrites nothing newer, a repeated micro-batch
+    merges nothing twice, and the daily job may run meanwhile.
 
-    Rejected files are listed in ``rejected_files``, also those without bytes or records. A file must appear
-    whole. The stream has to be the company table's only writer.
+    Rejected files are listed in ``rejected_files``, also those without bytes or records.
     """
     spark, root = warehouse.spark, warehouse.settings.inbox
-    arriving = stream_daily_csv(spark, root)
-    _baseline(warehouse)
-    changes = _company_changes(warehouse)
-
-    def apply_files(parts: DataFrame, batch_id: int) -> None:
-        days = distinct_days(parts)
+    deliveries_so_far = stream_parts(spark, root).groupBy("ds").agg(F.collect_set("part").alias("parts"))
+    rejected = rejected_files(warehouse)
+
+    def apply_files(touched: DataFrame, batch_id: int) -> None:
+        files = [CompanyFile(ds, tuple(Entry(*part) for part in sorted(parts))) for ds, parts in touched.collect()]
+        for file in files:
+            if file.missing_parts:
+                log.info("the company file of %s waits for %d more parts", file.ds, file.missing_parts)
         # A file without bytes starts a micro-batch but brings no row, so only the listing shows it.
-        files = [file for file in find_daily_files(spark, root) if file.ds in days or not file.has_bytes]
-        deliveries = judge_daily_files(warehouse, files, daily_records(parts) if days else None)
-        _record_rejections(warehouse, deliveries)
-        folders = [delivery.folder for delivery in deliveries.values() if delivery.folder and not delivery.faults]
-        if folders:
-            changes.append(spark.read.schema(schemas.COMPANY_STAGING).parquet(*folders), batch_id)
-        _publish_compacted(warehouse, changes)
-
-    return start_stream(warehouse, "company_upsert", arriving, apply_files, interval)
-
-
-def current_companies(warehouse: Warehouse) -> DataFrame:
-    """The company table with everything that :func:`stream_upsert` has accepted so far."""
-    return merge_upsert(_baseline(warehouse).read(), _company_changes(warehouse).read())
-
+        recorded = set(rejected.days())
+        files += [file for file in find_zero_byte_files(spark, root) if file.ds not in recorded]
+        complete = [file for file in files if not file.missing_parts]
+        _record_rejections(rejected, _merge_in_turn(warehouse, complete, batch_label(batch_id)))
 
-def publish_companies(warehouse: Warehouse) -> None:
-    """Bring the plain company table up to :func:`current_companies`. Call it while the stream is stopped."""
-    changes = _company_changes(warehouse)
-    changes.compact()
-    _publish_compacted(warehouse, changes)
+    return start_stream(warehouse, "company_upsert", deliveries_so_far, apply_files, interval)
 
 
 def rejected_files(warehouse: Warehouse) -> DailyTable:
@@ -137,35 +126,17 @@ def _fold_moves(moves: DataFrame, deltas: DataFrame) -> DataFrame:
     return moves.join(latest, "id", "anti").unionByName(numbered)
 
 
-def _company_changes(warehouse: Warehouse) -> DeltaTable:
-    def fold(changes: DataFrame, deltas: DataFrame) -> DataFrame:
-        return collapse_batches(changes.unionByName(deltas.drop("batch_id"), allowMissingColumns=True))
-
-    return warehouse.delta_table("company_changes", schemas.COMPANIES, schemas.COMPANY_STAGING, fold)
-
-
-def _publish_compacted(warehouse: Warehouse, changes: DeltaTable) -> None:
-    if (batch_id := last_batch_in(changes.base)) > last_batch_in(warehouse.companies):
-        current = merge_upsert(_baseline(warehouse).read(), changes.base.read())
-        warehouse.companies.replace_snapshot(current, batch_label(batch_id), bucket_aligned=True)
-
-
-def _baseline(warehouse: Warehouse) -> SnapshotTable:
-    """A copy of the company table as the stream found it on its very first start."""
-    baseline = warehouse.snapshot_table("company_baseline", schemas.COMPANIES, bucket_by="id")
-    current = warehouse.companies.current()
-    label = f"copy-of-{current.number}"
-    if not baseline.is_written():
-        baseline.replace_snapshot(warehouse.companies.read(), label)
-    elif not (last_batch_in(warehouse.companies) >= 0 or baseline.has_version(label)):
-        raise RuntimeError(f"another job has written {warehouse.companies.name}; the stream would undo its changes")
-    return baseline
+def _merge_in_turn(warehouse: Warehouse, files: list[CompanyFile], label: str) -> dict[date, Delivery]:
+    """A stream has no scheduler to repeat it, so it tries again itself when another run has come first."""
+    while True:
+        try:
+            return merge_files(warehouse, files, label)
+        except ConcurrentWrite as conflict:
+            log.info("merging again: %s", conflict)
 
 
-def _record_rejections(warehouse: Warehouse, deliveries: dict[date, Delivery]) -> None:
-    table = rejected_files(warehouse)
+def _record_rejections(table: DailyTable, deliveries: dict[date, Delivery]) -> None:
+    """A day that was rejected before and is accepted now loses its row."""
     rows = [{"ds": ds, "reason": delivery.reason} for ds, delivery in deliveries.items() if delivery.faults]
-    recorded = table.days()
-    rows = [row for row in rows if row["ds"] not in recorded or deliveries[row["ds"]].folder]
-    if rows:
-        table.write_clustered(small_frame(warehouse.spark, table.schema, rows), [row["ds"] for row in rows])
+    if days := {row["ds"] for row in rows} | deliveries.keys() & set(table.days()):
+        table.write_clustered(small_frame(table.spark, table.schema, rows).coalesce(1), days)

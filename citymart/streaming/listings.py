@@ -6,13 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citymart import schemas
 from citymart.functions.columns import ranking_keys
-from citymart.functions.dates import is_on
 from citymart.functions.text import city_key
-from citymart.operators.calendar import distinct_days
 from citymart.operators.conform import refine
 from citymart.scratch import workspace
 from citymart.sinks.deltas import DeltaTable
-from citymart.sinks.tables import BatchLog, DailyTable
+from citymart.sinks.tables import BatchLog
 from citymart.sinks.warehouse import Warehouse
 from citymart.sources.ndjson import parse_lines
 from citymart.streaming.runner import start_stream
@@ -24,35 +22,37 @@ LATEST_COLUMNS = ("ds", "updated_date", "host_id", "city")
 def stream_export_counts(warehouse: Warehouse, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``export_counts``: distinct listings and usable lines per day and city of the loaded country.
 
-    A bad line goes to ``export_quarantine`` and costs only itself. Each micro-batch logs its lines
-    per listing, and the days that it touches are counted again from that log; other days are not read.
+    A bad line goes to ``export_quarantine`` and costs only itself. The state store knows each listing of a day and
+    city, and under a null id their number of lines. So a micro-batch reads nothing that came before it, and
+    stores one delta row for each day and city that it touches. Bad lines take the same way, to be parsed once.
     """
     counts, quarantine = export_counts(warehouse), export_quarantine(warehouse)
-    seen = warehouse.batch_log("export_listings", "ds date, city string, id long, n_lines long", by_day=True)
+    parsed = parse_lines(refine(lines, country=warehouse.settings.country), schemas.LISTINGS)
+    keyed = parsed.select(
+        "ds",
+        city_key(),
+        F.expr("explode(if(reason IS NULL, array(id, NULL), array(NULL))) AS id"),
+        F.expr("if(reason IS NULL, NULL, struct(line_id, line, reason)) AS bad"),
+        # Every row of a micro-batch gets the same time, and gets it again if the batch is repeated.
+        F.current_timestamp().alias("arrived"),
+    )
+    known = keyed.groupBy("ds", "city", "id", "bad").agg(F.count("*").alias("n"), F.min("arrived").alias("first_seen"))
 
-    def apply_lines(parsed: DataFrame, batch_id: int) -> None:
+    def apply_lines(touched: DataFrame, batch_id: int) -> None:
+        gains = "count_if(id IS NOT NULL AND is_new) AS nb_listings", "max(n) FILTER (WHERE id IS NULL) AS n_lines"
         with workspace(warehouse.spark, "lines") as store:
-            parsed = store(parsed)
-            quarantine.write_batch(parsed.where("reason IS NOT NULL"), batch_id)
-            usable = parsed.where("reason IS NULL")
-            seen.write_batch(usable.groupBy("ds", "city", "id").agg(F.count("*").alias("n_lines")), batch_id)
-            days = distinct_days(usable)
-        recounted = (
-            seen.read()
-            .where(is_on(days))
-            .groupBy("ds", "city")
-            .agg(F.count_distinct("id").alias("nb_listings"), F.sum("n_lines").alias("n_lines"))
-        )
-        counts.write_clustered(recounted, days)
+            summary = store(touched.groupBy("ds", "city", "bad").agg(*map(F.expr, gains)))
+            quarantine.write_batch(summary.where("bad IS NOT NULL").select("ds", "bad.*"), batch_id)
+            counts.append(summary.where("bad IS NULL"), batch_id)
 
-    parsed = parse_lines(refine(lines, country=warehouse.settings.country), schemas.LISTINGS)
-    needed = parsed.select("line_id", "ds", "id", city_key(), "reason", F.expr("nvl2(reason, line, NULL) AS line"))
-    return start_stream(warehouse, "export_counts", needed, apply_lines, interval)
+    flagged = known.withColumn("is_new", F.col("first_seen") == F.current_timestamp())
+    return start_stream(warehouse, "export_counts", flagged, apply_lines, interval)
 
 
-def export_counts(warehouse: Warehouse) -> DailyTable:
+def export_counts(warehouse: Warehouse) -> DeltaTable:
+    """A delta has the listings that its micro-batch saw first, and all the lines so far."""
     columns = "ds date, city string, nb_listings long, n_lines long"
-    return warehouse.daily_table("export_counts", columns, cluster_by=["city"], in_mart=True)
+    return warehouse.delta_table("export_counts", columns, columns, _fold_counts, in_mart=True, bucket_by="ds")
 
 
 def export_quarantine(warehouse: Warehouse) -> BatchLog:
@@ -91,6 +91,11 @@ def listing_registry(warehouse: Warehouse) -> DeltaTable:
     )
 
 
+def _fold_counts(counts: DataFrame, deltas: DataFrame) -> DataFrame:
+    totals = F.sum("nb_listings").alias("nb_listings"), F.max("n_lines").alias("n_lines")
+    return counts.unionByName(deltas.drop("batch_id")).groupBy("ds", "city").agg(*totals)
+
+
 def _fold_extracts(registry: DataFrame, rows: DataFrame) -> DataFrame:
     ranking = ranking_keys(highest=["unix_date(ds)", "unix_date(updated_date)"], lowest=["host_id", "city"])
     ranked_row = F.struct(*ranking, *LATEST_COLUMNS)

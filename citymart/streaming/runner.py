@@ -39,4 +39,4 @@ def stream_once(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     copy = warehouse.snapshot_table(name, rows.schema)
     if not copy.is_written():
         copy.replace_snapshot(rows, "start")
-    return warehouse.spark.readStream.schema(rows.schema).parquet(copy.path_of_current())
+    return warehouse.spark.readStream.schema(rows.schema).parquet(copy.path_of(copy.current()))

@@ -12,7 +12,7 @@ from citymart.replay.inputs import deliver_daily_files, write_daily_files
 from citymart.schemas import COMPANY_FILE_COLUMNS
 from citymart.sources.company_files import find_daily_files, list_company_files, read_daily_csv
 from citymart.sources.csv_text import csv_records, parse_csv_files
-from citymart.streaming.companies import current_companies, rejected_files, stream_upsert
+from citymart.streaming.companies import rejected_files, stream_upsert
 from tests.support import HEADER, bag, day, frame, rows, write_company_file
 
 
@@ -158,11 +158,11 @@ def test_files_are_read_strictly_by_the_job_and_by_the_stream(warehouse, inbox,
         (inbox / name).write_bytes(content)
     if streamed:
         stream_upsert(warehouse).awaitTermination()
-        table, rejected = current_companies(warehouse), rows(rejected_files(warehouse).read())
+        rejected = rows(rejected_files(warehouse).read())
     else:
-        outcomes, _ = upsert_daily_files(warehouse, [day(number) for number in range(2, 9)])
-        table, rejected = warehouse.companies.read(), bag(*((one.ds, one.reason) for one in outcomes if one.reason))
-    assert rows(table, "id", "city", "zip") == bag(
+        outcomes = upsert_daily_files(warehouse, [day(number) for number in range(2, 9)])
+        rejected = bag(*((one.ds, one.reason) for one in outcomes if one.reason))
+    assert rows(warehouse.companies.read(), "id", "city", "zip") == bag(
         (1, "Nice", "06000"), (2, "Paris", "75001"), (3, "Pau", "64000"), (4, "Pau", "1"), (5, "Pau", "1"),
         (7, "Évry", "1")
     )

@@ -1,4 +1,5 @@
 import json
+import re
 import shutil
 from dataclasses import dataclass, replace
 from pathlib import Path
@@ -16,7 +17,8 @@ from citymart.jobs.mart import backfill
 from citymart.jobs.restatement import restate
 from citymart.jobs.retention import expirable_folders
 from citymart.sinks.warehouse import Warehouse
-from citymart.sources.export import ArchivedExport, SourceUnreachable
+from citymart.sources.export import ArchivedExport
+from citymart.sources.fetching import SourceUnreachable
 from tests.support import bag, day, frame, listing_line, rows, write_archive, write_company_file
 
 # The export has a bad line on the 3rd and nothing on the 6th; the company file of the 4th is bad.
@@ -94,7 +96,7 @@ def test_a_run_that_stopped_after_its_merge_resumes_and_then_changes_nothing(new
 def test_a_run_that_stopped_while_logging_a_step_does_that_step_again(new_warehouse, export):
     warehouse = new_warehouse(export=export)
     catch_up(warehouse, day(2), day(6))
-    max(Path(warehouse.run_log.location).glob("*/_PUBLISHED")).unlink()
+    shutil.rmtree(max(Path(warehouse.run_log.location).glob("_commits/*")))
     resumed = warehouse.reopen()
     assert len(catch_up(resumed, day(2), day(6))) == 5
     assert_caught_up(resumed)
@@ -107,19 +109,19 @@ def test_the_job_carries_on_without_the_expirable_folders(new_warehouse, export)
     close_step(warehouse, step)
     for folder in expirable_folders(warehouse):
         shutil.rmtree(folder)
-    assert [len(table.history()) for table in (warehouse.listings, warehouse.companies)] == [1, 1]
+    assert [len(table.history()) for table in (warehouse.listings, warehouse.company_staging)] == [1, 1]
     catch_up(warehouse, day(2), day(6))
     assert_caught_up(warehouse)
 
 
-def test_a_file_that_comes_during_a_stop_is_reported_and_not_merged_out_of_order(warehouse, inbox):
+def test_a_file_that_comes_during_a_stop_takes_its_place_before_the_merged_one(warehouse, inbox):
     write_company_file(inbox, 3, "1,a,Pau,1,{ds}")
     load_step(warehouse, [day(2), day(3)])
     write_company_file(inbox, 2, "1,a,Nice,1,{ds}")
     late, merged = catch_up(warehouse.reopen(), day(2), day(3))
-    assert (late.companies.status, merged.companies.status) == ("no_file", "merged")
-    assert "rerun" in late.companies.reason
-    assert rows(warehouse.companies.read()) == bag((1, "a", "Pau", "1", day(3), None))
+    assert (late.companies.status, merged.companies.status) == ("merged", "merged")
+    assert rows(warehouse.companies.read()) == bag((1, "a", "Pau", "1", day(2), day(3)))
+    assert rows(warehouse.monitoring.read()) == bag((day(2), "NICE", None, 1), (day(3), "PAU", None, 1))
 
 
 def test_a_corrected_file_is_taken_once_by_a_repeat_of_its_day(warehouse, inbox):
@@ -194,13 +196,13 @@ def test_a_restatement_replaces_only_the_days_that_change_and_only_once(spark, w
     )
     merge_batches(warehouse, merged)
     backfill(warehouse, listings, companies, merged, day(1), day(4))
-    third_day = sorted(Path(warehouse.monitoring.location).glob("ds=2024-01-03/*"))
+    third_day = sorted(Path(warehouse.monitoring.location).glob("*/ds=2024-01-03/*"))
     changes = restate(warehouse, listings, companies, batches, [day(2), day(4)], day(4))
     assert rows(changes) == bag((day(2), None, 0, 1, 0), (day(2), "PAU", 1, 0, 1), (day(4), "PAU", 1, 0, 1))
     assert rows(warehouse.companies.read()) == bag(
         (1, "c", "Nice", "1", day(1), day(3)), (2, "d", "Pau", "1", day(4), None)
     )
-    assert all(file.exists() for file in third_day)
+    assert sorted(Path(warehouse.monitoring.location).glob("*/ds=2024-01-03/*")) == third_day != []
     before = stored_files(warehouse)
     assert restate(warehouse, listings, companies, batches, [day(2), day(4)], day(4)).isEmpty()
     assert stored_files(warehouse) == before
@@ -240,6 +242,6 @@ def test_the_command_line_runs_a_configured_deployment(spark, tmp_path, inbox, e
     assert main(["query", "export_facet_counts", "--data", str(tmp_path), "--output", str(tmp_path / "facets")]) == 0
     assert spark.read.parquet(str(tmp_path / "facets")).count() == 5
     assert main(["expirable", "--settings", str(settings), "--keep", "1"]) == 0
-    assert "/cli_raw/listings/v00000001-b0-2024-01-02\n" in capsys.readouterr().out
+    assert re.search(r"/cli_raw/listings/v00000001-\w+-2024-01-02\n", capsys.readouterr().out)
     assert main(["list"]) == 0
     assert "city_monitoring " in capsys.readouterr().out

@@ -14,14 +14,15 @@ from citymart import schemas
 from citymart.jobs.listings import refresh_listings
 from citymart.plans.listings.exports import line_violations
 from citymart.sinks.landing import land_ndjson, read_landed
-from citymart.sources import export
-from citymart.sources.export import (
+from citymart.sources import fetching
+from citymart.sources.export import addresses, read_export
+from citymart.sources.fetching import (
+    Fetch,
     SourceUnreachable,
-    addresses,
     connect,
     fetched_lines,
     line_chunks,
-    read_export,
+    read_chunks,
     with_retries,
 )
 from citymart.sources.files import FileSystem
@@ -96,7 +97,7 @@ def test_a_failed_connection_is_retried_five_times(failures, succeeds):
 
 def test_a_response_is_read_with_both_timeouts(answer_with):
     canned = answer_with(b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\na\r\nb\n")
-    assert list(line_chunks(connect(URL))) == [[b"a", b"b"]]
+    assert list(line_chunks(read_chunks(connect(URL)))) == [[b"a", b"b"]]
     assert canned.timeouts == [100, 200]
 
 
@@ -110,14 +111,15 @@ def test_an_http_error_is_not_retried(answer_with):
 def test_a_response_that_breaks_off_is_an_error(answer_with, rest):
     answer_with(b"HTTP/1.1 200 OK\r\n" + rest)
     with pytest.raises(http.client.IncompleteRead):
-        list(line_chunks(connect(URL)))
+        list(line_chunks(read_chunks(connect(URL))))
     with pytest.raises(SourceUnreachable):
-        list(fetched_lines(URL))
+        list(fetched_lines(Fetch(URL)))
 
 
 def test_lines_are_whole_across_chunks(monkeypatch):
-    monkeypatch.setattr(export, "CHUNK_BYTES", 3)
-    lines = [line for chunk in line_chunks(io.BytesIO("un é long\r\n\nlast".encode())) for line in chunk]
+    monkeypatch.setattr(fetching, "CHUNK_BYTES", 3)
+    chunks = line_chunks(read_chunks(io.BytesIO("un é long\r\n\nlast".encode())))
+    lines = [line for chunk in chunks for line in chunk]
     assert lines == ["un é long".encode(), b"", b"last"]
 
 

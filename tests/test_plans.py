@@ -5,9 +5,10 @@ import re
 from pyspark.sql import functions as F
 
 from citymart import queries, schemas
+from citymart.operators.calendar import distinct_days
 from citymart.operators.merge import collapse_batches, merge_upsert
 from citymart.operators.skew import lookup, salted_lookup
-from citymart.plans.companies.states import customer_ledger, merge_counts
+from citymart.plans.companies.states import customer_ledger, rewound_ledger
 from citymart.plans.mart.counts import city_mart
 from citymart.sources.archive import read_table, read_tables, table_path
 from citymart.sources.export import ArchivedExport
@@ -54,9 +55,12 @@ def test_the_company_table_is_not_shuffled_by_a_merge_or_a_mart(spark, archives,
 
 def test_a_step_of_the_daily_job_counts_from_one_scan_of_the_company_table(spark, archives, warehouse):
     table, batches = warehouse.companies, read_table(spark, archives["sf0.001"], "company_batches")
-    with configured(spark, NO_BROADCAST):
-        plan = plan_of(merge_counts(table.read(), table.align(batches)))
-    assert plan.count("FileScan") == 2 and shuffle_keys(plan) == ["ds, city", "id"]
+    table.replace_snapshot(read_table(spark, archives["sf0.001"], "companies"), "start")
+    table.merge(batches, dict.fromkeys(distinct_days(batches, "created_at"), "file"), "merged")
+    with configured(spark, NO_BROADCAST | WHOLE_PLANS):
+        plan = plan_of(rewound_ledger(table.read(), table.changes()))
+    (above_the_base,) = re.findall(r"Join.*?FileScan parquet \S+_base_\S+", plan, re.DOTALL)
+    assert plan.count("Join") == plan.count("_base_") == 1 and "Exchange" not in above_the_base
 
 
 def test_catchments_shuffle_listings_before_the_join_multiplies_them(spark, archives):

@@ -3,13 +3,24 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
 from citymart import schemas
 from citymart.jobs.retention import expirable_folders
 from citymart.sinks import deltas
+from citymart.sources.files import FileSystem
 from citymart.streaming import companies, listings, mart
-from tests.support import arrow_table, bag, configured, day, frame, listing_line, plan_of, rows, write_company_file
+from tests.support import (
+    HEADER,
+    arrow_table,
+    bag,
+    configured,
+    day,
+    frame,
+    listing_line,
+    plan_of,
+    rows,
+    write_company_file,
+)
 
 
 class Feed:
@@ -42,7 +53,7 @@ def sighting(key: int, city: str | None, number: int, zip_code: str | None = "1"
 
 
 def test_files_are_merged_by_date_whenever_they_arrive(spark, warehouse, inbox):
-    warehouse.companies.replace_snapshot(
+    start = warehouse.companies.replace_snapshot(
         frame(spark, schemas.COMPANIES, [(1, "a", "Pau", "1", day(20), None)]), "start"
     )
     write_company_file(inbox, 5, "1,late,Nice,1,{ds}", "2,late,,1,{ds}", "3,only,Sète,1,{ds}")
@@ -58,10 +69,8 @@ def test_files_are_merged_by_date_whenever_they_arrive(spark, warehouse, inbox):
         header="id,city,address,zip,created_at",
     )
     run_with_a_crash(warehouse, companies.stream_upsert)
-    current = rows(companies.current_companies(warehouse))
-    assert warehouse.companies.current().label == "start"
-    companies.publish_companies(warehouse)
-    assert current == rows(warehouse.companies.read()) == bag(
+    assert warehouse.companies.current().state["base"] == start.state["base"]
+    assert rows(spark.table(warehouse.companies.name)) == rows(warehouse.companies.read()) == bag(
         (1, "late", "Nice", "1", day(20), day(5)),
         (2, "late", None, "1", day(2), day(5)),
         (3, "only", "Sète", "1", day(5), None),
@@ -69,9 +78,29 @@ def test_files_are_merged_by_date_whenever_they_arrive(spark, warehouse, inbox):
     )
     assert rows(companies.rejected_files(warehouse).read()) == bag((day(6), "wrong_date (1)"))
 
-    warehouse.companies.replace_snapshot(warehouse.companies.read(), "by-hand")
-    with pytest.raises(RuntimeError, match="another job"):
-        companies.stream_upsert(warehouse)
+    warehouse.companies.replace_snapshot(warehouse.companies.read().where("id = 3"), "by-hand")
+    write_company_file(inbox, 7, "6,a,b,1,{ds}")
+    companies.stream_upsert(warehouse).awaitTermination()
+    assert rows(warehouse.companies.read(), "id") == bag((3,), (6,))
+
+
+def test_a_file_that_arrives_in_parts_is_judged_whole(warehouse, inbox, monkeypatch):
+    def deliver(parts: dict[tuple[int, str], int]) -> None:
+        for (number, name), key in parts.items():
+            (inbox / f"{day(number)}.csv").mkdir(exist_ok=True)
+            (inbox / f"{day(number)}.csv" / name).write_text(f"{HEADER}\n{key},a,b,1,{day(number)}\n")
+
+    deliver({(1, "only"): 1, (2, "2-of-2"): 2, (3, "1-of-2"): 3, (4, "a"): 4, (5, "a"): 5})
+    companies.stream_upsert(warehouse).awaitTermination()
+    assert rows(warehouse.companies.read(), "id") == bag((1,), (4,), (5,))
+
+    listed, entries = [], FileSystem.entries
+    monkeypatch.setattr(FileSystem, "entries", lambda self, folder: listed.append(folder) or entries(self, folder))
+    deliver({(2, "1-of-2"): 20, (3, "2-of-2"): 3, (4, "b"): 4, (5, "b"): 50})
+    run_with_a_crash(warehouse, companies.stream_upsert)
+    assert rows(warehouse.companies.read(), "id", "updated_at") == bag(*((key, None) for key in (1, 2, 20, 5, 50)))
+    assert rows(companies.rejected_files(warehouse).read()) == bag(*((day(n), "duplicate_id (2)") for n in (3, 4)))
+    assert set(listed) == {str(inbox)}
 
 
 def test_a_late_batch_rewrites_the_moves(spark, warehouse, tmp_path):
@@ -129,6 +158,13 @@ def test_export_lines_are_counted_and_quarantined_once(spark, warehouse, tmp_pat
     assert rows(listings.export_counts(warehouse).read()) == bag((day(2), "PARIS", 1, 2), (day(3), "PARIS", 1, 1))
     assert rows(listings.export_quarantine(warehouse).read()) == bag((5, day(2), "{", "malformed"))
 
+    assert listings.export_counts(warehouse).compact()
+    feed.send((6, day(2), "France", listing_line(2)))
+    query = start(warehouse.reopen())
+    query.awaitTermination()
+    assert (query.lastProgress.numInputRows, query.lastProgress.stateOperators[0].numRowsUpdated) == (1, 2)
+    assert rows(listings.export_counts(warehouse).read()) == bag((day(2), "PARIS", 2, 3), (day(3), "PARIS", 1, 1))
+
 
 def test_a_late_extract_does_not_overwrite_the_register(spark, warehouse, tmp_path):
     feed = Feed(spark, tmp_path / "extracts", schemas.LISTING_SNAPSHOTS)
@@ -161,7 +197,7 @@ def test_a_micro_batch_adds_a_delta_and_the_register_is_rewritten_only_at_interv
         plan = plan_of(registry.read())
     assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
     expirable = {Path(folder).name for folder in expirable_folders(warehouse) if "listing_registry" in folder}
-    assert expirable == {"v00000000-b2-empty", "batch_id=0", "batch_id=1"}
+    assert expirable == {registry.base.history()[0].folder, "batch_id=0", "batch_id=1"}
 
 
 def test_the_live_mart_follows_either_stream(spark, warehouse, tmp_path):

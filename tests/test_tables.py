@@ -22,8 +22,12 @@ def company(number: int, city: str = "Nice") -> tuple:
 
 def forget_catalog(warehouse: Warehouse, **changes) -> Warehouse:
     """The warehouse as a new process with an empty catalog finds it. The tables are external and keep their files."""
-    for name in warehouse.ensure_tables():
-        warehouse.spark.sql(f"DROP TABLE {name}")
+    warehouse.ensure_tables()
+    for namespace in (warehouse.settings.raw_namespace, warehouse.settings.mart_namespace):
+        for kind in ("VIEW", "TABLE"):
+            for _, name, is_temporary in warehouse.spark.sql(f"SHOW {kind}S IN {namespace}").collect():
+                if not is_temporary:
+                    warehouse.spark.sql(f"DROP {kind} {namespace}.{name}")
     return Warehouse(warehouse.spark, replace(warehouse.settings, **changes))
 
 
@@ -56,7 +60,8 @@ def test_a_snapshot_can_be_computed_from_itself_and_survives_a_failed_write(spar
     table = forget_catalog(warehouse).companies
     assert rows(table.read()) == bag(company(1, "Pau"), company(2, "Pau"))
     table.replace_snapshot(table.read().where("id = 1"), "third")
-    assert [version.label for version in table.history()] == ["empty", "first", "second", "third"]
+    labels = [table.commits.version(number).label for number in range(table.current().number + 1)]
+    assert labels == ["empty", "first", "second", "third"]
     assert rows(table.read()) == bag(company(1, "Pau"))
 
 
@@ -65,11 +70,11 @@ def test_a_day_is_replaced_alone_even_by_nothing(spark, warehouse):
     mart.write_clustered(
         frame(spark, schemas.MONITORING, [(day(n), "OLD", n, n) for n in (1, 2, 3)]), [day(1), day(2), day(3)]
     )
-    untouched = sorted(Path(mart.location, "ds=2024-01-01").iterdir())
+    untouched = sorted(Path(mart.location).glob("*/ds=2024-01-01/*"))
     mart.overwrite_partition(frame(spark, COUNTS, [("NEW", 5, None)]), day(2))
     mart.overwrite_partition(frame(spark, COUNTS, []), day(3))
     assert rows(mart.read()) == bag((day(1), "OLD", 1, 1), (day(2), "NEW", 5, None))
-    assert sorted(Path(mart.location, "ds=2024-01-01").iterdir()) == untouched
+    assert sorted(Path(mart.location).glob("*/ds=2024-01-01/*")) == untouched != []
 
 
 def test_a_failed_write_keeps_the_day(spark, warehouse):
@@ -84,7 +89,7 @@ def test_the_files_of_a_day_hold_separate_sorted_ranges_of_cities(spark, warehou
     counts = spark.range(400).selectExpr("md5(string(id)) AS city", "id AS nb_listings", "id AS nb_customers")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         warehouse.monitoring.overwrite_partition(counts, day(2))
-    files = Path(warehouse.monitoring.location, "ds=2024-01-02").glob("*.parquet")
+    files = Path(warehouse.monitoring.location).glob("*/ds=2024-01-02/*.parquet")
     ranges = sorted(pq.read_table(path)["city"].to_pylist() for path in files)
     cities = [city for part in ranges for city in part]
     assert len(ranges) > 1 and len(cities) == 400 and cities == sorted(cities)
