@@ -88,6 +88,20 @@ def group_function(spark: SparkSession, function: Callable[..., Columns], schema
     return lambda table: as_table(function(table), arrow_schema)
 
 
+def map_groups(function: Callable[..., Columns], schema: str, keys: Sequence[str], *sides: DataFrame) -> DataFrame:
+    """Apply ``function`` to each group of one frame, or to the groups of two frames that have the same ``keys``.
+
+    It is for groups that are costly for their bytes, so their partitions are not left to be merged by size.
+    """
+    spark = sides[0].sparkSession
+    expose_package(spark)
+    arrow_schema, partitions = to_arrow_schema(_as_struct(schema)), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    first, *second = (side.repartition(partitions, *keys).groupBy(*keys) for side in sides)
+    if second:
+        return first.cogroup(*second).applyInArrow(lambda one, two: as_table(function(one, two), arrow_schema), schema)
+    return first.applyInArrow(lambda table: as_table(function(table), arrow_schema), schema)
+
+
 def as_table(columns: Columns, schema: pa.Schema) -> pa.Table:
     return pa.table([_as_arrow(columns[field.name], field.type) for field in schema], schema=schema)
 
