@@ -12,6 +12,7 @@ from citymart.llm.decontamination import benchmark_contamination
 from citymart.llm.embedding_dedup import embedding_components
 from citymart.llm.jaccard import shingle_components
 from citymart.llm.substrings import repeated_span_removal
+from citymart.llm.vector_codes import quantised_vectors
 from citymart.sources.archive import table_path
 from tests.llm.texts import ODD_TEXTS, edited, prose
 from tests.support import rows
@@ -28,6 +29,7 @@ def odd_corpus(tmp_path_factory) -> str:
     items = [(1, passage), (1, passage), (2, edited(passage, 1, 4)), (3, "two spaces"), (4, None), (None, "a tab")]
     vectors = [[1, 0], [2, 0], [1, 0.3], [1, 0.7], [0, 1], [0, 0], [1, None], [1, float("nan")], [1, 0, 0], [], None]
     embeddings = [*((number, 1, vector) for number, vector in enumerate(vectors)), (20, 2, [1, 0]), (21, None, [1, 0])]
+    embeddings += [(30 + n, n % 3 or None, [(n * (axis + 2)) % 7 / 3 - 1 for axis in range(8)]) for n in range(20)]
     schemas = (
         {"doc_id": pa.int64(), "text": pa.string()},
         {"item_id": pa.int64(), "text": pa.string()},
@@ -41,7 +43,8 @@ def odd_corpus(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize(
-    "query", [benchmark_contamination, embedding_components, repeated_span_removal, shingle_components]
+    "query",
+    [benchmark_contamination, embedding_components, quantised_vectors, repeated_span_removal, shingle_components],
 )
 def test_query_equals_its_sql(spark, archives, odd_corpus, query, tables):
     folder, database = odd_corpus if tables == "odd" else archives[tables], duckdb.connect()
