@@ -48,7 +48,7 @@ def test_rows_and_faults_are_the_same_wherever_a_file_is_split(spark, files, spl
     expected = rows(csv_records(frame(spark, "file int, content binary", contents), ["a", "b"], keep=["file"]))
     small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
     with configured(spark, splits_of(split_bytes) | small_batches):
-        read = read_csv_files(spark, files, ["a", "b"], lambda lines: spark.createDataFrame(lines.coalesce(4).toArrow()))
+        read = read_csv_files(spark, files, ["a", "b"], lambda lines: materialize(lines.coalesce(4)))
     assert rows(read) == expected
     assert {(0, "é\r\n\r\n🌴", "2", None), (0, "3", '"\n\r', None), (1, "1,2\n" * 20, "3", None)} <= set(expected)
     assert {fault for *_, fault in expected} == {None, "malformed", "bad_encoding", "empty", "missing_column"}
@@ -56,7 +56,8 @@ def test_rows_and_faults_are_the_same_wherever_a_file_is_split(spark, files, spl
 
 def test_one_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, warehouse, inbox):
     addresses = [f'{key} Rue "Haute",' + "\r\n1,2,3,4,5" * (key % 4) for key in range(30_000)]
-    write_company_file(inbox, 2, *(f'{n},"{text.replace('"', '""')}",Évry,1,{{ds}}' for n, text in enumerate(addresses)))
+    escaped = (address.replace('"', '""') for address in addresses)
+    write_company_file(inbox, 2, *(f'{key},"{address}",Évry,1,{{ds}}' for key, address in enumerate(escaped)))
     tasks = Counter()
 
     def store(lines):

@@ -70,9 +70,10 @@ def lines_of(fetches: list[Fetch], service: Service) -> list[bytes]:
     return [line for fetch in fetches for chunk in fetched_lines(fetch, service) for line in chunk]
 
 
-@settings(deadline=None, max_examples=300)
-@given(st.text("aé\r\n", min_size=1, max_size=30), st.integers(1, 12), st.integers(1, 9), st.sampled_from(['"1"', None]))
-def test_ranges_of_any_size_and_breaks_anywhere_give_each_line_once(text, range_bytes, stamina, tag):
+@pytest.mark.parametrize("tag", ['"1"', None])
+@settings(deadline=None, max_examples=200)
+@given(st.text("aé\r\n", min_size=1, max_size=30), st.integers(1, 12), st.integers(1, 9))
+def test_ranges_of_any_size_and_breaks_anywhere_give_each_line_once(tag, text, range_bytes, stamina):
     service = Service(text.encode(), tag, stamina)
     fetches = Splitting(range_bytes=range_bytes).fetches(URL, service)
     assert len(fetches) == (-(-len(service.content) // range_bytes) if tag else 1)
