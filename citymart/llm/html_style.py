@@ -1,13 +1,16 @@
 """The CSS properties that decide what is shown and how, cascaded from a page's own style sheets and inline styles.
 
-Selectors of tags, classes and ids count, with descendant and child combinators. A rule that depends on
-anything else, such as the pointer or the width of the screen, is left out.
+Selectors of tags, classes, ids and plain attributes count, with descendant and child combinators. A rule that
+depends on anything else, such as the pointer or the width of the screen, is left out.
+
+Selectors that begin alike share their first steps. One walk down the page keeps the steps that the ancestors of
+an element have matched, so the element is tried only against steps that follow one of those and name it.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 
 from citymart.llm.html_tree import Element
 
@@ -16,26 +19,62 @@ _DECLARATION = re.compile(
     r"\s*([\w-]++)[^;!]*+(!\s*important)?"
 )
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_COMPOUND = re.compile(r"(\*|[a-zA-Z][\w-]*+)?((?:[.#][\w-]++)*+)")
+_SIMPLE = r"[.#][\w-]++|\[[\w-]++(?:=[\w-]*+)?+\]"
+_COMPOUND = re.compile(rf"(\*|[a-zA-Z][\w-]*+)?((?:{_SIMPLE})*+)")
 _ON_SCREEN = re.compile(r"(?:@media\s+)?(?:only\s+)?(?:all|screen)", re.IGNORECASE)
 # Ranks above the specificity of any selector: its ids, classes and tags.
 _INLINE = (float("inf"),)
 
-
-class _Rule(NamedTuple):
-    """``steps`` go from the styled element outwards: the names that each needs, and whether it must be the parent."""
-
-    steps: list[tuple[frozenset[str], bool]]
-    rank: tuple
-    declarations: list[tuple[str, str, str]]
-
-    def matches(self, path: list[frozenset[str]]) -> bool:
-        places = [len(path)]
-        for needed, is_adjacent in self.steps:
-            above = [place - 1 for place in places if place] if is_adjacent else range(max(places))
-            if not (places := [place for place in above if needed <= path[place]]):
-                return False
-        return True
+# The value of each property, behind what ranks it in the cascade.
+type _Declarations = dict[str, tuple[tuple, str]]
+
+
+@dataclass(eq=False)
+class _Step:
+    """A selector up to a compound, which ``needed`` spells out, with the declarations of the rules that end there."""
+
+    needed: frozenset[str]
+    declarations: _Declarations = field(default_factory=dict)
+
+
+class _Matcher:
+    def __init__(self):
+        self._start, self._steps = _Step(frozenset()), {}
+        # By combinator and by one name that they need: the steps that follow each other step.
+        self._following = defaultdict(lambda: defaultdict(list))
+        self._path, self._above = [set()], Counter([self._start])
+
+    def __bool__(self) -> bool:
+        return bool(self._steps)
+
+    def add_rule(self, compounds: list[tuple[frozenset[str], bool]], order: int, body: str) -> None:
+        step = self._start
+        for needed, is_child in compounds:
+            if (key := (step, needed, is_child)) not in self._steps:
+                self._steps[key] = _Step(needed)
+                self._following[is_child, min(needed, default="*")][step].append(self._steps[key])
+            step = self._steps[key]
+        marks = Counter(name[0] for needed, _ in compounds for name in needed)
+        rank = (marks["#"], marks["."] + marks["["], marks.total(), order)
+        step.declarations = _strongest([step.declarations, *_declared(body, rank)])
+
+    def enter(self, names: set[str]) -> list[_Declarations]:
+        """Go down to a child that has these names, and return the declarations that apply to it."""
+        matched = set()
+        for name in ("*", *names):
+            for is_child, reached in ((True, self._path[-1]), (False, self._above.keys())):
+                if following := self._following.get((is_child, name)):
+                    steps = (step for before in following.keys() & reached for step in following[before])
+                    matched.update(step for step in steps if step.needed <= names)
+        self._path.append(matched)
+        self._above.update(matched)
+        return [step.declarations for step in matched]
+
+    def leave(self) -> None:
+        for step in self._path.pop():
+            self._above[step] -= 1
+            if not self._above[step]:
+                del self._above[step]
 
 
 def apply_styles(root: Element) -> None:
@@ -43,58 +82,48 @@ def apply_styles(root: Element) -> None:
 
     Style sheets do not hide the page as a whole, since pages do that only until their scripts have run.
     """
-    rules = defaultdict(list)
-    for rule in _rules(root):
-        rules[min(rule.steps[0][0], default="*")].append(rule)
+    walked, matcher = list(root.walk()), _Matcher()
+    blocks = (block for element in walked if element and _is_sheet(element) for block in _blocks(element.own_text()))
+    for order, (selectors, body) in enumerate(blocks):
+        if _DECLARATION.search(body.lower()):
+            for compounds in filter(None, map(_compounds, selectors.split(","))):
+                matcher.add_rule(compounds, order, body)
     _cascade(root, [])
     # The root stands for both the html and the body element.
-    own = _names(root) - {"html"}
-    _style_children(root, rules, [own | {"html"}, own | {"body"}])
+    for name in ("html", "body"):
+        matcher.enter(_names(root) - {"html"} | {name})
+    for element in walked:
+        if element:
+            _cascade(element, matcher.enter(_names(element)) if matcher else [])
+        elif matcher:
+            matcher.leave()
 
 
-def _style_children(parent: Element, rules: dict[str, list[_Rule]], path: list[frozenset[str]]) -> None:
-    for child in parent.elements():
-        inner, matching = path, []
-        if rules:
-            inner = [*path, _names(child)]
-            matching = [rule for name in ("*", *inner[-1]) for rule in rules.get(name, ()) if rule.matches(inner)]
-        if matching or "style" in child.attributes:
-            _cascade(child, matching)
-        _style_children(child, rules, inner)
+def _cascade(element: Element, from_sheets: list[_Declarations]) -> None:
+    if from_sheets or "style" in element.attributes:
+        strongest = _strongest([*from_sheets, *_declared(element.attributes.get("style", ""), _INLINE)])
+        element.style = {name: value for name, (_, value) in strongest.items()}
 
 
-def _cascade(element: Element, rules: list[_Rule]) -> None:
+def _declared(body: str, rank: tuple) -> Iterator[_Declarations]:
     """An important declaration beats any other; then the more specific wins, and then the later."""
-    inline = _Rule([], _INLINE, _DECLARATION.findall(element.attributes.get("style", "").lower()))
-    ranked = [
-        ((bool(important), rule.rank), name, value)
-        for rule in (*rules, inline)
-        for name, value, important in rule.declarations
-    ]
-    element.style = {name: value for _, name, value in sorted(ranked, key=lambda declaration: declaration[0])}
+    for place, (name, value, important) in enumerate(_DECLARATION.findall(body.lower())):
+        yield {name: ((bool(important), rank, place), value)}
 
 
-def _names(element: Element) -> frozenset[str]:
-    """The simple selectors that match an element."""
-    classes, own_id = (element.attributes.get(name, "") for name in ("class", "id"))
-    return frozenset([element.name, f"#{own_id}", *(f".{name}" for name in classes.split())])
+def _strongest(sources: Iterable[_Declarations]) -> _Declarations:
+    return dict(sorted(declaration for source in sources for declaration in source.items()))
 
 
-def _rules(root: Element) -> Iterator[_Rule]:
-    blocks = (block for sheet in _sheets(root) for block in _blocks(sheet))
-    for order, (selectors, body) in enumerate(blocks):
-        if declarations := _DECLARATION.findall(body.lower()):
-            for steps in filter(None, map(_steps, selectors.split(","))):
-                marks = [name[0] for needed, _ in steps for name in needed]
-                yield _Rule(steps, (marks.count("#"), marks.count("."), len(marks), order), declarations)
+def _names(element: Element) -> set[str]:
+    """The simple selectors that match an element."""
+    classes, own_id = (element.attributes.get(name, "") for name in ("class", "id"))
+    attributes = (form for name, value in element.attributes.items() for form in (f"[{name}]", f"[{name}={value}]"))
+    return {element.name, f"#{own_id}", *(f".{name}" for name in classes.split()), *attributes}
 
 
-def _sheets(parent: Element) -> Iterator[str]:
-    for child in parent.elements():
-        if child.name == "style" and _ON_SCREEN.fullmatch(child.attributes.get("media", "").strip() or "all"):
-            yield "".join(child.children)
-        elif child.name != "template":
-            yield from _sheets(child)
+def _is_sheet(element: Element) -> bool:
+    return element.name == "style" and bool(_ON_SCREEN.fullmatch(element.attributes.get("media", "").strip() or "all"))
 
 
 def _blocks(sheet: str) -> Iterator[tuple[str, str]]:
@@ -108,18 +137,19 @@ def _blocks(sheet: str) -> Iterator[tuple[str, str]]:
             selectors, applies = opened.pop()
             if applies:
                 # A comma inside brackets does not separate selectors.
-                yield re.sub(r"[(\[][^()\[\]]*+[)\]]", "()", selectors), text
+                yield re.sub(r"[(\[][^(),\[\]]*+,[^()\[\]]*+[)\]]", "()", selectors), text
 
 
-def _steps(selector: str) -> list[tuple[frozenset[str], bool]] | None:
-    steps, is_adjacent = [], True
-    for part in reversed(selector.replace(">", " > ").split()):
+def _compounds(selector: str) -> list[tuple[frozenset[str], bool]] | None:
+    """The names that each compound needs, and whether it must be a child of the one before; None if unsupported."""
+    compounds, is_child = [], False
+    for part in re.sub(r"""["']""", "", selector).replace(">", " > ").split():
         if part == ">":
-            is_adjacent = True
+            is_child = True
         elif compound := _COMPOUND.fullmatch(part):
-            names = {(compound[1] or "*").lower(), *re.findall(r"[.#][\w-]+", compound[2])}
-            steps.append((frozenset(names - {"*"}), is_adjacent))
-            is_adjacent = False
+            names = {(compound[1] or "*").lower(), *re.findall(_SIMPLE, compound[2])}
+            compounds.append((frozenset(names - {"*"}), is_child))
+            is_child = False
         else:
             return None
-    return steps
+    return compounds

@@ -2,27 +2,45 @@
 
 Nothing is judged to be boilerplate: navigation and footers are visible, so they stay. Blocks are set off
 by line breaks or blank lines, list items get markers and hanging indents, and table cells are aligned.
+An element's ``display`` decides its layout, and its tag gives only the default.
 """
 
 import re
-import unicodedata
-from collections.abc import Iterator, Sequence
-from itertools import zip_longest
+from collections.abc import Collection, Generator, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citymart.llm.corpus import Columns, derive_columns, read_corpus_table
+from citymart.llm.html_layout import Box, Cell, Flow, grid
 from citymart.llm.html_style import apply_styles
-from citymart.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, Element, parse_html
+from citymart.llm.html_tree import BLOCKS, HEADINGS, TABLE_PARTS, Element, parse_html
 
 # Elements whose content a browser does not show as text.
 UNRENDERED = frozenset(
     """audio canvas datalist defs desc head iframe metadata noembed noframes noscript rp script style template
     title video""".split()
 )
-OWN_LINES = BLOCKS | {"caption", "legend", "option"}
+# The display of each tag, where it is not inline.
+DISPLAYS = dict.fromkeys(BLOCKS | {"legend", "option"}, "block") | {
+    "li": "list-item", "table": "table", "caption": "table-caption", "thead": "table-header-group",
+    "tbody": "table-row-group", "tfoot": "table-footer-group", "tr": "table-row", "td": "table-cell",
+    "th": "table-cell",
+}
+# The values of display that a page may set, and how each is laid out here.
+LAYOUTS = {
+    **{value: value for value in ("none", *DISPLAYS.values())},
+    **dict.fromkeys("contents initial inline inline-block inline-flex inline-grid unset".split(), "inline"),
+    **dict.fromkeys("flex flow-root grid -webkit-box".split(), "block"),
+    "inline-table": "table",
+}
+# Groups of rows, and where they go in their table.
+GROUP_ORDER = {"table-header-group": -1, "table-row-group": 0, "table-footer-group": 1}
+WITHIN_TABLES = frozenset({*GROUP_ORDER, "table-row", "table-cell"})
 # Blocks with a blank line above and below.
 SPACED = HEADINGS | frozenset("blockquote dl figure hr ol p pre table ul".split())
 PREFORMATTED = frozenset({"pre", "textarea", "xmp"})
@@ -39,22 +57,22 @@ ROMAN_DIGITS = {
 }
 # The share of a cell's free width that goes before its text.
 ALIGNMENTS = {"center": 0.5, "right": 1, "end": 1}
-CELL_GAP = "  "
-# A wider cell is kept whole, but the cells above and below it are not padded to match.
-MAX_PADDED_WIDTH = 80
-# The most columns or rows that a cell spans.
-MAX_SPAN = 64
 
-_WHITESPACE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
+# A box that the markup implies but does not have, such as the row around cells that lie directly in a table.
+_ANONYMOUS = Element("")
+
+type Node = Element | str
+# Laying something out yields the work that is nested in it, in place of a recursive call.
+type Work = Iterator[Work]
 
 
 def extract_text(pages: DataFrame, html: str = "html", keep: Sequence[str] | None = None) -> DataFrame:
     """The columns ``keep`` (default: all), the page's ``title`` (null without one) and its visible ``text``.
 
     Every row is rendered whole and on its own, however broken its markup, so repeated rows stay and other
-    columns may be null. Null HTML gives a null text, and a page with nothing visible an empty one. Input
-    columns named ``title`` or ``text`` are replaced. The page's own style sheets apply; linked ones and
-    scripts do not.
+    columns may be null. Null HTML gives a null text, and a page with nothing visible an empty one. A page may
+    be of any length and depth. Input columns named ``title`` or ``text`` are replaced, and an empty table gives
+    no rows. The page's own style sheets apply; linked ones and scripts do not.
     """
     return derive_columns(pages, html, _extract, "title string, text string", keep)
 
@@ -67,9 +85,14 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def render(root: Element) -> str:
     apply_styles(root)
-    flow = _Flow()
-    flow.add(root, visible=True, preformatted=False)
-    return "\n".join(flow.finish())
+    flow = Flow()
+    under_way = [_add_nodes(flow, [root], _Context(visible=True, preformatted=False, in_item=False, numbering=None))]
+    while under_way:
+        if nested := next(under_way[-1], None):
+            under_way.append(nested)
+        else:
+            under_way.pop()
+    return flow.finish().text()
 
 
 def _extract(pages: pa.Array) -> Columns:
@@ -85,19 +108,151 @@ def _title(root: Element) -> str | None:
     for element in root.elements():
         for candidate in element.elements() if element.name == "head" else [element]:
             if candidate.name == "title":
-                return " ".join("".join(candidate.children).split())
+                return " ".join(candidate.own_text().split())
     return None
 
 
-def _style(element: Element) -> dict[str, str]:
-    """The element's style, with ``display`` set to none for whatever else hides it."""
-    closed_dialog = element.name == "dialog" and "open" not in element.attributes
-    is_hidden = element.name in UNRENDERED or "hidden" in element.attributes or closed_dialog
-    return {"display": "none"} if is_hidden else element.style
+@dataclass
+class _Numbering:
+    """The ``number`` of the next item in the list ``owner``."""
+
+    owner: Element
+    number: int
+    step: int
+
+    @classmethod
+    def of(cls, owner: Element) -> "_Numbering":
+        if "reversed" not in owner.attributes:
+            return cls(owner, _number(owner, "start", 1), 1)
+        return cls(owner, _number(owner, "start", sum(_display(node) == "list-item" for node in owner.children)), -1)
+
+    def marker(self, item: Element) -> str:
+        number = _number(item, "value", self.number)
+        self.number = number + self.step
+        return _marker(item, self.owner, number)
+
+
+class _Context(NamedTuple):
+    """What an element inherits."""
+
+    visible: bool
+    preformatted: bool
+    in_item: bool
+    numbering: _Numbering | None
+
+    def within(self, element: Element) -> "_Context":
+        if not (element.style or element.name in PREFORMATTED or element.name in LISTS):
+            return self
+        spacing = element.style.get("white-space", "pre" if self.preformatted or element.name in PREFORMATTED else "")
+        return _Context(
+            {"visible": True, "hidden": False, "collapse": False}.get(element.style.get("visibility"), self.visible),
+            spacing.startswith("pre"),
+            self.in_item,
+            _Numbering.of(element) if element.name in LISTS else self.numbering,
+        )
+
+
+def _display(node: Node) -> str:
+    """The page's own style comes before the ``hidden`` attribute and the tag's default."""
+    if isinstance(node, str):
+        return "text"
+    if node.name in UNRENDERED:
+        return "none"
+    is_hidden = "hidden" in node.attributes or node.name == "dialog" and "open" not in node.attributes
+    return LAYOUTS.get(node.style.get("display"), "none" if is_hidden else DISPLAYS.get(node.name, "inline"))
+
+
+def _is_void(node: Node) -> bool:
+    return not node.strip(" \t\n\f") if isinstance(node, str) else _display(node) == "none"
+
+
+def _content(element: Element) -> list[Node]:
+    children = element.children
+    if element.name == "details" and "open" not in element.attributes:
+        return [child for child in element.elements() if child.name == "summary"][:1]
+    if element.name in PREFORMATTED and children and isinstance(children[0], str):
+        return [children[0].removeprefix("\n"), *children[1:]]
+    return children
+
+
+def _add_nodes(flow: Flow, nodes: list[Node], context: _Context) -> Work:
+    """Rows or cells that follow one another outside a table make a table of their own."""
+    table_parts = []
+    for node in nodes:
+        if (display := _display(node)) in WITHIN_TABLES or table_parts and _is_void(node):
+            table_parts.append(node)
+            continue
+        if table_parts:
+            yield _add_table(flow, _ANONYMOUS, table_parts, context)
+            table_parts = []
+        if display == "text" and context.visible:
+            flow.add_text(node, context.preformatted)
+        elif display not in ("text", "none"):
+            yield _add_element(flow, node, display, context.within(node))
+    if table_parts:
+        yield _add_table(flow, _ANONYMOUS, table_parts, context)
+
+
+def _add_element(flow: Flow, element: Element, display: str, context: _Context) -> Work:
+    if element.name == "br":
+        flow.end_line(even_if_empty=True)
+    elif display == "inline":
+        yield _add_nodes(flow, _content(element), context)
+    else:
+        spaced = element.name in SPACED and not (element.name in LISTS and context.in_item)
+        flow.add_margin(spaced)
+        if display == "table":
+            yield _add_table(flow, element, _content(element), context)
+        elif display == "list-item" and element.name != "summary":
+            marker = context.numbering.marker(element) if context.numbering else "* "
+            yield _add_indented(flow, element, marker, context._replace(in_item=True))
+        elif element.name in INDENTED:
+            yield _add_indented(flow, element, "  ", context)
+        else:
+            yield _add_nodes(flow, _content(element), context)
+        flow.add_margin(spaced)
+
+
+def _add_indented(flow: Flow, element: Element, marker: str, context: _Context) -> Work:
+    inner = Flow()
+    yield _add_nodes(inner, _content(element), context)
+    flow.add_box(Box.hanging(marker, inner.finish()))
+
 
+def _add_table(flow: Flow, table: Element, nodes: list[Node], context: _Context) -> Work:
+    groups = []
+    for group, in_group, group_nodes in (yield from _table_level(flow, table, nodes, context, GROUP_ORDER)):
+        groups.append((GROUP_ORDER.get(_display(group), 0), rows := []))
+        for row, in_row, row_nodes in (yield from _table_level(flow, group, group_nodes, in_group, {"table-row"})):
+            rows.append([])
+            for cell, in_cell, content in (yield from _table_level(flow, row, row_nodes, in_row, {"table-cell"})):
+                inner = Flow()
+                yield _add_nodes(inner, content, in_cell)
+                across, down = (_number(cell, span, 1) for span in ("colspan", "rowspan"))
+                rows[-1].append(Cell(inner.finish(), max(across, 1), down if down >= 0 else 1, _alignment(cell)))
+    flow.add_box(grid([rows for _, rows in sorted(groups, key=lambda group: group[0])]))
 
-def _inherit_visibility(style: dict[str, str], visible: bool) -> bool:
-    return {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), visible)
+
+def _table_level(
+    flow: Flow, parent: Element, nodes: list[Node], context: _Context, displays: Collection[str]
+) -> Generator[Work, None, list[tuple[Element, _Context, list[Node]]]]:
+    """The groups, rows or cells among ``nodes``, each with its content; a run of other nodes is an anonymous one.
+
+    Captions, and what an HTML table holds outside its cells, go into ``flow`` and so above the table.
+    """
+    inside, parts = [], []
+    for node in nodes:
+        is_part = not isinstance(node, str) and node.name in TABLE_PARTS - {"col", "colgroup"}
+        if _display(node) == "table-caption" or not is_part and (parent.name == "table" or parent.name in TABLE_PARTS):
+            yield _add_nodes(flow, [node], context)
+        else:
+            inside.append(node)
+    for is_own, run in groupby(inside, lambda node: _display(node) in displays):
+        if is_own:
+            parts += [(element, context.within(element), _content(element)) for element in run]
+        elif not all(map(_is_void, run := list(run))):
+            parts.append((_ANONYMOUS, context, run))
+    return parts
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
@@ -132,176 +287,3 @@ def _numeral(number: int, kind: str) -> str:
 
 def _alignment(cell: Element) -> float:
     return ALIGNMENTS.get(cell.style.get("text-align") or cell.attributes.get("align", "").lower(), 0)
-
-
-def _width(text: str) -> int:
-    """The columns that a text takes in a fixed-width font."""
-    if text.isascii():
-        return len(text)
-    return sum(0 if unicodedata.combining(each) else 1 + (unicodedata.east_asian_width(each) in "WF") for each in text)
-
-
-class _Flow:
-    """Lines that inline text and blocks are added to. Where the margins of blocks meet, the wider one holds."""
-
-    def __init__(self, in_list: bool = False):
-        self._lines, self._current, self._blank_due, self._in_list = [], [], False, in_list
-
-    def finish(self) -> list[str]:
-        self._end_line()
-        filled = [place for place, line in enumerate(self._lines) if line]
-        return self._lines[filled[0] : filled[-1] + 1] if filled else []
-
-    def add(self, node: Element | str, visible: bool, preformatted: bool) -> None:
-        if isinstance(node, str):
-            if visible:
-                self._add_text(node, preformatted)
-            return
-        name, style = node.name, _style(node)
-        display = style.get("display", "block" if name in OWN_LINES else "inline")
-        if display == "none":
-            return
-        visible = _inherit_visibility(style, visible)
-        preformatted = (
-            style["white-space"].startswith("pre") if "white-space" in style else preformatted or name in PREFORMATTED
-        )
-        if name == "br":
-            self._end_line(even_if_empty=True)
-        elif display.startswith("inline") or display == "contents":
-            self._add_children(node, visible, preformatted)
-        else:
-            spaced = name in SPACED and not (name in LISTS and self._in_list)
-            self._margin(spaced)
-            self._add_block(node, visible, preformatted)
-            self._margin(spaced)
-
-    def _add_block(self, element: Element, visible: bool, preformatted: bool) -> None:
-        if element.name == "table":
-            self._add_table(element, visible, preformatted)
-        elif element.name in LISTS:
-            self._add_list(element, visible, preformatted)
-        elif element.name == "li":
-            self._add_box(element, "* ", visible, preformatted)
-        elif element.name in INDENTED:
-            self._add_box(element, "  ", visible, preformatted)
-        else:
-            self._add_children(element, visible, preformatted)
-
-    def _add_children(self, element: Element, visible: bool, preformatted: bool) -> None:
-        children = element.children
-        if element.name == "details" and "open" not in element.attributes:
-            children = [child for child in element.elements() if child.name == "summary"][:1]
-        elif element.name in PREFORMATTED and children and isinstance(children[0], str):
-            children = [children[0].removeprefix("\n"), *children[1:]]
-        for child in children:
-            self.add(child, visible, preformatted)
-
-    def _lines_of(self, element: Element, visible: bool, preformatted: bool) -> list[str]:
-        inner = _Flow(self._in_list or element.name == "li")
-        inner._add_children(element, visible, preformatted)
-        return inner.finish()
-
-    def _add_box(self, element: Element, marker: str, visible: bool, preformatted: bool) -> None:
-        self._end_line()
-        for place, line in enumerate(self._lines_of(element, visible, preformatted)):
-            self._add_line((" " * len(marker) if place else marker) + line)
-
-    def _add_list(self, element: Element, visible: bool, preformatted: bool) -> None:
-        items = {
-            id(child) for child in element.elements() if child.name == "li" and _style(child).get("display") != "none"
-        }
-        step = -1 if "reversed" in element.attributes else 1
-        number = _number(element, "start", len(items) if step < 0 else 1)
-        for child in element.children:
-            if id(child) in items:
-                number = _number(child, "value", number)
-                marker = _marker(child, element, number)
-                self._add_box(child, marker, _inherit_visibility(_style(child), visible), preformatted)
-                number += step
-            else:
-                self.add(child, visible, preformatted)
-
-    def _rows(self, parent: Element, visible: bool, preformatted: bool) -> Iterator[list[tuple[Element, list[str]]]]:
-        """The cells of each row. Captions, and whatever lies outside any cell, go above the table."""
-        cells = []
-        for child in parent.children:
-            if isinstance(child, str) or child.name not in CELLS | ROW_GROUPS | {"tr"}:
-                self.add(child, visible, preformatted)
-            elif (style := _style(child)).get("display") != "none":
-                if child.name in CELLS:
-                    cells.append((child, self._lines_of(child, _inherit_visibility(style, visible), preformatted)))
-                else:
-                    yield from self._rows(child, _inherit_visibility(style, visible), preformatted)
-        if cells:
-            yield cells
-
-    def _add_table(self, table: Element, visible: bool, preformatted: bool) -> None:
-        rows, taken_until = [], {}
-        for number, cells in enumerate(self._rows(table, visible, preformatted)):
-            placed, start = [], 0
-            for cell, lines in cells:
-                while taken_until.get(start, 0) > number:
-                    start += 1
-                across, down = (min(max(_number(cell, span, 1), 1), MAX_SPAN) for span in ("colspan", "rowspan"))
-                if down > 1:
-                    taken_until |= dict.fromkeys(range(start, start + across), number + down)
-                placed.append((start, start + across, lines, _alignment(cell)))
-                start += across
-            rows.append(placed)
-        self._end_line()
-        left_edges = _column_edges([cell[:3] for row in rows for cell in row])
-        for row in rows:
-            for parts in zip_longest(*(lines for _, _, lines, _ in row), fillvalue=""):
-                pieces, width = [], 0
-                for (start, stop, _, alignment), part in zip(row, parts):
-                    if part:
-                        free = max(left_edges[stop] - left_edges[start] - len(CELL_GAP) - _width(part), 0)
-                        gap = max(left_edges[start] + int(alignment * free) - width, len(CELL_GAP) if pieces else 0)
-                        pieces += [" " * gap, part]
-                        width += gap + _width(part)
-                if pieces:
-                    self._add_line("".join(pieces))
-
-    def _add_text(self, text: str, preformatted: bool) -> None:
-        if preformatted:
-            *ended, text = text.split("\n")
-            for line in ended:
-                self._current.append(line)
-                self._end_line(even_if_empty=True)
-        else:
-            text = _WHITESPACE.sub(" ", text)
-            if not self._current or self._current[-1].endswith(" "):
-                text = text.lstrip(" ")
-        if text:
-            self._current.append(text)
-
-    def _margin(self, blank: bool) -> None:
-        self._end_line()
-        self._blank_due |= blank
-
-    def _end_line(self, even_if_empty: bool = False) -> None:
-        line, self._current = "".join(self._current), []
-        if line.strip() or even_if_empty:
-            self._add_line(line)
-
-    def _add_line(self, line: str) -> None:
-        line = line.replace("\xa0", " ").rstrip()
-        if self._blank_due and line and self._lines and self._lines[-1]:
-            self._lines.append("")
-        self._blank_due = False
-        self._lines.append(line)
-
-
-def _column_edges(cells: list[tuple[int, int, list[str]]]) -> list[int]:
-    """Where each column begins, such that every cell ends before the column after its last."""
-    edges = [0] * (max((stop for _, stop, _ in cells), default=0) + 1)
-    settled = 0
-    for start, stop, lines in sorted(cells, key=lambda cell: cell[1]):
-        for column in range(settled + 1, stop + 1):
-            edges[column] = edges[column - 1]
-        settled = stop
-        if lines:
-            edges[stop] = max(
-                edges[stop], edges[start] + min(max(map(_width, lines)), MAX_PADDED_WIDTH) + len(CELL_GAP)
-            )
-    return edges

@@ -1,9 +1,14 @@
-"""A forgiving HTML tree builder that supplies the tags which authors may leave out."""
+"""A forgiving HTML tree builder that supplies the tags which authors may leave out.
+
+Elements nest to any depth, and a tag costs the same however many are open.
+"""
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from operator import attrgetter
 
 # Element categories of the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -27,12 +32,19 @@ IMPLIED_ENDS = {
     "dt": ({"dt", "dd"}, SCOPES | {"dl"}),
     "dd": ({"dt", "dd"}, SCOPES | {"dl"}),
     "option": ({"option"}, SCOPES | {"select"}),
-    "a": ({"a"}, SCOPES | BLOCKS),
+    "rp": ({"rp", "rt"}, SCOPES | {"ruby"}),
+    "rt": ({"rp", "rt"}, SCOPES | {"ruby"}),
 }
+# Elements whose end tag holds even inside a block that they contain.
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+# Through so many nested blocks the standard carries such an end tag.
+ADOPTION_STEPS = 8
+# The roots of foreign content, its elements that hold HTML again, and the HTML elements that end it.
+FOREIGN = frozenset({"math", "svg"})
+HTML_INSIDE = frozenset("annotation-xml desc foreignobject mi mn mo ms mtext title".split())
+ENDS_FOREIGN = (BLOCKS | FORMATTING | {"body", "br", "img", "meta", "ruby", "span", "sub", "sup", "var"}) - {"a"}
 # Types of input whose value is shown as it is written.
 SHOWN_VALUES = frozenset("button email number reset search submit tel text url".split())
-# Elements nested deeper than this become siblings, as in browsers. No text is lost.
-MAX_DEPTH = 128
 
 _MARKUP = re.compile(
     r"""<(?: (/?)([a-zA-Z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+) (?:>|\Z)
@@ -40,20 +52,40 @@ _MARKUP = re.compile(
            | [!?/][^>]*+(?:>|\Z) )""",
     re.VERBOSE | re.DOTALL,
 )
+_CDATA = re.compile(r"<!\[CDATA\[(.*?)(?:\]\]>|\Z)", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TEXT_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for name in RAW_TEXT | ESCAPABLE_TEXT}
+_DEPTH = attrgetter("depth")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False, repr=False)
 class Element:
+    """``parent`` and ``depth`` serve the tree builder, and mean nothing once the element is closed."""
+
     name: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
     style: dict[str, str] = field(default_factory=dict)
+    parent: "Element | None" = None
+    depth: int = 0
 
     def elements(self) -> Iterator["Element"]:
         return (child for child in self.children if not isinstance(child, str))
 
+    def own_text(self) -> str:
+        return "".join(child for child in self.children if isinstance(child, str))
+
+    def walk(self) -> Iterator["Element | None"]:
+        """Each element below this one as it is entered, and None as one is left. Templates are not entered."""
+        waiting = [self.elements()]
+        while waiting:
+            if (element := next(waiting[-1], None)) is None:
+                waiting.pop()
+            else:
+                waiting.append(iter(()) if element.name == "template" else element.elements())
+            if waiting:
+                yield element
+
 
 def parse_html(html: str) -> Element:
     """The tree of any text whatever, under a root named ``html``."""
@@ -64,19 +96,19 @@ def parse_html(html: str) -> Element:
             builder.text(_decode(html[done : markup.start()]))
         done, (closing, name, attributes) = markup.end(), markup.groups()
         if name is None:
-            continue
-        name = name.lower()
-        if closing:
-            builder.end(name)
-            continue
-        builder.start(name, _attributes(attributes), attributes.endswith("/"))
-        if name in _TEXT_ENDS:
+            if markup[0].startswith("<![CDATA[") and builder.is_in_foreign_content():
+                section = _CDATA.match(html, markup.start())
+                builder.text(section[1])
+                done = section.end()
+        elif closing:
+            builder.end(name.lower())
+        elif builder.start(name := name.lower(), _attributes(attributes), attributes.endswith("/")):
             end = _TEXT_ENDS[name].search(html, done)
             content, done = html[done : end.start()], end.end()
-            builder.open[-1].children.append(content if name in RAW_TEXT else _decode(content))
+            builder.text(content if name in RAW_TEXT else _decode(content))
             builder.end(name)
     builder.text(_decode(html[done:]))
-    return builder.open[0]
+    return builder.finish()
 
 
 def _decode(text: str) -> str:
@@ -93,77 +125,125 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 class _TreeBuilder:
+    """The open elements are the path from the root to the current one, each the last child of the one before."""
+
     def __init__(self):
-        self.open = [Element("html")]
+        self._root = self._current = Element("html")
+        # The open elements of each name, outermost first.
+        self._open: dict[str, list[Element]] = {}
+
+    def finish(self) -> Element:
+        self._return_to(self._root)
+        return self._root
+
+    def is_in_foreign_content(self) -> bool:
+        return self._nearest(FOREIGN, HTML_INSIDE) is not None
 
     def text(self, text: str) -> None:
-        if self.open[-1].name == "head" and text.strip():
-            self.open.pop()
+        if self._current.name == "head" and text.strip():
+            self._return_to(self._current.parent)
         if text:
-            self.open[-1].children.append(text)
-
-    def start(self, name: str, attributes: dict[str, str], self_closing: bool) -> None:
-        if self.open[-1].name == "head" and name not in METADATA:
-            self.open.pop()
+            self._current.children.append(text)
+
+    def start(self, name: str, attributes: dict[str, str], self_closing: bool) -> bool:
+        """Returns whether all that follows is text, up to the element's end tag."""
+        if self._current.name == "head" and name not in METADATA:
+            self._return_to(self._current.parent)
+        while name in ENDS_FOREIGN and self.is_in_foreign_content():
+            self._close(FOREIGN)
+        if name in FOREIGN or self.is_in_foreign_content():
+            self._append(Element(name, attributes), stays_open=not self_closing)
+            return False
         if name in ("html", "body"):
-            self.open[0].attributes = attributes | self.open[0].attributes
-            return
+            self._root.attributes = attributes | self._root.attributes
+            return False
         if name in TABLE_PARTS and not self._enter_table(name):
-            return
-        if name in IMPLIED_ENDS:
-            self._close(*IMPLIED_ENDS[name])
-        if name in BLOCKS:
-            self._close({"p"}, SCOPES)
-        if name in HEADINGS and self.open[-1].name in HEADINGS:
-            self.open.pop()
-        is_empty = (
-            name in VOID or self_closing and any(each.name in ("svg", "math") for each in (*self.open, Element(name)))
-        )
+            return False
+        self._end_what_is_implied(name)
         element = Element(name, attributes)
         if name == "input" and attributes.get("type", "text").lower() in SHOWN_VALUES:
             element.children.append(f" {_decode(attributes.get('value', ''))} ")
-        self._append(element, stays_open=not is_empty or name in _TEXT_ENDS)
+        self._append(element, stays_open=name not in VOID)
+        return name in _TEXT_ENDS
 
     def end(self, name: str) -> None:
-        if name == self.open[-1].name and len(self.open) > 1:
-            self.open.pop()
+        if name == self._current.name and self._current is not self._root:
+            self._return_to(self._current.parent)
         elif name == "br" or name == "p" and not self._close({"p"}, SCOPES):
             self._append(Element(name), stays_open=False)
         elif name == "table" or name in TABLE_PARTS:
             self._close({name}, {"table", "template"})
+        elif name in FORMATTING:
+            self._end_formatting(name)
         elif name in BLOCKS and name != "p":
             self._close(HEADINGS if name in HEADINGS else {name}, IMPLIED_ENDS.get(name, (None, SCOPES))[1])
+        elif name in ("button", "object", "select", "template"):
+            self._close({name})
         elif name != "p":
-            self._close({name}, () if name == "template" else SCOPES | BLOCKS)
+            self._close({name}, SCOPES | BLOCKS)
 
-    def _append(self, element: Element, stays_open: bool) -> None:
-        if stays_open and len(self.open) >= MAX_DEPTH:
-            self.open.pop()
-        self.open[-1].children.append(element)
-        if stays_open:
-            self.open.append(element)
-
-    def _nearest(self, names, barriers=()) -> int | None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].name in names:
-                return depth
-            if self.open[depth].name in barriers:
-                break
-        return None
-
-    def _close(self, names, barriers) -> bool:
-        depth = self._nearest(names, barriers)
-        if depth is not None:
-            del self.open[depth:]
-        return depth is not None
+    def _end_what_is_implied(self, name: str) -> None:
+        if name == "a":
+            self._end_formatting(name)
+        if name in IMPLIED_ENDS:
+            self._close(*IMPLIED_ENDS[name])
+        if name in BLOCKS:
+            self._close({"p"}, SCOPES)
+        if name in HEADINGS and self._current.name in HEADINGS:
+            self._return_to(self._current.parent)
+
+    def _end_formatting(self, name: str) -> None:
+        """The standard's adoption agency: a block that is still open moves out, and takes a copy of the element in."""
+        for _ in range(ADOPTION_STEPS):
+            if not (formatting := self._nearest({name}, SCOPES)) or self._close({name}, BLOCKS):
+                return
+            outer, block = formatting.parent, formatting.children[-1]
+            while block.name not in BLOCKS:
+                siblings = self._open[block.name]
+                place = siblings.index(block, bisect_left(siblings, block.depth, key=_DEPTH))
+                if block.name in FORMATTING:
+                    outer.children.append(Element(block.name, block.attributes, parent=outer, depth=block.depth))
+                    siblings[place] = outer = outer.children[-1]
+                else:
+                    del siblings[place]
+                block = block.children[-1]
+            outer.children.append(block.parent.children.pop())
+            copy = Element(name, formatting.attributes, block.children, parent=block, depth=block.depth)
+            block.parent, block.children, self._open[name][-1] = outer, [copy], copy
+            if self._current is block:
+                self._current = copy
+            else:
+                copy.children[-1].parent = copy
 
     def _enter_table(self, name: str) -> bool:
         """End what a table part ends, and open the row that a cell implies. Outside a table it is ignored."""
         parents = {"table"} | (ROW_GROUPS if name == "tr" else ROW_GROUPS | {"tr"} if name in CELLS else set())
-        depth = self._nearest(parents, {"template"})
-        if depth is None:
-            return False
-        del self.open[depth + 1 :]
-        if name in CELLS and self.open[-1].name != "tr":
-            self._append(Element("tr"), stays_open=True)
-        return True
+        if parent := self._nearest(parents, {"template"}):
+            self._return_to(parent)
+            if name in CELLS and parent.name != "tr":
+                self._append(Element("tr"), stays_open=True)
+        return parent is not None
+
+    def _append(self, element: Element, stays_open: bool) -> None:
+        self._current.children.append(element)
+        if stays_open:
+            element.parent, element.depth, self._current = self._current, self._current.depth + 1, element
+            self._open.setdefault(element.name, []).append(element)
+
+    def _nearest(self, names, barriers=()) -> Element | None:
+        """The innermost open element of these names, unless a barrier is open inside it."""
+        found = [siblings[-1] for name in names if (siblings := self._open.get(name))]
+        if not found:
+            return None
+        nearest, barrier = max(found, key=_DEPTH), self._nearest(barriers)
+        return None if barrier and barrier.depth > nearest.depth else nearest
+
+    def _close(self, names, barriers=()) -> bool:
+        if element := self._nearest(names, barriers):
+            self._return_to(element.parent)
+        return element is not None
+
+    def _return_to(self, ancestor: Element) -> None:
+        while (closed := self._current) is not ancestor:
+            self._open[closed.name].pop()
+            self._current, closed.parent = closed.parent, None

@@ -1,11 +1,14 @@
 import re
+import sys
 from html import unescape
+from itertools import zip_longest
 
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from citymart.llm import html_layout
 from citymart.llm.html_text import extract_text, page_texts, render
 from citymart.llm.html_tree import parse_html
 from tests.llm.texts import with_clashes
@@ -71,6 +74,26 @@ CASES = {
     ),
     "controls": ("a<input value='R&amp;D'><input type=hidden value=no><input type=SUBMIT value=Go>", "a R&D Go"),
     "stray tags": ("</div><td>a</li></b><div><b>b</div>c</b></body>d<p", "a\nb\ncd"),
+    "foreign content": (
+        "a<svg><title/></svg><p>b<math><style/></math><svg><script><![CDATA[1>0<p>no]]></script><defs><p>c",
+        "a\n\nb\n\nc",
+    ),
+    "misnested end": ('<a style="display:none"><div>no</a></div><p>a</p>', "a"),
+    "misnested blocks": ("<b hidden><i><span hidden><div>no<p>no</b>a</i>b</div>c<b>d<p>e</b>f", "ab\n\ncd\n\nef"),
+    "shown though hidden": (
+        "<style>div,video{display:block} [hidden],[role='x']{display:none}</style><div hidden>no</div><video>no</video>"
+        '<i role=x>no</i><p hidden style="display:block">a',
+        "a",
+    ),
+    "inline table": ('<table style="display:inline-table"><td>1<td>34<tr><td>56<td>78</table>', "1   34\n56  78"),
+    "styled table": (
+        "<style>p{display:table-row} b{display:table-cell}</style><p><b>1</b> <b>34</b></p> <p><b>56</b>78</p>",
+        "1   34\n56  78",
+    ),
+    "row groups": ("<table><tfoot><td>d<tbody><td rowspan=0>b<tr><td>c<thead><td rowspan=9>a", "a\nb\n   c\nd"),
+    "long span": ("<table><td rowspan=70>a" + "<td>b<tr>" * 71, "a  b" + "\n   b" * 69 + "\nb"),
+    "wide span": ("<table><td colspan=999999999>a<td>b<tr><td>c<td colspan=999999998>d<td>e", "a     b\nc  d  e"),
+    "wide cell": (f"<table><td>{'a' * 900}<td>b<tr><td>c<td>d", f"{'a' * 900}  b\n{'c':900}  d"),
     "unclosed comment": ("a<!-- b", "a"),
     "huge reference": ("&#" + "9" * 5000 + ";", "\ufffd"),
 }
@@ -82,6 +105,78 @@ def test_layout(case):
     assert render(parse_html(html)) == expected
 
 
+@pytest.mark.parametrize("depth", [10, 5000])
+def test_a_page_is_the_same_at_any_depth(depth):
+    for html, expected in (CASES[case] for case in ("hidden", "spans", "lists", "misnested end", "cascade")):
+        assert render(parse_html("<div>" * depth + html)) == expected
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        lambda n: "<i><b>x" * n + "<style>" + "".join(f".c{k} b, i .c{k}{{display:none}}" for k in range(n)),
+        lambda n: "<b>" * n + "<div>x" * n + "</u></b></li>" * n,
+        lambda n: "<ul><li>x<table><td>y" * n,
+        lambda n: "<table>" + "<td rowspan=0>" * n + "<tr><td>x" * n,
+    ],
+)
+def test_work_grows_in_step_with_the_page(page):
+    def calls(n: int) -> int:
+        events = []
+        sys.setprofile(lambda *_: events.append(None))
+        try:
+            render(parse_html(page(n)))
+        finally:
+            sys.setprofile(None)
+        return len(events)
+
+    assert calls(800) < 4.2 * calls(200)
+
+
+def trees(children):
+    """A tree is a word, or a kind with a list of trees; for a table, with rows of trees."""
+    flowing = st.tuples(st.sampled_from(["div", "blockquote", "hidden", "styled"]), st.lists(children, max_size=3))
+    return flowing | st.tuples(st.just("table"), st.lists(st.lists(children, max_size=3), max_size=3))
+
+
+def markup(tree) -> str:
+    if isinstance(tree, str):
+        return f"<div>{tree}</div>"
+    kind, parts = tree
+    if kind == "table":
+        rows = ("<tr>" + "".join(f"<td>{markup(cell)}" for cell in row) for row in parts)
+        return f"<table>{''.join(rows)}</table>"
+    start = {"hidden": "div hidden", "styled": "div class=off"}.get(kind, kind)
+    return f"<{start}>{''.join(map(markup, parts))}</{start.split()[0]}>"
+
+
+def plain_lines(tree) -> list[str]:
+    """The lines that are not blank, by recursion and padding."""
+    if isinstance(tree, str):
+        return [tree]
+    kind, parts = tree
+    if kind != "table":
+        indent = {"div": "", "blockquote": "  "}.get(kind)
+        return [] if indent is None else [indent + line for part in parts for line in plain_lines(part)]
+    rows = [[plain_lines(cell) for cell in row] for row in parts]
+    columns = zip_longest(*rows, fillvalue=[])
+    widths = [max((len(line) + 2 for cell in column for line in cell), default=0) for column in columns]
+    return ["".join(map(str.ljust, line, widths)).rstrip() for row in rows for line in zip_longest(*row, fillvalue="")]
+
+
+@settings(deadline=None, max_examples=400)
+@given(st.recursive(st.text("ab", min_size=1, max_size=4), trees, max_leaves=25))
+def test_random_trees_equal_a_plain_renderer(tree):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("citymart.llm.html_text.SPACED", ())
+        assert render(parse_html(f"<style>.off{{display:none}}</style>{markup(tree)}")) == "\n".join(plain_lines(tree))
+
+
+def test_a_page_that_alignment_would_blow_up_keeps_all_its_text(monkeypatch):
+    monkeypatch.setattr(html_layout, "MAX_PADDING", 100)
+    assert render(parse_html(CASES["wide cell"][0])) == f"{'a' * 900}  b\nc  d"
+
+
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.from_regex(r"</?(p|b|a|li|ol|dd|h1|br|pre|div|table|tr|td|tbody|caption)>|x", fullmatch=True)))
 def test_no_nesting_of_visible_elements_loses_text(parts):
