@@ -35,6 +35,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _absorb(state: np.ndarray, chunk: np.ndarray) -> np.ndarray:
+    """A hash with eight more bytes in it. Both enter twice, so neither can be solved for to make two words collide."""
+    return mix(mix(state ^ chunk) + chunk) ^ state
+
+
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
@@ -85,13 +90,12 @@ class Words:
     def hashes(self) -> np.ndarray:
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         first = eights[self.starts] & _BYTE_MASKS[np.minimum(self.lengths, 8)]
-        hashes = mix(first ^ (self.lengths.astype(np.uint64) * _ODD))
+        hashes = _absorb(self.lengths.astype(np.uint64) * _ODD, first)
         longer = np.flatnonzero(self.lengths > 8)
         for done in range(8, _SHORT_WORD, 8):
             left = self.lengths[longer] - done
-            hashes[longer] = mix(
-                hashes[longer] ^ (eights[self.starts[longer] + done] & _BYTE_MASKS[np.minimum(left, 8)])
-            )
+            chunk = eights[self.starts[longer] + done] & _BYTE_MASKS[np.minimum(left, 8)]
+            hashes[longer] = _absorb(hashes[longer], chunk)
             longer = longer[left > 8]
         for word in longer:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.stops[word]])

@@ -21,6 +21,8 @@ ODD_TEXTS = [
     " " * 70 + "=" * 70 + "a" * 70,
     "x" * 20_000,
 ]
+# Two words that collide under a hash made of invertible steps.
+COLLIDING_WORDS = ("jntxbqdv97z77999", "ksatykror5opqhsf")
 
 
 def words_of(text: str | None) -> list[str]:
