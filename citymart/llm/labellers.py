@@ -1,38 +1,50 @@
 """Heuristic labellers of text quality, and a label model that learns how far to trust each.
 
 A labeller calls a text prose if one of its measurements lies in the range that prose keeps to, and junk
-otherwise. The ranges overlap on purpose: every kind of junk upsets several of them, while an unusual but
-clean text upsets one at most. Expectation-maximisation (Dawid and Skene, 1979) estimates each labeller's
-accuracy on prose and on junk from how they agree, without any true label.
+otherwise; the less there is to measure, the wider the range, and with nothing to measure it abstains. The
+ranges overlap on purpose: every kind of junk upsets several of them, while an unusual but clean text upsets
+one at most. Expectation-maximisation (Dawid and Skene, 1979) estimates each labeller's accuracy on prose and on
+junk from how they agree, without any true label.
 """
 
 import string
 from dataclasses import dataclass
+from math import inf
 
 import numpy as np
 
 from citymart.llm.corpus import offsets_of
-from citymart.llm.words import Words, mix
+from citymart.llm.words import Words
 
 JUNK, PROSE, ABSTAIN = 0, 1, 2
-# Shares mean little in a text with fewer words, so all labellers abstain there.
-MIN_WORDS = 8
 
-# Each labeller's measurement, with the least and greatest value that it takes for prose.
+# Each labeller's measurement, which is a mean over words, pairs of words or bytes: the least and the greatest value
+# that it takes for long prose, and how much one item scatters. A mean of n items gets 1 / sqrt(n) of that as leeway.
 PROSE_RANGES = {
-    "symbol_bytes": (0.0, 0.08),
-    "upper_case_letters": (0.0, 0.4),
-    "words_without_letters": (0.0, 0.25),
-    "words_with_symbols": (0.0, 0.25),
-    "words_ending_in_two_marks": (0.0, 0.2),
-    "shouted_words": (0.0, 0.3),
-    "plain_words": (0.45, 1.0),
-    "words_said_twice": (0.0, 0.25),
-    "words_said_after_one_other": (0.0, 0.25),
-    "distinct_word_pairs": (0.25, 1.0),
-    "commonest_word": (0.0, 0.3),
-    "bytes_per_word": (2.0, 20.0),
+    "symbol_bytes": (-inf, 0.08, 0.3),
+    "upper_case_letters": (-inf, 0.4, 0.7),
+    "words_without_letters": (-inf, 0.25, 0.4),
+    "words_with_symbols": (-inf, 0.25, 0.4),
+    "words_ending_in_two_marks": (-inf, 0.2, 0.4),
+    "shouted_words": (-inf, 0.3, 0.4),
+    "plain_words": (0.45, inf, 0.4),
+    "words_said_twice": (-inf, 0.25, 0.4),
+    "words_said_after_one_other": (-inf, 0.25, 0.4),
+    "distinct_word_pairs": (0.25, inf, 0.1),
+    "repeated_phrases": (-inf, 0.75, 0.1),
+    "commonest_word": (-inf, 0.3, 0.4),
+    "bytes_per_word": (2.0, 20.0, 3.0),
+    "letter_likelihood": (-0.1, inf, 2.5),
+    "rare_letters": (-inf, 0.18, 1.0),
+    "bytes_said_thrice": (-inf, 0.2, 0.4),
 }
+PHRASE_WORDS = 4
+
+# The letters a to z per thousand letters of European languages, roughly.
+LETTER_FREQUENCIES = (
+    91, 14, 32, 40, 126, 13, 19, 30, 75, 7, 12, 45, 28, 75, 70, 21, 4, 65, 70, 71, 40, 14, 12, 2, 12, 8,
+)
+RARE_LETTERS = "jkqvwxz"
 
 LOWER, UPPER, DIGIT, MARK, SYMBOL, BLANK = range(6)
 # The kind of every byte. Bytes beyond ASCII count as lower-case letters.
@@ -43,6 +55,12 @@ BYTE_KINDS[list(string.digits.encode())] = DIGIT
 BYTE_KINDS[list(b".,;:!?'\"()-")] = MARK
 BYTE_KINDS[ord(" ")] = BLANK
 
+# The starting values of the label model also act as a prior, worth so many texts.
+PRIOR_TEXTS = 10
+# No labeller is taken to be infallible on prose, or blind to junk.
+MOST_RIGHT_ON_PROSE = 0.9998
+LEAST_RIGHT_ON_JUNK = 0.1
+
 
 def byte_kinds(words: Words) -> np.ndarray:
     return np.frombuffer(words.data.tobytes().translate(BYTE_KINDS.tobytes()), np.uint8)
@@ -64,46 +82,59 @@ def repeats_at(words: Words, distance: int) -> np.ndarray:
     return same
 
 
-def measure(words: Words) -> dict[str, np.ndarray]:
-    """The measurements of :data:`PROSE_RANGES` for each text."""
-    kinds, n_words = byte_kinds(words), np.maximum(words.counts, 1)
+def measure(words: Words) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """For each measurement of :data:`PROSE_RANGES` and each text: the sum over its items, and their number."""
+    kinds, n_words = byte_kinds(words), words.counts
     held = kinds_in_words(words, kinds)
 
-    def of_words(values: np.ndarray) -> np.ndarray:
-        return np.diff(offsets_of(values)[words.bounds]) / n_words
-
-    def of_bytes(kind: int) -> np.ndarray:
-        return np.diff(np.searchsorted(np.flatnonzero(kinds == kind), words.origins))
+    def of_words(values: np.ndarray, run: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        return np.diff(offsets_of(values)[words.bounds]), np.maximum(n_words - run + 1, 0)
 
-    n_bytes = np.maximum(of_words(words.lengths) * n_words, 1)
-    upper, letters = of_bytes(UPPER), (1 << LOWER) | (1 << UPPER)
+    cells = np.repeat(np.arange(len(n_words)) << 8, np.diff(words.origins)) + words.data[: words.origins[-1]]
+    byte_counts = np.bincount(cells, minlength=len(n_words) << 8).reshape(-1, 256)
+    letter_counts = byte_counts[:, ord("a") : ord("z") + 1] + byte_counts[:, ord("A") : ord("Z") + 1]
+    n_bytes, n_letters = of_words(words.lengths)[0], letter_counts.sum(axis=1)
+    thrice = (words.data[2:] == words.data[1:-1]) & (words.data[2:] == words.data[:-2]) & (kinds[2:] != BLANK)
     is_mark = (kinds[words.stops - 1] >= MARK) & (kinds[words.stops - 2] >= MARK) & (words.lengths > 1)
     two_upper = (kinds[words.starts] == UPPER) & (kinds[words.starts + 1] == UPPER)
-    pair_rows, _ = _distinct_in_text(words, words.ngram_hashes(2))
-    word_rows, word_counts = _distinct_in_text(words, words.hashes)
-    commonest = np.zeros(len(n_words))
-    np.maximum.at(commonest, word_rows, word_counts.astype(float))
+    n_pairs, n_phrases = (np.maximum(n_words - run + 1, 0) for run in (2, PHRASE_WORDS))
+    commonest = np.ones(len(n_words), np.int64)
+    np.maximum.at(commonest, *_distinct_runs(words, 1))
+    pairs, phrases = (np.bincount(_distinct_runs(words, run)[0], minlength=len(n_words)) for run in (2, PHRASE_WORDS))
     return {
-        "symbol_bytes": of_bytes(SYMBOL) / n_bytes,
-        "upper_case_letters": upper / n_bytes,
-        "words_without_letters": of_words(held & letters == 0),
+        "symbol_bytes": (byte_counts @ (BYTE_KINDS == SYMBOL), n_bytes),
+        "upper_case_letters": (byte_counts @ (BYTE_KINDS == UPPER), n_bytes),
+        "words_without_letters": of_words(held & (1 << LOWER | 1 << UPPER) == 0),
         "words_with_symbols": of_words(held & (1 << SYMBOL) != 0),
         "words_ending_in_two_marks": of_words(is_mark),
         "shouted_words": of_words(two_upper),
         "plain_words": of_words((held & (1 << LOWER) != 0) & (held & (1 << SYMBOL) == 0) & ~repeats_at(words, 1)),
-        "words_said_twice": of_words(repeats_at(words, 1)),
-        "words_said_after_one_other": of_words(repeats_at(words, 2)),
-        "distinct_word_pairs": np.bincount(pair_rows, minlength=len(n_words)) / n_words,
-        "commonest_word": commonest / n_words,
-        "bytes_per_word": n_bytes / n_words,
+        "words_said_twice": of_words(repeats_at(words, 1), 2),
+        "words_said_after_one_other": of_words(repeats_at(words, 2), 3),
+        "distinct_word_pairs": (pairs, n_pairs),
+        "repeated_phrases": (n_phrases - phrases, n_phrases),
+        "commonest_word": (commonest - 1, n_pairs),
+        # Some scripts use no spaces, so bytes beyond ASCII make no word too long.
+        "bytes_per_word": (n_bytes - np.maximum(byte_counts[:, 0x80:].sum(axis=1) - 10 * n_words, 0), n_words),
+        # In bits, against letters that are drawn evenly.
+        "letter_likelihood": (letter_counts @ np.log2(np.array(LETTER_FREQUENCIES) * 26 / 1000), n_letters),
+        "rare_letters": (letter_counts @ np.isin(list(string.ascii_lowercase), list(RARE_LETTERS)), n_letters),
+        "bytes_said_thrice": (np.diff(np.searchsorted(np.flatnonzero(thrice), words.origins)), n_bytes),
     }
 
 
+def excesses(words: Words) -> np.ndarray:
+    """How far each text (a row) lies outside each labeller's range, in units of its scatter; NaN if it abstains."""
+    measured, (least, greatest, scatter) = measure(words), np.array(list(PROSE_RANGES.values())).T
+    totals, items = (np.column_stack([measured[name][side] for name in PROSE_RANGES]) for side in (0, 1))
+    items = np.where(items > 0, items, np.nan)
+    return np.maximum(least - totals / items, totals / items - greatest) / scatter - 1 / np.sqrt(items)
+
+
 def vote(words: Words) -> np.ndarray:
     """One row per text and one column per labeller."""
-    measured = measure(words)
-    votes = np.stack([(low <= measured[name]) & (measured[name] <= high) for name, (low, high) in PROSE_RANGES.items()])
-    return np.where(words.counts < MIN_WORDS, ABSTAIN, votes).T.astype(np.int8)
+    excess = excesses(words)
+    return np.select([excess > 0, excess <= 0], [JUNK, PROSE], ABSTAIN).astype(np.int8)
 
 
 @dataclass(frozen=True)
@@ -125,22 +156,22 @@ class LabelModel:
 def fit_label_model(patterns: np.ndarray, counts: np.ndarray, max_steps: int = 500) -> LabelModel:
     """Fit to rows of votes, each of which ``counts`` texts received.
 
-    The starting values also act as a prior worth ten texts. It fixes which class is prose, and stands in
-    where a corpus has no junk, or nothing else.
+    The prior fixes which class is prose, and stands in where a corpus has no junk, or nothing else. The bounds on
+    the accuracies keep a labeller that finds nothing in this corpus trusted alike at every size.
     """
-    n_labellers, prior_texts = patterns.shape[1], 10.0
-    start = model = LabelModel(0.8, np.full(n_labellers, 0.98), np.full(n_labellers, 0.5))
+    n_labellers = patterns.shape[1]
+    start = model = LabelModel(0.8, np.full(n_labellers, 0.995), np.full(n_labellers, 0.5))
     voted = patterns != ABSTAIN
 
     def accuracy(weights: np.ndarray, right_vote: int, prior: np.ndarray) -> np.ndarray:
-        return (weights @ (patterns == right_vote) + prior_texts * prior) / (weights @ voted + prior_texts)
+        return (weights @ (patterns == right_vote) + PRIOR_TEXTS * prior) / (weights @ voted + PRIOR_TEXTS)
 
     for _ in range(max_steps):
         prose = counts * model.posterior(patterns)
         before, model = model, LabelModel(
-            (prose.sum() + prior_texts * start.prose_share) / (counts.sum() + prior_texts),
-            accuracy(prose, PROSE, start.right_on_prose),
-            accuracy(counts - prose, JUNK, start.right_on_junk),
+            (prose.sum() + PRIOR_TEXTS * start.prose_share) / (counts.sum() + PRIOR_TEXTS),
+            accuracy(prose, PROSE, start.right_on_prose).clip(max=MOST_RIGHT_ON_PROSE),
+            accuracy(counts - prose, JUNK, start.right_on_junk).clip(min=LEAST_RIGHT_ON_JUNK),
         )
         if np.abs(model.posterior(patterns) - before.posterior(patterns)).max(initial=0) < 1e-9:
             break
@@ -151,8 +182,8 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(values / 2))
 
 
-def _distinct_in_text(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text of each distinct (text, hash), and how often it occurs."""
-    keys = (words.rows << 32) | (mix(hashes) >> np.uint64(32)).astype(np.int64)
-    distinct, counts = np.unique(keys, return_counts=True)
+def _distinct_runs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each distinct run of ``size`` words in a text, and how often it occurs there."""
+    keys = (words.rows << 32) | (words.ngram_hashes(size) >> np.uint64(32)).astype(np.int64)
+    distinct, counts = np.unique(keys[words.ngram_starts(size)], return_counts=True)
     return distinct >> 32, counts

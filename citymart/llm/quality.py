@@ -1,10 +1,16 @@
 """A quality classifier trained on weak labels alone.
 
 Heuristic labellers vote on every document, and a label model is fitted to the counts of their vote
-patterns over the whole corpus. Its posteriors are the soft targets of a logistic regression on hashed
-word shapes and short words, which then scores documents without the labellers.
+patterns over the whole corpus. Its posteriors are the soft targets of a logistic regression on hashed words,
+word pairs, character trigrams and word shapes, and on rates of repetition and the like.
+
+A scorer learns only the kinds of text that it is shown. So some training texts also come in an altered form, cut
+short, respelt or spoilt, and the label model labels those like any other.
 """
 
+import random
+import re
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -28,25 +34,32 @@ from citymart.llm.labellers import (
     PROSE_RANGES,
     LabelModel,
     byte_kinds,
+    excesses,
     fit_label_model,
     kinds_in_words,
     repeats_at,
     sigmoid,
     vote,
 )
-from citymart.llm.words import Words, mix
+from citymart.llm.words import SPACE, Words, mix
 
-N_FEATURES = 1024
+# Hash buckets of each of the four kinds of counted features.
+BUCKETS = 256
+# A rate enters as a step at the end of the range of prose, and as a slope of this width around it.
+RATE_SLOPES = (1e-6, 0.5)
+N_FEATURES = 4 * BUCKETS + len(RATE_SLOPES) * len(PROSE_RANGES)
 # The scorer is fitted on at most this many documents, 2 KB of features each. The label model sees all.
 TRAINING_DOCS = 16_384
-# Words of up to this many bytes, mostly function words, are features themselves.
-SHORT_WORD = 3
+# One in so many of them also comes in an altered form.
+ALTER_EVERY = 3
 THRESHOLD = 0.5
+RIDGE = 1.0
 
-_RIDGE = 1e-2
-_NEWTON_STEPS = 12
+_NEWTON_STEPS = 30
 # Examples that are widened to single precision at a time.
 _EXAMPLES_AT_ONCE = 1024
+# Letters that can change places and leave something like another language.
+_LIKE_LETTERS = ("aeio", "nrstl", "cdhmu", "bfgpy")
 
 
 @dataclass(frozen=True)
@@ -59,11 +72,11 @@ class QualityModel:
 def fit_quality_model(docs: DataFrame, text: str = "text", training_docs: int = TRAINING_DOCS) -> QualityModel:
     """Fit the label model to all rows, and the scorer to at most ``training_docs`` chosen by a hash of their text.
 
-    A repeated row counts each time in the label model and once in the scorer. An empty table gives a model
-    that keeps every text with words.
+    A repeated row counts each time in the label model and once in the scorer. Texts are read whole, however
+    long. An empty table gives a model that keeps every text with words.
     """
     texts = docs.select(column(text).alias("text"))
-    # At most 2 ** len(PROSE_RANGES) + 1 patterns, because labellers abstain together.
+    # Labellers abstain only for lack of letters or of up to four words, so there are a few times 2 ** 16 patterns.
     tally = map_slices(texts, _count_patterns, "votes binary, n long").groupBy("votes").agg(F.sum("n").alias("n"))
     tally = tally.toArrow().sort_by("votes")
     labels = fit_label_model(_votes_of(tally), tally["n"].to_numpy())
@@ -73,8 +86,8 @@ def fit_quality_model(docs: DataFrame, text: str = "text", training_docs: int =
     sample = examples.dropDuplicates(["key"]).orderBy("key").limit(training_docs)
     # The limit leaves one partition, whose task fits the scorer and returns only the weights.
     fitted = map_batches(sample.coalesce(1), partial(_fit_scorer, labels), "weights array<double>").collect()
-    weights = np.array(fitted[0].weights) if fitted else np.zeros(N_FEATURES)
-    return QualityModel(labels, weights, _log_odds(labels.prose_share))
+    *weights, bias = fitted[0].weights if fitted else fit_logistic([], labels.prose_share)
+    return QualityModel(labels, np.array(weights), bias)
 
 
 def score_quality(
@@ -83,7 +96,7 @@ def score_quality(
     """The columns ``keep`` (default: all) and ``quality_score``, the probability that the whole text is prose.
 
     A null text or one without words scores 0. Rows are scored one by one, so repeated rows stay and other
-    columns may be null. An input column ``quality_score`` is replaced.
+    columns may be null. An input column ``quality_score`` is replaced, and an empty table gives no rows.
     """
     return derive_columns(docs, text, partial(_score, model), "quality_score double", keep)
 
@@ -106,7 +119,69 @@ def weak_label_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def hashed_features(words: Words) -> np.ndarray:
-    """One row per text: the root of how often per word each hashed shape, pair of shapes and short word occurs."""
+    """One row per text: for each kind of counted feature the root of each bucket's share, and then the rates."""
+    pairs, shapes = words.ngram_starts(2), _word_shapes(words)
+    trigrams = np.flatnonzero(words.data[1:-2] != SPACE)
+    trigram_bytes = np.ndarray(len(words.data) - 3, "<u4", words.data, strides=(1,))[trigrams] << np.uint32(8)
+    trigram_rows = np.repeat(np.arange(len(words.counts)), np.diff(np.searchsorted(trigrams + 1, words.origins)))
+    is_inside = trigrams >= words.origins[trigram_rows]
+    counted = (
+        (words.rows, words.hashes),
+        (words.rows[pairs], words.ngram_hashes(2)[pairs]),
+        (trigram_rows[is_inside], (trigram_bytes[is_inside] * np.uint32(0x9E3779B1)) >> np.uint32(22)),
+        (
+            np.concatenate([words.rows, words.rows[pairs]]),
+            mix(np.concatenate([shapes, ~(shapes[pairs] << np.uint64(32) | shapes[pairs + 1])])),
+        ),
+    )
+    features, excess = [], np.nan_to_num(excesses(words), nan=-1.0)
+    for rows, hashes in counted:
+        cells = rows * BUCKETS + (hashes % BUCKETS).astype(np.int64)
+        counts = np.bincount(cells, minlength=len(words.counts) * BUCKETS).reshape(-1, BUCKETS)
+        features.append(np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)))
+    # Rates hold for any language, so they are scaled up to be penalised less than the corpus's own words.
+    features += [10 * np.clip(excess / slope + 0.5, 0, 1) for slope in RATE_SLOPES]
+    return np.hstack(features, dtype=np.float32)
+
+
+def fit_logistic(examples: Sequence[tuple[np.ndarray, np.ndarray]], base_rate: float) -> np.ndarray:
+    """The weights and, last, the bias for blocks of features and soft targets, by Newton's method.
+
+    The ridge penalty draws the weights to zero and the bias to the log-odds of ``base_rate``.
+    """
+    centre = np.append(np.zeros(examples[0][0].shape[1] if examples else N_FEATURES), _log_odds(base_rate))
+    weights, step, last_loss = centre, 0, np.inf
+    for _ in range(_NEWTON_STEPS):
+        loss, gradient, hessian = _logistic_terms(examples, weights)
+        loss += RIDGE * np.sum((weights - centre) ** 2) / 2
+        if loss > last_loss:
+            step /= 2
+            weights = weights + step
+            continue
+        gradient += RIDGE * (weights - centre)
+        step, last_loss = np.linalg.solve(hessian + RIDGE * np.eye(len(weights)), gradient), loss
+        weights = weights - step
+        if gradient @ step <= 1e-3 * loss:
+            break
+    return weights
+
+
+def _logistic_terms(
+    examples: Sequence[tuple[np.ndarray, np.ndarray]], weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    loss, gradient, hessian = 0.0, np.zeros(len(weights)), np.zeros((len(weights), len(weights)))
+    for rows, targets in examples:
+        features = np.hstack([rows, np.ones((len(rows), 1))], dtype=np.float32)
+        odds = (features @ weights.astype(np.float32)).astype(np.float64)
+        predicted = sigmoid(odds)
+        loss += np.sum(np.logaddexp(0, odds) - targets * odds)
+        gradient += (predicted - targets).astype(np.float32) @ features
+        features *= np.sqrt(predicted * (1 - predicted), dtype=np.float32)[:, None]
+        hessian += features.T @ features
+    return loss, gradient, hessian
+
+
+def _word_shapes(words: Words) -> np.ndarray:
     kinds = byte_kinds(words)
     traits = (
         kinds_in_words(words, kinds),
@@ -119,26 +194,42 @@ def hashed_features(words: Words) -> np.ndarray:
     shapes = np.zeros(len(words), np.uint64)
     for trait in traits:
         shapes = (shapes << np.uint64(5)) | trait.astype(np.uint64)
-    follows = np.flatnonzero(words.rows[1:] == words.rows[:-1])
-    short = np.flatnonzero(words.lengths <= SHORT_WORD)
-    rows = np.concatenate([words.rows, words.rows[follows], words.rows[short]])
-    hashes = np.concatenate(
-        [mix(shapes), mix(~(shapes[follows] << np.uint64(32) | shapes[follows + 1])), words.hashes[short]]
-    )
-    cells = rows * N_FEATURES + (hashes % np.uint64(N_FEATURES)).astype(np.int64)
-    counts = np.bincount(cells, minlength=len(words.counts) * N_FEATURES).reshape(-1, N_FEATURES)
-    return np.sqrt(counts / np.maximum(words.counts, 1)[:, None], dtype=np.float32)
+    return shapes
+
+
+def _altered(text: str, seed: int) -> str:
+    """Some of the text's words, in one of several forms that a corpus may lack. The label model judges it."""
+    chance, words = random.Random(seed), text.split()
+    start = chance.randrange(len(words) + 1)
+    passage = " ".join(words[start : start + chance.choice([1, 2, 4, 8, 16, 64, 256])])
+    respelling = "".join(letter for group in _LIKE_LETTERS for letter in chance.sample(group, len(group)))
+    passage = passage.translate(str.maketrans("".join(_LIKE_LETTERS), respelling))
+    match chance.choice(["as it is", "as it is", "repeated", "at random", "at random"]):
+        case "repeated":
+            return f"{passage}\n" * chance.choice([2, 8, 40])
+        case "at random":
+            alphabets = [string.ascii_lowercase] * 3 + [string.punctuation, chance.choice(string.ascii_lowercase)]
+            alphabet = chance.choice(alphabets)
+            return re.sub(chance.choice([r"\S", r"\S", "."]), lambda _: chance.choice(alphabet), passage)
+    return passage
 
 
 def _count_patterns(batch: pa.RecordBatch) -> Columns:
     patterns, counts = np.unique(vote(Words(batch["text"])), axis=0, return_counts=True)
-    return {"votes": _rows_as_binary(patterns), "n": counts}
+    return {"votes": _rows_as_binary(patterns, range(len(patterns) + 1)), "n": counts}
 
 
 def _describe(batch: pa.RecordBatch) -> Columns:
-    words = Words(batch["text"])
-    features = hashed_features(words).astype(np.float16)
-    return {"key": batch["key"], "votes": _rows_as_binary(vote(words)), "row": _rows_as_binary(features)}
+    """The votes on each text and its features, followed by those of its altered form if it has one."""
+    texts, bounds = [], [0]
+    for text, key in zip(batch["text"].cast(pa.large_binary()).to_pylist(), batch["key"].to_pylist()):
+        texts.append(text)
+        if text and key % ALTER_EVERY == 0:
+            texts.append(_altered(text.decode(errors="replace"), key).encode())
+        bounds.append(len(texts))
+    words = Words(pa.array(texts, pa.large_binary()))
+    described = {"votes": vote(words), "row": hashed_features(words).astype(np.float16)}
+    return {"key": batch["key"]} | {name: _rows_as_binary(matrix, bounds) for name, matrix in described.items()}
 
 
 def _score(model: QualityModel, texts: pa.Array) -> Columns:
@@ -147,8 +238,8 @@ def _score(model: QualityModel, texts: pa.Array) -> Columns:
     return {"quality_score": np.where(words.counts > 0, scores, 0.0)}
 
 
-def _rows_as_binary(matrix: np.ndarray) -> pa.Array:
-    return binary_array(np.ascontiguousarray(matrix).ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+def _rows_as_binary(matrix: np.ndarray, bounds: Sequence[int]) -> pa.Array:
+    return binary_array(np.ascontiguousarray(matrix).ravel(), np.array(bounds) * matrix.shape[1])
 
 
 def _votes_of(table: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -160,20 +251,11 @@ def _log_odds(share: float) -> float:
 
 
 def _fit_scorer(labels: LabelModel, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Ridge-penalised logistic regression on the label model's posteriors by Newton's method, around its base rate."""
-    parts = [
+    parts = (
         batch.slice(start, _EXAMPLES_AT_ONCE) for batch in batches for start in range(0, len(batch), _EXAMPLES_AT_ONCE)
+    )
+    examples = [
+        (binary_parts(part["row"], np.float16)[0].reshape(-1, N_FEATURES), labels.posterior(_votes_of(part)))
+        for part in parts
     ]
-    examples = [(binary_parts(part["row"], np.float16)[0], labels.posterior(_votes_of(part))) for part in parts]
-    bias, weights = _log_odds(labels.prose_share), np.zeros(N_FEATURES)
-    for _ in range(_NEWTON_STEPS):
-        gradient, hessian = _RIDGE * weights, _RIDGE * np.eye(N_FEATURES)
-        for rows, targets in examples:
-            features = rows.reshape(-1, N_FEATURES).astype(np.float32)
-            predicted = sigmoid(features @ weights.astype(np.float32) + bias)
-            gradient += (predicted - targets).astype(np.float32) @ features
-            # A floor on the curvature keeps steps short where the classes are already apart.
-            features *= np.sqrt(np.maximum(predicted * (1 - predicted), 1e-3), dtype=np.float32)[:, None]
-            hessian += features.T @ features
-        weights -= np.linalg.solve(hessian, gradient)
-    yield {"weights": [weights]}
+    yield {"weights": [fit_logistic(examples, labels.prose_share)]}

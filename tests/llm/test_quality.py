@@ -1,10 +1,14 @@
+import math
+import string
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from citymart.llm.labellers import ABSTAIN, JUNK, PROSE, fit_label_model, vote
-from citymart.llm.quality import fit_quality_model, keep_quality, score_quality, weak_label_quality
+from citymart.llm.labellers import ABSTAIN, JUNK, PRIOR_TEXTS, PROSE, fit_label_model, vote
+from citymart.llm.quality import RIDGE, fit_logistic, fit_quality_model, keep_quality, score_quality, weak_label_quality
 from citymart.llm.words import Words
 from tests.llm.texts import ODD_TEXTS, corpus, with_clashes
 from tests.support import rows
@@ -24,13 +28,58 @@ def test_expectation_maximisation_recovers_the_accuracies_of_simulated_labellers
     assert model.right_on_junk == pytest.approx(on_junk, abs=0.015)
 
 
+def test_expectation_maximisation_equals_plain_loops():
+    votes = np.random.default_rng(2).choice([JUNK, PROSE, ABSTAIN], (200, 4), p=[0.2, 0.7, 0.1]).tolist()
+    prior, start = PRIOR_TEXTS, {PROSE: 0.995, JUNK: 0.5}
+    share, right = 0.8, {truth: [accuracy] * 4 for truth, accuracy in start.items()}
+
+    def likelihood(row: list[int], truth: int) -> float:
+        return math.prod(p if one == truth else 1 - p for one, p in zip(row, right[truth]) if one != ABSTAIN)
+
+    for _ in range(5):
+        prose = [1 / (1 + (1 - share) * likelihood(row, JUNK) / (share * likelihood(row, PROSE))) for row in votes]
+        share = (sum(prose) + prior * 0.8) / (len(votes) + prior)
+        for truth, weights in ((PROSE, prose), (JUNK, [1 - weight for weight in prose])):
+            for labeller, cast in enumerate(zip(*votes)):
+                agreeing = sum(weight for weight, one in zip(weights, cast) if one == truth)
+                voting = sum(weight for weight, one in zip(weights, cast) if one != ABSTAIN)
+                right[truth][labeller] = (agreeing + prior * start[truth]) / (voting + prior)
+    model = fit_label_model(*np.unique(votes, axis=0, return_counts=True), max_steps=5)
+    fitted = [model.prose_share, *model.right_on_prose, *model.right_on_junk]
+    assert fitted == pytest.approx([share, *right[PROSE], *right[JUNK]])
+
+
+def test_the_scorer_equals_plain_gradient_descent():
+    random = np.random.default_rng(3)
+    features = random.random((40, 3))
+    targets, weights = (features @ [1, -0.5, 0] + 0.2).clip(0, 1), [0.0] * 4
+    for _ in range(1000):
+        gradient = [RIDGE * weight for weight in weights]
+        for row, target in zip(features.tolist(), targets):
+            predicted = 1 / (1 + math.exp(-sum(x * weight for x, weight in zip([*row, 1], weights))))
+            gradient = [slope + (predicted - target) * x for slope, x in zip(gradient, [*row, 1])]
+        weights = [weight - 0.05 * slope for weight, slope in zip(weights, gradient)]
+    blocks = [(features[:25], targets[:25]), (features[25:], targets[25:])]
+    assert fit_logistic(blocks, base_rate=0.5) == pytest.approx(weights, abs=1e-3) and abs(weights[-1]) > 0.1
+
+
 def test_each_kind_of_junk_upsets_several_labellers():
     # Deliberately corrupted texts, made up for the test.
     words = SENTENCE.split()
     junk = [" | ".join(words), "### ".join(words), "!! ".join(words).upper(), "mill " * 30]
-    votes = vote(Words(pa.array([SENTENCE, "too short to judge", *junk])))
-    assert (votes[0] == PROSE).all() and (votes[1] == ABSTAIN).all()
-    assert ((votes[2:] == JUNK).sum(axis=1) >= 3).all()
+    votes = vote(Words(pa.array([SENTENCE, "Short but still prose.", "", *junk, "spam " * 3, "spam " * 7])))
+    assert (votes[:2] == PROSE).all() and (votes[2] == ABSTAIN).all()
+    assert ((votes[3:] == JUNK).sum(axis=1) >= 3).all()
+
+
+def test_junk_that_the_corpus_lacks_goes_and_short_or_foreign_prose_stays(spark, given):
+    # Junk and sentences made up for the test.
+    letters = Random(1).choices(string.ascii_lowercase + " " * 5, k=1400)
+    junk = ["Buy cheap watches at the best prices!\n" * 40, "$$$ ### @@@", "".join(letters), "x" * 20_000, "spam " * 7]
+    clean = ["Hello", "Thank you.", "We know why.", "It costs 12 dollars.", "Река течёт мимо мельницы.", "河流经过古老的磨坊。"]
+    model = fit_quality_model(spark.read.parquet(f"{given}/documents.parquet"))
+    kept = score_quality(corpus(spark, [*junk, *clean, SENTENCE]), model).where("quality_score >= 0.5")
+    assert {text for text, in rows(kept, "text")} == {*clean, SENTENCE}
 
 
 def test_accuracy_on_labels_that_training_never_sees(spark, archives):
@@ -47,9 +96,9 @@ def test_a_corpus_without_junk_loses_nothing(spark, documents):
 
 
 def test_odd_rows_and_clashing_columns(spark, documents):
-    odd = [
-        (None, SENTENCE), (-1, SENTENCE), (-1, SENTENCE), (-2, None), (-3, ""), (-4, " \n"), (-5, documents[1] * 4000)
-    ]
+    long_text = " ".join(Random(1).choices(" ".join(documents.values()).split(), k=1_500_000))
+    odd = [(None, SENTENCE), (-1, SENTENCE), (-1, SENTENCE), (-2, None), (-3, ""), (-4, " \n"), (-5, long_text)]
+    odd.append((-6, documents[1] * 4000))
     docs = with_clashes(corpus(spark, [*documents.items(), *odd]), "quality_score", "key", "votes")
     kept = keep_quality(docs)
     assert kept.dtypes == docs.dtypes
