@@ -6,16 +6,18 @@ shingle. Nearly all blocks of that product cannot reach the threshold, and are n
 1. Row blocks send their columns to column blocks, which count them. Two linked rows must share one of
    their rarest shingles, the *prefix*, whose length follows from the row's size. A row whose prefix
    occurs nowhere else is settled here.
-2. Equal rows are folded, and the rest are put into tiles by the busiest column of their prefix. A pair of
-   tiles is needed only if their prefixes meet and their sizes allow a link.
-3. Each such pair is multiplied on whole rows, a panel of columns at a time. Overlaps accumulate, and rows
+2. Equal rows are folded. Where many rows share a prefix column, each is dealt into two small random tiles, and
+   the links within those unite a group of near copies into one *crowd*, at a cost in step with its size.
+3. Crowds get tiles of their own, and other rows are tiled by the busiest column of their prefix. A row meets a
+   tile only if their prefixes meet, they are not yet united, and their sizes leave room for a link.
+4. Each pair of tiles is multiplied on whole rows, a panel of columns at a time. Overlaps accumulate, and rows
    are discarded as soon as they cannot reach the overlap that their sizes demand.
 
 Shingles are compared by 64-bit hashes.
 """
 
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,7 @@ from citymart.llm.corpus import (
 )
 from citymart.llm.linking import FINDINGS, findings, fold_copies, links_and_components
 from citymart.llm.words import LOWER_CASE, Words, as_fraction, share_of, sorted_distinct
+from citymart.operators.components import connected_components
 from citymart.operators.skew import salted_lookup, with_group_totals
 from citymart.scratch import Store, materialize, workspace
 
@@ -50,6 +53,8 @@ BLOCK_BYTES = 8 * 1024 * 1024
 # A tile holds about this many shingles, each row counting ROW_WEIGHT more, so about 1,000 rows at most.
 TILE_WEIGHT = 2**19
 ROW_WEIGHT = 512
+# The rows of a small tile, and the least that a crowd has.
+CROWD_ROWS = 64
 PANEL_COLUMNS = 2048
 
 _ROWS = "id long, size long, fingerprint binary, prefix array<long>, shingles binary"
@@ -61,16 +66,20 @@ def jaccard_join(
     min_similarity: float = MIN_SIMILARITY,
     doc_id: str = "doc_id",
     text: str = "text",
+    count_links: bool = False,
     block_bytes: int = BLOCK_BYTES,
     tile_weight: int = TILE_WEIGHT,
 ) -> DataFrame:
-    """Each ``doc_id`` with ``n_shingles``, ``component_id`` (the smallest id that links reach) and ``n_links``.
+    """Each ``doc_id`` with ``n_shingles``, ``component_id`` (the least id that links reach) and perhaps ``n_links``.
 
     Words are separated by ASCII white space, with A to Z in lower case. Two documents link if the Jaccard
     similarity of their shingle sets is at least the minimum, equality included. A text with fewer words
     than a shingle is one shingle; a null text or one without words has none and links with nothing. Rows
     that share an id are one document with the shingles of them all, and rows without an id are left out.
-    Other columns are ignored, and an empty table gives no rows.
+    A text of any length is taken whole. Other columns are ignored, and an empty table gives no rows.
+
+    To ``count_links``, rows that are united already must be compared too, so the work on a group of near copies
+    then grows with the square of its size.
     """
     spark, threshold = docs.sparkSession, as_fraction(min_similarity)
     texts = docs.select(column(doc_id).cast("long").alias("id"), column(text).alias("text")).where("id IS NOT NULL")
@@ -79,14 +88,19 @@ def jaccard_join(
         live = rows.where("fingerprint IS NOT NULL")
         members = store(fold_copies(live))
         nodes = live.join(members.where("id = node").select("id", "copies"), "id")
-        work = _tile_pairs(store(_tiled_prefixes(store(_prefix_entries(nodes)), tile_weight)), threshold)
-        operands = work.join(nodes.select("id", "copies", "shingles"), "id").select(
-            "*", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second")
-        )
-        multiply = group_function(spark, partial(_multiply_tiles, threshold), FINDINGS)
-        found = store(operands.groupBy("first", "second").applyInArrow(multiply, FINDINGS))
-        summary = links_and_components(rows.select("id", "size"), members, found)
-        return materialize(summary.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links"))
+        entries, found = store(_prefix_entries(nodes, threshold)), []
+        grouped = entries.selectExpr("*", "id AS united", "1L AS n_united")
+        if not count_links:
+            found.append(store(_multiplied(_small_tiles(entries, tile_weight), nodes, threshold)))
+            united = connected_components(found[0].selectExpr("node AS a", "root AS b")).toDF("id", "least", "count")
+            grouped = entries.join(united, "id", "left").selectExpr(
+                *entries.columns, "coalesce(least, id) AS united", "coalesce(count, 1) AS n_united"
+            )
+        work = _tile_pairs(store(_tiled_prefixes(grouped, tile_weight)))
+        found.append(store(_multiplied(work, nodes, threshold)))
+        summary = links_and_components(rows.select("id", "size"), members, reduce(DataFrame.union, found))
+        result = summary.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
+        return materialize(result if count_links else result.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
@@ -97,10 +111,17 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     groups = jaccard_join(docs, doc_id=doc_id, text=text, **options)
     slots = [f"column_{place}" for place in range(len(docs.columns))]
     rows, (id_slot, text_slot) = docs.toDF(*slots), (slots[docs.columns.index(name)] for name in (doc_id, text))
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(id_slot))
-    place = F.row_number().over(Window.partitionBy(id_slot).orderBy(F.desc(text_slot)))
-    firsts = rows.join(kept, id_slot, "semi").withColumn("place", place).where("place = 1")
-    return firsts.select(*slots).union(rows.where(F.col(id_slot).isNull())).toDF(*docs.columns)
+    copies = rows.groupBy(F.col(id_slot).cast("long").alias("doc_id")).count()
+    # Only these ids are joined to the texts, and only the rows of a repeated one are ranked.
+    exceptions = groups.join(copies, "doc_id").where("doc_id != component_id OR count > 1")
+    exceptions = materialize(exceptions.selectExpr(f"doc_id AS {id_slot}", "doc_id = component_id AS stays_once"))
+    has_id = F.col(id_slot).isNotNull()
+    kept = rows.where(has_id).join(exceptions, id_slot, "anti").select(*slots).union(rows.where(~has_id))
+    if not (repeated := exceptions.where("stays_once")).isEmpty():
+        place = F.row_number().over(Window.partitionBy(id_slot).orderBy(F.desc(text_slot)))
+        firsts = rows.join(repeated, id_slot, "semi").withColumn("place", place).where("place = 1")
+        kept = kept.union(firsts.select(*slots))
+    return kept.toDF(*docs.columns)
 
 
 def shingle_components(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -132,29 +153,62 @@ def _rows_with_prefixes(texts: DataFrame, shingle_words: int, threshold: Fractio
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(describe, _ROWS)
 
 
-def _prefix_entries(nodes: DataFrame) -> DataFrame:
-    """The prefix columns that several nodes have, each with the ``weight`` of all those nodes."""
-    entries = nodes.select("id", "size", F.explode("prefix").alias("shingle"))
-    totals = {"weight": F.sum(F.col("size") + ROW_WEIGHT), "n": F.count("*")}
-    return with_group_totals(entries, ["shingle"], ["id"], totals, having="n > 1").drop("n")
+def _prefix_entries(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The prefix columns that ``n`` nodes have, for an n above 1.
+
+    If a column is the first that two rows share, only the rest of each row can overlap. That leaves room for a
+    link with a row of size ``reach`` at most.
+    """
+    above, below = threshold.numerator, threshold.denominator
+    rest = f"(size * {above} - 1) div {below} + n_shared - place"
+    entries = nodes.selectExpr("id", "size", "size(prefix) AS n_shared", "posexplode(prefix) AS (place, shingle)")
+    entries = entries.selectExpr("id", "size", "shingle", f"({rest}) * {above + below} div {above} - size AS reach")
+    return with_group_totals(entries, ["shingle"], ["id"], {"n": F.count("*")}, having="n > 1")
+
+
+def _small_tiles(entries: DataFrame, tile_weight: int) -> DataFrame:
+    """Each node of a busy column in a random tile of its two busiest, so that the tiles overlap."""
+    busy = entries.where(f"n > {CROWD_ROWS} AND reach >= size")
+    turn = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n"), "shingle"))
+    chosen = busy.withColumn("turn", turn).where("turn <= 2")
+    parts = F.ceil(F.greatest(F.count("*") / CROWD_ROWS, F.sum("size") / tile_weight))
+    tile = "xxhash64(shingle, pmod(xxhash64(id, shingle), parts))"
+    dealt = with_group_totals(chosen, ["shingle"], ["id"], {"parts": parts})
+    return dealt.selectExpr("id", f"{tile} AS tile", f"{tile} AS other")
 
 
 def _tiled_prefixes(entries: DataFrame, tile_weight: int) -> DataFrame:
-    """The entries with their node's ``tile``. The nodes of a heavy column are split over several tiles."""
-    home = F.max(F.struct("weight", "shingle")).over(Window.partitionBy("id"))
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("home.weight") / tile_weight))
-    return entries.withColumn("home", home).select("id", "size", "shingle", F.xxhash64("home", part).alias("tile"))
+    """The entries of columns whose nodes are not all ``united``, with their node's ``tile`` and its ``family``.
+
+    A crowd is one family of tiles. Any other tile is its own, and the nodes of a heavy column are split over several.
+    """
+    is_loose, weight = F.col("n_united") < CROWD_ROWS, F.col("size") + ROW_WEIGHT
+    totals = {"weight": F.sum(F.when(is_loose, weight)), "is_open": F.min("united") < F.max("united")}
+    homed = with_group_totals(entries, ["shingle"], ["id"], totals, having="is_open").withColumn(
+        "home", F.max(F.struct("weight", "shingle")).over(Window.partitionBy("id"))
+    )
+    by_home = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.ceil(F.col("home.weight") / tile_weight)))
+    by_crowd = F.xxhash64("united", F.pmod(F.xxhash64("id"), F.ceil(F.col("n_united") * weight / tile_weight)))
+    tile, family = (F.when(is_loose, by_home).otherwise(in_crowd) for in_crowd in (by_crowd, F.col("united")))
+    return homed.select("id", "size", "shingle", "reach", "united", tile.alias("tile"), family.alias("family"))
 
 
-def _tile_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each node with every ``other`` tile, its own included, in which it may have a link."""
-    tiles = entries.groupBy("shingle", F.col("tile").alias("other")).agg(
-        F.min("size").alias("least"), F.max("size").alias("most"), F.count("*").alias("n")
+def _tile_pairs(entries: DataFrame) -> DataFrame:
+    """Each node with every ``other`` tile, its own included, in which it may have a link that unites anything."""
+    facts = "min(size) AS least", "max(reach) AS farthest", "min(united) AS first", "max(united) AS last"
+    families = entries.groupBy("shingle", "family").agg(*map(F.expr, facts), F.collect_set("tile").alias("tiles"))
+    met = salted_lookup(entries, families.drop("family"), ["shingle"], ["id"], "inner")
+    possible = met.where("(first != united OR last != united) AND least <= reach AND size <= farthest")
+    return possible.select("id", "tile", F.explode("tiles").alias("other")).distinct()
+
+
+def _multiplied(work: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The findings from each node of ``work`` against its ``other`` tile."""
+    operands = work.join(nodes.select("id", "copies", "shingles"), "id").select(
+        "*", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second")
     )
-    above, below = threshold.numerator, threshold.denominator
-    possible = f"(tile != other OR n > 1) AND size * {above} <= most * {below} AND least * {above} <= size * {below}"
-    met = salted_lookup(entries, tiles, ["shingle"], ["id"], "inner")
-    return met.where(possible).select("id", "tile", "other").distinct()
+    multiply = group_function(work.sparkSession, partial(_multiply_tiles, threshold), FINDINGS)
+    return operands.groupBy("first", "second").applyInArrow(multiply, FINDINGS)
 
 
 class _RowBlock:

@@ -24,6 +24,5 @@ WITH RECURSIVE split AS (
     UNION SELECT b, reaches FROM reached JOIN links ON a = doc_id WHERE reaches < b
 )
 SELECT doc_id, n_shingles,
-       (SELECT min(reaches) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+       (SELECT min(reaches) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes

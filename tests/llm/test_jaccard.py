@@ -3,15 +3,17 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from citymart.llm import jaccard
 from citymart.llm.jaccard import drop_near_duplicates, jaccard_join, shingle_components
-from tests.llm.texts import ODD_TEXTS, components, corpus, edited, prose, with_clashes, words_of
+from tests.llm.texts import COLLIDING_WORDS, ODD_TEXTS, components, corpus, edited, prose, with_clashes, words_of
 from tests.support import bag, rows
 
 TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def brute_force(records, size: int, percent: int) -> dict:
+def brute_force(records, size: int, percent: int, count_links: bool = False) -> dict:
     sets = defaultdict(set)
     for doc_id, text in records:
         words = words_of((text or "").translate(TO_LOWER))
@@ -22,19 +24,21 @@ def brute_force(records, size: int, percent: int) -> dict:
         if 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
             links.append((a, b))
     degrees, groups = Counter(end for link in links for end in link), components(sets, links)
-    return {(doc_id, len(sets[doc_id]), groups[doc_id], degrees[doc_id]): 1 for doc_id in sets}
+    return {(doc_id, len(sets[doc_id]), groups[doc_id], degrees[doc_id])[: 3 + count_links]: 1 for doc_id in sets}
 
 
+@pytest.mark.parametrize("count_links", [False, True])
 @pytest.mark.parametrize(
     ("size", "percent", "options"), [(3, 90, {}), (5, 80, {"block_bytes": 40_000, "tile_weight": 6000})]
 )
-def test_equal_to_brute_force_on_groups_chains_and_shared_passages(spark, size, percent, options):
+def test_equal_to_brute_force_on_groups_chains_and_shared_passages(spark, size, percent, options, count_links):
     base, passage, long_text = prose(200, 1), prose(60, 2), prose(6000, 3)
     chain = [prose(150, 4)]
     for step in range(25):
         chain.append(edited(chain[-1], 2, step))
     texts = [
-        *(edited(base, seed % 5, seed) for seed in range(120)),
+        *(edited(base, seed % 5, seed) for seed in range(300)),
+        *(edited(base, 3 + seed % 9, seed) for seed in range(300, 340)),
         *(f"{passage} {prose(seed % 12, 100 + seed)}" for seed in range(60)),
         *(prose(1 + seed % 9, 200 + seed, vocabulary=2) for seed in range(80)),
         *(edited(long_text, edits, edits) for edits in (0, 30, 100, 110, 130, 600)),
@@ -42,8 +46,24 @@ def test_equal_to_brute_force_on_groups_chains_and_shared_passages(spark, size,
         base.upper().replace(" ", "\n"),
     ]
     records = [((number * 37) % 1009 - 500, text) for number, text in enumerate(texts)]
-    found = jaccard_join(corpus(spark, records), size, percent / 100, **options)
-    assert rows(found) == brute_force(records, size, percent)
+    found = jaccard_join(corpus(spark, records), size, percent / 100, count_links=count_links, **options)
+    assert rows(found) == brute_force(records, size, percent, count_links)
+
+
+def test_the_work_on_a_group_of_near_copies_grows_in_step_with_it(spark, monkeypatch):
+    compared, multiplied, base = [], jaccard._multiplied, prose(200, 1)
+
+    def count_pairs(work, *others):
+        tasks = work.groupBy(F.least("tile", "other"), F.greatest("tile", "other")).count().collect()
+        compared[-1] += sum(n_rows**2 for *_, n_rows in tasks)
+        return multiplied(work, *others)
+
+    monkeypatch.setattr(jaccard, "_multiplied", count_pairs)
+    for n_copies in (2000, 8000):
+        compared.append(0)
+        found = jaccard_join(corpus(spark, [edited(base, 1 + seed % 2, seed) for seed in range(n_copies)]))
+        assert rows(found, "component_id") == {(0,): n_copies}
+    assert compared[1] < 5 * compared[0]
 
 
 def test_the_query_equals_brute_force(spark, given, documents):
@@ -55,9 +75,10 @@ def test_the_threshold_itself_links_and_odd_rows_are_defined(spark):
         *enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS, 20), (50, "p q"), (50, "q r"), (51, "p q r"), (60, "É"), (61, "é")
     ]
     odd += [(70, "a b c d e f g h i j"), (71, "a b c d e f g h i"), (72, "c d e f g h i j")]
+    odd += enumerate(COLLIDING_WORDS, 80)
     docs = with_clashes(corpus(spark, [*odd, (None, "a")]), "id", "size", "component_id")
-    found = rows(jaccard_join(docs, shingle_words=1, min_similarity=0.9))
-    assert found == brute_force(odd, 1, 90)
+    found = rows(jaccard_join(docs, shingle_words=1, min_similarity=0.9, count_links=True))
+    assert found == brute_force(odd, 1, 90, count_links=True)
     assert {(71, 9, 70, 1), (72, 8, 72, 0), (51, 3, 50, 1), (21, 0, 21, 0)} <= set(found)
 
 
