@@ -3,13 +3,14 @@
 Every window of k words is an edge, from its first k - 1 words to its last k - 1. A repeated passage is a
 path of repeated edges, and it does not branch as long as the same places in the corpus run through it.
 
-1. Windows that hold no repeated minimizer cannot repeat, so only the others become edges.
+1. Windows that hold no repeated minimizer cannot repeat, so only the others become edges. Equal texts repeat
+   each other whole, and one of them stands for all.
 2. Every word gets a *place*, a coordinate that is unique in the corpus. An edge is entered at the places
    where it occurs, and left one place further on.
 3. A join of exits to entries finds the edges that continue one another. What has no predecessor is the
    head of a path, what has no successor is its tail, and their first places give its length.
 4. Every occurrence of a head starts a span of that length. The spans are cut from the texts at these
-   coordinates and compared, so that a collision of window hashes removes nothing.
+   coordinates and compared, and window by window where they differ, so a collision of hashes changes nothing.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from citymart.llm.corpus import Columns, column, map_batches, map_slices, offsets_of, read_corpus_table
-from citymart.llm.words import WHITESPACE, Words, mix
+from citymart.llm.words import WHITESPACE, Words
 from citymart.operators.skew import each_salt, salt, salt_mask, with_group_totals
 from citymart.scratch import Store, materialize, workspace
 
@@ -33,6 +34,10 @@ WINDOW_WORDS = 35
 # The low bits of a place count within a partition, and the high bits number the partition.
 PLACE_BITS = 40
 
+# What identifies a row: its id, and a hash of its text.
+_ROW = ["key", "mark"]
+_ALL_WORDS = 2**31 - 1
+
 
 def remove_repeats(
     docs: DataFrame, window: int = WINDOW_WORDS, doc_id: str = "doc_id", text: str = "text", counts: bool = True
@@ -45,28 +50,22 @@ def remove_repeats(
     replacing any of those names.
 
     Every row is a text of its own, whether or not its id is null or repeated, so repeated rows repeat each
-    other. A null text stays null and has no words. An empty table gives no rows.
+    other. A null text stays null and has no words, and one of any length is taken whole. An empty table gives
+    no rows. Only the spans are stored; the result applies them to ``docs`` as it is read.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
     added = ["n_words", "n_removed"] if counts else []
     names = [name for name in docs.columns if name.lower() not in added]
     slots = ["text" if name == text else f"column_{place}" for place, name in enumerate(names)]
-    key = F.coalesce(column(doc_id).cast("long"), F.xxhash64(column(text)))
-    rows = docs.select(*(column(name).alias(slot) for name, slot in zip(names, slots)), key.alias("key"))
-    # The result is read from this table, so it outlives the workspace.
-    placed = materialize(_with_places(rows.join(_repeated_minimizers(rows, window), "key", "left").drop("key")))
-    suspects = placed.where("minimizers IS NOT NULL")
+    mark = F.xxhash64(column(text))
+    identity = F.coalesce(column(doc_id).cast("long"), mark).alias("key"), mark.alias("mark")
+    rows = docs.select(*(column(name).alias(slot) for name, slot in zip(names, slots)), *identity)
     with workspace(docs.sparkSession, "repeats") as store:
-        windows = map_slices(
-            suspects.select("base", "text", "minimizers"), partial(_windows, window), "edge long, base long, start int"
-        )
-        spans = _verified(_spans(windows, _paths(windows, window, store)), suspects, store)
-        spans = materialize(spans.groupBy("base").agg(F.collect_list(F.struct("start", "words")).alias("spans")))
-    untouched = placed.where("minimizers IS NULL").select(*slots, F.lit(None).cast(spans.schema["spans"].dataType))
-    marked = suspects.join(spans, "base", "left").select(*slots, "spans").union(untouched)
+        spans = materialize(_repeated_spans(rows.select(*_ROW, "text"), window, store))
     schema = StructType([*rows.select(*slots).schema, *(StructField(name, LongType()) for name in added)])
-    return map_slices(marked, _cut, schema).toDF(*names, *added)
+    marked = rows.join(spans, _ROW, "left").select(*slots, "spans")
+    return map_slices(marked, partial(_cut, window), schema).toDF(*names, *added)
 
 
 def repeated_span_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,13 +75,26 @@ def repeated_span_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
-def _repeated_minimizers(rows: DataFrame, window: int) -> DataFrame:
-    """For each ``key``, the words at which a minimizer starts that occurs twice in the corpus."""
-    found = map_slices(
-        rows.select("key", "text"), partial(_minimizers, window), "hash long, key long, start int, seen boolean"
+def _repeated_spans(texts: DataFrame, window: int, store: Store) -> DataFrame:
+    """The ``spans`` to remove from each row that has any."""
+    digests = store(texts.where("text IS NOT NULL").select(*_ROW, F.unhex(F.sha2("text", 256)).alias("digest")))
+    totals = {"copies": F.count("*"), "first": F.min("key")}
+    rows = store(with_group_totals(digests, ["digest"], ["key"], totals).drop("digest").distinct())
+    wanted = rows.where("key = first").select(*_ROW).join(store(_repeated_minimizers(texts, window)), "key")
+    suspects = store(_with_places(texts.join(wanted, _ROW)))
+    windows = map_slices(
+        suspects.select("base", "text", "minimizers"), partial(_windows, window), "edge long, base long, start int"
     )
-    # A slice sends each hash once, so a passage that a third of all texts share makes no large group.
-    repeated = found.withColumn("n", F.count("*").over(Window.partitionBy("hash"))).where("seen OR n > 1")
+    found = _verified(_spans(windows, _paths(windows, window, store)), suspects, window, store)
+    whole = rows.where("copies > 1").select(*_ROW, F.lit(0), F.lit(_ALL_WORDS))
+    spans = found.join(suspects.select("base", *_ROW), "base").select(*_ROW, "start", "words").union(whole)
+    return spans.groupBy(*_ROW).agg(F.collect_set(F.struct("start", "words")).alias("spans"))
+
+
+def _repeated_minimizers(texts: DataFrame, window: int) -> DataFrame:
+    """For each ``key``, the words at which a minimizer starts that occurs twice in the corpus."""
+    found = map_slices(texts.select("key", "text"), partial(_minimizers, window), "hash long, key long, start int")
+    repeated = with_group_totals(found, ["hash"], ["key"], {"n": F.count("*")}, having="n > 1")
     return repeated.groupBy("key").agg(F.collect_set("start").alias("minimizers"))
 
 
@@ -101,20 +113,21 @@ def _with_places(rows: DataFrame) -> DataFrame:
 
 def _paths(windows: DataFrame, window: int, store: Store) -> DataFrame:
     """The head ``edge`` of each repeated path without branches, the path's ``words``, and the head's ``salts``."""
-    occurrences = windows.select("edge", (F.col("base") + F.col("start")).alias("place"))
+    occurrences = windows.select("edge", "base", (F.col("base") + F.col("start")).alias("place"))
     counted = occurrences.withColumn("salt", salt(["place"])).groupBy("edge").agg(
         F.count("*").alias("n"),
+        F.min("base").alias("base"),
         F.min("place").alias("first"),
         F.bit_xor(F.xxhash64("place")).alias("entry"),
         F.bit_xor(F.xxhash64(F.col("place") + 1)).alias("exit"),
         salt_mask("salt").alias("salts"),
     )
     edges = store(counted.where("n > 1").drop("n"))
-    entering = edges.select("first", F.col("entry").alias("joint"), "edge", "salts")
-    leaving = edges.select((F.col("first") + 1).alias("first"), F.col("exit").alias("joint"), F.lit(True).alias("left"))
-    ends = entering.join(leaving, ["first", "joint"], "full").where("edge IS NULL OR left IS NULL")
+    entering = edges.selectExpr("base", "first", "entry AS joint", "edge", "salts")
+    leaving = edges.selectExpr("base", "first + 1 AS first", "exit AS joint", "true AS is_left")
+    ends = entering.join(leaving, ["base", "first", "joint"], "full").where("edge IS NULL OR is_left IS NULL")
     # A path lies within one text, so the next end after a head is the place just beyond its own tail.
-    along = Window.partitionBy(F.shiftright("first", PLACE_BITS)).orderBy("first", F.col("edge").isNotNull())
+    along = Window.partitionBy("base").orderBy("first", F.col("edge").isNotNull())
     words = (F.lead("first").over(along) - F.col("first") + window - 1).cast("int")
     return store(ends.select("edge", words.alias("words"), "salts").where("edge IS NOT NULL"))
 
@@ -122,16 +135,27 @@ def _paths(windows: DataFrame, window: int, store: Store) -> DataFrame:
 def _spans(windows: DataFrame, paths: DataFrame) -> DataFrame:
     heads = paths.select("edge", "words", each_salt("salts").alias("salt"))
     salted = windows.withColumn("salt", salt(["base + start"]))
-    return salted.join(heads, ["edge", "salt"]).select("base", "start", "words")
+    return salted.join(heads, ["edge", "salt"]).select("base", "start", "words", "edge")
 
 
-def _verified(spans: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
-    """The spans whose words, cut from the source, equal those of another span."""
-    by_text = store(spans.groupBy("base").agg(F.collect_list(F.struct("start", "words")).alias("spans")))
-    cut = map_slices(
-        texts.select("base", "text").join(by_text, "base"), _digests, "base long, start int, words int, digest binary"
-    )
-    return with_group_totals(store(cut), ["digest"], ["base", "start"], {"n": F.count("*")}, having="n > 1")
+def _verified(spans: DataFrame, texts: DataFrame, window: int, store: Store) -> DataFrame:
+    """The spans whose words equal those of another; for a path whose spans differ, its windows that do."""
+    cut = _cut_from_source(spans, texts, store)
+    variety = cut.groupBy("edge").agg(F.expr("min(digest) < max(digest) AS differs"))
+    doubtful = store(variety.where("differs").select("edge"))
+    if doubtful.isEmpty():
+        return cut
+    each_window = "base", f"explode(sequence(start, start + words - {window})) AS start", f"{window} AS words", "edge"
+    windows = _cut_from_source(cut.join(doubtful, "edge").selectExpr(*each_window), texts, store)
+    confirmed = with_group_totals(windows, ["digest"], ["base", "start"], {"n": F.count("*")}, having="n > 1")
+    return cut.join(doubtful, "edge", "anti").unionByName(confirmed.drop("n"))
+
+
+def _cut_from_source(spans: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """The spans, each with a ``digest`` of the words at its coordinates."""
+    by_text = store(spans.groupBy("base").agg(F.collect_list(F.struct("start", "words", "edge")).alias("spans")))
+    joined = texts.select("base", "text").join(by_text, "base")
+    return store(map_slices(joined, _digests, "base long, start int, words int, edge long, digest binary"))
 
 
 def _minimizer_shape(window: int) -> tuple[int, int]:
@@ -157,12 +181,8 @@ def _minimizers(window: int, batch: pa.RecordBatch) -> Columns:
     least[starts + width - 1] = _sliding(np.minimum, hashes, width)[starts]
     chosen = np.flatnonzero(_sliding(np.maximum, least, width) == hashes)
     rows = words.rows[chosen]
-    keys, offsets = batch["key"].to_numpy()[rows], chosen - words.bounds[rows]
-    _, firsts, groups, counts = np.unique(hashes[chosen], return_index=True, return_inverse=True, return_counts=True)
-    # Further occurrences in the slice are known to repeat, and travel under an even number of their own.
-    sent = mix(mix(keys.view(np.uint64)) + offsets.view(np.uint64)) & ~np.uint64(1)
-    sent[firsts] = hashes[chosen[firsts]]
-    return {"hash": sent.view(np.int64), "key": keys, "start": offsets.astype(np.int32), "seen": counts[groups] > 1}
+    offsets = (chosen - words.bounds[rows]).astype(np.int32)
+    return {"hash": hashes[chosen].view(np.int64), "key": batch["key"].to_numpy()[rows], "start": offsets}
 
 
 def _covered(n_words: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -190,7 +210,7 @@ def _row_of_each(lists: pa.Array) -> np.ndarray:
 
 def _span_bounds(words: Words, spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, first word and stop of every span."""
-    rows, (starts, lengths) = _row_of_each(spans), (values.to_numpy() for values in spans.flatten().flatten())
+    rows, (starts, lengths, *_) = _row_of_each(spans), (values.to_numpy() for values in spans.flatten().flatten())
     return rows, words.bounds[rows] + starts, np.minimum(words.bounds[rows] + starts + lengths, words.bounds[rows + 1])
 
 
@@ -203,15 +223,19 @@ def _digests(batch: pa.RecordBatch) -> Columns:
         "base": batch["base"].to_numpy()[rows],
         "start": (starts - words.bounds[rows]).astype(np.int32),
         "words": (stops - starts).astype(np.int32),
+        "edge": batch["spans"].flatten().field("edge"),
         "digest": [
             xxhash.xxh3_128_digest(source[a:b]) for a, b in zip(offsets[starts].tolist(), offsets[stops].tolist())
         ],
     }
 
 
-def _cut(batch: pa.RecordBatch) -> Columns:
+def _cut(window: int, batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"])
-    removed = _covered(len(words), *_span_bounds(words, batch["spans"])[1:])
+    _, starts, stops = _span_bounds(words, batch["spans"])
+    # Equal texts that are shorter than a window stay.
+    is_long = stops - starts >= window
+    removed = _covered(len(words), starts[is_long], stops[is_long])
     n_removed = np.diff(offsets_of(removed)[words.bounds])
     texts = batch["text"].cast(pa.large_binary()).to_pylist()
     for row in np.flatnonzero(n_removed):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from citymart.llm import substrings
 from citymart.llm.substrings import remove_repeats, repeated_span_removal
 from citymart.scratch import materialize
-from tests.llm.texts import ODD_TEXTS, corpus, edited, prose, with_clashes, words_of
+from tests.llm.texts import COLLIDING_WORDS, ODD_TEXTS, corpus, edited, prose, with_clashes, words_of
 from tests.support import bag, frame, rows
 
 
@@ -60,10 +60,12 @@ def test_a_passage_compacts_into_one_path_until_it_branches(spark):
     assert rows(paths, "edge", "words") == bag((1, 12), (4, 11))
 
 
-def test_spans_whose_source_words_differ_are_not_confirmed(spark):
-    texts = frame(spark, "base long, text string", [(0, "a b c"), (10, "x a\nb"), (20, "a c")])
-    spans = frame(spark, "base long, start int, words int", [(0, 0, 2), (10, 1, 2), (20, 0, 2)])
-    assert rows(substrings._verified(spans, texts, materialize), "base") == bag((0,), (10,))
+def test_spans_whose_source_words_differ_are_confirmed_only_in_their_equal_windows(spark):
+    texts = frame(spark, "base long, text string", [(0, "a b c"), (10, "x a\nb d"), (20, "a c c"), (30, "p q p q")])
+    paths = [(0, 0, 3, 1), (10, 1, 3, 1), (20, 0, 3, 1), (30, 0, 2, 2), (30, 2, 2, 2)]
+    spans = frame(spark, "base long, start int, words int, edge long", paths)
+    found = substrings._verified(spans, texts, 2, materialize)
+    assert rows(found, "base", "start", "words") == bag((0, 0, 2), (10, 1, 2), (30, 0, 2), (30, 2, 2))
 
 
 def test_the_query_equals_brute_force(spark, given, documents):
@@ -83,7 +85,8 @@ def test_white_space_outside_the_spans_stays(spark):
 def test_odd_rows_and_clashing_columns(spark):
     long_text = prose(300_000, 1)
     records = [*enumerate(ODD_TEXTS), (None, "n o p"), (None, "m n o p"), (50, "r s t"), (50, "r s t"), (50, "u v w x")]
-    records += [(60, long_text), (61, long_text[-200:])]
+    records += [(60, long_text), (61, long_text[-200:]), (62, "too short"), (63, "too short"), (64, "r s t")]
+    records += enumerate((f"{prose(60, 2)} {word}" for word in COLLIDING_WORDS), 70)
     result = remove_repeats(with_clashes(corpus(spark, records), "key", "base", "spans", "n_words"), 3)
     assert result.columns == ["doc_id", "text", "key", "base", "spans", "a.b", "n_words", "n_removed"]
     assert_equals_brute_force(result, records, 3)
