@@ -1,12 +1,16 @@
 """Near-duplicate vectors, found with one small-world graph per shard.
 
-Equal vectors are folded, and each label's others are dealt into shards of bounded size. Every shard is
-queried with every shard of its label, one task per pair. A task first audits its search against brute
-force and widens the beam until the audit passes, then verifies what it finds by cosine in double
-precision. The links are united into components.
+Equal vectors are folded, and each label's others are dealt into shards of bounded size. The task that builds a
+shard's graph also queries it with the shard's own vectors, and further tasks query it with each later shard of its
+label, so a pair is looked for from one end only. A task first audits its search against brute force and widens the
+beam until the audit passes, then verifies what it finds by cosine in double precision. The links are united into
+components.
+
+Few real vectors may have a duplicate, so every audit also has *probes*: vectors of the shard, turned away by the
+widest angle that still links. Those for a shard's own search are planted in its graph like any other node.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,22 +19,29 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citymart.llm.corpus import Columns, binary_parts, column, group_function, map_batches, read_corpus_table
-from citymart.llm.hnsw import BATCH, Graph, pair_products
-from citymart.llm.linking import FINDINGS, findings, fold_copies, links_and_components
+from citymart.llm.corpus import Columns, binary_array, binary_parts, column, map_batches, map_groups, read_corpus_table
+from citymart.llm.hnsw import Graph, pair_products
+from citymart.llm.linking import FINDINGS, fold_copies, links_and_components
+from citymart.operators.components import smallest_reachable
 from citymart.operators.skew import with_group_totals
 from citymart.scratch import materialize, workspace
 
 MIN_COSINE = 0.93
-SHARD_VECTORS = 8192
+# A shard has at most so many vectors, and so many bytes of them in double precision.
+SHARD_VECTORS = 131_072
+SHARD_BYTES = 64 * 1024 * 1024
 MIN_RECALL = 0.98
-FIRST_BEAM = 16
+FIRST_BEAM = 4
 # Queries of each of the audit's two kinds.
 AUDIT_QUERIES = 256
 
 # The search runs in single precision, so it looks slightly below the threshold.
 _MARGIN = 1e-4
-_SHARDS = "scope long, shard long, n_shards long, ids binary, copies binary, vectors binary, links binary"
+_REPORT = f"{FINDINGS}, beam int, recall double"
+# A graph is stored with a row per node, each of which also carries a slice of the graph's links.
+_GRAPH = "scope long, shard long, n_shards long, place int, copies long, unit binary, links binary"
+
+type Audit = tuple[np.ndarray, np.ndarray | None]
 
 
 def embedding_duplicates(
@@ -41,6 +52,7 @@ def embedding_duplicates(
     label: str = "label",
     shard_vectors: int = SHARD_VECTORS,
     min_recall: float = MIN_RECALL,
+    with_audit: bool = False,
 ) -> DataFrame:
     """Each ``vec_id`` with ``n_links``, ``component_id`` (the smallest id that links reach) and ``kept``.
 
@@ -48,6 +60,8 @@ def embedding_duplicates(
     may miss a few above it. A vector that is null, empty or zero, has a null or non-finite component or has
     no label links with nothing. Of rows that share an id, the greatest label and vector count; rows without
     an id are left out. Other columns are ignored, and an empty table gives no rows.
+
+    ``with_audit`` adds the ``widest_beam`` that any search needed and the ``lowest_recall`` that any audit passed with.
     """
     spark = embeddings.sparkSession
     given = embeddings.select(
@@ -64,61 +78,81 @@ def embedding_duplicates(
         usable = rows.where("unit IS NOT NULL")
         members = store(fold_copies(usable))
         nodes = usable.join(members.where("id = node"), "id").select("id", "scope", "unit", "copies")
-        sized = with_group_totals(nodes, ["scope"], ["id"], {"n_shards": F.ceil(F.count("*") / shard_vectors)})
+        n_shards = F.ceil(F.greatest(F.count("*") / shard_vectors, F.sum(F.length("unit")) / SHARD_BYTES))
+        sized = with_group_totals(nodes, ["scope"], ["id"], {"n_shards": n_shards})
         dealt = sized.withColumn("shard", F.pmod(F.xxhash64("id"), "n_shards"))
-        shards = store(_per_group(dealt, ["scope", "shard"], _build_shard, _SHARDS))
-        sides = shards.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))).select(
-            "*", F.least("shard", "other").alias("first"), F.greatest("shard", "other").alias("second")
-        )
-        search = partial(_link_shards, min_cosine, min_recall)
-        found = store(_per_group(sides, ["scope", "first", "second"], search, FINDINGS))
-        summary = links_and_components(rows.select("id"), members, found)
-        return materialize(summary.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept"))
+        build = partial(_build_and_link, min_cosine, min_recall)
+        graphs = store(map_groups(build, f"{_GRAPH}, {_REPORT}", ["scope", "shard"], dealt))
+        reports = graphs.select("node", "n_links", "root", "beam", "recall")
+        if not (split := graphs.where("n_shards > 1")).isEmpty():
+            reports = reports.union(store(_across_shards(split, min_cosine, min_recall)))
+        summary = links_and_components(rows.select("id"), members, reports.where("n_links > 0"))
+        result = summary.selectExpr("id AS vec_id", "n_links", "component_id", "id = component_id AS kept")
+        if with_audit:
+            beam, recall = map(F.lit, reports.agg(F.max("beam"), F.min("recall")).first())
+            result = result.withColumns({"widest_beam": beam.cast("int"), "lowest_recall": recall.cast("double")})
+        return materialize(result)
 
 
 def embedding_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of vectors of one label that a cosine of 0.93 or more links, and the one kept of each."""
-    return embedding_duplicates(read_corpus_table(spark, sf_dir, "embeddings"))
+    return embedding_duplicates(read_corpus_table(spark, sf_dir, "embeddings"), with_audit=True)
 
 
-def audited_beam(graph: Graph, queries: np.ndarray, floor: float, min_recall: float, own: bool) -> int:
-    """The narrowest beam, doubling from :data:`FIRST_BEAM`, whose recall against brute force is high enough.
+def audited_beam(graph: Graph, audits: list[Audit], min_cosine: float, min_recall: float) -> tuple[int, float]:
+    """The narrowest beam, doubling from :data:`FIRST_BEAM`, that passes all ``audits``, and their lowest recall.
 
-    Recall is measured on some of the real queries. As few of those may have a duplicate at all, queries from
-    another shard are joined by probes: nodes of the graph turned away by the widest angle that still links.
+    An audit is some queries, with their nodes if they are the graph's own. At least one must have a pair to find.
     """
-    random = np.random.default_rng(0)
-    sample = random.permutation(len(queries))[:AUDIT_QUERIES]
-    audits = [(queries[sample], sample if own else None)]
-    if not own and graph.vectors.shape[1] > 1:
-        origins = graph.vectors[random.permutation(len(graph.vectors))[:AUDIT_QUERIES]]
-        aside = random.normal(size=origins.shape)
-        aside -= origins * np.einsum("ij,ij->i", aside, origins)[:, None]
-        cosine = min(floor + 2 * _MARGIN, 1)
-        aside *= np.sqrt(1 - cosine**2) / np.linalg.norm(aside, axis=1, keepdims=True)
-        audits.append((cosine * origins + aside, None))
-    beam = FIRST_BEAM
-    for asked, seeds in audits:
-        while beam < len(graph.vectors) and _recall(graph, asked, floor, beam, seeds) < min_recall:
-            beam *= 2
-    return beam
-
-
-def _recall(graph: Graph, queries: np.ndarray, floor: float, beam: int, seeds: np.ndarray | None) -> float:
-    """The mean over queries, so that one dense group cannot hide many missed pairs."""
-    truth = queries.astype(np.float32) @ graph.vectors.T >= floor + _MARGIN / 2
+    truths = [_true_pairs(graph, *audit, min_cosine) for audit in audits]
+    measurable, beam = [(*audit, truth) for audit, truth in zip(audits, truths) if truth.any()], FIRST_BEAM
+    if not measurable:
+        raise ValueError("the audits hold no pair to measure recall on")
+    while True:
+        recall = min(_recall(graph, *audit, min_cosine, beam) for audit in measurable)
+        if recall >= min_recall or beam >= len(graph.vectors):
+            return beam, recall
+        beam *= 2
+
+
+def probes_of(vectors: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Some of the unit ``vectors``, each turned in a random direction until it only just links with its origin."""
+    random = np.random.default_rng(len(vectors))
+    origins = vectors[random.permutation(len(vectors))[:AUDIT_QUERIES]]
+    if origins.shape[1] == 1:
+        return origins
+    aside = random.normal(size=origins.shape)
+    aside -= origins * np.einsum("ij,ij->i", aside, origins)[:, None]
+    return min_cosine * origins + aside * np.sqrt(1 - min_cosine**2) / np.linalg.norm(aside, axis=1, keepdims=True)
+
+
+def _true_pairs(graph: Graph, queries: np.ndarray, seeds: np.ndarray | None, min_cosine: float) -> np.ndarray:
+    truth = queries.astype(np.float32) @ graph.vectors.T >= min_cosine - _MARGIN / 2
     if seeds is not None:
         truth[np.arange(len(queries)), seeds] = False
-    wanted = truth.sum(axis=1)
-    found = (graph.within(queries, floor, beam, seeds) & truth).sum(axis=1)
-    return float((found[wanted > 0] / wanted[wanted > 0]).mean()) if wanted.any() else 1.0
+    return truth
+
+
+def _recall(
+    graph: Graph, queries: np.ndarray, seeds: np.ndarray | None, truth: np.ndarray, min_cosine: float, beam: int
+) -> float:
+    """The mean over queries, so that one dense group cannot hide many missed pairs."""
+    hits, wanted = graph.within(queries, min_cosine - _MARGIN, beam, seeds), truth.sum(axis=1)
+    found = sum(np.bincount(asking, truth[asking, nodes], len(queries)) for asking, nodes in hits)
+    return float((found[wanted > 0] / wanted[wanted > 0]).mean())
 
 
-def _per_group(rows: DataFrame, keys: list[str], function, schema: str) -> DataFrame:
-    """Groups here are costly for their bytes, so their partitions are not left to be merged by size."""
-    spark = rows.sparkSession
-    spread = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
-    return spread.groupBy(*keys).applyInArrow(group_function(spark, function, schema), schema)
+def _across_shards(graphs: DataFrame, min_cosine: float, min_recall: float) -> DataFrame:
+    """The report of each pair of shards, for which the earlier brings its graph and the later only its vectors."""
+    shared = "scope", "node", "copies", "unit"
+    earlier = graphs.where("shard + 1 < n_shards").selectExpr(
+        *shared, "place", "links", "shard AS searched", "explode(sequence(shard + 1, n_shards - 1)) AS asking"
+    )
+    later = graphs.where("shard > 0 AND copies > 0").selectExpr(
+        *shared, "shard AS asking", "explode(sequence(0L, shard - 1)) AS searched"
+    )
+    link = partial(_link_shards, min_cosine, min_recall)
+    return map_groups(link, _REPORT, ["scope", "searched", "asking"], earlier, later)
 
 
 def _normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -139,40 +173,65 @@ def _unit(vector: pa.ListScalar) -> bytes | None:
     return (scaled / np.sqrt(scaled @ scaled) + 0.0).tobytes()
 
 
-def _build_shard(rows: pa.Table) -> Columns:
-    rows = rows.sort_by("id")
-    rows = rows.take(np.random.default_rng(0).permutation(len(rows)))
+def _build_and_link(min_cosine: float, min_recall: float, rows: pa.Table) -> Columns:
+    """A shard's graph, with the report of its own search. A probe is a node with no ``copies``."""
+    ids, copies, vectors = _nodes_of(rows.rename_columns({"id": "node"}).sort_by("node"))
+    probes = probes_of(vectors, min_cosine)
+    order = np.random.default_rng(0).permutation(len(ids) + len(probes))
+    ids, copies = (np.pad(values, (0, len(probes)))[order] for values in (ids, copies))
+    vectors, places = np.vstack([vectors, probes])[order], np.arange(len(order))
+    graph = Graph.build(vectors)
+    audited = np.flatnonzero(copies == 0), _sample(np.flatnonzero(copies))
+    beam, recall = audited_beam(graph, [(vectors[nodes], nodes) for nodes in audited], min_cosine, min_recall)
+    hits = graph.within(vectors, min_cosine - _MARGIN, beam, seeds=places)
+
+    stored = {name: np.full(len(ids), rows[name][0].as_py()) for name in ("scope", "shard", "n_shards")}
+    for name, flat in {"unit": vectors.ravel(), "links": graph.links()}.items():
+        slices = binary_array(flat, np.arange(len(ids) + 1) * len(flat) // len(ids))
+        stored[name] = slices if stored["n_shards"][0] > 1 else pa.nulls(len(ids))
+    return stored | {"place": places, "copies": copies} | _report(ids, copies, vectors, hits, min_cosine, beam, recall)
+
+
+def _link_shards(min_cosine: float, min_recall: float, searched: pa.Table, asking: pa.Table) -> Columns:
+    if not (len(searched) and len(asking)):
+        return dict.fromkeys(("node", "n_links", "root", "beam", "recall"), [])
+    searched, size = searched.sort_by("place"), len(searched)
+    ids, copies, vectors = map(np.concatenate, zip(_nodes_of(searched), _nodes_of(asking.sort_by("node"))))
+    graph, queries = Graph.from_links(vectors[:size], binary_parts(searched["links"], np.int32)[0]), vectors[size:]
+    audits = [(probes_of(vectors[:size], min_cosine), None), (_sample(queries), None)]
+    beam, recall = audited_beam(graph, audits, min_cosine, min_recall)
+    hits = ((size + query, node) for query, node in graph.within(queries, min_cosine - _MARGIN, beam))
+    report = _report(ids, copies, vectors, hits, min_cosine, beam, recall)
+    # The first row stays in any case, to tell of the audit.
+    return {name: values[np.union1d(0, np.flatnonzero(report["n_links"]))] for name, values in report.items()}
+
+
+def _report(
+    ids: np.ndarray,
+    copies: np.ndarray,
+    vectors: np.ndarray,
+    hits: Iterable[tuple[np.ndarray, np.ndarray]],
+    min_cosine: float,
+    beam: int,
+    recall: float,
+) -> Columns:
+    """Verify the hits, each as found from its later end, and sum them up by node as they come."""
+    n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for a, b in hits:
+        is_link = (a > b) & (copies[a] > 0) & (copies[b] > 0)
+        is_link[is_link] = pair_products(vectors, vectors, a[is_link], b[is_link]) >= min_cosine
+        a, b = a[is_link], b[is_link]
+        np.add.at(n_links, np.concatenate([a, b]), np.concatenate([copies[b], copies[a]]))
+        if (roots[a] != roots[b]).any():
+            roots = smallest_reachable(roots[a], roots[b], len(ids))[roots]
+    audit = {"beam": np.full(len(ids), beam), "recall": np.full(len(ids), recall)}
+    return {"node": ids, "n_links": n_links, "root": ids[roots]} | audit
+
+
+def _nodes_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     vectors = binary_parts(rows["unit"], np.float64)[0].reshape(len(rows), -1)
-    parts = {"ids": rows["id"].to_numpy(), "copies": rows["copies"].to_numpy(), "vectors": vectors}
-    parts["links"] = Graph.build(vectors).links()
-    keys = {name: rows[name].slice(0, 1) for name in ("scope", "shard", "n_shards")}
-    return keys | {name: [values.tobytes()] for name, values in parts.items()}
-
-
-def _link_shards(min_cosine: float, min_recall: float, sides: pa.Table) -> Columns:
-    """The links within one shard or between two. Each is looked for from both of its ends."""
-    shards = sides.sort_by("shard").to_pylist()
-    ids, copies = (binary_parts(pa.array([shard[name] for shard in shards]), np.int64)[0] for name in ("ids", "copies"))
-    own = shards[0]["first"] == shards[0]["second"]
-    if len(shards) == 1 and not own:
-        return findings(ids, copies, *np.zeros((2, 0), np.int64))
-    vectors = [np.frombuffer(shard["vectors"]).reshape(len(shard["ids"]) // 8, -1) for shard in shards]
-    graphs = [Graph.from_links(units, np.frombuffer(shard["links"], np.int32)) for units, shard in zip(vectors, shards)]
-    search = partial(_search_all, min_cosine - _MARGIN, min_recall, own)
-    found = search(graphs[-1], vectors[0])
-    found = np.triu(found | found.T, 1) if own else found | search(graphs[0], vectors[1]).T
-    offset, reports = 0 if own else len(vectors[0]), []
-    for start in range(0, len(found), BATCH):
-        a, b = np.nonzero(found[start : start + BATCH])
-        verified = pair_products(vectors[0], vectors[-1], a + start, b) >= min_cosine
-        reports.append(findings(ids, copies, a[verified] + start, b[verified] + offset))
-    return {name: np.concatenate([report[name] for report in reports]) for name in reports[0]}
-
-
-def _search_all(floor: float, min_recall: float, own: bool, graph: Graph, queries: np.ndarray) -> np.ndarray:
-    beam = audited_beam(graph, queries, floor, min_recall, own)
-    found = np.empty((len(queries), len(graph.vectors)), bool)
-    for start in range(0, len(queries), BATCH):
-        rows = np.arange(start, min(start + BATCH, len(queries)))
-        found[rows] = graph.within(queries[rows], floor, beam, rows if own else None)
-    return found
+    return rows["node"].to_numpy(), rows["copies"].to_numpy(), vectors
+
+
+def _sample(values: np.ndarray) -> np.ndarray:
+    return values[np.random.default_rng(0).permutation(len(values))[:AUDIT_QUERIES]]

@@ -4,6 +4,9 @@ Nodes are inserted and searched for in batches, so that each step of a beam sear
 operation over many queries.
 """
 
+from collections.abc import Iterator
+from functools import cached_property
+
 import numpy as np
 
 from citymart.llm.corpus import offsets_of, ranges
@@ -24,6 +27,7 @@ class Graph:
 
     def __init__(self, vectors: np.ndarray, layers: list[np.ndarray]):
         self.vectors, self.layers = vectors.astype(np.float32), layers
+        self._visits, self._stamp = np.zeros((BATCH, len(vectors) + 1), np.uint8), 0
 
     @classmethod
     def build(cls, vectors: np.ndarray) -> "Graph":
@@ -46,70 +50,89 @@ class Graph:
     def links(self) -> np.ndarray:
         return np.concatenate([layer.ravel() for layer in self.layers])
 
-    def within(self, queries: np.ndarray, floor: float, beam: int, seeds: np.ndarray | None = None) -> np.ndarray:
-        """A mask of the nodes found with a similarity of ``floor`` or more to each query.
+    def within(
+        self, queries: np.ndarray, floor: float, beam: int, seeds: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a query and a node found with a similarity of ``floor`` or more, each once, in bounded lists.
 
         A beam search finds some, and from those the search spreads for as long as it meets more, so a dense
-        group is not limited by the beam. ``seeds`` gives each query a further node to start from. A beam as
-        wide as the graph visits every node.
+        group is not limited by the beam. ``seeds`` gives each query a node to start from, in place of the descent
+        through the layers. A beam as wide as the graph visits every node.
         """
-        queries = queries.astype(np.float32)
-        if beam >= len(self.vectors):
-            return queries @ self.vectors.T >= floor
+        for start in range(0, len(queries), BATCH):
+            batch = queries[start : start + BATCH].astype(np.float32)
+            if beam >= len(self.vectors):
+                hits = (np.nonzero(query @ self.vectors.T >= floor) for query in batch[:, None])
+                yield from ((start + place + asking, nodes) for place, (asking, nodes) in enumerate(hits))
+                continue
+            entries = self._descend(batch) if seeds is None else seeds[start : start + BATCH, None]
+            nodes, similarities = self._beam_search(self.layers[0], batch, entries, beam)
+            asking, places = np.nonzero(similarities >= floor)
+            for asking, nodes in self._spread(batch, asking, nodes[asking, places], floor):
+                yield start + asking, nodes
+
+    def _descend(self, queries: np.ndarray) -> np.ndarray:
         entries = np.zeros((len(queries), 1), np.int32)
         for layer in self.layers[:0:-1]:
             entries = self._beam_search(layer, queries, entries, 1)[0]
-        if seeds is not None:
-            entries = np.column_stack([entries, np.where(seeds == entries[:, 0], -1, seeds)])
-        nodes, similarities = self._beam_search(self.layers[0], queries, entries, beam)
-        asking, places = np.nonzero(similarities >= floor)
-        return self._spread(queries, asking, nodes[asking, places], floor)
+        return entries
 
     def _similarities(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return np.where(nodes >= 0, (self.vectors[nodes] @ queries[:, :, None])[:, :, 0], -np.inf)
+        return np.where(nodes >= 0, (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0], -np.inf)
+
+    def _fresh_visits(self) -> tuple[np.ndarray, int, int]:
+        """A flat table of queries by nodes, its width, and a stamp that is not in it, which saves clearing it."""
+        self._stamp = self._stamp % 255 + 1
+        if self._stamp == 255:
+            self._visits[:] = 0
+        return self._visits.ravel(), self._visits.shape[1], self._stamp
 
     def _beam_search(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``beam`` nodes that each query reaches from its ``entries``, and their similarities."""
-        padding = np.full((len(queries), max(beam - entries.shape[1], 0)), -1, np.int32)
-        nodes = np.column_stack([entries, padding])
-        similarities, is_open = self._similarities(queries, nodes), nodes >= 0
-        # The last column stands for the padding, which counts as visited.
-        visited = np.zeros((len(queries), len(layer) + 1), bool)
-        visited[np.arange(len(queries))[:, None], nodes] = visited[:, -1] = True
+        """The best ``beam`` nodes that each query reaches from its entry, and their similarities."""
+        nodes, similarities = np.full((len(queries), beam), -1), np.full((len(queries), beam), -np.inf, np.float32)
+        nodes[:, :1], similarities[:, :1] = entries, self._similarities(queries, entries)
+        is_open, (visits, width, stamp) = nodes >= 0, self._fresh_visits()
+        visits[np.arange(len(queries)) * width + nodes[:, 0]] = stamp
         while len(active := np.flatnonzero(is_open.any(axis=1))):
             best = np.where(is_open[active], similarities[active], -np.inf).argmax(axis=1)
             is_open[active, best] = False
             met = layer[nodes[active, best]]
-            met = np.where(visited[active[:, None], met], -1, met)
-            visited[active[:, None], met] = True
-            pooled = np.column_stack([similarities[active], self._similarities(queries[active], met)])
-            kept = np.arange(len(active))[:, None], np.argpartition(-pooled, nodes.shape[1] - 1)[:, : nodes.shape[1]]
-            similarities[active] = pooled[kept]
-            nodes[active] = np.column_stack([nodes[active], met])[kept]
-            is_open[active] = np.column_stack([is_open[active], met >= 0])[kept]
+            # The padding, -1, falls on the table's spare column.
+            cells = active[:, None] * width + met
+            met, visits[cells] = np.where(visits.take(cells) == stamp, -1, met), stamp
+            pooled = np.hstack([similarities[active], self._similarities(queries[active], met)])
+            kept = np.argpartition(-pooled, beam - 1)[:, :beam] + pooled.shape[1] * np.arange(len(active))[:, None]
+            similarities[active] = pooled.take(kept)
+            nodes[active] = np.hstack([nodes[active], met]).take(kept)
+            is_open[active] = np.hstack([is_open[active], met >= 0]).take(kept)
         return nodes, similarities
 
-    def _spread(self, queries: np.ndarray, asking: np.ndarray, nodes: np.ndarray, floor: float) -> np.ndarray:
-        """Follow the bottom layer's links in both directions from each query's hits."""
+    @cached_property
+    def _both_ways(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each node's neighbours begin, and all of them, with the bottom layer's links in both directions."""
         size, (sources, slots) = len(self.vectors), np.nonzero(self.layers[0] >= 0)
         targets = self.layers[0][sources, slots].astype(np.int64)
         both = sorted_distinct(np.concatenate([sources * size + targets, targets * size + sources]))
-        offsets, neighbours = np.searchsorted(both, np.arange(size + 1) * size), both % size
-        hits, visited = np.zeros((2, len(queries), size), bool)
-        hits[asking, nodes] = visited[asking, nodes] = True
-        waiting, step = asking * size + nodes, 64 * BATCH
-        while len(waiting):
-            (asking, nodes), waiting = np.divmod(waiting[:step], size), waiting[step:]
+        return np.searchsorted(both, np.arange(size + 1) * size), both % size
+
+    def _spread(
+        self, queries: np.ndarray, asking: np.ndarray, nodes: np.ndarray, floor: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The given hits, and all others that links lead to from hit to hit."""
+        (offsets, neighbours), (visits, width, stamp) = self._both_ways, self._fresh_visits()
+        waiting, step = [asking * width + nodes], 64 * BATCH
+        visits[waiting[0]] = stamp
+        while waiting:
+            asking, nodes = np.divmod(waiting.pop(), width)
+            yield asking, nodes
             degrees = offsets[nodes + 1] - offsets[nodes]
-            met = np.repeat(asking * size, degrees) + neighbours[ranges(offsets[nodes], degrees)]
-            met = sorted_distinct(met[~visited.ravel()[met]])
-            visited.ravel()[met] = True
-            near = met[pair_products(queries, self.vectors, *np.divmod(met, size)) >= floor]
-            hits.ravel()[near] = True
-            waiting = np.concatenate([waiting, near])
-        return hits
+            met = np.repeat(asking * width, degrees) + neighbours[ranges(offsets[nodes], degrees)]
+            met = sorted_distinct(met[visits[met] != stamp])
+            visits[met] = stamp
+            near = met[pair_products(queries, self.vectors, *np.divmod(met, width)) >= floor]
+            waiting += [near[start : start + step] for start in range(0, len(near), step)]
 
     def _insert(self, batch: np.ndarray) -> None:
         queries, entries = self.vectors[batch], np.zeros((len(batch), 1), np.int32)

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from citymart.llm.embedding_dedup import FIRST_BEAM, audited_beam, embedding_components, embedding_duplicates
+from citymart.llm.embedding_dedup import FIRST_BEAM, audited_beam, embedding_components, embedding_duplicates, probes_of
 from citymart.llm.hnsw import Graph
 from tests.llm.texts import components, with_clashes
 from tests.support import bag, frame, rows
@@ -19,16 +19,27 @@ def brute_force(vectors: np.ndarray, labels: np.ndarray, floor: float) -> tuple[
     return linked.sum(axis=1), components(range(len(labels)), np.argwhere(np.triu(linked)).tolist())
 
 
-@pytest.mark.parametrize(("floor", "noise", "narrowest"), [(0.93, 0.33, FIRST_BEAM), (0.6, 1.1, 2 * FIRST_BEAM)])
+@pytest.mark.parametrize(("floor", "noise", "narrowest"), [(0.93, 0.33, 2 * FIRST_BEAM), (0.6, 1.1, 8 * FIRST_BEAM)])
 def test_the_beam_widens_until_queries_at_the_threshold_are_found(floor, noise, narrowest):
     random = np.random.default_rng(1)
     vectors = unit(random.normal(size=(4000, 64)))
     graph = Graph.from_links(vectors, Graph.build(vectors).links())
     queries = unit(vectors[-500:] + noise * unit(random.normal(size=(500, 64))))
-    beam = audited_beam(graph, queries, floor, 0.98, own=False)
+    beam, recall = audited_beam(graph, [(probes_of(vectors, floor), None)], floor, 0.98)
     truth = queries @ vectors.T >= floor
-    assert narrowest <= beam < 1000
-    assert (graph.within(queries, floor - 1e-4, beam) & truth).sum() >= 0.95 * truth.sum() > 400
+    assert narrowest <= beam < 1000 and recall >= 0.98
+    assert sum(truth[pairs].sum() for pairs in graph.within(queries, floor - 1e-4, beam)) >= 0.95 * truth.sum() > 400
+
+
+def test_no_audit_passes_without_a_pair_to_find():
+    with pytest.raises(ValueError, match="no pair"):
+        audited_beam(Graph.build(np.eye(20)), [(np.eye(20), np.arange(20))], 0.93, 0.98)
+
+
+def test_a_pair_at_the_threshold_links(spark):
+    records = [(1, [1.0, 0, 0, 0], 1), (2, [1.0, 1, 1, 1], 1), (3, [1.0, -1, -1, -1.000001], 1)]
+    found = embedding_duplicates(frame(spark, EMBEDDINGS, records), min_cosine=0.5, with_audit=True)
+    assert rows(found, "vec_id", "component_id", "lowest_recall") == bag((1, 1, 1.0), (2, 1, 1.0), (3, 3, 1.0))
 
 
 @pytest.mark.parametrize("shard_vectors", [8192, 400])

@@ -51,4 +51,5 @@ def test_query_equals_its_sql(spark, archives, odd_corpus, query, tables):
     for name in TABLES:
         database.read_parquet(table_path(folder, name)).create_view(name)
     result, expected = query(spark, folder), database.sql(crosscheck_sql(query.__name__))
-    assert result.columns == expected.columns and rows(result) == Counter(expected.fetchall())
+    stated = result.drop("widest_beam", "lowest_recall")
+    assert stated.columns == expected.columns and rows(stated) == Counter(expected.fetchall())
