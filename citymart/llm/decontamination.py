@@ -98,7 +98,10 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each document, whether it contains benchmark items, how many, and the one it contains most fully."""
+    """For each document, whether it contains benchmark items, how many, and the one it contains most fully.
+
+    Of items that it contains equally fully, that is the one with the smallest id.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     matches = find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"))
     by_doc = matches.groupBy("doc_id").agg(

@@ -48,7 +48,8 @@ def encode_pieces(
 
     ``ids`` holds little-endian unsigned 32-bit integers, from the begin id to the end id. Every row is
     encoded whole and on its own, so repeated rows stay and other columns may be null. A null text counts
-    as empty and gives those two ids. Input columns named like the results are replaced.
+    as empty and gives those two ids. Input columns named like the results are replaced, and an empty table
+    gives no rows.
     """
     schema = "n_tokens long, ids binary" + (", decoded string" if decoded else "")
     return derive_columns(docs, text, partial(_encode, read_tokenizer(model_path), decoded, audit_every), schema, keep)

@@ -93,7 +93,10 @@ def write_shards(
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's place in 24 shards, and its shard once a 25th is added."""
+    """Each document's place in 24 shards, and its shard once a 25th is added.
+
+    A text of any length is measured whole and plays no part in the placing. A null text counts as empty.
+    """
     layout = regular_layout(SHARDS)
     sized = read_corpus_table(spark, sf_dir, "documents").select(
         "doc_id",

@@ -29,6 +29,7 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text", keep: Seq
     The pieces and scores of the SentencePiece model at ``model_path`` are read as a unigram vocabulary,
     whatever they were trained for. Every row is counted whole and on its own, so repeated rows stay and
     other columns may be null. A null or empty text has 0 tokens. An input column ``n_tokens`` is replaced.
+    An empty table gives no rows.
     """
     return derive_columns(docs, text, partial(_count, read_tokenizer(model_path)), "n_tokens long", keep)
 

@@ -1,3 +1,5 @@
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +11,7 @@ from citymart.llm.labellers import PROSE, vote
 from citymart.llm.words import Words
 from citymart.scratch import materialize
 from tests.llm.texts import corpus, edited, with_clashes, words_of
-from tests.support import frame, rows
+from tests.support import bag, frame, rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -31,6 +33,7 @@ def test_each_stage_catches_its_own_cases_and_nothing_else(spark, given, clean,
         110: clean[0], 111: edited(clean[1], 2, 1),
         120: f"{clean[-3]}\n{passage}", 121: f"{passage}\n{clean[-4]}", 122: passage,
         130: f"{clean[-5]} {item}",
+        140: " ".join(Random(1).choices(" ".join(clean).split(), k=800_000)),
     }
     texts = dict(enumerate(clean[:-5])) | planted
     records = [(doc_id, text, None, None, text and len(text) or 0) for doc_id, text in texts.items()]
@@ -47,6 +50,13 @@ def test_each_stage_catches_its_own_cases_and_nothing_else(spark, given, clean,
     assert all(library.decode(np.frombuffer(row.ids, "<u4").tolist()) == final[row.doc_id] for row in encoded)
 
 
+def test_the_last_stage_keeps_rows_without_text_and_columns_named_like_its_own(spark, given):
+    docs = with_clashes(corpus(spark, [(1, None), (None, ""), (1, None)]), "ids", "input_ids", "N_TOKENS")
+    encoded = corpus_pipeline.encode(spark, docs, given)
+    assert encoded.columns == ["doc_id", "input_input_ids", "input_ids", "input_N_TOKENS", "a.b", "n_tokens", "ids"]
+    assert rows(encoded, "doc_id", "input_input_ids", "n_tokens") == bag(*((key, "extra", 2) for key in (1, 1, None)))
+
+
 def test_a_run_on_the_given_documents(spark, archives):
     result = corpus_pipeline.run(spark, archives["sf0.001"])
     assert result.columns == ["doc_id", "lang", "source", "n_chars", "n_tokens", "ids"]

@@ -1,8 +1,10 @@
+import math
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from citymart.llm.sharding import (
@@ -15,7 +17,7 @@ from citymart.llm.sharding import (
     write_shards,
 )
 from tests.llm.texts import ODD_TEXTS, corpus, with_clashes
-from tests.support import plan_of, rows
+from tests.support import bag, plan_of, rows
 
 KEYS = 60_000
 
@@ -31,6 +33,33 @@ def assert_gapless(placed) -> None:
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
+def descended_by_hand(key: int, shards: list[Shard]) -> int:
+    key_hash = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42)
+    seed = xxhash.xxh64_intdigest(key_hash.to_bytes(8, "little"), 42)
+    for level in ("region", "rack", "number"):
+        weights = Counter()
+        for shard in shards:
+            weights[getattr(shard, level)] += shard.weight
+        uniform = {name: ((xxhash.xxh64_intdigest(f"{level} {name}".encode(), seed) >> 12) + 0.5) for name in +weights}
+        winner = max(uniform, key=lambda name: math.log(uniform[name] / 2**52) / weights[name])
+        shards = [shard for shard in shards if getattr(shard, level) == winner]
+    return shards[0].number
+
+
+def test_equal_to_a_plain_descent(spark):
+    layout = [replace(shard, weight=shard.number % 4 / 2) for shard in regular_layout(30)]
+    placed = rows(spark.range(-1000, 1000).select("id", shard_of(F.col("id"), layout)))
+    assert placed == bag(*((key, descended_by_hand(key, layout)) for key in range(-1000, 1000)))
+
+
+def test_the_query_measures_null_empty_and_long_texts(spark, tmp_path):
+    texts = [*ODD_TEXTS, "é" * 3_000_000]
+    corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(document_shards(spark, str(tmp_path)), "doc_id", "size", "text_crc32") == bag(
+        *((key, len(data) + 8, zlib.crc32(data)) for key, data in enumerate((text or "").encode() for text in texts))
+    )
+
+
 def test_shares_follow_the_weights(spark):
     layout = [replace(shard, weight=shard.number % 4) for shard in regular_layout(18)]
     counts, total = moves(spark, layout, layout), sum(shard.weight for shard in layout)
