@@ -52,8 +52,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ``ids`` and their number, ``n_tokens``.
 
-    Every row stays, and a null or empty text gives just the begin and end ids.
+    Every row stays, and a null or empty text gives just the begin and end ids. An extra column that has one of
+    these two names stays too, with ``input_`` before its name.
     """
+    for clashing in [name for name in docs.columns if name.lower() in ("ids", "n_tokens")]:
+        free = clashing
+        while free.lower() in map(str.lower, docs.columns):
+            free = f"input_{free}"
+        docs = docs.withColumnRenamed(clashing, free)
     return encode_pieces(docs, tokenizer_path(MODEL_FILE), keep=[name for name in docs.columns if name != "text"])
 
 
