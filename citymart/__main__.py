@@ -107,7 +107,6 @@ def build_parser() -> argparse.ArgumentParser:
 
     stream = command("upsert-stream", run_upsert_stream, settings=True)
     stream.add_argument("--interval", help="keep polling this often, as in '5 minutes'; by default take what is there")
-    stream.add_argument("--publish", action="store_true", help="at the end, rewrite the plain company table")
 
     for name, show in (("calendar", show_calendar), ("lineage", show_lineage)):
         shown = command(name, show, settings=True)
