@@ -12,6 +12,7 @@ from citymart.replay.inputs import deliver_daily_files, write_daily_files
 from citymart.schemas import COMPANY_FILE_COLUMNS
 from citymart.sources.company_files import find_daily_files, list_company_files, read_daily_csv
 from citymart.sources.csv_text import csv_records, parse_csv_files
+from citymart.sources.uploads import read_uploads
 from citymart.streaming.companies import rejected_files, stream_upsert
 from tests.support import HEADER, bag, day, frame, rows, write_company_file
 
@@ -195,6 +196,18 @@ def test_uploads_are_judged_from_their_bytes_and_applied_by_date_then_id(spark,
     )
 
 
+def test_a_stored_upload_without_bytes_is_reported(spark, warehouse, tmp_path):
+    contents = {1: b"id,address,city,zip,created_at\r\n7,,Pau,01000,2024-01-02", 2: b"", -3: b"\xff"}
+    for upload_id, content in contents.items():
+        folder = tmp_path / "uploads" / f"upload_id={upload_id}"
+        folder.mkdir(parents=True)
+        (folder / "file").write_bytes(content)
+    receipts = frame(spark, "upload_id long, file_name string", [(key, "2024-01-02.csv") for key in contents])
+    rejected = ingest_uploads(warehouse, read_uploads(receipts, str(tmp_path / "uploads")))
+    assert rows(rejected, "upload_id", "reason") == bag((2, "empty"), (-3, "bad_encoding"))
+    assert rows(warehouse.companies.read()) == bag((7, None, "Pau", "01000", day(2), None))
+
+
 def test_a_missing_folder_is_an_error_and_a_missing_file_is_not(spark, inbox):
     assert find_daily_files(spark, str(inbox), [day(2)]) == []
     with pytest.raises(FileNotFoundError):
