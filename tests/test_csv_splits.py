@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from citymart.jobs.companies import check_daily_files
 from citymart.jobs.inventory import refresh_inventory
 from citymart.scratch import materialize
-from citymart.sources import company_files
-from citymart.sources.csv_splits import read_csv_files
+from citymart.sources import company_files, csv_splits
+from citymart.sources.csv_splits import read_csv_files, scan_lines
 from citymart.sources.csv_text import csv_records
 from citymart.sources.files import FileSystem
 from tests.support import HEADER, bag, configured, day, frame, rows, write_company_file
@@ -43,12 +43,14 @@ def files(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("split_bytes", [1, 2, 7, 1 << 20])
-def test_rows_and_faults_are_the_same_wherever_a_file_is_split(spark, files, split_bytes):
+def test_rows_and_faults_are_the_same_wherever_a_file_is_split(spark, files, split_bytes, monkeypatch):
+    # A task takes many splits in turn, because starting a Python worker for each byte would take minutes.
+    monkeypatch.setattr(csv_splits, "scan_lines", lambda *arguments: scan_lines(*arguments).coalesce(4))
     contents = [(number, Path(file.path.removeprefix("file:")).read_bytes()) for number, file in enumerate(files)]
     expected = rows(csv_records(frame(spark, "file int, content binary", contents), ["a", "b"], keep=["file"]))
     small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
     with configured(spark, splits_of(split_bytes) | small_batches):
-        read = read_csv_files(spark, files, ["a", "b"], lambda lines: materialize(lines.coalesce(4)))
+        read = read_csv_files(spark, files, ["a", "b"])
     assert rows(read) == expected
     assert {(0, "é\r\n\r\n🌴", "2", None), (0, "3", '"\n\r', None), (1, "1,2\n" * 20, "3", None)} <= set(expected)
     assert {fault for *_, fault in expected} == {None, "malformed", "bad_encoding", "empty", "missing_column"}
