@@ -49,9 +49,15 @@ def test_rows_and_faults_are_the_same_wherever_a_file_is_split(spark, files, spl
     contents = [(number, Path(file.path.removeprefix("file:")).read_bytes()) for number, file in enumerate(files)]
     expected = rows(csv_records(frame(spark, "file int, content binary", contents), ["a", "b"], keep=["file"]))
     small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
-    with configured(spark, splits_of(split_bytes) | small_batches):
-        read = read_csv_files(spark, files, ["a", "b"])
-    assert rows(read) == expected
+
+    def store(lines):
+        """Only the scan of the CSV files is split so finely, and not that of their stored lines."""
+        with configured(spark, splits_of(split_bytes) | small_batches):
+            stored = materialize(lines)
+        assert stored.where("split > 0").isEmpty() == all(file.size <= split_bytes for file in files)
+        return stored
+
+    assert rows(read_csv_files(spark, files, ["a", "b"], store)) == expected
     assert {(0, "é\r\n\r\n🌴", "2", None), (0, "3", '"\n\r', None), (1, "1,2\n" * 20, "3", None)} <= set(expected)
     assert {fault for *_, fault in expected} == {None, "malformed", "bad_encoding", "empty", "missing_column"}
 
