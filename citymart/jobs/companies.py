@@ -57,20 +57,23 @@ def merge_files(
 ) -> dict[date, Delivery]:
     """Judge the files that the company table has not taken yet, stage the accepted ones in turn, and merge them.
 
-    A file that has changed since it was merged is withdrawn first, and then judged as it is now.
+    A file that has changed since it was merged is judged as it is now. One commit withdraws what it was before
+    and merges all that is accepted, so a stop leaves either all the old files in the table or all the new ones.
     """
     table, staging = warehouse.companies, warehouse.company_staging
     version = table.current()
     merged = {} if again else table.merged_files(version)
     fresh = {file.ds: file for file in files if merged.get(file.ds) != file.fingerprint}
     deliveries = judge_daily_files(warehouse, list(fresh.values()))
-    for ds in sorted(fresh.keys() & merged.keys()):
+    changed = sorted(fresh.keys() & merged.keys())
+    for ds in changed:
         log.warning("the company file of %s has changed since it was merged", ds)
-        version = table.withdraw(ds, label, version)
     staged = {ds: batch for ds, delivery in deliveries.items() if (batch := stage_batch(warehouse, ds, delivery))}
     if staged:
         fingerprints = {ds: fresh[ds].fingerprint for ds in staged}
-        table.merge(staging.read_snapshots(list(staged.values())), fingerprints, label, version)
+        table.merge(staging.read_snapshots(list(staged.values())), fingerprints, label, version, changed)
+    elif changed:
+        table.withdraw(*changed, label=label, after=version)
     return {file.ds: deliveries.get(file.ds, Delivery()) for file in files}
 
 
@@ -102,10 +105,18 @@ def stage_batch(warehouse: Warehouse, ds: date, delivery: Delivery) -> Snapshot
 
 
 def merge_batches(warehouse: Warehouse, batches: DataFrame, label: str = "batches") -> None:
-    """The bulk load: merge any number of checked batches by date, in one rewrite of the table and without a feed."""
+    """The bulk load: merge any number of checked batches by date, in one commit.
+
+    A table without a history is rewritten once and gets no feed. In one with a history the batches take their
+    places among the merged days, so copies can follow and the next daily run restates the marts that they change.
+    """
     companies = warehouse.companies
-    changes = collapse_batches(companies.align(batches))
-    companies.replace_snapshot(merge_upsert(companies.read(), changes), label, bucket_aligned=True)
+    version = companies.current()
+    if not companies.merges(version):
+        merged = merge_upsert(companies.read(version), collapse_batches(companies.align(batches)))
+        companies.replace_snapshot(merged, label, bucket_aligned=True, after=version)
+    elif days := distinct_days(batches, "created_at"):
+        companies.merge_loose(batches.select(*schemas.COMPANY_STAGING.names).distinct(), days, label, version)
 
 
 def apply_corrections(warehouse: Warehouse, corrections: DataFrame, label: str = "corrections") -> None:

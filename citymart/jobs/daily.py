@@ -102,7 +102,8 @@ def close_step(warehouse: Warehouse, step: Step) -> RunLog:
     completed = [day.ds for day in news if day.is_complete]
     stale = [ds for ds in stale_days(warehouse, mart_version, version) if ds not in completed]
     first_changed = min(days_changed_after(warehouse, run_log.companies_version, version), default=date.max)
-    recounted = {ds: run_log.day(ds) for ds in run_log.rows if ds >= first_changed} | {day.ds: day for day in news}
+    first_open = max(first_changed, table.horizon(version))
+    recounted = {ds: run_log.day(ds) for ds in run_log.rows if ds >= first_open} | {day.ds: day for day in news}
     if not (recounted or stale):
         return run_log
     later_changes = table.changes(version, since=min([*recounted, *stale]) + timedelta(days=1))

@@ -1,7 +1,10 @@
 """Which company files each day of the mart reflects, and which days a late file has left behind.
 
 With each day, the mart stores the version of the company table that it was counted from, and each version knows
-its files. A day is stale if a later version has merged or withdrawn a file dated up to that day.
+its files. A day is stale if a later version has merged or withdrawn a batch dated up to that day.
+
+A day before the table's horizon is *closed*. The table has been replaced since and cannot be wound back that far, so
+counting the day again would add the companies of later days. It stays as it was published.
 """
 
 from datetime import date
@@ -12,32 +15,31 @@ from citymart.frames import small_frame
 from citymart.sinks.commits import Version
 from citymart.sinks.warehouse import Warehouse
 
-MART_LINEAGE = "ds date, companies_version int, n_files int, last_file date, missed_files array<date>"
+MART_LINEAGE = (
+    "ds date, companies_version int, n_files int, last_file date, missed_files array<date>, is_closed boolean"
+)
 
 
 def days_changed_after(warehouse: Warehouse, number: int, version: Version) -> list[date]:
-    """The days whose files were merged or withdrawn after version ``number`` of the company table."""
-    return sorted({date.fromisoformat(day) for one in warehouse.companies.merges(version, number) for day in one.files})
+    """The days whose batches were merged or withdrawn after version ``number`` of the company table."""
+    return sorted({ds for merge in warehouse.companies.merges(version, number) for ds in merge.days})
 
 
 def stale_days(warehouse: Warehouse, mart_version: Version, companies_version: Version) -> list[date]:
-    """The days of the mart that do not reflect all the files that the company table has up to them."""
-    changed = sorted(
-        (date.fromisoformat(day), merge.version)
-        for merge in warehouse.companies.merges(companies_version)
-        for day in merge.files
-    )
+    """The open days of the mart that do not reflect all the batches that the company table has up to them."""
+    table = warehouse.companies
+    changed = sorted((ds, merge.version) for merge in table.merges(companies_version) for ds in merge.days)
     stale, needed = [], 0
     for ds, reflected in sorted(warehouse.monitoring.lineage(mart_version).items()):
         while changed and changed[0][0] <= ds:
             needed = max(needed, changed.pop(0)[1])
-        if reflected < needed:
+        if reflected < needed and ds >= table.horizon(companies_version):
             stale.append(ds)
     return stale
 
 
 def mart_lineage(warehouse: Warehouse) -> DataFrame:
-    """For each day that the daily job wrote: the files that it reflects, and those that the next run will add."""
+    """For each day that the daily job wrote: the files that it reflects and misses, and whether it is closed."""
     table, rows = warehouse.companies, []
     current = table.current()
     for ds, number in warehouse.monitoring.lineage(warehouse.monitoring.current()).items():
@@ -49,6 +51,7 @@ def mart_lineage(warehouse: Warehouse) -> DataFrame:
                 "n_files": len(files),
                 "last_file": max(files, default=None),
                 "missed_files": [day for day in days_changed_after(warehouse, number, current) if day <= ds],
+                "is_closed": ds < table.horizon(current),
             }
         )
     return small_frame(warehouse.spark, MART_LINEAGE, rows)

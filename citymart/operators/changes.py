@@ -5,7 +5,7 @@ The table has an ``id``, any values, and ``created_at`` and ``updated_at``. A ba
 to bring a copy of the table forward, to wind it back, and to fit a late batch in before later ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -46,32 +46,25 @@ def merge_changes(target: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def merge_late(target: DataFrame, changes: DataFrame, batches: DataFrame) -> DataFrame:
-    """:func:`merge_changes` for batches that belong before some of the ``changes`` that made ``target``.
+def revise_changes(
+    target: DataFrame, changes: DataFrame, batches: DataFrame, withdrawn: Collection[tuple[date, int]] = ()
+) -> DataFrame:
+    """The rows that fit ``batches`` in among the ``changes`` that made ``target``, and take back the ``withdrawn``.
 
-    Only the batches' ids are wound back. Their later changes come again, with the states that they now find.
+    Those are named by their ``ds`` and ``merged_in``, and ``changes`` has all rows from the earliest day of either
+    kind on. Only the ids concerned are wound back. Their later changes come again, with the states that they now
+    find. ``target`` needs to hold only the rows of the batches' ids.
     """
-    first_sent = batches.groupBy("id").agg(F.min("created_at").alias("first_sent"))
-    later = changes.join(first_sent, "id").where("ds > first_sent")
-    return merge_changes(rewind(target, later), batches.unionByName(_as_batches(later)))
-
-
-def withdraw_changes(changes: DataFrame, ds: date) -> DataFrame:
-    """The rows that take back the batches of ``ds``, given all ``changes`` from that day on.
-
-    Each of that day's rows becomes a ``restore`` of the id's earlier state or, without one, a ``delete``. The later
-    changes of those ids come again, as they would have been without it.
-    """
-    withdrawn = changes.where(F.col("ds") == ds)
-    before, values = _rows_before(withdrawn), _values(changes)
-    undone = withdrawn.join(before.select("id", F.struct(*before.columns).alias("before")), "id", "left").selectExpr(
-        *CHANGE_KEY,
-        "if(before IS NULL, 'delete', 'restore') AS action",
-        *(f"{name} AS old_{name}" for name in (*values, "updated_at")),
-        *(f"before.{name}" for name in (*values, "created_at", "updated_at")),
+    named = (f"(ds = DATE '{ds}' AND merged_in = {merged_in})" for ds, merged_in in withdrawn)
+    is_withdrawn = F.expr(" OR ".join(["false", *named]))
+    # A new batch follows the earlier ones of its own day.
+    upset = batches.select("id", F.date_add("created_at", 1).alias("ds")).union(
+        changes.where(is_withdrawn).select("id", "ds")
     )
-    later = changes.where(F.col("ds") > ds).join(withdrawn, "id", "semi")
-    return undone.unionByName(merge_changes(before, _as_batches(later)))
+    later = changes.join(upset.groupBy("id").agg(F.min("ds").alias("since")), "id").where("ds >= since")
+    before = rewind(target, later)
+    redone = merge_changes(before, batches.unionByName(_as_batches(later.where(~is_withdrawn))))
+    return redone.unionByName(_undone(changes.where(is_withdrawn), before, redone)) if withdrawn else redone
 
 
 def rewind(table: DataFrame, changes: DataFrame) -> DataFrame:
@@ -103,6 +96,21 @@ def _as_batches(changes: DataFrame) -> DataFrame:
     return changes.select("id", *_values(changes), F.col("ds").alias("created_at"), "merged_in")
 
 
+def _undone(withdrawn: DataFrame, before: DataFrame, redone: DataFrame) -> DataFrame:
+    """Each withdrawn row as a ``restore`` of the state that its id now has at that place, or as a ``delete``."""
+    values = _values(withdrawn)
+    row = F.struct(*values, "created_at", "updated_at")
+    states = redone.select(*CHANGE_KEY, row.alias("state")).unionByName(before.select("id", row.alias("state")), True)
+    history = withdrawn.select(*CHANGE_KEY, row.alias("undone")).unionByName(states, True)
+    standing = F.last("state", ignorenulls=True).over(Window.partitionBy("id").orderBy("ds", "merged_in"))
+    return history.withColumn("state", standing).where("undone IS NOT NULL").selectExpr(
+        *CHANGE_KEY,
+        "if(state IS NULL, 'delete', 'restore') AS action",
+        *(f"undone.{name} AS old_{name}" for name in (*values, "updated_at")),
+        "state.*",
+    )
+
+
 def _rows_before(changes: DataFrame) -> DataFrame:
     """The table's row of each id before its first change; none for an id that this inserted."""
     old = [F.col(f"old_{name}").alias(name) for name in (*_values(changes), "updated_at")]

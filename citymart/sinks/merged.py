@@ -7,7 +7,7 @@ ids, so that a merge reads and a fold rewrites only the files whose range holds
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
@@ -23,9 +23,8 @@ from citymart.operators.changes import (
     applied_sql,
     apply_changes,
     merge_changes,
-    merge_late,
+    revise_changes,
     rewind,
-    withdraw_changes,
 )
 from citymart.schemas import ddl
 from citymart.scratch import unique_name
@@ -55,7 +54,8 @@ class Merge:
     """One folder of the feed.
 
     ``files`` has the fingerprint of the file that was merged for each day, or None if the day was withdrawn.
-    A merge that ``restates`` also holds rows that take the place of earlier ones, up to ``last_day``.
+    ``loose_days`` are those of batches that came in no file. A merge that ``restates`` also holds rows that take
+    the place of earlier ones, up to ``last_day``.
     """
 
     version: int
@@ -65,6 +65,12 @@ class Merge:
     last_day: str
     restates: bool
     rows: int
+    loose_days: Sequence[str] = ()
+
+    @property
+    def days(self) -> set[date]:
+        """The days for which something was merged or withdrawn."""
+        return set(map(date.fromisoformat, [*self.files, *self.loose_days]))
 
 
 @dataclass
@@ -81,25 +87,30 @@ class MergedTable(VersionedTable):
     _registered: set[str] = field(default_factory=set, init=False, repr=False)
 
     def merge(
-        self, batches: DataFrame, files: Mapping[date, str], label: str, after: Version | None = None
+        self,
+        batches: DataFrame,
+        files: Mapping[date, str],
+        label: str,
+        after: Version | None = None,
+        withdrawn: Collection[date] = (),
     ) -> Version:
         """Merge the batches of the days in ``files``, and note the fingerprint of each day's file.
 
         A batch takes its place by date, so a late one overwrites nothing newer. A day that has been merged
-        before is merged once more.
+        before is merged once more, unless it is ``withdrawn``: the same commit takes back the earlier files of
+        those days, so that no reader finds a day between its old file and its new one.
         """
-        after = self._start_write(after)
-        stored, sent = self.rows_of(batches, after), batches.withColumn("merged_in", F.lit(after.number + 1))
-        if is_late := any(ds > min(files) for ds in self.merged_files(after)):
-            rows = merge_late(stored, self.changes(after, since=min(files)), sent)
-        else:
-            rows = merge_changes(stored, sent)
-        return self._append(rows, files, is_late, label, after)
+        return self._revise(batches, label, after, files, withdrawn=withdrawn)
 
-    def withdraw(self, ds: date, label: str = "withdrawn", after: Version | None = None) -> Version:
-        """Leave the table and the feed as if nothing had ever been merged for ``ds``."""
-        after = self._start_write(after)
-        return self._append(withdraw_changes(self.changes(after, since=ds), ds), {ds: None}, True, label, after)
+    def merge_loose(
+        self, batches: DataFrame, days: Collection[date], label: str, after: Version | None = None
+    ) -> Version:
+        """:meth:`merge` for batches of ``days`` that are not those days' files, and stay if a file is withdrawn."""
+        return self._revise(batches, label, after, {}, loose_days=days)
+
+    def withdraw(self, *days: date, label: str = "withdrawn", after: Version | None = None) -> Version:
+        """Leave the table and the feed as if no file had ever been merged for ``days``."""
+        return self.merge(small_frame(self.spark, self.schema, []).drop("updated_at"), {}, label, after, days)
 
     def fold(self, after: Version | None = None) -> Version:
         """Write the pending changes into the base files that they concern. The table's rows and feed stay the same."""
@@ -118,11 +129,17 @@ class MergedTable(VersionedTable):
     ) -> Version:
         """Make ``df`` the table's contents, and start the feed and the record of merged files anew.
 
-        With ``bucket_aligned``, each task of ``df`` holds one bucket already and the rows are not shuffled.
+        This moves the :meth:`horizon`. With ``bucket_aligned``, each task of ``df`` holds one bucket already and
+        the rows are not shuffled.
         """
         after = self._start_write(after)
         base = self._write_base(df if bucket_aligned else self.align(df), [], after)
-        return self._publish(after, label, **base, replaced=after.number + 1, merges=[])
+        horizon = max(self.horizon(after), self._last_day(after))
+        return self._publish(after, label, **base, replaced=after.number + 1, merges=[], horizon=str(horizon))
+
+    def horizon(self, version: Version) -> date:
+        """The first day that the table can be wound back to: the last one merged before it was last replaced."""
+        return date.fromisoformat(version.state.get("horizon", str(date.min)))
 
     def changes(self, version: Version | None = None, since: date = date.min) -> DataFrame:
         """The history as it stands: one change row for each batch from the day ``since`` on and each id in it."""
@@ -144,6 +161,8 @@ class MergedTable(VersionedTable):
     def as_of(self, ds: date) -> DataFrame:
         """The table as it stood at the end of a day, with what is known by now."""
         version = self.current()
+        if ds < self.horizon(version):
+            raise ValueError(f"{self.name} has been replaced, and has no history before {self.horizon(version)}")
         return rewind(self.read(version), self.changes(version, since=ds + timedelta(days=1)))
 
     def rows_of(self, ids: DataFrame, version: Version) -> DataFrame:
@@ -181,17 +200,40 @@ class MergedTable(VersionedTable):
         """``df`` partitioned like the table's buckets."""
         return df.repartition(self.buckets, "id")
 
-    def _append(
-        self, rows: DataFrame, files: Mapping[date, str | None], restates: bool, label: str, after: Version
+    def _revise(
+        self,
+        batches: DataFrame,
+        label: str,
+        after: Version | None,
+        files: Mapping[date, str],
+        withdrawn: Collection[date] = (),
+        loose_days: Collection[date] = (),
     ) -> Version:
+        after, days = self._start_write(after), [*files, *withdrawn, *loose_days]
         number = after.number + 1
+        stored, sent = self.rows_of(batches, after), batches.withColumn("merged_in", F.lit(number))
+        if restates := bool(withdrawn) or min(days) < self._last_day(after):
+            taken_back = [(ds, one.version) for one in self.merges(after) for ds in withdrawn if one.files.get(str(ds))]
+            rows = revise_changes(stored, self.changes(after, since=min(days)), sent, taken_back)
+        else:
+            rows = merge_changes(stored, sent)
+        folder, n_rows = self._write_feed(rows, number)
+        noted, last_day = {str(ds): files.get(ds) for ds in (*withdrawn, *files)}, max(*days, self._last_day(after))
+        merge = Merge(number, label, folder, noted, str(last_day), restates, n_rows, list(map(str, loose_days)))
+        return self._append(merge, after)
+
+    def _last_day(self, version: Version) -> date:
+        return max((date.fromisoformat(merge.last_day) for merge in self.merges(version)), default=date.min)
+
+    def _write_feed(self, rows: DataFrame, number: int) -> tuple[str, int]:
+        """Write the change rows of version ``number``, and return their folder and how many they are."""
         folder = f"feed/v{number:08d}-{unique_name()}"
         sized = rows.select(*self._feed_schema.names).hint("rebalance").sortWithinPartitions("ds", "id")
         sized.write.parquet(f"{self.location}/{folder}")
-        n_rows = self.spark.read.schema(self._feed_schema).parquet(f"{self.location}/{folder}").count()
-        days, last_day = {str(ds): file for ds, file in files.items()}, max([*files, *self.merged_files(after)])
-        merge = Merge(number, label, folder, days, str(last_day), restates, n_rows)
-        version = self._publish(after, label, merges=[*after.state["merges"], asdict(merge)])
+        return folder, self.spark.read.schema(self._feed_schema).parquet(f"{self.location}/{folder}").count()
+
+    def _append(self, merge: Merge, after: Version) -> Version:
+        version = self._publish(after, merge.label, merges=[*after.state["merges"], asdict(merge)])
         if self._is_fold_due(version):
             # The merge stands either way, and the run that got in between will fold.
             with suppress(ConcurrentWrite):

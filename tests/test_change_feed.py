@@ -63,6 +63,24 @@ def test_batches_in_any_order_leave_the_table_and_feed_of_merging_by_date(spark,
     assert sorted(table.merged_files(table.current())) == [day(4), day(5), day(6), day(7)]
 
 
+def test_one_commit_withdraws_some_days_and_merges_others(spark, warehouse):
+    (companies, batches), table = random_tables(), warehouse.companies
+    table.replace_snapshot(frame(spark, schemas.COMPANIES, companies), "start")
+    first = [row for row in batches if row[-1] != day(2)]
+    merged_first = merge(table, first)
+    # The 2nd comes late, the 4th is replaced by a file of other ids, and the 7th only goes.
+    new = [row for row in batches if row[-1] == day(2)] + [(key, "new", None, "2", day(4)) for key in range(5, 60, 3)]
+    files = {day(2): "late", day(4): "mended"}
+    version = table.merge(frame(spark, schemas.COMPANY_STAGING, new), files, "test", withdrawn=[day(4), day(7)])
+    sent = [row for row in first if row[-1].day not in (4, 7)] + new
+    copy = frame(spark, schemas.COMPANIES, merged_by_hand(companies, first))
+    followed = apply_changes(copy, table.feed_after(merged_first.number))
+    assert version.number == merged_first.number + 1
+    assert rows(table.read()) == rows(followed) == bag(*merged_by_hand(companies, sent))
+    assert rows(table.changes().drop("merged_in", "version")) == bag(*feed_by_hand(companies, sent))
+    assert table.merged_files(version) == files | dict.fromkeys(map(day, (3, 5, 6)), "file")
+
+
 def test_a_one_row_day_reads_one_file_and_writes_one_and_its_fold_rewrites_one(spark, ranged):
     batch, start, before = [(100, "b", "Nice", "2", day(2))], ranged.current(), data_files(ranged)
     (holder,) = ranged.files_holding(frame(spark, schemas.COMPANY_STAGING, batch), start)
