@@ -7,10 +7,12 @@ import sys
 from datetime import date
 
 from citymart import queries
+from citymart.functions.dates import day_range
 from citymart.jobs.daily import DAYS_PER_STEP, catch_up
 from citymart.jobs.inventory import refresh_inventory
 from citymart.jobs.lineage import mart_lineage
 from citymart.jobs.mart import backfill
+from citymart.jobs.quarantine import salvage_files
 from citymart.jobs.retention import expirable_folders
 from citymart.plans.companies.arrivals import batch_calendar
 from citymart.session import get_session
@@ -33,6 +35,13 @@ def run_daily(arguments: argparse.Namespace) -> int:
     return 0 if all(day.is_complete for day in days) else 1
 
 
+def run_salvage(arguments: argparse.Namespace) -> int:
+    """Merge the good records of rejected company files and quarantine the others. Then run the daily job again."""
+    for ds in salvage_files(_warehouse(arguments), day_range(arguments.start, arguments.end or arguments.start)):
+        print(f"{ds}  companies: salvaged")
+    return 0
+
+
 def run_backfill(arguments: argparse.Namespace) -> int:
     """Rebuild the mart for a range of days from archived listings, companies and batches."""
     warehouse = _warehouse(arguments)
@@ -102,6 +111,8 @@ def build_parser() -> argparse.ArgumentParser:
     daily.add_argument("--rerun", action="store_true", help="also run days that have been run before")
     daily.add_argument("--days-per-step", type=int, default=DAYS_PER_STEP, help="days that share one merge")
 
+    command("salvage", run_salvage, settings=True, days=True)
+
     past = command("backfill", run_backfill, settings=True, days=True)
     past.add_argument("--data", required=True, help="folder of archived tables")
 

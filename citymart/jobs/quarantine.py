@@ -1,16 +1,29 @@
 """Company loads that set bad input aside and carry on with the rest."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citymart import schemas
+from citymart.functions.dates import is_on
 from citymart.jobs.companies import merge_batches
 from citymart.operators.calendar import distinct_days
 from citymart.operators.checks import flag_repeated
 from citymart.plans.companies.records import record_fault, staging_rows
 from citymart.plans.companies.states import batch_steps
 from citymart.plans.companies.uploads import judge_uploads, read_uploads
-from citymart.scratch import materialize
+from citymart.scratch import materialize, workspace
+from citymart.sinks.tables import DailyTable
 from citymart.sinks.warehouse import Warehouse
+from citymart.sources.company_files import find_daily_files, read_daily_csv
+
+
+def company_quarantine(warehouse: Warehouse) -> DailyTable:
+    """The records that were set aside, as they were written, each with its ``reason``."""
+    schema = f"{schemas.ddl(schemas.COMPANY_RECORDS)}, reason string"
+    return warehouse.daily_table("company_quarantine", schema, in_mart=True)
 
 
 def merge_good_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -19,11 +32,9 @@ def merge_good_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     A record is bad if it would reject its file; all records of a repeated id are. Returns per day
     how many records there were, and how many were quarantined, inserted and updated.
     """
-    flagged = flag_repeated(records, "id", ["ds"], "record_id")
-    reason = F.coalesce(record_fault(), F.when(F.col("is_repeated"), "duplicate_id"))
-    judged = materialize(flagged.select(*records.columns, reason.alias("reason")))
+    judged = materialize(_with_reasons(records))
     bad, good = judged.where("reason IS NOT NULL"), staging_rows(judged.where("reason IS NULL"))
-    warehouse.publish_days("company_quarantine", bad, distinct_days(judged))
+    company_quarantine(warehouse).write_clustered(bad, distinct_days(judged))
     before = warehouse.companies.read()
     merge_batches(warehouse, good)
 
@@ -35,6 +46,32 @@ def merge_good_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     )
 
 
+def salvage_files(warehouse: Warehouse, days: Collection[date]) -> list[date]:
+    """Take the files of ``days`` without their bad records, which go to ``company_quarantine``. Returns those taken.
+
+    This is for a rejected file whose sender will not mend it soon. Its good records count as the day's file, so the
+    next daily run completes the day and restates the later ones, and a mended file would take their place.
+    A file that is merged already, lacks a part or cannot be read as CSV throughout is left alone.
+    """
+    spark, table = warehouse.spark, warehouse.companies
+    version = table.current()
+    merged = table.merged_files(version)
+    found = find_daily_files(spark, warehouse.settings.inbox, set(days))
+    files = [one for one in found if one.parts and not one.missing_parts and merged.get(one.ds) != one.fingerprint]
+    if not files:
+        return []
+    with workspace(spark, "salvage") as store:
+        records = store(read_daily_csv(spark, files, store).withColumn("record_id", F.monotonically_increasing_id()))
+        unreadable = distinct_days(records.where("fault IS NOT NULL"))
+        if taken := {file.ds: file.fingerprint for file in files if file.ds not in unreadable}:
+            judged = store(_with_reasons(records.where(is_on(taken))))
+            # The bad records are stored first, so that a stop cannot lose them behind a file that counts as merged.
+            company_quarantine(warehouse).write_clustered(judged.where("reason IS NOT NULL"), taken)
+            good = staging_rows(judged.where("reason IS NULL"))
+            table.merge(good, taken, "salvaged", version, withdrawn=taken.keys() & merged.keys())
+    return sorted(taken)
+
+
 def gate_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     """Judge each upload, and add the rejected ones, unchanged, to ``rejected_uploads``."""
     is_rejected = F.col("verdict") != "accepted"
@@ -50,3 +87,9 @@ def unpack_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     unreadable = unpacked.where("fault IS NOT NULL").select("upload_id", "file_name", "fault")
     warehouse.publish_rows("unreadable_uploads", unreadable, ["upload_id"])
     return unpacked.where("record_no IS NOT NULL").drop("file_name", "fault")
+
+
+def _with_reasons(records: DataFrame) -> DataFrame:
+    flagged = flag_repeated(records, "id", ["ds"], "record_id")
+    reason = F.coalesce(record_fault(), F.when(F.col("is_repeated"), "duplicate_id"))
+    return flagged.select(*records.columns, reason.alias("reason"))

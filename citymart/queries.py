@@ -54,6 +54,7 @@ from citymart.replay.daily import (
     daily_run_overlap,
     daily_run_restart,
     daily_run_retry,
+    daily_run_salvage,
     daily_run_status,
 )
 from citymart.replay.listings import listings_export_landing, listings_load_quarantine, listings_refresh
@@ -122,6 +123,7 @@ __all__ = [
     "daily_run_overlap",
     "daily_run_restart",
     "daily_run_retry",
+    "daily_run_salvage",
     "daily_run_status",
     "export_facet_counts",
     "export_schema_drift",

@@ -13,6 +13,7 @@ from citymart.functions.dates import day_range, is_on
 from citymart.jobs.companies import check_daily_files
 from citymart.jobs.daily import catch_up, load_step, run_day, run_days
 from citymart.jobs.deliveries import Outcome
+from citymart.jobs.quarantine import company_quarantine, salvage_files
 from citymart.operators.calendar import distinct_days
 from citymart.replay.inputs import company_inbox, company_warehouse
 from citymart.replay.overlap import HeldRun
@@ -122,6 +123,29 @@ def daily_run_late_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.run_log.read().join(logged, "ds").select("ds", *sizes, restated)
 
 
+def daily_run_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repair drill: run all days, salvage the good records of the rejected company files, and run again.
+
+    The listings table stays as archived. Returns each day's quarantined records, its companies before and after the
+    repair, the customers in its mart, and whether the repair replaced a stored mart.
+    """
+    inbox, file_days = company_inbox(spark, data_dir)
+    warehouse = _with_listings(spark, data_dir, company_files=inbox)
+    days = day_range(file_days[0], file_days[-1]) if file_days else []
+    rejected = [day.ds for day in run_days(warehouse, days) if not day.is_complete]
+    logged = warehouse.run_log.read().selectExpr("ds", "company_rows AS company_rows_before")
+    mart_before = warehouse.monitoring.current()
+    salvage_files(warehouse, rejected)
+    run_days(warehouse.reopen(), days)
+
+    quarantined = company_quarantine(warehouse).read().groupBy("ds").agg(F.count("*").alias("n_quarantined"))
+    customers = warehouse.monitoring.read().groupBy("ds").agg(F.sum("nb_customers").alias("mart_customers"))
+    sizes = warehouse.run_log.read().join(logged, "ds").join(quarantined, "ds", "left").join(customers, "ds", "left")
+    restated = is_on(warehouse.monitoring.days_replaced_after(mart_before)).alias("mart_restated")
+    counts = "n_quarantined", "company_rows_before", "company_rows", "updated_rows", "mart_customers"
+    return sizes.select("ds", *counts, restated).fillna(0)
+
+
 def daily_run_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """An overlap drill: a manual catch-up of all days starts while a scheduled run, which lacks the first, merges.
 

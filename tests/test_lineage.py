@@ -6,15 +6,18 @@ from dataclasses import replace
 import pytest
 
 from citymart import __main__ as command_line
+from citymart import schemas
+from citymart.jobs.companies import merge_batches, upsert_daily_files
 from citymart.jobs.daily import catch_up, close_step, load_step, run_day, run_days
 from citymart.jobs.lineage import mart_lineage
+from citymart.jobs.quarantine import company_quarantine, salvage_files
 from citymart.jobs.run_log import RunLog
 from citymart.replay.overlap import HeldRun
 from citymart.sinks.commits import CommitLog, ConcurrentWrite
 from citymart.sinks.warehouse import Warehouse
 from citymart.sources.export import ArchivedExport
 from citymart.streaming.companies import stream_upsert
-from tests.support import bag, day, listing_line, rows, write_archive, write_company_file
+from tests.support import bag, day, frame, listing_line, rows, write_archive, write_company_file
 from tests.test_daily import FailingExport
 
 DAYS = [day(number) for number in range(1, 6)]
@@ -90,6 +93,51 @@ def test_a_file_that_comes_after_its_complete_day(warehouse, inbox, streamed):
     assert_as_if_run_in_order(warehouse)
 
 
+def test_a_bulk_load_is_restated_like_a_late_file_and_outlasts_the_file_of_its_day(spark, warehouse, inbox):
+    write_company_file(inbox, 2, "9,x,Brest,1,{ds}")
+    run_days(warehouse, DAYS)
+    merge_batches(warehouse, frame(spark, schemas.COMPANY_STAGING, [(1, "b", "Nice", "1", day(2))] * 2))
+    assert rows(mart_lineage(warehouse).selectExpr("size(missed_files)")) == {(0,): 1, (1,): 4}
+    write_company_file(inbox, 2)
+    upsert_daily_files(warehouse, [day(2)])
+    assert run_days(warehouse, DAYS) == []
+    assert_as_if_run_in_order(warehouse)
+
+
+def test_days_that_a_replaced_table_cannot_be_wound_back_to_stay_as_published(spark, warehouse):
+    run_days(warehouse, DAYS)
+    table = warehouse.companies
+    table.replace_snapshot(table.read(), "by-hand")
+    table.merge_loose(frame(spark, schemas.COMPANY_STAGING, [(3, "e", "Metz", "1", day(1))]), [day(1)], "late")
+    run_days(warehouse, DAYS)
+    assert rows(warehouse.monitoring.read()) == MART + bag((day(4), "METZ", None, 1), (day(5), "METZ", None, 1))
+    assert rows(warehouse.run_log.read(), "ds", "company_rows") == bag(*zip(DAYS, (1, 1, 1, 3, 3)))
+    assert rows(mart_lineage(warehouse).where("is_closed"), "ds") == bag(*zip(DAYS[:3]))
+    with pytest.raises(ValueError, match="no history before 2024-01-04"):
+        table.as_of(day(3))
+
+
+def test_a_salvaged_file_completes_its_day_until_a_mended_one_takes_its_place(warehouse, inbox, tmp_path, capsys):
+    write_company_file(inbox, 2, "1,b,Nice,1,{ds}", "7,x,Metz,1,{ds}", "07,x,Metz,1,{ds}", "8,x,Metz,1,never")
+    write_company_file(inbox, 6, "9,x,Metz,1,{ds}", '10,"never closed,Metz,1,{ds}')
+    assert [one.ds for one in run_days(warehouse, DAYS) if not one.is_complete] == [day(2)]
+    settings = tmp_path / "settings.json"
+    settings.write_text(json.dumps(vars(warehouse.settings)))
+    command_line.main(["salvage", "--settings", str(settings), "--start", "2024-01-01", "--end", "2024-01-06"])
+    assert capsys.readouterr().out == "2024-01-02  companies: salvaged\n" and salvage_files(warehouse, DAYS) == []
+    run_days(warehouse, DAYS)
+    assert_as_if_run_in_order(warehouse)
+    assert rows(company_quarantine(warehouse).read(), "id", "reason") == bag(
+        ("7", "duplicate_id"), ("07", "duplicate_id"), ("8", "wrong_date")
+    )
+
+    write_company_file(inbox, 2, "7,x,Metz,1,{ds}")
+    before = warehouse.companies.current()
+    upsert_daily_files(warehouse, [day(2)])
+    assert warehouse.companies.current().number == before.number + 1
+    assert rows(warehouse.companies.as_of(day(2)), "id", "city") == bag((1, "Pau"), (7, "Metz"))
+
+
 def test_late_listings_correct_the_log_of_the_days_that_had_none(new_warehouse, tmp_path):
     archive = write_archive(tmp_path, {"listing_exports": [(0, day(2), "France", listing_line(1))]})
     export = ArchivedExport(f"{archive}/listing_exports.parquet")
