@@ -12,8 +12,14 @@ MAX_SQUARED_LENGTH = 2.0**60
 
 def is_usable(vector: Column | str, scale: int) -> Column:
     """False for a null vector, and for one with a null or non-finite component or too large for exact arithmetic."""
+    limit = MAX_SQUARED_LENGTH / scale**2
+    # The search for NaN gives null where a component is null.
+    has_only_numbers = ~F.array_contains(vector, F.lit(float("nan")).cast("float"))
+    largest = F.greatest(F.array_max(vector).cast("double"), -F.array_min(vector).cast("double"))
+    # Spark interprets a fold one component at a time, so it is left for the rare vector that the bound does not clear.
     squared = F.aggregate(vector, F.lit(0.0), lambda total, component: total + F.pow(component, 2))
-    return F.coalesce(squared * scale**2 < MAX_SQUARED_LENGTH, F.lit(False))
+    is_short = (F.pow(largest, 2) * F.array_size(vector) < limit) | (squared < limit)
+    return F.coalesce(has_only_numbers & is_short, F.lit(False))
 
 
 def as_integers(vectors: pa.Array | pa.ChunkedArray, scale: int) -> np.ndarray:
