@@ -5,11 +5,14 @@ import re
 from pyspark.sql import functions as F
 
 from citymart import queries, schemas
+from citymart.functions.addresses import named_town, with_address_parts
 from citymart.operators.calendar import distinct_days
 from citymart.operators.merge import collapse_batches, merge_upsert
 from citymart.operators.skew import lookup, salted_lookup
+from citymart.plans.companies.houses import resolve_houses
 from citymart.plans.companies.states import customer_ledger, rewound_ledger
 from citymart.plans.mart.counts import city_mart
+from citymart.scratch import materialize
 from citymart.sources.archive import read_table, read_tables, table_path
 from citymart.sources.export import ArchivedExport
 from tests.support import configured, day, frame, plan_of
@@ -100,3 +103,17 @@ def test_a_lookup_that_cannot_be_broadcast_splits_its_hot_key(spark):
     with configured(spark, NO_BROADCAST | small_thresholds):
         assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_resolving_houses_sends_no_addresses_or_streets_through_the_driver(spark):
+    companies = frame(spark, schemas.COMPANIES, [(1, "3 Rue des Lilas", "Pau", "64000", day(1), None)])
+    register = frame(spark, schemas.ADDRESS_REGISTER, [(1, "64000", "Pau", "Rue des Lilas", 3, 0.0, 43.0)])
+    plans = []
+
+    def store(step):
+        plans.append(plan_of(step))
+        return materialize(step)
+
+    parsed = materialize(with_address_parts(companies).withColumn("town", named_town()))
+    assert store(resolve_houses(parsed, register, F.lit(True), store)).count() == 1
+    assert not any("Broadcast" in plan for plan in plans)
