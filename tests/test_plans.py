@@ -10,6 +10,7 @@ from citymart.operators.calendar import distinct_days
 from citymart.operators.merge import collapse_batches, merge_upsert
 from citymart.operators.skew import lookup, salted_lookup
 from citymart.plans.companies.houses import resolve_houses
+from citymart.plans.companies.signups import match_signups
 from citymart.plans.companies.states import customer_ledger, rewound_ledger
 from citymart.plans.mart.counts import city_mart
 from citymart.scratch import materialize
@@ -117,3 +118,11 @@ def test_resolving_houses_sends_no_addresses_or_streets_through_the_driver(spark
     parsed = materialize(with_address_parts(companies).withColumn("town", named_town()))
     assert store(resolve_houses(parsed, register, F.lit(True), store)).count() == 1
     assert not any("Broadcast" in plan for plan in plans)
+
+
+def test_matching_signups_sends_neither_table_through_the_driver(spark):
+    companies = frame(spark, schemas.COMPANIES, [(1, "3 Rue des Lilas", "Pau", "64000", day(1), None)])
+    signups = frame(spark, schemas.COMPANY_STAGING, [(2, "3 R. des Lilas", "Pau", "64000", day(2))])
+    matches = match_signups(signups, companies)
+    assert "Broadcast" not in plan_of(matches)
+    assert [(row.id, row.status, row.company_id) for row in matches.collect()] == [(2, "customer", 1)]
