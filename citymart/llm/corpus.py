@@ -44,11 +44,13 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows with about :data:`SLICE_BYTES` of text."""
+def text_slices(
+    batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES, row_bytes: int = 0
+) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows with about ``limit`` bytes of text, where a row counts ``row_bytes`` more."""
     for batch in batches:
         sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy().astype(np.int64)
-        for start, stop in runs_of(sizes, SLICE_BYTES):
+        for start, stop in runs_of(sizes + row_bytes, limit):
             yield batch.slice(start, stop - start)
 
 
@@ -69,9 +71,13 @@ def map_batches(
     schema = _as_struct(schema)
     arrow_schema = to_arrow_schema(schema)
 
+    def convert(columns: Columns) -> pa.RecordBatch:
+        return pa.record_batch([_as_arrow(columns[field.name], field.type) for field in arrow_schema], arrow_schema)
+
     def run(batches):
-        for columns in function(batches):
-            yield pa.record_batch([_as_arrow(columns[field.name], field.type) for field in arrow_schema], arrow_schema)
+        _release_memory()
+        yield from map(convert, function(batches))
+        _release_memory()
 
     return frame.mapInArrow(run, schema)
 
@@ -158,6 +164,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and each would keep its highest need."""
+    pa.default_memory_pool().release_unused()
+    # This one is the allocator that NumPy uses too.
+    pa.system_memory_pool().release_unused()
+
+
 def _as_struct(schema: StructType | str) -> StructType:
     return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
 

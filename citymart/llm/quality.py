@@ -11,7 +11,7 @@ short, respelt or spoilt, and the label model labels those like any other.
 import random
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,6 +29,7 @@ from citymart.llm.corpus import (
     map_batches,
     map_slices,
     read_corpus_table,
+    text_slices,
 )
 from citymart.llm.labellers import (
     PROSE_RANGES,
@@ -58,6 +59,10 @@ RIDGE = 1.0
 _NEWTON_STEPS = 30
 # Examples that are widened to single precision at a time.
 _EXAMPLES_AT_ONCE = 1024
+# Votes and features take tens of times a text's bytes while they are computed, and some more for each row however
+# short. So they are computed for this much text at a time, and a row counts as so many bytes more.
+_TEXT_AT_ONCE = 512 * 1024
+_ROW_BYTES = 512
 # Letters that can change places and leave something like another language.
 _LIKE_LETTERS = ("aeio", "nrstl", "cdhmu", "bfgpy")
 
@@ -215,7 +220,7 @@ def _altered(text: str, seed: int) -> str:
 
 
 def _count_patterns(batch: pa.RecordBatch) -> Columns:
-    patterns, counts = np.unique(vote(Words(batch["text"])), axis=0, return_counts=True)
+    patterns, counts = np.unique(_in_parts(vote, batch["text"]), axis=0, return_counts=True)
     return {"votes": _rows_as_binary(patterns, range(len(patterns) + 1)), "n": counts}
 
 
@@ -227,15 +232,23 @@ def _describe(batch: pa.RecordBatch) -> Columns:
         if text and key % ALTER_EVERY == 0:
             texts.append(_altered(text.decode(errors="replace"), key).encode())
         bounds.append(len(texts))
-    words = Words(pa.array(texts, pa.large_binary()))
-    described = {"votes": vote(words), "row": hashed_features(words).astype(np.float16)}
+    texts = pa.array(texts, pa.large_binary())
+    rows = _in_parts(lambda words: hashed_features(words).astype(np.float16), texts)
+    described = {"votes": _in_parts(vote, texts), "row": rows}
     return {"key": batch["key"]} | {name: _rows_as_binary(matrix, bounds) for name, matrix in described.items()}
 
 
 def _score(model: QualityModel, texts: pa.Array) -> Columns:
-    words = Words(texts)
-    scores = sigmoid(hashed_features(words) @ model.weights + model.bias)
-    return {"quality_score": np.where(words.counts > 0, scores, 0.0)}
+    def score(words: Words) -> np.ndarray:
+        return np.where(words.counts > 0, sigmoid(hashed_features(words) @ model.weights + model.bias), 0.0)
+
+    return {"quality_score": _in_parts(score, texts)}
+
+
+def _in_parts(function: Callable[[Words], np.ndarray], texts: pa.Array) -> np.ndarray:
+    """``function``, which gives a row for each text, over all ``texts``. Each text is whole in one part."""
+    parts = text_slices([pa.record_batch({"text": texts})], limit=_TEXT_AT_ONCE, row_bytes=_ROW_BYTES)
+    return np.concatenate([function(Words(part["text"])) for part in parts])
 
 
 def _rows_as_binary(matrix: np.ndarray, bounds: Sequence[int]) -> pa.Array:

@@ -1,5 +1,6 @@
 import math
 import string
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from citymart.llm import quality
 from citymart.llm.labellers import ABSTAIN, JUNK, PRIOR_TEXTS, PROSE, fit_label_model, vote
 from citymart.llm.quality import RIDGE, fit_logistic, fit_quality_model, keep_quality, score_quality, weak_label_quality
 from citymart.llm.words import Words
@@ -113,3 +115,18 @@ def test_a_model_of_an_empty_table_keeps_whatever_has_words(spark):
         bool((text or "").strip()) for text in ODD_TEXTS
     ]
     assert keep_quality(corpus(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("sentences, count", [(20, 2000), (1, 10_000)])
+def test_a_full_slice_is_judged_in_little_memory_and_each_text_as_if_alone(sentences, count):
+    texts = pa.array([f"{number} {SENTENCE * sentences}" for number in range(count)])
+    model = quality.QualityModel(None, np.random.default_rng(0).normal(0, 0.01, quality.N_FEATURES), 0.0)
+    tracemalloc.start()
+    try:
+        scores = quality._score(model, texts)["quality_score"]
+        patterns = quality._count_patterns(pa.record_batch({"text": texts}))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 50e6 and patterns["n"].sum() == len(scores) == count
+    assert scores[-1] == pytest.approx(quality._score(model, texts[-1:])["quality_score"][0])
