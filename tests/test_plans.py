@@ -8,6 +8,7 @@ from citymart import queries, schemas
 from citymart.functions.addresses import named_town, with_address_parts
 from citymart.operators.calendar import distinct_days
 from citymart.operators.merge import collapse_batches, merge_upsert
+from citymart.operators.similarity import spelling_pairs
 from citymart.operators.skew import lookup, salted_lookup
 from citymart.plans.companies.houses import resolve_houses
 from citymart.plans.companies.signups import match_signups
@@ -126,3 +127,12 @@ def test_matching_signups_sends_neither_table_through_the_driver(spark):
     matches = match_signups(signups, companies)
     assert "Broadcast" not in plan_of(matches)
     assert [(row.id, row.status, row.company_id) for row in matches.collect()] == [(2, "customer", 1)]
+
+
+def test_a_spelling_search_shuffles_no_text_or_hash_besides_the_names(spark):
+    names, entries = frame(spark, "name string", [("LILLAS",)]), frame(spark, "entry string", [("LILAS",)])
+    pairs = spelling_pairs(names, entries, 2)
+    explained = spark._jvm.PythonSQLUtils.explainString(pairs._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", explained)
+    assert set(re.findall(r"(\w+)#", " ".join(shuffled))) == {"name", "growth", "piece", "shift", "entry"}
+    assert set(map(tuple, pairs.collect())) == {("LILLAS", "LILAS", 1)}
