@@ -12,6 +12,11 @@ def is_valid_position(lon: str = "lon", lat: str = "lat") -> Column:
 
 def distance_km(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> Column:
     """Great-circle distance by the haversine formula, which stays accurate over a few metres."""
+    return F.expr(distance_sql(lon_a, lat_a, lon_b, lat_b))
+
+
+def distance_sql(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> str:
+    """:func:`distance_km` as SQL, for use inside a lambda."""
     along = f"pow(sin(radians(({lat_b}) - ({lat_a})) / 2), 2)"
     across = f"cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians(({lon_b}) - ({lon_a})) / 2), 2)"
-    return F.expr(f"{2 * EARTH_RADIUS_KM}D * asin(sqrt(least({along} + {across}, 1D)))")
+    return f"{2 * EARTH_RADIUS_KM}D * asin(sqrt(least({along} + {across}, 1D)))"

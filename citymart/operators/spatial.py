@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citymart.functions.geo import EARTH_RADIUS_KM, distance_km, is_valid_position
+from citymart.functions.columns import evaluated_once
+from citymart.functions.geo import EARTH_RADIUS_KM, distance_km, distance_sql, is_valid_position
 from citymart.scratch import materialize
 
 # Added to every reach, so that rounding never hides a cell.
@@ -90,16 +91,34 @@ def join_within(points: DataFrame, places: DataFrame, radius_km: float, nearest_
     they should be the smaller side. They are broadcast if their stored size allows it, and
     otherwise adaptive execution splits crowded cells.
 
-    With ``nearest_only``, a cell forgets the places that cannot be the nearest for any point in it.
-    A point then meets only a few, and its nearest is always among them.
+    With ``nearest_only``, each point stays one row and gets its nearest place; of equally near ones,
+    the least by the other columns. A cell forgets the places that cannot be the nearest for any point
+    in it, so a point chooses among a few.
     """
     grid = Grid(radius_km / 2.5)
     covered = grid.cover(places, radius_km)
-    if nearest_only:
-        bound = F.least(F.min("farthest_km").over(Window.partitionBy("cell")), F.lit(radius_km))
-        covered = grid.with_distance_range(covered).withColumn("bound_km", bound).where("closest_km <= bound_km")
     details = [name for name in places.columns if name not in ("lon", "lat")]
+    if nearest_only:
+        return _join_nearest(points, covered, details, grid, radius_km)
     index = materialize(covered.selectExpr(*details, "cell AS _cell", "lon AS _lon", "lat AS _lat"))
     distance = distance_km("lon", "lat", "_lon", "_lat")
     joined = points.join(index, (grid.cell() == F.col("_cell")) & (distance <= radius_km), "left")
     return joined.select(*points.columns, *details, F.when(F.col("_cell").isNotNull(), distance).alias("distance_km"))
+
+
+def _join_nearest(points: DataFrame, covered: DataFrame, details: list[str], grid: Grid, radius_km: float) -> DataFrame:
+    """A cell's candidates are one list, so that the choice among them takes no further rows, sort or shuffle."""
+    bound = F.least(F.min("farthest_km").over(Window.partitionBy("cell")), F.lit(radius_km))
+    kept = grid.with_distance_range(covered).withColumn("bound_km", bound).where("closest_km <= bound_km")
+    # In the order that breaks ties.
+    candidates = F.sort_array(F.collect_list(F.struct(*details, "lon", "lat"))).alias("_places")
+    index = materialize(kept.groupBy(F.col("cell").alias("_cell")).agg(candidates))
+    distances = F.expr(f"transform(_places, _place -> {distance_sql('lon', 'lat', '_place.lon', '_place.lat')})")
+    measured = points.join(index, grid.cell() == F.col("_cell"), "left").select(
+        "*", evaluated_once(F.struct(distances.alias("_distances")))
+    )
+    least = F.array_min("_distances")
+    distance = F.when(least <= radius_km, least)
+    nearest = F.get("_places", F.array_position("_distances", distance).cast("int") - 1)
+    chosen = (nearest[name].alias(name) for name in details)
+    return measured.select(*points.columns, *chosen, distance.alias("distance_km"))

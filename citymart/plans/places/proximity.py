@@ -22,13 +22,8 @@ def nearest_towns(listings: DataFrame, directory: DataFrame, within_km: float =
     """The nearest directory entry of each distinct listing position; nulls if none is ``within_km``."""
     entry = F.struct("zip", F.col("city").alias("town"))
     places = with_valid_position(directory).groupBy("lon", "lat").agg(F.min(entry).alias("entry"))
-    points = with_valid_position(listings).select("id", "lon", "lat")
-    return (
-        join_within(points, places, within_km, nearest_only=True)
-        .groupBy("id", "lon", "lat")
-        .agg(F.min(F.struct("distance_km", "entry")).alias("nearest"))
-        .select("id", "lon", "lat", "nearest.entry.*", "nearest.distance_km")
-    )
+    points = with_valid_position(listings).select("id", "lon", "lat").distinct()
+    return join_within(points, places, within_km, nearest_only=True).select(*points.columns, "entry.*", "distance_km")
 
 
 def catchments(
