@@ -136,3 +136,8 @@ def test_a_spelling_search_shuffles_no_text_or_hash_besides_the_names(spark):
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", explained)
     assert set(re.findall(r"(\w+)#", " ".join(shuffled))) == {"name", "growth", "piece", "shift", "entry"}
     assert set(map(tuple, pairs.collect())) == {("LILLAS", "LILAS", 1)}
+
+
+def test_the_located_mart_neither_sorts_listings_nor_groups_their_candidate_towns(spark, archives):
+    plan = plan_of(queries.city_monitoring_located(spark, archives["sf0.001"]))
+    assert not re.search(r"Sort(Aggregate\(key=| )\[id#", plan) and "min(struct(distance_km" not in plan
