@@ -13,6 +13,9 @@ from citymart.scratch import materialize
 # Added to every reach, so that rounding never hides a cell.
 _MARGIN_KM = 1e-6
 
+# Pairs of a point and a place that a task is dealt, on average.
+TASK_PAIRS = 2_000_000
+
 
 def with_valid_position(df: DataFrame) -> DataFrame:
     """The rows that have a valid ``lon`` and ``lat``, taken out of ``coordinates`` if they lie there."""
@@ -84,7 +87,9 @@ class Grid:
         return f"shiftleft({band}, 32) + pmod({column}, {columns})"
 
 
-def join_within(points: DataFrame, places: DataFrame, radius_km: float, nearest_only: bool = False) -> DataFrame:
+def join_within(
+    points: DataFrame, places: DataFrame, radius_km: float, nearest_only: bool = False, spread_by: str | None = None
+) -> DataFrame:
     """Left-join each point to the places within ``radius_km`` of it, adding their ``distance_km``.
 
     Both have a valid ``lon`` and ``lat``. Only the places are copied to the cells around them, so
@@ -94,6 +99,9 @@ def join_within(points: DataFrame, places: DataFrame, radius_km: float, nearest_
     With ``nearest_only``, each point stays one row and gets its nearest place; of equally near ones,
     the least by the other columns. A cell forgets the places that cannot be the nearest for any point
     in it, so a point chooses among a few.
+
+    Otherwise the join multiplies the points, which Spark does not foresee when it sizes tasks. With
+    ``spread_by`` they are first dealt by that column, over a task for every :data:`TASK_PAIRS` pairs.
     """
     grid = Grid(radius_km / 2.5)
     covered = grid.cover(places, radius_km)
@@ -101,6 +109,11 @@ def join_within(points: DataFrame, places: DataFrame, radius_km: float, nearest_
     if nearest_only:
         return _join_nearest(points, covered, details, grid, radius_km)
     index = materialize(covered.selectExpr(*details, "cell AS _cell", "lon AS _lon", "lat AS _lat"))
+    if spread_by:
+        cells = points.groupBy(grid.cell().alias("_cell")).count()
+        pairs = cells.join(index, "_cell").agg(F.sum("count")).first()[0] or 0
+        tasks = max(math.ceil(pairs / TASK_PAIRS), points.sparkSession.sparkContext.defaultParallelism)
+        points = points.repartition(tasks, spread_by)
     distance = distance_km("lon", "lat", "_lon", "_lat")
     joined = points.join(index, (grid.cell() == F.col("_cell")) & (distance <= radius_km), "left")
     return joined.select(*points.columns, *details, F.when(F.col("_cell").isNotNull(), distance).alias("distance_km"))

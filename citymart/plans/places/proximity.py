@@ -32,11 +32,11 @@ def catchments(
     """Per directory zip with customers: those, and the distinct listings and hosts ``within_km`` of it."""
     places = with_valid_position(directory).select("zip", "lon", "lat").distinct()
     customers = companies.groupBy(clean_zip().alias("zip")).agg(F.count("*").alias("nb_customers"))
+    points = with_valid_position(listings).select("id", "host_id", "lon", "lat")
     # Dealt by id before the join multiplies them, so that a listing's first row in each zip is found in place.
-    points = with_valid_position(listings).select("id", "host_id", "lon", "lat").repartition("id")
     is_first = F.row_number().over(Window.partitionBy("id", "zip").orderBy("host_id")) == 1
     supply = (
-        join_within(points, places.join(customers, "zip", "semi"), within_km)
+        join_within(points, places.join(customers, "zip", "semi"), within_km, spread_by="id")
         .where("zip IS NOT NULL")
         .withColumn("is_first", is_first)
         .groupBy("zip", "host_id")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from citymart import queries, schemas
 from citymart.functions.addresses import named_town, with_address_parts
+from citymart.operators import spatial
 from citymart.operators.calendar import distinct_days
 from citymart.operators.merge import collapse_batches, merge_upsert
 from citymart.operators.similarity import spelling_pairs
@@ -14,10 +15,11 @@ from citymart.plans.companies.houses import resolve_houses
 from citymart.plans.companies.signups import match_signups
 from citymart.plans.companies.states import customer_ledger, rewound_ledger
 from citymart.plans.mart.counts import city_mart
+from citymart.plans.places.proximity import catchments
 from citymart.scratch import materialize
 from citymart.sources.archive import read_table, read_tables, table_path
 from citymart.sources.export import ArchivedExport
-from tests.support import configured, day, frame, plan_of
+from tests.support import configured, day, frame, listing, plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
@@ -141,3 +143,14 @@ def test_a_spelling_search_shuffles_no_text_or_hash_besides_the_names(spark):
 def test_the_located_mart_neither_sorts_listings_nor_groups_their_candidate_towns(spark, archives):
     plan = plan_of(queries.city_monitoring_located(spark, archives["sf0.001"]))
     assert not re.search(r"Sort(Aggregate\(key=| )\[id#", plan) and "min(struct(distance_km" not in plan
+
+
+def test_catchments_take_more_tasks_as_listings_meet_more_zips(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "TASK_PAIRS", 50)
+    zips = [f"6400{number}" for number in range(10)]
+    companies = frame(spark, schemas.COMPANIES, [{"id": number, "zip": code} for number, code in enumerate(zips)])
+    directory = frame(spark, schemas.POSTAL_CODES, [(code, "Pau", "64", "R", 0.0, 43.0) for code in zips])
+    listings = frame(spark, schemas.LISTINGS, [listing(number, 0.0, 43.0) for number in range(100)])
+    counted = catchments(companies, directory, listings)
+    assert re.findall(r"hashpartitioning\(id#\w+, (\d+)\)", plan_of(counted)) == ["20"]
+    assert sorted(map(tuple, counted.collect())) == [(code, 1, 100, 1) for code in zips]
