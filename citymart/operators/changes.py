@@ -78,10 +78,13 @@ def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def applied_sql(table: str, changes: str, columns: Sequence[str]) -> str:
-    """:func:`apply_changes` as SQL, for a view."""
+    """:func:`apply_changes` as SQL, for a view.
+
+    The changed ids go to the table's partitions. Broadcast, they would pass through the driver at every read.
+    """
     names = ", ".join(columns)
     return f"""
-        SELECT {names} FROM {table} ANTI JOIN {changes} USING (id)
+        SELECT /*+ SHUFFLE_HASH(changed) */ {names} FROM {table} ANTI JOIN {changes} AS changed USING (id)
         UNION ALL
         SELECT {", ".join(name if name == "id" else f"last.{name}" for name in columns)}
         FROM (SELECT id, max(struct(version, ds, merged_in, action, {names})) AS last FROM {changes} GROUP BY id)

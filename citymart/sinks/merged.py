@@ -168,7 +168,9 @@ class MergedTable(VersionedTable):
     def rows_of(self, ids: DataFrame, version: Version) -> DataFrame:
         """The rows whose ``id`` is in ``ids``, read only from the base files that can hold one."""
         sides = self._base_sql(version, self.files_holding(ids, version)), self._pending_sql(version)
-        return apply_changes(*(self.spark.sql(side).join(ids, "id", "semi") for side in sides))
+        # The ids grow with the batch, so they go to the buckets and not through the driver.
+        wanted = ids.select("id").hint("shuffle_hash")
+        return apply_changes(*(self.spark.sql(side).join(wanted, "id", "semi") for side in sides))
 
     def files_holding(self, ids: DataFrame, version: Version) -> set[BaseFile]:
         """The base files whose bucket and range cover an ``id`` of ``ids``."""

@@ -154,3 +154,13 @@ def test_catchments_take_more_tasks_as_listings_meet_more_zips(spark, monkeypatc
     counted = catchments(companies, directory, listings)
     assert re.findall(r"hashpartitioning\(id#\w+, (\d+)\)", plan_of(counted)) == ["20"]
     assert sorted(map(tuple, counted.collect())) == [(code, 1, 100, 1) for code in zips]
+
+
+def test_reading_and_merging_the_company_table_sends_no_ids_through_the_driver(spark, warehouse):
+    table = warehouse.companies
+    table.replace_snapshot(frame(spark, schemas.COMPANIES, [(1, "a", "Pau", "64000", day(1), None)]), "start")
+    batch = frame(spark, schemas.COMPANY_STAGING, [(key, "b", "Pau", "64000", day(2)) for key in (1, 2)])
+    version = table.merge(batch, {day(2): "file"}, "merged")
+    stored = table.rows_of(batch, version)
+    assert "Broadcast" not in plan_of(table.read()) + plan_of(stored)
+    assert table.read().count() == stored.count() == 2
