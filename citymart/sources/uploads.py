@@ -1,16 +1,65 @@
 """The store of uploaded company files, in which each upload is the one file of a folder ``upload_id=<id>``."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citymart.sources.files import FileSystem
+
+# More than one, so that a few large uploads do not leave the other cores idle.
+TASKS_PER_CORE = 2
+
 
 def read_uploads(receipts: DataFrame, folder: str) -> DataFrame:
     """Each of ``receipts`` (one row per ``upload_id``) with the bytes of its file as ``content``.
 
-    Spark's scan gives no row for a file without bytes. The receipts therefore say which uploads there are, and one
-    that the scan does not bring has an empty content, so that it is rejected and not overlooked.
+    The uploads' folders lie directly in ``folder``. Spark's scan gives no row for a file without bytes. The receipts
+    therefore say which uploads there are, and one whose file is empty or absent has an empty content, so that it is
+    rejected and not overlooked.
     """
-    files = receipts.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    spark = receipts.sparkSession
+    store = FileSystem(spark, folder)
+    scheme, _, path = store.qualified(folder).partition(":")
+    if scheme == "file" and store.exists(folder):
+        return _read_mounted(receipts, path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     upload_id = F.regexp_extract("path", r"/upload_id=(-?\d+)/[^/]*\z", 1).try_cast("long").alias("upload_id")
     found = receipts.join(files.select(upload_id, "content"), "upload_id", "left")
     return found.withColumn("content", F.coalesce("content", F.lit(b"")))
+
+
+def _read_mounted(receipts: DataFrame, folder: str) -> DataFrame:
+    """Have each task fetch the files of its own receipts from a folder that every machine has mounted.
+
+    Spark's scan would gather the status of every file on the driver, and start a task for every few dozen files.
+    Finding a file and reading it are two steps, so that a plan which needs no ``content`` opens none. Neither uses
+    Arrow, whose batches would hold thousands of whole files at once.
+    """
+
+    def is_data(entry: os.DirEntry) -> bool:
+        hidden = entry.name.startswith(("_", ".")) or entry.name.endswith("._COPYING_")
+        return not hidden and entry.is_file() and entry.stat().st_size > 0
+
+    @F.udf("array<string>", useArrow=False)
+    def files_of(upload_id):
+        if upload_id is None:
+            return []
+        try:
+            with os.scandir(f"{folder}/upload_id={upload_id}") as entries:
+                return [entry.path for entry in entries if is_data(entry)]
+        except (FileNotFoundError, NotADirectoryError):
+            # A machine without the mount must fail, and not report every upload as empty.
+            if not os.path.exists(folder):
+                raise
+            return []
+
+    @F.udf("binary", useArrow=False)
+    def bytes_of(path):
+        return Path(path).read_bytes() if path else b""
+
+    tasks = TASKS_PER_CORE * receipts.sparkSession.sparkContext.defaultParallelism
+    paths = F.explode_outer(files_of(F.col("upload_id").cast("long")))
+    found = receipts.repartition(tasks, "upload_id").withColumn("_path", paths)
+    return found.withColumn("content", bytes_of("_path")).drop("_path")

@@ -3,6 +3,7 @@ from datetime import UTC, datetime
 from random import Random
 
 import pytest
+from pyspark.errors import AnalysisException, PythonException
 
 from citymart import schemas
 from citymart.jobs.companies import check_daily_files, upsert_daily_files
@@ -12,9 +13,10 @@ from citymart.replay.inputs import deliver_daily_files, write_daily_files
 from citymart.schemas import COMPANY_FILE_COLUMNS
 from citymart.sources.company_files import find_daily_files, list_company_files, read_daily_csv
 from citymart.sources.csv_text import csv_records, parse_csv_files
+from citymart.sources.files import FileSystem
 from citymart.sources.uploads import read_uploads
 from citymart.streaming.companies import rejected_files, stream_upsert
-from tests.support import HEADER, bag, day, frame, rows, write_company_file
+from tests.support import HEADER, bag, day, frame, plan_of, rows, write_company_file
 
 
 def random_text(random: Random, pieces: list[str], most: int) -> str:
@@ -208,6 +210,61 @@ def test_a_stored_upload_without_bytes_is_reported(spark, warehouse, tmp_path):
     assert rows(warehouse.companies.read()) == bag((7, None, "Pau", "01000", day(2), None))
 
 
+def upload_store(folder, files: dict[str, bytes]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def test_mounted_uploads_are_not_listed_on_the_driver_and_take_no_more_tasks_as_they_grow(spark, tmp_path):
+    tasks = []
+    for count in (40, 800):
+        store = upload_store(tmp_path / str(count), {f"upload_id={key}/file": b"%d" % key for key in range(count)})
+        found = read_uploads(spark.range(count).toDF("upload_id"), store)
+        assert found.inputFiles() == []
+        assert rows(found) == bag(*((key, b"%d" % key) for key in range(count)))
+        tasks.append(found.rdd.getNumPartitions())
+    assert tasks[0] == tasks[1] > 1
+    assert "bytes_of" in plan_of(found) and "bytes_of" not in plan_of(found.select("upload_id"))
+
+
+def test_a_mounted_store_gives_the_same_uploads_as_any_other(spark, tmp_path, monkeypatch):
+    # The bytes are made up for the test, and some are deliberately not UTF-8.
+    files = {
+        "upload_id=1/file": b"a\r\n\xff\x00",
+        "upload_id=1/_SUCCESS": b"marker",
+        "upload_id=1/.draft": b"hidden",
+        "upload_id=1/next._COPYING_": b"unfinished",
+        "upload_id=1/older/file": b"nested",
+        "upload_id=-2/sent 1.csv": b"b",
+        "upload_id=-2/blank": b"",
+        "upload_id=3/file": b"",
+        "upload_id=4": b"not a folder",
+        "upload_id=6/first": b"c",
+        "upload_id=6/second": b"d",
+        "upload_id=7/file": b"without a receipt",
+        "upload_id=None/file": b"without an id",
+    }
+    store = upload_store(tmp_path / "our uploads", files)
+    receipts = frame(spark, "upload_id long", [(key,) for key in (1, -2, -2, 3, 4, 5, 6, None)])
+    expected = bag(
+        (1, b"a\r\n\xff\x00"), (-2, b"b"), (-2, b"b"), (3, b""), (4, b""), (5, b""), (6, b"c"), (6, b"d"), (None, b"")
+    )
+    assert rows(read_uploads(receipts, store)) == expected
+    monkeypatch.setattr(FileSystem, "qualified", lambda self, path: f"other:{path}")
+    assert rows(read_uploads(receipts, store)) == expected
+
+
+def test_a_store_that_the_driver_or_a_task_cannot_see_is_an_error(spark, tmp_path, monkeypatch):
+    receipts = frame(spark, "upload_id long", [(1,)])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_uploads(receipts, str(tmp_path / "gone"))
+    monkeypatch.setattr(FileSystem, "exists", lambda self, path: True)
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        read_uploads(receipts, str(tmp_path / "gone")).collect()
+
+
 def test_a_missing_folder_is_an_error_and_a_missing_file_is_not(spark, inbox):
     assert find_daily_files(spark, str(inbox), [day(2)]) == []
     with pytest.raises(FileNotFoundError):
